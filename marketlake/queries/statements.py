@@ -3,8 +3,15 @@
 import re
 from importlib.resources import files
 
+_PART = re.compile(r"\{\{(\w+)(?: (.+?))?\}\}")
 
-def statement(name: str) -> str:
-    """The DuckDB statement `sql/{name}.sql`, with each `{{part}}` filled in from `sql/shared`."""
+
+def statement(name: str, argument: str | None = None) -> str:
+    """The DuckDB statement in `sql/{name}.sql`.
+
+    A `{{part}}` or `{{part argument}}` in it stands for a file of `sql/shared`, in which `$1` is
+    the argument.
+    """
     text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: statement(f"shared/{part[1]}").strip(), text)
+    text = text.replace("$1", argument or "").strip()
+    return _PART.sub(lambda part: statement(f"shared/{part[1]}", part[2]), text)

@@ -68,5 +68,6 @@ class Mirror:
         entries = self._manifest.read(with_batch=True)
         if len(self._manifest.batches()) > 1:
             # The series follows from the path; naming it lets selections reach the Parquet scan.
-            entries = first_per_key(entries, ["path", *FILE_SERIES], greatest_first("batch"))
+            newest_first = greatest_first("batch", "present")
+            entries = first_per_key(entries, ["path", *FILE_SERIES], newest_first)
         return entries.drop("batch")

@@ -34,7 +34,7 @@ def keep_candles(messages: DataFrame, lake: Lake, every: str | None = None) -> S
         table.overwrite(part, first_per_key(part.rows.unionByName(batch.rows), CANDLE, newest_first))
         _log_streamed(lake, batch.rows, f"live_klines_{number}")
 
-    updates = feeds.candle_updates(messages.where(F.col("bar_interval").isNotNull()))
+    updates = feeds.candle_updates(messages).dropna(subset=["bar_interval", "open_time"])
     candles = silver.from_wire_candles(updates, "ws_stream", F.col("received_at"))
     return for_each_batch(candles, lake, "live_klines", upsert, every)
 
