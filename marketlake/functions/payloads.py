@@ -24,20 +24,18 @@ _NEXT_BARE_NUMBER = (
 )
 
 
-def parse_document(text: ColumnOrName) -> Column:
+def parse_document(text: ColumnOrName, numbers_as_text: bool = True) -> Column:
     """Parse JSON text for use with `document_part`.
 
-    The parser stops after one value and would overlook junk behind it, so the text is wrapped in
-    a list with a closing token, which is only reached if the text is exactly one value.
+    With `numbers_as_text`, bare decimals are quoted first, so that 1.50 reads as '1.50' and 7.0
+    does not pass for an integer. The parser stops after one value and would overlook junk behind
+    it, so the text goes into a list whose closing token is only reached if it is exactly one value.
     """
+    if numbers_as_text:
+        text = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
-def quote_numbers(text: ColumnOrName) -> Column:
-    """JSON text with its bare decimals quoted, so that 1.50 is later read as '1.50', not '1.5'."""
-    return F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
-
-
 def document_part(document: ColumnOrName, sql_type: str, key: str | None = None) -> Column:
     """A parsed document, or the value of one of its keys, as `sql_type`.
 

@@ -80,6 +80,16 @@ class Selection:
         if self.data_type in EVENT_TYPES and self.interval:
             raise ValueError(f"{self.data_type} takes no interval")
 
+    @property
+    def names_symbols(self) -> bool:
+        """Whether the symbols are given, so that they need not be discovered."""
+        return self.symbols is not None or self.among is not None
+
+    @property
+    def markets(self) -> Sequence[str]:
+        """The selected market, or all of them."""
+        return [self.market] if self.market else MARKETS
+
     def series(self, spark: SparkSession) -> DataFrame:
         """One row per series that the selection names outright, whether or not it has any data."""
         if self.data_type is None or self.interval == ALL_INTERVALS:

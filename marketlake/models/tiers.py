@@ -35,9 +35,9 @@ def profiles(klines: DataFrame) -> DataFrame:
 
 def cluster_symbols(klines: DataFrame, tiers: int = 3) -> DataFrame:
     """The `profiles` with a `cluster` by k-means on standardized features; 0 is the least busy."""
-    laid_out = profiles(klines).repartition(_PARTITIONS, *INSTRUMENT).sortWithinPartitions(INSTRUMENT)
+    spread = profiles(klines).repartition(_PARTITIONS, *INSTRUMENT)
     laid_out, seen = counted(
-        laid_out,
+        spread.sortWithinPartitions(INSTRUMENT),
         *(F.avg(name).alias(f"mean_{name}") for name in FEATURES),
         *(deviation(name).alias(f"deviation_{name}") for name in FEATURES),
     )

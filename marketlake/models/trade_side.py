@@ -20,28 +20,24 @@ from marketlake.session import checkpoint
 
 _OFFSETS = (-3, -2, -1, 1, 2, 3)
 
-# A trade further away than this many ids lies across a hole in the data and says nothing.
-_REACH = 64
+# Blocks of ids are handled apart. Each sees this many ids of its neighbours, which is enough to
+# surround its outer trades unless the data has a hole there.
 _IDS_PER_BLOCK = 1 << 15
+_MARGIN = 64
 
 
 def price_patterns(trades: DataFrame) -> DataFrame:
     """Each trade with its `known_side`, its `pattern`, and its `lean`: ups less downs."""
     price, side = F.col("price"), F.col("side")
-    kept = latest_versions(trades).select(
-        *TRADE_SERIES, "trade_id", "ts_event", price, F.when(side.isin("buy", "sell"), side).alias("known_side")
-    )
+    known_side = F.when(side.isin("buy", "sell"), side).alias("known_side")
+    kept = latest_versions(trades).select(*TRADE_SERIES, "trade_id", "ts_event", price, known_side)
     names = [f"neighbour_{place}" for place in range(len(_OFFSETS))]
 
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        def price_at(offset: int) -> Column:
-            distance = F.abs(F.lead("trade_id", offset).over(window) - F.col("trade_id"))
-            return F.when(distance <= _REACH, F.lead(price, offset).over(window)).otherwise(price)
-
-        return dict(zip(names, map(price_at, _OFFSETS)))
+    def prices(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead(price, offset).over(window) for name, offset in zip(names, _OFFSETS)}
 
     surrounded = over_nearby(
-        kept, TRADE_SERIES, "trade_id", neighbours, block=_IDS_PER_BLOCK, before=_REACH, after=_REACH
+        kept, TRADE_SERIES, "trade_id", prices, block=_IDS_PER_BLOCK, before=_MARGIN, after=_MARGIN
     )
     middle = (F.least(price, *names) + F.greatest(price, *names)) / 2
     signs = [F.signum(price - other).cast("int") for other in [*map(F.col, names), middle]]
@@ -62,5 +58,6 @@ def infer_sides(trades: DataFrame, train_until: datetime) -> DataFrame:
     return (
         rows.where(~is_training)
         .join(F.broadcast(model), "pattern", "left")
-        .select(*TRADE_SERIES, "trade_id", "ts_event", "known_side", predicted.alias("predicted_side"))
+        .withColumn("predicted_side", predicted)
+        .drop("pattern", "lean", "votes")
     )

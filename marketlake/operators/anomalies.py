@@ -20,9 +20,11 @@ OUTLIER_DEVIATIONS = 3.0
 def price_outliers(
     klines: DataFrame, keys: Sequence[str] = CANDLE_SERIES, limit: float = OUTLIER_DEVIATIONS
 ) -> DataFrame:
-    """The rows whose close is more than `limit` deviations from its series' mean: `z_score`."""
-    closes = klines.where(F.col("close").isNotNull())
-    spread = closes.groupBy(*keys).agg(F.avg("close").alias("_mean"), deviation("close").alias("_sd"))
+    """Time, close and `z_score` of the rows over `limit` deviations from their series' mean."""
+    closes = klines.select(*keys, "ts_event", "close").where(F.col("close").isNotNull())
+    spread = closes.groupBy(*keys).agg(
+        F.avg("close").alias("_mean"), deviation("close").alias("_sd")
+    )
     z_score = F.try_divide(F.col("close") - F.col("_mean"), "_sd")
     scored = attach(closes, spread, keys).withColumn("z_score", z_score)
     return scored.where(F.abs("z_score") > limit).drop("_mean", "_sd")
@@ -88,9 +90,13 @@ def event_report(trades: DataFrame, funding: DataFrame) -> DataFrame:
 
 def source_disagreement(klines: DataFrame) -> DataFrame:
     """The candles that are stored more than once with different values, and their sources."""
+    candle = [*CANDLE_SERIES, "ts_event"]
+    timed = klines.where(F.col("ts_event").isNotNull()).select(*candle, *OHLCV, "source")
+    # Most candles are stored once, and a count over the keys alone rules those out.
+    repeated = timed.groupBy(candle).count().where(F.col("count") > 1).select(candle)
     return (
-        klines.where(F.col("ts_event").isNotNull())
-        .groupBy(*CANDLE_SERIES, "ts_event")
+        attach(timed, repeated, candle)
+        .groupBy(candle)
         .agg(
             F.count("*").alias("version_count"),
             F.count_distinct(F.struct(*OHLCV)).alias("variant_count"),
@@ -129,7 +135,7 @@ def reconcile_counts(from_files: DataFrame, stored: DataFrame, keys: Sequence[st
     """Per series and day, the rows in the mirror's files (bronze) and in the lake (silver)."""
 
     def side(rows: DataFrame, in_files: bool) -> DataFrame:
-        return rows.select(*keys, F.col("ts_date").alias("data_date"), F.lit(in_files).alias("bronze"))
+        return rows.selectExpr(*keys, "ts_date AS data_date").withColumn("bronze", F.lit(in_files))
 
     bronze, silver = F.col("bronze_rows"), F.col("silver_rows")
     status = (

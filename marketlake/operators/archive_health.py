@@ -45,7 +45,8 @@ def series_health(
         *_day_totals(),
     )
     # Decimals keep exact halves exact, so that they go to the even digit.
-    present, missing = (F.col(name).cast("decimal(12,0)") for name in ("date_count", "missing_count"))
+    present = F.col("date_count").cast("decimal(12,0)")
+    missing = F.col("missing_count").cast("decimal(12,0)")
     share = F.bround(F.try_divide(present * 100, present + missing), 1).cast("double")
     return _with_coverage(totals, as_of, max_stale_days).withColumns(
         {

@@ -33,7 +33,8 @@ def of_interval(klines: DataFrame, interval: str) -> DataFrame:
 def hourly_closes(klines: DataFrame) -> DataFrame:
     """One positive `close` per market, symbol and hourly open: the one loaded last."""
     usable = of_interval(klines, "1h").where(F.col("close") > 0)
-    newest = first_per_key(usable, ["ts_event", *INSTRUMENT], greatest_first("ingested_at", "close"))
+    order = greatest_first("ingested_at", "close")
+    newest = first_per_key(usable, ["ts_event", *INSTRUMENT], order)
     return newest.select(*INSTRUMENT, "ts_event", "close")
 
 
@@ -132,7 +133,8 @@ def known_at_decisions(
     in_order = Window.partitionBy(INSTRUMENT).orderBy("decision")
     holds_until = F.coalesce(F.lead("decision").over(in_order) - 1, F.lit(final))
     return (
-        arrivals.withColumns({"best": F.max(F.struct(version)).over(in_order), "until": holds_until})
+        arrivals.withColumn("best", F.max(F.struct(version)).over(in_order))
+        .withColumn("until", holds_until)
         .select(*INSTRUMENT, "best", F.explode(F.sequence("decision", "until")).alias("decision"))
         .select(
             *INSTRUMENT,

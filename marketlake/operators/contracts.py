@@ -47,7 +47,10 @@ class Rule:
         def judge_all(rows: pa.Array) -> pa.Array:
             return pa.array(map(judge, rows.to_pylist()), pa.bool_())
 
-        return cls(name, columns, lambda *values: F.arrow_udf(judge_all, "boolean")(F.struct(*values)))
+        def verdict(*values: Column) -> Column:
+            return F.arrow_udf(judge_all, "boolean")(F.struct(*values))
+
+        return cls(name, columns, verdict)
 
 
 @dataclass(frozen=True)
@@ -136,7 +139,9 @@ def standard_contracts() -> ContractRegistry:
     )
 
 
-def violations(rows: DataFrame, contract: DataContract, identify_by: Sequence[str] = ()) -> DataFrame:
+def violations(
+    rows: DataFrame, contract: DataContract, identify_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per violation: the `identify_by` columns, `check_name`, `reason` and `bad_value`."""
     parsed, column_reasons, rule_reasons = _judge(rows, contract)
     no_value = F.lit(None).cast("string")
@@ -214,13 +219,15 @@ def _missing_columns(rows: DataFrame, contract: DataContract) -> list[str]:
 def _judge(
     rows: DataFrame, contract: DataContract
 ) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
-    """`rows` with each column as text and parsed, and the reason that each column and rule gives."""
+    """`rows` with each column as text and parsed, and each column's and each rule's reason."""
     missing = _missing_columns(rows, contract)
     texts = {
         _text(name): (F.lit(None) if name in missing else F.col(name)).cast("string")
         for name in contract.schema
     }
-    values = [parse_as(_text(name), kind).alias(_value(name)) for name, kind in contract.schema.items()]
+    values = [
+        parse_as(_text(name), kind).alias(_value(name)) for name, kind in contract.schema.items()
+    ]
     # Going through a generator parses each value once, however many rules use it.
     parsed = rows.withColumns(texts).select("*", F.inline(F.array(F.struct(*values))))
 

@@ -96,11 +96,15 @@ def liquid_universe(
     )
     # One row per day is left, so the calendar bounds what a symbol's window and join key hold.
     days = first_per_key(
-        candles, ["symbol", "trade_type", "trade_date"], greatest_first("ingested_at", "quote_volume")
+        candles,
+        ["symbol", "trade_type", "trade_date"],
+        greatest_first("ingested_at", "quote_volume"),
     ).join(eligible, INSTRUMENT, "left_semi")
-    last_week = Window.partitionBy(INSTRUMENT).orderBy(F.unix_date("trade_date")).rangeBetween(-6, 0)
+    by_day = Window.partitionBy(INSTRUMENT).orderBy(F.unix_date("trade_date"))
+    last_week = by_day.rangeBetween(-6, 0)
     turnover = days.withColumn("turnover_7d", F.sum(F.floor("quote_volume")).over(last_week))
-    top = top_per_key(turnover, ["trade_date", "trade_type"], [F.desc("turnover_7d"), "symbol"], size)
+    order = [F.desc("turnover_7d"), "symbol"]
+    top = top_per_key(turnover, ["trade_date", "trade_type"], order, size)
     return top.select("trade_type", "trade_date", "position", "symbol", "turnover_7d")
 
 
@@ -133,7 +137,9 @@ def leader_correlations(klines: DataFrame, leaders: int = 20, min_hours: int = 2
     )
     directions = F.stack(F.lit(2), "leader", "symbol", F.lit(True), "symbol", "leader", leads)
     return (
-        pairs.select("trade_type", directions.alias("leader", "symbol", "wanted"), "hours", "correlation")
+        pairs.select(
+            "trade_type", directions.alias("leader", "symbol", "wanted"), "hours", "correlation"
+        )
         .where("wanted")
         .drop("wanted")
     )

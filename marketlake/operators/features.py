@@ -51,7 +51,9 @@ def lagged_prices(klines: DataFrame) -> DataFrame:
         }
 
     closes = hourly_closes(klines)
-    return over_nearby(closes, INSTRUMENT, "ts_event", features, block=8 * DAY, before=DAY, after=HOUR)
+    return over_nearby(
+        closes, INSTRUMENT, "ts_event", features, block=8 * DAY, before=DAY, after=HOUR
+    )
 
 
 def funding_rates(funding: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from marketlake.functions import epochs
 from marketlake.functions.epochs import DAY_MS, day_of, day_start_ms, floor_div, plus_months
 from marketlake.functions.intervals import MONTH_INTERVALS, interval_micros, is_known_interval
 from marketlake.operators.inventory import is_data_file
+from marketlake.operators.joins import attach
 from marketlake.operators.ordering import neighbour_pairs
 from marketlake.schemas import CANDLE_SERIES, LAKE_SERIES, TRADE_SERIES
 
 LOOKBACK_DAYS = 30
 
 CANDLES_PER_BLOCK = 10_000
-TRADE_ID_BLOCKS = (1 << 16, 1 << 38)
+TRADE_ID_BLOCKS = (1 << 20, 1 << 42)
 
 
 def day_gaps(
@@ -47,11 +48,12 @@ def day_gaps(
         gap(begins.isNull() & after.isNull(), cutoff, now, "no_data"),
     )
     in_order = Window.partitionBy(*keys).orderBy(begins.asc_nulls_first())
+    neighbours = {"before": F.lag(begins).over(in_order), "after": F.lead(begins).over(in_order)}
     return (
         rows.select(*keys, day)
         .distinct()
         .withColumn("begins", day_start_ms(day))
-        .withColumns({"before": F.lag(begins).over(in_order), "after": F.lead(begins).over(in_order)})
+        .withColumns(neighbours)
         .select(*keys, F.inline(F.array_compact(candidates)))
     )
 
@@ -99,7 +101,7 @@ def candle_gaps(klines: DataFrame, candles_per_block: int = CANDLES_PER_BLOCK) -
     of candles between. Monthly series step by calendar months. Series with an unknown interval are
     left out; `unknown_interval_series` lists them.
     """
-    opens, reopens, step = F.col("ts_event"), F.col("next.ts_event"), F.col("step")
+    opens, reopens, step = F.col("ts_event"), F.col("next"), F.col("step")
     monthly = F.col("bar_interval").isin(*MONTH_INTERVALS)
     distinct_opens = (
         klines.where(is_known_interval() & opens.isNotNull())
@@ -138,19 +140,46 @@ def unknown_interval_series(klines: DataFrame) -> DataFrame:
 
 
 def trade_id_gaps(trades: DataFrame, block_widths: Sequence[int] = TRADE_ID_BLOCKS) -> DataFrame:
-    """Runs of missing trade ids in each series, with the ids and times on either side."""
-    ids = (
-        trades.where(F.col("trade_id").isNotNull())
-        .groupBy("trade_id", *TRADE_SERIES)
-        .agg(F.min("ts_event").alias("first_ts"), F.max("ts_event").alias("last_ts"))
+    """Runs of missing trade ids in each series, with the ids and times on either side.
+
+    The trades themselves are not shuffled. One scan packs their ids into bitmaps, in which the gaps
+    are found, and a second picks up the times of the few trades next to a gap.
+    """
+    trade_id, after_id, before_id = map(F.col, ["trade_id", "after_id", "before_id"])
+    with_id = trades.where(trade_id.isNotNull()).select(*TRADE_SERIES, trade_id, "ts_event")
+    gaps = neighbour_pairs(
+        _run_edges(with_id),
+        TRADE_SERIES,
+        "trade_id",
+        blocks=[floor_div(trade_id, width) for width in block_widths],
+        keep=F.col("ends_run") & (F.col("next") - trade_id > 1),
+    ).selectExpr(*TRADE_SERIES, "trade_id AS after_id", "next AS before_id")
+    sides = gaps.withColumn("trade_id", F.explode(F.array(after_id, before_id)))
+    return (
+        attach(with_id, sides, ["trade_id", *TRADE_SERIES])
+        .groupBy(*gaps.columns, (before_id - after_id - 1).alias("missing_count"))
+        .agg(
+            F.max(F.when(trade_id == after_id, F.col("ts_event"))).alias("after_ts"),
+            F.min(F.when(trade_id == before_id, F.col("ts_event"))).alias("before_ts"),
+        )
     )
-    missing = F.col("next.trade_id") - F.col("trade_id") - 1
-    blocks = [floor_div("trade_id", width) for width in block_widths]
-    return neighbour_pairs(ids, TRADE_SERIES, "trade_id", blocks, missing > 0, ["first_ts"]).select(
-        *TRADE_SERIES,
-        F.col("trade_id").alias("after_id"),
-        F.col("next.trade_id").alias("before_id"),
-        missing.alias("missing_count"),
-        F.col("last_ts").alias("after_ts"),
-        F.col("next.first_ts").alias("before_ts"),
+
+
+def _run_edges(trades: DataFrame) -> DataFrame:
+    """The ids that begin or end (`ends_run`) a run of consecutive ids within a 64-id bitmap."""
+    words = trades.groupBy(F.expr("trade_id & ~63L AS first_id"), *TRADE_SERIES).agg(
+        F.expr("bit_or(shiftleft(1L, int(trade_id & 63))) AS present")
+    )
+    return (
+        words.selectExpr(
+            *TRADE_SERIES,
+            "first_id",
+            "present & ~shiftleft(present, 1) AS begins",
+            "present & ~shiftrightunsigned(present, 1) AS ends",
+            "explode(sequence(0, 63)) AS place",
+        )
+        .where("getbit(begins | ends, place) = 1")
+        .selectExpr(
+            *TRADE_SERIES, "first_id + place AS trade_id", "getbit(ends, place) = 1 AS ends_run"
+        )
     )

@@ -60,7 +60,8 @@ def loadable_files(inventory: DataFrame, cutoff: datetime | None = None) -> Data
     frequency_fits = (F.col("frequency") == "daily") | (F.col("data_type") == "fundingRate")
     named_for_symbol = paths.file_name("path").startswith(F.concat("symbol", F.lit("-")))
     recent = backfill | ~begins_before("file_date", cutoff)
-    chosen = inventory.where(is_data_file() & has_table & frequency_fits & named_for_symbol & recent)
+    wanted = is_data_file() & has_table & frequency_fits & named_for_symbol & recent
+    chosen = inventory.where(wanted)
     return chosen.withColumn("source", F.when(backfill, "api_filled").otherwise("archive"))
 
 
@@ -95,7 +96,10 @@ def storage_report(remote: DataFrame, local: DataFrame) -> DataFrame:
     return (
         per_type.unionByName(nothing, allowMissingColumns=True)
         .rollup(group)
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in figures), F.grouping_id().alias("level"))
+        .agg(
+            *(or_zero(F.sum(name)).alias(name) for name in figures),
+            F.grouping_id().alias("level"),
+        )
         .where(F.col("trade_type").isNotNull() | (F.col("level") == 3))
         .drop("level")
         .fillna("*", group)

@@ -23,7 +23,7 @@ def attach(
     *,
     key_count: int | None = None,
 ) -> DataFrame:
-    """Join a large table to narrow values of which there is one row per key.
+    """Join a large table to narrow values of which there are only a row or two per key.
 
     `per_key` is computed once and counted, unless the caller has done so and passes `key_count`.
     If it is small it is broadcast and `rows` are not shuffled at all. Otherwise both sides are

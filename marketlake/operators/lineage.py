@@ -129,7 +129,7 @@ def provenance(events: DataFrame) -> DataFrame:
     )
     loaded_later = (kind == "loaded") & (moment > F.col("downloaded"))
     delay = F.when(loaded_later, F.col("moment.us") - F.col("downloaded.us"))
-    validation = payloads.parse_document(payloads.quote_numbers("validation"))
+    validation = payloads.parse_document("validation")
     return (
         attach(staged, first_downloads, keys, "left")
         .groupBy("source", "symbol", "data_date")

@@ -20,7 +20,7 @@ from marketlake.markets import (
 )
 from marketlake.operators.joins import attach
 from marketlake.operators.ordering import first_per_key, greatest_first
-from marketlake.session import checkpoint
+from marketlake.session import checkpoint, checkpoint_and_count
 from marketlake.sources.listings import decode_pages
 
 
@@ -80,15 +80,16 @@ def listed_files(pages: DataFrame, selection: Selection = EVERYTHING) -> DataFra
             "prefix", "marker", "page_id", "is_good", "files"
         )
     )
-    failed = (
+    failed, failed_count = checkpoint_and_count(
         current.groupBy("prefix", "marker")
         .agg(F.bool_or("is_good").alias("answered"))
         .where("NOT answered")
-        .select("prefix")
+        .select("prefix", F.lit("error").alias("status"))
         .distinct()
     )
     entries = (
-        current.join(failed, "prefix", "left_anti")
+        attach(current, failed, ["prefix"], "left", key_count=failed_count)
+        .where(F.col("status").isNull())
         .select("prefix", "page_id", F.posexplode("files").alias("position", "file"))
         .withColumn("path", F.col("file.Key"))
         .where(F.col("path").startswith(F.col("prefix")))
@@ -100,7 +101,7 @@ def listed_files(pages: DataFrame, selection: Selection = EVERYTHING) -> DataFra
         "path",
         as_integer("file.Size").alias("size"),
         parse_instant("file.LastModified").alias("modified"),
-    ).unionByName(failed.withColumn("status", F.lit("error")), allowMissingColumns=True)
+    ).unionByName(failed, allowMissingColumns=True)
 
 
 def file_report(listed: DataFrame, only: str | None = "data") -> DataFrame:

@@ -68,13 +68,9 @@ def freshness(
 
 def audit_splits(instruments: DataFrame) -> DataFrame:
     """Compare the assets inferred from each name with those that the exchange states."""
-    stated = instruments.where(
-        F.col("trade_type").isin(*MARKETS) & (F.col("base_asset") != "") & (F.col("quote_asset") != "")
-    )
-    names = _newest(stated).select(
-        *INSTRUMENT, F.col("base_asset").alias("api_base"), F.col("quote_asset").alias("api_quote")
-    )
     base, quote = F.col("base_asset"), F.col("quote_asset")
+    stated = instruments.where(F.col("trade_type").isin(*MARKETS) & (base != "") & (quote != ""))
+    names = _newest(stated).select(*INSTRUMENT, base.alias("api_base"), quote.alias("api_quote"))
     verdict = (
         F.when(base.isNull(), "unparsed")
         .when((base == F.col("api_base")) & (quote == F.col("api_quote")), "agree")
@@ -110,7 +106,7 @@ def status_history(instruments: DataFrame) -> DataFrame:
     return neighbour_pairs(runs, INSTRUMENT, "first", [day], keep=F.lit(True)).select(
         *INSTRUMENT,
         F.col("first").alias("valid_from"),
-        F.col("next.first").alias("valid_to"),
+        F.col("next").alias("valid_to"),
         "status",
         F.col("count").alias("observations"),
     )

@@ -40,7 +40,8 @@ def depth_entries(inventory: DataFrame) -> DataFrame:
     These files have no fixed layout, so their fields are found by the names in their header.
     """
     is_depth = (F.col("data_type") == "bookDepth") & (F.col("frequency") == "daily")
-    text = read_rows(inventory.where(is_depth & is_data_file()), ["event_time", "price", "quantity"])
+    files = inventory.where(is_depth & is_data_file())
+    text = read_rows(files, ["event_time", "price", "quantity"])
     return text.select(
         *INSTRUMENT,
         parse_epoch("event_time").alias("ts_event"),

@@ -72,20 +72,18 @@ def neighbour_pairs(
     position: str,
     blocks: Sequence[Column],
     keep: Column,
-    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each point with the next one of its key, and return the pairs for which `keep` holds.
 
-    Points must be unique by key and `position`. The successor's `position` and `carry` columns
-    are added as the struct `next`, which `keep` may use. It is null for a key's last point.
+    Points must be unique by key and `position`. The successor's position is added as `next`, which
+    `keep` may use. It is null for a key's last point.
 
     `blocks` are nested cuts of the position axis, finest first. Points meet their successor inside
     their finest block, and only each block's first and last point go on to the next coarser one.
     """
-    successor = F.struct(position, *carry)
     inside = Window.partitionBy("_block", *keys).orderBy(position)
     pairs = points.withColumn("_block", blocks[0]).withColumns(
-        {"next": F.lead(successor).over(inside), "_first": F.row_number().over(inside) == 1}
+        {"next": F.lead(position).over(inside), "_first": F.row_number().over(inside) == 1}
     )
     at_edge = F.col("_first") | F.col("next").isNull()
     for coarser in [*blocks[1:], F.lit(0)]:
@@ -97,7 +95,7 @@ def neighbour_pairs(
             .withColumns({"_group": group, "_edge": at_edge})
             .withColumns(
                 {
-                    "next": F.coalesce("next", F.lead(successor).over(among_edges)),
+                    "next": F.coalesce("next", F.lead(position).over(among_edges)),
                     "_first": F.col("_first") & (F.row_number().over(among_edges) == 1),
                 }
             )

@@ -83,7 +83,7 @@ def clipped_bands(
 
 
 def _cells(closes: DataFrame, cells_per_series: int) -> DataFrame:
-    """Per series, at most `cells_per_series` + 1 lists of count, mean, variance, least, greatest."""
+    """Each series' limited list of cells: count, mean, variance, least and greatest close."""
     close, low, high = F.col("close"), F.col("low"), F.col("high")
     histogram_bin = F.floor(F.try_divide(close - low, high - low) * cells_per_series)
     cell = F.when(F.col("kept_count") <= cells_per_series, close).otherwise(histogram_bin)

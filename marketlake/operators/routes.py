@@ -20,16 +20,17 @@ def conversion_routes(catalog: DataFrame, target: str = "USDT") -> DataFrame:
     """
     links = checkpoint(_links(catalog))
     assets = links.select("asset").distinct()
-    start = catalog.sparkSession.range(1, numPartitions=1).selectExpr(
-        "id AS hops", "CAST(NULL AS string) AS next_asset", "CAST(NULL AS string) AS via_symbol"
+    start = assets.where(F.col("asset") == target).selectExpr(
+        "0L AS hops", "string(NULL) AS next_asset", "string(NULL) AS via_symbol", "asset"
     )
-    frontier = previous = found = start.withColumn("asset", F.lit(target))
-    size = 1
+    frontier, size = checkpoint_and_count(start)
+    previous = found = frontier
     for hops in count(1):
         # Links go both ways, so a neighbour that was reached before is at most one level back.
         known = frontier.select("asset").union(previous.select("asset"))
+        ends = frontier.selectExpr("asset AS next_asset")
         reached = (
-            attach(links, frontier.selectExpr("asset AS next_asset"), ["next_asset"], key_count=size)
+            attach(links, ends, ["next_asset"], key_count=size)
             .select("asset", F.struct("next_asset", "via_symbol").alias("route"))
             .unionByName(known, allowMissingColumns=True)
             .groupBy("asset")
@@ -47,8 +48,9 @@ def conversion_routes(catalog: DataFrame, target: str = "USDT") -> DataFrame:
 
 def _links(catalog: DataFrame) -> DataFrame:
     """Both directions of every spot pair of two different assets."""
+    base, quote = F.col("base_asset"), F.col("quote_asset")
     pairs = catalog.where(
-        "trade_type = 'spot' AND base_asset != '' AND quote_asset != '' AND base_asset != quote_asset"
+        (F.col("trade_type") == "spot") & (base != "") & (quote != "") & (base != quote)
     )
-    ends = F.stack(F.lit(2), "base_asset", "quote_asset", "quote_asset", "base_asset")
+    ends = F.stack(F.lit(2), base, quote, quote, base)
     return pairs.select(ends.alias("asset", "next_asset"), F.col("symbol").alias("via_symbol"))

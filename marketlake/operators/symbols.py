@@ -58,13 +58,15 @@ def split_names(symbols: DataFrame) -> DataFrame:
     )
     exceptions = {b + q: q for q, bases in SHORTER_QUOTE_BASES.items() for b in bases}
     fitting = F.coalesce(lookup(exceptions, pair), _longest_ending(pair, QUOTE_ASSETS, 1))
+    ending = F.when(cm, F.right(pair, F.lit(3))).otherwise(fitting)
     dated = F.when(um, name.contains("_")).otherwise(~name.endswith("_PERP"))
     leveraged = base.rlike(rf"(?:{'|'.join(LEVERAGED_ENDINGS)})\z") & ~base.isin(*NOT_LEVERAGED)
     return (
         symbols.withColumn("_name", F.regexp_replace("symbol", r"_?SETTLED[0-9]*\z", ""))
         .withColumn("_pair", assets)
-        .withColumn("_quote", evaluated_once(F.when(cm, F.right(pair, F.lit(3))).otherwise(fitting)))
-        .withColumns({"base_asset": _without_ending(pair, "_quote"), "quote_asset": F.col("_quote")})
+        .withColumn("_quote", evaluated_once(ending))
+        .withColumn("base_asset", _without_ending(pair, "_quote"))
+        .withColumn("quote_asset", F.col("_quote"))
         .withColumns(
             {
                 "contract_type": F.when(spot, "").when(dated, "delivery").otherwise("perpetual"),
@@ -108,7 +110,8 @@ def unify_names(symbols: DataFrame) -> DataFrame:
     """
     cleaned = symbols.select("trade_type", clean_name("symbol").alias("symbol"))
     market = F.col("trade_type")
-    settles_in = F.when(market == "um", F.col("quote_asset")).when(market == "cm", F.col("base_asset"))
+    base, quote = F.col("base_asset"), F.col("quote_asset")
+    settles_in = F.when(market == "um", quote).when(market == "cm", base)
     pair = F.concat("base_asset", F.lit("/"), "quote_asset")
     unified = F.when(pair.isNotNull(), F.concat_ws(":", pair, settles_in))
     distinct = cleaned.distinct().where(F.col("symbol") != "")
@@ -174,5 +177,6 @@ def classify(symbols: DataFrame, wanted: SymbolFilter) -> DataFrame:
 
 def from_catalog(catalog: DataFrame, requests: Mapping[str, SymbolFilter]) -> DataFrame:
     """The stored symbols that pass their market's request. Every option applies in every market."""
-    answers = ((F.col("trade_type") == market) & wanted.matches() for market, wanted in requests.items())
+    market = F.col("trade_type")
+    answers = ((market == name) & wanted.matches() for name, wanted in requests.items())
     return catalog.where(reduce(or_, answers, F.lit(False)))

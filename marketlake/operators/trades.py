@@ -115,7 +115,7 @@ def distinct_estimates(trades: DataFrame) -> DataFrame:
         .groupBy("ts_date", "trade_type")
         .agg(
             F.count("*").alias("row_count"),
-            *(F.theta_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
+            *(F.theta_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items()),
         )
     )
     period = F.explode(F.array(F.col("ts_date").cast("string"), F.lit("all")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.epochs import millis
-from marketlake.markets import ALL_INTERVALS, MARKETS, STORED_TYPES, Selection, require_one_of
+from marketlake.markets import ALL_INTERVALS, STORED_TYPES, Selection, require_one_of
 from marketlake.operators.gaps import LOOKBACK_DAYS
 from marketlake.operators.inventory import in_series
 from marketlake.operators.listings import listed_symbols
@@ -16,7 +16,7 @@ from marketlake.operators.ordering import number_rows, top_per_key
 from marketlake.operators.symbols import split_names
 from marketlake.plans import checks, discovery, filling, ingest, mirroring
 from marketlake.plans.reporting import side_by_side, totals_per
-from marketlake.schemas import INSTRUMENT, LAKE_SERIES, typed
+from marketlake.schemas import FILE_SERIES, INSTRUMENT, LAKE_SERIES, typed
 from marketlake.session import checkpoint, counted
 from marketlake.sources.api import ENDPOINTS, Api
 from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
@@ -24,6 +24,7 @@ from marketlake.storage.mirror import Mirror
 from marketlake.storage.tables import Log
 
 HOURLY_CANDLES = Selection(data_type="klines", interval="1h")
+MAX_SYMBOLS = 10
 
 _REPORTED = ["downloaded", "discarded", "gaps_detected", "gaps_filled", "rows_sunk"]
 _STAGE_COUNTS = {
@@ -34,11 +35,15 @@ _STAGE_COUNTS = {
 
 @dataclass(frozen=True)
 class Exchange:
-    """What the exchange offers: its bucket's listing pages, the bucket's files, and its API."""
+    """What the exchange offers: its bucket's listing pages, the bucket's files, and its API.
+
+    `unlisted` names the series whose files could not be listed, if there are any.
+    """
 
     pages: DataFrame
     bucket: DataFrame
     api: Api
+    unlisted: DataFrame | None = None
 
 
 def backfill(
@@ -51,18 +56,15 @@ def backfill(
 ) -> DataFrame:
     """Bring one data type of the selected symbols up to date; give one row per market and symbol.
 
-    Each stage handles all symbols at once. A symbol with a failed copy goes no further, and has
-    `status` 'failed' instead of 'done'.
+    Each stage handles all symbols at once. A symbol with a failed listing or copy goes no further,
+    and has `status` 'failed' instead of 'done'.
 
     Finished stages are noted in the lake. A restart with the same arguments skips them, since a
     second download would bring back files that were discarded and have been backfilled since.
     """
-    selection = _archive_selection(selection)
-    if selection.symbols is None and selection.among is None:
-        series = selection.apply(in_series(exchange.bucket)).select(LAKE_SERIES).distinct()
-    else:
-        series = selection.series(lake.spark)
-    series, seen = counted(series, F.bit_xor(F.xxhash64(*LAKE_SERIES)).alias("fingerprint"))
+    selection = archive_selection(selection)
+    fingerprint = F.bit_xor(F.xxhash64(*LAKE_SERIES)).alias("fingerprint")
+    series, seen = counted(_wanted_series(exchange, selection), fingerprint)
     series = checkpoint(series)
     run = f"{millis(as_of)}_{lookback_days}_{seen.get['fingerprint']}"
     stages = Log(lake.spark, f"{lake.root}/backfill_runs/{run}", _STAGE_COUNTS)
@@ -71,8 +73,7 @@ def backfill(
         if name not in stages.batches():
             stages.append(totals_per(job(), INSTRUMENT, counts), name)
 
-    markets = [selection.market] if selection.market else MARKETS
-    discovery.refresh_symbols_from_archive(exchange.pages, lake, as_of, markets)
+    discovery.refresh_symbols_from_archive(exchange.pages, lake, as_of, selection.markets)
     discovery.refresh_venues(lake, as_of)
     has_failed = F.col("outcome") == "failed"
     stage(
@@ -81,6 +82,9 @@ def backfill(
         downloaded=F.count_if(mirroring.was_copied()),
         failed_copies=F.count_if(has_failed),
     )
+    if exchange.unlisted is not None:
+        unlisted = series.join(exchange.unlisted, INSTRUMENT, "left_semi")
+        stage("list", lambda: unlisted, failed_copies=F.count("*"))
 
     stopped = stages.read().where(F.col("failed_copies") > 0)
     ready = checkpoint(series.join(stopped, INSTRUMENT, "left_anti"))
@@ -99,7 +103,11 @@ def backfill(
             gaps_detected=F.count("*"),
             gaps_filled=F.count_if(F.col("rows_filled") > 0),
         )
-    stage("load", lambda: ingest.ingest(mirror, lake, as_of, going_on), rows_sunk=F.sum("row_count"))
+    stage(
+        "load",
+        lambda: ingest.ingest(mirror, lake, as_of, going_on),
+        rows_sunk=F.sum("row_count"),
+    )
     stage(
         "check",
         lambda: checks.check_table(lake, TABLE_OF_DATA_TYPE[selection.data_type], going_on),
@@ -115,6 +123,16 @@ def backfill(
     )
 
 
+def _wanted_series(exchange: Exchange, selection: Selection) -> DataFrame:
+    """The series that the selection names outright, or else those of it that the bucket has."""
+    if selection.names_symbols:
+        return selection.series(exchange.bucket.sparkSession)
+    series = in_series(exchange.bucket).select(FILE_SERIES)
+    if exchange.unlisted is not None:
+        series = series.unionByName(exchange.unlisted)
+    return selection.apply(series).select(LAKE_SERIES).distinct()
+
+
 def bulk_backfill(
     exchange: Exchange,
     mirror: Mirror,
@@ -122,7 +140,7 @@ def bulk_backfill(
     as_of: datetime,
     selection: Selection = HOURLY_CANDLES,
     lookback_days: int = LOOKBACK_DAYS,
-    max_symbols: int = 10,
+    max_symbols: int = MAX_SYMBOLS,
 ) -> DataFrame:
     """Run `backfill` for the symbols that `choose_symbols` gives, and add their `position`."""
     chosen = choose_symbols(exchange.pages, selection, max_symbols)
@@ -130,21 +148,23 @@ def bulk_backfill(
     return chosen.join(backfill(exchange, mirror, lake, as_of, narrowed, lookback_days), INSTRUMENT)
 
 
-def choose_symbols(pages: DataFrame, selection: Selection, max_symbols: int) -> DataFrame:
+def choose_symbols(
+    pages: DataFrame, selection: Selection, max_symbols: int = MAX_SYMBOLS
+) -> DataFrame:
     """The symbols that the selection names, or else each market's first listed ones that split."""
-    selection = _archive_selection(selection)
-    if selection.symbols is not None or selection.among is not None:
+    selection = archive_selection(selection)
+    if selection.names_symbols:
         named = selection.series(pages.sparkSession).select(INSTRUMENT)
         return number_rows(named, ["trade_type"], ["symbol"])
-    markets = [selection.market] if selection.market else MARKETS
-    listed = listed_symbols(pages, markets, selection.frequency, selection.data_type)
+    listed = listed_symbols(pages, selection.markets, selection.frequency, selection.data_type)
     known = split_names(listed).where(F.col("quote_asset").isNotNull()).select(INSTRUMENT)
     return checkpoint(top_per_key(known, ["trade_type"], ["symbol"], max_symbols))
 
 
-def _archive_selection(selection: Selection) -> Selection:
+def archive_selection(selection: Selection) -> Selection:
     """The selection, with the frequency in which the lake takes its data type from the archive."""
     require_one_of("a data type with a table", selection.data_type, STORED_TYPES)
     if selection.interval == ALL_INTERVALS:
         raise ValueError("a backfill takes one interval")
-    return replace(selection, frequency="monthly" if selection.data_type == "fundingRate" else "daily")
+    frequency = "monthly" if selection.data_type == "fundingRate" else "daily"
+    return replace(selection, frequency=frequency)

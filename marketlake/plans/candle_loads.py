@@ -2,11 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import or_blank, or_zero
-from marketlake.functions.epochs import MILLISECOND, day_of, floor_div, micros, parse_epoch
+from marketlake.functions.epochs import (
+    MILLISECOND,
+    day_of,
+    floor_div,
+    micros,
+    ms_to_micros,
+    parse_epoch,
+)
 from marketlake.functions.intervals import FIXED_INTERVALS, interval_micros
 from marketlake.functions.text import as_integer
 from marketlake.markets import EVERYTHING, EXCHANGE, Selection
@@ -47,23 +54,13 @@ def merge_batch(raw: DataFrame, lake: Lake) -> DataFrame:
     timeless = part.rows.where(~timed).withColumn("reason", F.lit("no time"))
     lake.quarantine("klines", KLINES).append(timeless)
 
-    def greatest(name: str) -> list[Column]:
-        return [F.isnull(name), -F.col(name)]
-
-    preference = F.struct(
-        *most_trusted_first(),
-        *(key for name in ("ingested_at", "row_id", "close", "volume") for key in greatest(name)),
-    )
+    stored = part.rows.where(timed)
+    order = [*most_trusted_first(), *greatest_first("ingested_at", "row_id", "close", "volume")]
+    stored_keys = stored.select(CANDLE).distinct().withColumn("was_stored", F.lit(True))
     action = F.when(is_stored, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     winners = (
-        part.rows.where(timed)
-        .unionByName(batch, allowMissingColumns=True)
-        .groupBy(CANDLE)
-        .agg(
-            F.min_by(F.struct(*KLINES, "row_id"), preference).alias("winner"),
-            F.bool_or(is_stored).alias("was_stored"),
-        )
-        .select("winner.*", "was_stored")
+        first_per_key(stored.unionByName(batch, allowMissingColumns=True), CANDLE, order)
+        .join(stored_keys, CANDLE, "left")
         .withColumn("ts_date", day_of("ts_event"))
         .select(*KLINES, action.alias("action"))
     )
@@ -123,11 +120,8 @@ def load_through_gate(
 def _checked_by_market(rows: DataFrame, registry: contracts.ContractRegistry) -> DataFrame:
     fallback = registry.get(EXCHANGE, "um", "klines")
     market = F.col("trade_type")
-    own = [
-        contract
-        for contract in registry
-        if (contract.source, contract.data_type) == (EXCHANGE, "klines") and contract is not fallback
-    ]
+    for_candles = (c for c in registry if (c.source, c.data_type) == (EXCHANGE, "klines"))
+    own = [contract for contract in for_candles if contract is not fallback]
     others = rows.where(~market.isin([contract.market for contract in own]))
     checked = contracts.with_error_counts(others, fallback)
     for contract in own:
@@ -144,13 +138,14 @@ def load_from_cursors(api_responses: DataFrame, lake: Lake, as_of: datetime) ->
     only repeats work. Returns the loaded candles, with their `action` and `new_cursor`.
     """
     table, cursors = lake.table("klines"), lake.table("cursors")
-    offered = silver.from_wire_candles(
-        responses.candles(api_responses.dropna(subset=CANDLE_SERIES)), "api_filled", F.lit(micros(as_of))
-    )
+    offered = responses.candles(api_responses.dropna(subset=CANDLE_SERIES))
     due = attach(offered, _cursors(api_responses, lake), CANDLE_SERIES, "left").where(
-        F.col("ts_event") >= or_zero("cursor")
+        ms_to_micros("open_time") >= or_zero("cursor")
+    )
+    newest = first_per_key(
+        due, ["open_time", *CANDLE_SERIES], greatest_first("fetched_at", *responses.ENTRY_ID)
     )
-    batch = table.freeze(first_per_key(due, CANDLE, greatest_first("fetched_at", *responses.ENTRY_ID)))
+    batch = table.freeze(silver.from_wire_candles(newest, "api_filled", F.lit(micros(as_of))))
     part = table.slice(batch.partitions)
 
     replaced = part.rows.join(batch.rows, CANDLE, "left_semi").select(CANDLE).distinct()
@@ -180,7 +175,9 @@ def _cursors(api_responses: DataFrame, lake: Lake) -> DataFrame:
     return stored.unionByName(newest.join(stored, CANDLE_SERIES, "left_anti"))
 
 
-def heal_gaps(api: Api, lake: Lake, as_of: datetime, selection: Selection = EVERYTHING) -> DataFrame:
+def heal_gaps(
+    api: Api, lake: Lake, as_of: datetime, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Add the API's candles for the opens missing inside each series; account for each series.
 
     Stored rows never change. A healed open is no longer missing, so a rerun adds nothing twice.

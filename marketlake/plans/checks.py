@@ -64,15 +64,18 @@ def check_table(
     return anomalies.anomaly_report(rows, SERIES_OF_TABLE[table], outlier_limit)
 
 
-def check_freshness(lake: Lake, as_of: datetime, table: str = "klines", max_hours: int = 24) -> DataFrame:
+def check_freshness(
+    lake: Lake, as_of: datetime, table: str = "klines", max_hours: int = 24
+) -> DataFrame:
     """The symbols and sources that are more than `max_hours` behind; their number is logged."""
-    return reported("stale groups", anomalies.freshness_breaches(lake.table(table).read(), as_of, max_hours))
+    breaches = anomalies.freshness_breaches(lake.table(table).read(), as_of, max_hours)
+    return reported("stale groups", breaches)
 
 
 def check_candle_gaps(lake: Lake, as_of: datetime, selection: Selection = EVERYTHING) -> DataFrame:
     """The runs of missing candles. Series that cannot be judged go to the dead letters."""
     klines = selection.apply(lake.table("klines").read())
-    problem = F.format_string("%s series has the unknown interval '%s'", "trade_type", "bar_interval")
+    problem = F.format_string("%s: unknown interval '%s'", "trade_type", "bar_interval")
     unknown = gaps.unknown_interval_series(klines).withColumns(
         {"data_type": F.lit("klines"), "error": problem}
     )

@@ -22,7 +22,8 @@ def compact_trades(lake: Lake) -> DataFrame:
     before = checkpoint(totals_per(stored, TRADE_SERIES, {"rows_before": F.count("*")}))
 
     repeated = stored.groupBy(TRADE).count().where(F.col("count") > 1)
-    part = table.slice(stored.select(*TRADE, "ts_date").distinct().join(repeated, TRADE, "left_semi"))
+    trade_days = stored.select(*TRADE, "ts_date").distinct()
+    part = table.slice(trade_days.join(repeated, TRADE, "left_semi"))
     table.overwrite(part, most_trusted_versions(part.rows))
 
     totals = {

@@ -1,16 +1,22 @@
 """Finding out which symbols and files exist, and keeping the dimensions that describe them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.markets import EVERYTHING, MARKETS, Selection
+from marketlake.functions import paths
+from marketlake.markets import EVERYTHING, FREQUENCIES, MARKETS, Selection, require_one_of
 from marketlake.operators import listings, metadata
 from marketlake.operators.symbols import SymbolFilter, classify
 from marketlake.plans.reporting import count_each, reported
+from marketlake.schemas import FILES
 from marketlake.sources import responses
+from marketlake.sources.listings import fetch_pages
+from marketlake.sources.web import Getter
 from marketlake.storage.lake import Lake
 
 
@@ -35,6 +41,52 @@ def list_files(
     return reported("list files", files, count_each("status", ["listed", "error"]))
 
 
+class BucketListing(NamedTuple):
+    """The bucket's files, ready to be downloaded, and the series that could not be listed."""
+
+    files: DataFrame
+    unlisted: DataFrame
+
+
+@dataclass(frozen=True)
+class WebBucket:
+    """The archive as it is served over HTTP: listed at one URL and downloaded from another."""
+
+    listing_url: str
+    download_url: str
+    get: Getter | None = None
+
+    def symbol_pages(self, spark: SparkSession, selection: Selection) -> DataFrame:
+        """Fetch the pages that list the symbols of the selection's data type and of the candles."""
+        markets = selection.markets
+        folders = listings.data_type_folders(markets, selection.frequency, selection.data_type)
+        folders |= listings.data_type_folders(markets, "daily", "klines")
+        prefixes = spark.range(1).select(F.explode(F.lit(list(folders))).alias("prefix"))
+        return fetch_pages(prefixes, self.listing_url, self.get)
+
+    def file_pages(self, spark: SparkSession, selection: Selection) -> DataFrame:
+        """Fetch the pages that list the selected series; symbols are discovered if not named."""
+        require_one_of("frequency", selection.frequency, FREQUENCIES)
+        if not selection.names_symbols:
+            where = (selection.markets, selection.frequency, selection.data_type)
+            listed = listings.listed_symbols(self.symbol_pages(spark, selection), *where)
+            selection = replace(selection, among=listed)
+        series = selection.series(spark).withColumn("frequency", F.lit(selection.frequency))
+        prefixes = series.select(paths.series_folder().alias("prefix"))
+        return fetch_pages(prefixes, self.listing_url, self.get)
+
+    def list(self, spark: SparkSession, selection: Selection) -> BucketListing:
+        """List the selected series. One whose listing fails does not affect the others."""
+        listed = listings.listed_files(self.file_pages(spark, selection))
+        listed = reported("list bucket", listed, count_each("status", ["listed", "error"]))
+        failed = F.col("status") == "error"
+        series = paths.series_of(paths.segments("prefix"))
+        return BucketListing(
+            files=listed.where(~failed).select(*FILES, F.lit(self.download_url).alias("root")),
+            unlisted=listed.where(failed).withColumns(series).select(*series),
+        )
+
+
 def save_dimension(lake: Lake, name: str, rows: DataFrame, only_if_empty: bool = False) -> None:
     """Replace a dimension's rows of the markets in `rows`, or merely fill it if it has none."""
     table = lake.table(name)

@@ -165,7 +165,7 @@ def _store(
     lake.log_events(lineage.new_events(got_rows, "filled", as_of, message, details), as_of)
 
     failed = filled.ranges.where(F.col("error").isNotNull()).withColumn("frequency", F.lit("daily"))
-    problem = F.format_string("range %d to %d got %d rows: %s", "start_ms", "end_ms", count, "error")
+    problem = F.format_string("%d to %d got %d rows: %s", "start_ms", "end_ms", count, "error")
     lake.log_failures(
         failed.withColumns({"path": paths.series_folder(), "error": problem}), "gap_fill", as_of
     )
@@ -177,7 +177,8 @@ def write_backfills(lines: DataFrame, root: str, header: Sequence[str]) -> DataF
     def write(folder: Folder, path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         digest = hashlib.sha256()
         with folder.create(path) as stream:
-            for rows in chain([[",".join(header)]], (batch["line"].to_pylist() for batch in batches)):
+            body = (batch["line"].to_pylist() for batch in batches)
+            for rows in chain([[",".join(header)]], body):
                 block = "\n".join([*rows, ""]).encode()
                 digest.update(block)
                 stream.write(block)

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from marketlake.functions.columns import or_zero
 from marketlake.functions.epochs import day_of, days_before, ms_to_micros
 from marketlake.markets import EVERYTHING, STORED_TYPES, Selection, require_one_of
 from marketlake.operators import lineage, silver
-from marketlake.operators.inventory import loadable_files
+from marketlake.operators.inventory import begins_before, loadable_files
+from marketlake.operators.joins import without_keys
 from marketlake.plans.reporting import log_totals, reported, totals_per
 from marketlake.schemas import LAKE_SERIES, VENDOR_TICKS, VENUE_INSTRUMENT
 from marketlake.sources import responses
 from marketlake.sources.data_files import inspect_files
 from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
 from marketlake.storage.mirror import Mirror
+from marketlake.storage.tables import Table
 
 SERIES_DAY = [*LAKE_SERIES, "ts_date"]
 
@@ -55,17 +58,18 @@ def ingest(
     """Load the selected files into the candle, trade and funding tables; account for each series.
 
     Each series and day that the files hold rows for is replaced, so loading twice equals loading
-    once. A broken file gives no rows and stops nothing else.
+    once. A broken file gives no rows and stops nothing else. With a lookback, days before it only
+    gain rows, because their own files are not read.
     """
     files = screen_files(mirror, lake, as_of, selection, lookback_days)
     data_types = [selection.data_type] if selection.data_type else STORED_TYPES
-    for table in dict.fromkeys(TABLE_OF_DATA_TYPE[data_type] for data_type in data_types):
-        parts = (
-            silver.from_files(files, data_type, as_of, raw_trade_sides)
-            for data_type in data_types
-            if TABLE_OF_DATA_TYPE[data_type] == table
-        )
-        lake.table(table).replace(reduce(DataFrame.unionByName, parts), SERIES_DAY)
+    for name, types in groupby(data_types, TABLE_OF_DATA_TYPE.get):
+        parts = (silver.from_files(files, kind, as_of, raw_trade_sides) for kind in types)
+        loaded = reduce(DataFrame.unionByName, parts)
+        if lookback_days is None:
+            lake.table(name).replace(loaded, SERIES_DAY)
+        else:
+            _replace_recent(lake.table(name), loaded, days_before(as_of, lookback_days))
 
     rows = F.col("row_count")
     counts = {
@@ -78,10 +82,22 @@ def ingest(
     report = totals_per(files, LAKE_SERIES, counts)
     message = F.format_string("loaded %d %s rows", rows, "data_type")
     details = ["trade_type", "data_type", "bar_interval", "row_count"]
-    lake.log_events(lineage.new_events(report.where(rows > 0), "sunk", as_of, message, details), as_of)
+    events = lineage.new_events(report.where(rows > 0), "sunk", as_of, message, details)
+    lake.log_events(events, as_of)
     return report
 
 
+def _replace_recent(table: Table, rows: DataFrame, cutoff: datetime) -> None:
+    """Replace whole series-days from `cutoff` on; on other days, replace only equal rows."""
+    batch = table.freeze(rows)
+    part = table.slice(batch.partitions)
+    is_recent = F.col("ts_date").isNotNull() & ~begins_before("ts_date", cutoff)
+    content = batch.rows.drop("ts_recv", "ingested_at").columns
+    kept = without_keys(part.rows, batch.rows.where(is_recent), SERIES_DAY)
+    kept = without_keys(kept, batch.rows.where(~is_recent), content)
+    table.overwrite(part, kept.unionByName(batch.rows))
+
+
 def ingest_venue_candles(api_responses: DataFrame, lake: Lake, as_of: datetime) -> None:
     """Store other venues' candles. Loading a response again replaces its rows."""
     candles = responses.venue_candles(api_responses)
@@ -92,7 +108,7 @@ def ingest_venue_candles(api_responses: DataFrame, lake: Lake, as_of: datetime)
 
 
 def ingest_vendor_ticks(ticks: DataFrame, lake: Lake, as_of: datetime) -> None:
-    """Store a vendor's ticks, replacing the symbol-days that they cover; quarantine the unusable."""
+    """Store a vendor's ticks in place of the symbol-days they cover; quarantine the unusable."""
     trades = silver.clean_vendor_trades(ticks, as_of)
     loaded = lake.table("vendor_trades").replace(trades, [*VENUE_INSTRUMENT, "ts_date"])
     rejected = ticks.withColumn("reason", silver.tick_rejection()).dropna(subset="reason")

@@ -93,7 +93,8 @@ def verify(
     verdict = F.when(F.col("passed"), "verified").when(~F.col("passed"), "failed").otherwise(state)
     rejected = (outcome == "failed") & F.lit(not keep_failed)
     new_stamp = F.greatest("required_stamp", F.lit(micros(as_of) // SECOND))
-    stamp = F.when(outcome == "verified", new_stamp).when(outcome == "skipped", F.col("newest_stamp"))
+    old_stamp = F.col("newest_stamp")
+    stamp = F.when(outcome == "verified", new_stamp).when(outcome == "skipped", old_stamp)
     results = (
         audited.unionByName(plan.where(state != "to_verify"), allowMissingColumns=True)
         .withColumn("outcome", verdict)

@@ -57,10 +57,11 @@ def export_slice(
 
 
 def refresh_vwap_features(lake: Lake, between: tuple[datetime, datetime] | None = None) -> Table:
-    """Recompute the hourly VWAP features, for all time or for just the hours `between` two times."""
+    """Recompute the hourly VWAP features, for all time or for the hours `between` two times."""
     klines = lake.table("klines")
     if between is None:
-        return _rebuild(lake, "vwap_features", features.vwap_volatility(klines.read()), "hour_start")
+        rows = features.vwap_volatility(klines.read())
+        return _rebuild(lake, "vwap_features", rows, "hour_start")
     start, end = map(micros, between)
     start, end = start - start % HOUR, end + -end % HOUR
     rows = features.vwap_volatility(klines.read_between(start, end))

@@ -10,7 +10,7 @@ from marketlake.models import tiers, trade_side, volatility
 from marketlake.operators import candles, cross_market, order_book, trades
 from marketlake.plans import serving
 from marketlake.queries.snapshot import AS_OF, Snapshot, read_table
-from marketlake.schemas import OHLCV
+from marketlake.schemas import CANDLE_SERIES, OHLCV
 from marketlake.session import scratch_folder
 from marketlake.sources import feeds, responses
 from marketlake.storage import exports
@@ -64,7 +64,8 @@ def klines_from_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_in_time_klines(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's latest hourly candle as it was known at noon of every day."""
-    return candles.known_at_decisions(read_table(spark, folder, "lake_klines"), FIRST_DECISION, AS_OF)
+    klines = read_table(spark, folder, "lake_klines")
+    return candles.known_at_decisions(klines, FIRST_DECISION, AS_OF)
 
 
 def vwap_volatility(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +80,8 @@ def lagged_price_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def funding_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of funding events with their weekly mean and last finished close."""
-    return serving.refresh_funding_features(Snapshot(spark, folder).lake("funding", "klines")).read()
+    lake = Snapshot(spark, folder).lake("funding", "klines")
+    return serving.refresh_funding_features(lake).read()
 
 
 def spot_perpetual_basis(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +144,7 @@ def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_trade_side(spark: SparkSession, folder: str) -> DataFrame:
-    """The inferred taker's side of trades that have none, and of all from `SIDES_KNOWN_UNTIL` on."""
+    """The inferred side of the trades that have none, and of all from `SIDES_KNOWN_UNTIL` on."""
     return trade_side.infer_sides(read_table(spark, folder, "lake_trades"), SIDES_KNOWN_UNTIL)
 
 
@@ -160,10 +162,10 @@ def export_backtest_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the candles as a file per symbol, interval and period; sum up each as it reads back."""
+    """Export a candle file per symbol, interval and period; sum up each as it reads back."""
     target = scratch_folder(spark, "candles")
-    exports.export_candle_files(read_table(spark, folder, "lake_klines"), target)
-    exported = exports.read_candle_files(spark, target)
+    files = exports.export_candle_files(read_table(spark, folder, "lake_klines"), target)
+    exported = exports.read_candle_files(files, [*CANDLE_SERIES, "ts_event", "volume"])
     return exported.groupBy("symbol", "bar_interval", exports.candle_period().alias("period")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("trade_type").alias("market_count"),

@@ -10,24 +10,25 @@ from marketlake.markets import Selection
 from marketlake.operators import archive_health as health
 from marketlake.operators import gaps, inventory, listing_walks, listings, sync, verification
 from marketlake.plans import checks, discovery, mirroring
+from marketlake.plans.reporting import totals_per
 from marketlake.queries.snapshot import AS_OF, Snapshot, read_table
 from marketlake.schemas import FILE_SERIES, LAKE_SERIES
-from marketlake.sources.files import with_digests
+from marketlake.sources.files import list_files, with_digests
 
 
 def list_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The published data files of every series folder, and the folders whose listing failed."""
-    return discovery.list_files(read_table(spark, folder, "listing_pages"))
+    return discovery.list_files(Snapshot(spark, folder).documents("listing_pages"))
 
 
 def parse_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What each listing page holds, and where its listing goes on."""
-    return listings.page_summaries(read_table(spark, folder, "listing_pages"))
+    return listings.page_summaries(Snapshot(spark, folder).documents("listing_pages"))
 
 
 def follow_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each listing can be followed from its first page to its last."""
-    return listing_walks.follow_listings(read_table(spark, folder, "listing_pages"))
+    return listing_walks.follow_listings(Snapshot(spark, folder).documents("listing_pages"))
 
 
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +44,12 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def walk_mirror_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and bytes of each series, as a distributed listing finds them on disk."""
+    found = inventory.in_series(list_files(spark, Snapshot(spark, folder).mirror().root))
+    return totals_per(found, FILE_SERIES, {"file_count": F.count("*"), "bytes": F.sum("size")})
+
+
 def scan_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
     """The mirrored files that a load with the usual lookback reads."""
     cutoff = days_before(AS_OF, gaps.LOOKBACK_DAYS)
@@ -57,7 +64,7 @@ def download_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def download_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Download the last 30 days; give each file's outcome, and its digest and markers afterwards."""
+    """Download the last 30 days; give each file's outcome, and its digest and markers after."""
     snapshot = Snapshot(spark, folder)
     mirror = snapshot.mirror()
     bucket = snapshot.table("remote_files")

@@ -19,7 +19,7 @@ FUNDING_RANGE = (datetime(2024, 1, 25, tzinfo=UTC), datetime(2024, 2, 2, 8, tzin
 def decode_rest_klines(spark: SparkSession, folder: str) -> DataFrame:
     """Every candle of the recorded responses, prices as text. Bad responses become dead letters."""
     snapshot = Snapshot(spark, folder)
-    recorded = snapshot.table("api_responses")
+    recorded = snapshot.documents("api_responses")
     snapshot.lake().log_failures(responses.failed_responses(recorded, "klines"), "decode", AS_OF)
     return responses.candles(recorded).drop("fetched_at")
 
@@ -36,8 +36,9 @@ def decode_rest_funding(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_kline_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each day gap of the mirrored candle series, and what the API had to fill it with."""
-    filled = _fill_gaps(Snapshot(spark, folder), Selection(None, "daily", "klines", interval=ALL_INTERVALS))
-    return filled.ranges.select(*CANDLE_SERIES, "start_ms", "end_ms", "rows_filled", "volume", "status")
+    candles = Selection(None, "daily", "klines", interval=ALL_INTERVALS)
+    gaps = _fill_gaps(Snapshot(spark, folder), candles).ranges
+    return gaps.select(*CANDLE_SERIES, "start_ms", "end_ms", "rows_filled", "volume", "status")
 
 
 def fill_agg_trade_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +90,11 @@ def historical_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.backfill(_exchange(snapshot), mirror, snapshot.lake(), AS_OF)
 
 
+def backfill_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """The symbols that a bulk backfill would take: each market's first ten that split."""
+    return backfill.choose_symbols(read_table(spark, folder, "listing_pages"), HOURLY_CANDLES)
+
+
 def bulk_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job for the first ten listed symbols of each market; give their results."""
     snapshot = Snapshot(spark, folder)

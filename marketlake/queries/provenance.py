@@ -19,17 +19,19 @@ def append_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """An empty lake's lineage log after appending all reported events."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake()
-    lake.log_events(snapshot.table("lineage_events"), AS_OF)
+    lake.log_events(snapshot.documents("lineage_events"), AS_OF)
     return lake.lineage.read().drop("event_seq")
 
 
 def export_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Export the events as JSON Lines and CSV; give how full each column of the CSV reads back."""
-    events, target = read_table(spark, folder, "lineage_events"), scratch_folder(spark, "lineage")
+    events = Snapshot(spark, folder).documents("lineage_events")
+    target = scratch_folder(spark, "lineage")
     exports.export_lineage(events, f"{target}/jsonl", "jsonl")
     names = exports.export_lineage(events, f"{target}/csv", "csv")
     cells = exports.read_lineage_csv(spark, f"{target}/csv", len(names))
-    counts = cells.agg(F.array(*map(F.count, cells.columns)).alias("filled"), F.count("*").alias("row_count"))
+    filled = F.array(*map(F.count, cells.columns)).alias("filled")
+    counts = cells.agg(filled, F.count("*").alias("row_count"))
     return counts.select(F.posexplode("filled").alias("place", "filled_cells"), "row_count").select(
         (F.col("place") + 1).cast("bigint").alias("position"),
         F.get(F.lit(names), "place").alias("column_name"),

@@ -72,8 +72,7 @@ def trade_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The candles whose close is more than three deviations from their series' mean."""
-    outliers = anomalies.price_outliers(read_table(spark, folder, "lake_klines"))
-    return outliers.select(*CANDLE_SERIES, "ts_event", "close", "z_score")
+    return anomalies.price_outliers(read_table(spark, folder, "lake_klines"))
 
 
 def clipped_price_bands(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from marketlake.operators.inventory import in_series
 from marketlake.session import scratch_folder
 from marketlake.sources.api import RecordedApi
 from marketlake.storage.lake import Lake
+from marketlake.storage.locations import Location
 from marketlake.storage.mirror import Mirror
 from marketlake.streaming.runner import replay
 
@@ -40,6 +41,9 @@ _LAKE_TABLES = {
     "symbols": "symbol_catalog",
 }
 
+_WORTH_SPREADING = 1 << 19
+_SMALLEST_SPLIT = 4 << 20
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -53,13 +57,23 @@ class Snapshot:
         reader = self.spark.read.schema(schemas.ddl(TABLES[name]))
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
+    def documents(self, name: str) -> DataFrame:
+        """A table whose rows are costly to parse, spread over all cores.
+
+        JSON and XML compress so well that Spark's splits, which go by bytes, can be too few.
+        """
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        size = Location(self.spark, f"{self.folder}/{name}.parquet").size()
+        too_few_splits = _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT // 2
+        return rows.repartition(cores) if too_few_splits else rows
+
     def inventory(self, name: str) -> DataFrame:
         """The files of `local_files` or `remote_files` that belong to a series."""
         return in_series(self.table(name))
 
     def api(self) -> RecordedApi:
         """The exchange's API, as far as the snapshot recorded it."""
-        return RecordedApi(self.table("api_responses"))
+        return RecordedApi(self.documents("api_responses"))
 
     def lake(self, *tables: str) -> Lake:
         """A new lake in which the named tables start as the snapshot's, and the others empty."""
@@ -73,7 +87,7 @@ class Snapshot:
         return mirror
 
     def feed(self, *channels: str) -> DataFrame:
-        """The recorded messages of the given channels, or of all, as a stream of several batches."""
+        """The recorded messages of some channels, or of all, as a stream of several batches."""
         messages = self.table("stream_messages")
         if channels:
             messages = messages.where(F.col("channel").isin(*channels))

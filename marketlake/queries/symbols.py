@@ -76,7 +76,8 @@ def symbol_split_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def symbol_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """From when to when each symbol had each trading status."""
-    return metadata.status_history(responses.instruments(read_table(spark, folder, "api_responses")))
+    instruments = responses.instruments(read_table(spark, folder, "api_responses"))
+    return metadata.status_history(instruments)
 
 
 def asset_conversion_routes(spark: SparkSession, folder: str) -> DataFrame:

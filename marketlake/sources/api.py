@@ -22,6 +22,7 @@ from marketlake.functions.epochs import HOUR_MS, floor_div
 from marketlake.functions.intervals import interval_ms
 from marketlake.functions.text import as_integer
 from marketlake.markets import EXCHANGE, market_rows, require_one_of
+from marketlake.operators.joins import attach
 from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.schemas import API_RESPONSES, CANDLE_SERIES, conform, ddl
 from marketlake.session import checkpoint
@@ -79,7 +80,7 @@ class LiveApi:
     """Calls the exchange. `base_urls` gives each market's URL, to which the endpoint is appended.
 
     At most `connections` tasks call at once, each waiting `pause_seconds` between calls, which
-    keeps the whole cluster within the exchange's rate limit.
+    keeps the whole cluster within the exchange's rate limit. Markets without a URL get nothing.
     """
 
     base_urls: Mapping[str, str]
@@ -98,7 +99,8 @@ class LiveApi:
                     for response in self._read_page(request):
                         yield pa.RecordBatch.from_pylist([response], arrow_schema)
 
-        labelled = pages.withColumns({"endpoint": F.lit(endpoint), "exchange": F.lit(EXCHANGE)})
+        served = pages.where(F.col("trade_type").isin(*self.base_urls))
+        labelled = served.withColumns({"endpoint": F.lit(endpoint), "exchange": F.lit(EXCHANGE)})
         requests = conform(labelled, API_RESPONSES)
         spread = requests.repartition(self.connections, *CANDLE_SERIES, "start_ms")
         answers = spread.mapInArrow(call, schema)
@@ -106,8 +108,7 @@ class LiveApi:
 
     def exchange_info(self, spark: SparkSession) -> DataFrame:
         """The current instrument descriptions of every market that has a URL."""
-        markets = market_rows(spark).where(F.col("trade_type").isin(*self.base_urls))
-        return self.responses("exchangeInfo", markets)
+        return self.responses("exchangeInfo", market_rows(spark))
 
     def _read_page(self, request: dict) -> Iterator[dict]:
         """One page's responses. A busy hour of trades goes on by trade id until it is complete."""
@@ -176,7 +177,7 @@ def fetch_ranges(api: Api, endpoint: str, ranges: DataFrame) -> DataFrame:
     spans = ranges.groupBy(CANDLE_SERIES).agg(F.min(start).alias("low"), F.max(end).alias("high"))
     covered = _each_page(F.greatest("from_ms", "low"), F.least("to_ms", "high"), width)
     return (
-        _answers(responses.join(spans, CANDLE_SERIES), endpoint, carry=["low", "high"])
+        _answers(attach(responses, spans, CANDLE_SERIES), endpoint, carry=["low", "high"])
         .withColumn("page", covered)
         .join(pages, ["page", *CANDLE_SERIES])
         .where((F.col("from_ms") < end) & (F.col("to_ms") > start))

@@ -50,7 +50,7 @@ def candle_updates(messages: DataFrame) -> DataFrame:
 
 def venue_candles(messages: DataFrame) -> DataFrame:
     """Other venues' live batches of short candles, as one full candle per entry."""
-    batches = _documents(messages.where(is_known_interval()), "ohlcv", F.col("payload"))
+    batches = _documents(messages.where(is_known_interval()), "ohlcv")
     listed = payloads.document_part("document", payloads.LIST_OF_LISTS)
     return expand_short_candles(each_entry(batches, listed), ["message_id", "position"])
 
@@ -92,16 +92,16 @@ def _field(key: str) -> Column:
     return F.col("fields")[key]
 
 
-def _documents(messages: DataFrame, channel: str, text: Column) -> DataFrame:
+def _documents(messages: DataFrame, channel: str) -> DataFrame:
     of_channel = messages.where(F.col("channel") == channel)
-    return of_channel.withColumn("document", evaluated_once(payloads.parse_document(text)))
+    return of_channel.withColumn("document", evaluated_once(payloads.parse_document("payload")))
 
 
 def _objects(messages: DataFrame, channel: str, key: str | None = None) -> DataFrame:
     """The channel's messages whose payload, or its value at `key`, is an object: `fields`."""
     fields = payloads.document_part("document", payloads.OBJECT, key)
     return (
-        _documents(messages, channel, payloads.quote_numbers("payload"))
+        _documents(messages, channel)
         .withColumn("fields", evaluated_once(fields))
         .where(F.col("fields").isNotNull())
     )

@@ -34,6 +34,7 @@ COPY_ATTEMPTS = 3
 _ENTRIES = pa.schema(
     {"path": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")}
 )
+_COPIED = pa.schema({"error": pa.string()})
 _WRITTEN = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 # The archive fans out into symbols four or five folders down. Its first levels are listed by one
@@ -45,7 +46,7 @@ _BATCH_BYTES = 8 * CHUNK_BYTES
 
 
 class File(NamedTuple):
-    """One file as a task sees it: its path, a few columns of its row, and a way to read its bytes."""
+    """One file as a task sees it: its path, some of its row, and a way to read its bytes."""
 
     path: str
     row: dict
@@ -175,22 +176,23 @@ def copy_files(files: DataFrame, target_root: str, keep_after_ms: int | None = N
     computed, so write or checkpoint it once.
     """
     target = Folder(target_root)
-
-    def copy(file: File) -> list[tuple]:
-        error = None
-        if not _has_arrived(file, target):
-            for _ in range(COPY_ATTEMPTS):
-                if (error := _try_copy(file, target)) is None:
-                    break
-        return [(error,)]
-
     if keep_after_ms is not None:
         current_after = F.greatest(F.unix_millis("modified"), F.lit(keep_after_ms))
         files = files.withColumn("current_after_ms", current_after)
-    copied = map_files(files, copy, pa.schema({"error": pa.string()}))
+    copied = map_files(files, lambda file: [(copy_file(file, target),)], _COPIED)
     return copied.drop("root", "current_after_ms")
 
 
+def copy_file(file: File, target: Folder) -> str | None:
+    """Copy one file inside a task; give the last attempt's error, or None if the file arrived."""
+    if _has_arrived(file, target):
+        return None
+    for _ in range(COPY_ATTEMPTS - 1):
+        if _try_copy(file, target) is None:
+            return None
+    return _try_copy(file, target)
+
+
 def _has_arrived(file: File, target: Folder) -> bool:
     if "current_after_ms" not in file.row:
         return False

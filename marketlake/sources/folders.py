@@ -24,9 +24,12 @@ class Folder:
         self._base = base.rstrip("/")
 
     def open(self, path: str) -> BinaryIO:
-        """Open a file for buffered, seekable reading."""
+        """Open a file for seekable reading. A small one is fetched with a single request."""
         raw = self._fs.open_input_file(self._locate(path))
-        return io.BufferedReader(raw, min(raw.size() + 1, CHUNK_BYTES))
+        if raw.size() > CHUNK_BYTES:
+            return io.BufferedReader(raw, CHUNK_BYTES)
+        with raw:
+            return io.BytesIO(raw.read())
 
     @contextmanager
     def create(self, path: str) -> Iterator[BinaryIO]:

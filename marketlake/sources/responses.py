@@ -48,8 +48,8 @@ ENTRY_ID = ["response_id", "position"]
 def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """One endpoint's responses, each with its `entries`, or with an `error` if it is not good."""
     succeeded = F.col("status") == 200
-    # Other venues' values are only ever used as numbers, so their spelling does not matter.
-    text = F.col("body") if endpoint == "ohlcv" else payloads.quote_numbers("body")
+    document = F.when(succeeded, payloads.parse_document("body"))
+    listed = payloads.document_part("document", *_ENTRY_LISTS[endpoint])
     error = (
         F.when(F.col("status").isNull(), "no response")
         .when(~succeeded, F.concat(F.lit("HTTP "), F.col("status").cast("string")))
@@ -57,10 +57,8 @@ def parse_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     )
     return (
         responses.where(F.col("endpoint") == endpoint)
-        .withColumn("document", evaluated_once(F.when(succeeded, payloads.parse_document(text))))
-        .withColumn(
-            "entries", evaluated_once(payloads.document_part("document", *_ENTRY_LISTS[endpoint]))
-        )
+        .withColumn("document", evaluated_once(document))
+        .withColumn("entries", evaluated_once(listed))
         .withColumn("error", error)
         .drop("document", "body", "status")
     )

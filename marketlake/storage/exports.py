@@ -1,6 +1,7 @@
 """Exports for other tools: candle files per symbol and date, and the lineage log as text."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import chain
 
 import pyarrow as pa
@@ -12,8 +13,8 @@ from marketlake.functions import payloads
 from marketlake.functions.columns import evaluated_once, or_blank
 from marketlake.functions.epochs import day_of, iso_instant
 from marketlake.markets import require_one_of
-from marketlake.schemas import KLINES, conform, ddl, empty, typed
-from marketlake.session import checkpoint
+from marketlake.schemas import KLINES, conform, ddl, typed
+from marketlake.session import checkpoint, task_count
 from marketlake.sources.files import write_files
 from marketlake.sources.folders import Folder
 from marketlake.storage.locations import Location
@@ -25,6 +26,9 @@ LINEAGE_COLUMNS = ["source", "symbol", "date", "event_type", "timestamp", "messa
 MAX_CSV_COLUMNS = 16_384
 EVENTS_PER_JSON_FILE = 100_000
 
+_PARQUET_OPTIONS = {"compression": "zstd", "store_schema": False}
+_ROWS_PER_BATCH = 10_000
+
 # `monotonically_increasing_id` counts each partition's rows from a multiple of this.
 _IDS_PER_PARTITION = 1 << 33
 
@@ -40,15 +44,15 @@ def export_candle_files(klines: DataFrame, folder: str) -> DataFrame:
 
     Such a layout has millions of folders, which Spark's committer would move into place one by one.
     Here each task replaces its own files under a fixed name, so exporting again adds none. The
-    files keep all columns. Returns the `path` and `size` of each.
+    files keep all columns. Returns the `path`, `size` and `root` of each.
     """
 
     def write(target: Folder, path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         first = next(batches)
         with target.create(path) as stream:
-            with pq.ParquetWriter(stream, first.schema, compression="zstd", store_schema=False) as out:
+            with pq.ParquetWriter(stream, first.schema, **_PARQUET_OPTIONS) as writer:
                 for batch in chain([first], batches):
-                    out.write_batch(batch)
+                    writer.write_batch(batch)
             size = stream.tell()
         yield path, size
 
@@ -60,14 +64,31 @@ def export_candle_files(klines: DataFrame, folder: str) -> DataFrame:
     )
     rows = conform(klines, KLINES).where(F.col("ts_event").isNotNull()).withColumn("path", path)
     root = Location(klines.sparkSession, folder).uri
-    return checkpoint(write_files(rows, root, ["ts_event", "trade_type", "ingested_at"], write))
+    written = write_files(rows, root, ["ts_event", "trade_type", "ingested_at"], write)
+    return checkpoint(written.withColumn("root", F.lit(root)))
+
+
+def read_candle_files(exported: DataFrame, columns: Sequence[str] = tuple(KLINES)) -> DataFrame:
+    """Read back the files that `export_candle_files` listed, without walking their folders.
+
+    Spark's own reader can open the export as well, with `recursiveFileLookup`.
+    """
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder_at, pieces, rows = cache(Folder), [], 0
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with folder_at(file["root"]).open(file["path"]) as stream:
+                parquet = pq.ParquetFile(stream)
+                for piece in parquet.iter_batches(columns=columns, use_threads=False):
+                    pieces.append(piece)
+                    if (rows := rows + len(piece)) >= _ROWS_PER_BATCH:
+                        yield pa.concat_batches(pieces)
+                        pieces, rows = [], 0
+        if pieces:
+            yield pa.concat_batches(pieces)
 
-def read_candle_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read such an export back. Values come from the files, never from the folders' names."""
-    if not Location(spark, folder).exists():
-        return empty(spark, KLINES)
-    return spark.read.schema(ddl(KLINES)).parquet(folder, recursiveFileLookup=True)
+    spread = exported.repartition(task_count(exported.sparkSession), "path")
+    return spread.mapInArrow(read, ddl({name: KLINES[name] for name in columns}))
 
 
 def export_lineage(events: DataFrame, folder: str, file_format: str) -> list[str]:
@@ -77,6 +98,7 @@ def export_lineage(events: DataFrame, folder: str, file_format: str) -> list[str
     object. 'csv' has a column for each metadata key instead.
     """
     require_one_of("format", file_format, LINEAGE_FORMATS)
+    document = payloads.parse_document("metadata", numbers_as_text=False)
     records = events.select(
         "event_seq",
         "source",
@@ -85,14 +107,14 @@ def export_lineage(events: DataFrame, folder: str, file_format: str) -> list[str
         "event_type",
         iso_instant(F.unix_micros("event_time")).alias("timestamp"),
         "message",
-        evaluated_once(payloads.parse_document("metadata")).alias("document"),
+        evaluated_once(document).alias("document"),
     ).withColumn("values", evaluated_once(payloads.document_part("document", payloads.OBJECT)))
     if file_format == "csv":
         return _write_csv(records, folder)
 
     nested = F.when(F.col("values").isNotNull(), payloads.document_part("document", "variant"))
-    event = F.struct(*LINEAGE_COLUMNS, F.coalesce(nested, F.parse_json(F.lit("{}"))).alias("metadata"))
-    line = F.to_json(event, {"ignoreNullFields": "false"})
+    metadata = F.coalesce(nested, F.parse_json(F.lit("{}"))).alias("metadata")
+    line = F.to_json(F.struct(*LINEAGE_COLUMNS, metadata), {"ignoreNullFields": "false"})
     if file_format == "jsonl":
         records.select(line).write.text(folder)
     else:
@@ -106,7 +128,7 @@ def export_lineage(events: DataFrame, folder: str, file_format: str) -> list[str
 
 
 def read_lineage_csv(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """Read a CSV export back, as columns c1, c2 and so on, since its names may differ by case only."""
+    """Read a CSV export back as columns c1, c2 and so on; its own names may differ only by case."""
     schema = typed("string", *(f"c{place}" for place in range(1, width + 1)))
     reader = spark.read.schema(ddl(schema))
     return reader.csv(folder, header=True, multiLine=True, escape='"', lineSep="\n")

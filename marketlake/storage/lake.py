@@ -14,12 +14,13 @@ from marketlake.schemas import CANDLE_SERIES, INSTRUMENT, VENUE_INSTRUMENT, Sche
 from marketlake.storage.tables import Layout, Log, Table
 
 
-def _by_slot(schema: Schema) -> Layout:
-    return Layout(schema, ["ts_date"], [*VENUE_INSTRUMENT, "slot"], time="slot")
+def _by_slot(schema: Schema, period: str) -> Layout:
+    return Layout(schema, [period], [*VENUE_INSTRUMENT, "slot"], time="slot")
 
 
 # Time series are partitioned by date and sorted by series. A folder per symbol and day would give
 # millions of files of a few rows each. Funding has only a few events a day, so it goes by month.
+# Large tables whose newest partition a stream rewrites in every batch go by hour.
 LAYOUTS = {
     "klines": Layout(schemas.KLINES, ["ts_date"], [*CANDLE_SERIES, "ts_event"]),
     "trades": Layout(schemas.TRADES, ["ts_date", "data_type"], [*INSTRUMENT, "ts_event"]),
@@ -33,9 +34,9 @@ LAYOUTS = {
     "live_trades": Layout(schemas.LIVE_TRADES, ["ts_date"], [*INSTRUMENT, "trade_id"]),
     "live_trade_days": Layout(schemas.LIVE_TRADE_DAYS, ["trade_type"], ["symbol", "id_block"]),
     "live_funding": Layout(schemas.LIVE_FUNDING, ["ts_date"], [*INSTRUMENT, "ts_event"]),
-    "trade_bars": _by_slot(schemas.TRADE_BARS),
-    "marks_with_last_price": _by_slot(schemas.MARKS_WITH_LAST_PRICE),
-    "feed_activity": _by_slot(schemas.FEED_ACTIVITY),
+    "trade_bars": _by_slot(schemas.TRADE_BARS, "ts_hour"),
+    "marks_with_last_price": _by_slot(schemas.MARKS_WITH_LAST_PRICE, "ts_hour"),
+    "feed_activity": _by_slot(schemas.FEED_ACTIVITY, "ts_date"),
 }
 
 TABLE_OF_DATA_TYPE = {

@@ -35,12 +35,26 @@ class Location:
         """The sorted names of the folder's direct children; none if it is absent."""
         if not self.exists():
             return []
-        return sorted(child.getPath().getName() for child in self._fs.listStatus(self._path))
+        # Joined in the JVM, since a table has thousands of folders and each call out to it is slow.
+        jvm = self._spark._jvm
+        children = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        joined = jvm.scala.Predef.genericWrapArray(children).mkString("\0")
+        return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def touch(self) -> None:
         """Create an empty file here, unless there is one."""
         self._fs.createNewFile(self._path)
 
+    def rename(self, name: str) -> None:
+        """Give the file another name in the same folder."""
+        target = Location(self._spark, self._path.getParent().toString()) / name
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self} to {name}")
+
     def modified_ms(self) -> int:
         """When the file was last changed by the store's own clock, in epoch milliseconds."""
         return self._fs.getFileStatus(self._path).getModificationTime()

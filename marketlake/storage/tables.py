@@ -6,6 +6,7 @@ else, it is first written in full under `_pending`. If the job stops while publi
 writer finishes the work. A table takes one writer at a time.
 """
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import ColumnOrName, blank_to_null, or_blank
-from marketlake.functions.epochs import DAY, day_of
+from marketlake.functions.epochs import HOUR, day_of, iso_seconds
 from marketlake.operators.joins import without_keys
 from marketlake.schemas import Schema, conform, ddl, empty
 from marketlake.session import checkpoint, counted
@@ -22,14 +23,21 @@ from marketlake.storage.locations import Location
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The periods by which a table can be partitioned, as text that sorts in the order of time.
+_PERIODS = {
+    "ts_month": lambda time: F.left(day_of(time).cast("string"), F.lit(len("2024-01"))),
+    "ts_date": lambda time: day_of(time).cast("string"),
+    "ts_hour": lambda time: F.substring_index(iso_seconds(time), ":", 1),
+}
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is laid out.
 
     Files are sorted by `sort_by`, so that Parquet statistics skip other markets and symbols; its
-    first column must never be null. `ts_date` and `ts_month` may partition a table without being
-    in its schema, and are then derived from the `time` column.
+    first column must never be null. `ts_month`, `ts_date` and `ts_hour` may partition a table
+    without being in its schema, and are then derived from the `time` column.
     """
 
     schema: Schema
@@ -39,15 +47,13 @@ class Layout:
 
     def periods(self, time: ColumnOrName) -> dict[str, Column]:
         """The values that the table's date partition columns have at `time`."""
-        day = day_of(time)
-        periods = {"ts_date": day, "ts_month": F.trunc(day, "month")}
-        return {name: periods[name] for name in self.partition_by if name in periods}
+        return {name: _PERIODS[name](time) for name in self.partition_by if name in _PERIODS}
 
     @property
     def stored_schema(self) -> Schema:
         """The schema together with the derived partition columns."""
         derived = [name for name in self.partition_by if name not in self.schema]
-        return {**self.schema, **dict.fromkeys(derived, "date")}
+        return {**self.schema, **dict.fromkeys(derived, "string")}
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """Conform `rows` to the schema and add the derived partition columns."""
@@ -172,7 +178,8 @@ class Table:
         """Make `rows` the whole content of the time range [start, end), in microseconds."""
         time = self.layout.time
         in_range = F.col(time).between(start, end - 1)
-        part = self.slice(self.spark.range(start - start % DAY, end, DAY, 1).toDF(time))
+        hours = self.spark.range(start - start % HOUR, end, HOUR, 1).toDF(time)
+        part = self.slice(hours.withColumns(self.layout.periods(time)))
         fresh = conform(rows, self.layout.schema).where(in_range)
         self.overwrite(part, part.rows.where(~in_range.eqNullSafe(True)).unionByName(fresh))
 
@@ -180,7 +187,7 @@ class Table:
         """Finish any overwrite that an earlier run staged completely but did not publish."""
         pending = self.location / "_pending"
         for staged in (pending / name for name in pending.names()):
-            if (staged / "_STAGED").exists() and not (staged / "_PUBLISHED").exists():
+            if (staged / "_STAGED").exists():
                 self._publish(staged)
 
     def _folders(self) -> dict[str, str]:
@@ -221,7 +228,10 @@ class Table:
         """
         rows, seen = counted(rows, self.layout.partitions_seen())
         rows.write.parquet(str(staged))
-        if emptied := sorted(partitions.difference(seen.get["partitions"])):
+        filled, folders = set(seen.get["partitions"]), self._folders()
+        if unread := [name for name in filled - partitions if name.partition("/")[0] in folders]:
+            raise ValueError(f"rows would wipe partitions outside their slice: {sorted(unread)}")
+        if emptied := sorted(partitions - filled):
             keys = self.spark.range(1).select(F.explode(F.lit(emptied)).alias("key"))
             values = (
                 F.nullif(F.split("key", "/")[place], F.lit(_NULL_PARTITION)).alias(name)
@@ -234,7 +244,7 @@ class Table:
     def _publish(self, staged: Location) -> None:
         rows = self.spark.read.schema(ddl(self.layout.stored_schema)).parquet(str(staged))
         self._write(rows, "overwrite")
-        (staged / "_PUBLISHED").touch()
+        (staged / "_STAGED").rename("_PUBLISHED")
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         """Write evenly sized, sorted files: rebalancing splits big partitions and joins small."""
@@ -274,7 +284,7 @@ class Log:
         Unnamed batches get names that sort in the order of their appends. Appending a named batch
         again takes the place of its earlier attempt, so a replayed job logs nothing twice.
         """
-        name = batch or f"{len(self.batches()):010d}"
+        name = batch or f"{len(self.batches()):010d}-{uuid.uuid4().hex}"
         rows = conform(rows, self.schema).hint("rebalance").withColumn("batch", F.lit(name))
         _save(rows, self.location, ["batch"], "overwrite")
 

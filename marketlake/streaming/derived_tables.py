@@ -5,6 +5,7 @@ slots of time that the batch touched. Recomputing ignores repeats, so a replayed
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from marketlake.operators.trades import bar_aggregates
 from marketlake.schemas import FEED, VENUE_INSTRUMENT
 from marketlake.sources import feeds
 from marketlake.storage.lake import Lake
-from marketlake.storage.tables import Layout
 from marketlake.streaming.runner import for_each_batch
 
 TICKER_TOLERANCE = 60 * SECOND
@@ -30,7 +30,8 @@ def keep_trade_bars(messages: DataFrame, lake: Lake, every: str | None = None) -
     bar = ["slot", *VENUE_INSTRUMENT]
 
     def bars(trades: DataFrame) -> DataFrame:
-        return trades.distinct().groupBy(bar).agg(*bar_aggregates(), F.count("*").alias("trade_count"))
+        trade_count = F.count("*").alias("trade_count")
+        return trades.distinct().groupBy(bar).agg(*bar_aggregates(), trade_count)
 
     trades = (
         feeds.trades(messages)
@@ -67,7 +68,8 @@ def _join_last_price(logged: DataFrame) -> DataFrame:
         .withColumn("ticker_ts", F.col("ts_event"))
     )
     times = marks.select(moment).distinct()
-    return marks.join(asof_join(times, prices, VENUE_INSTRUMENT, "ts_event", TICKER_TOLERANCE), moment)
+    priced = asof_join(times, prices, VENUE_INSTRUMENT, "ts_event", TICKER_TOLERANCE)
+    return marks.join(priced, moment)
 
 
 def keep_feed_activity(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -113,7 +115,7 @@ def _keep_derived(
 ) -> StreamingQuery:
     """Keep the table `name` equal to `compute` of all rows so far, which works `unit` by `unit`."""
     table = lake.table(name)
-    log = lake.table(f"{name}_log", Layout(dict(rows.dtypes), ["ts_date"], unit, time="slot"))
+    log = lake.table(f"{name}_log", replace(table.layout, schema=dict(rows.dtypes), sort_by=unit))
 
     def refresh(arrived: DataFrame, _: int) -> None:
         batch = log.freeze(arrived)

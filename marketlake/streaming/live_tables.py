@@ -16,6 +16,7 @@ from marketlake.operators.candles import CANDLE
 from marketlake.operators.joins import without_keys
 from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.schemas import INSTRUMENT
+from marketlake.session import checkpoint, counted
 from marketlake.sources import feeds
 from marketlake.storage.lake import Lake
 from marketlake.streaming.runner import for_each_batch
@@ -31,7 +32,8 @@ def keep_candles(messages: DataFrame, lake: Lake, every: str | None = None) -> S
     def upsert(updates: DataFrame, number: int) -> None:
         batch = table.freeze(updates)
         part = table.slice(batch.partitions)
-        table.overwrite(part, first_per_key(part.rows.unionByName(batch.rows), CANDLE, newest_first))
+        versions = part.rows.unionByName(batch.rows)
+        table.overwrite(part, first_per_key(versions, CANDLE, newest_first))
         _log_streamed(lake, batch.rows, f"live_klines_{number}")
 
     updates = feeds.candle_updates(messages).dropna(subset=["bar_interval", "open_time"])
@@ -42,21 +44,29 @@ def keep_candles(messages: DataFrame, lake: Lake, every: str | None = None) -> S
 def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each trade once in `live_trades`, as its message with the least id reported it.
 
-    Two messages may put one trade on different days. To find the other day without scanning the
-    table, a small index lists the days on which each block of a symbol's ids has been seen.
+    New trades are appended; a day is rewritten only when a stored trade of it is superseded. Two
+    messages may put one trade on different days. To find the other day without scanning the table,
+    a small index lists the days on which each block of a symbol's ids has been seen.
     """
-    table, index = lake.table("live_trades"), lake.table("live_trade_days")
-    trade, id_block = ["trade_id", *INSTRUMENT], [*INSTRUMENT, "id_block"]
+    table = lake.table("live_trades")
+    trade = ["trade_id", *INSTRUMENT]
+    wins = F.col("stored_id").isNull() | (F.col("message_id") < F.col("stored_id"))
 
     def upsert(trades: DataFrame, number: int) -> None:
-        batch = table.freeze(trades)
-        block = floor_div("trade_id", TRADE_IDS_PER_BLOCK).alias("id_block")
-        seen_now = batch.rows.select(*INSTRUMENT, block, "ts_date").distinct()
-        seen_before = index.read().join(seen_now, id_block, "left_semi")
-        index.append(without_keys(seen_now, seen_before, seen_now.columns))
-        part = table.slice(seen_before.unionByName(seen_now))
-        table.overwrite(part, first_per_key(part.rows.unionByName(batch.rows), trade, ["message_id"]))
-        _log_streamed(lake, batch.rows, f"live_trades_{number}")
+        arrived = table.freeze(first_per_key(trades, trade, ["message_id"])).rows
+        stored = table.slice(_index_days(lake, arrived)).rows.selectExpr(
+            *trade, "message_id AS stored_id", "CAST(ts_date AS string) AS stored_day"
+        )
+        winners, seen = counted(
+            arrived.join(stored, trade, "left").where(wins),
+            F.collect_set("stored_day").alias("superseded_days"),
+        )
+        winners = checkpoint(winners)
+        if days := seen.get["superseded_days"]:
+            part = table.slice(days)
+            table.overwrite(part, without_keys(part.rows, winners, trade))
+        table.append(winners)
+        _log_streamed(lake, arrived, f"live_trades_{number}")
 
     derived = {
         "side": silver.taker_side("is_buyer_maker"),
@@ -67,6 +77,16 @@ def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> St
     return for_each_batch(trades, lake, "live_trades", upsert, every)
 
 
+def _index_days(lake: Lake, trades: DataFrame) -> DataFrame:
+    """Note the days of these trades' id blocks; give every `ts_date` that the blocks have."""
+    index = lake.table("live_trade_days")
+    block = floor_div("trade_id", TRADE_IDS_PER_BLOCK).alias("id_block")
+    seen_now = trades.select(*INSTRUMENT, block, "ts_date").distinct()
+    seen_before = index.read().join(seen_now, [*INSTRUMENT, "id_block"], "left_semi")
+    index.append(seen_now.join(seen_before, seen_now.columns, "left_anti"))
+    return seen_before.unionByName(seen_now)
+
+
 def keep_funding(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each futures mark price message once to `live_funding`."""
     table = lake.table("live_funding")
@@ -91,7 +111,7 @@ def _stamped(rows: DataFrame, data_type: str) -> DataFrame:
 def _log_streamed(lake: Lake, rows: DataFrame, batch_name: str) -> None:
     now = datetime.now(UTC)
     days = rows.groupBy(*INSTRUMENT, "data_type", F.col("ts_date").alias("data_date"))
-    message = F.format_string("streamed %d %s messages", "row_count", "data_type")
+    message = F.format_string("streamed %d %s rows", "row_count", "data_type")
     counts = days.agg(F.count("*").alias("row_count"))
     events = lineage.new_events(counts, "streamed", now, message, ["data_type", "row_count"])
     lake.log_events(events, now, batch_name)

@@ -10,9 +10,14 @@ from marketlake.schemas import STREAM_MESSAGES, ddl
 from marketlake.storage.lake import Lake
 from marketlake.storage.locations import Location
 
+_SMALLEST_REPLAY_FILE = 4_000
+
 
 def read_messages(
-    spark: SparkSession, folder: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The stream of messages that a collector lands as files in `folder`."""
     reader = spark.readStream.format(file_format).schema(ddl(STREAM_MESSAGES))
@@ -22,9 +27,11 @@ def read_messages(
 
 
 def replay(messages: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Land recorded messages unchanged in a new folder, and stream them in about `batches` parts."""
+    """Land recorded messages unchanged in a new folder; stream them in about `batches` parts."""
     spark = messages.sparkSession
-    messages.write.option("maxRecordsPerFile", ceil(messages.count() / batches)).parquet(folder)
+    per_batch = ceil(messages.count() / batches)
+    tasks = min(spark.sparkContext.defaultParallelism, per_batch // _SMALLEST_REPLAY_FILE + 1)
+    messages.write.option("maxRecordsPerFile", ceil(per_batch / tasks)).parquet(folder)
     files = sum(name.endswith(".parquet") for name in Location(spark, folder).names())
     return read_messages(spark, folder, files_per_batch=ceil(files / batches))
 
@@ -48,6 +55,6 @@ def for_each_batch(
 
 
 def _writer(rows: DataFrame, lake: Lake, name: str, every: str | None) -> DataStreamWriter:
-    """With `every`, such as '5 seconds', a query runs on; without, it ends once it has caught up."""
+    """With `every`, such as '5 seconds', a query runs on; otherwise it ends when caught up."""
     writer = rows.writeStream.option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -64,7 +64,8 @@ def series_of(path):
     """The series of a file that a load looks at, or None."""
     found = re.fullmatch(
         r"data/(?:(spot)|futures/(um|cm))/(?:daily/(klines)/([^/]+)/([^/]+)"
-        r"|(?:daily/(aggTrades|trades)|(?:daily|monthly)/(fundingRate))/([^/]+))/(?:_filled/)?[^/]+",
+        r"|(?:daily/(aggTrades|trades)|(?:daily|monthly)/(fundingRate))/([^/]+))"
+        r"/(?:_filled/)?[^/]+",
         path,
     )
     return found and Series(*[*filter(None, found.groups()), ""][:4])
@@ -132,7 +133,8 @@ def ingest_archive_report(folder):
     counts = defaultdict(lambda: [0] * 5)
     for path, series, rows in loadable(table(folder, "local_files")):
         size = len(rows or [])
-        for place, step in enumerate([1, rows is None, rows == [], size, size * ("/_filled/" in path)]):
+        steps = [1, rows is None, rows == [], size, size * ("/_filled/" in path)]
+        for place, step in enumerate(steps):
             counts[series][place] += step
     return [(*series, *totals, int(totals[3] > 0)) for series, totals in counts.items()]
 
@@ -152,7 +154,8 @@ def reconcile_counts(folder):
     silver = Counter(tuple(map(row.get, columns)) for row in table(folder, "lake_klines"))
     for key in filter(lambda key: key[-1], {*bronze, *silver}):
         agreement = "match" if bronze[key] == silver[key] else "mismatch"
-        status = "bronze_only" if key not in silver else agreement if key in bronze else "silver_only"
+        one_side = "bronze_only" if key in bronze else "silver_only"
+        status = agreement if key in bronze and key in silver else one_side
         yield *key, bronze[key], silver[key], status
 
 
@@ -236,7 +239,8 @@ def verify(local):
     for path, file in local.items():
         if path.endswith(".zip") and (sidecar := local.get(f"{path}.CHECKSUM")):
             needed = math.ceil(max(file["modified"], sidecar["modified"]).timestamp())
-            stamps = (re.fullmatch(re.escape(path) + r"\.(\d{1,18})\.verified", name) for name in local)
+            marker = re.escape(path) + r"\.(\d{1,18})\.verified"
+            stamps = (re.fullmatch(marker, name) for name in local)
             stated = sidecar["content"].split()[:1]
             actual = hashlib.sha256(file["content"]).hexdigest().encode()
             if not any(int(stamp[1]) >= needed for stamp in stamps if stamp) and stated != [actual]:
@@ -256,7 +260,8 @@ def api_candles(folder):
         except ValueError:
             continue
         for entry in entries if response["status"] == 200 and isinstance(entries, list) else []:
-            texts = [value if isinstance(value, str) else "" for value in entry] if isinstance(entry, list) else []
+            values = entry if isinstance(entry, list) else []
+            texts = [value if isinstance(value, str) else "" for value in values]
             if texts and integer(texts[0]) is not None:
                 candles[series][int(texts[0])] = dict(zip(FIELDS["klines"].split(","), texts))
     return candles
@@ -286,7 +291,8 @@ def backfilled(folder, wanted=None):
             yield series.market, series.symbol, "failed", 0, 0, 0, 0, 0, None
             continue
         discarded = verify(files)
-        days = sorted({named_day_ms(path) for path in files if path[-4:] in (".zip", ".csv")} - {None})
+        data_files = [path for path in files if path.endswith((".zip", ".csv"))]
+        days = sorted(set(map(named_day_ms, data_files)) - {None})
         bounds = zip([CUTOFF_MS, *(start + DAY_MS for start in days)], [*days, NOW_MS])
         fills = [
             [row for time, row in offered[series].items() if start <= time < end]

@@ -2,11 +2,16 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from marketlake.session import build_session
 from marketlake.storage.lake import Lake
 from marketlake.storage.mirror import Mirror
 
+# Stand-ins for the exchange run inside tasks, which cannot import the tests.
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

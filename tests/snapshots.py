@@ -126,7 +126,8 @@ def _odd_document(text, chance):
         is_time = type(value) is int and value > 10**12
         return value - chance.choice([0, 0, 0, 1, 86_400_000]) if is_time else value
 
-    return json.dumps(spoilt(document), separators=(",", ":")) + chance.choice([""] * 9 + [" ", "]"])
+    tail = chance.choice([""] * 9 + [" ", "]"])
+    return json.dumps(spoilt(document), separators=(",", ":")) + tail
 
 
 def _odd_path(path, chance):
