@@ -24,7 +24,7 @@ from marketlake.operators.joins import attach, without_keys
 from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.plans.reporting import count_each, log_totals, reported, totals_per
 from marketlake.schemas import CANDLE_SERIES, KLINES, RAW_KLINES, WIRE_CANDLE
-from marketlake.session import checkpoint
+from marketlake.session import checkpoint, together
 from marketlake.sources import responses
 from marketlake.sources.api import Api, fetch_ranges, latest_entries
 from marketlake.storage.lake import Lake
@@ -105,9 +105,13 @@ def load_through_gate(
         {"passed": F.count_if(passed)},
     )
     judged = attach(rows, verdicts.select(*series_day, "passed"), series_day)
-    lake.table("klines").replace(silver.from_raw_candles(judged.where(passed)), CANDLE_DAY)
+    good = silver.from_raw_candles(judged.where(passed))
     failed = judged.where(~passed).withColumn("reason", F.lit("its day failed validation"))
-    lake.quarantine("raw_klines", RAW_KLINES).append(failed)
+    together(
+        lake.spark,
+        lambda: lake.table("klines").replace(good, CANDLE_DAY),
+        lambda: lake.quarantine("raw_klines", RAW_KLINES).append(failed),
+    )
 
     steps = F.array_compact(F.array(F.when(passed, "validated"), "last_event"))
     counts = ["row_count", "bad_rows", "duplicate_keys"]

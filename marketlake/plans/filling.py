@@ -20,7 +20,7 @@ from marketlake.operators import lineage
 from marketlake.operators.gaps import LOOKBACK_DAYS, mirror_gaps
 from marketlake.plans.reporting import count_each, reported, totals_per
 from marketlake.schemas import LAKE_SERIES
-from marketlake.session import checkpoint
+from marketlake.session import checkpoint, together
 from marketlake.sources.api import ENDPOINTS, Api, fetch_ranges, latest_entries
 from marketlake.sources.data_files import read_rows
 from marketlake.sources.files import write_files
@@ -162,12 +162,15 @@ def _store(
     details = ["data_type", "bar_interval", "start_ms", "end_ms", count.alias("row_count")]
     first_day = day_of(ms_to_micros("start_ms"))
     got_rows = filled.ranges.where(count > 0).withColumn("data_date", first_day)
-    lake.log_events(lineage.new_events(got_rows, "filled", as_of, message, details), as_of)
+    events = lineage.new_events(got_rows, "filled", as_of, message, details)
 
     failed = filled.ranges.where(F.col("error").isNotNull()).withColumn("frequency", F.lit("daily"))
     problem = F.format_string("%d to %d got %d rows: %s", "start_ms", "end_ms", count, "error")
-    lake.log_failures(
-        failed.withColumns({"path": paths.series_folder(), "error": problem}), "gap_fill", as_of
+    letters = failed.withColumns({"path": paths.series_folder(), "error": problem})
+    together(
+        lake.spark,
+        lambda: lake.log_events(events, as_of),
+        lambda: lake.log_failures(letters, "gap_fill", as_of),
     )
 
 

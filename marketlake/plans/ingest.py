@@ -1,8 +1,7 @@
 """Loading the mirror's files, and other venues' and vendors' data, into the lake."""
 
 from datetime import datetime
-from functools import reduce
-from itertools import groupby
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from marketlake.operators.inventory import begins_before, loadable_files
 from marketlake.operators.joins import without_keys
 from marketlake.plans.reporting import log_totals, reported, totals_per
 from marketlake.schemas import LAKE_SERIES, VENDOR_TICKS, VENUE_INSTRUMENT
+from marketlake.session import together
 from marketlake.sources import responses
 from marketlake.sources.data_files import inspect_files
 from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
@@ -63,7 +63,9 @@ def ingest(
     """
     files = screen_files(mirror, lake, as_of, selection, lookback_days)
     data_types = [selection.data_type] if selection.data_type else STORED_TYPES
-    for name, types in groupby(data_types, TABLE_OF_DATA_TYPE.get):
+
+    def load(name: str) -> None:
+        types = (kind for kind in data_types if TABLE_OF_DATA_TYPE[kind] == name)
         parts = (silver.from_files(files, kind, as_of, raw_trade_sides) for kind in types)
         loaded = reduce(DataFrame.unionByName, parts)
         if lookback_days is None:
@@ -71,6 +73,9 @@ def ingest(
         else:
             _replace_recent(lake.table(name), loaded, days_before(as_of, lookback_days))
 
+    tables = {TABLE_OF_DATA_TYPE[kind] for kind in data_types}
+    together(lake.spark, *(partial(load, name) for name in tables))
+
     rows = F.col("row_count")
     counts = {
         "file_count": F.count("*"),
@@ -102,15 +107,22 @@ def ingest_venue_candles(api_responses: DataFrame, lake: Lake, as_of: datetime)
     """Store other venues' candles. Loading a response again replaces its rows."""
     candles = responses.venue_candles(api_responses)
     dated = candles.withColumn("ts_date", day_of(ms_to_micros("open_time")))
-    loaded = lake.table("venue_klines").replace(dated, ["response_id", "ts_date"])
-    lake.log_failures(responses.failed_responses(api_responses, "ohlcv"), "venue_candles", as_of)
+    failed = responses.failed_responses(api_responses, "ohlcv")
+    loaded, _ = together(
+        lake.spark,
+        lambda: lake.table("venue_klines").replace(dated, ["response_id", "ts_date"]),
+        lambda: lake.log_failures(failed, "venue_candles", as_of),
+    )
     log_totals("ingest venue candles", {"rows": loaded})
 
 
 def ingest_vendor_ticks(ticks: DataFrame, lake: Lake, as_of: datetime) -> None:
     """Store a vendor's ticks in place of the symbol-days they cover; quarantine the unusable."""
     trades = silver.clean_vendor_trades(ticks, as_of)
-    loaded = lake.table("vendor_trades").replace(trades, [*VENUE_INSTRUMENT, "ts_date"])
     rejected = ticks.withColumn("reason", silver.tick_rejection()).dropna(subset="reason")
-    lake.quarantine("vendor_ticks", VENDOR_TICKS).append(rejected)
+    loaded, _ = together(
+        lake.spark,
+        lambda: lake.table("vendor_trades").replace(trades, [*VENUE_INSTRUMENT, "ts_date"]),
+        lambda: lake.quarantine("vendor_ticks", VENDOR_TICKS).append(rejected),
+    )
     log_totals("ingest vendor ticks", {"rows": loaded})

@@ -34,7 +34,7 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     """A DataFrame of the schema without rows, which the optimizer drops from joins and unions."""
-    return conform(spark.range(0).limit(0), schema)
+    return conform(spark.range(1).where("false"), schema)
 
 
 INSTRUMENT = ["trade_type", "symbol"]

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,16 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint(observed), observation.get["rows"]
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, and give their results once all have ended.
+
+    A small write, such as that of a log, would otherwise leave the cluster idle.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot tell from the size of its rows."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,8 +1,8 @@
 """Fetching time ranges from the exchange's REST API, or from a record of earlier calls.
 
 A range is a series with a half-open `start_ms` and `end_ms`. Ranges are cut into pages on a fixed
-grid. The pages are what a source is asked for, and they are also the equi-join key that brings the
-entries back to their ranges, so no entry is ever compared with all ranges of its series.
+grid, and a source is asked for the pages. Whatever it answers is then matched to the ranges by the
+entries' own times, since a response may hold more or less than was asked for.
 """
 
 import json
@@ -33,6 +33,8 @@ from marketlake.sources.web import Getter, with_retries
 # The most entries that the API returns for one call.
 PAGE_ENTRIES = 1000
 
+_CELL_GROWTH = 32
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -147,8 +149,8 @@ def _page_ms(endpoint: str) -> Column:
     return F.lit(HOUR_MS if endpoint == "aggTrades" else HOUR_MS * PAGE_ENTRIES).cast("bigint")
 
 
-def _each_page(start: Column, end: Column, width: Column) -> Column:
-    """A row per grid page that the half-open range touches."""
+def _each_cell(start: Column, end: Column, width: Column) -> Column:
+    """A row per cell that the half-open range touches, in a grid of the given width."""
     touched = F.sequence(floor_div(start, width), floor_div(end - 1, width))
     return F.explode(F.when(start < end, touched))
 
@@ -162,7 +164,7 @@ def fetch_ranges(api: Api, endpoint: str, ranges: DataFrame) -> DataFrame:
     """
     require_one_of("endpoint", endpoint, ENDPOINTS)
     start, end, page, width = F.col("start_ms"), F.col("end_ms"), F.col("page"), _page_ms(endpoint)
-    pages = ranges.withColumn("page", _each_page(start, end, width))
+    pages = ranges.withColumn("page", _each_cell(start, end, width))
     requests = pages.select(
         *CANDLE_SERIES,
         F.greatest(start, page * width).alias("start_ms"),
@@ -171,17 +173,33 @@ def fetch_ranges(api: Api, endpoint: str, ranges: DataFrame) -> DataFrame:
     responses = api.responses(endpoint, requests)
     if endpoint != "klines":
         responses = responses.withColumn("bar_interval", F.lit(""))
+    return _match(responses, endpoint, ranges)
+
+
+def _match(responses: DataFrame, endpoint: str, ranges: DataFrame) -> DataFrame:
+    """A range join done as an equi-join on grid cells, so no entry meets all ranges of its series.
+
+    Short ranges use cells of one page. Longer ones use wider cells, so that each range has only a
+    few, and an entry looks into the cell of each width that its series uses.
+    """
+    start, end, cell_ms = F.col("start_ms"), F.col("end_ms"), F.col("cell_ms")
+    pages = F.greatest((end - start) / _page_ms(endpoint), F.lit(1))
+    pages_per_cell = F.pow(F.lit(_CELL_GROWTH), F.floor(F.log(float(_CELL_GROWTH), pages)))
+    graded = ranges.withColumn("cell_ms", _page_ms(endpoint) * pages_per_cell.cast("bigint"))
 
     # Joining each series' overall span first spares other series' bodies from being parsed, and
-    # keeps a failed call for all of time from fanning out into pages that nobody asked for.
-    spans = ranges.groupBy(CANDLE_SERIES).agg(F.min(start).alias("low"), F.max(end).alias("high"))
-    covered = _each_page(F.greatest("from_ms", "low"), F.least("to_ms", "high"), width)
+    # keeps a failed call for all of time from fanning out into cells that nobody asked for.
+    span = {"low": F.min(start), "high": F.max(end), "widths": F.collect_set(cell_ms)}
+    spans = graded.groupBy(CANDLE_SERIES).agg(*(value.alias(name) for name, value in span.items()))
+    covered = _each_cell(F.greatest("from_ms", "low"), F.least("to_ms", "high"), cell_ms)
+    cells = graded.withColumn("cell", _each_cell(start, end, cell_ms))
     return (
-        _answers(attach(responses, spans, CANDLE_SERIES), endpoint, carry=["low", "high"])
-        .withColumn("page", covered)
-        .join(pages, ["page", *CANDLE_SERIES])
+        _answers(attach(responses, spans, CANDLE_SERIES), endpoint, carry=list(span))
+        .withColumn("cell_ms", F.explode("widths"))
+        .withColumn("cell", covered)
+        .join(cells, ["cell", "cell_ms", *CANDLE_SERIES])
         .where((F.col("from_ms") < end) & (F.col("to_ms") > start))
-        .drop("page", "from_ms", "to_ms", "low", "high")
+        .drop("cell", "cell_ms", "from_ms", "to_ms", *span)
     )
 
 

@@ -26,7 +26,8 @@ _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord":
 
 # `from_xml` neither checks the root's name nor reads past its end, so both are checked as text.
 _OUTSIDE_ROOT = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
-_LISTING_ROOT = rf"(?s)^{_OUTSIDE_ROOT}<ListBucketResult[\s/>]"
+_PROLOG = rf"\uFEFF?{_OUTSIDE_ROOT}(?:<!DOCTYPE[^>]*>{_OUTSIDE_ROOT})?"
+_LISTING_ROOT = rf"(?s)^{_PROLOG}<ListBucketResult[\s/>]"
 _JUNK_AFTER_ROOT = rf"(?s)<(?:/ListBucketResult\s*|ListBucketResult[^<>]*/)>(?!{_OUTSIDE_ROOT}\z)"
 
 _FETCHED = pa.schema(
@@ -52,7 +53,8 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     is_listing = (
         (F.col("status") == 200) & body.rlike(_LISTING_ROOT) & ~body.rlike(_JUNK_AFTER_ROOT)
     )
-    page = F.when(is_listing, F.from_xml(body, PAGE_SCHEMA, _XML_OPTIONS))
+    xml = F.regexp_replace(body, r"^\uFEFF", "")
+    page = F.when(is_listing, F.from_xml(xml, PAGE_SCHEMA, _XML_OPTIONS))
 
     good = F.col("is_good")
     prefixes = F.flatten(F.array_compact("page.CommonPrefixes.Prefix"))

@@ -22,6 +22,7 @@ from marketlake.session import checkpoint, counted
 from marketlake.storage.locations import Location
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LEVEL = "\N{INFORMATION SEPARATOR ONE}"
 
 # The periods by which a table can be partitioned, as text that sorts in the order of time.
 _PERIODS = {
@@ -64,7 +65,7 @@ class Layout:
     def partition_key(self) -> Column:
         """A row's partition as one string."""
         values = (blank_to_null(F.col(name).cast("string")) for name in self.partition_by)
-        return F.concat_ws("/", *(F.coalesce(value, F.lit(_NULL_PARTITION)) for value in values))
+        return F.concat_ws(_LEVEL, *(F.coalesce(value, F.lit(_NULL_PARTITION)) for value in values))
 
     def partitions_seen(self) -> Column:
         """An aggregate that gathers the keys of all partitions that have a row."""
@@ -137,10 +138,10 @@ class Table:
         if isinstance(partitions, DataFrame):
             keys = self.layout.to_stored(partitions).select(key).distinct()
             partitions = [row[0] for row in keys.collect()]
-        stored = frozenset(name for name in partitions if name.partition("/")[0] in folders)
+        stored = frozenset(name for name in partitions if _top_level(name) in folders)
         if not stored:
             return Slice(empty(self.spark, self.layout.schema))
-        rows = self._scan(*{folders[name.partition("/")[0]] for name in stored})
+        rows = self._scan(*{folders[_top_level(name)] for name in stored})
         return Slice(self._visible(rows.where(key.isin(*stored))), stored)
 
     def overwrite(self, part: Slice, rows: DataFrame) -> None:
@@ -229,12 +230,12 @@ class Table:
         rows, seen = counted(rows, self.layout.partitions_seen())
         rows.write.parquet(str(staged))
         filled, folders = set(seen.get["partitions"]), self._folders()
-        if unread := [name for name in filled - partitions if name.partition("/")[0] in folders]:
+        if unread := [name for name in filled - partitions if _top_level(name) in folders]:
             raise ValueError(f"rows would wipe partitions outside their slice: {sorted(unread)}")
         if emptied := sorted(partitions - filled):
             keys = self.spark.range(1).select(F.explode(F.lit(emptied)).alias("key"))
             values = (
-                F.nullif(F.split("key", "/")[place], F.lit(_NULL_PARTITION)).alias(name)
+                F.nullif(F.split("key", _LEVEL)[place], F.lit(_NULL_PARTITION)).alias(name)
                 for place, name in enumerate(self.layout.partition_by)
             )
             placeholders = conform(keys.select(*values), self.layout.stored_schema)
@@ -289,6 +290,10 @@ class Log:
         _save(rows, self.location, ["batch"], "overwrite")
 
 
+def _top_level(partition: str) -> str:
+    return partition.partition(_LEVEL)[0]
+
+
 def _save(rows: DataFrame, location: Location, partition_by: list[str], mode: str) -> None:
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_by).parquet(str(location))

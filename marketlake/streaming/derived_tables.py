@@ -17,6 +17,7 @@ from marketlake.operators.joins import without_keys
 from marketlake.operators.ordering import asof_join, merge_runs
 from marketlake.operators.trades import bar_aggregates
 from marketlake.schemas import FEED, VENUE_INSTRUMENT
+from marketlake.session import together
 from marketlake.sources import feeds
 from marketlake.storage.lake import Lake
 from marketlake.streaming.runner import for_each_batch
@@ -121,9 +122,9 @@ def _keep_derived(
         batch = log.freeze(arrived)
         touched = batch.rows.select(*unit).distinct()
         earlier = log.slice(batch.partitions).rows.join(touched, list(unit), "left_semi")
-        log.append(batch.rows)
         part = table.slice(batch.partitions)
         fresh = compute(earlier.unionByName(batch.rows)).select(part.rows.columns)
-        table.overwrite(part, without_keys(part.rows, touched, unit).unionByName(fresh))
+        content = without_keys(part.rows, touched, unit).unionByName(fresh)
+        together(lake.spark, lambda: log.append(batch.rows), lambda: table.overwrite(part, content))
 
     return for_each_batch(rows, lake, name, refresh, every)

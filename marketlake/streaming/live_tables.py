@@ -3,6 +3,7 @@
 They have the columns of the lake's tables, and those that decide between two messages.
 """
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,10 @@ from marketlake.operators.candles import CANDLE
 from marketlake.operators.joins import without_keys
 from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.schemas import INSTRUMENT
-from marketlake.session import checkpoint, counted
+from marketlake.session import checkpoint, counted, together
 from marketlake.sources import feeds
 from marketlake.storage.lake import Lake
+from marketlake.storage.tables import Batch, Table
 from marketlake.streaming.runner import for_each_batch
 
 TRADE_IDS_PER_BLOCK = 1 << 16
@@ -26,19 +28,15 @@ TRADE_IDS_PER_BLOCK = 1 << 16
 
 def keep_candles(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each candle's newest update in `live_klines`. A late, older update changes nothing."""
-    table = lake.table("live_klines")
     newest_first = greatest_first("event_ms", "message_id")
 
-    def upsert(updates: DataFrame, number: int) -> None:
-        batch = table.freeze(updates)
+    def upsert(table: Table, batch: Batch) -> None:
         part = table.slice(batch.partitions)
-        versions = part.rows.unionByName(batch.rows)
-        table.overwrite(part, first_per_key(versions, CANDLE, newest_first))
-        _log_streamed(lake, batch.rows, f"live_klines_{number}")
+        table.overwrite(part, first_per_key(part.rows.union(batch.rows), CANDLE, newest_first))
 
     updates = feeds.candle_updates(messages).dropna(subset=["bar_interval", "open_time"])
     candles = silver.from_wire_candles(updates, "ws_stream", F.col("received_at"))
-    return for_each_batch(candles, lake, "live_klines", upsert, every)
+    return _keep(candles, lake, "live_klines", upsert, every)
 
 
 def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -48,13 +46,12 @@ def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> St
     messages may put one trade on different days. To find the other day without scanning the table,
     a small index lists the days on which each block of a symbol's ids has been seen.
     """
-    table = lake.table("live_trades")
     trade = ["trade_id", *INSTRUMENT]
     wins = F.col("stored_id").isNull() | (F.col("message_id") < F.col("stored_id"))
 
-    def upsert(trades: DataFrame, number: int) -> None:
-        arrived = table.freeze(first_per_key(trades, trade, ["message_id"])).rows
-        stored = table.slice(_index_days(lake, arrived)).rows.selectExpr(
+    def upsert(table: Table, batch: Batch) -> None:
+        arrived = first_per_key(batch.rows, trade, ["message_id"])
+        stored = table.slice(_index_days(lake, batch.rows)).rows.selectExpr(
             *trade, "message_id AS stored_id", "CAST(ts_date AS string) AS stored_day"
         )
         winners, seen = counted(
@@ -66,7 +63,6 @@ def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> St
             part = table.slice(days)
             table.overwrite(part, without_keys(part.rows, winners, trade))
         table.append(winners)
-        _log_streamed(lake, arrived, f"live_trades_{number}")
 
     derived = {
         "side": silver.taker_side("is_buyer_maker"),
@@ -74,7 +70,7 @@ def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> St
         "rtype": F.lit("agg"),
     }
     trades = _stamped(feeds.trades(messages).withColumns(derived), "aggTrades")
-    return for_each_batch(trades, lake, "live_trades", upsert, every)
+    return _keep(trades, lake, "live_trades", upsert, every)
 
 
 def _index_days(lake: Lake, trades: DataFrame) -> DataFrame:
@@ -89,17 +85,31 @@ def _index_days(lake: Lake, trades: DataFrame) -> DataFrame:
 
 def keep_funding(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each futures mark price message once to `live_funding`."""
-    table = lake.table("live_funding")
 
-    def append_new(marks: DataFrame, number: int) -> None:
-        batch = table.freeze(marks.distinct())
+    def append_new(table: Table, batch: Batch) -> None:
         stored = table.slice(batch.partitions).rows
-        table.append(batch.rows.join(stored, "message_id", "left_anti"))
-        _log_streamed(lake, batch.rows, f"live_funding_{number}")
+        table.append(batch.rows.distinct().join(stored, "message_id", "left_anti"))
 
     marks = feeds.mark_prices(messages.where(F.col("trade_type").isin(*FUTURES_MARKETS)))
     funding = _stamped(marks.withColumn("funding_timestamp", F.col("ts_event")), "fundingRate")
-    return for_each_batch(funding, lake, "live_funding", append_new, every)
+    return _keep(funding, lake, "live_funding", append_new, every)
+
+
+def _keep(
+    rows: DataFrame, lake: Lake, name: str, store: Callable[[Table, Batch], None], every: str | None
+) -> StreamingQuery:
+    """Decode each micro-batch once, `store` it in the table `name`, and log it under its number."""
+    table = lake.table(name)
+
+    def apply(arrived: DataFrame, number: int) -> None:
+        batch = table.freeze(arrived)
+        together(
+            lake.spark,
+            lambda: store(table, batch),
+            lambda: _log_streamed(lake, batch.rows, f"{name}_{number}"),
+        )
+
+    return for_each_batch(rows, lake, name, apply, every)
 
 
 def _stamped(rows: DataFrame, data_type: str) -> DataFrame:
@@ -111,7 +121,7 @@ def _stamped(rows: DataFrame, data_type: str) -> DataFrame:
 def _log_streamed(lake: Lake, rows: DataFrame, batch_name: str) -> None:
     now = datetime.now(UTC)
     days = rows.groupBy(*INSTRUMENT, "data_type", F.col("ts_date").alias("data_date"))
-    message = F.format_string("streamed %d %s rows", "row_count", "data_type")
+    message = F.format_string("streamed %d %s messages", "row_count", "data_type")
     counts = days.agg(F.count("*").alias("row_count"))
     events = lineage.new_events(counts, "streamed", now, message, ["data_type", "row_count"])
     lake.log_events(events, now, batch_name)

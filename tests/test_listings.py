@@ -15,6 +15,7 @@ def test_only_whole_listings_are_good(spark):
     bodies = {
         whole: True,
         f'<?xml version="1.0"?>\n<!-- note -->{whole}\n': True,
+        f"\ufeff<!DOCTYPE ListBucketResult>{whole}": True,
         "<ListBucketResult/>": True,
         whole[:-3]: False,
         whole + whole: False,

@@ -1,34 +1,17 @@
 """Every ready-made query against its SQL or brute-force version, on a snapshot with odd rows."""
 
-import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
 
-from marketlake.queries import (
-    analytics,
-    archive,
-    backfills,
-    loading,
-    provenance,
-    quality,
-    streams,
-    symbols,
-)
+from marketlake.queries.catalog import QUERIES
 from marketlake.queries.statements import statement
 from tests.brute_force import BRUTE_FORCE
 from tests.comparing import assert_same_rows, run_sql
 from tests.snapshots import write_empty, write_odd
 
-QUERIES = {
-    name: query
-    for module in (analytics, archive, backfills, loading, provenance, quality, streams, symbols)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # These have no single right answer, and are judged by their properties in other tests.
 OPEN_ENDED = {
     "cluster_symbols",
