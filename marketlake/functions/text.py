@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import ColumnOrName, as_column, blank_to_null
 
 INTEGER = r"-?[0-9]{1,18}"
-NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-_LITERALS = {"int": INTEGER, "bigint": INTEGER, "double": NUMBER, "decimal": NUMBER}
+# Any wrong order of these characters is left for the cast to refuse, which is faster at it.
+_NUMBER = r"[0-9.eE+-]+"
+
+_LITERALS = {"int": INTEGER, "bigint": INTEGER, "double": _NUMBER, "decimal": _NUMBER}
 
 
 def parse_as(text: ColumnOrName, sql_type: str) -> Column:

@@ -121,7 +121,10 @@ def candle_gaps(klines: DataFrame, candles_per_block: int = CANDLES_PER_BLOCK) -
         floor_div(reopens - opens - 1, step)
     )
     gaps = pairs.select(
-        *CANDLE_SERIES, start.alias("gap_start"), reopens.alias("gap_end"), size.alias("gap_size")
+        *CANDLE_SERIES,
+        start.alias("gap_start"),
+        reopens.alias("gap_end"),
+        evaluated_once(size).alias("gap_size"),
     )
     return gaps.where(F.col("gap_size") > 0)
 

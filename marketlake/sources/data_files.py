@@ -106,31 +106,34 @@ def read_rows(
 
 
 def _inspect(file: File) -> tuple[int, str | None]:
-    rows = 0
     try:
-        for _, text in _row_blocks(file):
-            lines = text.split("\n")
-            rows += len(lines) - lines.count("")
+        return sum(_count_lines(block) for _, block in _row_blocks(file)), None
     except _DAMAGE as error:
         return 0, str(error) or type(error).__name__
-    return rows, None
 
 
-def _row_blocks(file: File) -> Iterator[tuple[str, str]]:
+def _count_lines(block: bytes) -> int:
+    """The non-empty lines. Splitting is slow, so it is done only if some are empty."""
+    if block[:1] in (b"", b"\n") or b"\n\n" in block:
+        return sum(map(bool, block.split(b"\n")))
+    return block.count(b"\n") + (not block.endswith(b"\n"))
+
+
+def _row_blocks(file: File) -> Iterator[tuple[str, bytes]]:
     """The file's header, '' if it has none, beside each block of its remaining lines."""
     header = None
-    for text in _text_blocks(file):
+    for block in _text_blocks(file):
         if header is None:
-            first, _, rest = text.lstrip("\n").partition("\n")
+            first, _, rest = block.lstrip(b"\n").partition(b"\n")
             if not first:
                 continue
-            starts_with_row = file.path.endswith(".zip") and fullmatch(INTEGER, first.split(",")[0])
-            header, text = ("", text) if starts_with_row else (first, rest)
-        yield header, text
+            is_row = file.path.endswith(".zip") and fullmatch(INTEGER, first.decode().split(",")[0])
+            header, block = ("", block) if is_row else (first.decode(), rest)
+        yield header, block
 
 
-def _text_blocks(file: File) -> Iterator[str]:
-    """The text of a CSV, or of a ZIP's first CSV member, in blocks of whole lines."""
+def _text_blocks(file: File) -> Iterator[bytes]:
+    """A CSV, or a ZIP's first CSV member, as valid UTF-8 in blocks of whole lines ending in LF."""
     with file.open() as stream:
         if file.path.endswith(".zip"):
             archive = zipfile.ZipFile(stream)
@@ -138,5 +141,7 @@ def _text_blocks(file: File) -> Iterator[str]:
             if not members:
                 return
             stream = archive.open(members[0])
-        while block := stream.read(CHUNK_BYTES):
-            yield (block + stream.readline()).decode().replace("\r\n", "\n")
+        while block := stream.read(CHUNK_BYTES) + stream.readline():
+            if not block.isascii():
+                block.decode()
+            yield block.replace(b"\r\n", b"\n") if b"\r" in block else block

@@ -29,7 +29,7 @@ def test_integers_are_plain_ascii_literals(check):
 
 
 def test_numbers_are_decimal_literals(check):
-    bad = ["", "n/a", "12,5", "NaN", "Infinity", " 1", "1d", "0x1p3", ".", "1e"]
+    bad = ["", "n/a", "12,5", "NaN", "Infinity", " 1", "1d", "0x1p3", ".", "1e", "1-2", "--1"]
     check(text.as_number, {"1.": 1.0, "+.5": 0.5, "-2E-1": -0.2, **dict.fromkeys(bad)})
 
 
