@@ -163,6 +163,15 @@ def violations(
     return found
 
 
+def repeated_keys(rows: DataFrame, contract: DataContract, within: Sequence[str] = ()) -> DataFrame:
+    """The values of the contract's keys that occur more than once `within` a group, with `copies`.
+
+    This is the one check that needs a shuffle, so it is not part of `violations`.
+    """
+    copies = rows.groupBy(*within, *contract.keys).agg(F.count("*").alias("copies"))
+    return copies.where(F.col("copies") > 1)
+
+
 def with_error_counts(rows: DataFrame, contract: DataContract) -> DataFrame:
     """Add each row's numbers of `field_errors` and `rule_errors`."""
     parsed, column_reasons, rule_reasons = _judge(rows, contract)

@@ -2,9 +2,10 @@
 
 Clipping only ever narrows a series to an interval, so its state is two bounds. One Spark pass sums
 up the closes inside each series' bounds in a limited number of cells: single values for a small
-series, histogram bins for a large one. Clipping then goes on over the cells for as long as the
-cuts fall between them. A cut through a cell sends that series into another pass with its new
-bounds, so the result is exact and no series is ever held in one task.
+series, and for a large one a single cell for its core and fine bins for its tails. Clipping then
+goes on over the cells for as long as the cuts fall between them. A cut through a cell sends that
+series into another pass with its new bounds, so the result is exact and no large series is ever
+held in one task.
 """
 
 from functools import reduce
@@ -22,11 +23,14 @@ from marketlake.session import checkpoint, checkpoint_and_count, counted
 
 CELLS_PER_SERIES = 100_000
 
+_CORE_DEVIATIONS = 1.5
+
 _BAND = pa.struct(
     {
         "clips": pa.int64(),
         "kept_count": pa.int64(),
         "mean_close": pa.float64(),
+        "spread": pa.float64(),
         "low": pa.float64(),
         "high": pa.float64(),
         "settled": pa.bool_(),
@@ -41,6 +45,8 @@ def clipped_bands(
 
     Gives how often closes were dropped, how many stay and go, and the mean and range of the rest.
     """
+    if limit < 1:
+        raise ValueError("a limit below one deviation could drop every close")
     close = F.col("close")
     closes = klines.select(*CANDLE_SERIES, close).where(close.isNotNull())
     unsettled, remaining = checkpoint_and_count(
@@ -48,6 +54,8 @@ def clipped_bands(
             F.count("*").alias("total"),
             F.count("*").alias("kept_count"),
             F.lit(0).cast("bigint").alias("rounds"),
+            F.avg(close).alias("mean_close"),
+            F.stddev_samp(close).alias("spread"),
             F.min(close).alias("low"),
             F.max(close).alias("high"),
         )
@@ -86,7 +94,8 @@ def _cells(closes: DataFrame, cells_per_series: int) -> DataFrame:
     """Each series' limited list of cells: count, mean, variance, least and greatest close."""
     close, low, high = F.col("close"), F.col("low"), F.col("high")
     histogram_bin = F.floor(F.try_divide(close - low, high - low) * cells_per_series)
-    cell = F.when(F.col("kept_count") <= cells_per_series, close).otherwise(histogram_bin)
+    in_tail = F.abs(close - F.col("mean_close")) > _CORE_DEVIATIONS * F.col("spread")
+    cell = F.when(F.col("kept_count") <= cells_per_series, close).when(in_tail, histogram_bin)
     summary = F.array(F.count("*"), F.avg(close), F.var_pop(close), F.min(close), F.max(close))
     series = [*CANDLE_SERIES, "total", "rounds"]
     return (
@@ -105,14 +114,14 @@ def _clip(cells: np.ndarray, limit: float) -> tuple:
         counts, means, variances, least, greatest = cells.T
         size = int(counts.sum())
         if least[0] == greatest[-1]:
-            return clips, size, least[0], least[0], least[0], True
+            return clips, size, least[0], 0.0, least[0], least[0], True
         mean = (counts * means).sum() / size
-        reach = limit * np.sqrt((counts * (variances + (means - mean) ** 2)).sum() / (size - 1))
-        low, high = max(least[0], mean - reach), min(greatest[-1], mean + reach)
+        spread = np.sqrt((counts * (variances + (means - mean) ** 2)).sum() / (size - 1))
+        low, high = max(least[0], mean - limit * spread), min(greatest[-1], mean + limit * spread)
         whole = (least >= low) & (greatest <= high)
-        if whole.all() or not np.isfinite(reach):
-            return clips, size, mean, least[0], greatest[-1], True
+        if whole.all() or not np.isfinite(spread):
+            return clips, size, mean, spread, least[0], greatest[-1], True
         clips += 1
         if (~whole & (greatest >= low) & (least <= high)).any():
-            return clips, size, mean, low, high, False
+            return clips, size, mean, spread, low, high, False
         cells = cells[whole]

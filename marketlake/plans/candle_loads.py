@@ -55,13 +55,15 @@ def merge_batch(raw: DataFrame, lake: Lake) -> DataFrame:
     lake.quarantine("klines", KLINES).append(timeless)
 
     stored = part.rows.where(timed)
+    if not part.partitions:
+        # Rows adopted from elsewhere must get their true day, or later merges would not find them.
+        stored = stored.withColumn("ts_date", day_of("ts_event"))
     order = [*most_trusted_first(), *greatest_first("ingested_at", "row_id", "close", "volume")]
     stored_keys = stored.select(CANDLE).distinct().withColumn("was_stored", F.lit(True))
     action = F.when(is_stored, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     winners = (
         first_per_key(stored.unionByName(batch, allowMissingColumns=True), CANDLE, order)
         .join(stored_keys, CANDLE, "left")
-        .withColumn("ts_date", day_of("ts_event"))
         .select(*KLINES, action.alias("action"))
     )
     merged = reported("merge", winners, count_each("action", ["kept", "updated", "inserted"]))

@@ -17,10 +17,10 @@ from marketlake.storage.tables import Layout, Table
 def register_views(lake: Lake, as_of: datetime) -> None:
     """Offer the lake's tables and standard views to SQL, as temporary views.
 
-    The tables are `klines`, `trades`, `funding`, `symbols` and `venues`; the views are
-    `daily_ohlcv`, `latest_klines` and `stale_symbols`.
+    The tables are `klines`, `trades` and `funding`, and any other standard table that has been
+    written. The views are `daily_ohlcv`, `latest_klines` and `stale_symbols`.
     """
-    names = ("klines", "trades", "funding", "symbols", "venues")
+    names = {*TABLE_OF_DATA_TYPE.values(), *lake.written_tables()}
     views = {name: lake.table(name).read() for name in names}
     views["daily_ohlcv"] = candles.daily_ohlcv(views["klines"])
     views["latest_klines"] = candles.latest_candles(views["klines"])

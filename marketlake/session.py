@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.storage.locations import Location
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -35,11 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and not (in_use or "").startswith(f"{Location(spark, named)}/"):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="marketlake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
     return context.getCheckpointDir()
 
 

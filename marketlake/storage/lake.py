@@ -11,6 +11,7 @@ from marketlake.functions.epochs import millis
 from marketlake.markets import require_one_of
 from marketlake.operators import lineage
 from marketlake.schemas import CANDLE_SERIES, INSTRUMENT, VENUE_INSTRUMENT, Schema
+from marketlake.storage.locations import Location
 from marketlake.storage.tables import Layout, Log, Table
 
 
@@ -66,6 +67,10 @@ class Lake:
             layout = LAYOUTS[name]
         return Table(self.spark, f"{self.root}/{name}", layout, self._initial.get(name))
 
+    def written_tables(self) -> list[str]:
+        """The names of the standard tables that have a folder."""
+        return [name for name in Location(self.spark, self.root).names() if name in LAYOUTS]
+
     def quarantine(self, name: str, schema: Schema) -> Log:
         """The log of rejected input rows of one kind, each with the `reason` for it."""
         return Log(self.spark, f"{self.root}/quarantine/{name}", {**schema, "reason": "string"})

@@ -191,9 +191,12 @@ class Table:
             if (staged / "_STAGED").exists():
                 self._publish(staged)
 
+    def _is_initial(self) -> bool:
+        return self._initial is not None and not (self.location / "_WRITTEN").exists()
+
     def _folders(self) -> dict[str, str]:
         """The top-level partition folders by value; none while `initial` stands in for them."""
-        if self._initial is not None and not (self.location / "_WRITTEN").exists():
+        if self._is_initial():
             return {}
         prefix = f"{self.layout.partition_by[0]}="
         return {
@@ -203,9 +206,9 @@ class Table:
         }
 
     def _unwritten(self) -> DataFrame:
-        if self._initial is None:
-            return empty(self.spark, self.layout.schema)
-        return conform(self._initial, self.layout.schema)
+        if self._is_initial():
+            return conform(self._initial, self.layout.schema)
+        return empty(self.spark, self.layout.schema)
 
     def _scan(self, *folders: str) -> DataFrame:
         root = str(self.location)

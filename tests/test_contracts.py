@@ -40,6 +40,13 @@ def test_a_python_rule_that_raises_is_an_error_not_a_crash(spark):
     assert rows_of(found, "id", "reason") == [("0", "rule_error"), ("2", "rule_failed")]
 
 
+def test_repeated_keys_are_found_only_on_request(spark):
+    rows = raw_klines(spark, [{}, {}, {"symbol": "B"}])
+    contract = contracts.standard_contracts().get("exch", "um", "klines")
+    assert contracts.violations(rows, contract).isEmpty()
+    assert rows_of(contracts.repeated_keys(rows, contract, ["symbol"])) == [("AAUSDT", "1", 2)]
+
+
 def test_no_rows_pass_even_without_the_columns(spark):
     summary = contracts.summarize(frame(spark, {"other": "int"}, []), contract_with())
     assert rows_of(summary, "row_count", "error_count", "passed") == [(0, 0, True)]
