@@ -2,10 +2,9 @@
 
 Clipping only ever narrows a series to an interval, so its state is two bounds. One Spark pass sums
 up the closes inside each series' bounds in a limited number of cells: single values for a small
-series, and for a large one a single cell for its core and fine bins for its tails. Clipping then
-goes on over the cells for as long as the cuts fall between them. A cut through a cell sends that
-series into another pass with its new bounds, so the result is exact and no large series is ever
-held in one task.
+series, histogram bins for a large one. Clipping then goes on over the cells for as long as the
+cuts fall between them. A cut through a cell sends that series into another pass with its new
+bounds, so the result is exact and no large series is ever held in one task.
 """
 
 from functools import reduce
@@ -14,25 +13,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from marketlake.functions.statistics import deviation
 from marketlake.operators.anomalies import OUTLIER_DEVIATIONS
 from marketlake.operators.joins import attach
 from marketlake.schemas import CANDLE_SERIES
-from marketlake.session import checkpoint, checkpoint_and_count, counted
+from marketlake.session import checkpoint, counted
 
-CELLS_PER_SERIES = 100_000
+CELLS_PER_SERIES = 250_000
 
-_CORE_DEVIATIONS = 1.5
-
-_BAND = pa.struct(
+_CARRIED = [*CANDLE_SERIES, "total", "clips"]
+_CELL = ["count", "mean", "variance", "least", "greatest"]
+_BAND = pa.schema(
     {
-        "clips": pa.int64(),
-        "kept_count": pa.int64(),
-        "mean_close": pa.float64(),
-        "spread": pa.float64(),
-        "low": pa.float64(),
-        "high": pa.float64(),
+        **dict.fromkeys(CANDLE_SERIES, pa.string()),
+        **dict.fromkeys(["total", "clips", "kept_count"], pa.int64()),
+        **dict.fromkeys(["mean", "low", "high"], pa.float64()),
         "settled": pa.bool_(),
     }
 )
@@ -49,79 +46,67 @@ def clipped_bands(
         raise ValueError("a limit below one deviation could drop every close")
     close = F.col("close")
     closes = klines.select(*CANDLE_SERIES, close).where(close.isNotNull())
-    unsettled, remaining = checkpoint_and_count(
-        closes.groupBy(CANDLE_SERIES).agg(
-            F.count("*").alias("total"),
-            F.count("*").alias("kept_count"),
-            F.lit(0).cast("bigint").alias("rounds"),
-            F.avg(close).alias("mean_close"),
-            F.stddev_samp(close).alias("spread"),
-            F.min(close).alias("low"),
-            F.max(close).alias("high"),
-        )
+    mean, reach = F.avg(close), limit * deviation(close)
+    low, high = F.min(close), F.max(close)
+    bands = closes.groupBy(CANDLE_SERIES).agg(
+        F.count("*").alias("total"),
+        F.lit(0).cast("bigint").alias("clips"),
+        F.count("*").alias("kept_count"),
+        mean.alias("mean"),
+        low.alias("low"),
+        high.alias("high"),
+        ((low == high) | ((low >= mean - reach) & (high <= mean + reach))).alias("settled"),
     )
-
-    @F.arrow_udf(from_arrow_type(_BAND))
-    def clip(cell_lists: pa.Array) -> pa.Array:
-        tables = (cells.values.flatten().to_numpy().reshape(-1, 5) for cells in cell_lists)
-        return pa.array([_clip(table, limit) for table in tables], _BAND)
-
     finished = []
-    while not finished or remaining:
-        inside = attach(closes, unsettled, CANDLE_SERIES, key_count=remaining)
-        bands, seen = counted(
-            _cells(inside.where(close.between(F.col("low"), F.col("high"))), cells_per_series)
-            .withColumn("band", clip("cells"))
-            .select(*CANDLE_SERIES, "total", "band.*", F.expr("rounds + band.clips AS rounds")),
-            F.count_if(~F.col("settled")).alias("unsettled"),
-        )
-        bands = checkpoint(bands)
+    while True:
+        bands, seen = counted(bands, F.count_if(~F.col("settled")).alias("unsettled"))
+        bands, remaining = checkpoint(bands), seen.get["unsettled"]
         finished.append(bands.where("settled"))
-        unsettled, remaining = bands.where("NOT settled"), seen.get["unsettled"]
+        if not remaining:
+            break
+        bounded = attach(closes, bands.where("NOT settled"), CANDLE_SERIES, key_count=remaining)
+        cells = _cells(bounded.where(close.between(F.col("low"), F.col("high"))), cells_per_series)
+        bands = cells.groupBy(CANDLE_SERIES).applyInArrow(
+            lambda own: _clip(own, limit), from_arrow_schema(_BAND)
+        )
 
     return reduce(DataFrame.unionByName, finished).selectExpr(
         *CANDLE_SERIES,
-        "rounds",
+        "clips AS rounds",
         "kept_count",
         "total - kept_count AS removed_count",
-        "mean_close",
+        "mean AS mean_close",
         "low AS min_close",
         "high AS max_close",
     )
 
 
 def _cells(closes: DataFrame, cells_per_series: int) -> DataFrame:
-    """Each series' limited list of cells: count, mean, variance, least and greatest close."""
     close, low, high = F.col("close"), F.col("low"), F.col("high")
     histogram_bin = F.floor(F.try_divide(close - low, high - low) * cells_per_series)
-    in_tail = F.abs(close - F.col("mean_close")) > _CORE_DEVIATIONS * F.col("spread")
-    cell = F.when(F.col("kept_count") <= cells_per_series, close).when(in_tail, histogram_bin)
-    summary = F.array(F.count("*"), F.avg(close), F.var_pop(close), F.min(close), F.max(close))
-    series = [*CANDLE_SERIES, "total", "rounds"]
+    cell = F.when(F.col("kept_count") <= cells_per_series, close).otherwise(histogram_bin)
+    summaries = (F.count, F.avg, F.var_pop, F.min, F.max)
     return (
-        closes.groupBy(*series, cell)
-        .agg(summary.alias("summary"))
-        .groupBy(series)
-        .agg(F.collect_list("summary").alias("cells"))
+        closes.groupBy(cell, *_CARRIED)
+        .agg(*(summary(close).alias(name) for summary, name in zip(summaries, _CELL)))
+        .select(*_CARRIED, *_CELL)
     )
 
 
-def _clip(cells: np.ndarray, limit: float) -> tuple:
-    """Clip one series' cells until it settles or a cut falls inside a cell; gives a `_BAND`."""
-    cells = cells[np.argsort(cells[:, 3])]
-    clips = 0
+def _clip(series_cells: pa.Table, limit: float) -> pa.Table:
+    """Clip one series' cells until it settles or a cut falls inside a cell."""
+    (band,) = series_cells.slice(0, 1).select(_CARRIED).to_pylist()
+    cells = np.array([series_cells[name].to_numpy() for name in _CELL])
     while True:
-        counts, means, variances, least, greatest = cells.T
-        size = int(counts.sum())
-        if least[0] == greatest[-1]:
-            return clips, size, least[0], 0.0, least[0], least[0], True
-        mean = (counts * means).sum() / size
-        spread = np.sqrt((counts * (variances + (means - mean) ** 2)).sum() / (size - 1))
-        low, high = max(least[0], mean - limit * spread), min(greatest[-1], mean + limit * spread)
-        whole = (least >= low) & (greatest <= high)
-        if whole.all() or not np.isfinite(spread):
-            return clips, size, mean, spread, least[0], greatest[-1], True
-        clips += 1
-        if (~whole & (greatest >= low) & (least <= high)).any():
-            return clips, size, mean, spread, low, high, False
-        cells = cells[whole]
+        counts, means, variances, least, greatest = cells
+        size, low, high = int(counts.sum()), least.min(), greatest.max()
+        mean = low if low == high else counts @ means / size
+        if low < high:
+            reach = limit * np.sqrt(counts @ (variances + (means - mean) ** 2) / (size - 1))
+            low, high = max(low, mean - reach), min(high, mean + reach)
+        loses = (least < low) | (greatest > high)
+        band["clips"] += int(loses.any())
+        if not loses.any() or (loses & (greatest >= low) & (least <= high)).any():
+            band.update(kept_count=size, mean=mean, low=low, high=high, settled=not loses.any())
+            return pa.Table.from_pylist([band], _BAND)
+        cells = cells[:, ~loses]
