@@ -2,10 +2,14 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import attach
+from marketlake.session import Bounded, checkpoint_and_count
+
 EXCHANGE = "exch"
 
 # Spot, futures settled in the quote asset, and futures settled in the base asset.
@@ -126,8 +130,12 @@ class Selection:
         if self.symbols is not None:
             rows = rows.where(F.col("symbol").isin(list(self.symbols)))
         if self.among is not None:
-            rows = rows.join(self.among, self.among.columns, "left_semi").select(present)
+            rows = attach(rows, self._counted, self.among.columns, "left_semi").select(present)
         return rows
 
+    @cached_property
+    def _counted(self) -> Bounded:
+        return checkpoint_and_count(self.among)
+
 
 EVERYTHING = Selection()

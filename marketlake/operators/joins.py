@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.session import checkpoint, checkpoint_and_count
+from marketlake.session import Bounded, checkpoint, checkpoint_and_count
 
 # A lookup row holds a key and a few numbers, so this many stay within some tens of megabytes.
 BROADCAST_ROWS = 250_000
@@ -16,24 +17,20 @@ SALTED_KEYS = 10_000
 
 
 def attach(
-    rows: DataFrame,
-    per_key: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    key_count: int | None = None,
+    rows: DataFrame, per_key: DataFrame | Bounded, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a large table to narrow values of which there are only a row or two per key.
+    """Join a large table to narrow values of which there are only a few rows per key.
 
-    `per_key` is computed once and counted, unless the caller has done so and passes `key_count`.
-    If it is small it is broadcast and `rows` are not shuffled at all. Otherwise both sides are
-    shuffled, with the hot keys salted.
+    Unless `per_key` is known to be small, it is computed once and counted. If it is small it is
+    broadcast and `rows` are not shuffled at all. Otherwise both sides are shuffled, with the hot
+    keys salted. `how` may be any join that adds no row for an unmatched key of `per_key`.
     """
-    if key_count is None:
-        per_key, key_count = checkpoint_and_count(per_key)
-    if key_count <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(per_key), list(keys), how)
-    return salted_join(rows, per_key, keys, how)
+    values, count = per_key if isinstance(per_key, Bounded) else (per_key, math.inf)
+    if count > BROADCAST_ROWS:
+        values, count = checkpoint_and_count(values)
+    if count > BROADCAST_ROWS:
+        return salted_join(rows, values, keys, how)
+    return rows.join(F.broadcast(values), list(keys), how)
 
 
 def salted_join(
@@ -43,7 +40,7 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """An inner or left join that splits each hot key of `rows` over as many tasks as it needs."""
+    """A join that splits each hot key of `rows` over as many tasks as it needs."""
     keys = list(keys)
     hot = checkpoint(
         rows.groupBy(keys)
@@ -53,8 +50,8 @@ def salted_join(
         .limit(SALTED_KEYS)
     )
     parts = F.coalesce("_parts", F.lit(1))
-    # The input partition takes part in the salt so that exact copies of a row are spread too.
-    one_part = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
+    # Salting by input partition spreads exact copies too, and a retried task salts as before.
+    one_part = F.pmod(F.spark_partition_id(), parts)
     all_parts = F.explode(F.sequence(F.lit(0), parts - 1))
     left, right = (
         side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_parts")
@@ -63,8 +60,22 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_keys(rows: DataFrame, other: DataFrame | Bounded, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `other`. Null equals null here."""
+    return _filter_by_keys(rows, other, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, other: DataFrame | Bounded, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`. Null equals null here."""
-    unwanted = other.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
-    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
-    return rows.join(unwanted, same, "left_anti")
+    return _filter_by_keys(rows, other, keys, "left_anti")
+
+
+def _filter_by_keys(
+    rows: DataFrame, other: DataFrame | Bounded, keys: Sequence[str], how: str
+) -> DataFrame:
+    key = F.struct(*keys).alias("_key")
+    if isinstance(other, Bounded):
+        occurring = Bounded(other.rows.select(key).distinct(), other.count)
+    else:
+        occurring = other.select(key).distinct()
+    return attach(rows.select("*", key), occurring, ["_key"], how).drop("_key")

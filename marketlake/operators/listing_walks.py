@@ -29,9 +29,9 @@ def follow_listings(pages: DataFrame, short_listing_pages: int = SHORT_LISTING_P
     """
     links = checkpoint(_links(pages))
     sizes = links.groupBy(LISTING).count()
-    long_ones, long_count = checkpoint_and_count(sizes.where(F.col("count") > short_listing_pages))
-    if long_count:
-        sized = attach(links, long_ones, LISTING, "left", key_count=long_count)
+    long_ones = checkpoint_and_count(sizes.where(F.col("count") > short_listing_pages))
+    if long_ones.count:
+        sized = attach(links, long_ones, LISTING, "left")
         is_short = F.col("count").isNull()
         short, long = sized.where(is_short).drop("count"), sized.where(~is_short).drop("count")
         stepped = _walk_in_place(short).unionByName(_walk_by_doubling(long))

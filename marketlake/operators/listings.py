@@ -80,7 +80,7 @@ def listed_files(pages: DataFrame, selection: Selection = EVERYTHING) -> DataFra
             "prefix", "marker", "page_id", "is_good", "files"
         )
     )
-    failed, failed_count = checkpoint_and_count(
+    failed = checkpoint_and_count(
         current.groupBy("prefix", "marker")
         .agg(F.bool_or("is_good").alias("answered"))
         .where("NOT answered")
@@ -88,7 +88,7 @@ def listed_files(pages: DataFrame, selection: Selection = EVERYTHING) -> DataFra
         .distinct()
     )
     entries = (
-        attach(current, failed, ["prefix"], "left", key_count=failed_count)
+        attach(current, failed, ["prefix"], "left")
         .where(F.col("status").isNull())
         .select("prefix", "page_id", F.posexplode("files").alias("position", "file"))
         .withColumn("path", F.col("file.Key"))
@@ -101,7 +101,7 @@ def listed_files(pages: DataFrame, selection: Selection = EVERYTHING) -> DataFra
         "path",
         as_integer("file.Size").alias("size"),
         parse_instant("file.LastModified").alias("modified"),
-    ).unionByName(failed, allowMissingColumns=True)
+    ).unionByName(failed.rows, allowMissingColumns=True)
 
 
 def file_report(listed: DataFrame, only: str | None = "data") -> DataFrame:

@@ -19,7 +19,7 @@ from marketlake.functions.statistics import deviation
 from marketlake.operators.anomalies import OUTLIER_DEVIATIONS
 from marketlake.operators.joins import attach
 from marketlake.schemas import CANDLE_SERIES
-from marketlake.session import checkpoint, counted
+from marketlake.session import Bounded, checkpoint, counted
 
 CELLS_PER_SERIES = 250_000
 
@@ -64,8 +64,8 @@ def clipped_bands(
         finished.append(bands.where("settled"))
         if not remaining:
             break
-        bounded = attach(closes, bands.where("NOT settled"), CANDLE_SERIES, key_count=remaining)
-        cells = _cells(bounded.where(close.between(F.col("low"), F.col("high"))), cells_per_series)
+        banded = attach(closes, Bounded(bands.where("NOT settled"), remaining), CANDLE_SERIES)
+        cells = _cells(banded.where(close.between(F.col("low"), F.col("high"))), cells_per_series)
         bands = cells.groupBy(CANDLE_SERIES).applyInArrow(
             lambda own: _clip(own, limit), from_arrow_schema(_BAND)
         )

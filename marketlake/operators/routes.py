@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import attach
-from marketlake.session import checkpoint, checkpoint_and_count
+from marketlake.session import Bounded, checkpoint, checkpoint_and_count
 
 # Levels are folded into one checkpoint this often, which keeps the plan small on long chains.
 _LEVELS_PER_FOLD = 32
@@ -28,9 +28,9 @@ def conversion_routes(catalog: DataFrame, target: str = "USDT") -> DataFrame:
     for hops in count(1):
         # Links go both ways, so a neighbour that was reached before is at most one level back.
         known = frontier.select("asset").union(previous.select("asset"))
-        ends = frontier.selectExpr("asset AS next_asset")
+        ends = Bounded(frontier.selectExpr("asset AS next_asset"), size)
         reached = (
-            attach(links, ends, ["next_asset"], key_count=size)
+            attach(links, ends, ["next_asset"])
             .select("asset", F.struct("next_asset", "via_symbol").alias("route"))
             .unionByName(known, allowMissingColumns=True)
             .groupBy("asset")

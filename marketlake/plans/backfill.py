@@ -87,7 +87,7 @@ def backfill(
         stage("list", lambda: unlisted, failed_copies=F.count("*"))
 
     stopped = stages.read().where(F.col("failed_copies") > 0)
-    ready = checkpoint(series.join(stopped, INSTRUMENT, "left_anti"))
+    ready = series.join(stopped, INSTRUMENT, "left_anti")
     going_on = replace(selection, frequency=None, among=ready)
     stage(
         "verify",

@@ -20,11 +20,11 @@ from marketlake.markets import EVERYTHING, EXCHANGE, Selection
 from marketlake.operators import contracts, lineage, silver
 from marketlake.operators.candles import CANDLE, most_trusted_first
 from marketlake.operators.gaps import candle_gaps
-from marketlake.operators.joins import attach, without_keys
+from marketlake.operators.joins import attach
 from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.plans.reporting import count_each, log_totals, reported, totals_per
 from marketlake.schemas import CANDLE_SERIES, KLINES, RAW_KLINES, WIRE_CANDLE
-from marketlake.session import checkpoint, together
+from marketlake.session import Bounded, checkpoint, checkpoint_and_count, together
 from marketlake.sources import responses
 from marketlake.sources.api import Api, fetch_ranges, latest_entries
 from marketlake.storage.lake import Lake
@@ -154,16 +154,17 @@ def load_from_cursors(api_responses: DataFrame, lake: Lake, as_of: datetime) ->
     batch = table.freeze(silver.from_wire_candles(newest, "api_filled", F.lit(micros(as_of))))
     part = table.slice(batch.partitions)
 
-    replaced = part.rows.join(batch.rows, CANDLE, "left_semi").select(CANDLE).distinct()
+    replaced = batch.matching(part.rows, CANDLE).select(CANDLE).distinct()
     advanced = batch.rows.groupBy(CANDLE_SERIES).agg(F.max("ts_event").alias("cursor"))
     loaded = reported(
         "incremental load",
-        attach(batch.rows, advanced.withColumnRenamed("cursor", "new_cursor"), CANDLE_SERIES)
+        attach(batch.rows, Bounded(advanced, batch.count), CANDLE_SERIES)
+        .withColumnRenamed("cursor", "new_cursor")
         .join(replaced.withColumn("action", F.lit("updated")), CANDLE, "left")
         .fillna({"action": "inserted"}),
         count_each("action", ["updated", "inserted"]),
     )
-    table.overwrite(part, without_keys(part.rows, batch.rows, CANDLE).unionByName(batch.rows))
+    table.overwrite(part, batch.untouched(part.rows, CANDLE).unionByName(batch.rows))
     cursors.replace(advanced, CANDLE_SERIES)
     return loaded
 
@@ -174,7 +175,7 @@ def _cursors(api_responses: DataFrame, lake: Lake) -> DataFrame:
     table.recover()
     cursors.recover()
     stored = cursors.read()
-    offered = api_responses.where("endpoint = 'klines'").select(CANDLE_SERIES).dropna()
+    offered = api_responses.where("endpoint = 'klines'").select(CANDLE_SERIES).dropna().distinct()
     if offered.join(stored, CANDLE_SERIES, "left_anti").isEmpty():
         return stored
     newest = table.read().groupBy(CANDLE_SERIES).agg(F.max("ts_event").alias("cursor"))
@@ -197,7 +198,7 @@ def heal_gaps(
         name: floor_div(F.col(bound) + (MILLISECOND - 1), MILLISECOND)
         for name, bound in (("start_ms", "gap_start"), ("end_ms", "gap_end"))
     }
-    gaps = checkpoint(candle_gaps(stored).withColumns(bounds))
+    gaps = checkpoint_and_count(candle_gaps(stored).withColumns(bounds))
     gap = [*CANDLE_SERIES, "gap_start", "gap_size"]
     offset = F.col("time_ms") * MILLISECOND - F.col("gap_start")
     on_grid = fetch_ranges(api, "klines", gaps).where(offset % interval_micros() == 0)
@@ -208,7 +209,7 @@ def heal_gaps(
 
     per_gap = totals_per(
         healed.select(*gap, "ts_event", "volume")
-        .unionByName(gaps.select(gap), allowMissingColumns=True)
+        .unionByName(gaps.rows.select(gap), allowMissingColumns=True)
         .unionByName(stored.select(CANDLE_SERIES), allowMissingColumns=True),
         gap,
         {"fetched": F.count("ts_event"), "volume": F.sum("volume")},

@@ -18,9 +18,10 @@ from marketlake.functions.text import as_integer, as_number
 from marketlake.markets import FUTURES_MARKETS, Selection, require_one_of
 from marketlake.operators import lineage
 from marketlake.operators.gaps import LOOKBACK_DAYS, mirror_gaps
+from marketlake.operators.joins import with_keys
 from marketlake.plans.reporting import count_each, reported, totals_per
 from marketlake.schemas import LAKE_SERIES
-from marketlake.session import checkpoint, together
+from marketlake.session import checkpoint, checkpoint_and_count, together
 from marketlake.sources.api import ENDPOINTS, Api, fetch_ranges, latest_entries
 from marketlake.sources.data_files import read_rows
 from marketlake.sources.files import write_files
@@ -98,8 +99,8 @@ def _require_fillable(selection: Selection) -> None:
 def _fetch(api: Api, data_type: str, ranges: DataFrame) -> Filled:
     if data_type == "fundingRate":
         ranges = ranges.where(F.col("trade_type").isin(*FUTURES_MARKETS))
-    ranges = checkpoint(ranges.select(RANGE))
-    fetched = checkpoint(latest_entries(fetch_ranges(api, data_type, ranges)))
+    wanted = checkpoint_and_count(ranges.select(RANGE))
+    fetched = checkpoint(latest_entries(fetch_ranges(api, data_type, wanted)))
     endpoint = ENDPOINTS[data_type]
     fields = F.struct(*(or_blank(endpoint.text(name)).alias(name) for name in endpoint.fields))
 
@@ -111,7 +112,7 @@ def _fetch(api: Api, data_type: str, ranges: DataFrame) -> Filled:
         .when(F.col("error").isNotNull(), "failed")
         .otherwise("empty")
     )
-    outcomes = totals_per(fetched.unionByName(ranges, allowMissingColumns=True), RANGE, totals)
+    outcomes = totals_per(fetched.unionByName(wanted.rows, allowMissingColumns=True), RANGE, totals)
     statuses = count_each("status", ["filled", "failed", "empty"])
     return Filled(
         ranges=reported(f"fill {data_type}", outcomes.withColumn("status", status), statuses),
@@ -141,7 +142,7 @@ def _lines(rows: DataFrame) -> DataFrame:
 def _earlier_lines(mirror: Mirror, data_type: str, lines: DataFrame) -> DataFrame:
     """The rows of the files about to be rewritten that the new lines do not replace."""
     endpoint = ENDPOINTS[data_type]
-    rewritten = mirror.files().where("is_backfill").join(lines, "path", "left_semi")
+    rewritten = with_keys(mirror.files().where("is_backfill"), lines, ["path"])
     stored = read_rows(rewritten.select("path", "root", "size"), list(endpoint.fields)).select(
         "path",
         as_integer(endpoint.identity).alias("entry_id"),

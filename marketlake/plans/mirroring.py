@@ -16,7 +16,6 @@ from marketlake.operators.symbols import PLAIN_USDT, SymbolFilter, classify
 from marketlake.operators.verification import audit_checksums, plan_verification
 from marketlake.plans.reporting import count_each, reported, side_by_side, totals_per
 from marketlake.schemas import FILE_SERIES
-from marketlake.session import checkpoint
 from marketlake.storage.mirror import Mirror
 
 DOWNLOAD_OUTCOMES = ("new", "updated", "skipped", "failed")
@@ -147,7 +146,7 @@ def mirror_universe(
     """
     listed = in_series(bucket).select(FILE_SERIES).distinct()
     in_scope = reduce(DataFrame.union, (scope.apply(listed) for scope in scopes))
-    series = checkpoint(classify(in_scope, wanted).where("status = 'matched'").select(FILE_SERIES))
+    series = classify(in_scope, wanted).where("status = 'matched'").select(FILE_SERIES)
     selection = Selection(among=series)
 
     copies = download(bucket, mirror, as_of, selection, dry_run=dry_run)

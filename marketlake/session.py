@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -64,10 +65,17 @@ def counted(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows"), *metrics), observation
 
 
-def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+class Bounded(NamedTuple):
+    """`rows` that are known to number at most `count`."""
+
+    rows: DataFrame
+    count: int
+
+
+def checkpoint_and_count(rows: DataFrame) -> Bounded:
     """Like `checkpoint`, and count the rows in the same pass."""
     observed, observation = counted(rows)
-    return checkpoint(observed), observation.get["rows"]
+    return Bounded(checkpoint(observed), observation.get["rows"])
 
 
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -25,7 +25,7 @@ from marketlake.markets import EXCHANGE, market_rows, require_one_of
 from marketlake.operators.joins import attach
 from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.schemas import API_RESPONSES, CANDLE_SERIES, conform, ddl
-from marketlake.session import checkpoint
+from marketlake.session import Bounded, checkpoint
 from marketlake.sources.data_files import ZIP_FIELDS
 from marketlake.sources.responses import AGG_TRADE_KEYS, ENTRY_ID, FUNDING_KEYS, parse_responses
 from marketlake.sources.web import Getter, with_retries
@@ -155,7 +155,7 @@ def _each_cell(start: Column, end: Column, width: Column) -> Column:
     return F.explode(F.when(start < end, touched))
 
 
-def fetch_ranges(api: Api, endpoint: str, ranges: DataFrame) -> DataFrame:
+def fetch_ranges(api: Api, endpoint: str, ranges: Bounded) -> DataFrame:
     """What the API has for each range, as rows that carry all columns of their range.
 
     A row is either an `entry` whose `time_ms` lies in the range, with its `entry_id`,
@@ -164,7 +164,7 @@ def fetch_ranges(api: Api, endpoint: str, ranges: DataFrame) -> DataFrame:
     """
     require_one_of("endpoint", endpoint, ENDPOINTS)
     start, end, page, width = F.col("start_ms"), F.col("end_ms"), F.col("page"), _page_ms(endpoint)
-    pages = ranges.withColumn("page", _each_cell(start, end, width))
+    pages = ranges.rows.withColumn("page", _each_cell(start, end, width))
     requests = pages.select(
         *CANDLE_SERIES,
         F.greatest(start, page * width).alias("start_ms"),
@@ -176,7 +176,7 @@ def fetch_ranges(api: Api, endpoint: str, ranges: DataFrame) -> DataFrame:
     return _match(responses, endpoint, ranges)
 
 
-def _match(responses: DataFrame, endpoint: str, ranges: DataFrame) -> DataFrame:
+def _match(responses: DataFrame, endpoint: str, ranges: Bounded) -> DataFrame:
     """A range join done as an equi-join on grid cells, so no entry meets all ranges of its series.
 
     Short ranges use cells of one page. Longer ones use wider cells, so that each range has only a
@@ -185,7 +185,7 @@ def _match(responses: DataFrame, endpoint: str, ranges: DataFrame) -> DataFrame:
     start, end, cell_ms = F.col("start_ms"), F.col("end_ms"), F.col("cell_ms")
     pages = F.greatest((end - start) / _page_ms(endpoint), F.lit(1))
     pages_per_cell = F.pow(F.lit(_CELL_GROWTH), F.floor(F.log(float(_CELL_GROWTH), pages)))
-    graded = ranges.withColumn("cell_ms", _page_ms(endpoint) * pages_per_cell.cast("bigint"))
+    graded = ranges.rows.withColumn("cell_ms", _page_ms(endpoint) * pages_per_cell.cast("bigint"))
 
     # Joining each series' overall span first spares other series' bodies from being parsed, and
     # keeps a failed call for all of time from fanning out into cells that nobody asked for.
@@ -193,11 +193,15 @@ def _match(responses: DataFrame, endpoint: str, ranges: DataFrame) -> DataFrame:
     spans = graded.groupBy(CANDLE_SERIES).agg(*(value.alias(name) for name, value in span.items()))
     covered = _each_cell(F.greatest("from_ms", "low"), F.least("to_ms", "high"), cell_ms)
     cells = graded.withColumn("cell", _each_cell(start, end, cell_ms))
-    return (
-        _answers(attach(responses, spans, CANDLE_SERIES), endpoint, carry=list(span))
+    relevant = attach(responses, Bounded(spans, ranges.count), CANDLE_SERIES)
+    answers = (
+        _answers(relevant, endpoint, carry=list(span))
         .withColumn("cell_ms", F.explode("widths"))
         .withColumn("cell", covered)
-        .join(cells, ["cell", "cell_ms", *CANDLE_SERIES])
+    )
+    most_cells = ranges.count * (_CELL_GROWTH + 1)
+    return (
+        attach(answers, Bounded(cells, most_cells), ["cell", "cell_ms", *CANDLE_SERIES])
         .where((F.col("from_ms") < end) & (F.col("to_ms") > start))
         .drop("cell", "cell_ms", "from_ms", "to_ms", *span)
     )

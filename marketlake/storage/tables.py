@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import ColumnOrName, blank_to_null, or_blank
 from marketlake.functions.epochs import HOUR, day_of, iso_seconds
-from marketlake.operators.joins import without_keys
+from marketlake.operators.joins import with_keys, without_keys
 from marketlake.schemas import Schema, conform, ddl, empty
-from marketlake.session import checkpoint, counted
+from marketlake.session import Bounded, checkpoint, counted
 from marketlake.storage.locations import Location
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -80,6 +80,14 @@ class Batch:
     count: int
     partitions: frozenset[str]
 
+    def matching(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows whose key occurs in the batch."""
+        return with_keys(stored, Bounded(self.rows, self.count), keys)
+
+    def untouched(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows whose key does not occur in the batch."""
+        return without_keys(stored, Bounded(self.rows, self.count), keys)
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -172,7 +180,7 @@ class Table:
             return self._write(self.layout.to_stored(rows), "overwrite")
         batch = self.freeze(rows)
         part = self.slice(batch.partitions)
-        self.overwrite(part, without_keys(part.rows, batch.rows, keys).unionByName(batch.rows))
+        self.overwrite(part, batch.untouched(part.rows, keys).unionByName(batch.rows))
         return batch.count
 
     def replace_between(self, rows: DataFrame, start: int, end: int) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.columns import or_blank
 from marketlake.functions.epochs import DAY, MINUTE, SECOND, floor_div, floor_to
-from marketlake.operators.joins import without_keys
+from marketlake.operators.joins import attach
 from marketlake.operators.ordering import asof_join, merge_runs
 from marketlake.operators.trades import bar_aggregates
 from marketlake.schemas import FEED, VENUE_INSTRUMENT
@@ -70,7 +70,7 @@ def _join_last_price(logged: DataFrame) -> DataFrame:
     )
     times = marks.select(moment).distinct()
     priced = asof_join(times, prices, VENUE_INSTRUMENT, "ts_event", TICKER_TOLERANCE)
-    return marks.join(priced, moment)
+    return attach(marks, priced, moment)
 
 
 def keep_feed_activity(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -120,11 +120,10 @@ def _keep_derived(
 
     def refresh(arrived: DataFrame, _: int) -> None:
         batch = log.freeze(arrived)
-        touched = batch.rows.select(*unit).distinct()
-        earlier = log.slice(batch.partitions).rows.join(touched, list(unit), "left_semi")
+        earlier = batch.matching(log.slice(batch.partitions).rows, unit)
         part = table.slice(batch.partitions)
         fresh = compute(earlier.unionByName(batch.rows)).select(part.rows.columns)
-        content = without_keys(part.rows, touched, unit).unionByName(fresh)
+        content = batch.untouched(part.rows, unit).unionByName(fresh)
         together(lake.spark, lambda: log.append(batch.rows), lambda: table.overwrite(part, content))
 
     return for_each_batch(rows, lake, name, refresh, every)

@@ -88,9 +88,9 @@ def test_first_per_key_reduces_before_the_shuffle(spark):
     assert "Partial" in plan.partition("Exchange hashpartitioning")[2]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
-    rows = points(spark, 8)
+    rows = points(spark, 8).repartition(5)
     per_key = rows.where("key != 'single'").groupBy("key").count()
     salted = joins.salted_join(rows, per_key, ["key"], how, rows_per_task=20)
     assert rows_of(salted) == rows_of(rows.join(per_key, "key", how))
