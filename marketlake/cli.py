@@ -30,6 +30,16 @@ from marketlake.sources.api import LiveApi
 from marketlake.sources.web import Getter, with_retries
 from marketlake.storage.lake import Lake
 from marketlake.storage.mirror import Mirror
+from marketlake.streaming import derived_tables, live_tables, runner
+
+_STREAMS = {
+    "live_klines": live_tables.keep_candles,
+    "live_trades": live_tables.keep_trades,
+    "live_funding": live_tables.keep_funding,
+    "trade_bars": derived_tables.keep_trade_bars,
+    "marks_with_last_price": derived_tables.keep_marks_with_last_price,
+    "feed_activity": derived_tables.keep_feed_activity,
+}
 
 _OPTIONS = {
     "market": {"choices": MARKETS},
@@ -48,10 +58,14 @@ _OPTIONS = {
     "contract-type": {"choices": CONTRACT_TYPES},
     "max-symbols": {"type": int, "help": "take only each market's first listed symbols"},
     "table": {"choices": checks.SERIES_OF_TABLE, "default": "klines"},
+    "into": {"choices": _STREAMS, "required": True},
+    "landed": {"required": True, "help": "the folder in which messages are landed"},
+    "format": {"choices": ("parquet", "json"), "default": "parquet"},
+    "every": {"help": "a trigger such as '1 minute'; without one, stop when caught up"},
     "sql": {"required": True},
 }
 _SWITCH = {"action": "store_true"}
-_SERIES = "market frequency type interval symbols"
+_SERIES = "market frequency type symbols interval"
 _BUCKET = "listing-url download-url"
 
 
@@ -61,13 +75,9 @@ class Run:
 
     spark: SparkSession
     options: argparse.Namespace
+    selection: Selection
     get: Getter
 
-    @cached_property
-    def selection(self) -> Selection:
-        given = self.options
-        return Selection(given.market, given.frequency, given.type, given.symbols, given.interval)
-
     @cached_property
     def published(self) -> Selection:
         return replace(self.selection, frequency=self.selection.frequency or "daily")
@@ -219,7 +229,10 @@ def refresh_metadata_from_api(run: Run, given: argparse.Namespace) -> DataFrame:
     return run.lake.table("venues").read()
 
 
-@command(f"{_SERIES} {_BUCKET} api mirror lake lookback-days max-symbols", "status = 'failed'")
+@command(
+    f"{_SERIES} {_BUCKET} api mirror lake lookback-days max-symbols recent-only",
+    failure="status = 'failed'",
+)
 def daily(run: Run, given: argparse.Namespace) -> DataFrame:
     """Refresh metadata, download, verify, fill gaps, load and check."""
     selection = backfill.archive_selection(run.selection)
@@ -230,7 +243,17 @@ def daily(run: Run, given: argparse.Namespace) -> DataFrame:
     files, unlisted = run.bucket.list(run.spark, selection)
     exchange = backfill.Exchange(pages, files, run.api, unlisted)
     lookback_days = given.lookback_days or LOOKBACK_DAYS
-    return backfill.backfill(exchange, run.mirror, run.lake, given.as_of, selection, lookback_days)
+    return backfill.backfill(
+        exchange, run.mirror, run.lake, given.as_of, selection, lookback_days, given.recent_only
+    )
+
+
+@command("into landed format every lake")
+def stream(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Keep one live table current from landed messages."""
+    messages = runner.read_messages(run.spark, given.landed, given.format)
+    _STREAMS[given.into](messages, run.lake, given.every).awaitTermination()
+    return run.lake.table(given.into).read()
 
 
 @command("lake sql")
@@ -254,12 +277,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, get: Getter | None = None) -> int:
     """Run one command and show its result. The exit status is 1 if any part of it failed."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    try:
+        selection = Selection(*(getattr(options, name, None) for name in _SERIES.split()))
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("marketlake").setLevel(logging.INFO)
     job, _, failure = COMMANDS[options.command]
     spark = SparkSession.getActiveSession() or build_session()
-    result = job(Run(spark, options, get or with_retries()), options)
+    result = job(Run(spark, options, selection, get or with_retries()), options)
     if options.output:
         result.write.parquet(options.output)
         result = spark.read.schema(result.schema).parquet(options.output)

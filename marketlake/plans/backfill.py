@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ MAX_SYMBOLS = 10
 _REPORTED = ["downloaded", "discarded", "gaps_detected", "gaps_filled", "rows_sunk"]
 _STAGE_COUNTS = {
     **typed("string", *INSTRUMENT),
-    **typed("bigint", *_REPORTED, "failed_copies", "unclean"),
+    **typed("bigint", *_REPORTED, "failures", "unclean"),
 }
 
 
@@ -46,6 +47,35 @@ class Exchange:
     unlisted: DataFrame | None = None
 
 
+class _Run:
+    """One run's series, and the log in which its finished stages leave their counts."""
+
+    def __init__(self, lake: Lake, series: DataFrame, as_of: datetime, lookback_days: int):
+        series, seen = counted(series, F.bit_xor(F.xxhash64(*LAKE_SERIES)).alias("fingerprint"))
+        self.series = checkpoint(series)
+        name = f"{millis(as_of)}_{lookback_days}_{seen.get['fingerprint']}"
+        self._log = Log(lake.spark, f"{lake.root}/backfill_runs/{name}", _STAGE_COUNTS)
+
+    def stage(self, name: str, job: Callable[[], DataFrame], **counts: Column) -> None:
+        """Run a job and note its `counts` per symbol, unless an earlier attempt got that far."""
+        if name not in self._log.batches():
+            self._log.append(totals_per(job(), INSTRUMENT, counts), name)
+
+    def unfailed(self) -> DataFrame:
+        """The series that may go on."""
+        return self.series.join(self._log.read().where("failures > 0"), INSTRUMENT, "left_anti")
+
+    def report(self) -> DataFrame:
+        """Each symbol's status, counts and health."""
+        done = F.col("failures") == 0
+        return side_by_side([self.series.select(INSTRUMENT), self._log.read()], INSTRUMENT).select(
+            *INSTRUMENT,
+            F.when(done, "done").otherwise("failed").alias("status"),
+            *(F.when(done, F.col(name)).otherwise(0).alias(name) for name in _REPORTED),
+            F.when(done, F.col("unclean") == 0).alias("healthy"),
+        )
+
+
 def backfill(
     exchange: Exchange,
     mirror: Mirror,
@@ -53,74 +83,44 @@ def backfill(
     as_of: datetime,
     selection: Selection = HOURLY_CANDLES,
     lookback_days: int = LOOKBACK_DAYS,
+    recent_only: bool = False,
 ) -> DataFrame:
     """Bring one data type of the selected symbols up to date; give one row per market and symbol.
 
     Each stage handles all symbols at once. A symbol with a failed listing or copy goes no further,
-    and has `status` 'failed' instead of 'done'.
+    and has `status` 'failed' instead of 'done'. All mirrored files are loaded; once the lake holds
+    their history, `recent_only` limits the load to the lookback too.
 
     Finished stages are noted in the lake. A restart with the same arguments skips them, since a
     second download would bring back files that were discarded and have been backfilled since.
     """
     selection = archive_selection(selection)
-    fingerprint = F.bit_xor(F.xxhash64(*LAKE_SERIES)).alias("fingerprint")
-    series, seen = counted(_wanted_series(exchange, selection), fingerprint)
-    series = checkpoint(series)
-    run = f"{millis(as_of)}_{lookback_days}_{seen.get['fingerprint']}"
-    stages = Log(lake.spark, f"{lake.root}/backfill_runs/{run}", _STAGE_COUNTS)
-
-    def stage(name: str, job: Callable[[], DataFrame], **counts: Column) -> None:
-        if name not in stages.batches():
-            stages.append(totals_per(job(), INSTRUMENT, counts), name)
-
+    run = _Run(lake, _wanted_series(exchange, selection), as_of, lookback_days)
     discovery.refresh_symbols_from_archive(exchange.pages, lake, as_of, selection.markets)
     discovery.refresh_venues(lake, as_of)
-    has_failed = F.col("outcome") == "failed"
-    stage(
-        "download",
-        lambda: mirroring.download(exchange.bucket, mirror, as_of, selection, lookback_days),
-        downloaded=F.count_if(mirroring.was_copied()),
-        failed_copies=F.count_if(has_failed),
-    )
     if exchange.unlisted is not None:
-        unlisted = series.join(exchange.unlisted, INSTRUMENT, "left_semi")
-        stage("list", lambda: unlisted, failed_copies=F.count("*"))
-
-    stopped = stages.read().where(F.col("failed_copies") > 0)
-    ready = series.join(stopped, INSTRUMENT, "left_anti")
-    going_on = replace(selection, frequency=None, among=ready)
-    stage(
-        "verify",
-        lambda: mirroring.verify(mirror, as_of, replace(selection, among=ready)),
-        discarded=F.count_if(has_failed),
-    )
+        run.stage("list", partial(selection.apply, exchange.unlisted), failures=F.count("*"))
+
+    failed = F.count_if(F.col("outcome") == "failed")
+    download = partial(mirroring.download, exchange.bucket, mirror, as_of, selection, lookback_days)
+    run.stage("download", download, downloaded=F.count_if(mirroring.was_copied()), failures=failed)
+
+    ready = replace(selection, among=run.unfailed())
+    run.stage("verify", partial(mirroring.verify, mirror, as_of, ready), discarded=failed)
+    if selection.data_type == "fundingRate":
+        # Its backfills are daily files, beside the archive's monthly ones.
+        ready = replace(ready, frequency=None)
     if selection.data_type in ENDPOINTS:
-        stage(
-            "fill",
-            lambda: filling.fill_gaps(
-                exchange.api, mirror, lake, as_of, going_on, lookback_days, expected=ready
-            ).ranges,
-            gaps_detected=F.count("*"),
-            gaps_filled=F.count_if(F.col("rows_filled") > 0),
-        )
-    stage(
-        "load",
-        lambda: ingest.ingest(mirror, lake, as_of, going_on),
-        rows_sunk=F.sum("row_count"),
-    )
-    stage(
-        "check",
-        lambda: checks.check_table(lake, TABLE_OF_DATA_TYPE[selection.data_type], going_on),
-        unclean=F.count_if(~F.col("is_clean")),
-    )
-
-    done = F.col("failed_copies") == 0
-    return side_by_side([series.select(INSTRUMENT), stages.read()], INSTRUMENT).select(
-        *INSTRUMENT,
-        F.when(done, "done").otherwise("failed").alias("status"),
-        *(F.when(done, F.col(name)).otherwise(0).alias(name) for name in _REPORTED),
-        F.when(done, F.col("unclean") == 0).alias("healthy"),
-    )
+        fill = partial(filling.fill_gaps, exchange.api, mirror, lake, as_of, ready, lookback_days)
+        counts = {"gaps_detected": F.count("*"), "gaps_filled": F.expr("count_if(rows_filled > 0)")}
+        run.stage("fill", lambda: fill(expected=ready.among).ranges, **counts)
+
+    load_days = lookback_days if recent_only else None
+    load = partial(ingest.ingest, mirror, lake, as_of, ready, load_days)
+    run.stage("load", load, rows_sunk=F.sum("row_count"))
+    check = partial(checks.check_table, lake, TABLE_OF_DATA_TYPE[selection.data_type], ready)
+    run.stage("check", check, unclean=F.count_if(~F.col("is_clean")))
+    return run.report()
 
 
 def _wanted_series(exchange: Exchange, selection: Selection) -> DataFrame:

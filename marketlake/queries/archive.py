@@ -67,7 +67,7 @@ def download_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Download the last 30 days; give each file's outcome, and its digest and markers after."""
     snapshot = Snapshot(spark, folder)
     mirror = snapshot.mirror()
-    bucket = snapshot.table("remote_files")
+    bucket = snapshot.documents("remote_files")
     outcomes = mirroring.download(bucket, mirror, AS_OF, lookback_days=gaps.LOOKBACK_DAYS)
 
     files = mirror.files().select("path", "root")

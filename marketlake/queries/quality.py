@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.markets import EXCHANGE
 from marketlake.operators import anomalies, contracts, gaps, price_bands, silver
 from marketlake.operators.contracts import DataContract, Rule
-from marketlake.operators.inventory import loadable_files
+from marketlake.operators.inventory import in_series, loadable_files
 from marketlake.plans import checks
 from marketlake.queries.snapshot import AS_OF, Snapshot, read_table
 from marketlake.schemas import CANDLE_SERIES, LAKE_SERIES, typed
@@ -98,7 +98,8 @@ def freshness_sla(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per candle series and day, the rows in the mirror's files beside those in the lake."""
     snapshot = Snapshot(spark, folder)
-    in_files = silver.from_files(loadable_files(snapshot.inventory("local_files")), "klines", AS_OF)
+    files = loadable_files(in_series(snapshot.documents("local_files")))
+    in_files = silver.from_files(files, "klines", AS_OF)
     return anomalies.reconcile_counts(in_files, snapshot.table("lake_klines"), CANDLE_SERIES)
 
 

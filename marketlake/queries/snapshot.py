@@ -58,9 +58,9 @@ class Snapshot:
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def documents(self, name: str) -> DataFrame:
-        """A table whose rows are costly to parse, spread over all cores.
+        """A table of files or bodies, each of which is costly to handle, spread over all cores.
 
-        JSON and XML compress so well that Spark's splits, which go by bytes, can be too few.
+        For a table of a few megabytes, Spark's splits, which go by bytes, would be too few.
         """
         rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
         size = Location(self.spark, f"{self.folder}/{name}.parquet").size()
@@ -83,7 +83,7 @@ class Snapshot:
     def mirror(self, selection: Selection = EVERYTHING) -> Mirror:
         """A new mirror folder that holds the snapshot's local files of the selected series."""
         mirror = Mirror(self.spark, scratch_folder(self.spark, "mirror"))
-        mirror.restore(selection.apply(self.inventory("local_files")))
+        mirror.restore(selection.apply(in_series(self.documents("local_files"))))
         return mirror
 
     def feed(self, *channels: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH fixed AS (
     SELECT unnest(range(1, 7)) AS place,
-           unnest(['source', 'symbol', 'date', 'event_type', 'timestamp', 'message']) AS column_name,
+           unnest(['source', 'symbol', 'date', 'event_type', 'timestamp', 'message'])
+               AS column_name,
            unnest([source, symbol, data_date, event_type, event_time::VARCHAR, message]) AS cell
     FROM (SELECT 1) LEFT JOIN lineage_events ON true
 ), extra AS (

@@ -1,5 +1,6 @@
 SELECT trade_type, symbol, {{integer entry ->> 'fundingTime'}} AS funding_time,
-       {{day funding_time * 1000}} AS file_date, coalesce(entry ->> 'symbol', '') AS reported_symbol,
+       {{day funding_time * 1000}} AS file_date,
+       coalesce(entry ->> 'symbol', '') AS reported_symbol,
        coalesce(entry ->> 'fundingRate', '') AS funding_rate,
        coalesce(entry ->> 'markPrice', '') AS mark_price
 FROM {{entries fundingRate}}

@@ -11,7 +11,8 @@ WITH RECURSIVE used AS (
     FROM walk JOIN used USING (listing_id, prefix)
     WHERE used.marker = walk.next_marker AND NOT list_contains(visited, page_id)
 ), ends AS (
-    SELECT * FROM walk QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY listing_id, prefix)
+    SELECT * FROM walk
+    QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY listing_id, prefix)
 )
 SELECT listing_id, prefix, if(NOT is_truncated, 'complete', 'broken') AS status,
        coalesce(len(visited), 0) AS pages_followed, coalesce(entries, 0) AS entry_count,

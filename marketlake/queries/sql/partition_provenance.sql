@@ -1,5 +1,6 @@
 WITH ordered AS (
-    SELECT *, epoch_us(event_time) AS us, row_number() OVER (ORDER BY event_time, event_seq) AS step,
+    SELECT *, epoch_us(event_time) AS us,
+           row_number() OVER (ORDER BY event_time, event_seq) AS step,
            CASE WHEN json_valid(metadata) THEN metadata::JSON END ->> 'row_count' AS stated
     FROM lineage_events
     WHERE data_date <> '' AND event_type IN ('downloaded', 'verified', 'verification_failed',

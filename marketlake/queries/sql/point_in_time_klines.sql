@@ -4,7 +4,8 @@ WITH decisions AS (
         AS decision_ts
 )
 SELECT trade_type, symbol, decision_ts, ts_event, close, ingested_at
-FROM lake_klines JOIN decisions ON ingested_at <= decision_ts AND ts_event + 3600000000 <= decision_ts
+FROM lake_klines JOIN decisions
+    ON ingested_at <= decision_ts AND ts_event + 3600000000 <= decision_ts
 WHERE bar_interval = '1h' AND close IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY trade_type, symbol, decision_ts
                            ORDER BY ts_event DESC, ingested_at DESC, close DESC) = 1

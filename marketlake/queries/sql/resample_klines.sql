@@ -5,7 +5,8 @@ WITH kept AS (
         PARTITION BY trade_type, symbol, bar_interval, ts_event
         ORDER BY ingested_at DESC, open DESC, high DESC, low DESC, close DESC, volume DESC) = 1
 ), targets(bar_interval, target_interval, minutes, bars) AS (
-    VALUES ('1m', '15m', 15, 15), ('5m', '15m', 15, 3), ('15m', '4h', 240, 16), ('1h', '4h', 240, 4),
+    VALUES ('1m', '15m', 15, 15), ('5m', '15m', 15, 3), ('15m', '4h', 240, 16),
+           ('1h', '4h', 240, 4),
            ('1d', '1w', 10080, 7)
 )
 SELECT trade_type, symbol, bar_interval, target_interval,

@@ -1,5 +1,6 @@
 WITH closes AS {{hourly_closes}}, pairs AS (
-    SELECT symbol, {{day ts_event}} AS trade_date, 10000 * (um.close - spot.close) / spot.close AS basis
+    SELECT symbol, {{day ts_event}} AS trade_date,
+           10000 * (um.close - spot.close) / spot.close AS basis
     FROM closes spot JOIN closes um USING (symbol, ts_event)
     WHERE spot.trade_type = 'spot' AND um.trade_type = 'um'
 ), paid AS (

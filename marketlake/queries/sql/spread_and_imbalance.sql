@@ -1,5 +1,6 @@
 WITH quotes AS (
-    SELECT DISTINCT message_id, exchange, trade_type, symbol, {{integer doc ->> 'E'}} * 1000 AS time,
+    SELECT DISTINCT message_id, exchange, trade_type, symbol,
+           {{integer doc ->> 'E'}} * 1000 AS time,
            {{number doc ->> 'b'}} AS bid, {{number doc ->> 'a'}} AS ask,
            {{number doc ->> 'B'}} AS bids, {{number doc ->> 'A'}} AS asks
     FROM {{messages bookTicker}}

@@ -5,7 +5,8 @@ WITH observed AS (
                                ORDER BY response_id DESC, position DESC) = 1
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY trade_type, symbol ORDER BY fetched_at)
-              - row_number() OVER (PARTITION BY trade_type, symbol, status ORDER BY fetched_at) AS run
+              - row_number() OVER (PARTITION BY trade_type, symbol, status ORDER BY fetched_at)
+                  AS run
     FROM observed
 )
 SELECT trade_type, symbol, min(fetched_at) AS valid_from,

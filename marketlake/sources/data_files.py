@@ -105,10 +105,13 @@ def read_rows(
     return lines.selectExpr(*carried, *picks)
 
 
-def _inspect(file: File) -> tuple[int, str | None]:
+def _inspect(file: File, retries: int = 1) -> tuple[int, str | None]:
     try:
         return sum(_count_lines(block) for _, block in _row_blocks(file)), None
     except _DAMAGE as error:
+        if retries and isinstance(error, OSError):
+            # This may be a passing trouble of the store, not damage.
+            return _inspect(file, retries - 1)
         return 0, str(error) or type(error).__name__
 
 
@@ -132,8 +135,13 @@ def _row_blocks(file: File) -> Iterator[tuple[str, bytes]]:
         yield header, block
 
 
+def _require_utf8(block: bytes) -> None:
+    if not block.isascii():
+        block.decode("utf-8", errors="strict")
+
+
 def _text_blocks(file: File) -> Iterator[bytes]:
-    """A CSV, or a ZIP's first CSV member, as valid UTF-8 in blocks of whole lines ending in LF."""
+    """A CSV, or a ZIP's first CSV member, as valid UTF-8 in blocks of whole lines, split by LF."""
     with file.open() as stream:
         if file.path.endswith(".zip"):
             archive = zipfile.ZipFile(stream)
@@ -142,6 +150,5 @@ def _text_blocks(file: File) -> Iterator[bytes]:
                 return
             stream = archive.open(members[0])
         while block := stream.read(CHUNK_BYTES) + stream.readline():
-            if not block.isascii():
-                block.decode()
+            _require_utf8(block)
             yield block.replace(b"\r\n", b"\n") if b"\r" in block else block

@@ -58,8 +58,9 @@ def map_files(
 ) -> DataFrame:
     """Call `read` on every file, and give a row for each tuple of `added` values that it yields.
 
-    The rows keep the file's other columns, except `content`. Files are dealt out over a fixed
-    number of tasks, since the size of a path says nothing about the work behind it.
+    The rows keep the file's other columns, except `content`. Files in a folder are dealt out over a
+    fixed number of tasks, since the size of a path says nothing about the work behind it. Packed
+    files are read where they are, so their bytes are not shuffled.
     """
     kept = files.drop("content").schema
 
@@ -78,8 +79,9 @@ def map_files(
                     output = output.append_column(field, pa.array(values, field.type))
                 yield output
 
-    spread = files.repartition(task_count(files.sparkSession), "path")
-    return spread.mapInArrow(run, StructType([*kept, *from_arrow_schema(added)]))
+    if "content" not in files.columns:
+        files = files.repartition(task_count(files.sparkSession), "path")
+    return files.mapInArrow(run, StructType([*kept, *from_arrow_schema(added)]))
 
 
 def _files_of(batch: pa.RecordBatch, folder_at: Callable[[str], Folder]) -> Iterator[File]:

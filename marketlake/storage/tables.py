@@ -192,6 +192,11 @@ class Table:
         fresh = conform(rows, self.layout.schema).where(in_range)
         self.overwrite(part, part.rows.where(~in_range.eqNullSafe(True)).unionByName(fresh))
 
+    def consolidate(self, partitions: Collection[str] | None = None) -> None:
+        """Rewrite partitions that many appends have left in small files."""
+        part = self.slice(partitions)
+        self.overwrite(part, part.rows)
+
     def recover(self) -> None:
         """Finish any overwrite that an earlier run staged completely but did not publish."""
         pending = self.location / "_pending"

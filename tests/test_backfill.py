@@ -11,6 +11,7 @@ from tests.builders import (
     candle,
     candle_files,
     candle_path,
+    csv_text,
     listing,
     ms,
     packed,
@@ -18,6 +19,8 @@ from tests.builders import (
     responses,
     stock,
     us,
+    with_sidecar,
+    zipped,
 )
 from tests.comparing import rows_of
 
@@ -46,6 +49,20 @@ def test_a_restart_ends_in_the_same_table(spark, mirror, lake, monkeypatch):
     assert rows_of(lake.table("venues").read(), "symbol_count") == [(0,), (0,), (1,)]
 
 
+def test_funding_comes_from_monthly_files_and_daily_backfills(spark, mirror, lake):
+    december = zipped(csv_text((ms(1) - 1, 8, "0.1")))
+    events = [{"fundingTime": time, "fundingRate": "0.2"} for time in (ms(1) - 1, ms(1))]
+    call = {"endpoint": "fundingRate", "trade_type": "um", "symbol": "A", "body": events}
+    files = with_sidecar("data/futures/um/monthly/fundingRate/A/A-2023-12.zip", december)
+    api = RecordedApi(responses(spark, [call]))
+    exchange = backfill.Exchange(pages(spark, []), packed(spark, files), api)
+    funding = Selection(data_type="fundingRate")
+    result = backfill.backfill(exchange, mirror, lake, NOW, funding, recent_only=True)
+    assert rows_of(result) == [("um", "A", "done", 2, 0, 1, 1, 2, True)]
+    stored = rows_of(lake.table("funding").read(), "funding_rate", "source")
+    assert stored == [(0.1, "archive"), (0.2, "api_filled")]
+
+
 def test_named_symbols_override_discovery_and_the_limit(spark):
     listed = pages(spark, [{"body": listing(prefixes=["x/CUSDT/", "x/BUSDT/", "x/A/"])}])
     discovered = backfill.choose_symbols(listed, backfill.HOURLY_CANDLES, max_symbols=1)
@@ -104,6 +121,12 @@ def test_the_daily_command_runs_from_listing_to_sql(shell):
     assert shell("check-lake {lake}")[0] == 0
 
 
+def test_an_impossible_selection_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main("load --type klines --mirror m --lake l".split())
+    assert "klines needs an interval" in capsys.readouterr().err
+
+
 def test_the_single_commands_work_together(shell):
     expectations = {
         "list-symbols {series} {bucket} --quotes usdt": (0, 2),

@@ -44,6 +44,15 @@ def test_a_partition_can_lose_all_its_rows(spark, lake):
     assert [row[1] for row in stored(table)] == [us(1, 6), us(3, 1), us(3, 6)]
 
 
+def test_consolidating_leaves_one_file_with_the_same_rows(spark, lake):
+    table = lake.table("klines")
+    for hour in range(2):
+        table.append(klines(spark, [{"ts_event": us(1, hour)}]))
+    before = stored(table)
+    table.consolidate(["2024-01-01"])
+    assert (stored(table), len(table.read().inputFiles())) == (before, 1)
+
+
 def test_rows_cannot_wipe_a_partition_that_was_not_read(spark, lake):
     table = lake.table("klines")
     table.append(klines(spark, [{"ts_event": us(1)}, {"ts_event": us(2)}]))
