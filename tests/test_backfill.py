@@ -59,8 +59,8 @@ def test_funding_comes_from_monthly_files_and_daily_backfills(spark, mirror, lak
     funding = Selection(data_type="fundingRate")
     result = backfill.backfill(exchange, mirror, lake, NOW, funding, recent_only=True)
     assert rows_of(result) == [("um", "A", "done", 2, 0, 1, 1, 2, True)]
-    stored = rows_of(lake.table("funding").read(), "funding_rate", "source")
-    assert stored == [(0.1, "archive"), (0.2, "api_filled")]
+    stored = rows_of(lake.table("funding").read(), "source", "funding_rate")
+    assert dict(stored) == {"archive": 0.1, "api_filled": 0.2}
 
 
 def test_named_symbols_override_discovery_and_the_limit(spark):
