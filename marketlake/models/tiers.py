@@ -1,5 +1,7 @@
 """Grouping symbols into tiers by how volatile and how busy they are."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,14 +9,16 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.statistics import deviation
 from marketlake.schemas import INSTRUMENT
-from marketlake.session import checkpoint, counted
+from marketlake.session import checkpoint, counted, together
 
 FEATURES = ["log_range", "log_trades"]
 MIN_DAYS = 5
 
 # K-means draws its seeds per partition, so a fixed layout makes it independent of the input's.
 _PARTITIONS = 8
-_SEEDS = range(10)
+
+# It can also settle badly, so the best of several starts is kept.
+_SEEDS = range(3)
 
 
 def profiles(klines: DataFrame) -> DataFrame:
@@ -50,10 +54,9 @@ def cluster_symbols(klines: DataFrame, tiers: int = 3) -> DataFrame:
         for name in FEATURES
     )
     points = symbols.withColumn("features", array_to_vector(F.array(*scaled)))
-    for seed in _SEEDS:
-        model = KMeans(k=tiers, seed=seed, maxIter=200, tol=1e-6).fit(points)
-        if all(model.summary.clusterSizes) or model.summary.trainingCost < 1e-12:
-            break
+    starts = (KMeans(k=tiers, seed=seed, initSteps=4, maxIter=200, tol=1e-6) for seed in _SEEDS)
+    models = together(klines.sparkSession, *(partial(start.fit, points) for start in starts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     activity = [centre[-1] for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     cluster = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

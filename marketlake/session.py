@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_MOST_TASKS_PER_CORE = 4
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -89,6 +91,12 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost Spark cannot tell from the size of its rows."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks to use for work whose cost Spark cannot tell from the size of its rows.
+
+    It follows the shuffle partitions, from one task per core up to a few. A cluster that grows on
+    demand has no upper limit, since it is waiting tasks that make it grow.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return wanted if grows else min(wanted, _MOST_TASKS_PER_CORE * cores)
