@@ -1,5 +1,7 @@
 from datetime import timedelta
 
+import pytest
+
 from marketlake import schemas
 from marketlake.functions.epochs import millis
 from marketlake.operators import metadata, routes, symbols
@@ -114,11 +116,21 @@ def test_a_refresh_replaces_only_its_own_markets(spark, lake):
     assert stored == [("spot", "CCUSDT", "archive"), ("um", "AAUSDT", "api")]
 
 
-def test_routes_follow_long_chains(spark, monkeypatch):
-    monkeypatch.setattr(routes, "_LEVELS_PER_FOLD", 2)
-    chain = ["USDT", "A", "B", "C", "D", "E"]
-    pairs = [*zip(chain, chain[1:]), ("X", "Y")]
+@pytest.mark.parametrize("few_links", [0, 100])
+def test_routes_follow_long_chains_and_break_ties_by_name(spark, monkeypatch, few_links):
+    monkeypatch.setattr(routes, "LEVELS_BETWEEN_COUNTS", 2)
+    monkeypatch.setattr(routes, "FEW_LINKS", few_links)
+    pairs = [("A", "USDT"), *"AB DB CB BC ED EC EF XY".split()]
     rows = [{"symbol": b + q, "base_asset": b, "quote_asset": q} for b, q in pairs]
     found = routes.conversion_routes(frame(spark, schemas.SYMBOLS, rows, trade_type="spot"))
-    expected = {asset: hops for hops, asset in enumerate(chain)} | {"X": None, "Y": None}
-    assert dict(rows_of(found, "asset", "hops")) == expected
+    assert rows_of(found) == [
+        ("A", 1, "USDT", "AUSDT"),
+        ("B", 2, "A", "AB"),
+        ("C", 3, "B", "BC"),
+        ("D", 3, "B", "DB"),
+        ("E", 4, "C", "EC"),
+        ("F", 5, "E", "EF"),
+        ("USDT", 0, None, None),
+        ("X", None, None, None),
+        ("Y", None, None, None),
+    ]
