@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import or_zero
 from marketlake.functions.epochs import micros
-from marketlake.operators.ordering import over_nearby
+from marketlake.operators.ordering import number_rows, over_nearby
 from marketlake.operators.trades import latest_versions
 from marketlake.schemas import TRADE_SERIES
 from marketlake.session import checkpoint
 
-_OFFSETS = (-3, -2, -1, 1, 2, 3)
-
-# Blocks of ids are handled apart. Each sees this many ids of its neighbours, which is enough to
-# surround its outer trades unless the data has a hole there.
-_IDS_PER_BLOCK = 1 << 15
-_MARGIN = 64
+_REACH = 3
+_OFFSETS = [offset for offset in range(-_REACH, _REACH + 1) if offset]
+_TRADES_PER_BLOCK = 1 << 15
 
 
 def price_patterns(trades: DataFrame) -> DataFrame:
-    """Each trade with its `known_side`, its `pattern`, and its `lean`: ups less downs."""
+    """Each trade with its `known_side`, its `pattern`, and its `lean`: ups less downs.
+
+    Neighbours go by their place in the series, however far apart their ids are. One that does not
+    exist counts as level with the trade.
+    """
     price, side = F.col("price"), F.col("side")
     known_side = F.when(side.isin("buy", "sell"), side).alias("known_side")
     kept = latest_versions(trades).select(*TRADE_SERIES, "trade_id", "ts_event", price, known_side)
@@ -36,11 +37,12 @@ def price_patterns(trades: DataFrame) -> DataFrame:
     def prices(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(price, offset).over(window) for name, offset in zip(names, _OFFSETS)}
 
-    surrounded = over_nearby(
-        kept, TRADE_SERIES, "trade_id", prices, block=_IDS_PER_BLOCK, before=_MARGIN, after=_MARGIN
-    )
+    numbered = number_rows(checkpoint(kept), TRADE_SERIES, ["trade_id"])
+    reach = {"block": _TRADES_PER_BLOCK, "before": _REACH, "after": _REACH}
+    surrounded = over_nearby(numbered, TRADE_SERIES, "position", prices, **reach).drop("position")
     middle = (F.least(price, *names) + F.greatest(price, *names)) / 2
-    signs = [F.signum(price - other).cast("int") for other in [*map(F.col, names), middle]]
+    others = [*map(F.col, names), middle]
+    signs = [or_zero(F.signum(price - other).cast("int")) for other in others]
     pattern = sum(sign * 3**place for place, sign in enumerate(signs))
     return surrounded.withColumns({"pattern": pattern, "lean": sum(signs)}).drop("price", *names)
 

@@ -1,43 +1,30 @@
 """Following each bucket listing from page to page, to prove that it is complete.
 
-A listing's pages form a linked list. Short listings, which are nearly all, are walked inside one
-row each. Longer ones are followed by pointer doubling, which needs a number of joins that grows
-only with the logarithm of their length.
+A listing's pages form a linked list. It is followed by pointer doubling, which needs a number of
+joins that grows only with the logarithm of its length.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import evaluated_once, or_zero
-from marketlake.operators.joins import attach
+from marketlake.functions.columns import or_zero
 from marketlake.operators.ordering import first_per_key, greatest_first
-from marketlake.session import checkpoint, checkpoint_and_count, counted
+from marketlake.session import checkpoint, counted
 from marketlake.sources.listings import decode_pages
 
 LISTING = ["listing_id", "prefix"]
-SHORT_LISTING_PAGES = 1_000
 
 # Pages are addressed by their marker behind a '/', which leaves '' free for the first page.
 _START = ""
 
 
-def follow_listings(pages: DataFrame, short_listing_pages: int = SHORT_LISTING_PAGES) -> DataFrame:
+def follow_listings(pages: DataFrame) -> DataFrame:
     """One row per listing: whether its walk is 'complete' or 'broken', and how far it got.
 
     Of several good pages for one marker the last counts. A walk breaks where the next page is
     missing or was visited before; `resume_marker` is where a retry should go on.
     """
-    links = checkpoint(_links(pages))
-    sizes = links.groupBy(LISTING).count()
-    long_ones = checkpoint_and_count(sizes.where(F.col("count") > short_listing_pages))
-    if long_ones.count:
-        sized = attach(links, long_ones, LISTING, "left")
-        is_short = F.col("count").isNull()
-        short, long = sized.where(is_short).drop("count"), sized.where(~is_short).drop("count")
-        stepped = _walk_in_place(short).unionByName(_walk_by_doubling(long))
-    else:
-        stepped = _walk_in_place(links)
-
+    stepped = _walk(checkpoint(_links(pages)))
     visited = F.col("step").isNotNull()
     walks = stepped.groupBy(LISTING).agg(
         F.count("step").alias("pages_followed"),
@@ -72,33 +59,8 @@ def _links(pages: DataFrame) -> DataFrame:
     return best.withColumn("address", F.when(F.col("is_good"), address)).drop("marker", "page_id")
 
 
-def _walk_in_place(links: DataFrame) -> DataFrame:
-    """Add each page's `step` in its walk, null if it is never reached, one listing per row."""
-    details = [name for name in links.columns if name not in LISTING]
-    addresses, successors = F.col("addresses"), F.col("successors")
-
-    def place_of(address: Column) -> Column:
-        return or_zero(F.array_position(addresses, address)).cast("int")
-
-    def one_further(route: Column, _: Column) -> Column:
-        return F.array_append(route, F.get(successors, F.element_at(route, -1) - 1))
-
-    # A walk is over after as many steps as there are pages. One that loops only repeats itself.
-    route = F.aggregate(addresses, F.array(place_of(F.lit(_START))), one_further)
-    step = F.array_position("route", F.col("place") + 1)
-    return (
-        links.groupBy(LISTING)
-        .agg(F.collect_list(F.struct(*details)).alias("pages"))
-        .withColumn("addresses", F.col("pages.address"))
-        .withColumn("successors", evaluated_once(F.transform("pages.next", place_of)))
-        .withColumn("route", route)
-        .select(*LISTING, "route", F.posexplode("pages").alias("place", "page"))
-        .select(*LISTING, "page.*", F.when(step > 0, step - 1).alias("step"))
-    )
-
-
-def _walk_by_doubling(links: DataFrame) -> DataFrame:
-    """The same as `_walk_in_place`, for listings of any length.
+def _walk(links: DataFrame) -> DataFrame:
+    """Add each page's `step` in its walk, null if it is never reached.
 
     Each page knows the page `stride` steps ahead. In every pass the reached pages hand their step
     on to that page and the stride doubles, until a pass reaches fewer pages than it could.

@@ -1,10 +1,9 @@
 """Iterated outlier clipping: the price band of each series once its gross errors are out.
 
 Clipping only ever narrows a series to an interval, so its state is two bounds. One Spark pass sums
-up the closes inside each series' bounds in a limited number of cells: single values for a small
-series, histogram bins for a large one. Clipping then goes on over the cells for as long as the
-cuts fall between them. A cut through a cell sends that series into another pass with its new
-bounds, so the result is exact and no large series is ever held in one task.
+up the closes inside each series' bounds in the cells of a histogram. Clipping then goes on over the
+cells for as long as the cuts fall between their values. A cut through a cell sends that series into
+another pass with its new bounds, so the result is exact and no series is ever held in one task.
 """
 
 from functools import reduce
@@ -83,8 +82,7 @@ def clipped_bands(
 
 def _cells(closes: DataFrame, cells_per_series: int) -> DataFrame:
     close, low, high = F.col("close"), F.col("low"), F.col("high")
-    histogram_bin = F.floor(F.try_divide(close - low, high - low) * cells_per_series)
-    cell = F.when(F.col("kept_count") <= cells_per_series, close).otherwise(histogram_bin)
+    cell = F.floor(F.try_divide(close - low, high - low) * cells_per_series)
     summaries = (F.count, F.avg, F.var_pop, F.min, F.max)
     return (
         closes.groupBy(cell, *_CARRIED)

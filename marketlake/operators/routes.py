@@ -1,28 +1,18 @@
 """The shortest chain of spot pairs from each asset to a common one.
 
-This is a breadth-first search with one Spark pass per level. Nearly all assets are reached within a
-few levels. What remains after that is thin chains, on which a pass per level would be all overhead,
-so the remaining links are counted now and then, and finished in one step once they are few.
+This is a breadth-first search with one Spark pass per level.
 """
 
-from collections import defaultdict
 from itertools import count
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketlake.operators.joins import attach, without_keys
+from marketlake.operators.joins import attach
 from marketlake.session import Bounded, checkpoint, checkpoint_and_count
 
-LEVELS_BETWEEN_COUNTS = 8
-FEW_LINKS = 100_000
-
-_ROUTE = pa.schema(
-    {"asset": pa.string(), "hops": pa.int64(), "next_asset": pa.string(), "via_symbol": pa.string()}
-)
+# The levels found so far are merged this often, so that their union stays a short plan.
+LEVELS_PER_CHECKPOINT = 16
 
 
 def conversion_routes(catalog: DataFrame, target: str = "USDT") -> DataFrame:
@@ -43,26 +33,17 @@ def conversion_routes(catalog: DataFrame, target: str = "USDT") -> DataFrame:
         if not frontier.count:
             break
         found = found.unionByName(frontier.rows)
-        if hops % LEVELS_BETWEEN_COUNTS == 0:
+        if hops % LEVELS_PER_CHECKPOINT == 0:
             found = checkpoint(found)
-            links, remaining = checkpoint_and_count(without_keys(links, found, ["asset"]))
-            if remaining <= FEW_LINKS:
-                found = found.unionByName(_finish(links, frontier))
-                break
     return assets.join(found, "asset", "left")
 
 
-def _towards(links: DataFrame, frontier: Bounded, how: str) -> DataFrame:
-    """The links, with the `hops` of their `next_asset` if that is on the frontier."""
-    ends = frontier.rows.selectExpr("asset AS next_asset", "hops")
-    return attach(links, Bounded(ends, frontier.count), ["next_asset"], how)
-
-
 def _next_level(links: DataFrame, frontier: Bounded, previous: Bounded, hops: int) -> Bounded:
     # Links go both ways, so a neighbour that was reached before is at most one level back.
     known = frontier.rows.union(previous.rows).select("asset")
+    ends = Bounded(frontier.rows.selectExpr("asset AS next_asset"), frontier.count)
     return checkpoint_and_count(
-        _towards(links, frontier, "inner")
+        attach(links, ends, ["next_asset"])
         .select("asset", F.struct("next_asset", "via_symbol").alias("route"))
         .unionByName(known, allowMissingColumns=True)
         .groupBy("asset")
@@ -72,24 +53,6 @@ def _next_level(links: DataFrame, frontier: Bounded, previous: Bounded, hops: in
     )
 
 
-def _finish(few_links: DataFrame, frontier: Bounded) -> DataFrame:
-    def search(table: pa.Table) -> pa.Table:
-        links, leading_to, routes = table.to_pylist(), defaultdict(list), {}
-        for link in links:
-            leading_to[link["next_asset"]].append(link)
-        level = [link for link in links if link["hops"] is not None]
-        while level:
-            in_order, level = sorted(level, key=itemgetter("next_asset", "via_symbol")), []
-            for link in in_order:
-                if (asset := link["asset"]) not in routes:
-                    routes[asset] = {**link, "hops": link["hops"] + 1}
-                    level += ({**onward, "hops": link["hops"] + 1} for onward in leading_to[asset])
-        return pa.Table.from_pylist(list(routes.values()), _ROUTE)
-
-    as_one = _towards(few_links, frontier, "left").groupBy()
-    return as_one.applyInArrow(search, from_arrow_schema(_ROUTE))
-
-
 def _links(catalog: DataFrame) -> DataFrame:
     """Both directions of every spot pair of two different assets."""
     base, quote = F.col("base_asset"), F.col("quote_asset")

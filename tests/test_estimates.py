@@ -79,6 +79,11 @@ def test_sides_are_inferred_without_seeing_them(spark, folder):
     blind = trade_side.infer_sides(hidden.drop("is_buyer_maker"), SIDES_KNOWN_UNTIL)
     assert rows_of(blind.drop("known_side")) == rows_of(inferred.drop("known_side"))
 
+    spaced = {"trade_id": F.col("trade_id") * 10_000}
+    sparse = read_table(spark, folder, "lake_trades").withColumns(spaced)
+    from_sparse = trade_side.infer_sides(sparse, SIDES_KNOWN_UNTIL)
+    assert rows_of(from_sparse) == rows_of(inferred.withColumns(spaced))
+
 
 def test_symbols_lie_nearest_to_their_own_tier_whatever_the_input_layout(spark, folder):
     clustered = rows_of(analytics.cluster_symbols(spark, folder))

@@ -1,5 +1,3 @@
-import pytest
-
 from marketlake.markets import Selection
 from marketlake.operators import listings
 from marketlake.operators.listing_walks import follow_listings
@@ -61,8 +59,7 @@ def test_a_failed_folder_does_not_hide_the_others(spark):
     assert rows_of(sidecars, "relative_path") == [("A/a.zip.CHECKSUM",)]
 
 
-@pytest.mark.parametrize("short_listing_pages", [0, 4, 1000])
-def test_walks_end_alike_in_place_and_by_doubling(spark, short_listing_pages):
+def test_a_walk_breaks_at_a_lost_or_revisited_page(spark):
     chain = [None, *(f"m{number}" for number in range(1, 12))]
     links = {
         1: list(zip(chain, [*chain[1:], None])),
@@ -76,7 +73,7 @@ def test_walks_end_alike_in_place_and_by_doubling(spark, short_listing_pages):
         for at, to in steps
     ]
     recorded = pages(spark, [*rows, {"listing_id": 5, "status": 503}])
-    walks = follow_listings(recorded, short_listing_pages).drop("prefix")
+    walks = follow_listings(recorded).drop("prefix")
     assert sorted(map(tuple, walks.collect())) == [
         (1, "complete", 12, 12, 0, None),
         (2, "broken", 4, 4, 1, "a"),

@@ -1,7 +1,5 @@
 from datetime import timedelta
 
-import pytest
-
 from marketlake import schemas
 from marketlake.functions.epochs import millis
 from marketlake.operators import metadata, routes, symbols
@@ -116,10 +114,8 @@ def test_a_refresh_replaces_only_its_own_markets(spark, lake):
     assert stored == [("spot", "CCUSDT", "archive"), ("um", "AAUSDT", "api")]
 
 
-@pytest.mark.parametrize("few_links", [0, 100])
-def test_routes_follow_long_chains_and_break_ties_by_name(spark, monkeypatch, few_links):
-    monkeypatch.setattr(routes, "LEVELS_BETWEEN_COUNTS", 2)
-    monkeypatch.setattr(routes, "FEW_LINKS", few_links)
+def test_routes_follow_long_chains_and_break_ties_by_name(spark, monkeypatch):
+    monkeypatch.setattr(routes, "LEVELS_PER_CHECKPOINT", 2)
     pairs = [("A", "USDT"), *"AB DB CB BC ED EC EF XY".split()]
     rows = [{"symbol": b + q, "base_asset": b, "quote_asset": q} for b, q in pairs]
     found = routes.conversion_routes(frame(spark, schemas.SYMBOLS, rows, trade_type="spot"))
