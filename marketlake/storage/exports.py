@@ -1,11 +1,5 @@
 """Exports for other tools: candle files per symbol and date, and the lineage log as text."""
 
-from collections.abc import Iterator, Sequence
-from functools import cache
-from itertools import chain
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,24 +7,22 @@ from marketlake.functions import payloads
 from marketlake.functions.columns import evaluated_once, or_blank
 from marketlake.functions.epochs import day_of, iso_instant
 from marketlake.markets import require_one_of
-from marketlake.schemas import KLINES, conform, ddl, typed
-from marketlake.session import checkpoint, task_count
-from marketlake.sources.files import write_files
-from marketlake.sources.folders import Folder
+from marketlake.schemas import KLINES, conform, ddl, empty, typed
+from marketlake.session import checkpoint, setting, task_count
 from marketlake.storage.locations import Location
 
 LINEAGE_FORMATS = ("csv", "jsonl", "json")
 LINEAGE_COLUMNS = ["source", "symbol", "date", "event_type", "timestamp", "message"]
 
-# Spreadsheets stop at this width, and a log with more distinct keys belongs in JSON.
-MAX_CSV_COLUMNS = 16_384
-EVENTS_PER_JSON_FILE = 100_000
-
-_PARQUET_OPTIONS = {"compression": "zstd", "store_schema": False}
-_ROWS_PER_BATCH = 10_000
-
-# `monotonically_increasing_id` counts each partition's rows from a multiple of this.
-_IDS_PER_PARTITION = 1 << 33
+_CANDLE_FOLDERS = ["symbol", "interval", "date"]
+_LONGEST_SYMBOL = 80
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def candle_period() -> Column:
@@ -39,63 +31,47 @@ def candle_period() -> Column:
     return F.when(F.col("bar_interval") == "1d", F.left(day, F.lit(7))).otherwise(day)
 
 
-def export_candle_files(klines: DataFrame, folder: str) -> DataFrame:
+def export_candle_files(klines: DataFrame, folder: str) -> None:
     """Write one sorted zstd Parquet file per `symbol=`, `interval=` and `date=` folder.
 
-    Such a layout has millions of folders, which Spark's committer would move into place one by one.
-    Here each task replaces its own files under a fixed name, so exporting again adds none. The
-    files keep all columns. Returns the `path`, `size` and `root` of each.
+    Exporting again replaces the files of the same folders, and adds none. A symbol that is not
+    ASCII or is very long cannot name a folder on every store, and gets its SHA-256 there. Each file
+    therefore also holds the symbol itself, as `symbol_name`.
     """
-
-    def write(target: Folder, path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        first = next(batches)
-        with target.create(path) as stream:
-            with pq.ParquetWriter(stream, first.schema, **_PARQUET_OPTIONS) as writer:
-                for batch in chain([first], batches):
-                    writer.write_batch(batch)
-            size = stream.tell()
-        yield path, size
-
-    path = F.format_string(
-        "symbol=%s/interval=%s/date=%s/candles.parquet",
-        F.url_encode("symbol"),
-        F.url_encode("bar_interval"),
-        candle_period(),
+    is_portable = F.col("symbol").rlike(rf"^\p{{ASCII}}{{0,{_LONGEST_SYMBOL}}}\z")
+    folders = {
+        "symbol_name": F.col("symbol"),
+        "symbol": F.when(is_portable, F.col("symbol")).otherwise(F.sha2("symbol", 256)),
+        "interval": F.col("bar_interval"),
+        "date": candle_period(),
+    }
+    (
+        conform(klines, KLINES)
+        .where(F.col("ts_event").isNotNull())
+        .withColumns(folders)
+        .repartition(task_count(klines.sparkSession), *_CANDLE_FOLDERS)
+        .sortWithinPartitions(*_CANDLE_FOLDERS, "ts_event", "trade_type", "ingested_at")
+        .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        .parquet(folder, "overwrite", _CANDLE_FOLDERS, "zstd")
     )
-    rows = conform(klines, KLINES).where(F.col("ts_event").isNotNull()).withColumn("path", path)
-    root = Location(klines.sparkSession, folder).uri
-    written = write_files(rows, root, ["ts_event", "trade_type", "ingested_at"], write)
-    return checkpoint(written.withColumn("root", F.lit(root)))
-
-
-def read_candle_files(exported: DataFrame, columns: Sequence[str] = tuple(KLINES)) -> DataFrame:
-    """Read back the files that `export_candle_files` listed, without walking their folders.
-
-    Spark's own reader can open the export as well, with `recursiveFileLookup`.
-    """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder_at, pieces, rows = cache(Folder), [], 0
-        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with folder_at(file["root"]).open(file["path"]) as stream:
-                parquet = pq.ParquetFile(stream)
-                for piece in parquet.iter_batches(columns=columns, use_threads=False):
-                    pieces.append(piece)
-                    if (rows := rows + len(piece)) >= _ROWS_PER_BATCH:
-                        yield pa.concat_batches(pieces)
-                        pieces, rows = [], 0
-        if pieces:
-            yield pa.concat_batches(pieces)
 
-    spread = exported.repartition(task_count(exported.sparkSession), "path")
-    return spread.mapInArrow(read, ddl({name: KLINES[name] for name in columns}))
+def read_candle_files(spark: SparkSession, folder: str) -> DataFrame:
+    """An export's candles, with the `interval` and `date` of their folders, all names as text."""
+    schema = {**KLINES, **typed("string", *_CANDLE_FOLDERS)}
+    if not Location(spark, folder).exists():
+        return empty(spark, schema)
+    rows = spark.read.schema(ddl({**schema, "symbol_name": "string"})).parquet(folder)
+    names = {"symbol": F.col("symbol_name"), "interval": or_blank("interval")}
+    return rows.withColumns(names).select(*schema)
 
 
 def export_lineage(events: DataFrame, folder: str, file_format: str) -> list[str]:
     """Write events into a new folder, and return the names of the export's columns.
 
-    'jsonl' has one event per line and 'json' one array per file, both with `metadata` as a nested
-    object. 'csv' has a column for each metadata key instead.
+    'jsonl' has one event per line, with `metadata` as a nested object. 'json' has those objects in
+    one array, by `event_seq`; its part files are joined in the order of their names. 'csv' has a
+    header in each file, and a column for each metadata key.
     """
     require_one_of("format", file_format, LINEAGE_FORMATS)
     document = payloads.parse_document("metadata", numbers_as_text=False)
@@ -118,12 +94,7 @@ def export_lineage(events: DataFrame, folder: str, file_format: str) -> list[str
     if file_format == "jsonl":
         records.select(line).write.text(folder)
     else:
-        file_count = events.count() // EVENTS_PER_JSON_FILE + 1
-        in_order = F.sort_array(F.collect_list(F.struct("event_seq", line.alias("line"))))
-        arrays = records.groupBy(F.pmod(F.xxhash64("event_seq"), file_count)).agg(
-            F.concat(F.lit("["), F.array_join(in_order["line"], ",\n"), F.lit("]")).alias("array")
-        )
-        arrays.select("array").write.option("maxRecordsPerFile", 1).text(folder)
+        _write_array(records.select("event_seq", line.alias("line")), folder)
     return [*LINEAGE_COLUMNS, "metadata"]
 
 
@@ -131,33 +102,27 @@ def read_lineage_csv(spark: SparkSession, folder: str, width: int) -> DataFrame:
     """Read a CSV export back as columns c1, c2 and so on; its own names may differ only by case."""
     schema = typed("string", *(f"c{place}" for place in range(1, width + 1)))
     reader = spark.read.schema(ddl(schema))
-    return reader.csv(folder, header=True, multiLine=True, escape='"', lineSep="\n")
+    return reader.options(**_CSV_DIALECT, multiLine=True, maxColumns=width + 1).csv(folder)
+
+
+def _write_array(objects: DataFrame, folder: str) -> None:
+    """Write the `line`s as sorted ranges of text, between brackets and with commas among them."""
+    place = F.struct("event_seq", F.monotonically_increasing_id().alias("number"))
+    objects = checkpoint(objects.select(place.alias("place"), "line"))
+    (first,) = objects.agg(F.min("place")["number"]).first()
+    comma = F.when(F.col("place.number") != first, ",")
+    body = objects.select(F.lit(1).alias("section"), "place", F.concat_ws("", comma, "line"))
+    brackets = "0, NULL, '[]'" if first is None else "0, NULL, '[', 2, NULL, ']'"
+    frame = objects.sparkSession.sql(f"SELECT stack({1 if first is None else 2}, {brackets})")
+    body.union(frame).orderBy("section", "place").drop("section", "place").write.text(folder)
 
 
 def _write_csv(records: DataFrame, folder: str) -> list[str]:
-    """Spark's CSV writer refuses names that differ only by case, so the lines go out as text."""
     found = records.select(F.explode(F.map_keys("values")).alias("key")).distinct()
-    extra = found.where(~F.col("key").isin(LINEAGE_COLUMNS)).orderBy("key")
-    keys = [row.key for row in extra.take(MAX_CSV_COLUMNS)]
+    keys = sorted(row.key for row in found.where(~F.col("key").isin(LINEAGE_COLUMNS)).collect())
     names = [*LINEAGE_COLUMNS, *keys]
-    if len(names) > MAX_CSV_COLUMNS:
-        raise ValueError(f"a CSV cannot have more than {MAX_CSV_COLUMNS} columns; use jsonl")
-
-    header = _csv_line(F.lit(names))
-    extra_cells = F.transform(F.lit(keys).cast("array<string>"), lambda key: F.col("values")[key])
-    line = _csv_line(F.concat(F.array(*LINEAGE_COLUMNS), extra_cells))
-    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    if keys or not records.isEmpty():
-        lines = records.select(F.concat_ws("\n", F.when(opens_file, header), line))
-    else:
-        lines = records.sparkSession.range(1, numPartitions=1).select(header)
-    lines.write.option("maxRecordsPerFile", 0).text(folder)
+    cells = records.select(*LINEAGE_COLUMNS, *(F.col("values")[key] for key in keys))
+    # Keys may differ only by case.
+    with setting(records.sparkSession, "spark.sql.caseSensitive", "true"):
+        cells.toDF(*names).write.options(**_CSV_DIALECT, quoteAll=True).csv(folder)
     return names
-
-
-def _csv_line(cells: Column) -> Column:
-    def quoted(cell: Column) -> Column:
-        in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), in_quotes).otherwise(or_blank(cell))
-
-    return F.array_join(F.transform(cells, quoted), ",")

@@ -3,9 +3,11 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import lineage
+from marketlake.session import setting
 from marketlake.storage import exports
 from tests.builders import EARLIER, NOW, frame
 from tests.comparing import rows_of
@@ -55,11 +57,25 @@ def test_every_csv_file_has_the_header_and_keeps_awkward_text(events, tmp_path):
     assert (first["message"], first["Size"], first["source"]) == (AWKWARD, "[]", "exch_spot")
 
 
+def joined(folder):
+    return "".join(file.read_text() for file in sorted(folder.glob("part-*")))
+
+
+def test_a_json_array_is_one_ordered_array_however_many_files_hold_it(spark, events, tmp_path):
+    many = events.crossJoin(spark.range(50)).withColumn("event_seq", -F.col("id"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        exports.export_lineage(many.withColumn("message", F.col("id")), str(tmp_path / "a"), "json")
+    assert len(list(tmp_path.glob("a/part-*"))) > 1
+    messages = [event["message"] for event in json.loads(joined(tmp_path / "a"))]
+    assert messages == sorted([*range(50)] * 3, reverse=True)
+    exports.export_lineage(events.limit(0), str(tmp_path / "none"), "json")
+    assert joined(tmp_path / "none") == "[]\n"
+
+
 def test_both_json_formats_nest_the_metadata(events, tmp_path):
     for file_format in ("json", "jsonl"):
         exports.export_lineage(events, str(tmp_path / file_format), file_format)
-    (array,) = [json.loads(file.read_text()) for file in tmp_path.glob("json/part-*")]
-    lines = "".join(file.read_text() for file in tmp_path.glob("jsonl/part-*")).splitlines()
+    array, lines = json.loads(joined(tmp_path / "json")), joined(tmp_path / "jsonl").splitlines()
     assert sorted(map(json.loads, lines), key=str) == sorted(array, key=str)
     nested = [{"size": 1, "Size": [], "source": "x"}, {"hash": None}, {}]
     assert [event["metadata"] for event in array] == nested
