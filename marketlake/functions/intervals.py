@@ -7,7 +7,8 @@ from marketlake.functions.columns import ColumnOrName, as_column, lookup
 from marketlake.functions.epochs import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 
 # The API calls a month 1M and the archive calls it 1mo. Its nominal length is 30 days.
-MONTH_INTERVALS = ("1M", "1mo")
+API_MONTH = "1M"
+MONTH_INTERVALS = (API_MONTH, "1mo")
 FIXED_INTERVALS = tuple("1s 1m 3m 5m 15m 30m 1h 2h 4h 6h 8h 12h 1d 3d 1w".split())
 
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY, "w": 7 * DAY}

@@ -13,6 +13,7 @@ from marketlake.functions.epochs import HOUR, day_of, floor_div, micros, utc_dat
 from marketlake.functions.statistics import deviation
 from marketlake.operators.joins import attach
 from marketlake.schemas import CANDLE_SERIES, INSTRUMENT, OHLC, OHLCV
+from marketlake.session import checkpoint_and_count
 
 OUTLIER_DEVIATIONS = 3.0
 
@@ -22,14 +23,19 @@ def price_outliers(
 ) -> DataFrame:
     """Time, close and `z_score` of the rows over `limit` deviations from their series' mean."""
     closes = klines.select(*keys, "ts_event", "close").where(F.col("close").isNotNull())
-    spread = closes.groupBy(*keys).agg(
-        F.avg("close").alias("_mean"), deviation("close").alias("_sd")
-    )
-    z_score = F.try_divide(F.col("close") - F.col("_mean"), "_sd")
-    scored = attach(closes, spread, keys).withColumn("z_score", z_score)
+    spread = closes.groupBy(*keys).agg(*_spread())
+    scored = attach(closes, spread, keys).withColumn("z_score", _z_score())
     return scored.where(F.abs("z_score") > limit).drop("_mean", "_sd")
 
 
+def _spread() -> list[Column]:
+    return [F.avg("close").alias("_mean"), deviation("close").alias("_sd")]
+
+
+def _z_score() -> Column:
+    return F.try_divide(F.col("close") - F.col("_mean"), "_sd")
+
+
 def anomaly_report(
     rows: DataFrame, keys: Sequence[str], outlier_limit: float = OUTLIER_DEVIATIONS
 ) -> DataFrame:
@@ -47,29 +53,32 @@ def anomaly_report(
     if "volume" in present:
         cells["zero_volumes"] = _count_blank("volume")
 
-    # Each check reads only its own columns. Their partial counts are added up, not joined.
-    partials = [
-        rows.groupBy(*keys, "ts_date").agg(
-            F.count("*").alias("row_count"), *(count.alias(name) for name, count in cells.items())
-        ),
-        rows.groupBy("ts_event", *keys)
-        .count()
-        .where(F.col("count") > 1)
-        .select(*keys, F.lit(1).alias("repeated")),
-    ]
+    # The first scan gives what adds up per series. The second needs only times and closes.
+    has_close = "close" in present
     span = or_zero(F.datediff(F.max("ts_date"), F.min("ts_date")) + 1)
-    checks = {
-        **{name: F.sum(name) for name in cells},
-        "duplicate_timestamps": F.count("repeated"),
-        "missing_dates": span - F.count("ts_date"),
-    }
-    if "close" in present:
-        partials.append(price_outliers(rows, keys, outlier_limit).select(*keys, "z_score"))
-        checks["outlier_rows"] = F.count("z_score")
+    totals = checkpoint_and_count(
+        rows.groupBy(*keys).agg(
+            F.count("*").alias("row_count"),
+            *(count.alias(name) for name, count in cells.items()),
+            (span - F.count_distinct("ts_date")).alias("missing_dates"),
+            *(_spread() if has_close else []),
+        )
+    )
+    scored = attach(rows, totals, keys, "left") if has_close else rows
+    is_outlier = F.abs(_z_score()) > outlier_limit if has_close else F.lit(False)
+    findings = (
+        scored.groupBy("ts_event", *keys)
+        .agg(
+            (F.count("*") > 1).cast("int").alias("duplicate_timestamps"),
+            F.count_if(is_outlier).alias("outlier_rows"),
+        )
+        .where("duplicate_timestamps + outlier_rows > 0")
+    )
+    checks = [*cells, "duplicate_timestamps", "missing_dates", *["outlier_rows"] * has_close]
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), partials)
+        totals.rows.unionByName(findings, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(F.sum("row_count").alias("row_count"), *(c.alias(name) for name, c in checks.items()))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ["row_count", *checks]))
         .withColumn("is_clean", reduce(add, map(F.col, checks)) == 0)
     )
 

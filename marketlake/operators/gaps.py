@@ -146,8 +146,9 @@ def unknown_interval_series(klines: DataFrame) -> DataFrame:
 def trade_id_gaps(trades: DataFrame, block_widths: Sequence[int] = TRADE_ID_BLOCKS) -> DataFrame:
     """Runs of missing trade ids in each series, with the ids and times on either side.
 
-    The trades themselves are not shuffled. One scan packs their ids into bitmaps, in which the gaps
-    are found, and a second picks up the times of the few trades next to a gap.
+    One scan packs the ids into bitmaps, in which the gaps are found. A second picks up the times of
+    the trades next to a gap, and shuffles the trades, once, only if the gaps are too many to
+    broadcast.
     """
     trade_id, after_id, before_id = map(F.col, ["trade_id", "after_id", "before_id"])
     with_id = trades.where(trade_id.isNotNull()).select(*TRADE_SERIES, trade_id, "ts_event")
@@ -160,7 +161,7 @@ def trade_id_gaps(trades: DataFrame, block_widths: Sequence[int] = TRADE_ID_BLOC
     ).selectExpr(*TRADE_SERIES, "trade_id AS after_id", "next AS before_id")
     sides = gaps.withColumn("trade_id", F.explode(F.array(after_id, before_id)))
     return (
-        attach(with_id, sides, ["trade_id", *TRADE_SERIES])
+        attach(with_id, sides, ["trade_id", *TRADE_SERIES], hot_keys=False)
         .groupBy(*gaps.columns, (before_id - after_id - 1).alias("missing_count"))
         .agg(
             F.max(F.when(trade_id == after_id, F.col("ts_event"))).alias("after_ts"),

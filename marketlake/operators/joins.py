@@ -17,20 +17,25 @@ SALTED_KEYS = 10_000
 
 
 def attach(
-    rows: DataFrame, per_key: DataFrame | Bounded, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame | Bounded,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Join a large table to narrow values of which there are only a few rows per key.
 
     Unless `per_key` is known to be small, it is computed once and counted. If it is small it is
     broadcast and `rows` are not shuffled at all. Otherwise both sides are shuffled, with the hot
-    keys salted. `how` may be any join that adds no row for an unmatched key of `per_key`.
+    keys salted. Finding those costs a pass over `rows`, so turn `hot_keys` off where a key is too
+    fine to be hot. `how` may be any join that adds no row for an unmatched key of `per_key`.
     """
     values, count = per_key if isinstance(per_key, Bounded) else (per_key, math.inf)
     if count > BROADCAST_ROWS:
         values, count = checkpoint_and_count(values)
-    if count > BROADCAST_ROWS:
-        return salted_join(rows, values, keys, how)
-    return rows.join(F.broadcast(values), list(keys), how)
+    if count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(values), list(keys), how)
+    return salted_join(rows, values, keys, how) if hot_keys else rows.join(values, list(keys), how)
 
 
 def salted_join(

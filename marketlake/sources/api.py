@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.functions.columns import evaluated_once
 from marketlake.functions.epochs import HOUR_MS, floor_div
-from marketlake.functions.intervals import interval_ms
+from marketlake.functions.intervals import API_MONTH, MONTH_INTERVALS, interval_ms
 from marketlake.functions.text import as_integer
 from marketlake.markets import EXCHANGE, market_rows, require_one_of
 from marketlake.operators.joins import attach
@@ -116,8 +116,8 @@ class LiveApi:
         """One page's responses. A busy hour of trades goes on by trade id until it is complete."""
         url = f"{self.base_urls[request['trade_type']]}/{request['endpoint']}"
         series = {"symbol": request["symbol"], "limit": PAGE_ENTRIES}
-        if request["bar_interval"]:
-            series["interval"] = request["bar_interval"]
+        if interval := request["bar_interval"]:
+            series["interval"] = API_MONTH if interval in MONTH_INTERVALS else interval
         query = {}
         if request["start_ms"] is not None:
             query = {**series, "startTime": request["start_ms"], "endTime": request["end_ms"] - 1}
@@ -200,8 +200,9 @@ def _match(responses: DataFrame, endpoint: str, ranges: Bounded) -> DataFrame:
         .withColumn("cell", covered)
     )
     most_cells = ranges.count * (_CELL_GROWTH + 1)
+    cell = ["cell", "cell_ms", *CANDLE_SERIES]
     return (
-        attach(answers, Bounded(cells, most_cells), ["cell", "cell_ms", *CANDLE_SERIES])
+        attach(answers, Bounded(cells, most_cells), cell, hot_keys=False)
         .where((F.col("from_ms") < end) & (F.col("to_ms") > start))
         .drop("cell", "cell_ms", "from_ms", "to_ms", *span)
     )
