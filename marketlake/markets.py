@@ -94,6 +94,10 @@ class Selection:
         """The selected market, or all of them."""
         return [self.market] if self.market else MARKETS
 
+    def of_any_frequency(self) -> "Selection":
+        """The same series of the lake, which does not tell daily files from monthly ones."""
+        return replace(self, frequency=None) if self.frequency else self
+
     def series(self, spark: SparkSession) -> DataFrame:
         """One row per series that the selection names outright, whether or not it has any data."""
         if self.data_type is None or self.interval == ALL_INTERVALS:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import epochs, payloads
@@ -26,6 +26,10 @@ EVENT_TYPES = tuple(
 _FAILURES = ("verification_failed", "validation_failed")
 _STAGES = ("downloaded", "verified", "validated", "rejected", "loaded", *_FAILURES)
 
+# A batch's events are numbered in this many lanes, none of which waits for another.
+_LANES = 256
+_EVENTS_PER_STAGE = 1 << 32
+
 
 def new_events(
     rows: DataFrame,
@@ -36,20 +40,32 @@ def new_events(
 ) -> DataFrame:
     """One event per row of `trade_type`, `symbol` and, optionally, `data_date`.
 
-    All events of a run share its time, so `event_seq` orders them by the stage that they report.
+    A run has one `as_of`, so each stage's events are put a microsecond after those of the last.
     """
     event_type = F.lit(event_type)
     event = {
-        "event_seq": lookup({name: rank for rank, name in enumerate(EVENT_TYPES)}, event_type),
         "source": F.concat(F.lit(f"{EXCHANGE}_"), "trade_type"),
         "event_type": event_type,
-        "event_time": epochs.instant(as_of),
+        "event_time": F.timestamp_micros(_stage(event_type) + epochs.micros(as_of)),
         "message": message,
         "metadata": F.to_json(F.struct(*metadata)),
     }
     return conform(rows.withColumns(event), LINEAGE_EVENTS)
 
 
+def numbered(events: DataFrame, batch_number: int) -> DataFrame:
+    """`events`, each with its own `event_seq`: after those of earlier batches, and by stage."""
+    lane = F.pmod(F.xxhash64("symbol", "data_date", "metadata"), F.lit(_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(*events.drop("event_seq").columns))
+    stage = _stage(F.col("event_type")) + batch_number * len(EVENT_TYPES)
+    sequence = stage * _EVENTS_PER_STAGE + place.cast("bigint") * _LANES + lane
+    return events.withColumn("event_seq", sequence)
+
+
+def _stage(event_type: Column) -> Column:
+    return lookup({name: rank for rank, name in enumerate(EVENT_TYPES)}, event_type).cast("bigint")
+
+
 def to_stored(events: DataFrame, as_of: datetime) -> DataFrame:
     """Events as the log keeps them: the time as ISO text, '' for no date, and the load time."""
     stored = {

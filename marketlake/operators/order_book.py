@@ -1,16 +1,19 @@
 """Microstructure features from best quotes and from archived order-book depth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import or_zero
 from marketlake.functions.epochs import HOUR, floor_to, parse_epoch
-from marketlake.functions.text import as_number
+from marketlake.functions.text import as_integer, as_number
 from marketlake.operators.cross_market import BASIS_POINTS
 from marketlake.operators.inventory import is_data_file
 from marketlake.operators.joins import attach
 from marketlake.schemas import INSTRUMENT, VENUE_INSTRUMENT
 from marketlake.session import checkpoint
-from marketlake.sources.data_files import read_rows
+from marketlake.sources.data_files import inspect_files, read_rows
+
+_BAND_FIELDS = ["timestamp", "percentage", "depth", "notional"]
 
 
 def spread_and_imbalance(quotes: DataFrame) -> DataFrame:
@@ -39,10 +42,9 @@ def depth_entries(inventory: DataFrame) -> DataFrame:
 
     These files have no fixed layout, so their fields are found by the names in their header.
     """
-    is_depth = (F.col("data_type") == "bookDepth") & (F.col("frequency") == "daily")
-    files = inventory.where(is_depth & is_data_file())
-    text = read_rows(files, ["event_time", "price", "quantity"])
+    text = read_rows(_depth_files(inventory), ["event_time", "price", "quantity"])
     return text.select(
+        "path",
         *INSTRUMENT,
         parse_epoch("event_time").alias("ts_event"),
         as_number("price").alias("price"),
@@ -86,3 +88,77 @@ def depth_features(entries: DataFrame) -> DataFrame:
             F.try_divide(below_less_above, depth).alias("imbalance"),
         )
     )
+
+
+def depth_bands(inventory: DataFrame) -> DataFrame:
+    """The usable lines of the daily depth files that give cumulative depth by distance.
+
+    `percentage` is the distance from the mid price, negative for bids.
+    """
+    text = read_rows(_depth_files(inventory), _BAND_FIELDS, _BAND_FIELDS)
+    return text.select(
+        "path",
+        *INSTRUMENT,
+        parse_epoch("timestamp").alias("ts_event"),
+        as_integer("percentage").alias("percentage"),
+        as_number("depth").alias("depth"),
+        as_number("notional").alias("notional"),
+    ).where("ts_event IS NOT NULL AND percentage != 0 AND depth >= 0 AND notional >= 0")
+
+
+def liquidity(bands: DataFrame, near: int = 1, far: int = 5) -> DataFrame:
+    """Per symbol and clock hour, the means over its snapshots of how much rests near the price.
+
+    - `bid_notional` and `ask_notional`: the value within `near` percent of the mid price.
+    - `imbalance`: from -1 to 1, by how much those bids outweigh those asks.
+    - `near_share`: the part of the value within `far` percent that is within `near`.
+
+    Of several lines for one snapshot and distance, the largest counts. A snapshot is left out of
+    each mean for which it lacks a line.
+    """
+
+    def within(percentage: int) -> Column:
+        return F.max(F.when(F.col("percentage") == percentage, F.col("notional")))
+
+    bid, ask = F.col("bid"), F.col("ask")
+    wide = (within(-far) + within(far)).alias("wide")
+    return (
+        bands.groupBy("ts_event", *INSTRUMENT)
+        .agg(within(-near).alias("bid"), within(near).alias("ask"), wide)
+        .groupBy(*INSTRUMENT, floor_to("ts_event", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.avg(bid).alias("bid_notional"),
+            F.avg(ask).alias("ask_notional"),
+            F.avg(F.try_divide(bid - ask, bid + ask)).alias("imbalance"),
+            F.avg(F.try_divide(bid + ask, "wide")).alias("near_share"),
+        )
+    )
+
+
+def audit_depth_files(inventory: DataFrame) -> DataFrame:
+    """Each daily depth file's `row_count`, its `usable_rows`, and the `layout` that those have.
+
+    That is 'bands' for `depth_bands` or 'levels' for `depth_entries`. Files that give no feature
+    any row are 'broken', 'empty' or 'unknown'.
+    """
+    usable = [
+        read(inventory).groupBy("path").agg(F.count("*").alias(name))
+        for name, read in (("bands", depth_bands), ("levels", depth_entries))
+    ]
+    layout = (
+        F.when(F.col("error").isNotNull(), "broken")
+        .when(F.col("row_count") == 0, "empty")
+        .when(F.col("levels") > 0, "levels")
+        .when(F.col("bands") > 0, "bands")
+        .otherwise("unknown")
+    )
+    files = inspect_files(_depth_files(inventory))
+    counted = files.join(usable[0], "path", "left").join(usable[1], "path", "left")
+    usable_rows = or_zero(F.coalesce("levels", "bands")).alias("usable_rows")
+    return counted.select("path", "row_count", usable_rows, layout.alias("layout"))
+
+
+def _depth_files(inventory: DataFrame) -> DataFrame:
+    is_depth = (F.col("data_type") == "bookDepth") & (F.col("frequency") == "daily")
+    return inventory.where(is_depth & is_data_file())

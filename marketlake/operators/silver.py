@@ -106,7 +106,11 @@ _MAPPINGS = {
 
 
 def from_files(
-    files: DataFrame, data_type: str, as_of: datetime, raw_trade_sides: bool = False
+    files: DataFrame,
+    data_type: str,
+    as_of: datetime,
+    raw_trade_sides: bool = False,
+    carry: schemas.Schema | None = None,
 ) -> DataFrame:
     """The typed rows of the loadable `files` of one data type. Broken files give none.
 
@@ -116,10 +120,17 @@ def from_files(
     mapping = _MAPPINGS[data_type]
     of_type = files.where(F.col("data_type") == data_type)
     text = read_rows(of_type, mapping.fields, ZIP_FIELDS[data_type])
-    rows = stamp(text.withColumns(mapping.columns()), F.lit(micros(as_of)))
+    rows = from_fields(text, data_type, as_of)
     if data_type == "trades" and not raw_trade_sides:
         rows = rows.drop("side", "is_buyer_maker")
-    return conform(rows, mapping.schema)
+    return conform(rows, {**mapping.schema, **(carry or {})})
+
+
+def from_fields(text: DataFrame, data_type: str, as_of: datetime) -> DataFrame:
+    """Add the table's typed columns to rows that hold some of a data type's fields as text."""
+    mapping, present = _MAPPINGS[data_type], text.columns
+    absent = {name: F.lit(None).cast("string") for name in mapping.fields if name not in present}
+    return stamp(text.withColumns(absent).withColumns(mapping.columns()), F.lit(micros(as_of)))
 
 
 def from_raw_candles(raw: DataFrame, carry: schemas.Schema | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import paths
 from marketlake.operators.inventory import begins_before
+from marketlake.schemas import FILES
 
 
 def plan_copies(remote: DataFrame, local: DataFrame, cutoff: datetime | None = None) -> DataFrame:
@@ -39,6 +40,33 @@ def outdated_markers(plan: DataFrame, local: DataFrame) -> DataFrame:
     return markers(local).join(replaced, "zip_path", "left_semi")
 
 
+def drift(entries: DataFrame, found: DataFrame) -> DataFrame:
+    """Compare a manifest's `entries` with the files `found` in its folder.
+
+    Gives each file's `drift`: 'lost', 'added', 'changed' in size or time, or 'same'; whether it
+    `is_older` than recorded; and its `size`, `modified` and `stored_at` as found. Recorded markers
+    need no file, and the bytes that a discarded file left behind do not count as added.
+    """
+    state = F.struct("size", "modified", "stored_at", "present").alias("known")
+    both = entries.select("path", state).join(found.select(*FILES), "path", "full")
+    known, size, modified = F.col("known"), F.col("size"), F.col("modified")
+    is_same = (size == known["size"]) & (modified == known["stored_at"])
+    verdict = (
+        F.when(known.isNull(), "added")
+        .when(~known["present"], F.when(modified > known["stored_at"], "added"))
+        .when(paths.marked_zip("path").isNotNull(), "same")
+        .when(size.isNull(), "lost")
+        .when(~is_same, "changed")
+        .otherwise("same")
+    )
+    return both.select(
+        *FILES,
+        modified.alias("stored_at"),
+        verdict.alias("drift"),
+        ((verdict == "changed") & (modified < known["modified"])).alias("is_older"),
+    ).dropna(subset="drift")
+
+
 def preview_download(
     remote: DataFrame, local: DataFrame, cutoff: datetime | None = None
 ) -> DataFrame:

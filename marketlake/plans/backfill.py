@@ -1,32 +1,35 @@
 """The whole daily job: refresh metadata, download, verify, fill gaps, load and check."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.epochs import millis
+from marketlake.functions.epochs import micros
 from marketlake.markets import ALL_INTERVALS, STORED_TYPES, Selection, require_one_of
 from marketlake.operators.gaps import LOOKBACK_DAYS
 from marketlake.operators.inventory import in_series
 from marketlake.operators.listings import listed_symbols
 from marketlake.operators.ordering import number_rows, top_per_key
 from marketlake.operators.symbols import split_names
-from marketlake.plans import checks, discovery, filling, ingest, mirroring
+from marketlake.plans import checks, discovery, filling, mirroring, updating
 from marketlake.plans.reporting import side_by_side, totals_per
 from marketlake.schemas import FILE_SERIES, INSTRUMENT, LAKE_SERIES, typed
-from marketlake.session import checkpoint, counted
+from marketlake.session import checkpoint, counted, together
 from marketlake.sources.api import ENDPOINTS, Api
 from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
+from marketlake.storage.locations import Location
 from marketlake.storage.mirror import Mirror
 from marketlake.storage.tables import Log
 
 HOURLY_CANDLES = Selection(data_type="klines", interval="1h")
 MAX_SYMBOLS = 10
 
+_LAST_STAGE = "check"
 _REPORTED = ["downloaded", "discarded", "gaps_detected", "gaps_filled", "rows_sunk"]
 _STAGE_COUNTS = {
     **typed("string", *INSTRUMENT),
@@ -48,18 +51,45 @@ class Exchange:
 
 
 class _Run:
-    """One run's series, and the log in which its finished stages leave their counts."""
+    """One run's series, and the log in which its finished stages leave their counts.
 
-    def __init__(self, lake: Lake, series: DataFrame, as_of: datetime, lookback_days: int):
-        series, seen = counted(series, F.bit_xor(F.xxhash64(*LAKE_SERIES)).alias("fingerprint"))
-        self.series = checkpoint(series)
-        name = f"{millis(as_of)}_{lookback_days}_{seen.get['fingerprint']}"
-        self._log = Log(lake.spark, f"{lake.root}/backfill_runs/{name}", _STAGE_COUNTS)
+    If the last run of the same selection did not finish, this is that run, with its `as_of`.
+    """
 
-    def stage(self, name: str, job: Callable[[], DataFrame], **counts: Column) -> None:
+    def __init__(
+        self, lake: Lake, selection: Selection, series: DataFrame, as_of: datetime, lookback: int
+    ):
+        series, seen = counted(series, F.bit_xor(F.xxhash64(*LAKE_SERIES)).alias("fingerprint"))
+        self.series, self._lake = checkpoint(series), lake
+        # Discovered symbols may differ at a restart, so only named ones tell selections apart.
+        named = seen.get["fingerprint"] if selection.names_symbols else None
+        scope = (selection.market, selection.data_type, selection.interval, named, lookback)
+        digest = hashlib.sha256(repr(scope).encode()).hexdigest()[:16]
+        runs, started = Location(lake.spark, f"{lake.root}/backfill_runs/{digest}"), micros(as_of)
+        last = max(map(int, runs.names()), default=None)
+        if last is not None and not (runs / f"{last}/_{_LAST_STAGE}").exists():
+            started = last
+        self.as_of = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=started)
+        self._log = Log(lake.spark, f"{runs}/{started}", _STAGE_COUNTS)
+
+    def stage(
+        self,
+        name: str,
+        job: Callable[[], DataFrame],
+        events: Callable[[DataFrame, datetime], DataFrame] | None = None,
+        **counts: Column,
+    ) -> None:
         """Run a job and note its `counts` per symbol, unless an earlier attempt got that far."""
-        if name not in self._log.batches():
-            self._log.append(totals_per(job(), INSTRUMENT, counts), name)
+        finished = self._log.location / f"_{name}"
+        if finished.exists():
+            return
+        result = job()
+        together(
+            self._lake.spark,
+            lambda: counts and self._log.append(totals_per(result, INSTRUMENT, counts), name),
+            lambda: events and self._lake.log_own_events(events(result, self.as_of), self.as_of),
+        )
+        finished.touch()
 
     def unfailed(self) -> DataFrame:
         """The series that may go on."""
@@ -83,43 +113,54 @@ def backfill(
     as_of: datetime,
     selection: Selection = HOURLY_CANDLES,
     lookback_days: int = LOOKBACK_DAYS,
-    recent_only: bool = False,
 ) -> DataFrame:
     """Bring one data type of the selected symbols up to date; give one row per market and symbol.
 
     Each stage handles all symbols at once. A symbol with a failed listing or copy goes no further,
-    and has `status` 'failed' instead of 'done'. All mirrored files are loaded; once the lake holds
-    their history, `recent_only` limits the load to the lookback too.
+    and has `status` 'failed' instead of 'done'. Only the days of new and changed files are loaded.
+    A backfill that an earlier run loaded is retired once a sound ZIP covers its day.
 
-    Finished stages are noted in the lake. A restart with the same arguments skips them, since a
-    second download would bring back files that were discarded and have been backfilled since.
+    Finished stages are noted in the lake. After a stop, the next call for the same selection
+    finishes that run instead of starting one, whatever its own `as_of`.
     """
     selection = archive_selection(selection)
-    run = _Run(lake, _wanted_series(exchange, selection), as_of, lookback_days)
-    discovery.refresh_symbols_from_archive(exchange.pages, lake, as_of, selection.markets)
-    discovery.refresh_venues(lake, as_of)
-    if exchange.unlisted is not None:
-        run.stage("list", partial(selection.apply, exchange.unlisted), failures=F.count("*"))
+    run = _Run(lake, selection, _wanted_series(exchange, selection), as_of, lookback_days)
+    as_of, failed = run.as_of, F.count_if(F.col("outcome") == "failed")
+
+    def refresh_metadata() -> None:
+        discovery.refresh_symbols_from_archive(exchange.pages, lake, as_of, selection.markets)
+        discovery.refresh_venues(lake, as_of)
 
-    failed = F.count_if(F.col("outcome") == "failed")
-    download = partial(mirroring.download, exchange.bucket, mirror, as_of, selection, lookback_days)
-    run.stage("download", download, downloaded=F.count_if(mirroring.was_copied()), failures=failed)
+    def download() -> None:
+        if exchange.unlisted is not None:
+            run.stage("list", partial(selection.apply, exchange.unlisted), failures=F.count("*"))
+        job = partial(mirroring.download, exchange.bucket, mirror, as_of, selection, lookback_days)
+        counts = {"downloaded": F.count_if(mirroring.was_copied()), "failures": failed}
+        run.stage("download", job, mirroring.download_events, **counts)
 
+    together(lake.spark, refresh_metadata, download)
     ready = replace(selection, among=run.unfailed())
-    run.stage("verify", partial(mirroring.verify, mirror, as_of, ready), discarded=failed)
-    if selection.data_type == "fundingRate":
-        # Its backfills are daily files, beside the archive's monthly ones.
-        ready = replace(ready, frequency=None)
+    verify = partial(mirroring.verify, mirror, as_of, ready)
+    run.stage("verify", verify, mirroring.verification_events, discarded=failed)
+
+    # Backfills of funding are daily files, beside the archive's monthly ones.
+    ready = ready.of_any_frequency()
     if selection.data_type in ENDPOINTS:
         fill = partial(filling.fill_gaps, exchange.api, mirror, lake, as_of, ready, lookback_days)
         counts = {"gaps_detected": F.count("*"), "gaps_filled": F.expr("count_if(rows_filled > 0)")}
         run.stage("fill", lambda: fill(expected=ready.among).ranges, **counts)
 
-    load_days = lookback_days if recent_only else None
-    load = partial(ingest.ingest, mirror, lake, as_of, ready, load_days)
+    def retire() -> DataFrame:
+        loaded = lake.table("loaded_files")
+        if not loaded.is_written():
+            return loaded.read()
+        return mirroring.retire_backfills(mirror, ready, loaded.read().select("path"))
+
+    run.stage("retire", retire)
+    load = partial(updating.load_changes, mirror, lake, as_of, ready)
     run.stage("load", load, rows_sunk=F.sum("row_count"))
     check = partial(checks.check_table, lake, TABLE_OF_DATA_TYPE[selection.data_type], ready)
-    run.stage("check", check, unclean=F.count_if(~F.col("is_clean")))
+    run.stage(_LAST_STAGE, check, unclean=F.count_if(~F.col("is_clean")))
     return run.report()
 
 

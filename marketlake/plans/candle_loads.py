@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import or_blank, or_zero
@@ -23,11 +23,12 @@ from marketlake.operators.gaps import candle_gaps
 from marketlake.operators.joins import attach
 from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.plans.reporting import count_each, log_totals, reported, totals_per
-from marketlake.schemas import CANDLE_SERIES, KLINES, RAW_KLINES, WIRE_CANDLE
+from marketlake.schemas import CANDLE_SERIES, KLINES, RAW_KLINES, WIRE_CANDLE, Schema
 from marketlake.session import Bounded, checkpoint, checkpoint_and_count, together
 from marketlake.sources import responses
 from marketlake.sources.api import Api, fetch_ranges, latest_entries
 from marketlake.storage.lake import Lake
+from marketlake.storage.tables import batch_name
 
 CANDLE_DAY = [*CANDLE_SERIES, "ts_date"]
 
@@ -41,43 +42,51 @@ def replace_days(raw: DataFrame, lake: Lake) -> int:
 
 
 def merge_batch(raw: DataFrame, lake: Lake) -> DataFrame:
-    """Upsert a batch, leaving one row per candle in the days that it touches; give those rows.
+    """Upsert a batch, leaving one row per candle; give the whole table afterwards.
 
     The most trusted source wins, then the latest load, then the batch. A row's `action` says
-    whether it was 'kept', 'updated' or 'inserted'. Stored rows without a time have no place in a
-    merged table and are quarantined.
+    whether it was 'kept', 'updated' or 'inserted'. The first merge into a table cleans all of it:
+    rows get their true day, and those without a time are quarantined. Later ones rewrite only the
+    partitions that their batch touches.
     """
     table = lake.table("klines")
     batch = silver.from_raw_candles(_without_timeless(raw, lake), carry={"row_id": "bigint"})
-    part = table.slice(batch)
+    cleaned = table.location / "_MERGED"
+    part = table.slice(batch if cleaned.exists() else None)
     timed, is_stored = F.col("ts_event").isNotNull(), F.col("row_id").isNull()
-    timeless = part.rows.where(~timed).withColumn("reason", F.lit("no time"))
-    lake.quarantine("klines", KLINES).append(timeless)
+    _quarantine(part.rows.where(~timed), lake, "klines", KLINES)
 
-    stored = part.rows.where(timed)
-    if not part.partitions:
-        # Rows adopted from elsewhere must get their true day, or later merges would not find them.
-        stored = stored.withColumn("ts_date", day_of("ts_event"))
     order = [*most_trusted_first(), *greatest_first("ingested_at", "row_id", "close", "volume")]
-    stored_keys = stored.select(CANDLE).distinct().withColumn("was_stored", F.lit(True))
-    action = F.when(is_stored, "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    ranking = Window.partitionBy(CANDLE).orderBy(order)
+    versions = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    was_stored = F.bool_or(is_stored).over(versions)
+    action = F.when(is_stored, "kept").when(was_stored, "updated").otherwise("inserted")
     winners = (
-        first_per_key(stored.unionByName(batch, allowMissingColumns=True), CANDLE, order)
-        .join(stored_keys, CANDLE, "left")
-        .select(*KLINES, action.alias("action"))
+        part.rows.where(timed)
+        .withColumn("ts_date", day_of("ts_event"))
+        .unionByName(batch, allowMissingColumns=True)
+        .withColumns({"rank": F.row_number().over(ranking), "action": action})
+        .where("rank = 1")
+        .select(*KLINES, "action")
     )
+    # The actions are known only here, as the rows that they replace will be gone.
     merged = reported("merge", winners, count_each("action", ["kept", "updated", "inserted"]))
     table.overwrite(part, merged)
-    return merged
+    cleaned.touch()
+    return merged.unionByName(table.read_outside(part).withColumn("action", F.lit("kept")))
 
 
 def _without_timeless(raw: DataFrame, lake: Lake) -> DataFrame:
     timeless = as_integer("open_time").isNull()
-    rejected = raw.where(timeless).withColumn("reason", F.lit("no time"))
-    lake.quarantine("raw_klines", RAW_KLINES).append(rejected)
+    _quarantine(raw.where(timeless), lake, "raw_klines", RAW_KLINES)
     return raw.where(~timeless)
 
 
+def _quarantine(timeless: DataFrame, lake: Lake, name: str, schema: Schema) -> None:
+    rejected = timeless.withColumn("reason", F.lit("no time"))
+    lake.quarantine(name, schema).append(rejected, batch_name("timeless", timeless))
+
+
 def load_through_gate(
     raw: DataFrame, lake: Lake, as_of: datetime, registry: contracts.ContractRegistry | None = None
 ) -> DataFrame:
@@ -109,17 +118,19 @@ def load_through_gate(
     judged = attach(rows, verdicts.select(*series_day, "passed"), series_day)
     good = silver.from_raw_candles(judged.where(passed))
     failed = judged.where(~passed).withColumn("reason", F.lit("its day failed validation"))
+    batch = batch_name("gate", raw)
     together(
         lake.spark,
         lambda: lake.table("klines").replace(good, CANDLE_DAY),
-        lambda: lake.quarantine("raw_klines", RAW_KLINES).append(failed),
+        lambda: lake.quarantine("raw_klines", RAW_KLINES).append(failed, batch),
     )
 
     steps = F.array_compact(F.array(F.when(passed, "validated"), "last_event"))
     counts = ["row_count", "bad_rows", "duplicate_keys"]
     message = F.format_string("%d rows, %d bad, %d repeated times", *counts)
     decisions = verdicts.withColumn("step", F.explode(steps))
-    lake.log_events(lineage.new_events(decisions, F.col("step"), as_of, message, counts), as_of)
+    events = lineage.new_events(decisions, F.col("step"), as_of, message, counts)
+    lake.log_own_events(events, as_of, batch)
     return verdicts
 
 
@@ -164,7 +175,7 @@ def load_from_cursors(api_responses: DataFrame, lake: Lake, as_of: datetime) ->
         .fillna({"action": "inserted"}),
         count_each("action", ["updated", "inserted"]),
     )
-    table.overwrite(part, batch.untouched(part.rows, CANDLE).unionByName(batch.rows))
+    table.exchange(batch, CANDLE, batch.rows)
     cursors.replace(advanced, CANDLE_SERIES)
     return loaded
 

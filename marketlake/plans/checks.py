@@ -60,7 +60,7 @@ def check_table(
 ) -> DataFrame:
     """The anomalies of each selected series of a table. An absent table has none."""
     require_one_of("table", table, SERIES_OF_TABLE)
-    rows = selection.apply(lake.table(table).read())
+    rows = selection.apply(lake.current(table))
     return anomalies.anomaly_report(rows, SERIES_OF_TABLE[table], outlier_limit)
 
 
@@ -68,13 +68,13 @@ def check_freshness(
     lake: Lake, as_of: datetime, table: str = "klines", max_hours: int = 24
 ) -> DataFrame:
     """The symbols and sources that are more than `max_hours` behind; their number is logged."""
-    breaches = anomalies.freshness_breaches(lake.table(table).read(), as_of, max_hours)
+    breaches = anomalies.freshness_breaches(lake.current(table), as_of, max_hours)
     return reported("stale groups", breaches)
 
 
 def check_candle_gaps(lake: Lake, as_of: datetime, selection: Selection = EVERYTHING) -> DataFrame:
     """The runs of missing candles. Series that cannot be judged go to the dead letters."""
-    klines = selection.apply(lake.table("klines").read())
+    klines = selection.apply(lake.current("klines"))
     problem = F.format_string("%s: unknown interval '%s'", "trade_type", "bar_interval")
     unknown = gaps.unknown_interval_series(klines).withColumns(
         {"data_type": F.lit("klines"), "error": problem}

@@ -1,8 +1,8 @@
 """Finding out which symbols and files exist, and keeping the dimensions that describe them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import paths
 from marketlake.markets import EVERYTHING, FREQUENCIES, MARKETS, Selection, require_one_of
 from marketlake.operators import listings, metadata
-from marketlake.operators.symbols import SymbolFilter, classify
+from marketlake.operators.symbols import SymbolFilter, classify, from_catalog
 from marketlake.plans.reporting import count_each, reported
 from marketlake.schemas import FILES
 from marketlake.sources import responses
@@ -123,3 +123,29 @@ def refresh_venues(lake: Lake, as_of: datetime, only_if_empty: bool = False) ->
     """Rebuild the venues from the stored symbols."""
     venues = metadata.venues(lake.table("symbols").read(), as_of)
     save_dimension(lake, "venues", venues, only_if_empty)
+
+
+def look_up_symbols(
+    list_markets: Callable[[Sequence[str]], DataFrame],
+    lake: Lake,
+    as_of: datetime,
+    requests: Mapping[str, SymbolFilter],
+    lifetime: timedelta = metadata.METADATA_LIFETIME,
+) -> DataFrame:
+    """The stored symbols that pass their market's request, and whether that was just `refreshed`.
+
+    Markets that have no symbols, or only ones older than `lifetime`, are first rebuilt from the
+    listing pages that `list_markets` gives for them. One that lists no usable name keeps its rows.
+    """
+    table, refreshed = lake.table("symbols"), frozenset()
+    table.recover()
+    ages = metadata.freshness(table.read(), as_of, lifetime).where("is_stale")
+    if stale := [row.trade_type for row in ages.collect() if row.trade_type in requests]:
+        names = listings.listed_symbols(list_markets(stale), stale)
+        batch = table.freeze(metadata.symbols_from_names(names, as_of))
+        if refreshed := batch.partitions:
+            table.exchange(batch, ["trade_type"], batch.rows)
+            venues = metadata.venues(table.read(), as_of)
+            save_dimension(lake, "venues", venues.where(F.col("trade_type").isin(*refreshed)))
+    answers = from_catalog(table.read(), requests)
+    return answers.withColumn("refreshed", F.col("trade_type").isin(*refreshed))

@@ -1,9 +1,10 @@
-"""Filling what the archive lacks from the API, as backfill files in the mirror."""
+"""Filling what the archive lacks from the API: as files in the mirror, or as rows in the lake."""
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial, reduce
 from itertools import chain
 
 import pyarrow as pa
@@ -12,32 +13,44 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import paths
 from marketlake.functions.columns import or_blank
-from marketlake.functions.epochs import day_of, instant, millis, ms_to_micros
+from marketlake.functions.epochs import DAY_MS, day_of, floor_div, instant, millis, ms_to_micros
 from marketlake.functions.paths import SIDECAR
 from marketlake.functions.text import as_integer, as_number
-from marketlake.markets import FUTURES_MARKETS, Selection, require_one_of
-from marketlake.operators import lineage
-from marketlake.operators.gaps import LOOKBACK_DAYS, mirror_gaps
-from marketlake.operators.joins import with_keys
+from marketlake.markets import EVERYTHING, FUTURES_MARKETS, Selection, require_one_of
+from marketlake.operators import lineage, silver
+from marketlake.operators.gaps import LOOKBACK_DAYS, day_gaps, mirror_gaps
+from marketlake.operators.joins import attach, with_keys, without_keys
+from marketlake.plans.ingest import SERIES_DAY, tables_of
 from marketlake.plans.reporting import count_each, reported, totals_per
-from marketlake.schemas import LAKE_SERIES
+from marketlake.schemas import LAKE_SERIES, conform, typed
 from marketlake.session import checkpoint, checkpoint_and_count, together
 from marketlake.sources.api import ENDPOINTS, Api, fetch_ranges, latest_entries
 from marketlake.sources.data_files import read_rows
 from marketlake.sources.files import write_files
 from marketlake.sources.folders import Folder
-from marketlake.storage.lake import Lake
+from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
 from marketlake.storage.mirror import Mirror
+from marketlake.storage.tables import Table
 
 RANGE = [*LAKE_SERIES, "start_ms", "end_ms"]
 
+# The field of each endpoint whose sum describes a filled range.
+_SUMMED = {"klines": "volume", "aggTrades": "quantity", "fundingRate": "funding_rate"}
+_OUTCOME = {
+    **typed("string", *LAKE_SERIES),
+    **typed("bigint", "start_ms", "end_ms", "rows_filled", "last_ts"),
+    "value_sum": "double",
+    **typed("string", "error", "status"),
+}
+
 
 @dataclass(frozen=True)
 class Filled:
     """What a fill did.
 
-    `ranges` has each range's `rows_filled` and `status`: 'filled', or else 'failed' if a call for
-    it failed, or else 'empty'. `rows` has the fetched rows, with their text in the struct `fields`.
+    `ranges` has each range's `rows_filled`, their `last_ts` and `value_sum`, and its `status`:
+    'filled', or else 'failed' if a call for it failed, or else 'empty'. `rows` has the fetched
+    rows, with their text in the struct `fields`.
     """
 
     ranges: DataFrame
@@ -56,17 +69,116 @@ def fill_gaps(
     """Find the days that the selected series lack, and fill them.
 
     `expected` lists series to fill even if they have no file yet. Filled days are no gaps any more,
-    so running again stores nothing twice.
+    so running again stores nothing twice, but a range with a failed call is fetched again.
     """
     _require_fillable(selection)
     # The lake takes funding from monthly and daily files, and everything else from daily ones.
     loaded = replace(selection, frequency=None if selection.data_type == "fundingRate" else "daily")
-    gaps = mirror_gaps(mirror.files(loaded), as_of, lookback_days, expected)
-    filled = _fetch(api, selection.data_type, gaps)
-    _store(filled, _lines(filled.rows), mirror, lake, selection.data_type, as_of)
+    files, unfinished = mirror.files(loaded), _Unfinished(lake.table("unfinished_mirror_days"))
+    if unfinished.days:
+        redone = unfinished.days.selectExpr("*", "ts_date AS file_date", "true AS is_backfill")
+        files = _undated(files, redone, ["file_date", "is_backfill"])
+    gaps = mirror_gaps(files, as_of, lookback_days, expected)
+    filled = _fetch(api, selection.data_type, _in_served_markets(gaps))
+    lines = _lines(filled.rows)
+    if unfinished.days:
+        lines = lines.unionByName(_earlier_lines(mirror, selection.data_type, lines))
+    store = partial(_store, filled, lines, mirror, lake, selection.data_type, as_of)
+    unfinished.around(store, filled.ranges)
     return filled
 
 
+def fill_lake_gaps(
+    api: Api,
+    lake: Lake,
+    as_of: datetime,
+    selection: Selection = EVERYTHING,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Find the days that the lake's series lack, and append the API's rows for them.
+
+    Gives the ranges as `Filled` has them; those that the API does not serve are 'unsupported'.
+    Stored rows never change and none is added twice. A range with a failed call is fetched again by
+    the next run, even if it got some rows.
+    """
+    tables = {name: lake.table(name) for name in tables_of(selection)}
+    for table in tables.values():
+        table.recover()
+    stored = {name: selection.apply(table.read()) for name, table in tables.items()}
+    days = reduce(DataFrame.union, (rows.select(SERIES_DAY) for rows in stored.values()))
+    unfinished = _Unfinished(lake.table("unfinished_lake_days"))
+    if unfinished.days:
+        days = _undated(days.distinct(), unfinished.days, ["ts_date"])
+    gaps = checkpoint(day_gaps(days, LAKE_SERIES, "ts_date", as_of, lookback_days))
+    kind = F.col("data_type")
+    served = kind.isin(*ENDPOINTS) & ~((kind == "fundingRate") & (F.col("trade_type") == "spot"))
+
+    def fetch(data_type: str) -> Filled:
+        rows = stored[TABLE_OF_DATA_TYPE[data_type]]
+        only_new = partial(_not_stored, stored=rows, data_type=data_type, redone=unfinished.days)
+        return _fetch(api, data_type, gaps.where(served & (kind == data_type)), only_new)
+
+    def append(data_type: str, filled: Filled) -> None:
+        fields = [f"fields.{name}" for name in ENDPOINTS[data_type].fields if name != "symbol"]
+        text = filled.rows.select(*LAKE_SERIES, *fields, F.lit("api_filled").alias("source"))
+        tables[TABLE_OF_DATA_TYPE[data_type]].append(silver.from_fields(text, data_type, as_of))
+
+    types = [name for name in ENDPOINTS if TABLE_OF_DATA_TYPE[name] in tables]
+    fills = together(lake.spark, *(partial(fetch, name) for name in types))
+    refused = gaps.where(~served).selectExpr("*", "0 AS rows_filled", "'unsupported' AS status")
+    parts = (conform(part, _OUTCOME) for part in [refused, *(one.ranges for one in fills)])
+    ranges = reduce(DataFrame.union, parts)
+    appends = [partial(append, *pair) for pair in zip(types, fills)]
+    unfinished.around(partial(together, lake.spark, *appends), ranges)
+    _log(ranges, lake, as_of)
+    return ranges
+
+
+def _not_stored(
+    fetched: DataFrame, stored: DataFrame, data_type: str, redone: DataFrame | None
+) -> DataFrame:
+    """The entries that the table lacks. A stored trade may lie on any day, by its id."""
+    if data_type == "aggTrades":
+        held = stored.select(*LAKE_SERIES, F.col("trade_id").alias("entry_id"))
+    elif redone:
+        on_those_days = with_keys(stored, redone, SERIES_DAY)
+        held = on_those_days.select(*LAKE_SERIES, floor_div("ts_event", 1000).alias("entry_id"))
+    else:
+        return fetched
+    known = attach(held, fetched.select(held.columns), held.columns, "left_semi", hot_keys=False)
+    return checkpoint(fetched.join(known, held.columns, "left_anti"))
+
+
+class _Unfinished:
+    """The `days` of the ranges whose last fill had a failed call; None if there never were any."""
+
+    def __init__(self, table: Table):
+        table.recover()
+        self._table = table
+        self.days = checkpoint(table.read()) if table.is_written() else None
+
+    def around(self, store: Callable[[], object], ranges: DataFrame) -> None:
+        """Note the failures before their partial rows are stored, and the successes after."""
+        span = (floor_div("start_ms", DAY_MS), floor_div(F.col("end_ms") - 1, DAY_MS))
+        days = ranges.withColumn("epoch_day", F.explode(F.sequence(*span))).withColumn(
+            "ts_date", F.date_from_unix_date(F.col("epoch_day").cast("int"))
+        )
+        if not ranges.where("error IS NOT NULL AND rows_filled > 0").isEmpty():
+            self._table.append(days.where("error IS NOT NULL AND rows_filled > 0"))
+        store()
+        if self.days:
+            part = self._table.slice()
+            still = without_keys(part.rows.distinct(), days.where("error IS NULL"), SERIES_DAY)
+            self._table.overwrite(part, still)
+
+
+def _undated(rows: DataFrame, redone: DataFrame, keys: list[str]) -> DataFrame:
+    """`rows`, with no day in the first of `keys` where they match `redone` within their series."""
+    match = [*LAKE_SERIES, *keys]
+    hidden = with_keys(rows, redone, match).withColumn(keys[0], F.lit(None).cast("date"))
+    return without_keys(rows, redone, match).unionByName(hidden)
+
+
 def fill_range(
     api: Api,
     mirror: Mirror,
@@ -83,7 +195,8 @@ def fill_range(
     """
     _require_fillable(selection)
     bounds = {"start_ms": F.lit(millis(start)), "end_ms": F.lit(millis(end))}
-    filled = _fetch(api, selection.data_type, selection.series(mirror.spark).withColumns(bounds))
+    ranges = selection.series(mirror.spark).withColumns(bounds)
+    filled = _fetch(api, selection.data_type, _in_served_markets(ranges))
     lines = _lines(filled.rows)
     earlier = _earlier_lines(mirror, selection.data_type, lines)
     _store(filled, lines.unionByName(earlier), mirror, lake, selection.data_type, as_of)
@@ -96,17 +209,28 @@ def _require_fillable(selection: Selection) -> None:
         require_one_of("a market with funding", selection.market, (None, *FUTURES_MARKETS))
 
 
-def _fetch(api: Api, data_type: str, ranges: DataFrame) -> Filled:
-    if data_type == "fundingRate":
-        ranges = ranges.where(F.col("trade_type").isin(*FUTURES_MARKETS))
+def _in_served_markets(ranges: DataFrame) -> DataFrame:
+    is_funding = F.col("data_type") == "fundingRate"
+    return ranges.where(~is_funding | F.col("trade_type").isin(*FUTURES_MARKETS))
+
+
+def _fetch(
+    api: Api,
+    data_type: str,
+    ranges: DataFrame,
+    narrow: Callable[[DataFrame], DataFrame] = lambda fetched: fetched,
+) -> Filled:
     wanted = checkpoint_and_count(ranges.select(RANGE))
-    fetched = checkpoint(latest_entries(fetch_ranges(api, data_type, wanted)))
+    fetched = narrow(checkpoint(latest_entries(fetch_ranges(api, data_type, wanted))))
     endpoint = ENDPOINTS[data_type]
     fields = F.struct(*(or_blank(endpoint.text(name)).alias(name) for name in endpoint.fields))
 
-    totals = {"rows_filled": F.count("entry_id"), "error": F.min("error")}
-    if "volume" in endpoint.fields:
-        totals["volume"] = F.sum(as_number(endpoint.text("volume")))
+    totals = {
+        "rows_filled": F.count("entry_id"),
+        "last_ts": ms_to_micros(F.max("time_ms")),
+        "value_sum": F.sum(as_number(endpoint.text(_SUMMED[data_type]))),
+        "error": F.min("error"),
+    }
     status = (
         F.when(F.col("rows_filled") > 0, "filled")
         .when(F.col("error").isNotNull(), "failed")
@@ -157,20 +281,23 @@ def _store(
 ) -> None:
     written = write_backfills(lines, mirror.root, list(ENDPOINTS[data_type].fields))
     mirror.record(written.withColumn("modified", instant(as_of)))
+    _log(filled.ranges, lake, as_of)
+
 
+def _log(ranges: DataFrame, lake: Lake, as_of: datetime) -> None:
     count = F.col("rows_filled")
     message = F.format_string("filled %d %s rows", count, "data_type")
     details = ["data_type", "bar_interval", "start_ms", "end_ms", count.alias("row_count")]
     first_day = day_of(ms_to_micros("start_ms"))
-    got_rows = filled.ranges.where(count > 0).withColumn("data_date", first_day)
+    got_rows = ranges.where(count > 0).withColumn("data_date", first_day)
     events = lineage.new_events(got_rows, "filled", as_of, message, details)
 
-    failed = filled.ranges.where(F.col("error").isNotNull()).withColumn("frequency", F.lit("daily"))
+    failed = ranges.where(F.col("error").isNotNull()).withColumn("frequency", F.lit("daily"))
     problem = F.format_string("%d to %d got %d rows: %s", "start_ms", "end_ms", count, "error")
     letters = failed.withColumns({"path": paths.series_folder(), "error": problem})
     together(
         lake.spark,
-        lambda: lake.log_events(events, as_of),
+        lambda: lake.log_own_events(events, as_of),
         lambda: lake.log_failures(letters, "gap_fill", as_of),
     )
 

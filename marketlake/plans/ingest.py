@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,14 @@ from marketlake.markets import EVERYTHING, STORED_TYPES, Selection, require_one_
 from marketlake.operators import lineage, silver
 from marketlake.operators.inventory import begins_before, loadable_files
 from marketlake.operators.joins import without_keys
-from marketlake.plans.reporting import log_totals, reported, totals_per
-from marketlake.schemas import LAKE_SERIES, VENDOR_TICKS, VENUE_INSTRUMENT
-from marketlake.session import together
+from marketlake.plans.reporting import log_totals, totals_per
+from marketlake.schemas import FILES, LAKE_SERIES, VENDOR_TICKS, VENUE_INSTRUMENT
+from marketlake.session import checkpoint, counted, together
 from marketlake.sources import responses
 from marketlake.sources.data_files import inspect_files
 from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
 from marketlake.storage.mirror import Mirror
-from marketlake.storage.tables import Table
+from marketlake.storage.tables import Table, batch_name, content_name
 
 SERIES_DAY = [*LAKE_SERIES, "ts_date"]
 
@@ -38,13 +39,31 @@ def screen_files(
     """
     require_one_of("a data type with a table", selection.data_type, (None, *STORED_TYPES))
     chosen = loadable_files(mirror.files(selection), days_before(as_of, lookback_days))
-    inspected = inspect_files(chosen.select("path", "root", "size", "source", *LAKE_SERIES))
-    totals = {"broken": F.count("error"), "data_rows": or_zero(F.sum("row_count"))}
-    files = reported("screen files", inspected, totals)
-    described = F.concat(paths.file_name("path"), F.lit(": "), "error")
-    broken = files.where(F.col("error").isNotNull()).withColumn("error", described)
-    lake.log_failures(broken, "sink_silver", as_of)
-    return files
+    return screen(chosen, lake, as_of).files
+
+
+class Screened(NamedTuple):
+    """Test-read `files`, and the name under which a load of just these logs its batches."""
+
+    files: DataFrame
+    batch: str
+
+
+def screen(loadable: DataFrame, lake: Lake, as_of: datetime) -> Screened:
+    """Test-read loadable files, and send the broken ones to the dead letters."""
+    inspected, seen = counted(
+        inspect_files(loadable.select(*FILES, "root", "source", *LAKE_SERIES)),
+        F.count("error").alias("broken"),
+        or_zero(F.sum("row_count")).alias("data_rows"),
+        content_name("load", list(FILES)),
+    )
+    files = checkpoint(inspected)
+    log_totals("screen files", seen.get)
+    if seen.get["broken"]:
+        described = F.concat(paths.file_name("path"), F.lit(": "), "error")
+        broken = files.where(F.col("error").isNotNull()).withColumn("error", described)
+        lake.log_failures(broken, "sink_silver", as_of, seen.get["batch"])
+    return Screened(files, seen.get["batch"])
 
 
 def ingest(
@@ -61,11 +80,11 @@ def ingest(
     once. A broken file gives no rows and stops nothing else. With a lookback, days before it only
     gain rows, because their own files are not read.
     """
-    files = screen_files(mirror, lake, as_of, selection, lookback_days)
-    data_types = [selection.data_type] if selection.data_type else STORED_TYPES
+    tables = tables_of(selection)
+    chosen = loadable_files(mirror.files(selection), days_before(as_of, lookback_days))
+    files, batch = screen(chosen, lake, as_of)
 
-    def load(name: str) -> None:
-        types = (kind for kind in data_types if TABLE_OF_DATA_TYPE[kind] == name)
+    def load(name: str, types: list[str]) -> None:
         parts = (silver.from_files(files, kind, as_of, raw_trade_sides) for kind in types)
         loaded = reduce(DataFrame.unionByName, parts)
         if lookback_days is None:
@@ -73,9 +92,23 @@ def ingest(
         else:
             _replace_recent(lake.table(name), loaded, days_before(as_of, lookback_days))
 
-    tables = {TABLE_OF_DATA_TYPE[kind] for kind in data_types}
-    together(lake.spark, *(partial(load, name) for name in tables))
+    together(lake.spark, *(partial(load, *table) for table in tables.items()))
+    report = account(files)
+    lake.log_own_events(sunk_events(report, as_of), as_of, batch)
+    return report
 
+
+def tables_of(selection: Selection) -> dict[str, list[str]]:
+    """The tables that a selection loads into, each with its data types."""
+    require_one_of("a data type with a table", selection.data_type, (None, *STORED_TYPES))
+    tables = {}
+    for data_type in [selection.data_type] if selection.data_type else STORED_TYPES:
+        tables.setdefault(TABLE_OF_DATA_TYPE[data_type], []).append(data_type)
+    return tables
+
+
+def account(files: DataFrame) -> DataFrame:
+    """Each series' numbers of screened files and of their rows."""
     rows = F.col("row_count")
     counts = {
         "file_count": F.count("*"),
@@ -84,12 +117,14 @@ def ingest(
         "row_count": F.sum(rows),
         "filled_rows": F.sum(F.when(F.col("source") == "api_filled", rows).otherwise(0)),
     }
-    report = totals_per(files, LAKE_SERIES, counts)
-    message = F.format_string("loaded %d %s rows", rows, "data_type")
+    return totals_per(files, LAKE_SERIES, counts)
+
+
+def sunk_events(report: DataFrame, as_of: datetime) -> DataFrame:
+    """A 'sunk' lineage event for each series of an `account` that got rows."""
+    message = F.format_string("loaded %d %s rows", "row_count", "data_type")
     details = ["trade_type", "data_type", "bar_interval", "row_count"]
-    events = lineage.new_events(report.where(rows > 0), "sunk", as_of, message, details)
-    lake.log_events(events, as_of)
-    return report
+    return lineage.new_events(report.where("row_count > 0"), "sunk", as_of, message, details)
 
 
 def _replace_recent(table: Table, rows: DataFrame, cutoff: datetime) -> None:
@@ -111,7 +146,7 @@ def ingest_venue_candles(api_responses: DataFrame, lake: Lake, as_of: datetime)
     loaded, _ = together(
         lake.spark,
         lambda: lake.table("venue_klines").replace(dated, ["response_id", "ts_date"]),
-        lambda: lake.log_failures(failed, "venue_candles", as_of),
+        lambda: lake.log_failures(failed, "venue_candles", as_of, batch_name("venues", failed)),
     )
     log_totals("ingest venue candles", {"rows": loaded})
 
@@ -120,9 +155,10 @@ def ingest_vendor_ticks(ticks: DataFrame, lake: Lake, as_of: datetime) -> None:
     """Store a vendor's ticks in place of the symbol-days they cover; quarantine the unusable."""
     trades = silver.clean_vendor_trades(ticks, as_of)
     rejected = ticks.withColumn("reason", silver.tick_rejection()).dropna(subset="reason")
+    quarantine = lake.quarantine("vendor_ticks", VENDOR_TICKS)
     loaded, _ = together(
         lake.spark,
         lambda: lake.table("vendor_trades").replace(trades, [*VENUE_INSTRUMENT, "ts_date"]),
-        lambda: lake.quarantine("vendor_ticks", VENDOR_TICKS).append(rejected),
+        lambda: quarantine.append(rejected, batch_name("ticks", rejected)),
     )
     log_totals("ingest vendor ticks", {"rows": loaded})

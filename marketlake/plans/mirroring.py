@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import paths
+from marketlake.functions.columns import or_zero
 from marketlake.functions.epochs import SECOND, days_before, instant, micros
 from marketlake.markets import ALL_INTERVALS, EVERYTHING, Selection
-from marketlake.operators import sync
-from marketlake.operators.inventory import in_series
+from marketlake.operators import lineage, sync
+from marketlake.operators.inventory import in_series, is_data_file, loadable_files
 from marketlake.operators.symbols import PLAIN_USDT, SymbolFilter, classify
 from marketlake.operators.verification import audit_checksums, plan_verification
 from marketlake.plans.reporting import count_each, reported, side_by_side, totals_per
-from marketlake.schemas import FILE_SERIES
+from marketlake.schemas import FILE_SERIES, LAKE_SERIES
+from marketlake.session import checkpoint
+from marketlake.sources.data_files import inspect_files
 from marketlake.storage.mirror import Mirror
 
 DOWNLOAD_OUTCOMES = ("new", "updated", "skipped", "failed")
@@ -132,6 +135,105 @@ def _record_verification(
     mirror.record(new_markers, discarded.union(old_markers.select("path")))
 
 
+def download_events(outcomes: DataFrame, as_of: datetime) -> DataFrame:
+    """A 'downloaded' lineage event for each data file that a download brought."""
+    arrived = outcomes.where(was_copied() & is_data_file())
+    return _file_events(arrived, F.lit("downloaded"), as_of)
+
+
+def verification_events(outcomes: DataFrame, as_of: datetime) -> DataFrame:
+    """A 'verified' or 'verification_failed' lineage event for each ZIP that was hashed."""
+    kind = F.when(F.col("outcome") == "failed", "verification_failed").otherwise("verified")
+    return _file_events(outcomes.where("outcome IN ('verified', 'failed')"), kind, as_of)
+
+
+def _file_events(files: DataFrame, kind: Column, as_of: datetime) -> DataFrame:
+    dated = files.withColumn("data_date", paths.period_of("path")["file_date"])
+    return lineage.new_events(dated, kind, as_of, paths.file_name("path"), ["path"])
+
+
+def repair(
+    bucket: DataFrame,
+    mirror: Mirror,
+    as_of: datetime,
+    selection: Selection = EVERYTHING,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Compare the manifest with the folder, fetch lost and outdated files, verify what drifted.
+
+    Gives one row per ZIP: its `zip_drift` and `sidecar_drift`, how many of the two were `refetched`
+    and `discarded`, and the `outcome` of `verify`, or 'lost' if neither could be brought back. A
+    dry run changes nothing and gives only the drift.
+    """
+    drift = mirror.drift(selection)
+    if dry_run:
+        return _drift_per_zip(drift)
+
+    due = drift.where("drift = 'lost' OR is_older")
+    copies = mirror.receive(bucket.join(due, "path", "left_semi"))
+    arrived = checkpoint(copies.where(F.col("error").isNull()))
+    fresh = {"modified": instant(as_of), "drift": F.lit("changed")}
+    unmended = drift.join(arrived, "path", "left_anti")
+    mirror.accept(unmended.unionByName(arrived.withColumns(fresh), allowMissingColumns=True))
+
+    outcome = F.coalesce("outcome", F.lit("lost"))
+    discarded = F.when(outcome == "failed", 2).when(outcome == "orphan_checksum", 1)
+    marked = drift.join(arrived.selectExpr("path", "true AS came"), "path", "left")
+    return (
+        _drift_per_zip(marked, F.count("came").alias("refetched"))
+        .join(verify(mirror, as_of, selection).select("path", "outcome"), "path", "left")
+        .withColumns({"outcome": outcome, "discarded": or_zero(discarded).cast("bigint")})
+    )
+
+
+def _drift_per_zip(drift: DataFrame, *totals: Column) -> DataFrame:
+    is_sidecar = F.col("file").endswith(paths.SIDECAR)
+
+    def drift_of(wanted: Column, name: str) -> Column:
+        return F.coalesce(F.max(F.when(wanted, F.col("drift"))), F.lit("absent")).alias(name)
+
+    return (
+        drift.withColumns({"file": F.col("path"), "path": paths.without_sidecar_ending("path")})
+        .where(F.col("path").endswith(".zip"))
+        .groupBy("path")
+        .agg(drift_of(~is_sidecar, "zip_drift"), drift_of(is_sidecar, "sidecar_drift"), *totals)
+    )
+
+
+def retire_backfills(
+    mirror: Mirror, selection: Selection = EVERYTHING, among: DataFrame | None = None
+) -> DataFrame:
+    """Discard the backfills whose day an archive ZIP now covers, and list them.
+
+    That ZIP must match its sidecar and be readable. Only ZIPs that would cover a backfill are
+    opened. `among` narrows the backfills to some `path`s.
+    """
+    inventory = checkpoint(mirror.files(selection))
+    files, day = loadable_files(inventory), [*LAKE_SERIES, "file_date"]
+    backfills = files.where("is_backfill")
+    if among is not None:
+        backfills = backfills.join(among, "path", "left_semi")
+    days = F.sequence(F.unix_date("period_start"), F.unix_date("period_end"))
+    covering = checkpoint(
+        files.where("file_kind = 'zip' AND NOT is_backfill")
+        .withColumn("epoch_day", F.explode(days))
+        .withColumn("file_date", F.date_from_unix_date("epoch_day"))
+        .join(backfills, day, "left_semi")
+    )
+    audited = audit_checksums(_with_sidecars(inventory, covering), carry=["root"])
+    sound = inspect_files(audited.where("passed").select("path", "root")).where("error IS NULL")
+    covered = covering.join(sound, "path", "left_semi")
+    retired = reported("retire backfills", backfills.join(covered, day, "left_semi"))
+    mirror.record(retired.limit(0), _with_sidecars(inventory, retired))
+    return retired
+
+
+def _with_sidecars(inventory: DataFrame, files: DataFrame) -> DataFrame:
+    """The inventory's rows for some files and for their sidecars."""
+    wanted = files.select(F.explode(F.array("path", paths.sidecar_of("path"))).alias("path"))
+    return inventory.join(wanted, "path", "left_semi")
+
+
 def mirror_universe(
     bucket: DataFrame,
     mirror: Mirror,

@@ -3,25 +3,33 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from marketlake.functions.epochs import HOUR, micros
 from marketlake.markets import STORED_TYPES, Selection, require_one_of
 from marketlake.operators import anomalies, candles, features, trades
-from marketlake.schemas import INSTRUMENT
+from marketlake.schemas import INSTRUMENT, LAKE_SERIES
 from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
 from marketlake.storage.tables import Layout, Table
 
+# The columns that hold each table's value and volume.
+_MEASURES = {
+    "klines": ("close", "volume"),
+    "trades": ("price", "size"),
+    "funding": ("funding_rate", "double(NULL)"),
+}
+
 
 def register_views(lake: Lake, as_of: datetime) -> None:
     """Offer the lake's tables and standard views to SQL, as temporary views.
 
-    The tables are `klines`, `trades` and `funding`, and any other standard table that has been
-    written. The views are `daily_ohlcv`, `latest_klines` and `stale_symbols`.
+    The tables are `klines`, `trades` and `funding`, streamed rows included, and any other standard
+    table that has been written. The views are `daily_ohlcv`, `latest_klines` and `stale_symbols`.
     """
     names = {*TABLE_OF_DATA_TYPE.values(), *lake.written_tables()}
-    views = {name: lake.table(name).read() for name in names}
+    views = {name: lake.current(name) for name in names}
     views["daily_ohlcv"] = candles.daily_ohlcv(views["klines"])
     views["latest_klines"] = candles.latest_candles(views["klines"])
     views["stale_symbols"] = anomalies.stale_symbols(views["klines"], as_of)
@@ -29,6 +37,16 @@ def register_views(lake: Lake, as_of: datetime) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def all_series(lake: Lake) -> DataFrame:
+    """The current candles, trades and funding in one table of `value`, `volume`, `is_streamed`."""
+    common = [*LAKE_SERIES, "ts_event", "ingested_at", "source", "is_streamed"]
+    tables = (
+        lake.current(name, "is_streamed").selectExpr(*common, f"{value} value", f"{volume} volume")
+        for name, (value, volume) in _MEASURES.items()
+    )
+    return reduce(DataFrame.union, tables)
+
+
 def register_trade_view(lake: Lake, vendor_ticks: DataFrame, name: str = "all_trades") -> DataFrame:
     """Offer the lake's trades and a vendor's ticks to SQL as one view, and return it."""
     trades.all_sources(lake.table("trades").read(), vendor_ticks).createOrReplaceTempView(name)

@@ -116,6 +116,18 @@ VENUES = {
 
 CURSORS = {**typed("string", *CANDLE_SERIES), "cursor": "bigint"}
 
+# The version of each file that a table holds, once for each day on which that has rows.
+LOADED_FILES = {
+    **typed("string", *LAKE_SERIES, "path"),
+    "size": "bigint",
+    "modified": "timestamp",
+    "ts_date": "date",
+    "row_count": "bigint",
+}
+
+# The days that a fill must fetch again, because one of its calls failed.
+UNFINISHED_DAYS = {**typed("string", *LAKE_SERIES), "ts_date": "date"}
+
 LINEAGE = {
     **typed("string", "source", "symbol", "data_date", "event_type", "event_timestamp"),
     **typed("string", "message", "metadata"),
@@ -133,7 +145,10 @@ LIVE_KLINES = {**KLINES, **typed("bigint", "event_ms", "message_id")}
 
 LIVE_TRADES = {**TRADES, "message_id": "bigint"}
 
-LIVE_TRADE_DAYS = {**typed("string", *INSTRUMENT), "id_block": "bigint", "ts_date": "date"}
+LIVE_TRADE_HOURS = {
+    **typed("string", *INSTRUMENT, "hour"),
+    **typed("bigint", "id_block", "first_id", "last_id"),
+}
 
 LIVE_FUNDING = {
     **FUNDING,

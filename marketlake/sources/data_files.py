@@ -109,12 +109,20 @@ def _inspect(file: File, retries: int = 1) -> tuple[int, str | None]:
     try:
         return sum(_count_lines(block) for _, block in _row_blocks(file)), None
     except _DAMAGE as error:
-        if retries and isinstance(error, OSError):
-            # This may be a passing trouble of the store, not damage.
-            return _inspect(file, retries - 1)
+        if isinstance(error, OSError) and not isinstance(error, FileNotFoundError):
+            _require_readable(file)
+            if retries:
+                return _inspect(file, retries - 1)
         return 0, str(error) or type(error).__name__
 
 
+def _require_readable(file: File) -> None:
+    """Fail the task if the store cannot deliver the bytes: that is no fault of the file."""
+    with file.open() as stream:
+        while stream.read(CHUNK_BYTES):
+            pass
+
+
 def _count_lines(block: bytes) -> int:
     """The non-empty lines. Splitting is slow, so it is done only if some are empty."""
     if block[:1] in (b"", b"\n") or b"\n\n" in block:

@@ -25,17 +25,17 @@ from pyspark.sql.types import StructType
 
 from marketlake.functions.paths import SIDECAR
 from marketlake.functions.text import captured
+from marketlake.schemas import FILES, conform
 from marketlake.session import task_count
-from marketlake.sources.folders import CHUNK_BYTES, Folder
+from marketlake.sources.folders import CHUNK_BYTES, ESCAPED, Folder
 from marketlake.sources.web import WebFolder
 
 COPY_ATTEMPTS = 3
 
-_ENTRIES = pa.schema(
-    {"path": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")}
-)
-_COPIED = pa.schema({"error": pa.string()})
-_WRITTEN = pa.schema({"path": pa.string(), "size": pa.int64()})
+_INSTANT = pa.timestamp("us", "UTC")
+_ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "modified": _INSTANT})
+_COPIED = pa.schema({"error": pa.string(), "stored_at": _INSTANT})
+_WRITTEN = pa.schema({"path": pa.string(), "size": pa.int64(), "stored_at": _INSTANT})
 
 # The archive fans out into symbols four or five folders down. Its first levels are listed by one
 # task, the next ones folder by folder, and the rest recursively.
@@ -114,13 +114,13 @@ def _bounded_chunks(results: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield chunk
 
 
-def list_files(spark: SparkSession, root: str, under: str = "data") -> DataFrame:
-    """`path`, `size`, `modified` and `root` of every file in the folder `under` of a root URI."""
+def list_files(spark: SparkSession, root: str, under: Sequence[str] = ("data",)) -> DataFrame:
+    """`path`, `size`, `modified` and `root` of every file in the folders `under` of a root URI."""
 
     def descend(folder: Folder, path: str, levels: int | None) -> Iterator[dict]:
         for child, entry in folder.entries(path, recursive=levels is None):
             if entry.is_file:
-                yield {"path": child, "size": entry.size, "modified": entry.mtime}
+                yield {"path": child, "size": entry.size, "modified": entry.mtime_ns // 1000}
             elif levels == 1:
                 yield {"path": child}
             elif levels is not None:
@@ -135,7 +135,8 @@ def list_files(spark: SparkSession, root: str, under: str = "data") -> DataFrame
                 yield pa.RecordBatch.from_pylist(list(descend(folder, path, levels)), _ENTRIES)
 
     schema = from_arrow_schema(_ENTRIES)
-    entries = spark.createDataFrame([(under, None, None)], schema)
+    folders = spark.range(1, numPartitions=1).select(F.explode(F.lit([*under, ESCAPED])))
+    entries = conform(folders.toDF("path"), FILES)
     for levels in _LISTING_STEPS:
         spread = entries.repartition(task_count(spark), "path")
         entries = spread.mapInArrow(partial(expand, levels), schema)
@@ -172,6 +173,8 @@ def with_digests(files: DataFrame, name: str = "digest", read_sidecars: bool = T
 def copy_files(files: DataFrame, target_root: str, keep_after_ms: int | None = None) -> DataFrame:
     """Copy each file to its path below `target_root`, and add `error`, which is null on success.
 
+    `stored_at` is the time that the store then gives for the target.
+
     A copy that breaks off or comes out short is tried again, `COPY_ATTEMPTS` times in all. One
     that fails leaves any older file in place. A target of the right size that was written after
     both `keep_after_ms` and its source is taken as done. Copying happens when the result is
@@ -181,8 +184,11 @@ def copy_files(files: DataFrame, target_root: str, keep_after_ms: int | None = N
     if keep_after_ms is not None:
         current_after = F.greatest(F.unix_millis("modified"), F.lit(keep_after_ms))
         files = files.withColumn("current_after_ms", current_after)
-    copied = map_files(files, lambda file: [(copy_file(file, target),)], _COPIED)
-    return copied.drop("root", "current_after_ms")
+
+    def copy(file: File) -> list[tuple]:
+        return [(copy_file(file, target), target.stored_at(file.path))]
+
+    return map_files(files.drop("stored_at"), copy, _COPIED).drop("root", "current_after_ms")
 
 
 def copy_file(file: File, target: Folder) -> str | None:
@@ -199,7 +205,8 @@ def _has_arrived(file: File, target: Folder) -> bool:
     if "current_after_ms" not in file.row:
         return False
     found = target.details(file.path)
-    return found.size == file.row["size"] and found.mtime_ns // 10**6 > file.row["current_after_ms"]
+    is_whole = found.is_file and found.size == file.row["size"]
+    return is_whole and found.mtime_ns // 10**6 > file.row["current_after_ms"]
 
 
 def _try_copy(file: File, target: Folder) -> str | None:
@@ -217,7 +224,7 @@ FileWriter = Callable[[Folder, str, Iterator[pa.RecordBatch]], Iterable[tuple[st
 
 
 def write_files(rows: DataFrame, root: str, order: Sequence[str], write: FileWriter) -> DataFrame:
-    """Write the rows of each `path` to the file of that name, and list `path` and `size` written.
+    """Write the rows of each `path` to the file of that name, listing `path`, `size`, `stored_at`.
 
     `write` receives one file's rows in `order`, a batch at a time, so a file may be far larger
     than memory. It yields the files that it made. Writing happens when the result is computed.
@@ -233,9 +240,9 @@ def write_files(rows: DataFrame, root: str, order: Sequence[str], write: FileWri
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(root)
         written = (
-            made
+            (made, size, folder.stored_at(made))
             for path, pieces in groupby(runs_of_one_path(batches), key=itemgetter(0))
-            for made in write(folder, path, map(itemgetter(1), pieces))
+            for made, size in write(folder, path, map(itemgetter(1), pieces))
         )
         for chunk in _bounded_chunks(written):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_WRITTEN)

@@ -13,7 +13,12 @@ from pyarrow import fs
 
 CHUNK_BYTES = 1 << 20
 
+# Files whose paths cannot be used lie here under a hash, each beside a note of its path.
+ESCAPED = "_escaped"
+
+_NOTE = ".path"
 _LONGEST_NAME = 255
+_UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.part")
 
 
 class Folder:
@@ -41,6 +46,9 @@ class Folder:
         parent = posixpath.dirname(target)
         unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
         self._fs.create_dir(parent)
+        if target != f"{self._base}/{path}":
+            with self._fs.open_output_stream(target + _NOTE) as note:
+                note.write(path.encode())
         try:
             with self._fs.open_output_stream(unfinished, compression=None) as stream:
                 yield stream
@@ -54,16 +62,26 @@ class Folder:
         """A file's size and modified time, both None if it is absent."""
         return self._fs.get_file_info(self._locate(path))
 
+    def stored_at(self, path: str) -> int | None:
+        """When the file was written by the store's clock, in microseconds; None if it is absent."""
+        nanoseconds = self.details(path).mtime_ns
+        return None if nanoseconds is None else nanoseconds // 1000
+
     def entries(self, path: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The relative path and details of all but hidden entries in a folder, if it exists."""
+        """The relative path and details of each finished entry in a folder, if it exists."""
         selector = fs.FileSelector(self._locate(path), allow_not_found=True, recursive=recursive)
         for entry in self._fs.get_file_info(selector):
-            if not entry.base_name.startswith("."):
+            if _UNFINISHED.fullmatch(entry.base_name):
+                continue
+            if path != ESCAPED:
                 yield entry.path.removeprefix(f"{self._base}/"), entry
+            elif not entry.path.endswith(_NOTE):
+                with self._fs.open_input_stream(entry.path + _NOTE) as note:
+                    yield note.read().decode(), entry
 
     def _locate(self, path: str) -> str:
         """Paths come from data, so one that could leave the root or is no file name is hashed."""
         names = path.encode().split(b"/")
         if any(n in (b"", b".", b"..") or b"\0" in n or len(n) > _LONGEST_NAME for n in names):
-            path = f"_escaped/{hashlib.sha256(path.encode()).hexdigest()}"
+            path = f"{ESCAPED}/{hashlib.sha256(path.encode()).hexdigest()}"
         return f"{self._base}/{path}"

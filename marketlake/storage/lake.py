@@ -1,7 +1,9 @@
 """The lake: the named tables and logs under one root folder."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,35 +11,44 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.epochs import millis
 from marketlake.markets import require_one_of
-from marketlake.operators import lineage
+from marketlake.operators import lineage, live_rows
 from marketlake.schemas import CANDLE_SERIES, INSTRUMENT, VENUE_INSTRUMENT, Schema
 from marketlake.storage.locations import Location
-from marketlake.storage.tables import Layout, Log, Table
+from marketlake.storage.tables import SYMBOL_BUCKET, Layout, Log, Table
 
+SYMBOL_BUCKETS = 16
 
-def _by_slot(schema: Schema, period: str) -> Layout:
-    return Layout(schema, [period], [*VENUE_INSTRUMENT, "slot"], time="slot")
+_BUCKETS_NOTE = "_SYMBOL_BUCKETS_"
 
 
-# Time series are partitioned by date and sorted by series. A folder per symbol and day would give
-# millions of files of a few rows each. Funding has only a few events a day, so it goes by month.
-# Large tables whose newest partition a stream rewrites in every batch go by hour.
+def _by_slot(schema: Schema) -> Layout:
+    return Layout(schema, ["ts_hour"], [*VENUE_INSTRUMENT, "slot"], time="slot")
+
+
+# Time series are partitioned by date and symbol bucket, and sorted by series. A folder per symbol
+# and day would give millions of files of a few rows each. Funding has only a few events a day, so
+# it goes by month. Tables that a stream consults in every batch go by hour.
 LAYOUTS = {
-    "klines": Layout(schemas.KLINES, ["ts_date"], [*CANDLE_SERIES, "ts_event"]),
-    "trades": Layout(schemas.TRADES, ["ts_date", "data_type"], [*INSTRUMENT, "ts_event"]),
-    "funding": Layout(schemas.FUNDING, ["ts_month"], [*INSTRUMENT, "ts_event"]),
+    "klines": Layout(schemas.KLINES, ["ts_date", SYMBOL_BUCKET], [*CANDLE_SERIES, "ts_event"]),
+    "trades": Layout(
+        schemas.TRADES, ["ts_date", "data_type", SYMBOL_BUCKET], [*INSTRUMENT, "ts_event"]
+    ),
+    "funding": Layout(schemas.FUNDING, ["ts_month", SYMBOL_BUCKET], [*INSTRUMENT, "ts_event"]),
     "vendor_trades": Layout(schemas.VENDOR_TRADES, ["ts_date"], [*VENUE_INSTRUMENT, "ts_event"]),
     "venue_klines": Layout(schemas.VENUE_KLINES, ["ts_date"], [*VENUE_INSTRUMENT, "open_time"]),
     "symbols": Layout(schemas.SYMBOLS, ["trade_type"], ["symbol"]),
     "venues": Layout(schemas.VENUES, ["trade_type"], ["venue"]),
     "cursors": Layout(schemas.CURSORS, ["trade_type"], ["symbol", "bar_interval"]),
-    "live_klines": Layout(schemas.LIVE_KLINES, ["ts_date"], [*CANDLE_SERIES, "ts_event"]),
-    "live_trades": Layout(schemas.LIVE_TRADES, ["ts_date"], [*INSTRUMENT, "trade_id"]),
-    "live_trade_days": Layout(schemas.LIVE_TRADE_DAYS, ["trade_type"], ["symbol", "id_block"]),
-    "live_funding": Layout(schemas.LIVE_FUNDING, ["ts_date"], [*INSTRUMENT, "ts_event"]),
-    "trade_bars": _by_slot(schemas.TRADE_BARS, "ts_hour"),
-    "marks_with_last_price": _by_slot(schemas.MARKS_WITH_LAST_PRICE, "ts_hour"),
-    "feed_activity": _by_slot(schemas.FEED_ACTIVITY, "ts_date"),
+    "loaded_files": Layout(schemas.LOADED_FILES, ["data_type", SYMBOL_BUCKET], ["path"]),
+    "unfinished_mirror_days": Layout(schemas.UNFINISHED_DAYS, ["data_type"], INSTRUMENT),
+    "unfinished_lake_days": Layout(schemas.UNFINISHED_DAYS, ["data_type"], INSTRUMENT),
+    "live_klines": Layout(schemas.LIVE_KLINES, ["ts_hour"], [*CANDLE_SERIES, "ts_event"]),
+    "live_trades": Layout(schemas.LIVE_TRADES, ["ts_hour"], [*INSTRUMENT, "trade_id"]),
+    "live_trade_hours": Layout(schemas.LIVE_TRADE_HOURS, ["id_block"], INSTRUMENT),
+    "live_funding": Layout(schemas.LIVE_FUNDING, ["ts_hour"], [*INSTRUMENT, "ts_event"]),
+    "trade_bars": _by_slot(schemas.TRADE_BARS),
+    "marks_with_last_price": _by_slot(schemas.MARKS_WITH_LAST_PRICE),
+    "feed_activity": _by_slot(schemas.FEED_ACTIVITY),
 }
 
 TABLE_OF_DATA_TYPE = {
@@ -49,24 +60,56 @@ TABLE_OF_DATA_TYPE = {
 
 
 class Lake:
-    """The tables under `root`. `initial` gives the rows that some of them start with, by name."""
+    """The tables under `root`. `initial` gives the rows that some of them start with, by name.
+
+    `symbol_buckets` applies to a new lake; an existing one keeps the number that it began with.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, initial: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: Mapping[str, DataFrame] | None = None,
+        symbol_buckets: int = SYMBOL_BUCKETS,
     ):
         self.spark = spark
         self.root = str(root)
         self._initial = dict(initial or {})
+        self._buckets_if_new = symbol_buckets
         self.lineage = Log(spark, f"{root}/lineage", schemas.LINEAGE)
         self.dead_letters = Log(spark, f"{root}/dead_letters", schemas.DEAD_LETTERS)
 
+    @cached_property
+    def symbol_buckets(self) -> int:
+        """The number of buckets into which the time series deal their symbols."""
+        root = Location(self.spark, self.root)
+        for name in root.names():
+            if name.startswith(_BUCKETS_NOTE):
+                return int(name.removeprefix(_BUCKETS_NOTE))
+        (root / f"{_BUCKETS_NOTE}{self._buckets_if_new}").touch()
+        return self._buckets_if_new
+
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """One of the standard tables, or a job's own table if a `layout` is given."""
         if layout is None:
             require_one_of("table", name, LAYOUTS)
             layout = LAYOUTS[name]
+        if SYMBOL_BUCKET in layout.partition_by:
+            layout = replace(layout, buckets=self.symbol_buckets)
         return Table(self.spark, f"{self.root}/{name}", layout, self._initial.get(name))
 
+    def current(self, name: str, flag: str | None = None) -> DataFrame:
+        """A table as readers should see it: candles, trades and funding with their streamed rows.
+
+        A column named `flag` tells which rows those are.
+        """
+        parts = [self.table(name).read()]
+        if name in live_rows.IDENTITIES and (live := self.table(f"live_{name}")).is_written():
+            parts = live_rows.overlay(*parts, live.read(), live_rows.IDENTITIES[name])
+        if flag:
+            parts = [rows.withColumn(flag, F.lit(place > 0)) for place, rows in enumerate(parts)]
+        return reduce(DataFrame.unionByName, parts)
+
     def written_tables(self) -> list[str]:
         """The names of the standard tables that have a folder."""
         return [name for name in Location(self.spark, self.root).names() if name in LAYOUTS]
@@ -76,14 +119,22 @@ class Lake:
         return Log(self.spark, f"{self.root}/quarantine/{name}", {**schema, "reason": "string"})
 
     def log_events(self, events: DataFrame, as_of: datetime, batch: str | None = None) -> None:
-        """Append provenance events to the lineage log."""
+        """Append provenance events to the lineage log, as they are."""
         self.lineage.append(lineage.to_stored(events, as_of), batch)
 
+    def log_own_events(self, events: DataFrame, as_of: datetime, batch: str | None = None) -> None:
+        """Number a job's `new_events` after all earlier ones and log them; a named batch, once."""
+        earlier = self.lineage.batches()
+        if batch not in earlier:
+            self.log_events(lineage.numbered(events, len(earlier)), as_of, batch)
+
     def events(self) -> DataFrame:
         """The lineage log in the form that the lineage operators take."""
         return lineage.from_stored(self.lineage.read())
 
-    def log_failures(self, failures: DataFrame, job: str, as_of: datetime) -> None:
+    def log_failures(
+        self, failures: DataFrame, job: str, as_of: datetime, batch: str | None = None
+    ) -> None:
         """Append rows of `path`, `symbol`, `data_type` and `error` to the dead-letter log."""
         stamped = failures.withColumns({"source": F.lit(job), "ingested_at": F.lit(millis(as_of))})
-        self.dead_letters.append(stamped)
+        self.dead_letters.append(stamped, batch)

@@ -1,9 +1,5 @@
 """Folder look-ups through the session's Hadoop configuration, on any store Spark can write to."""
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 
@@ -58,10 +54,3 @@ class Location:
     def modified_ms(self) -> int:
         """When the file was last changed by the store's own clock, in epoch milliseconds."""
         return self._fs.getFileStatus(self._path).getModificationTime()
-
-    @contextmanager
-    def work_folder(self) -> Iterator["Location"]:
-        """A new child folder, removed if the block succeeds and left for recovery if it fails."""
-        made_here = self / uuid.uuid4().hex
-        yield made_here
-        self._fs.delete(made_here._path, True)

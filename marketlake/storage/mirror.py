@@ -1,22 +1,33 @@
 """The mirror: a folder of archive files, and a manifest of what it holds.
 
-Jobs read the manifest, a Parquet log, and so never have to list millions of objects. It also
-carries the verified state, as rows for marker files. Discarding a file takes it out of the
-manifest; its bytes stay until a later download replaces them, and `discarded` lists such files for
-whoever manages the storage.
+Jobs read the manifest, a Parquet log, and so need not list millions of objects; `drift` compares it
+with the folder. It also carries the verified state, as rows for marker files. Discarding a file
+takes it out of the manifest; its bytes stay until a later download replaces them, and `discarded`
+lists such files for whoever manages the storage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.markets import EVERYTHING, Selection
+from marketlake.functions import paths
+from marketlake.markets import EVERYTHING, MARKET_FOLDERS, Selection
+from marketlake.operators import sync
 from marketlake.operators.inventory import INVENTORY, in_series
 from marketlake.operators.ordering import first_per_key, greatest_first
-from marketlake.schemas import FILE_SERIES, FILES
+from marketlake.schemas import FILE_SERIES, FILES, conform
+from marketlake.session import checkpoint
 from marketlake.sources.files import copy_files, list_files
 from marketlake.storage.locations import Location
 from marketlake.storage.tables import Log
 
+# After this many batches of changes the manifest is written out whole, and readers start there.
+BATCHES_PER_COMPACTION = 16
+
+_WHOLE = "-whole"
+
+# `stored_at` is the store's own time for a file, or the time at which the file was discarded.
+_CHANGE = {**FILES, "stored_at": "timestamp"}
+
 
 class Mirror:
     """A copy of the archive's `data` folder under `root`."""
@@ -24,24 +35,53 @@ class Mirror:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root).uri
-        self._manifest = Log(spark, f"{root}/manifest", {**INVENTORY, "present": "boolean"})
+        entry = {**INVENTORY, **_CHANGE, "present": "boolean"}
+        self._manifest = Log(spark, f"{root}/manifest", entry)
 
     def files(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The inventory of the selected series, with the `root` at which the files can be read."""
-        present = self._latest_entries().where("present").drop("present")
+        present = self._latest_entries().where("present").drop("present", "stored_at")
         return selection.apply(present).withColumn("root", F.lit(self.root))
 
-    def discarded(self) -> DataFrame:
-        """The paths that no longer belong to the mirror, though their bytes may still be there."""
-        return self._latest_entries().where("NOT present").select("path")
+    def discarded(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The files that no longer belong to the mirror, though their bytes may still be there."""
+        gone = self._latest_entries().where(~F.col("present") & paths.marked_zip("path").isNull())
+        return selection.apply(gone).select("path")
+
+    def listing(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The selected files that really lie in the folder, with the store's sizes and times."""
+        narrowing = [selection.frequency, selection.data_type] if selection.frequency else []
+        folders = (["data", MARKET_FOLDERS[market], *narrowing] for market in selection.markets)
+        under = ["/".join(filter(None, names)) for names in folders]
+        return selection.apply(in_series(list_files(self.spark, self.root, under)))
+
+    def drift(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """How the folder differs from the manifest, as `sync.drift` tells it."""
+        entries = selection.apply(self._latest_entries())
+        return checkpoint(sync.drift(entries, self.listing(selection)))
+
+    def accept(self, drift: DataFrame) -> None:
+        """Make the manifest agree with what `drift` found. A drifted ZIP stops being verified."""
+        drifted = drift.where("drift != 'same'")
+        is_lost = F.col("drift") == "lost"
+        zips = drifted.select(paths.without_sidecar_ending("path").alias("zip_path"))
+        outdated = sync.markers(self.files()).join(zips, "zip_path", "left_semi")
+        gone = drifted.where(is_lost).select("path").union(outdated.select("path"))
+        self.record(drifted.where(~is_lost), gone)
+
+    def adopt(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """Take in what other tools added to, changed in or removed from the folder; list it."""
+        drift = self.drift(selection)
+        self.accept(drift)
+        return drift.where("drift != 'same'").select("path", "drift")
 
     def record(self, arrived: DataFrame, discarded: DataFrame | None = None) -> None:
         """Note in one step the files that arrived, with size and time, and the paths that go."""
-        changes = arrived.select(*FILES, F.lit(True).alias("present"))
+        changes = conform(arrived, _CHANGE).withColumn("present", F.lit(True))
         if discarded is not None:
-            gone = discarded.select("path", F.lit(False).alias("present"))
+            gone = discarded.selectExpr("path", "now() AS stored_at", "false AS present")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._manifest.append(in_series(changes))
+        self._append(in_series(changes))
 
     def receive(self, files: DataFrame) -> DataFrame:
         """Copy files in, as `copy_files` does, without recording them yet.
@@ -53,20 +93,26 @@ class Mirror:
         began.touch()
         return copy_files(files, self.root, keep_after_ms=began.modified_ms())
 
-    def adopt(self) -> None:
-        """List the folder, and take in the files that other tools put there."""
-        known = self._manifest.read().select("path")
-        self.record(list_files(self.spark, self.root).join(known, "path", "left_anti"))
-
     def restore(self, files: DataFrame) -> None:
         """Copy an inventory's files into the mirror, keeping their modified times."""
         failure = F.raise_error(F.concat_ws(": ", F.lit("cannot restore"), "path", "error"))
         present = F.when(F.col("error").isNull(), True).otherwise(failure)
-        self._manifest.append(copy_files(files, self.root).withColumn("present", present))
+        self._append(copy_files(files, self.root).withColumn("present", present))
+
+    def _append(self, entries: DataFrame) -> None:
+        self._manifest.append(entries)
+        if len(self._current_batches()) > BATCHES_PER_COMPACTION:
+            self._manifest.append(self._latest_entries(), self._manifest.next_name() + _WHOLE)
+
+    def _current_batches(self) -> list[str]:
+        names = self._manifest.batches()
+        wholes = [place for place, name in enumerate(names) if name.endswith(_WHOLE)]
+        return names[max(wholes, default=0) :]
 
     def _latest_entries(self) -> DataFrame:
-        entries = self._manifest.read(with_batch=True)
-        if len(self._manifest.batches()) > 1:
+        batches = self._current_batches()
+        entries = self._manifest.read(with_batch=True, batches=batches)
+        if len(batches) > 1:
             # The series follows from the path; naming it lets selections reach the Parquet scan.
             newest_first = greatest_first("batch", "present")
             entries = first_per_key(entries, ["path", *FILE_SERIES], newest_first)

@@ -1,9 +1,8 @@
 """Partitioned Parquet tables and logs whose writes can be repeated safely.
 
-Tables are plain Hive-style Parquet, changed with Spark's dynamic partition overwrite. That
-overwrite is not atomic, so when the new content of a partition includes rows that exist nowhere
-else, it is first written in full under `_pending`. If the job stops while publishing it, the next
-writer finishes the work. A table takes one writer at a time.
+Tables are plain Hive-style Parquet, changed by appends and by Spark's dynamic partition overwrite.
+That overwrite stages all its files and then moves them into place, one partition at a time. If the
+job stops in between, the next writer publishes what is left. A table takes one writer at a time.
 """
 
 import uuid
@@ -15,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import ColumnOrName, blank_to_null, or_blank
-from marketlake.functions.epochs import HOUR, day_of, iso_seconds
+from marketlake.functions.epochs import day_of, iso_seconds
 from marketlake.operators.joins import with_keys, without_keys
-from marketlake.schemas import Schema, conform, ddl, empty
+from marketlake.schemas import INSTRUMENT, Schema, conform, ddl, empty
 from marketlake.session import Bounded, checkpoint, counted
 from marketlake.storage.locations import Location
 
+SYMBOL_BUCKET = "symbol_bucket"
+
+_STAGING = ".spark-staging-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LEVEL = "\N{INFORMATION SEPARATOR ONE}"
 
@@ -36,15 +38,17 @@ _PERIODS = {
 class Layout:
     """How a table is laid out.
 
-    Files are sorted by `sort_by`, so that Parquet statistics skip other markets and symbols; its
-    first column must never be null. `ts_month`, `ts_date` and `ts_hour` may partition a table
-    without being in its schema, and are then derived from the `time` column.
+    Files are sorted by `sort_by`, so that Parquet statistics skip other markets and symbols.
+    `ts_month`, `ts_date` and `ts_hour` may partition a table without being in its schema, and are
+    then derived from the `time` column. So may `symbol_bucket`, which deals each market's symbols
+    into `buckets`, so that changing a few symbols leaves the files of most others alone.
     """
 
     schema: Schema
     partition_by: Sequence[str]
     sort_by: Sequence[str]
     time: str = "ts_event"
+    buckets: int = 1
 
     def periods(self, time: ColumnOrName) -> dict[str, Column]:
         """The values that the table's date partition columns have at `time`."""
@@ -58,9 +62,10 @@ class Layout:
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """Conform `rows` to the schema and add the derived partition columns."""
-        rows = conform(rows, self.schema)
-        derives = len(self.stored_schema) > len(self.schema)
-        return rows.withColumns(self.periods(self.time)) if derives else rows
+        bucket = F.pmod(F.xxhash64(*INSTRUMENT), F.lit(self.buckets)).cast("string")
+        derivable = {**self.periods(self.time), SYMBOL_BUCKET: bucket}
+        derived = {name: derivable[name] for name in self.partition_by if name not in self.schema}
+        return conform(rows, self.schema).withColumns(derived)
 
     def partition_key(self) -> Column:
         """A row's partition as one string."""
@@ -74,7 +79,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class Batch:
-    """Checkpointed incoming `rows`, their `count`, and the `partitions` into which they fall."""
+    """Frozen or written `rows`, their `count`, and the `partitions` into which they fall."""
 
     rows: DataFrame
     count: int
@@ -91,10 +96,11 @@ class Batch:
 
 @dataclass(frozen=True)
 class Slice:
-    """The stored `rows` of some `partitions`, as `Table.overwrite` needs them to be named."""
+    """The stored `rows` of the `partitions` that exist among those `asked` for; None is all."""
 
     rows: DataFrame
     partitions: frozenset[str] = frozenset()
+    asked: frozenset[str] | None = None
 
 
 class Table:
@@ -113,18 +119,29 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._visible(self._scan()) if self._folders() else self._unwritten()
+        return self._visible(self._scan()) if self.is_written() else self._unwritten()
 
     def read_between(self, start: int, end: int) -> DataFrame:
         """Rows whose time is in [start, end), in microseconds, skipping other partitions."""
         in_range = F.col(self.layout.time).between(start, end - 1)
-        if not self._folders():
+        if not self.is_written():
             return self._unwritten().where(in_range)
         first, last = self.layout.periods(F.lit(start)), self.layout.periods(F.lit(end - 1))
         for name in first:
             in_range &= F.col(name).between(first[name], last[name]) | F.col(name).isNull()
         return self._visible(self._scan().where(in_range))
 
+    def read_outside(self, part: Slice) -> DataFrame:
+        """The rows of all partitions that `part` was not taken for."""
+        if part.asked is None:
+            return empty(self.spark, self.layout.schema)
+        return self._visible(self._scan().where(~self.layout.partition_key().isin(*part.asked)))
+
+    def is_written(self) -> bool:
+        """Whether the table has partitions of its own."""
+        prefix = f"{self.layout.partition_by[0]}="
+        return not self._is_initial() and any(n.startswith(prefix) for n in self.location.names())
+
     def freeze(self, rows: DataFrame) -> Batch:
         """Compute incoming rows once, noting in the same pass how many there are and where."""
         rows, seen = counted(self.layout.to_stored(rows), self.layout.partitions_seen())
@@ -137,35 +154,33 @@ class Table:
         A table that is still unwritten is one slice as a whole.
         """
         self.recover()
-        folders = self._folders()
-        if not folders:
+        if not self.is_written():
             return Slice(self._unwritten())
-        key = self.layout.partition_key()
-        if partitions is None:
-            partitions = self.read()
         if isinstance(partitions, DataFrame):
-            keys = self.layout.to_stored(partitions).select(key).distinct()
-            partitions = [row[0] for row in keys.collect()]
-        stored = frozenset(name for name in partitions if _top_level(name) in folders)
-        if not stored:
-            return Slice(empty(self.spark, self.layout.schema))
-        rows = self._scan(*{folders[_top_level(name)] for name in stored})
-        return Slice(self._visible(rows.where(key.isin(*stored))), stored)
+            partitions = self._partitions_of(partitions)
+        asked = None if partitions is None else frozenset(partitions)
+        if not (folders := self._folders(asked)):
+            return Slice(empty(self.spark, self.layout.schema), asked=asked)
+        return Slice(self._visible(self._scan(*folders.values())), frozenset(folders), asked)
 
     def overwrite(self, part: Slice, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions that `part` was taken for."""
-        rows = self.layout.to_stored(rows)
-        if not part.partitions:
-            self._write(rows, "overwrite")
-            return
-        with (self.location / "_pending").work_folder() as staged:
-            self._stage(rows, part.partitions, staged)
-            self._publish(staged)
+        rows, key = self.layout.to_stored(rows), self.layout.partition_key()
+        if part.asked is not None:
+            refusal = F.concat(F.lit("rows would wipe a partition outside their slice: "), key)
+            first = self.layout.partition_by[0]
+            guarded = F.when(key.isin(*part.asked), F.col(first)).otherwise(F.raise_error(refusal))
+            rows = rows.withColumn(first, guarded)
+        emptied = part.partitions - self._write(rows, "overwrite").partitions
+        # A dynamic overwrite only replaces the partitions for which it gets a row.
+        nothing = empty(self.spark, self.layout.schema).drop(*self.layout.partition_by)
+        for folder in self._folders(emptied).values():
+            nothing.write.parquet(folder, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
         self.recover()
-        if self._folders():
+        if self.is_written():
             self._write(self.layout.to_stored(rows), "append")
         else:
             first = self._unwritten().unionByName(conform(rows, self.layout.schema))
@@ -177,20 +192,36 @@ class Table:
         The keys must determine the partition.
         """
         if self._initial is None and not self.location.exists():
-            return self._write(self.layout.to_stored(rows), "overwrite")
+            return self._write(self.layout.to_stored(rows), "overwrite").count
         batch = self.freeze(rows)
-        part = self.slice(batch.partitions)
-        self.overwrite(part, batch.untouched(part.rows, keys).unionByName(batch.rows))
+        self.exchange(batch, keys, batch.rows)
         return batch.count
 
+    def exchange(self, outgoing: Batch, keys: Sequence[str], rows: DataFrame) -> None:
+        """Put `rows` in place of all stored rows whose key occurs in `outgoing`.
+
+        Only the partitions that hold such a key are rewritten; to the others, rows are appended.
+        """
+        rows, part = conform(rows, self.layout.schema), self.slice(outgoing.partitions)
+        if part.asked is None:
+            self.overwrite(part, outgoing.untouched(part.rows, keys).unionByName(rows))
+            return
+        taken = self._partitions_of(outgoing.matching(part.rows, keys))
+        rows, is_taken = self.layout.to_stored(rows), self.layout.partition_key().isin(*taken)
+        if taken:
+            part = self.slice(taken)
+            entering = rows.where(is_taken).select(*self.layout.schema)
+            self.overwrite(part, outgoing.untouched(part.rows, keys).unionByName(entering))
+        if outgoing.partitions - taken:
+            self._write(rows.where(~is_taken), "append")
+
     def replace_between(self, rows: DataFrame, start: int, end: int) -> None:
         """Make `rows` the whole content of the time range [start, end), in microseconds."""
-        time = self.layout.time
-        in_range = F.col(time).between(start, end - 1)
-        hours = self.spark.range(start - start % HOUR, end, HOUR, 1).toDF(time)
-        part = self.slice(hours.withColumns(self.layout.periods(time)))
-        fresh = conform(rows, self.layout.schema).where(in_range)
-        self.overwrite(part, part.rows.where(~in_range.eqNullSafe(True)).unionByName(fresh))
+        in_range = F.col(self.layout.time).between(start, end - 1)
+        fresh = self.freeze(rows.where(in_range))
+        self.recover()
+        part = self.slice(fresh.partitions | self._partitions_of(self.read_between(start, end)))
+        self.overwrite(part, part.rows.where(~in_range.eqNullSafe(True)).unionByName(fresh.rows))
 
     def consolidate(self, partitions: Collection[str] | None = None) -> None:
         """Rewrite partitions that many appends have left in small files."""
@@ -199,78 +230,62 @@ class Table:
 
     def recover(self) -> None:
         """Finish any overwrite that an earlier run staged completely but did not publish."""
-        pending = self.location / "_pending"
-        for staged in (pending / name for name in pending.names()):
-            if (staged / "_STAGED").exists():
-                self._publish(staged)
+        for name in self.location.names():
+            if name.startswith(_STAGING) and (done := self.location / name / "_SUCCESS").exists():
+                staged = self.location / name
+                if left := [f"{staged}/{child}" for child in staged.names() if "=" in child]:
+                    self._write(self._scan(*left, root=staged), "overwrite")
+                done.rename("_PUBLISHED")
 
     def _is_initial(self) -> bool:
         return self._initial is not None and not (self.location / "_WRITTEN").exists()
 
-    def _folders(self) -> dict[str, str]:
-        """The top-level partition folders by value; none while `initial` stands in for them."""
-        if self._is_initial():
+    def _partitions_of(self, rows: DataFrame) -> frozenset[str]:
+        keys = self.layout.to_stored(rows).select(self.layout.partition_key()).distinct()
+        return frozenset(key for (key,) in keys.collect())
+
+    def _folders(self, partitions: frozenset[str] | None) -> dict[str, str]:
+        """The folder of each of these partitions that exists, or of all."""
+        if partitions is not None and not partitions:
             return {}
-        prefix = f"{self.layout.partition_by[0]}="
-        return {
-            unquote(name.removeprefix(prefix)): f"{self.location}/{name}"
-            for name in self.location.names()
-            if name.startswith(prefix)
-        }
+        found = {(): str(self.location)}
+        for depth, column in enumerate(self.layout.partition_by, 1):
+            on_the_way = {tuple(key.split(_LEVEL)[:depth]) for key in partitions or ()}
+            children = (
+                ((*values, unquote(name.removeprefix(f"{column}="))), f"{folder}/{name}")
+                for values, folder in found.items()
+                for name in Location(self.spark, folder).names()
+                if name.startswith(f"{column}=")
+            )
+            found = {key: path for key, path in children if partitions is None or key in on_the_way}
+        return {_LEVEL.join(values): folder for values, folder in found.items()}
 
     def _unwritten(self) -> DataFrame:
         if self._is_initial():
             return conform(self._initial, self.layout.schema)
         return empty(self.spark, self.layout.schema)
 
-    def _scan(self, *folders: str) -> DataFrame:
-        root = str(self.location)
-        reader = self.spark.read.schema(ddl(self.layout.stored_schema)).option("basePath", root)
-        return reader.parquet(*(folders or [root]))
+    def _scan(self, *folders: str, root: Location | None = None) -> DataFrame:
+        base = str(root or self.location)
+        reader = self.spark.read.schema(ddl(self.layout.stored_schema)).option("basePath", base)
+        return reader.parquet(*(folders or [base]))
 
     def _visible(self, stored: DataFrame) -> DataFrame:
-        """Hide placeholder rows, and restore the '' that a partition folder records as null."""
+        """The schema's columns, with the '' that a partition folder records as null restored."""
         schema = self.layout.schema
         texts = [name for name in self.layout.partition_by if schema.get(name) == "string"]
-        return (
-            stored.where(F.col(self.layout.sort_by[0]).isNotNull())
-            .withColumns({name: or_blank(name) for name in texts})
-            .selectExpr(*(f"`{name}`" for name in schema))
-        )
+        restored = stored.withColumns({name: or_blank(name) for name in texts})
+        return restored.selectExpr(*(f"`{name}`" for name in schema))
 
-    def _stage(self, rows: DataFrame, partitions: frozenset[str], staged: Location) -> None:
-        """Write the partitions' new content, with a placeholder row for any that ends up empty.
-
-        A dynamic overwrite only replaces partitions for which it gets a row.
-        """
-        rows, seen = counted(rows, self.layout.partitions_seen())
-        rows.write.parquet(str(staged))
-        filled, folders = set(seen.get["partitions"]), self._folders()
-        if unread := [name for name in filled - partitions if _top_level(name) in folders]:
-            raise ValueError(f"rows would wipe partitions outside their slice: {sorted(unread)}")
-        if emptied := sorted(partitions - filled):
-            keys = self.spark.range(1).select(F.explode(F.lit(emptied)).alias("key"))
-            values = (
-                F.nullif(F.split("key", _LEVEL)[place], F.lit(_NULL_PARTITION)).alias(name)
-                for place, name in enumerate(self.layout.partition_by)
-            )
-            placeholders = conform(keys.select(*values), self.layout.stored_schema)
-            placeholders.write.mode("append").parquet(str(staged))
-        (staged / "_STAGED").touch()
-
-    def _publish(self, staged: Location) -> None:
-        rows = self.spark.read.schema(ddl(self.layout.stored_schema)).parquet(str(staged))
-        self._write(rows, "overwrite")
-        (staged / "_STAGED").rename("_PUBLISHED")
-
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _write(self, rows: DataFrame, mode: str) -> Batch:
         """Write evenly sized, sorted files: rebalancing splits big partitions and joins small."""
         partition_by = list(self.layout.partition_by)
-        rows, seen = counted(rows.hint("rebalance", *partition_by))
-        ordered = rows.sortWithinPartitions(*partition_by, *self.layout.sort_by)
+        balanced = rows.hint("rebalance", *partition_by)
+        balanced, seen = counted(balanced, self.layout.partitions_seen())
+        ordered = balanced.sortWithinPartitions(*partition_by, *self.layout.sort_by)
         _save(ordered, self.location, partition_by, mode)
         (self.location / "_WRITTEN").touch()
-        return seen.get["rows"]
+        return Batch(rows, seen.get["rows"], frozenset(seen.get["partitions"]))
 
 
 class Log:
@@ -286,28 +301,40 @@ class Log:
         names = self.location.names()
         return [unquote(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
 
-    def read(self, with_batch: bool = False) -> DataFrame:
-        """All rows, optionally with the name of their `batch`."""
-        schema = {**self.schema, "batch": "string"}
-        if self.batches():
-            rows = self.spark.read.schema(ddl(schema)).parquet(str(self.location))
+    def read(self, with_batch: bool = False, batches: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some `batches`, optionally with the name of their `batch`."""
+        schema, root = {**self.schema, "batch": "string"}, str(self.location)
+        if self.batches() if batches is None else batches:
+            reader = self.spark.read.schema(ddl(schema)).option("basePath", root)
+            rows = reader.parquet(*([f"{root}/batch={name}" for name in batches or ()] or [root]))
         else:
             rows = empty(self.spark, schema)
         return rows if with_batch else rows.drop("batch")
 
+    def next_name(self) -> str:
+        """A new name that sorts after those given before."""
+        return f"{len(self.batches()):010d}-{uuid.uuid4().hex}"
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add a batch; an empty one leaves no file.
 
         Unnamed batches get names that sort in the order of their appends. Appending a named batch
         again takes the place of its earlier attempt, so a replayed job logs nothing twice.
         """
-        name = batch or f"{len(self.batches()):010d}-{uuid.uuid4().hex}"
+        name = batch or self.next_name()
         rows = conform(rows, self.schema).hint("rebalance").withColumn("batch", F.lit(name))
         _save(rows, self.location, ["batch"], "overwrite")
 
 
-def _top_level(partition: str) -> str:
-    return partition.partition(_LEVEL)[0]
+def content_name(job: str, columns: Sequence[str]) -> Column:
+    """An aggregate that names a log's batch after the job and its input, in any order of rows."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(38)"))
+    return F.concat_ws("-", F.lit(job), F.count("*"), F.hex(F.xxhash64(total))).alias("batch")
+
+
+def batch_name(job: str, rows: DataFrame) -> str:
+    """The `content_name` of `rows`, under which a rerun on them replaces what it logged before."""
+    return rows.agg(content_name(job, rows.columns)).first()[0]
 
 
 def _save(rows: DataFrame, location: Location, partition_by: list[str], mode: str) -> None:

@@ -1,6 +1,7 @@
 """Keeping candle, trade and funding tables current from the live feed.
 
-They have the columns of the lake's tables, and those that decide between two messages.
+They have the columns of the lake's tables, and those that decide between two messages. A batch
+reads and writes only the hours that it touches. `Lake.current` lays them over the stored rows.
 """
 
 from collections.abc import Callable
@@ -23,7 +24,7 @@ from marketlake.storage.lake import Lake
 from marketlake.storage.tables import Batch, Table
 from marketlake.streaming.runner import for_each_batch
 
-TRADE_IDS_PER_BLOCK = 1 << 16
+TRADE_IDS_PER_BLOCK = 1 << 22
 
 
 def keep_candles(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -42,25 +43,27 @@ def keep_candles(messages: DataFrame, lake: Lake, every: str | None = None) -> S
 def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each trade once in `live_trades`, as its message with the least id reported it.
 
-    New trades are appended; a day is rewritten only when a stored trade of it is superseded. Two
-    messages may put one trade on different days. To find the other day without scanning the table,
-    a small index lists the days on which each block of a symbol's ids has been seen.
+    New trades are appended; an hour is rewritten only when a stored trade of it is superseded. Two
+    messages may put one trade in different hours. To find the other without scanning the table, a
+    small index has each hour's range of ids, so trades that come in order meet no stored ones.
     """
     trade = ["trade_id", *INSTRUMENT]
     wins = F.col("stored_id").isNull() | (F.col("message_id") < F.col("stored_id"))
 
     def upsert(table: Table, batch: Batch) -> None:
         arrived = first_per_key(batch.rows, trade, ["message_id"])
-        stored = table.slice(_index_days(lake, batch.rows)).rows.selectExpr(
-            *trade, "message_id AS stored_id", "CAST(ts_date AS string) AS stored_day"
+        hour = table.layout.periods("ts_event")["ts_hour"]
+        hours = _index_hours(lake, batch.rows.withColumn("hour", hour))
+        stored = table.slice(hours).rows.select(
+            *trade, F.col("message_id").alias("stored_id"), hour.alias("stored_hour")
         )
         winners, seen = counted(
             arrived.join(stored, trade, "left").where(wins),
-            F.collect_set("stored_day").alias("superseded_days"),
+            F.collect_set("stored_hour").alias("superseded"),
         )
         winners = checkpoint(winners)
-        if days := seen.get["superseded_days"]:
-            part = table.slice(days)
+        if superseded := seen.get["superseded"]:
+            part = table.slice(superseded)
             table.overwrite(part, without_keys(part.rows, winners, trade))
         table.append(winners)
 
@@ -73,14 +76,22 @@ def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> St
     return _keep(trades, lake, "live_trades", upsert, every)
 
 
-def _index_days(lake: Lake, trades: DataFrame) -> DataFrame:
-    """Note the days of these trades' id blocks; give every `ts_date` that the blocks have."""
-    index = lake.table("live_trade_days")
-    block = floor_div("trade_id", TRADE_IDS_PER_BLOCK).alias("id_block")
-    seen_now = trades.select(*INSTRUMENT, block, "ts_date").distinct()
-    seen_before = index.read().join(seen_now, [*INSTRUMENT, "id_block"], "left_semi")
-    index.append(seen_now.join(seen_before, seen_now.columns, "left_anti"))
-    return seen_before.unionByName(seen_now)
+def _index_hours(lake: Lake, trades: DataFrame) -> list[str]:
+    """Add these trades to the index; give the hours that may already hold some of their ids."""
+    index, block = lake.table("live_trade_hours"), [*INSTRUMENT, "id_block"]
+
+    def spans(rows: DataFrame, first: str, last: str) -> DataFrame:
+        bounds = (F.min(first).alias("first_id"), F.max(last).alias("last_id"))
+        return rows.groupBy(*block, "hour").agg(*bounds)
+
+    in_blocks = trades.withColumn("id_block", floor_div("trade_id", TRADE_IDS_PER_BLOCK))
+    arrived = index.freeze(spans(in_blocks, "trade_id", "trade_id"))
+    part = index.slice(arrived.partitions)
+    wanted = arrived.rows.selectExpr(*block, "first_id AS least", "last_id AS greatest")
+    overlapping = part.rows.join(wanted, block).where("first_id <= greatest AND last_id >= least")
+    hours = [hour for (hour,) in overlapping.select("hour").distinct().collect()]
+    index.overwrite(part, spans(part.rows.union(arrived.rows), "first_id", "last_id"))
+    return hours
 
 
 def keep_funding(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -124,4 +135,4 @@ def _log_streamed(lake: Lake, rows: DataFrame, batch_name: str) -> None:
     message = F.format_string("streamed %d %s messages", "row_count", "data_type")
     counts = days.agg(F.count("*").alias("row_count"))
     events = lineage.new_events(counts, "streamed", now, message, ["data_type", "row_count"])
-    lake.log_events(events, now, batch_name)
+    lake.log_own_events(events, now, batch_name)

@@ -3,6 +3,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketlake.sources import files, web
@@ -38,6 +39,13 @@ def test_a_broken_file_gives_an_error_and_no_row_at_all(spark):
     assert read_rows(packed(spark, contents), ["a"], ["a"]).count() == 1
 
 
+def test_a_store_that_cannot_deliver_fails_the_job_and_not_the_file(spark, tmp_path):
+    (tmp_path / "a.zip").mkdir()
+    listed = spark.createDataFrame([("a.zip", tmp_path.as_uri())], "path string, root string")
+    with pytest.raises(PySparkException, match="a.zip"):
+        inspect_files(listed).collect()
+
+
 def test_a_large_file_is_read_whole_and_parsed_by_several_tasks(spark):
     count = 600_000
     large = packed(spark, {"large.zip": zipped("".join(f"{n},é\r\n" for n in range(count)))})
@@ -57,9 +65,11 @@ def test_files_survive_copying_listing_and_hashing(spark, tmp_path):
         "data/top.zip": b"1",
         "data/futures/um/daily/klines/沅 %41#/1h/_filled/deep.csv.gz": b"22",
         "data/spot/daily/trades/A/empty.verified": b"",
+        "data/spot/.hidden": b"333",
+        "data/../escaped": b"4444",
     }
     root = (tmp_path / "a b").as_uri()
-    assert rows_of(files.copy_files(packed(spark, contents), root), "error") == [(None,)] * 3
+    assert rows_of(files.copy_files(packed(spark, contents), root), "error") == [(None,)] * 5
     found = files.with_digests(files.list_files(spark, root))
     expected = [(path, len(c), hashlib.sha256(c).hexdigest()) for path, c in contents.items()]
     assert rows_of(found, "path", "size", "digest") == sorted(expected)

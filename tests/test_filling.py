@@ -6,7 +6,7 @@ from marketlake.markets import Selection
 from marketlake.operators.verification import audit_checksums
 from marketlake.plans import filling, ingest
 from marketlake.sources.api import LiveApi, RecordedApi
-from tests.builders import NOW, candle, candle_files, january, ms, responses, stock, us
+from tests.builders import NOW, candle, candle_files, january, klines, ms, responses, stock, us
 from tests.comparing import rows_of
 
 HOURLY = Selection("spot", data_type="klines", symbols=["AAUSDT"], interval="1h")
@@ -82,3 +82,36 @@ def test_what_the_api_does_not_serve_is_refused(mirror, lake, data_type):
     selection = Selection("spot", data_type=data_type, symbols=["AAUSDT"])
     with pytest.raises(ValueError):
         filling.fill_range(LiveApi(URLS), mirror, lake, NOW, selection, january(1), january(2))
+
+
+def half_failing(spark):
+    """An API that has one of a day's two candles and fails for the other, then one with both."""
+    failure = {"status": 502, "start_ms": ms(9, 1), "end_ms": ms(9, 2)}
+    attempts = [[{"body": [candle(ms(9))]}, failure], [{"body": [candle(ms(9)), candle(ms(9, 1))]}]]
+    return [RecordedApi(responses(spark, calls)) for calls in attempts]
+
+
+def test_a_mirror_range_with_a_failed_page_is_fetched_again(spark, mirror, lake):
+    stock(mirror, candle_files(8) | candle_files(10))
+    failing, whole = half_failing(spark)
+    runs = [filling.fill_gaps(api, mirror, lake, NOW, HOURLY, 2) for api in (failing, whole, whole)]
+    assert [rows_of(run.ranges, "rows_filled") for run in runs] == [[(1,)], [(2,)], []]
+
+
+def test_a_lake_range_with_a_failed_page_is_fetched_again_and_doubles_nothing(spark, lake):
+    lake.table("klines").append(klines(spark, [{"ts_event": us(8)}, {"ts_event": us(10)}]))
+    failing, whole = half_failing(spark)
+    runs = [filling.fill_lake_gaps(api, lake, NOW, HOURLY, 2) for api in (failing, whole, whole)]
+    assert [rows_of(ranges, "rows_filled") for ranges in runs] == [[(1,)], [(1,)], []]
+    added = lake.table("klines").read().where("source = 'api_filled'")
+    assert rows_of(added, "ts_event", "trade_count") == [(us(9), 4), (us(9, 1), 4)]
+
+
+def test_a_month_goes_out_under_the_name_that_the_api_knows(mirror, lake):
+    def exchange(url, query):
+        return (200, json.dumps([candle(ms(1))])) if query["interval"] == "1M" else (400, None)
+
+    months = Selection("spot", data_type="klines", symbols=["AAUSDT"], interval="1mo")
+    api = LiveApi(URLS, exchange)
+    filled = filling.fill_range(api, mirror, lake, NOW, months, january(1), january(3))
+    assert rows_of(filled.ranges, "bar_interval", "status") == [("1mo", "filled")]

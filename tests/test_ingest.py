@@ -30,7 +30,7 @@ def test_loading_twice_equals_loading_once_and_broken_files_stop_nothing(mirror,
     assert rows_of(report, "file_count", "failed_files", "row_count") == [(2, 1, 2)]
     assert rows_of(lake.table("klines").read(), "ts_event") == [(us(1),), (us(1, 1),)]
     letters = rows_of(lake.dead_letters.read(), "path", "error")
-    assert letters == [(candle_path(2), "AAUSDT-1h-2024-01-02.zip: File is not a zip file")] * 2
+    assert letters == [(candle_path(2), "AAUSDT-1h-2024-01-02.zip: File is not a zip file")]
     assert '"row_count":2' in lake.events().where("event_type = 'sunk'").first().metadata
 
 

@@ -5,6 +5,7 @@ from marketlake.operators import lineage
 from marketlake.plans import candle_loads
 from marketlake.plans.compaction import compact_trades
 from marketlake.sources.api import RecordedApi
+from marketlake.storage.lake import Lake
 from marketlake.storage.tables import Table
 from tests.builders import NOW, candle, klines, ms, raw_klines, responses, trades, us
 from tests.comparing import rows_of
@@ -15,7 +16,7 @@ def closes(lake):
 
 
 def quarantined(lake):
-    return rows_of(lake.quarantine("raw_klines", schemas.RAW_KLINES).read().distinct(), "row_id")
+    return rows_of(lake.quarantine("raw_klines", schemas.RAW_KLINES).read(), "row_id")
 
 
 def test_replacing_a_day_spares_other_markets_and_intervals(spark, lake):
@@ -34,8 +35,8 @@ def test_merging_prefers_the_trusted_source_and_can_be_repeated(spark, lake):
     incoming = [{"open_time": str(us(1, hour)), **revised} for hour in range(3)]
     batch = raw_klines(spark, incoming)
     actions = rows_of(candle_loads.merge_batch(batch, lake), "ts_event", "action")
-    assert [action for _, action in actions] == ["kept", "updated", "inserted"]
-    candle_loads.merge_batch(batch, lake)
+    assert [action for _, action in actions] == ["kept", "updated", "inserted", "kept"]
+    assert rows_of(candle_loads.merge_batch(batch, lake), "ts_event", "close") == closes(lake)
     assert closes(lake) == [(us(1), 1.0), (us(1, 1), 7.0), (us(1, 2), 7.0), (us(2), 1.0)]
 
 
@@ -48,6 +49,36 @@ def test_the_gate_loads_whole_days_or_nothing_of_them(spark, lake):
     assert quarantined(lake) == [(1,), (2,), (3,), (4,)]
     states = rows_of(lineage.provenance(lake.events()), "data_date", "state")
     assert [state for _, state in states] == ["loaded", "validation_failed", "validation_failed"]
+    logged = rows_of(lake.events(), "event_seq", "event_type")
+    assert list(dict(logged).values()) == ["validated", *["validation_failed"] * 2, "loaded"]
+    assert rows_of(lineage.latest(lake.events()), "event_type") == [("loaded",)]
+
+
+def merge(spark, lake):
+    return candle_loads.merge_batch(raw_klines(spark, [{"open_time": str(ms(1))}]), lake)
+
+
+def replace_days(spark, lake):
+    candle_loads.replace_days(raw_klines(spark, [{"open_time": str(ms(1))}]), lake)
+    return lake.table("klines").read()
+
+
+def load_from_cursors(spark, lake):
+    return candle_loads.load_from_cursors(responses(spark, [{"body": [candle(ms(2))]}]), lake, NOW)
+
+
+def heal(spark, lake):
+    api = RecordedApi(responses(spark, [{"body": [candle(ms(1, 1))]}]))
+    return candle_loads.heal_gaps(api, lake, NOW)
+
+
+@pytest.mark.parametrize("job", [merge, replace_days, load_from_cursors, heal])
+def test_a_job_gives_the_same_on_initial_rows_and_on_written_ones(spark, tmp_path, job):
+    rows = klines(spark, [{"ts_event": us(1)}, {"ts_event": us(2)}, {"ts_event": us(2)}, {}])
+    initial, written = Lake(spark, tmp_path / "a", {"klines": rows}), Lake(spark, tmp_path / "b")
+    written.table("klines").append(rows)
+    assert rows_of(job(spark, initial)) == rows_of(job(spark, written))
+    assert closes(initial) == closes(written)
 
 
 def test_a_stop_before_the_cursors_are_saved_doubles_nothing(spark, lake, monkeypatch):

@@ -1,6 +1,7 @@
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.markets import Selection
 from marketlake.operators.inventory import in_series
@@ -106,3 +107,37 @@ def test_an_existing_folder_can_be_adopted(mirror, tmp_path):
     mirror.adopt()
     chosen = mirror.files(Selection(symbols=["AAUSDT"]))
     assert rows_of(chosen, "path", "size") == [(candle_path(1), 3)]
+
+
+def test_a_changed_zip_is_hashed_again_and_a_lost_one_fetched_again(spark, mirror, tmp_path):
+    same, changed, lost = map(candle_path, (1, 2, 3))
+    contents = candle_files(1) | candle_files(2) | candle_files(3)
+    stock(mirror, contents)
+    mirroring.verify(mirror, NOW)
+    # The damage is made up for the test.
+    (tmp_path / "mirror" / changed).write_text("damaged")
+    (tmp_path / "mirror" / lost).unlink()
+
+    bucket = packed(spark, contents)
+    preview = mirroring.repair(bucket, mirror, NOW, dry_run=True)
+    assert [row[1] for row in rows_of(preview)] == ["same", "changed", "lost"]
+    assert rows_of(mirroring.repair(bucket, mirror, NOW)) == [
+        (same, "same", "same", 0, "skipped", 0),
+        (changed, "changed", "same", 0, "failed", 2),
+        (lost, "lost", "same", 1, "verified", 0),
+    ]
+    assert rows_of(mirror.discarded()) == [(changed,), (f"{changed}.CHECKSUM",)]
+    assert mirror.adopt().isEmpty()
+
+
+def test_a_file_listed_without_a_size_is_downloaded(spark, mirror):
+    bucket = packed(spark, {candle_path(9): "x"}).withColumn("size", F.lit(None).cast("bigint"))
+    assert outcomes(mirroring.download(bucket, mirror, NOW)) == {candle_path(9): "new"}
+
+
+def test_a_long_manifest_is_read_from_its_last_whole_copy(mirror, monkeypatch):
+    monkeypatch.setattr("marketlake.storage.mirror.BATCHES_PER_COMPACTION", 2)
+    for day in range(1, 5):
+        stock(mirror, {candle_path(day): "x"})
+    assert paths_in(mirror) == set(map(candle_path, range(1, 5)))
+    assert len(mirror.files().inputFiles()) == 2

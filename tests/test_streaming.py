@@ -6,10 +6,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketlake.plans import serving
 from marketlake.sources import feeds
 from marketlake.storage.tables import Table
 from marketlake.streaming import derived_tables, live_tables, runner
-from tests.builders import ms, us
+from tests.builders import NOW, klines, message, ms, us
 from tests.comparing import rows_of
 
 
@@ -27,12 +28,6 @@ def deliver(spark, lake, tmp_path):
     return run
 
 
-def message(message_id, channel, received_at=0, **payload):
-    feed = {"exchange": "exch", "trade_type": "um", "symbol": "A", "bar_interval": "1h"}
-    landed = {"message_id": message_id, "received_at": received_at, "payload": json.dumps(payload)}
-    return {**feed, **landed, "channel": channel}
-
-
 def test_updates_are_passed_on_once_across_restarts(spark, lake, deliver):
     def job(messages, lake):
         return runner.append_to_files(feeds.candle_updates(messages), lake, "updates")
@@ -54,6 +49,40 @@ def test_a_late_older_update_does_not_win(lake, deliver):
     assert stored == [(us(1), 1.0), (us(1, 1), 2.0), (us(1, 2), 1.0)]
 
 
+def test_a_streamed_candle_is_served_until_the_archive_has_it(spark, lake, deliver):
+    def latest():
+        return rows_of(serving.run_sql(lake, "SELECT ts_event, close FROM latest_klines", NOW))
+
+    def store(hour):
+        rows = klines(spark, [{"ts_event": us(1, hour)}], trade_type="um", symbol="A")
+        lake.table("klines").append(rows)
+
+    store(0)
+    deliver(live_tables.keep_candles, message(1, "kline", us(2), k={"t": ms(1, 1), "c": 5}))
+    assert latest() == [(us(1, 1), 5.0)]
+    store(1)
+    assert latest() == [(us(1, 1), 1.0)]
+
+
+@pytest.mark.parametrize(
+    "job, table, channel",
+    [
+        (live_tables.keep_candles, "live_klines", "kline"),
+        (live_tables.keep_trades, "live_trades", "aggTrade"),
+        (live_tables.keep_funding, "live_funding", "markPrice"),
+    ],
+)
+def test_a_batch_does_not_read_the_other_hours_of_its_day(tmp_path, deliver, job, table, channel):
+    def at(hour):
+        return message(hour, channel, E=ms(1, hour), T=ms(1, hour), a=hour, k={"t": ms(1, hour)})
+
+    deliver(job, at(1))
+    (file,) = (tmp_path / "lake" / table).rglob("*.parquet")
+    file.write_text("the next batch must not read this")
+    deliver(job, at(2))
+    assert len(list((tmp_path / "lake" / table).rglob("*.parquet"))) == 2
+
+
 def test_an_earlier_message_moves_a_trade_to_its_own_day(lake, deliver):
     def trade(message_id, trade_id, day):
         return message(message_id, "aggTrade", a=trade_id, T=ms(day))

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from marketlake.storage.lake import Lake
 from marketlake.storage.tables import Log, Table
@@ -16,7 +17,7 @@ def test_replacing_keeps_other_keys_and_leaves_other_partitions_alone(spark, lak
     table = lake.table("klines")
     first = [{"ts_event": us(1)}, {"ts_event": us(1), "symbol": "B"}, {"ts_event": us(2)}, {}]
     assert table.replace(klines(spark, first), DAY_KEY) == 4
-    untouched = set((tmp_path / "lake/klines/ts_date=2024-01-02").iterdir())
+    untouched = set((tmp_path / "lake/klines/ts_date=2024-01-02").rglob("*"))
 
     assert table.replace(klines(spark, [{"ts_event": us(1, 5)}, {}], close=9.0), DAY_KEY) == 2
     assert stored(table) == [
@@ -25,8 +26,31 @@ def test_replacing_keeps_other_keys_and_leaves_other_partitions_alone(spark, lak
         ("B", us(1), 1.0),
         ("AAUSDT", None, 9.0),
     ]
-    assert set((tmp_path / "lake/klines/ts_date=2024-01-02").iterdir()) == untouched
-    assert not list((tmp_path / "lake/klines/_pending").iterdir())
+    assert set((tmp_path / "lake/klines/ts_date=2024-01-02").rglob("*")) == untouched
+
+
+def test_loading_one_symbol_writes_only_its_bucket_once(spark, lake, tmp_path, monkeypatch):
+    table, writes, write = lake.table("klines"), [], Table._write
+    table.append(klines(spark, [{"ts_event": us(1), "symbol": f"S{n}"} for n in range(40)]))
+    before = set(tmp_path.rglob("*.parquet"))
+
+    def noted(self, rows, mode):
+        written = write(self, rows, mode)
+        writes.append((mode, len(written.partitions)))
+        return written
+
+    monkeypatch.setattr(Table, "_write", noted)
+    table.replace(klines(spark, [{"ts_event": us(1), "symbol": "NEW"}]), DAY_KEY)
+    assert before < set(tmp_path.rglob("*.parquet"))
+    table.replace(klines(spark, [{"ts_event": us(1), "symbol": "S7"}], close=2.0), DAY_KEY)
+    assert len(before - set(tmp_path.rglob("*.parquet"))) == 1 < len(before)
+    assert writes == [("append", 1), ("overwrite", 1)]
+    assert sum(close for _, _, close in stored(table)) == 42
+
+
+def test_a_lake_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path):
+    assert Lake(spark, tmp_path, symbol_buckets=3).table("klines").layout.buckets == 3
+    assert Lake(spark, tmp_path).table("trades").layout.buckets == 3
 
 
 def test_initial_rows_are_carried_over_exactly_once(spark, tmp_path):
@@ -42,6 +66,7 @@ def test_a_partition_can_lose_all_its_rows(spark, lake):
     table.append(klines(spark, [{"ts_event": us(day, 6)} for day in (1, 2, 3)]))
     table.replace_between(klines(spark, [{"ts_event": us(3, 1)}]), us(1, 12), us(3, 6))
     assert [row[1] for row in stored(table)] == [us(1, 6), us(3, 1), us(3, 6)]
+    assert spark.read.parquet(str(table.location)).count() == 3
 
 
 def test_consolidating_leaves_one_file_with_the_same_rows(spark, lake):
@@ -49,31 +74,30 @@ def test_consolidating_leaves_one_file_with_the_same_rows(spark, lake):
     for hour in range(2):
         table.append(klines(spark, [{"ts_event": us(1, hour)}]))
     before = stored(table)
-    table.consolidate(["2024-01-01"])
+    table.consolidate()
     assert (stored(table), len(table.read().inputFiles())) == (before, 1)
 
 
 def test_rows_cannot_wipe_a_partition_that_was_not_read(spark, lake):
     table = lake.table("klines")
     table.append(klines(spark, [{"ts_event": us(1)}, {"ts_event": us(2)}]))
-    with pytest.raises(ValueError, match="2024-01-02"):
-        table.overwrite(table.slice(["2024-01-01"]), klines(spark, [{"ts_event": us(2, 1)}]))
+    part = table.slice(klines(spark, [{"ts_event": us(1)}]))
+    with pytest.raises(PySparkException, match="2024-01-02"):
+        table.overwrite(part, klines(spark, [{"ts_event": us(2, 1)}]))
     table.recover()
     assert [row[1] for row in stored(table)] == [us(1), us(2)]
 
 
-def test_a_stop_while_publishing_loses_nothing(spark, lake, tmp_path, monkeypatch):
+def test_a_stop_while_publishing_loses_nothing(spark, lake, tmp_path):
     table = lake.table("klines")
-    table.append(klines(spark, [{"ts_event": us(1)}, {"ts_event": us(1), "symbol": "B"}]))
-
-    def stop_at_the_worst_moment(self, staged):
-        for file in (tmp_path / "lake/klines/ts_date=2024-01-01").iterdir():
-            file.unlink()
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_publish", stop_at_the_worst_moment)
-        table.replace(klines(spark, [{"ts_event": us(1)}], close=2.0), DAY_KEY)
+    rows = [{"ts_event": us(1), "close": 2.0}, {"ts_event": us(1), "symbol": "B"}]
+    table.append(klines(spark, rows))
+
+    # The worst moment for a stop: the old partition is gone, and the new one is still staged.
+    staged = tmp_path / "lake/klines/.spark-staging-stopped"
+    staged.mkdir()
+    (tmp_path / "lake/klines/ts_date=2024-01-01").rename(staged / "ts_date=2024-01-01")
+    (staged / "_SUCCESS").touch()
 
     table.append(klines(spark, [{"ts_event": us(1), "symbol": "C"}]))
     table.recover()
