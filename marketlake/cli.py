@@ -1,11 +1,13 @@
 """Starting the jobs from a shell or a scheduler: `python -m marketlake JOB ...`."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
-from functools import cached_property
+from datetime import UTC, datetime, timedelta
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,10 @@ from marketlake.plans import (
     ingest,
     mirroring,
     serving,
+    updating,
 )
 from marketlake.schemas import INSTRUMENT
-from marketlake.session import build_session
+from marketlake.session import build_session, checkpoint
 from marketlake.sources.api import LiveApi
 from marketlake.sources.web import Getter, with_retries
 from marketlake.storage.lake import Lake
@@ -53,6 +56,7 @@ _OPTIONS = {
     "download-url": {"help": "where its files are served, if elsewhere"},
     "api": {"nargs": "+", "required": True, "metavar": "MARKET=URL"},
     "lookback-days": {"type": int},
+    "lifetime-minutes": {"type": int, "default": 60, "help": "how long stored symbols are fresh"},
     "between": {"nargs": 2, "type": datetime.fromisoformat, "metavar": ("START", "END")},
     "quotes": {"nargs": "+", "default": ()},
     "contract-type": {"choices": CONTRACT_TYPES},
@@ -67,6 +71,7 @@ _OPTIONS = {
 _SWITCH = {"action": "store_true"}
 _SERIES = "market frequency type symbols interval"
 _BUCKET = "listing-url download-url"
+_WANTED = "quotes contract-type exclude-leveraged exclude-stable-pairs"
 
 
 @dataclass
@@ -86,6 +91,21 @@ class Run:
     def mirror(self) -> Mirror:
         return Mirror(self.spark, self.options.mirror)
 
+    @cached_property
+    def checked_mirror(self) -> Mirror:
+        """The mirror, with its manifest first made to agree with its folder."""
+        if not (self.options.trust_manifest or getattr(self.options, "dry_run", False)):
+            self.mirror.adopt(self.selection)
+        return self.mirror
+
+    @property
+    def lookback_days(self) -> int:
+        return LOOKBACK_DAYS if self.options.lookback_days is None else self.options.lookback_days
+
+    @property
+    def wanted(self) -> SymbolFilter:
+        return SymbolFilter(*(getattr(self.options, n) for n in _WANTED.replace("-", "_").split()))
+
     @cached_property
     def lake(self) -> Lake:
         return Lake(self.spark, self.options.lake)
@@ -121,15 +141,26 @@ def command(options: str, failure: str | None = None) -> Callable:
     return register
 
 
-@command(f"{_SERIES} {_BUCKET} quotes contract-type exclude-leveraged exclude-stable-pairs")
+@command(f"{_SERIES} {_BUCKET} {_WANTED}")
 def list_symbols(run: Run, given: argparse.Namespace) -> DataFrame:
     """List the bucket's symbols of one data type."""
-    wanted = SymbolFilter(
-        given.quotes, given.contract_type, given.exclude_leveraged, given.exclude_stable_pairs
-    )
     where = run.published
     pages = run.bucket.symbol_pages(run.spark, where)
-    return discovery.list_symbols(pages, where.markets, where.frequency, where.data_type, wanted)
+    folders = (where.markets, where.frequency, where.data_type)
+    return discovery.list_symbols(pages, *folders, run.wanted)
+
+
+@command(f"market {_BUCKET} {_WANTED} lake lifetime-minutes")
+def look_up_symbols(run: Run, given: argparse.Namespace) -> DataFrame:
+    """List the stored symbols, first refreshing the markets whose metadata has expired."""
+
+    def list_markets(markets: Sequence[str]) -> DataFrame:
+        each = (replace(backfill.HOURLY_CANDLES, market=m, frequency="daily") for m in markets)
+        return reduce(DataFrame.union, (run.bucket.symbol_pages(run.spark, one) for one in each))
+
+    requests = dict.fromkeys(run.selection.markets, run.wanted)
+    lifetime = timedelta(minutes=given.lifetime_minutes)
+    return discovery.look_up_symbols(list_markets, run.lake, given.as_of, requests, lifetime)
 
 
 @command(f"{_SERIES} {_BUCKET} sidecars", failure="status = 'error'")
@@ -139,29 +170,43 @@ def list_files(run: Run, given: argparse.Namespace) -> DataFrame:
     return discovery.list_files(pages, only="sidecars" if given.sidecars else "data")
 
 
-@command("mirror")
+@command(f"{_SERIES} mirror")
 def adopt(run: Run, given: argparse.Namespace) -> DataFrame:
-    """Take the files that lie in the mirror's folder into its manifest."""
-    run.mirror.adopt()
-    return run.mirror.files()
+    """Make the mirror's manifest agree with its folder, and list the differences."""
+    return run.mirror.adopt(run.selection)
+
 
+@command(f"{_SERIES} mirror")
+def discarded(run: Run, given: argparse.Namespace) -> DataFrame:
+    """List the files that have left the mirror, and whose bytes can be cleared away."""
+    return run.mirror.discarded(run.selection)
 
-@command(f"{_SERIES} {_BUCKET} mirror lookback-days dry-run", failure="outcome = 'failed'")
+
+@command(f"{_SERIES} {_BUCKET} mirror dry-run")
+def repair(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Fetch the mirror's lost and outdated files again, and verify those that drifted."""
+    files, _ = run.bucket.list(run.spark, run.published)
+    return mirroring.repair(files, run.mirror, given.as_of, run.published, given.dry_run)
+
+
+@command(
+    f"{_SERIES} {_BUCKET} mirror trust-manifest lookback-days dry-run", failure="outcome = 'failed'"
+)
 def download(run: Run, given: argparse.Namespace) -> DataFrame:
     """Copy new and changed files into the mirror."""
     files, unlisted = run.bucket.list(run.spark, run.published)
     outcomes = mirroring.download(
-        files, run.mirror, given.as_of, run.published, given.lookback_days, given.dry_run
+        files, run.checked_mirror, given.as_of, run.published, given.lookback_days, given.dry_run
     )
     failed = unlisted.selectExpr("*", "'failed' AS outcome", "'cannot be listed' AS error")
     return outcomes.unionByName(failed, allowMissingColumns=True)
 
 
-@command(f"{_SERIES} mirror keep-failed dry-run", failure="outcome = 'failed'")
+@command(f"{_SERIES} mirror trust-manifest keep-failed dry-run", failure="outcome = 'failed'")
 def verify(run: Run, given: argparse.Namespace) -> DataFrame:
     """Check the mirror's ZIPs against their checksums."""
     result = mirroring.verify(
-        run.mirror, given.as_of, run.selection, given.keep_failed, given.dry_run
+        run.checked_mirror, given.as_of, run.selection, given.keep_failed, given.dry_run
     )
     return result.withColumnRenamed("state", "outcome")
 
@@ -173,7 +218,20 @@ def fill(run: Run, given: argparse.Namespace) -> DataFrame:
     if given.between:
         return filling.fill_range(*common, *given.between).ranges
     expected = run.selection.series(run.spark) if given.symbols else None
-    return filling.fill_gaps(*common, given.lookback_days or LOOKBACK_DAYS, expected).ranges
+    return filling.fill_gaps(*common, run.lookback_days, expected).ranges
+
+
+@command(f"{_SERIES} api lake lookback-days", failure="error IS NOT NULL")
+def fill_lake(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Append the API's rows for the days that the lake's series lack."""
+    return filling.fill_lake_gaps(run.api, run.lake, given.as_of, run.selection, run.lookback_days)
+
+
+@command(f"{_SERIES} {_BUCKET} mirror trust-manifest lake")
+def update(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Download what is new, retire covered backfills, and load only what changed."""
+    files, _ = run.bucket.list(run.spark, run.published)
+    return updating.update(files, run.checked_mirror, run.lake, given.as_of, run.selection)
 
 
 @command(f"{_SERIES} mirror lake lookback-days raw-trade-sides", failure="failed_files > 0")
@@ -230,7 +288,7 @@ def refresh_metadata_from_api(run: Run, given: argparse.Namespace) -> DataFrame:
 
 
 @command(
-    f"{_SERIES} {_BUCKET} api mirror lake lookback-days max-symbols recent-only",
+    f"{_SERIES} {_BUCKET} api mirror trust-manifest lake lookback-days max-symbols",
     failure="status = 'failed'",
 )
 def daily(run: Run, given: argparse.Namespace) -> DataFrame:
@@ -242,18 +300,17 @@ def daily(run: Run, given: argparse.Namespace) -> DataFrame:
         selection = replace(selection, among=chosen.select(INSTRUMENT))
     files, unlisted = run.bucket.list(run.spark, selection)
     exchange = backfill.Exchange(pages, files, run.api, unlisted)
-    lookback_days = given.lookback_days or LOOKBACK_DAYS
     return backfill.backfill(
-        exchange, run.mirror, run.lake, given.as_of, selection, lookback_days, given.recent_only
+        exchange, run.checked_mirror, run.lake, given.as_of, selection, run.lookback_days
     )
 
 
 @command("into landed format every lake")
 def stream(run: Run, given: argparse.Namespace) -> DataFrame:
-    """Keep one live table current from landed messages."""
+    """Keep one live table current from landed messages, and count its rows per symbol."""
     messages = runner.read_messages(run.spark, given.landed, given.format)
     _STREAMS[given.into](messages, run.lake, given.every).awaitTermination()
-    return run.lake.table(given.into).read()
+    return run.lake.table(given.into).read().groupBy(INSTRUMENT).count()
 
 
 @command("lake sql")
@@ -271,12 +328,12 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options.split():
             own.add_argument(f"--{option}", **_OPTIONS.get(option, _SWITCH))
         own.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
-        own.add_argument("--output", help="a new folder for the whole result, as Parquet")
+        own.add_argument("--output", help="write the result to this new folder, as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, get: Getter | None = None) -> int:
-    """Run one command and show its result. The exit status is 1 if any part of it failed."""
+    """Run one command and print its result as CSV. The exit status is 1 if any part failed."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     try:
@@ -291,5 +348,8 @@ def main(arguments: Sequence[str] | None = None, get: Getter | None = None) -> i
     if options.output:
         result.write.parquet(options.output)
         result = spark.read.schema(result.schema).parquet(options.output)
-    result.show(50, truncate=False)
+    else:
+        result, printer = checkpoint(result), csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(result.columns)
+        printer.writerows(result.toLocalIterator())
     return int(failure is not None and not result.where(failure).isEmpty())

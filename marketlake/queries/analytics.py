@@ -120,6 +120,22 @@ def order_book_depth_features(spark: SparkSession, folder: str) -> DataFrame:
     return order_book.depth_features(entries)
 
 
+def order_book_liquidity(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly resting value near the mid price, and its imbalance, from the depth snapshots."""
+    bands = order_book.depth_bands(Snapshot(spark, folder).inventory("depth_files"))
+    return order_book.liquidity(bands)
+
+
+def depth_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The layout of each depth file in both mirrors, which shows those that feed no feature."""
+    snapshot = Snapshot(spark, folder)
+    first, second = (
+        order_book.audit_depth_files(snapshot.inventory(name)).withColumn("mirror", F.lit(name))
+        for name in ("local_files", "depth_files")
+    )
+    return first.union(second)
+
+
 def union_trade_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Daily coverage of the view that holds the lake's trades and the vendor's ticks."""
     snapshot = Snapshot(spark, folder)
@@ -164,9 +180,10 @@ def export_backtest_slice(spark: SparkSession, folder: str) -> DataFrame:
 def export_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Export a candle file per symbol, interval and period; sum up each as it reads back."""
     target = scratch_folder(spark, "candles")
-    files = exports.export_candle_files(read_table(spark, folder, "lake_klines"), target)
-    exported = exports.read_candle_files(files, [*CANDLE_SERIES, "ts_event", "volume"])
-    return exported.groupBy("symbol", "bar_interval", exports.candle_period().alias("period")).agg(
+    exports.export_candle_files(read_table(spark, folder, "lake_klines"), target)
+    file = ["symbol", F.col("interval").alias("bar_interval"), F.col("date").alias("period")]
+    exported = exports.read_candle_files(spark, target)
+    return exported.groupBy(file).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("trade_type").alias("market_count"),
         F.min("ts_event").alias("first_ts"),

@@ -13,22 +13,22 @@ from marketlake.plans import checks, discovery, mirroring
 from marketlake.plans.reporting import totals_per
 from marketlake.queries.snapshot import AS_OF, Snapshot, read_table
 from marketlake.schemas import FILE_SERIES, LAKE_SERIES
-from marketlake.sources.files import list_files, with_digests
+from marketlake.sources.files import with_digests
 
 
 def list_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The published data files of every series folder, and the folders whose listing failed."""
-    return discovery.list_files(Snapshot(spark, folder).documents("listing_pages"))
+    return discovery.list_files(read_table(spark, folder, "listing_pages"))
 
 
 def parse_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What each listing page holds, and where its listing goes on."""
-    return listings.page_summaries(Snapshot(spark, folder).documents("listing_pages"))
+    return listings.page_summaries(read_table(spark, folder, "listing_pages"))
 
 
 def follow_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each listing can be followed from its first page to its last."""
-    return listing_walks.follow_listings(Snapshot(spark, folder).documents("listing_pages"))
+    return listing_walks.follow_listings(read_table(spark, folder, "listing_pages"))
 
 
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def walk_mirror_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files and bytes of each series, as a distributed listing finds them on disk."""
-    found = inventory.in_series(list_files(spark, Snapshot(spark, folder).mirror().root))
+    found = Snapshot(spark, folder).mirror().listing()
     return totals_per(found, FILE_SERIES, {"file_count": F.count("*"), "bytes": F.sum("size")})
 
 
@@ -67,7 +67,7 @@ def download_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Download the last 30 days; give each file's outcome, and its digest and markers after."""
     snapshot = Snapshot(spark, folder)
     mirror = snapshot.mirror()
-    bucket = snapshot.documents("remote_files")
+    bucket = snapshot.table("remote_files")
     outcomes = mirroring.download(bucket, mirror, AS_OF, lookback_days=gaps.LOOKBACK_DAYS)
 
     files = mirror.files().select("path", "root")
@@ -96,6 +96,13 @@ def verify_archive(spark: SparkSession, folder: str) -> DataFrame:
     return mirroring.verify(Snapshot(spark, folder).mirror(), AS_OF).drop(*FILE_SERIES)
 
 
+def discarded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that verifying the mirror discards, and whose bytes can be cleared away."""
+    mirror = Snapshot(spark, folder).mirror()
+    mirroring.verify(mirror, AS_OF)
+    return mirror.discarded()
+
+
 def checksum_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every mirrored data file compared with its sidecar, whatever was verified before."""
     return verification.audit_checksums(read_table(spark, folder, "local_files"))

@@ -19,7 +19,7 @@ FUNDING_RANGE = (datetime(2024, 1, 25, tzinfo=UTC), datetime(2024, 2, 2, 8, tzin
 def decode_rest_klines(spark: SparkSession, folder: str) -> DataFrame:
     """Every candle of the recorded responses, prices as text. Bad responses become dead letters."""
     snapshot = Snapshot(spark, folder)
-    recorded = snapshot.documents("api_responses")
+    recorded = snapshot.table("api_responses")
     snapshot.lake().log_failures(responses.failed_responses(recorded, "klines"), "decode", AS_OF)
     return responses.candles(recorded).drop("fetched_at")
 
@@ -38,7 +38,16 @@ def fill_kline_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each day gap of the mirrored candle series, and what the API had to fill it with."""
     candles = Selection(None, "daily", "klines", interval=ALL_INTERVALS)
     gaps = _fill_gaps(Snapshot(spark, folder), candles).ranges
-    return gaps.select(*CANDLE_SERIES, "start_ms", "end_ms", "rows_filled", "volume", "status")
+    figures = ["rows_filled", "value_sum AS volume", "status"]
+    return gaps.selectExpr(*CANDLE_SERIES, "start_ms", "end_ms", *figures)
+
+
+def fill_lake_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day gap of the lake's candles, trades and funding, and what the API added to it."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.lake("klines", "trades", "funding")
+    figures = ["rows_filled AS rows_added", "last_ts", "value_sum", "status"]
+    return filling.fill_lake_gaps(snapshot.api(), lake, AS_OF).selectExpr(*filling.RANGE, *figures)
 
 
 def fill_agg_trade_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import or_blank, or_zero
 from marketlake.markets import ALL_INTERVALS, Selection
-from marketlake.plans import candle_loads, compaction, ingest
+from marketlake.plans import candle_loads, compaction, ingest, serving, updating
 from marketlake.plans.reporting import side_by_side, totals_per
 from marketlake.queries.snapshot import AS_OF, Snapshot
 from marketlake.schemas import CANDLE_SERIES, LAKE_SERIES, VENUE_INSTRUMENT
@@ -54,6 +54,25 @@ def ingest_archive_report(spark: SparkSession, folder: str) -> DataFrame:
     return side_by_side([report, events], LAKE_SERIES)
 
 
+def load_changed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the mirror, then update it and the lake from the bucket; give each series' changes."""
+    snapshot = Snapshot(spark, folder)
+    mirror, lake = snapshot.mirror(), snapshot.lake()
+    loaded = updating.load_changes(mirror, lake, AS_OF)
+    before = loaded.selectExpr(*LAKE_SERIES, "row_count AS rows_before")
+    changes = updating.update(snapshot.table("remote_files"), mirror, lake, AS_OF)
+    totals = {
+        "rows_after": F.count("*"),
+        "filled_rows": F.count_if(F.col("source") == "api_filled"),
+        "total_volume": F.sum("volume"),
+    }
+    return (
+        changes.join(before, LAKE_SERIES, "left")
+        .join(totals_per(serving.all_series(lake), LAKE_SERIES, totals), LAKE_SERIES, "left")
+        .fillna(0, ["rows_before", "rows_after", "filled_rows"])
+    )
+
+
 def route_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The dead letters after test-reading every file that a load would take."""
     snapshot = Snapshot(spark, folder)

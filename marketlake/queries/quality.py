@@ -98,7 +98,7 @@ def freshness_sla(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per candle series and day, the rows in the mirror's files beside those in the lake."""
     snapshot = Snapshot(spark, folder)
-    files = loadable_files(in_series(snapshot.documents("local_files")))
+    files = loadable_files(in_series(snapshot.table("local_files")))
     in_files = silver.from_files(files, "klines", AS_OF)
     return anomalies.reconcile_counts(in_files, snapshot.table("lake_klines"), CANDLE_SERIES)
 

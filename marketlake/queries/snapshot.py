@@ -21,6 +21,7 @@ AS_OF = datetime(2024, 2, 2, 12, tzinfo=UTC)
 
 TABLES = {
     "api_responses": schemas.API_RESPONSES,
+    "depth_files": schemas.PACKED_FILES,
     "external_ticks": schemas.VENDOR_TICKS,
     "lake_funding": schemas.FUNDING,
     "lake_klines": schemas.KLINES,
@@ -41,8 +42,7 @@ _LAKE_TABLES = {
     "symbols": "symbol_catalog",
 }
 
-_WORTH_SPREADING = 1 << 19
-_SMALLEST_SPLIT = 4 << 20
+_BYTES_PER_BUCKET = 8 << 30
 
 
 @dataclass(frozen=True)
@@ -57,33 +57,27 @@ class Snapshot:
         reader = self.spark.read.schema(schemas.ddl(TABLES[name]))
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
-    def documents(self, name: str) -> DataFrame:
-        """A table of files or bodies, each of which is costly to handle, spread over all cores.
-
-        For a table of a few megabytes, Spark's splits, which go by bytes, would be too few.
-        """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        size = Location(self.spark, f"{self.folder}/{name}.parquet").size()
-        too_few_splits = _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT // 2
-        return rows.repartition(cores) if too_few_splits else rows
-
     def inventory(self, name: str) -> DataFrame:
         """The files of `local_files` or `remote_files` that belong to a series."""
         return in_series(self.table(name))
 
     def api(self) -> RecordedApi:
         """The exchange's API, as far as the snapshot recorded it."""
-        return RecordedApi(self.documents("api_responses"))
+        return RecordedApi(self.table("api_responses"))
 
     def lake(self, *tables: str) -> Lake:
-        """A new lake in which the named tables start as the snapshot's, and the others empty."""
+        """A new lake in which the named tables start as the snapshot's, and the others empty.
+
+        It has one symbol bucket for each 8 GiB of the snapshot.
+        """
+        buckets = Location(self.spark, self.folder).size() // _BYTES_PER_BUCKET + 1
         initial = {name: self.table(_LAKE_TABLES[name]) for name in tables}
-        return Lake(self.spark, scratch_folder(self.spark, "lake"), initial)
+        return Lake(self.spark, scratch_folder(self.spark, "lake"), initial, buckets)
 
     def mirror(self, selection: Selection = EVERYTHING) -> Mirror:
         """A new mirror folder that holds the snapshot's local files of the selected series."""
         mirror = Mirror(self.spark, scratch_folder(self.spark, "mirror"))
-        mirror.restore(selection.apply(in_series(self.documents("local_files"))))
+        mirror.restore(selection.apply(in_series(self.table("local_files"))))
         return mirror
 
     def feed(self, *channels: str) -> DataFrame:

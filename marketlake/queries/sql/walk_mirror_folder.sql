@@ -1,3 +1,3 @@
 SELECT trade_type, frequency, data_type, symbol, bar_interval, count(*) AS file_count,
        sum(octet_length(content))::BIGINT AS bytes
-FROM {{series_files local_files}} WHERE NOT starts_with(name, '.') GROUP BY ALL
+FROM {{series_files local_files}} GROUP BY ALL

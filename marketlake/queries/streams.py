@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.operators import live_rows
+from marketlake.plans import serving
 from marketlake.queries.snapshot import Snapshot
 from marketlake.schemas import CANDLE_SERIES, CANDLE_VALUES, INSTRUMENT
 from marketlake.sources import feeds
@@ -49,6 +51,20 @@ def stream_funding(spark: SparkSession, folder: str) -> DataFrame:
     return lake.table("live_funding").read().select("message_id", *INSTRUMENT, *values)
 
 
+def serve_live_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' state once live candles, trades and mark prices lie over the stored ones."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.lake("klines", "trades", "funding")
+    running = [
+        live_tables.keep_candles(snapshot.feed("kline"), lake),
+        live_tables.keep_trades(snapshot.feed("aggTrade"), lake),
+        live_tables.keep_funding(snapshot.feed("markPrice"), lake),
+    ]
+    for stream in running:
+        stream.awaitTermination()
+    return live_rows.series_states(serving.all_series(lake))
+
+
 def stream_funding_with_last_price(spark: SparkSession, folder: str) -> DataFrame:
     """Each live mark price beside the last traded price of the minute before it."""
     job = derived_tables.keep_marks_with_last_price

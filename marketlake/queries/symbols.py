@@ -54,6 +54,17 @@ def query_symbol_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("trade_type", "position", "symbol")
 
 
+def lookup_symbols_with_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The `TRADING_UNIVERSE`, after rebuilding the markets whose stored symbols have expired."""
+    snapshot = Snapshot(spark, folder)
+    found = discovery.look_up_symbols(
+        lambda _: snapshot.table("listing_pages"), snapshot.lake("symbols"), AS_OF, TRADING_UNIVERSE
+    )
+    shown = ["symbol", "fetched_at", "refreshed"]
+    numbered = number_rows(found.select("trade_type", *shown), ["trade_type"], shown)
+    return numbered.select("trade_type", "position", *shown)
+
+
 def metadata_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each market's stored symbols are more than an hour old."""
     return metadata.freshness(read_table(spark, folder, "symbol_catalog"), AS_OF)

@@ -139,6 +139,39 @@ def ingest_archive_report(folder):
     return [(*series, *totals, int(totals[3] > 0)) for series, totals in counts.items()]
 
 
+def load_changed_files(folder):
+    local = {file["path"]: file for file in table(folder, "local_files")}
+    copied = {
+        path: file
+        for file in table(folder, "remote_files")
+        if file["content"] is not None
+        if (path := file["path"]) not in local or local[path]["modified"] < file["modified"]
+    }
+    files, counts, volumes = local | copied, defaultdict(Counter), defaultdict(list)
+    after, covered = list(loadable(files.values())), set()
+    for path, series, rows in after:
+        stated = files.get(f"{path}.CHECKSUM", {"content": b""})["content"].split()[:1]
+        is_sound = stated == [hashlib.sha256(files[path]["content"]).hexdigest().encode()]
+        last = named_day_ms(path, months=True)
+        if is_sound and last and rows is not None and re.search(r"(?<!/_filled)/[^/]*\.zip$", path):
+            length = 1 if named_day_ms(path) else day(last * 1000).day
+            covered |= {(series, last - back * DAY_MS) for back in range(length)}
+    for _, series, rows in loadable(local.values()):
+        counts[series]["before"] += len(rows or [])
+    for path, series, rows in after:
+        is_backfill = "/_filled/" in path
+        retired = is_backfill and (series, named_day_ms(path)) in covered
+        rows = [] if retired else rows or []
+        counts[series].update(retired=int(retired), after=len(rows), filled=len(rows) * is_backfill)
+        counts[series]["updated" if path in local else "new"] += path in copied
+        field = {"klines": "volume", "aggTrades": "quantity", "trades": "qty"}.get(series.data_type)
+        volumes[series] += [v for row in rows if (v := number(row.get(field))) is not None]
+    names = "new updated retired before after filled".split()
+    for series, own in counts.items():
+        volume = sum(volumes[series]) if volumes[series] else None
+        yield *series, *(own[name] for name in names), volume
+
+
 def route_dead_letters(folder):
     """Without the `error` column, whose wording is free."""
     return [
@@ -320,6 +353,7 @@ BRUTE_FORCE = {
     "ingest_raw_trades": lambda folder: ingested(folder, "trades"),
     "ingest_funding": lambda folder: ingested(folder, "fundingRate"),
     "ingest_archive_report": ingest_archive_report,
+    "load_changed_files": load_changed_files,
     "route_dead_letters": route_dead_letters,
     "reconcile_counts": reconcile_counts,
     "clipped_price_bands": clipped_price_bands,

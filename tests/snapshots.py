@@ -28,6 +28,7 @@ REQUIRED = {
     "api_responses": ("endpoint exchange fetched_at trade_type", "response_id"),
     "remote_files": ("modified size", "path"),
     "local_files": ("content modified size", "path"),
+    "depth_files": ("content modified size", "path"),
 }
 
 ODD_TEXT = ["", " 1", "1\n", "12,5", "NaN", "1d", "7.5", "-0", "+.5e1", "５", 'say "hi"\r\n', "0"]

@@ -1,10 +1,12 @@
 import json
+from datetime import timedelta
 
 import pytest
 
 from marketlake import cli
 from marketlake.markets import Selection
-from marketlake.plans import backfill, ingest
+from marketlake.operators import lineage
+from marketlake.plans import backfill, updating
 from marketlake.sources.api import RecordedApi
 from tests.builders import (
     NOW,
@@ -25,7 +27,9 @@ from tests.builders import (
 from tests.comparing import rows_of
 
 
-def test_a_restart_ends_in_the_same_table(spark, mirror, lake, monkeypatch):
+def test_a_restart_ends_in_the_same_table_and_the_next_day_doubles_nothing(
+    spark, mirror, lake, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 
@@ -38,16 +42,40 @@ def test_a_restart_ends_in_the_same_table(spark, mirror, lake, monkeypatch):
         RecordedApi(responses(spark, [{"body": [candle(ms(9))]}])),
     )
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ingest, "ingest", stop)
+        patch.setattr(updating, "load_changes", stop)
         backfill.backfill(exchange, mirror, lake, NOW)
 
-    assert rows_of(backfill.backfill(exchange, mirror, lake, NOW)) == [
+    assert rows_of(backfill.backfill(exchange, mirror, lake, NOW + timedelta(minutes=5))) == [
         ("spot", "AAUSDT", "done", 0, 1, 1, 1, 1, True),
         ("spot", "BBUSDT", "failed", 0, 0, 0, 0, 0, None),
     ]
     assert rows_of(lake.table("klines").read(), "ts_event", "source") == [(us(9), "api_filled")]
     assert rows_of(lake.table("venues").read(), "symbol_count") == [(0,), (0,), (1,)]
 
+    backfill.backfill(exchange, mirror, lake, NOW + timedelta(days=1))
+    stored = rows_of(lake.table("klines").read(), "ts_event", "source")
+    assert stored == [(us(9), "archive"), (us(9, 1), "archive")]
+    traced = rows_of(lineage.provenance(lake.events()), "state", "downloads", "failures")
+    assert traced == [("loaded", 1, 1)]
+
+
+def test_only_the_days_of_changed_files_are_loaded_again(spark, mirror, lake, tmp_path):
+    late = zipped(csv_text(candle(ms(3)), candle(ms(2, 23))))
+    stock(mirror, candle_files(1) | candle_files(2) | {candle_path(3): late})
+    updating.load_changes(mirror, lake, NOW)
+    (tmp_path / "mirror" / candle_path(1)).write_text("an update must not read this")
+    other_days = set((tmp_path / "lake/klines").glob("ts_date=2024-01-0[13]/*/*"))
+
+    bucket = packed(spark, candle_files(2, close="7"), NOW)
+    assert rows_of(updating.update(bucket, mirror, lake, NOW), "updated_files") == [(1,)]
+    second_day = lake.table("klines").read_between(us(2), us(3))
+    assert rows_of(second_day, "ts_event", "close") == [(us(2), 7), (us(2, 1), 7), (us(2, 23), 2)]
+    assert set((tmp_path / "lake/klines").glob("ts_date=2024-01-0[13]/*/*")) == other_days
+
+    everything = set((tmp_path / "lake").rglob("*.parquet"))
+    assert updating.load_changes(mirror, lake, NOW).isEmpty()
+    assert set((tmp_path / "lake").rglob("*.parquet")) == everything
+
 
 def test_funding_comes_from_monthly_files_and_daily_backfills(spark, mirror, lake):
     december = zipped(csv_text((ms(1) - 1, 8, "0.1")))
@@ -57,7 +85,7 @@ def test_funding_comes_from_monthly_files_and_daily_backfills(spark, mirror, lak
     api = RecordedApi(responses(spark, [call]))
     exchange = backfill.Exchange(pages(spark, []), packed(spark, files), api)
     funding = Selection(data_type="fundingRate")
-    result = backfill.backfill(exchange, mirror, lake, NOW, funding, recent_only=True)
+    result = backfill.backfill(exchange, mirror, lake, NOW, funding)
     assert rows_of(result) == [("um", "A", "done", 2, 0, 1, 1, 2, True)]
     stored = rows_of(lake.table("funding").read(), "source", "funding_rate")
     assert dict(stored) == {"archive": 0.1, "api_filled": 0.2}
@@ -121,6 +149,11 @@ def test_the_daily_command_runs_from_listing_to_sql(shell):
     assert shell("check-lake {lake}")[0] == 0
 
 
+def test_a_result_is_printed_whole(spark, tmp_path, capsys):
+    assert cli.main(["query", "--lake", str(tmp_path), "--sql", "FROM range(300)"]) == 0
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(300))]
+
+
 def test_an_impossible_selection_is_a_usage_error(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main("load --type klines --mirror m --lake l".split())
@@ -136,6 +169,10 @@ def test_the_single_commands_work_together(shell):
         "fill {series} {api} {mirror} {lake}": (0, 2),
         "load {series} {mirror} {lake}": (0, 1),
         "check-mirror {mirror} --check-integrity": (0, 1),
+        "fill-lake {series} {api} {lake} --lookback-days 0": (0, 1),
+        "repair {series} {bucket} {mirror} --dry-run": (0, 1),
+        "discarded {mirror}": (0, 0),
+        "look-up-symbols --market spot {bucket} {lake} --quotes usdt": (0, 2),
         "refresh-metadata --market spot {bucket} {lake}": (0, 3),
         "refresh-metadata-from-api {api} {lake}": (0, 3),
     }

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL or brute-force version, on a snapshot with odd rows."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -15,9 +16,11 @@ from tests.snapshots import write_empty, write_odd
 # These have no single right answer, and are judged by their properties in other tests.
 OPEN_ENDED = {
     "cluster_symbols",
+    "depth_file_audit",
     "distinct_trades_estimate",
     "infer_trade_side",
     "order_book_depth_features",
+    "order_book_liquidity",
     "trade_size_quantiles",
     "volatility_forecast",
 }
@@ -31,6 +34,9 @@ ALSO_WHEN_EMPTY = """
 
 CASES = [("odd", name) for name in QUERIES] + [("empty", name) for name in ALSO_WHEN_EMPTY]
 
+# Tells whose a plan is, also in the sessions that streams clone.
+CASE_SETTING = "tests.case"
+
 
 class Result(NamedTuple):
     columns: list[str]
@@ -49,15 +55,25 @@ def folders(data_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected cases' results. They run side by side, as small jobs leave most cores idle."""
+    frame, plans = type(spark.range(0)), defaultdict(list)
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def noted(rows):
+        case = rows.sparkSession.conf.get(CASE_SETTING, None)
+        plans[case].append(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
 
     def run(snapshot, name):
-        result = QUERIES[name](spark.newSession(), str(folders[snapshot])).drop("error")
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return Result(result.columns, result.collect(), plan)
+        session, case = spark.newSession(), f"{snapshot} {name}"
+        session.conf.set(CASE_SETTING, case)
+        result = noted(QUERIES[name](session, str(folders[snapshot])).drop("error"))
+        return Result(result.columns, result.collect(), "\n".join(plans.pop(case)))
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = dict.fromkeys((params["snapshot"], params["name"]) for params in selected)
-    with ThreadPoolExecutor(5) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+        patch.setattr(frame, "write", property(lambda rows: write(noted(rows))))
         yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
@@ -75,6 +91,6 @@ def test_result_is_right(results, folders, snapshot, name):
 
 
 @pytest.mark.parametrize("snapshot, name", CASES)
-def test_final_plan_has_no_all_pairs_join_and_no_row_by_row_python(results, snapshot, name):
+def test_no_step_has_an_all_pairs_join_or_row_by_row_python(results, snapshot, name):
     plan = results[snapshot, name].result().plan
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

@@ -12,15 +12,19 @@ from tests.comparing import assert_same_rows, rows_of
 
 
 def test_exported_files_are_sorted_compressed_and_replaced(spark, tmp_path):
-    rows = [{"ts_event": us(1, hour), "symbol": s} for hour in (5, 2) for s in ("1d", "a/b", "")]
-    source = klines(spark, rows)
+    series = [{"symbol": symbol} for symbol in ("1d", "A/B", "A B", "A+B", "é%2F", "")]
+    series += [{"bar_interval": interval} for interval in ("1m", "1M", "1d")]
+    source = klines(spark, [{"ts_event": us(1, hour), **one} for hour in (5, 2) for one in series])
     for _ in range(2):
-        exported = exports.export_candle_files(source, str(tmp_path))
-    files = [pq.ParquetFile(file) for file in tmp_path.rglob("*") if file.is_file()]
-    assert [file.read()["ts_event"].to_pylist() for file in files] == [[us(1, 2), us(1, 5)]] * 3
+        exports.export_candle_files(source, str(tmp_path))
+    files = [pq.ParquetFile(file) for file in tmp_path.rglob("*.parquet")]
+    times = [file.read()["ts_event"].to_pylist() for file in files]
+    assert times == [[us(1, 2), us(1, 5)]] * len(series)
     assert files[0].metadata.row_group(0).column(0).compression == "ZSTD"
-    assert rows_of(exports.read_candle_files(exported)) == rows_of(source)
-    assert rows_of(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == rows_of(source)
+    exported = exports.read_candle_files(spark, str(tmp_path))
+    assert rows_of(exported, *schemas.KLINES) == rows_of(source)
+    plain = spark.read.parquet(str(tmp_path)).fillna("").where("symbol_name != 'é%2F'")
+    assert rows_of(plain, "symbol", "interval") == rows_of(plain, "symbol_name", "bar_interval")
 
 
 def test_adjoining_slices_share_no_row(spark, lake, tmp_path):
@@ -75,3 +79,22 @@ def test_depth_features_use_the_last_quantity_of_each_level(spark):
     features = order_book.depth_features(order_book.depth_entries(in_series(files)))
     expected = ("um", "A", us(1), 4, 2, 4.0, 398.0, 99.5, 200.0, 10 / 16, 0.5)
     assert_same_rows(features.collect(), [expected])
+
+
+def test_liquidity_averages_the_snapshots_and_every_depth_file_is_accounted_for(spark):
+    whole = [(ms(1), -1, 1, 30), (ms(1), -1, 1, 20), (us(1), 1, 1, 10), (ms(1), -5, 1, 100)]
+    rest = [(ms(1), 5, 1, 60), (ms(1, 0, 59), -1, 1, 10), (ms(1), 1, 1, -4), (ms(1), 0, 1, 1)]
+    contents = {
+        "bands.zip": zipped(csv_text(*whole, *rest)),
+        "levels.csv": csv_text(("price", "quantity", "event_time"), (1, 1, ms(1))),
+        "unknown.csv": "a,b\n1,2\n",
+        "empty.csv": "",
+        "broken.zip": "made up to be no ZIP",
+    }
+    folder = "data/futures/um/daily/bookDepth/A/"
+    files = in_series(packed(spark, {folder + name: content for name, content in contents.items()}))
+    features = order_book.liquidity(order_book.depth_bands(files))
+    assert rows_of(features) == [("um", "A", us(1), 2, 20.0, 10.0, 0.5, 0.25)]
+    audited = order_book.audit_depth_files(files).collect()
+    assert all(row.path.startswith(folder + row.layout) for row in audited)
+    assert sorted(row[1:3] for row in audited) == [(0, 0), (0, 0), (1, 0), (1, 1), (8, 6)]
