@@ -216,10 +216,10 @@ class _Index:
             side = in_parts(side.drop("parts"), crowds[1 - own], "id")
             return side.withColumn(cell[2 - own], every_part()).drop("part", "parts").groupBy(cell)
 
-        meetings = in_cells(filed, 0).cogroup(in_cells(asking, 1))
-        return meetings.applyInArrow(
-            lambda vectors, queries: _score_leaves(vectors, queries, self.dimensions, k), _SHORTLISTS
-        )
+        def score(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+            return _score_leaves(vectors, queries, self.dimensions, k)
+
+        return in_cells(filed, 0).cogroup(in_cells(asking, 1)).applyInArrow(score, _SHORTLISTS)
 
 
 def _score_leaves(vectors: pa.Table, queries: pa.Table, dimensions: int, k: int) -> pa.Table:

@@ -63,7 +63,8 @@ class Suffixes:
             pivots = np.repeat(np.clip(a, np.minimum(b, c), np.maximum(b, c)), sizes)
             less, greater = keys < pivots, keys > pivots
             below, above = (np.add.reduceat(side, at, dtype=np.int64) for side in (less, greater))
-            members = np.concatenate([members.compress(s) for s in (less, less == greater, greater)])
+            sides = (less, ~(less | greater), greater)
+            members = np.concatenate([members.compress(side) for side in sides])
             firsts = np.concatenate([firsts, firsts + below, firsts + sizes - above])
             sizes = np.concatenate([below, sizes - below - above, above])
             level = np.concatenate([level, level + 1, level])
