@@ -12,6 +12,8 @@ them.
 
 import json
 import os
+import re
+from collections.abc import Callable
 from pathlib import Path
 
 import ahocorasick
@@ -32,12 +34,14 @@ ID_TYPE = np.dtype("<u4")
 # Added to the last symbol of a word, which makes it a symbol of its own.
 _WORD_END = 0x100
 
-# Characters below this one are in normal form, and have the same case and class in all recent
-# versions of Unicode.
-_END_OF_LATIN = "ƀ"
+# The first bytes of the characters from U+0180 on. Those before are in normal form, and have the
+# same case and class in all recent versions of Unicode.
+_BEYOND_LATIN = r"[\xC6-\xFF]"
 
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
-_CACHED_RUNS = 600_000
+_END_OF_RUN = 0xFFFFFFFF
+_CACHED_WORDS = 600_000
+_LONGEST_CACHED = 40
 _CACHED_PAIRS = 300_000
 
 
@@ -128,9 +132,10 @@ class BacktrackingEncoder:
         self._shorter = [self._longest_proper_prefix(spelling) for spelling in spellings]
         self._automaton.make_automaton()
 
-    def encode(self, word: bytes) -> bytes:
+    def encode(self, word: str) -> bytes:
         """The packed ids of one pre-tokenized word, which is not empty."""
-        symbols = word[:-1].decode("latin-1") + chr(word[-1] + _WORD_END)
+        data = word.encode()
+        symbols = data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END)
         lengths, shorter, known, size = self._lengths, self._shorter, self._compatible, self._size
         end = len(symbols)
         longest, dead = [None] * (end + 1), [False] * (end + 1)
@@ -178,6 +183,19 @@ class BacktrackingEncoder:
         return next((self._automaton.get(p) for p in prefixes if p in self._automaton), None)
 
 
+class _Memo(dict):
+    """The results of `compute` for the first short keys, among which the frequent ones will be."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key: str | bytes) -> bytes:
+        value = self._compute(key)
+        if len(self) < _CACHED_WORDS and len(key) <= _LONGEST_CACHED:
+            self[key] = value
+        return value
+
+
 class Codec:
     """Encodes and decodes whole texts by a lower-casing, byte-level vocabulary with word ends."""
 
@@ -191,11 +209,14 @@ class Codec:
         )
         self._specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self._special = regex.compile(r"(\L<names>)", names=list(self._specials) or ["\n"])
-        self._word = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._unusual = "|".join([_BEYOND_LATIN, *map(re.escape, self._specials)])
+        word = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._word_or_space = regex.compile(f" |{word}")
         described = Tokenizer.from_str(definition)
         self._normalizer, self._pre_tokenizer = described.normalizer, described.pre_tokenizer
         self._to_bytes = {ord(symbol): byte for byte, symbol in enumerate(byte_alphabet())}
-        self._cache = {}
+        self._words, self._unusual_runs = _Memo(self._encoder.encode), _Memo(self._encode_unusual)
+        self._words[" "] = _packed(_END_OF_RUN)
 
         names = {number: name for name, number in (model["vocab"] | self._specials).items()}
         spaced = [f" {names[n]}" if n in names else "" for n in range(max(names) + 2)]
@@ -208,12 +229,7 @@ class Codec:
         """
         runs = pc.ascii_split_whitespace(as_binary(texts).view(pa.large_string()))
         coded = runs.flatten().view(pa.large_binary()).dictionary_encode()
-        # Frequent words turn up early, so the oldest entries are the ones worth keeping.
-        for _ in range(len(self._cache) - _CACHED_RUNS):
-            self._cache.popitem()
-        cached = self._cache.get
-        distinct = [cached(run) or self._encode_run(run) for run in coded.dictionary.to_numpy(False)]
-        data, offsets = Ragged.of_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        data, offsets = Ragged.of_bytes(self._encode_runs(coded.dictionary).take(coded.indices))
         text_offsets = offsets[offsets_of(runs.value_lengths().to_numpy())]
         return Ragged(data.view(ID_TYPE), text_offsets // ID_TYPE.itemsize)
 
@@ -225,23 +241,27 @@ class Codec:
         spaced = Ragged(spellings[ranges(starts[known], sizes)], offsets_of(sizes)[ids.offsets])
         return pc.binary_replace_slice(spaced.to_binary(), 0, 1, b"").cast(pa.string())
 
-    def _encode_run(self, run: bytes) -> bytes:
-        if run.isalpha():
-            word = run.lower()
-            encoded = self._cache.get(word) or self._encoder.encode(word)
-        else:
-            pieces = self._special.split(run.decode(errors="replace"))
-            encoded = b"".join(map(self._encode_piece, pieces))
-        self._cache[run] = encoded
-        return encoded
-
-    def _encode_piece(self, text: str) -> bytes:
-        """A special token's id, or those of a text as the vocabulary normalizes and splits it."""
-        if text in self._specials:
-            return _packed(self._specials[text])
-        if text.isascii() or max(text) < _END_OF_LATIN:
-            words = map(str.encode, self._word.findall(text.lower()))
-            return b"".join([self._cache.get(word) or self._encoder.encode(word) for word in words])
-        split = self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(text))
-        words = (word.translate(self._to_bytes).encode("latin-1") for word, _ in split)
-        return b"".join(map(self._encoder.encode, words))
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        """Each run's packed ids. All that hold only Latin text are split in one sweep."""
+        unusual = pc.match_substring_regex(runs, self._unusual)
+        data, offsets = Ragged.of_bytes(pc.if_else(unusual, b"", runs))
+        spaced = np.insert(data, offsets[1:], ord(" ")).tobytes().decode(errors="replace")
+        words = self._word_or_space.findall(spaced.lower())
+        ids = np.frombuffer(b"".join(map(self._words.__getitem__, words)), ID_TYPE)
+        ends = np.flatnonzero(ids == _END_OF_RUN)
+        latin = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).to_binary()
+        others = [self._unusual_runs[run] for run in runs.filter(unusual).to_pylist()]
+        return pc.replace_with_mask(latin, unusual, pa.array(others, latin.type))
+
+    def _encode_unusual(self, run: bytes) -> bytes:
+        """The ids of special tokens, and of text as the vocabulary's own tables split it."""
+        encoded = []
+        for piece in self._special.split(run.decode(errors="replace")):
+            if piece in self._specials:
+                encoded.append(_packed(self._specials[piece]))
+                continue
+            normal = self._normalizer.normalize_str(piece)
+            for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
+                text = word.translate(self._to_bytes).encode("latin-1").decode()
+                encoded.append(self._encoder.encode(text))
+        return b"".join(encoded)
