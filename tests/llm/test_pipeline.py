@@ -20,7 +20,7 @@ def corpus(spark, tmp_path_factory):
         None,
     ]
     folder = tmp_path_factory.mktemp("corpus")
-    docs = documents(spark, texts).selectExpr("*", "long(length(text)) AS n_chars", "7 AS score")
+    docs = documents(spark, texts).selectExpr("*", "bigint(length(text)) AS n_chars", "7 AS score")
     docs.write.parquet(str(folder / "documents.parquet"))
     labels = spark.range(60).selectExpr("id AS doc_id", "int(id % 3 > 0) AS quality")
     labels.write.parquet(str(folder / "labels.parquet"))
