@@ -264,7 +264,8 @@ def heal(run: Run, given: argparse.Namespace) -> DataFrame:
 
 @command("lake")
 def compact(run: Run, given: argparse.Namespace) -> DataFrame:
-    """Reduce the trade table to one row per trade."""
+    """Reduce the trade table to one row per trade, and the live tables to what is still news."""
+    compaction.prune_live_tables(run.lake)
     return compaction.compact_trades(run.lake)
 
 

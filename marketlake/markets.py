@@ -1,6 +1,7 @@
 """The exchange's markets and data types, and the `Selection` that narrows a job to some of them."""
 
 from collections.abc import Collection, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -94,9 +95,12 @@ class Selection:
         """The selected market, or all of them."""
         return [self.market] if self.market else MARKETS
 
-    def of_any_frequency(self) -> "Selection":
-        """The same series of the lake, which does not tell daily files from monthly ones."""
-        return replace(self, frequency=None) if self.frequency else self
+    def at_frequency(self, frequency: str | None) -> "Selection":
+        """The same series in files of another frequency, or of any. `among` is not recounted."""
+        require_one_of("frequency", frequency, (None, *FREQUENCIES))
+        changed = copy(self)
+        object.__setattr__(changed, "frequency", frequency)
+        return changed
 
     def series(self, spark: SparkSession) -> DataFrame:
         """One row per series that the selection names outright, whether or not it has any data."""

@@ -30,7 +30,7 @@ def overlay(stored: DataFrame, streamed: DataFrame, identity: str) -> Sequence[D
     added = streamed.join(placed.where(within & outranks).select(key), key, "left_anti")
     unreplaced = placed.where(within & ~outranks).join(added.select(key), key, "left_anti")
     staying = placed.where(~within | outranks).unionByName(unreplaced)
-    return staying.select(stored.columns), added.select(stored.columns)
+    return staying.select(stored.columns), added.select(streamed.columns)
 
 
 def series_states(rows: DataFrame) -> DataFrame:

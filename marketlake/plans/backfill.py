@@ -144,7 +144,7 @@ def backfill(
     run.stage("verify", verify, mirroring.verification_events, discarded=failed)
 
     # Backfills of funding are daily files, beside the archive's monthly ones.
-    ready = ready.of_any_frequency()
+    ready = ready.at_frequency(None)
     if selection.data_type in ENDPOINTS:
         fill = partial(filling.fill_gaps, exchange.api, mirror, lake, as_of, ready, lookback_days)
         counts = {"gaps_detected": F.count("*"), "gaps_filled": F.expr("count_if(rows_filled > 0)")}

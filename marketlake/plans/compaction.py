@@ -1,11 +1,12 @@
-"""Rewriting the trade table with one row per trade."""
+"""Dropping the versions of rows that more trusted ones have superseded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators import live_rows
 from marketlake.operators.trades import TRADE, most_trusted_versions
 from marketlake.plans.reporting import reported, totals_per
-from marketlake.schemas import TRADE_SERIES
+from marketlake.schemas import LAKE_SERIES, TRADE_SERIES
 from marketlake.session import checkpoint
 from marketlake.storage.lake import Lake
 
@@ -35,3 +36,18 @@ def compact_trades(lake: Lake) -> DataFrame:
     report = before.join(totals_per(table.read(), TRADE_SERIES, totals), TRADE_SERIES)
     removed = F.sum(F.col("rows_before") - F.col("rows_after"))
     return reported("compact trades", report, {"removed": removed})
+
+
+def prune_live_tables(lake: Lake) -> None:
+    """Drop the streamed rows that the archive or the API has since delivered.
+
+    Readers see no difference, but `Lake.current` then has only the newest rows to match. Run it
+    while the streams are stopped.
+    """
+    for name, identity in live_rows.IDENTITIES.items():
+        live, key = lake.table(f"live_{name}"), [identity, *LAKE_SERIES]
+        live.recover()
+        if live.is_written():
+            _, served = live_rows.overlay(lake.table(name).read(), live.read(), identity)
+            covered = live.freeze(live.read().join(served, key, "left_anti"))
+            live.exchange(covered, key, covered.rows.limit(0))

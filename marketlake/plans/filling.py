@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 from itertools import chain
@@ -73,7 +73,7 @@ def fill_gaps(
     """
     _require_fillable(selection)
     # The lake takes funding from monthly and daily files, and everything else from daily ones.
-    loaded = replace(selection, frequency=None if selection.data_type == "fundingRate" else "daily")
+    loaded = selection.at_frequency(None if selection.data_type == "fundingRate" else "daily")
     files, unfinished = mirror.files(loaded), _Unfinished(lake.table("unfinished_mirror_days"))
     if unfinished.days:
         redone = unfinished.days.selectExpr("*", "ts_date AS file_date", "true AS is_backfill")

@@ -40,7 +40,7 @@ def update(
     _, retired = together(
         lake.spark,
         lambda: lake.log_own_events(mirroring.download_events(copies, as_of), as_of),
-        lambda: mirroring.retire_backfills(mirror, selection.of_any_frequency()),
+        lambda: mirroring.retire_backfills(mirror, selection.at_frequency(None)),
     )
     load_changes(mirror, lake, as_of, selection)
     copied = {f"{kind}_files": n for kind, n in count_each("outcome", ["new", "updated"]).items()}
@@ -61,34 +61,34 @@ def load_changes(
     again. A series is taken whole, whatever frequency the selection names.
     """
     tables, ledger = ingest.tables_of(selection), lake.table("loaded_files")
-    selection = selection.of_any_frequency()
+    selection = selection.at_frequency(None)
     ledger.recover()
     present, known = loadable_files(mirror.files(selection)), selection.apply(ledger.read())
     changed, batch = ingest.screen(_other_versions(present, known), lake, as_of)
     gone = checkpoint(_other_versions(known, present)) if ledger.is_written() else known
     unchanged = known.join(gone.select("path"), "path", "left_anti")
 
-    def load(name: str, types: list[str]) -> DataFrame:
-        def rows_of(files: DataFrame) -> DataFrame:
-            parts = (silver.from_files(files, kind, as_of, carry=_ORIGIN) for kind in types)
-            return reduce(DataFrame.unionByName, parts)
+    def rows_of(files: DataFrame, name: str) -> DataFrame:
+        parts = (silver.from_files(files, kind, as_of, carry=_ORIGIN) for kind in tables[name])
+        return reduce(DataFrame.unionByName, parts)
 
+    def read(name: str) -> DataFrame:
+        return checkpoint(rows_of(changed, name))
+
+    def load(name: str, rows: DataFrame) -> None:
         table = lake.table(name)
-        has_rows = F.col("data_type").isin(types) & (F.col("row_count") > 0)
-        rows = checkpoint(rows_of(changed))
-        days = totals_per(rows, [*SERIES_DAY, "path"], {"row_count": F.count("*")})
-        touched = table.freeze(days.unionByName(gone.where(has_rows), allowMissingColumns=True))
+        has_rows = F.col("data_type").isin(tables[name]) & (F.col("row_count") > 0)
+        touched = table.freeze(entries.unionByName(gone).where(has_rows))
         if ledger.is_written():
             sharing = touched.matching(unchanged.where(has_rows), SERIES_DAY)
             others = checkpoint(present.join(sharing, "path", "left_semi"))
-            rows = rows.unionByName(touched.matching(rows_of(others), SERIES_DAY))
+            rows = rows.unionByName(touched.matching(rows_of(others, name), SERIES_DAY))
         table.exchange(touched, SERIES_DAY, rows)
-        return days
 
-    loaded = together(lake.spark, *(partial(load, *table) for table in tables.items()))
-    days, report = reduce(DataFrame.union, loaded), ingest.account(changed)
-    entries = changed.select(*FILES, *LAKE_SERIES).join(days, ["path", *LAKE_SERIES], "left")
-    entries = checkpoint(conform(entries, LOADED_FILES))
+    fresh = together(lake.spark, *(partial(read, name) for name in tables))
+    entries = checkpoint(_days_of_files(changed, fresh))
+    together(lake.spark, *(partial(load, *pair) for pair in zip(tables, fresh)))
+    report = ingest.account(changed)
     events = ingest.sunk_events(report, as_of).union(_loaded_events(entries, as_of))
     lake.log_own_events(events, as_of, batch)
     if ledger.is_written():
@@ -98,6 +98,15 @@ def load_changes(
     return report
 
 
+def _days_of_files(files: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """The `LOADED_FILES` rows of `files`, whose own rows are in `tables`. Every file gets one."""
+    keys = [*SERIES_DAY, "path"]
+    rows = reduce(DataFrame.union, (table.select(keys) for table in tables))
+    days = totals_per(rows, keys, {"row_count": F.count("*")})
+    versions = files.select(*FILES, *LAKE_SERIES)
+    return conform(versions.join(days, ["path", *LAKE_SERIES], "left"), LOADED_FILES)
+
+
 def _other_versions(files: DataFrame, others: DataFrame) -> DataFrame:
     """The rows of `files` whose path is not among `others` with the same size and time."""
     version = F.struct(*FILES).alias("version")

@@ -105,7 +105,8 @@ class Lake:
         """
         parts = [self.table(name).read()]
         if name in live_rows.IDENTITIES and (live := self.table(f"live_{name}")).is_written():
-            parts = live_rows.overlay(*parts, live.read(), live_rows.IDENTITIES[name])
+            streamed = live.read().select(parts[0].columns)
+            parts = live_rows.overlay(parts[0], streamed, live_rows.IDENTITIES[name])
         if flag:
             parts = [rows.withColumn(flag, F.lit(place > 0)) for place, rows in enumerate(parts)]
         return reduce(DataFrame.unionByName, parts)

@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketlake.plans import serving
+from marketlake.plans import compaction, serving
 from marketlake.sources import feeds
 from marketlake.storage.tables import Table
 from marketlake.streaming import derived_tables, live_tables, runner
@@ -59,9 +59,12 @@ def test_a_streamed_candle_is_served_until_the_archive_has_it(spark, lake, deliv
 
     store(0)
     deliver(live_tables.keep_candles, message(1, "kline", us(2), k={"t": ms(1, 1), "c": 5}))
+    compaction.prune_live_tables(lake)
     assert latest() == [(us(1, 1), 5.0)]
     store(1)
     assert latest() == [(us(1, 1), 1.0)]
+    compaction.prune_live_tables(lake)
+    assert lake.table("live_klines").read().isEmpty()
 
 
 @pytest.mark.parametrize(
