@@ -19,16 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import (
-    Ragged,
-    changes,
-    offsets_of,
-    owners,
-    portions,
-    ranges,
-    run_offsets,
-    scramble,
-)
+from marketlake.llm.arrays import Ragged, changes, owners, portions, ranges, run_offsets, scramble
 from marketlake.llm.components import every_part, in_parts
 from marketlake.llm.frames import (
     DOCUMENT,

@@ -33,7 +33,7 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(codec, tokenizer, t
 
 def test_every_latin_character_and_every_token_is_encoded_right(codec, tokenizer):
     assert_like_the_library(codec, tokenizer, [f"a{chr(n)}b {chr(n)}!" for n in range(0x250)])
-    words = [token.removesuffix("</w>") for token in sorted(tokenizer.get_vocab()) if token.isascii()]
+    words = [name.removesuffix("</w>") for name in sorted(tokenizer.get_vocab()) if name.isascii()]
     assert_like_the_library(codec, tokenizer, [" ".join(words), "".join(words)])
 
 
