@@ -7,8 +7,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from marketlake.llm.arrays import Ragged, as_binary, changes, offsets_of, owners, ranges, scramble
-
+from marketlake.llm.arrays import (
+    Ragged,
+    as_binary,
+    changes,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_offsets,
+    scramble,
+)
+
+_BITMAP_BITS = 1024
+_PAIRS_AT_ONCE = 1 << 14
 _MATRIX_CELLS = 1 << 22
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -38,7 +50,7 @@ def shingle_hashes(lines: pa.Array, size: int) -> Ragged:
     for shift in range(size):
         hashes += points[shift : shift + len(hashes)]
         hashes *= _ODD_FACTOR
-        hashes ^= hashes >> 32
+    hashes ^= hashes >> 32
     straddling = ranges(offsets_of(lengths)[1:-1] - size + 1, np.full(len(padded) - 1, size - 1))
     return Ragged(np.delete(hashes, straddling), offsets_of(lengths - size + 1))
 
@@ -62,7 +74,12 @@ def similar_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each group of `lines` between `offsets`, the pairs that reach the threshold."""
     shingles = shingle_hashes(lines, similarity.shingle_size)
-    line, column, sizes, edges = _shared_shingles(shingles, np.diff(offsets))
+    hopeful = np.flatnonzero(_may_have_a_partner(shingles, offsets, similarity.threshold))
+    if not len(hopeful):
+        return
+    counts, offsets = shingles.sizes[hopeful], run_offsets(owners(np.diff(offsets))[hopeful])
+    values = shingles.values[ranges(shingles.offsets[hopeful], counts)]
+    line, column, sizes, edges = _shared_shingles(values, counts, np.diff(offsets))
     offsets, edges = offsets.tolist(), edges.tolist()
     for first, last, start, end in zip(offsets, offsets[1:], edges, edges[1:]):
         if start < end:
@@ -70,17 +87,41 @@ def similar_pairs(
             union = sizes[first:last, None] + sizes[first:last] - common
             left, right = np.nonzero(common / union >= similarity.threshold)
             once = left < right
-            yield first + left[once], first + right[once]
+            yield hopeful[first + left[once]], hopeful[first + right[once]]
+
 
+def _may_have_a_partner(shingles: Ragged, offsets: np.ndarray, threshold: float) -> np.ndarray:
+    """False for the lines that are certainly not similar to any other of their group.
 
-def _shared_shingles(shingles: Ragged, group_sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    Each line's shingles set bits of a short bitmap. Two lines differ in at least as many shingles
+    as bits, and similar ones in at most `(1 - threshold) / (1 + threshold)` of all they have.
+    """
+    sizes = shingles.sizes
+    bit = shingles.values.view(np.int64) & (_BITMAP_BITS - 1)
+    bits = np.zeros(len(sizes) * _BITMAP_BITS, bool)
+    bits[owners(sizes) * _BITMAP_BITS + bit] = True
+    bitmaps = np.packbits(bits).view(np.uint64).reshape(len(sizes), -1)
+    line, hopeful = np.arange(len(sizes)), np.zeros(len(sizes), bool)
+    later = np.repeat(offsets[1:], np.diff(offsets)) - line - 1
+    leeway = (1 - threshold) / (1 + threshold)
+    for part in portions(later, _PAIRS_AT_ONCE):
+        left, right = np.repeat(line[part], later[part]), ranges(line[part] + 1, later[part])
+        differing = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=1)
+        close = differing <= np.ceil((sizes[left] + sizes[right]) * leeway)
+        hopeful[left[close]] = hopeful[right[close]] = True
+    return hopeful
+
+
+def _shared_shingles(
+    shingles: np.ndarray, counts: np.ndarray, group_sizes: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The sparse matrix of lines against the shingles that several lines of a group hold.
 
     Gives its cells' lines and columns in order of column, each line's number of distinct shingles,
     and the offsets of each group's cells.
     """
-    codes, vocabulary = pd.factorize(shingles.values)
-    line, group = owners(shingles.sizes), owners(group_sizes)
+    codes, vocabulary = pd.factorize(shingles)
+    line, group = owners(counts), owners(group_sizes)
     bits = len(group).bit_length()
     cells = np.sort((group[line] * len(vocabulary) + codes) << bits | line)
     cells = cells[changes(cells)]
