@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlake.llm.arrays import Ragged, portions, run_offsets
-from marketlake.session import Bounded, checkpoint, counted
+from marketlake.session import Bounded, checkpoint, counted, setting, task_count
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -22,6 +22,7 @@ BLOCK_BYTES = 1 << 20
 DOCUMENT = ["document", "version"]
 
 _LAST_ID = 2**63 - 1
+_ROWS_PER_TASK = 100_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,16 +61,15 @@ def settle(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
     """Checkpoint `rows`, and give them with their number, as `rows`, and other `metrics`.
 
     The shuffle files that led to them are released at once. Left to garbage collection, those of
-    several steps would pile up to a multiple of the corpus.
+    several steps would pile up to a multiple of the corpus. Few rows are read back by few tasks,
+    however many wrote them, which spares the next shuffle a swarm of tiny blocks.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    spark = rows.sparkSession
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
         observed, observation = counted(rows, *metrics)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
-    return checkpoint(observed), observation.get
+    kept = checkpoint(observed)
+    tasks = max(task_count(spark), observation.get["rows"] // _ROWS_PER_TASK)
+    return kept.coalesce(tasks), observation.get
 
 
 def settled(rows: DataFrame) -> Bounded:
