@@ -86,6 +86,14 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def pairs_within(offsets: np.ndarray, at_once: int = 1 << 14) -> Iterator[tuple[np.ndarray, ...]]:
+    """The positions of each two elements of the same sequence, a bounded number at a time."""
+    element = np.arange(offsets[-1])
+    later = np.repeat(offsets[1:], np.diff(offsets)) - element - 1
+    for part in portions(later, at_once):
+        yield np.repeat(element[part], later[part]), ranges(element[part] + 1, later[part])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixed, one-to-one hash of unsigned 64-bit integers: the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

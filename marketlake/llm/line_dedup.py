@@ -8,13 +8,12 @@
 """
 
 from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import Ragged, changes, ranges, run_offsets
+from marketlake.llm.arrays import as_binary
 from marketlake.llm.components import (
     LINKS,
     Links,
@@ -30,21 +29,17 @@ from marketlake.llm.frames import (
     Batches,
     blocks,
     by_group,
+    derive,
     document_key,
     map_batches,
-    private_name,
     settled,
     whole_groups,
     with_findings,
 )
-from marketlake.llm.minhash import LineSimilarity, band_hashes, similar_pairs
+from marketlake.llm.line_index import PLACE, index_lines
+from marketlake.llm.minhash import LineSimilarity, similar_pairs
 from marketlake.operators.joins import attach
 
-# One band of one line. `weight` is the line's length in started KiB.
-_ENTRY = np.dtype([("band", "<u8"), ("hash", "<i8"), ("weight", "<u2")])
-_ENTRIES_PER_SHARD = 500_000
-
-_SIGNED_BYTES = 1 << 16
 _VERIFIED_BYTES = 1 << 17
 
 
@@ -62,145 +57,65 @@ def remove_similar_lines(
     not blank. A null text stays null. Rows that agree in id and text count as one document, and all
     get its result. `lines_per_part` bounds a task's memory and has no effect on the result.
     """
-    texts = docs.select(*document_key(id_col, text_col), F.col(text_col).alias("text"))
-    lines = texts.select(*DOCUMENT, F.posexplode(_split("text")).alias("number", "line"))
-    lines = lines.where(_has_content(F.col("line"))).withColumn("hash", F.xxhash64("line"))
-    distinct, count = settled(
-        lines.groupBy("hash", F.xxhash64("hash", "line"))
-        .agg(F.min(F.struct(*DOCUMENT, "number")).alias("first"))
-        .select("hash", "first", F.monotonically_increasing_id().alias("node"))
-    )
-    members = settled(_candidates(lines, count, similarity)).rows
-    candidates = settled(_fetch(distinct.join(members, "hash", "left_semi"), texts)).rows
+    text = F.col(text_col).cast("string").alias("text")
+    texts = docs.select(*document_key(id_col, text_col), text)
+    index = index_lines(texts, similarity)
+    bucketed = settled(_buckets(index.bands)).rows
+    candidates = settled(_fetch(index.firsts.join(bucketed, "hash", "left_semi"), texts)).rows
+    members = settled(bucketed.join(candidates.drop("place", "line"), "hash")).rows
     components = _verified_components(members, candidates, similarity, lines_per_part)
-    kept = (
-        distinct.join(components, "node", "left")
-        .groupBy(F.coalesce("root", "node"))
-        .agg(F.min("first").alias("first"))
-        .select("first.*")
-        .groupBy(DOCUMENT)
-        .agg(F.collect_list("number").alias("found"))
-    )
-    return _keep_lines(*with_findings(docs, settled(kept).rows, id_col, text_col), text_col)
-
-
-def _split(text_col: str) -> Column:
-    return F.split(F.col(text_col).cast("string"), "\n")
+    removed = index.repeats.union(_all_but_firsts(candidates, components))
+    findings = removed.groupBy(DOCUMENT).agg(F.collect_set("number").alias("found"))
+    joined, found = with_findings(docs, findings, id_col, text_col)
+    outputs = f"`{text_col}` string, n_lines long, n_removed_lines long"
+    return derive(joined, [text_col, found], _without_lines, outputs).drop(found)
 
 
-def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
+def _buckets(bands: DataFrame) -> DataFrame:
+    """The `hash` of each candidate line, once for each `bucket` that it is in."""
+    smallest = bands.groupBy("band").agg(F.min(F.array_min("hashes")).alias("bucket"))
+    named = bands.join(smallest, "band")
+    return named.select("bucket", F.explode("hashes").alias("hash")).distinct()
 
 
-def _keep_lines(docs: DataFrame, numbers: str, text_col: str) -> DataFrame:
-    """Rebuild each text from its blank lines and those listed in the column `numbers`."""
-    lines, blanks = private_name(), private_name()
-    kept = F.coalesce(numbers, F.array().cast("array<int>"))
-    blank_numbers = F.transform(lines, lambda line, number: F.when(~_has_content(line), number))
-    remaining = F.transform(F.sort_array(F.concat(kept, blanks)), lambda n: F.get(lines, n))
-    total = F.coalesce(F.array_size(lines) - F.array_size(blanks), F.lit(0)).cast("long")
-    outputs = {
-        text_col: F.array_join(remaining, "\n"),
-        "n_lines": total,
-        "n_removed_lines": total - F.size(kept),
-    }
+def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `wanted` lines, each with its `hash`, `place`, `weight` in KiB and a unique `node`."""
+    numbers = wanted.groupBy(DOCUMENT).agg(
+        F.collect_list(F.struct("number", "hash", "size")).alias("wanted")
+    )
     return (
-        docs.withColumn(lines, _split(text_col))
-        .withColumn(blanks, F.array_compact(blank_numbers))
-        .withColumns(outputs)
-        .drop(lines, blanks, numbers)
+        texts.join(numbers, DOCUMENT)
+        .dropDuplicates(DOCUMENT)
+        .select(*DOCUMENT, F.split("text", "\n").alias("lines"), "wanted")
+        .select(*DOCUMENT, "lines", F.inline("wanted"))
+        .select(
+            "hash",
+            F.struct(*PLACE).alias("place"),
+            F.ceil(F.col("size") / 1024).alias("weight"),
+            F.monotonically_increasing_id().alias("node"),
+            F.get("lines", "number").alias("line"),
+        )
     )
 
 
-def _candidates(lines: DataFrame, count: int, similarity: LineSimilarity) -> DataFrame:
-    """The `hash` and `weight` of each line that shares a band, once for each `bucket` it is in.
-
-    There are many bands per line and few are shared, so they cross the shuffle as packed arrays,
-    to as many shards as keep each one small.
-    """
-    shards = max(1, -(-count * similarity.bands // _ENTRIES_PER_SHARD))
-    packed = map_batches(
-        lines.select("hash", "line"),
-        partial(_pack_bands, similarity=similarity, shards=shards),
-        "shard long, entries binary",
-    )
-    shared = map_batches(
-        by_group(packed, "shard"), _shared_bands, "band long, hash array<long>, weight array<int>"
+def _all_but_firsts(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """The places of the candidates that are not the first of their component."""
+    placed = candidates.join(components, "node", "left").select(
+        F.coalesce("root", "node").alias("root"), "place"
     )
-    shared = settled(shared).rows
-    buckets = shared.groupBy("band").agg(F.min(F.array_min("hash")).alias("bucket"))
-    members = shared.join(buckets, "band")
-    return members.select("bucket", F.inline(F.arrays_zip("hash", "weight"))).distinct()
-
-
-def _pack_bands(batches: Batches, similarity: LineSimilarity, shards: int) -> Iterator[list]:
-    held, size = [], 0
-    for block in blocks(batches, "line", _SIGNED_BYTES):
-        entries = np.empty((similarity.bands, len(block)), _ENTRY)
-        entries["band"] = band_hashes(block["line"], similarity)
-        entries["hash"] = block["hash"].to_numpy()
-        entries["weight"] = np.minimum(Ragged.of_bytes(block["line"]).sizes // 1024 + 1, 0xFFFF)
-        held.append(entries.tobytes())
-        size += entries.size
-        if size >= _ENTRIES_PER_SHARD:
-            yield from _to_shards(b"".join(held), shards)
-            held, size = [], 0
-    if held:
-        yield from _to_shards(b"".join(held), shards)
-
-
-def _to_shards(entries: bytes, shards: int) -> Iterator[list]:
-    """Send one line of each band to the band's shard.
-
-    Bands with several lines here are already known to be shared. They also go, whole, to a shard of
-    their own, so a band that holds a third of all lines swells no shard.
-    """
-    firsts, shared = _by_band(np.frombuffer(entries, _ENTRY))
-    shard = ((firsts["band"] >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-    offsets = run_offsets(shard)
-    yield [shard[offsets[:-1]], Ragged(firsts, offsets).to_binary()]
-    if len(shared):
-        yield [[-1 - (int(shared["hash"].sum()) & (2**62 - 1))], [shared.tobytes()]]
-
-
-def _by_band(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In order of band: one entry of each, and the distinct entries of those that have several."""
-    entries = entries.take(np.argsort(entries["band"]))
-    offsets = run_offsets(entries["band"])
-    hashes, heads = entries["hash"], offsets[:-1]
-    several = np.minimum.reduceat(hashes, heads) != np.maximum.reduceat(hashes, heads)
-    shared = entries.take(ranges(heads[several], np.diff(offsets)[several]))
-    shared = shared.take(np.lexsort([shared["hash"], shared["band"]]))
-    return entries.take(heads), shared[changes(shared["band"], shared["hash"])]
-
-
-def _shared_bands(batches: Batches) -> Iterator[list]:
-    for batch, offsets in whole_groups(blocks(batches, "entries"), "shard"):
-        data, edges = Ragged.of_bytes(batch["entries"])
-        for start, end in zip(edges[offsets], edges[offsets[1:]]):
-            _, shared = _by_band(data[start:end].view(_ENTRY))
-            runs = run_offsets(shared["band"])
-            yield [
-                shared["band"][runs[:-1]].view(np.int64),
-                Ragged(shared["hash"].copy(), runs).to_lists(),
-                Ragged(shared["weight"].astype(np.int32), runs).to_lists(),
-            ]
+    firsts = placed.groupBy("root").agg(F.min("place").alias("place"))
+    return candidates.join(firsts, "place", "left_anti").select("place.*")
 
 
-def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The `hash`, `node` and text of the `wanted` lines, read at their first occurrences."""
-    places = (
-        wanted.select("first.*", "hash", "node")
-        .groupBy(DOCUMENT)
-        .agg(F.collect_list(F.struct("number", "hash", "node")).alias("places"))
-    )
-    return (
-        texts.join(settled(places).rows, DOCUMENT)
-        .dropDuplicates(DOCUMENT)
-        .select(_split("text").alias("lines"), "places")
-        .select("lines", F.inline("places"))
-        .select("hash", "node", F.get("lines", "number").alias("line"))
-    )
+def _without_lines(texts: pa.Array, numbers: pa.Array) -> list:
+    rebuilt, totals, removed = [], [], []
+    for text, listed in zip(as_binary(texts).to_numpy(False), numbers.to_pylist()):
+        lines, gone = text.split(b"\n"), set(listed or ())
+        rebuilt.append(b"\n".join([line for n, line in enumerate(lines) if n not in gone]))
+        totals.append(sum(1 for line in lines if line and not line.isspace()))
+        removed.append(len(gone))
+    kept = pa.array(rebuilt, pa.binary(), mask=texts.is_null().to_numpy(False))
+    return [kept.view(pa.string()), totals, removed]
 
 
 def _verified_components(
@@ -216,7 +131,7 @@ def _verified_components(
 
     def links(grouped: DataFrame, *keys: str) -> DataFrame:
         rows = grouped.select(F.xxhash64(*keys).alias("group"), "hash").join(candidates, "hash")
-        return map_batches(by_group(rows.drop("hash"), "group"), verify, LINKS)
+        return map_batches(by_group(rows.select("group", "node", "line"), "group"), verify, LINKS)
 
     crowded = crowded_buckets(members, F.col("weight"), limit)
     members = in_parts(members, crowded, "hash")
@@ -227,7 +142,7 @@ def _verified_components(
     if not crowded.count:
         return components
 
-    split = settled(members.where(F.col("parts") > 1).join(candidates.drop("line"), "hash")).rows
+    split = settled(members.where(F.col("parts") > 1)).rows
     apart, count = settled(outsiders(split, components))
     if not count:
         return components

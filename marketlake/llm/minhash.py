@@ -13,14 +13,14 @@ from marketlake.llm.arrays import (
     changes,
     offsets_of,
     owners,
-    portions,
+    pairs_within,
     ranges,
     run_offsets,
     scramble,
 )
 
 _BITMAP_BITS = 1024
-_PAIRS_AT_ONCE = 1 << 14
+_SKETCH_BITS = 64
 _MATRIX_CELLS = 1 << 22
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -38,27 +38,38 @@ class LineSimilarity:
     bands: int = 16
     rows: int = 5
 
+    @property
+    def sketch_radius(self) -> float:
+        """In how many bits the sketches of similar lines may differ.
 
-def shingle_hashes(lines: pa.Array, size: int) -> Ragged:
-    """A 64-bit hash of every `size` consecutive characters of each line, or of a shorter line."""
-    padded = [
-        line.decode(errors="replace").ljust(size, "\n") for line in as_binary(lines).to_pylist()
-    ]
+        That is five deviations over the mean at the threshold, and costs about one such pair in
+        100,000.
+        """
+        bits, chance = min(_SKETCH_BITS, self.bands * self.rows), (1 - self.threshold) / 2
+        return bits * chance + 5 * (bits * chance * (1 - chance)) ** 0.5
+
+
+def shingle_hashes(lines: pa.Array, size: int, kind: type = np.uint64) -> Ragged:
+    """A hash of every `size` consecutive characters of each line, or of a shorter line."""
+    texts = as_binary(lines).to_numpy(False)
+    padded = [line.decode(errors="replace").ljust(size, "\n") for line in texts]
     lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    hashes = np.zeros(len(points) - size + 1, np.uint64)
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(kind, copy=False)
+    hashes, factor = np.zeros(len(points) - size + 1, kind), _ODD_FACTOR.astype(kind)
     for shift in range(size):
         hashes += points[shift : shift + len(hashes)]
-        hashes *= _ODD_FACTOR
-    hashes ^= hashes >> 32
+        hashes *= factor
+    hashes ^= hashes >> (4 * hashes.itemsize)
     straddling = ranges(offsets_of(lengths)[1:-1] - size + 1, np.full(len(padded) - 1, size - 1))
     return Ragged(np.delete(hashes, straddling), offsets_of(lengths - size + 1))
 
 
-def band_hashes(lines: pa.Array, similarity: LineSimilarity) -> np.ndarray:
-    """One row per band and one column per line: the hash of that band of the line's signature."""
-    shingles, offsets = shingle_hashes(lines, similarity.shingle_size)
-    shingles = shingles.astype(np.uint32)
+def signatures(lines: pa.Array, similarity: LineSimilarity) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each band (row) of each line (column), and each line's sketch.
+
+    A sketch has one bit of each minimum. It tells apart most lines that share a band by chance.
+    """
+    shingles, offsets = shingle_hashes(lines, similarity.shingle_size, np.uint32)
     seeds = scramble(np.arange(1, similarity.bands * similarity.rows + 1, dtype=np.uint64))
     signature, permuted = np.empty((len(seeds), len(lines)), np.uint32), np.empty_like(shingles)
     for minima, factor in zip(signature, seeds.astype(np.uint32) | 1):
@@ -66,7 +77,9 @@ def band_hashes(lines: pa.Array, similarity: LineSimilarity) -> np.ndarray:
     bands = seeds[: similarity.bands, None]
     for minima in signature.reshape(similarity.rows, similarity.bands, -1):
         bands = scramble(bands + minima)
-    return bands
+    bits = (signature[:_SKETCH_BITS] * _ODD_FACTOR) >> 63
+    sketches = (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0)
+    return bands.view(np.int64), sketches.view(np.int64)
 
 
 def similar_pairs(
@@ -101,11 +114,8 @@ def _may_have_a_partner(shingles: Ragged, offsets: np.ndarray, threshold: float)
     bits = np.zeros(len(sizes) * _BITMAP_BITS, bool)
     bits[owners(sizes) * _BITMAP_BITS + bit] = True
     bitmaps = np.packbits(bits).view(np.uint64).reshape(len(sizes), -1)
-    line, hopeful = np.arange(len(sizes)), np.zeros(len(sizes), bool)
-    later = np.repeat(offsets[1:], np.diff(offsets)) - line - 1
-    leeway = (1 - threshold) / (1 + threshold)
-    for part in portions(later, _PAIRS_AT_ONCE):
-        left, right = np.repeat(line[part], later[part]), ranges(line[part] + 1, later[part])
+    hopeful, leeway = np.zeros(len(sizes), bool), (1 - threshold) / (1 + threshold)
+    for left, right in pairs_within(offsets):
         differing = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=1)
         close = differing <= np.ceil((sizes[left] + sizes[right]) * leeway)
         hopeful[left[close]] = hopeful[right[close]] = True

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from marketlake.llm.line_dedup import remove_similar_lines
-from marketlake.llm.minhash import LineSimilarity, band_hashes, similar_pairs
+from marketlake.llm.minhash import LineSimilarity, signatures, similar_pairs
 from tests.llm.brute_force import without_similar_lines
 from tests.llm.corpora import documents, in_order, prose
 
@@ -21,8 +21,10 @@ def test_the_threshold_itself_counts_as_similar():
 
 def test_banding_finds_nearly_all_pairs_at_the_threshold():
     sides = ([distinct_characters(9 * n, size) for n in range(2000)] for size in (54, 44))
-    whole, cut = (band_hashes(pa.array(lines), LineSimilarity()) for lines in sides)
-    assert (whole == cut).any(axis=0).mean() >= 0.99
+    similarity = LineSimilarity()
+    (whole, sketches), (cut, others) = (signatures(pa.array(lines), similarity) for lines in sides)
+    close = np.bitwise_count((sketches ^ others).view(np.uint64)) <= similarity.sketch_radius
+    assert ((whole == cut).any(axis=0) & close).mean() >= 0.99
 
 
 def test_one_line_of_each_component_stays_even_if_buckets_are_split(spark):
@@ -35,7 +37,8 @@ def test_one_line_of_each_component_stays_even_if_buckets_are_split(spark):
         return " ".join(words)
 
     chain = [distinct_characters(start, 104) for start in range(0, 60, 5)]
-    lines = [*(variant(edits) for edits in [1, 2, 12] * 15), *chain, *["ab", "abc", "", " "] * 3]
+    lines = [*(variant(edits) for edits in [1, 1, 1, 2, 12] * 15), *chain]
+    lines += ["ab", "abc", "", " "] * 3
     lines += [prose(seed, 30) for seed in range(1, 40)] + [prose(-1, 3000), prose(-1, 2950)]
     chance.shuffle(lines)
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
