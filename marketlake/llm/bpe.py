@@ -10,6 +10,7 @@ Token ids are held as binary, in little-endian unsigned 32-bit integers, as trai
 them.
 """
 
+import codecs
 import json
 import os
 import re
@@ -20,12 +21,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from marketlake.llm.arrays import Ragged, as_binary, offsets_of, ranges
+from marketlake.llm.arrays import Ragged, as_binary, changes, offsets_of, ranges
 from marketlake.llm.frames import derive, share
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -34,11 +34,15 @@ ID_TYPE = np.dtype("<u4")
 # Added to the last symbol of a word, which makes it a symbol of its own.
 _WORD_END = 0x100
 
-# The first bytes of the characters from U+0180 on. Those before are in normal form, and have the
-# same case and class in all recent versions of Unicode.
-_BEYOND_LATIN = r"[\xC6-\xFF]"
-
+# How the supported vocabularies normalize a text and split it into words.
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# Text without these UTF-8 bytes is in normal form, and splits wherever the class of its characters
+# changes, in any version of Unicode: the apostrophe, two Latin spaces, and all from U+0180 on.
+_UNUSUAL_BYTES = r"'|\xC2[\x85\xA0]|[\xC6-\xFF]"
+_OTHER, _LETTER, _ALONE = range(3)
+
 _END_OF_RUN = 0xFFFFFFFF
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED = 40
@@ -132,10 +136,9 @@ class BacktrackingEncoder:
         self._shorter = [self._longest_proper_prefix(spelling) for spelling in spellings]
         self._automaton.make_automaton()
 
-    def encode(self, word: str) -> bytes:
+    def encode(self, word: bytes) -> bytes:
         """The packed ids of one pre-tokenized word, which is not empty."""
-        data = word.encode()
-        symbols = data[:-1].decode("latin-1") + chr(data[-1] + _WORD_END)
+        symbols = word[:-1].decode("latin-1") + chr(word[-1] + _WORD_END)
         lengths, shorter, known, size = self._lengths, self._shorter, self._compatible, self._size
         end = len(symbols)
         longest, dead = [None] * (end + 1), [False] * (end + 1)
@@ -196,29 +199,51 @@ class _Memo(dict):
         return value
 
 
+class _RunEncoder:
+    """Encodes any run of characters, by the vocabulary's special tokens and Unicode tables."""
+
+    def __init__(self, tokenizer: Tokenizer, specials: dict[str, int], words: BacktrackingEncoder):
+        self.special_pattern = "|".join(map(re.escape, sorted(specials, reverse=True))) or " "
+        self._specials, self._words = specials, words
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._to_bytes = {ord(symbol): byte for byte, symbol in enumerate(byte_alphabet())}
+
+    def encode(self, run: bytes) -> bytes:
+        """The packed ids of UTF-8 text."""
+        encoded = []
+        for piece in re.split(f"({self.special_pattern})", run.decode(errors="replace")):
+            if piece in self._specials:
+                encoded.append(_packed(self._specials[piece]))
+                continue
+            normal = self._normalizer.normalize_str(piece)
+            for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
+                encoded.append(self._words.encode(word.translate(self._to_bytes).encode("latin-1")))
+        return b"".join(encoded)
+
+    def encode_word(self, word: bytes) -> bytes:
+        """The packed ids of a word in UTF-16 that is already normalized and split off."""
+        return self._words.encode(codecs.utf_16_le_decode(word)[0].encode())
+
+
 class Codec:
     """Encodes and decodes whole texts by a lower-casing, byte-level vocabulary with word ends."""
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
-        model, steps = parsed["model"], (parsed["normalizer"] or {}).get("normalizers", [])
-        if not model.get("end_of_word_suffix") or [s["type"] for s in steps] != _NORMALIZERS:
-            raise ValueError("expected a lower-casing BPE vocabulary that marks the ends of words")
-        self._encoder = BacktrackingEncoder(
-            model["vocab"], model["merges"], model["end_of_word_suffix"]
-        )
-        self._specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
-        self._special = regex.compile(r"(\L<names>)", names=list(self._specials) or ["\n"])
-        self._unusual = "|".join([_BEYOND_LATIN, *map(re.escape, self._specials)])
-        word = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._word_or_space = regex.compile(f" |{word}")
-        described = Tokenizer.from_str(definition)
-        self._normalizer, self._pre_tokenizer = described.normalizer, described.pre_tokenizer
-        self._to_bytes = {ord(symbol): byte for byte, symbol in enumerate(byte_alphabet())}
-        self._words, self._unusual_runs = _Memo(self._encoder.encode), _Memo(self._encode_unusual)
-        self._words[" "] = _packed(_END_OF_RUN)
-
-        names = {number: name for name, number in (model["vocab"] | self._specials).items()}
+        _require_supported(parsed)
+        model = parsed["model"]
+        specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        words = BacktrackingEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"])
+        runs = _RunEncoder(Tokenizer.from_str(definition), specials, words)
+        self._unusual = f"{_UNUSUAL_BYTES}|{runs.special_pattern}"
+        self._words, self._unusual_runs = _Memo(runs.encode_word), _Memo(runs.encode)
+        self._words[" ".encode("utf-16-le")] = _packed(_END_OF_RUN)
+
+        characters = np.arange(1 << 16, dtype=np.uint32).view("U1")
+        self._kinds = np.where(np.char.isalpha(characters), _LETTER, _OTHER).astype(np.uint8)
+        self._kinds[np.char.isnumeric(characters) | (characters == " ")] = _ALONE
+
+        names = {number: name for name, number in (model["vocab"] | specials).items()}
         spaced = [f" {names[n]}" if n in names else "" for n in range(max(names) + 2)]
         self._spellings = Ragged.of_bytes(pa.array(spaced))
 
@@ -246,22 +271,22 @@ class Codec:
         unusual = pc.match_substring_regex(runs, self._unusual)
         data, offsets = Ragged.of_bytes(pc.if_else(unusual, b"", runs))
         spaced = np.insert(data, offsets[1:], ord(" ")).tobytes().decode(errors="replace")
-        words = self._word_or_space.findall(spaced.lower())
-        ids = np.frombuffer(b"".join(map(self._words.__getitem__, words)), ID_TYPE)
+        points = np.frombuffer(spaced.lower().encode("utf-16-le"), np.uint16)
+        kinds = self._kinds.take(points)
+        starts = np.flatnonzero(changes(kinds) | (kinds == _ALONE))
+        words = Ragged(points, np.append(starts, len(points))).to_binary().dictionary_encode()
+        distinct = list(map(self._words.__getitem__, words.dictionary.to_numpy(False)))
+        encoded = pa.array(distinct, pa.large_binary()).take(words.indices)
+        ids = Ragged.of_bytes(encoded).values.view(ID_TYPE)
         ends = np.flatnonzero(ids == _END_OF_RUN)
         latin = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).to_binary()
         others = [self._unusual_runs[run] for run in runs.filter(unusual).to_pylist()]
         return pc.replace_with_mask(latin, unusual, pa.array(others, latin.type))
 
-    def _encode_unusual(self, run: bytes) -> bytes:
-        """The ids of special tokens, and of text as the vocabulary's own tables split it."""
-        encoded = []
-        for piece in self._special.split(run.decode(errors="replace")):
-            if piece in self._specials:
-                encoded.append(_packed(self._specials[piece]))
-                continue
-            normal = self._normalizer.normalize_str(piece)
-            for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
-                text = word.translate(self._to_bytes).encode("latin-1").decode()
-                encoded.append(self._encoder.encode(text))
-        return b"".join(encoded)
+
+def _require_supported(vocabulary: dict) -> None:
+    steps = [step["type"] for step in (vocabulary["normalizer"] or {}).get("normalizers", [])]
+    splitter = (vocabulary["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern")
+    has_word_ends = vocabulary["model"].get("end_of_word_suffix")
+    if not (has_word_ends and steps == _NORMALIZERS and splitter == {"Regex": _WORD}):
+        raise ValueError("expected a lower-casing BPE vocabulary that marks the ends of words")
