@@ -37,7 +37,7 @@ from marketlake.llm.frames import (
     with_findings,
 )
 from marketlake.llm.line_index import PLACE, index_lines
-from marketlake.llm.minhash import LineSimilarity, similar_pairs
+from marketlake.llm.minhash import LineSimilarity, similar_links
 from marketlake.operators.joins import attach
 
 _VERIFIED_BYTES = 1 << 17
@@ -126,7 +126,7 @@ def _verified_components(
     def verify(batches: Batches) -> Iterator[Links]:
         for batch, offsets in whole_groups(blocks(batches, "line", _VERIFIED_BYTES), "group"):
             nodes = batch["node"].to_numpy()
-            pairs = similar_pairs(batch["line"], offsets, similarity)
+            pairs = similar_links(batch["line"], offsets, similarity)
             yield spanning_links((nodes[left], nodes[right]) for left, right in pairs)
 
     def links(grouped: DataFrame, *keys: str) -> DataFrame:

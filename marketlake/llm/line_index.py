@@ -50,7 +50,7 @@ _CROWDED_LINES = 32
 
 _RECORDS_PER_SHARD = 500_000
 _COMBINED_BYTES = 8 << 20
-_SIGNED_BYTES = 1 << 16
+_SIGNED_BYTES = 1 << 17
 _FINDINGS = (
     "hash long, document long, version long, number int, size int, is_first boolean,"
     " band long, hashes array<long>"
@@ -153,7 +153,8 @@ def _to_own_shard(kind: int, records: np.ndarray) -> Iterator[list]:
 
 
 def _read_shards(batches: Batches, similarity: LineSimilarity) -> Iterator[list]:
-    for batch, offsets in whole_groups(blocks(batches, "records"), "kind", "shard"):
+    portioned = blocks(batches, "records", 2 * _COMBINED_BYTES)
+    for batch, offsets in whole_groups(portioned, "kind", "shard"):
         data, edges = Ragged.of_bytes(batch["records"])
         for first, last in zip(offsets, offsets[1:]):
             kind, numbers = batch["kind"][first].as_py(), data[edges[first] : edges[last]]

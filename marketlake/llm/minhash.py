@@ -82,10 +82,13 @@ def signatures(lines: pa.Array, similarity: LineSimilarity) -> tuple[np.ndarray,
     return bands.view(np.int64), sketches.view(np.int64)
 
 
-def similar_pairs(
+def similar_links(
     lines: pa.Array, offsets: np.ndarray, similarity: LineSimilarity
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each group of `lines` between `offsets`, the pairs that reach the threshold."""
+    """For each group of `lines` between `offsets`, pairs that reach the threshold.
+
+    Two lines whose first similar line is the same are connected through that, and need no pair.
+    """
     shingles = shingle_hashes(lines, similarity.shingle_size)
     hopeful = np.flatnonzero(_may_have_a_partner(shingles, offsets, similarity.threshold))
     if not len(hopeful):
@@ -98,9 +101,13 @@ def similar_pairs(
         if start < end:
             common = _intersections(line[start:end] - first, column[start:end], last - first)
             union = sizes[first:last, None] + sizes[first:last] - common
-            left, right = np.nonzero(common / union >= similarity.threshold)
-            once = left < right
-            yield hopeful[first + left[once]], hopeful[first + right[once]]
+            similar = common / union >= similarity.threshold
+            np.fill_diagonal(similar, True)
+            leader = similar.argmax(axis=1)
+            needed = np.tril(similar & (leader[:, None] != leader), -1)
+            needed[np.arange(len(leader)), leader] = True
+            left, right = np.nonzero(needed)
+            yield hopeful[first + left], hopeful[first + right]
 
 
 def _may_have_a_partner(shingles: Ragged, offsets: np.ndarray, threshold: float) -> np.ndarray:
@@ -116,6 +123,8 @@ def _may_have_a_partner(shingles: Ragged, offsets: np.ndarray, threshold: float)
     bitmaps = np.packbits(bits).view(np.uint64).reshape(len(sizes), -1)
     hopeful, leeway = np.zeros(len(sizes), bool), (1 - threshold) / (1 + threshold)
     for left, right in pairs_within(offsets):
+        undecided = ~(hopeful[left] & hopeful[right])
+        left, right = left[undecided], right[undecided]
         differing = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=1)
         close = differing <= np.ceil((sizes[left] + sizes[right]) * leeway)
         hopeful[left[close]] = hopeful[right[close]] = True

@@ -2,10 +2,12 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marketlake.llm.line_dedup import remove_similar_lines
-from marketlake.llm.minhash import LineSimilarity, signatures, similar_pairs
-from tests.llm.brute_force import without_similar_lines
+from marketlake.llm.minhash import LineSimilarity, signatures, similar_links
+from tests.llm.brute_force import components, without_similar_lines
 from tests.llm.corpora import documents, in_order, prose
 
 
@@ -15,8 +17,17 @@ def distinct_characters(first, count):
 
 def test_the_threshold_itself_counts_as_similar():
     lines = pa.array([distinct_characters(0, length) for length in (104, 84, 83)])
-    ((left, right),) = similar_pairs(lines, np.array([0, 3]), LineSimilarity())
-    assert list(zip(left, right)) == [(0, 1), (1, 2)]
+    ((left, right),) = similar_links(lines, np.array([0, 3]), LineSimilarity())
+    assert [(a, b) for a, b in zip(right, left) if a != b] == [(0, 1), (1, 2)]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab", min_size=1, max_size=60), min_size=1, max_size=12, unique=True))
+def test_the_links_of_a_group_connect_exactly_its_similar_lines(lines):
+    found = similar_links(pa.array(lines), np.array([0, len(lines)]), LineSimilarity())
+    roots = components(range(len(lines)), [pair for links in found for pair in zip(*links)])
+    kept = [line if roots[number] == number else "" for number, line in enumerate(lines)]
+    assert kept == without_similar_lines(lines)
 
 
 def test_banding_finds_nearly_all_pairs_at_the_threshold():
