@@ -46,11 +46,15 @@ class Paragraphs(NamedTuple):
         """The lines of `texts` that are not empty. Each repeat of one gets a digest of its own."""
         counts, digests, sizes = [], [], []
         for text in as_binary(texts).to_pylist():
-            parts = Counter(split_paragraphs(text))
-            counts.append(parts.total())
-            for part, repeats in parts.items():
-                digests += [xxhash.xxh3_64_intdigest(part, seed) for seed in range(repeats)]
-                sizes += [len(part)] * repeats
+            # Not by the hash's seed: for short parts, different seeds give colliding digests.
+            own = {
+                xxhash.xxh3_64_intdigest(b"%d\n%b" % (copy, part)): len(part)
+                for part, copies in Counter(split_paragraphs(text)).items()
+                for copy in range(copies)
+            }
+            counts.append(len(own))
+            digests += own
+            sizes += own.values()
         numbers = owners(np.array(counts, np.int64))
         return cls(numbers, np.array(digests, np.uint64), np.array(sizes, np.uint64))
 
@@ -147,7 +151,7 @@ def peel(tables: np.ndarray) -> tuple[Paragraphs, np.ndarray, np.ndarray]:
             break
         _add(tables, found, -signs[chosen])
     *columns, from_first = map(np.concatenate, zip(*recovered))
-    left = tables[:, :, _DIGEST].any(axis=1) | tables.astype(np.uint32).any(axis=(1, 2))
+    left = tables[:, :, _DIGEST].any(axis=1) | tables[:, :, _COUNT].astype(np.uint32).any(axis=1)
     return Paragraphs(*columns), from_first, ~left
 
 

@@ -13,7 +13,7 @@ from tests.llm.corpora import documents, in_order, prose
 def sized_digests(text):
     parts = Counter(fingerprints.split_paragraphs((text or "").encode()))
     return {
-        int.from_bytes(xxhash.xxh3_64_digest(part, copy), signed=True): len(part)
+        int.from_bytes(xxhash.xxh3_64_digest(b"%d\n%b" % (copy, part)), signed=True): len(part)
         for part, copies in parts.items()
         for copy in range(copies)
     }
@@ -43,6 +43,7 @@ def test_any_difference_is_recovered_by_a_large_enough_sketch(spark):
 
     pairs = [(text(n), text(n + 3)) for n in [*range(1, 60), 20_000]]
     pairs += [(None, ""), ("a", None), ("a\na", "a"), ("same", "same"), ("same", "same")]
+    pairs.append(("\n".join([f"ab{chr(last)}" for last in range(33, 127)] * 2), "b"))
     versions = spark.createDataFrame(pairs, "text string, other string")
     rows = fingerprints.compare_versions(versions, "other").collect()
     for row in rows:
