@@ -10,11 +10,12 @@ Token ids are held as binary, in little-endian unsigned 32-bit integers, as trai
 them.
 """
 
-import codecs
 import json
 import os
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
@@ -25,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from marketlake.llm.arrays import Ragged, as_binary, changes, offsets_of, ranges
+from marketlake.llm.arrays import Ragged, as_binary, changes, offsets_of, portions, ranges
 from marketlake.llm.frames import derive, share
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -43,7 +44,7 @@ _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _UNUSUAL_BYTES = r"'|\xC2[\x85\xA0]|[\xC6-\xFF]"
 _OTHER, _LETTER, _ALONE = range(3)
 
-_END_OF_RUN = 0xFFFFFFFF
+_SYMBOLS_AT_ONCE = 1 << 15
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED = 40
 _CACHED_PAIRS = 300_000
@@ -110,7 +111,7 @@ def _packed(token_id: int) -> bytes:
 
 
 class BacktrackingEncoder:
-    """Encodes single words. Tokens are numbered by rank: the 512 symbols, then the merges."""
+    """Encodes words. Tokens are numbered by rank: the 512 symbols, then the merges."""
 
     def __init__(self, ids: dict[str, int], merges: list[list[str]], suffix: str):
         alphabet = byte_alphabet()
@@ -118,7 +119,7 @@ class BacktrackingEncoder:
         spellings = [chr(symbol) for symbol in range(len(names))]
         ranks = {name: rank for rank, name in enumerate(names)}
         self._halves = [None] * len(names)
-        self._merged, self._compatible = {}, {}
+        self._merged = {}
         self._size = len(names) + len(merges)
         for first, second in merges:
             left, right = ranks.get(first), ranks.get(second)
@@ -128,42 +129,54 @@ class BacktrackingEncoder:
                 names.append(first + second)
                 spellings.append(spellings[left] + spellings[right])
                 self._halves.append((left, right))
-        self._ids = [_packed(ids[name]) for name in names]
+        self._ids = np.array([ids[name] for name in names], ID_TYPE)
+        self._ends_word = np.array([ord(spelling[-1]) >= _WORD_END for spelling in spellings])
         self._lengths = [len(spelling) for spelling in spellings]
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for rank, spelling in enumerate(spellings):
-            self._automaton.add_word(spelling, rank)
-        self._shorter = [self._longest_proper_prefix(spelling) for spelling in spellings]
-        self._automaton.make_automaton()
+        self._shorter = _longest_proper_prefixes(spellings)
+        self._matcher = _Matcher(spellings)
+        self._compatible, self._pairs_known = defaultdict(dict), 0
 
-    def encode(self, word: bytes) -> bytes:
-        """The packed ids of one pre-tokenized word, which is not empty."""
-        symbols = word[:-1].decode("latin-1") + chr(word[-1] + _WORD_END)
-        lengths, shorter, known, size = self._lengths, self._shorter, self._compatible, self._size
-        end = len(symbols)
-        longest, dead = [None] * (end + 1), [False] * (end + 1)
-        for last, token in self._automaton.iter(symbols):
-            longest[last + 1 - lengths[token]] = token
-        if len(known) > _CACHED_PAIRS:
-            known.clear()
-
-        tokens, position, token = [], 0, longest[0]
-        while position < end:
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The packed ids of some pre-tokenized words, none of which is empty.
+
+        No token reaches past the end of a word, so many words are encoded as one string.
+        """
+        data, offsets = Ragged.of_bytes(words)
+        symbols, found = data.astype(np.uint16), []
+        symbols[offsets[1:] - 1] += _WORD_END
+        for part in portions(np.diff(offsets), _SYMBOLS_AT_ONCE):
+            longest = self._matcher.longest(symbols[offsets[part.start] : offsets[part.stop]])
+            found += self._backtrack(longest.tolist())
+        tokens = np.fromiter(found, np.int64, len(found))
+        ends = np.flatnonzero(self._ends_word[tokens]) + 1
+        return Ragged(self._ids[tokens], np.append(0, ends)).to_binary()
+
+    def _backtrack(self, longest: list[int]) -> list[int]:
+        """The tokens of a string, given the longest token that starts at each position of it."""
+        if self._pairs_known > _CACHED_PAIRS:
+            self._compatible, self._pairs_known = defaultdict(dict), 0
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
+        end, dead = len(longest), bytearray(len(longest) + 1)
+        # The string begins as if a word had just ended.
+        tokens, position, token = [_WORD_END], 0, longest[0]
+        followers = compatible[_WORD_END]
+        while True:
             if token is None:
                 dead[position] = True
                 token = tokens.pop()
                 position -= lengths[token]
-            elif not dead[position + lengths[token]]:
-                fits = known.get(pair := tokens[-1] * size + token) if tokens else True
-                if fits is None:
-                    fits = known[pair] = self._stay_apart(tokens[-1], token)
-                if fits:
+                followers = compatible[tokens[-1]]
+            else:
+                if (fits := followers.get(token)) is None:
+                    fits = followers[token] = self._stay_apart(tokens[-1], token)
+                    self._pairs_known += 1
+                if fits and not dead[reached := position + lengths[token]]:
                     tokens.append(token)
-                    position += lengths[token]
-                    token = longest[position]
+                    if reached == end:
+                        return tokens[1:]
+                    followers, position, token = compatible[token], reached, longest[reached]
                     continue
             token = shorter[token]
-        return b"".join(map(self._ids.__getitem__, tokens))
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge would reach across the border between two tokens.
@@ -181,48 +194,102 @@ class BacktrackingEncoder:
                 return True
         return False
 
-    def _longest_proper_prefix(self, spelling: str) -> int | None:
+
+def _longest_proper_prefixes(spellings: list[str]) -> list[int | None]:
+    """For each token, the longest other token with which it begins."""
+    ranks = {spelling: rank for rank, spelling in enumerate(spellings)}
+
+    def longest(spelling: str) -> int | None:
         prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
-        return next((self._automaton.get(p) for p in prefixes if p in self._automaton), None)
+        return next((ranks[prefix] for prefix in prefixes if prefix in ranks), None)
 
+    return [longest(spelling) for spelling in spellings]
 
-class _Memo(dict):
-    """The results of `compute` for the first short keys, among which the frequent ones will be."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+class _Matcher:
+    """Finds tokens by an Aho-Corasick automaton.
 
-    def __missing__(self, key: str | bytes) -> bytes:
-        value = self._compute(key)
-        if len(self) < _CACHED_WORDS and len(key) <= _LONGEST_CACHED:
-            self[key] = value
-        return value
+    Tokens of one or two symbols match nearly everywhere, and are read from a table instead.
+    """
+
+    def __init__(self, spellings: list[str]):
+        symbols = np.arange(2 * _WORD_END, dtype=np.int32)
+        self._short = np.repeat(symbols[:, None], len(symbols), axis=1)
+        self._lengths = np.array([len(spelling) for spelling in spellings], np.int32)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for rank, spelling in enumerate(spellings):
+            if len(spelling) == 2:
+                self._short[tuple(map(ord, spelling))] = rank
+            elif len(spelling) > 2:
+                self._automaton.add_word(spelling, rank)
+        self._automaton.make_automaton()
+
+    def longest(self, symbols: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each position."""
+        longest = np.append(self._short[symbols[:-1], symbols[1:]], symbols[-1])
+        text = symbols.tobytes().decode("utf-16-le")
+        matches = self._automaton.iter(text) if self._automaton else ()
+        last, token = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        # Matches come in the order of their ends, so the longest is assigned last.
+        longest[last + 1 - self._lengths[token]] = token
+        return longest
+
+
+class _Memo:
+    """Encodes each distinct string once, and remembers the first short ones.
+
+    The frequent strings will be among those.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode, self._known = encode, {}
+
+    def encode(self, strings: pa.Array) -> pa.Array:
+        """The packed ids of each string."""
+        coded = strings.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(False)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        if ids.null_count:
+            is_new = ids.is_null()
+            new = coded.dictionary.filter(is_new)
+            encoded = self._encode(new)
+            self._remember(new, encoded)
+            ids = pc.replace_with_mask(ids, is_new, encoded)
+        return ids.take(coded.indices)
+
+    def _remember(self, strings: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(strings).to_numpy() <= _LONGEST_CACHED)
+        kept = short[: _CACHED_WORDS - len(self._known)]
+        self._known.update(zip(strings.take(kept).to_numpy(False), ids.take(kept).to_numpy(False)))
 
 
 class _RunEncoder:
     """Encodes any run of characters, by the vocabulary's special tokens and Unicode tables."""
 
-    def __init__(self, tokenizer: Tokenizer, specials: dict[str, int], words: BacktrackingEncoder):
+    def __init__(self, tokenizer: Tokenizer, specials: dict[str, int], words: _Memo):
         self.special_pattern = "|".join(map(re.escape, sorted(specials, reverse=True))) or " "
-        self._specials, self._words = specials, words
+        self._specials = {name: _packed(number) for name, number in specials.items()}
+        self._words = words
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._to_bytes = {ord(symbol): byte for byte, symbol in enumerate(byte_alphabet())}
 
-    def encode(self, run: bytes) -> bytes:
-        """The packed ids of UTF-8 text."""
-        encoded = []
+    def encode(self, runs: pa.Array) -> pa.Array:
+        """The packed ids of each run of UTF-8 text."""
+        split = [list(self._split(run)) for run in runs.to_pylist()]
+        words = [part for part in chain.from_iterable(split) if isinstance(part, bytes)]
+        encoded = self._words.encode(pa.array(words, pa.large_binary())).to_numpy(False)
+        ids = dict(zip(words, encoded)) | self._specials
+        return pa.array([b"".join(map(ids.get, parts)) for parts in split], pa.large_binary())
+
+    def _split(self, run: bytes) -> Iterator[str | bytes]:
+        """A run's special tokens as text, and its normalized words as bytes."""
         for piece in re.split(f"({self.special_pattern})", run.decode(errors="replace")):
             if piece in self._specials:
-                encoded.append(_packed(self._specials[piece]))
+                yield piece
                 continue
             normal = self._normalizer.normalize_str(piece)
             for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
-                encoded.append(self._words.encode(word.translate(self._to_bytes).encode("latin-1")))
-        return b"".join(encoded)
-
-    def encode_word(self, word: bytes) -> bytes:
-        """The packed ids of a word in UTF-16 that is already normalized and split off."""
-        return self._words.encode(codecs.utf_16_le_decode(word)[0].encode())
+                yield word.translate(self._to_bytes).encode("latin-1")
 
 
 class Codec:
@@ -234,10 +301,10 @@ class Codec:
         model = parsed["model"]
         specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         words = BacktrackingEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"])
-        runs = _RunEncoder(Tokenizer.from_str(definition), specials, words)
+        self._words = _Memo(words.encode)
+        runs = _RunEncoder(Tokenizer.from_str(definition), specials, self._words)
         self._unusual = f"{_UNUSUAL_BYTES}|{runs.special_pattern}"
-        self._words, self._unusual_runs = _Memo(runs.encode_word), _Memo(runs.encode)
-        self._words[" ".encode("utf-16-le")] = _packed(_END_OF_RUN)
+        self._unusual_runs = _Memo(runs.encode)
 
         characters = np.arange(1 << 16, dtype=np.uint32).view("U1")
         self._kinds = np.where(np.char.isalpha(characters), _LETTER, _OTHER).astype(np.uint8)
@@ -269,19 +336,20 @@ class Codec:
     def _encode_runs(self, runs: pa.Array) -> pa.Array:
         """Each run's packed ids. All that hold only Latin text are split in one sweep."""
         unusual = pc.match_substring_regex(runs, self._unusual)
-        data, offsets = Ragged.of_bytes(pc.if_else(unusual, b"", runs))
-        spaced = np.insert(data, offsets[1:], ord(" ")).tobytes().decode(errors="replace")
-        points = np.frombuffer(spaced.lower().encode("utf-16-le"), np.uint16)
-        kinds = self._kinds.take(points)
-        starts = np.flatnonzero(changes(kinds) | (kinds == _ALONE))
-        words = Ragged(points, np.append(starts, len(points))).to_binary().dictionary_encode()
-        distinct = list(map(self._words.__getitem__, words.dictionary.to_numpy(False)))
-        encoded = pa.array(distinct, pa.large_binary()).take(words.indices)
-        ids = Ragged.of_bytes(encoded).values.view(ID_TYPE)
-        ends = np.flatnonzero(ids == _END_OF_RUN)
-        latin = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).to_binary()
-        others = [self._unusual_runs[run] for run in runs.filter(unusual).to_pylist()]
-        return pc.replace_with_mask(latin, unusual, pa.array(others, latin.type))
+        latin = self._encode_latin(pc.if_else(unusual, b"", runs))
+        return pc.replace_with_mask(latin, unusual, self._unusual_runs.encode(runs.filter(unusual)))
+
+    def _encode_latin(self, runs: pa.Array) -> pa.Array:
+        data, offsets = Ragged.of_bytes(runs)
+        spaced = np.insert(data, offsets[1:], ord(" ")).tobytes().decode(errors="replace").lower()
+        points = np.frombuffer(spaced.encode("utf-16-le"), np.uint16)
+        kinds, lowered = self._kinds.take(points), np.frombuffer(spaced.encode(), np.uint8)
+        starts = np.flatnonzero(lowered & 0xC0 != 0x80).compress(changes(kinds) | (kinds == _ALONE))
+        is_word = lowered[starts] != ord(" ")
+        words = Ragged(lowered, np.append(starts, len(lowered))).to_binary().filter(is_word)
+        ids, word_offsets = Ragged.of_bytes(self._words.encode(words))
+        words_before = np.flatnonzero(~is_word) - np.arange(len(runs))
+        return Ragged(ids, word_offsets[np.append(0, words_before)]).to_binary()
 
 
 def _require_supported(vocabulary: dict) -> None:

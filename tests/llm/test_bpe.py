@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketlake.llm import bpe
-from tests.llm.corpora import documents, in_order, prose, vocabulary_path
+from tests.llm.corpora import SYLLABLES, documents, in_order, prose, vocabulary_path
 
 FRAGMENTS = "<|endoftext|> <|ENDOFTEXT|> <| </w> 's 'LL ΣΑΣ İ aaaa ha the ing !!! 😀 12 ß".split()
 FRAGMENTS += [" ", "\x1c", "\x85", "\N{EM SPACE}", "e\N{COMBINING ACUTE ACCENT}"]
@@ -41,6 +41,14 @@ def test_backtracking_stays_linear_on_one_endless_word(codec, tokenizer):
     assert_like_the_library(codec, tokenizer, ["a" * 50_001, "ha" * 20_000, "!" * 30_000])
 
 
+def test_full_caches_and_small_portions_change_no_id(tokenizer, monkeypatch):
+    for limit in ("_CACHED_WORDS", "_CACHED_PAIRS", "_SYMBOLS_AT_ONCE"):
+        monkeypatch.setattr(bpe, limit, 20)
+    cramped = bpe.Codec(vocabulary_path().read_text(encoding="utf-8"))
+    for seed in (0, 0, 1):
+        assert_like_the_library(cramped, tokenizer, [prose(seed, 200, lang) for lang in SYLLABLES])
+
+
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="ends of words"):
         bpe.Codec(vocabulary_path().with_name("byte_bpe_50k.json").read_text(encoding="utf-8"))
