@@ -1,6 +1,7 @@
 """Small building blocks for column expressions."""
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +16,13 @@ def as_column(column: ColumnOrName) -> Column:
 
 def lookup(table: Mapping[str, str | int], key: ColumnOrName) -> Column:
     """The value of `key` in a constant table; null if it has none."""
-    entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
-    return entries[as_column(key)]
+    return _constant_map(*table.items())[as_column(key)]
+
+
+@lru_cache
+def _constant_map(*entries: tuple[str, str | int]) -> Column:
+    """Built once, as every literal costs several calls to the JVM."""
+    return F.create_map(*(F.lit(item) for entry in entries for item in entry))
 
 
 def evaluated_once(value: Column) -> Column:

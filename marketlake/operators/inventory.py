@@ -1,6 +1,7 @@
 """Files as rows: what each path says about its series, period and kind."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ INVENTORY = {
 
 def describe(files: DataFrame) -> DataFrame:
     """Add the inventory columns to rows that have a `path`. A stray file's series is null."""
+    parts, described = _description()
+    return files.withColumn("_parts", parts).withColumns(described).drop("_parts")
+
+
+@cache
+def _description() -> tuple[Column, dict[str, Column]]:
+    """A path's segments, and the inventory columns that follow from them as `_parts`."""
     parts = F.when(paths.is_exactly("path", paths.ARCHIVE_FILE), paths.segments("path"))
     described = {
         **paths.series_of("_parts"),
@@ -28,7 +36,7 @@ def describe(files: DataFrame) -> DataFrame:
         "is_backfill": paths.is_backfill("path"),
         **paths.period_of("path"),
     }
-    return files.withColumn("_parts", evaluated_once(parts)).withColumns(described).drop("_parts")
+    return evaluated_once(parts), described
 
 
 def in_series(files: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,12 +71,17 @@ def to_stored(events: DataFrame, as_of: datetime) -> DataFrame:
     """Events as the log keeps them: the time as ISO text, '' for no date, and the load time."""
     stored = {
         "data_date": or_blank("data_date"),
-        "event_timestamp": epochs.iso_instant(F.unix_micros("event_time")),
+        "event_timestamp": _event_time_as_text(),
         "ingested_at": F.lit(epochs.millis(as_of)),
     }
     return conform(events.withColumns(stored), LINEAGE)
 
 
+@cache
+def _event_time_as_text() -> Column:
+    return epochs.iso_instant(F.unix_micros("event_time"))
+
+
 def from_stored(stored: DataFrame) -> DataFrame:
     """The log's rows as events again."""
     timed = stored.withColumn("event_time", epochs.parse_instant("event_timestamp"))
