@@ -1,6 +1,7 @@
 """Versions of a trade, bars built from trades, and sketches of the trade table."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +35,19 @@ def latest_versions(trades: DataFrame) -> DataFrame:
     return first_per_key(usable, TRADE, order)
 
 
-def bar_aggregates() -> list[Column]:
-    """Open, high, low, close and volume of a group of trades, in order of time and then id."""
-    in_order = F.struct("ts_event", "trade_id", "price")
+def _time_then_id() -> Column:
+    """Time and id as one number. Unlike a struct, it lets Spark aggregate without sorting."""
+    time, ids = F.col("ts_event").cast("decimal(19)"), F.lit(Decimal(2**64))
+    return F.try_add(F.try_multiply(time, ids), "trade_id")
+
+
+def bar_aggregates(order: Column) -> list[Column]:
+    """Open, high, low, close and volume of a group of trades, which `order` puts in sequence."""
     return [
-        F.min(in_order)["price"].alias("open"),
+        F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max(in_order)["price"].alias("close"),
+        F.max_by("price", order).alias("close"),
         F.sum("size").alias("volume"),
     ]
 
@@ -57,7 +63,7 @@ def candles_from_trades(trades: DataFrame, width: int = HOUR) -> DataFrame:
         latest_versions(trades.where(F.col("size") > 0))
         .groupBy(floor_to("ts_event", width).alias("bar_start"), *TRADE_SERIES)
         .agg(
-            *bar_aggregates(),
+            *bar_aggregates(_time_then_id()),
             F.sum(F.col("price") * F.col("size")).alias("quote_volume"),
             F.count("*").alias("trade_count"),
             volume_of("buy"),

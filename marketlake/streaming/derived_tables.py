@@ -32,7 +32,8 @@ def keep_trade_bars(messages: DataFrame, lake: Lake, every: str | None = None) -
 
     def bars(trades: DataFrame) -> DataFrame:
         trade_count = F.count("*").alias("trade_count")
-        return trades.distinct().groupBy(bar).agg(*bar_aggregates(), trade_count)
+        order = F.struct("ts_event", "trade_id", "price")
+        return trades.distinct().groupBy(bar).agg(*bar_aggregates(order), trade_count)
 
     trades = (
         feeds.trades(messages)

@@ -39,6 +39,22 @@ def test_candles_from_trades(spark):
     ]
 
 
+def test_time_outranks_any_trade_id_and_candles_need_no_sorting_aggregate(spark):
+    lowest, highest = -(2**63), 2**63 - 1
+    rows = table(
+        trades,
+        spark,
+        "trade_id ts_event price size",
+        (highest, us(1), 2.0, 1.0),
+        (highest - 1, us(1), 3.0, 1.0),
+        (lowest + 1, us(1) + 1, 4.0, 1.0),
+        (lowest, us(1) + 1, 5.0, 1.0),
+    )
+    candles = candles_from_trades(rows)
+    assert rows_of(candles, "open", "close") == [(3, 4)]
+    assert "SortAggregate" not in candles._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_lags_go_by_time_and_the_window_leaves_out_its_start(spark):
     closes = [(us(1), 1.0), (us(1), 2.0), (us(1, 1), 4.0), (us(1, 23), 0.0), (us(2), 8.0)]
     lagged = features.lagged_prices(table(klines, spark, "ts_event close", *closes))
