@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import Ragged, changes, owners, ranges, scramble
+from marketlake.llm.arrays import Ragged, changes, offsets_of, owners, ranges, scramble
 from marketlake.llm.frames import (
     BLOCK_BYTES,
     DOCUMENT,
@@ -49,10 +49,11 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Remove passages that occur earlier in the corpus, the same document included.
 
-    Chunks are longer than `min_chunk` bytes, except at a text's ends, and twice that on average.
-    A chunk is a repeat if one with the same 128-bit digest comes before it. Consecutive repeats are
-    removed if they add up to `min_repeat` bytes, which leaves common phrases alone. A first
-    occurrence always stays.
+    Chunks are longer than `min_chunk` bytes, and twice that on average, except at a text's ends and
+    where it repeats itself with a shorter period: there each period is a chunk. A chunk is a repeat
+    if one with the same 128-bit digest comes before it. Consecutive repeats are removed if they add
+    up to `min_repeat` bytes, which leaves common phrases alone. A chunk's first occurrence always
+    stays; a long run of one word repeats itself, and is shortened even where it first occurs.
 
     Replaces the text, and adds `removed_spans` and `n_removed`, in bytes of the input. Null and
     empty texts stay as they are. Rows that agree in id and text count as one document, and all get
@@ -77,8 +78,9 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def chunk_offsets(texts: Ragged, min_chunk: int) -> np.ndarray:
     """Where chunks start and end in `texts.values`.
 
-    A text is cut where the hash is lower than anywhere else within `min_chunk` bytes. Unlike a
-    test against a mask with a minimum size, that rule does not depend on the cut before.
+    A text is cut where no hash within `min_chunk` bytes is lower. Equal minima all cut, or a
+    repeated word would get no cut at all. Unlike a test against a mask with a minimum size, that
+    rule does not depend on the cut before.
     """
     # Blanks between the texts keep each one's cuts independent of its neighbours.
     margin = _GEAR_WINDOW + min_chunk + 1
@@ -99,17 +101,24 @@ def _local_minima(data: np.ndarray, reach: int) -> np.ndarray:
     ranks[:-1] += (data[1:] & 0xC0 == 0x80) * np.int32(_INSIDE_CHARACTER)
     lowest = ranks < _INSIDE_CHARACTER
     for distance in range(1, reach + 1):
-        lowest[distance:] &= ranks[distance:] < ranks[:-distance]
-        lowest[:-distance] &= ranks[:-distance] < ranks[distance:]
+        lowest[distance:] &= ranks[distance:] <= ranks[:-distance]
+        lowest[:-distance] &= ranks[:-distance] <= ranks[distance:]
     return lowest
 
 
 def _chunks(block: pa.RecordBatch, min_chunk: int) -> list[np.ndarray]:
+    """Each chunk's digest, document, start and end.
+
+    The copies that directly follow a chunk are all repeats, and share one row with its digest.
+    """
     texts = Ragged.of_bytes(block["text"])
     offsets = chunk_offsets(texts, min_chunk)
-    data, edges = texts.values.tobytes(), offsets.tolist()
-    digests = b"".join([xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(edges, edges[1:])])
     row = owners(np.diff(np.searchsorted(offsets, texts.offsets)))
+    copy = _copies_previous(Ragged(texts.values, offsets), row)
+    kept = np.flatnonzero(~(copy & np.roll(copy, 1)))
+    data, edges = texts.values.tobytes(), zip(offsets[kept].tolist(), offsets[kept + 1].tolist())
+    digests = b"".join([xxhash.xxh3_128_digest(data[a:b]) for a, b in edges])
+    row, offsets = row[kept], np.append(offsets[kept], offsets[-1])
     return [
         *np.frombuffer(digests, np.int64).reshape(-1, 2).T,
         *(block[name].to_numpy()[row] for name in DOCUMENT),
@@ -118,6 +127,16 @@ def _chunks(block: pa.RecordBatch, min_chunk: int) -> list[np.ndarray]:
     ]
 
 
+def _copies_previous(chunks: Ragged, row: np.ndarray) -> np.ndarray:
+    """Whether each chunk has the same bytes as the one before it in its text."""
+    copy = ~changes(row, chunks.sizes)
+    sizes = chunks.sizes[copy]
+    places = ranges(chunks.offsets[:-1][copy], sizes)
+    same = chunks.values[places] == chunks.values[places - np.repeat(sizes, sizes)]
+    copy[np.flatnonzero(copy)] = np.logical_and.reduceat(same, offsets_of(sizes)[:-1])
+    return copy
+
+
 def _combined_chunks(batches: Batches, min_chunk: int) -> Iterator[list]:
     """Chunks, with those marked that repeat one of the same few megabytes.
 

@@ -1,10 +1,17 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketlake.llm.arrays import Ragged
-from marketlake.llm.chunk_dedup import GEAR, chunk_offsets, gear_hashes, remove_repeated_chunks
+from marketlake.llm.chunk_dedup import (
+    GEAR,
+    _chunks,
+    chunk_offsets,
+    gear_hashes,
+    remove_repeated_chunks,
+)
 from tests.llm.corpora import documents, in_order, prose
 
 
@@ -62,6 +69,29 @@ def test_later_occurrences_of_a_passage_go_and_clean_texts_stay(spark):
     assert [row.n_removed > 0 for row in rows] == [False] * 20 + [True] * 40 + [False, True]
 
 
+def test_a_passage_of_one_repeated_word_goes_in_any_context(spark):
+    units = ["kalo ", "ka lo mi ", "привет ", "====", "語語", "    "]
+    passages = [unit * 51 for unit in units] * 2
+    contexts = [(prose(400 + n, 20 + n), prose(500 + n, 30)) for n in range(len(passages))]
+    texts = [f"{head} {passage} {tail}" for passage, (head, tail) in zip(passages, contexts)]
+    rows = in_order(remove_repeated_chunks(documents(spark, texts)))
+    assert [row.text for row in rows] == list(without_later_chunks(texts))
+    for row, passage, (head, tail) in zip(rows, passages, contexts):
+        assert row.n_removed >= len(passage.encode()) - 80
+        assert row.text.startswith(f"{head} ") and row.text.endswith(tail)
+    assert all(unit in row.text for row, unit in zip(rows, units))
+
+
+@pytest.mark.parametrize("unit", ["a", " ", "é", "kalo "])
+def test_a_long_run_is_covered_by_a_few_rows(unit):
+    text = (unit * 100_000).encode()
+    block = pa.record_batch({"document": [1, 2, 3], "version": [0] * 3, "text": [text, b"", text]})
+    _, _, document, _, starts, ends = _chunks(block, 16)
+    for own in (document == 1, document == 3):
+        assert 2 <= own.sum() <= 8
+        assert [*starts[own], len(text)] == [0, *ends[own]]
+
+
 def test_odd_rows_have_defined_results(spark):
     text = prose(0, 60)
     docs = documents(spark, [None, "", text, text, text], [1, 2, 3, 3, None])
