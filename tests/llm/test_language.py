@@ -75,6 +75,27 @@ def test_odd_texts_have_defined_results(spark, models):
     assert identify_language(documents(spark, []), models).isEmpty()
 
 
+def test_models_too_large_to_broadcast_give_the_same_results(spark):
+    rows = [(prose(n, 5 + n % 30, lang), lang) for n in range(100) for lang in SYLLABLES]
+    training = spark.createDataFrame([*rows, ("語言", "dd"), ("123", "no letters")], LABELLED)
+    texts = [prose(1000 + n, 4 + n, lang) for n, lang in enumerate([*SYLLABLES] * 5)]
+    texts += [texts[0], prose(0, 200_000), None, "", "12 😀", "the quick fox", "한국어 𠀀", "語言"]
+    docs = documents(spark, texts).selectExpr("*", "'replaced' AS Score")
+    whole = train_language_models(training)
+    sharded = train_language_models(training, max_ngrams=200)
+    expected, found = (identify_language(docs, models) for models in (whole, sharded))
+    assert found.dtypes == expected.dtypes
+    expected, found = in_order(expected), in_order(found)
+    assert found[-1].lang_pred == "dd"
+    for row, other in zip(found, expected, strict=True):
+        assert all(row[name] == other[name] for name in ("doc_id", "text", "lang_pred", "rejected"))
+        for name in ("score", "cross_entropy"):
+            assert row[name] == (other[name] and pytest.approx(other[name], rel=1e-5))
+    assert sharded.usual == pytest.approx(whole.usual, rel=1e-5)
+    assert sharded.tolerance == pytest.approx(whole.tolerance, rel=1e-5)
+    assert identify_language(documents(spark, []), sharded).isEmpty()
+
+
 def test_without_training_texts_nothing_is_determined(spark):
     models = train_language_models(spark.createDataFrame([], LABELLED))
     assert identify_language(documents(spark, ["text"]), models).first().lang_pred == "und"
