@@ -23,6 +23,7 @@ DOCUMENT = ["document", "version"]
 
 _LAST_ID = 2**63 - 1
 _ROWS_PER_TASK = 100_000
+_SLOTS_PER_SHARD = 32
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -88,6 +89,21 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+def shards(rows: DataFrame, key: str, weight: Column, limit: int) -> list[DataFrame]:
+    """Stored `rows` in one or more parts whose measured `weight`s each add up to at most `limit`.
+
+    Rows are hashed by their distinct `key` into small slots, and a part is a run of slots. Only a
+    slot with a row that is itself about as heavy as the limit can exceed it.
+    """
+    total = rows.agg(F.sum(weight)).first()[0] or 0
+    if total <= limit:
+        return [rows]
+    slot = F.pmod(F.xxhash64(key), F.lit(_SLOTS_PER_SHARD * total // limit))
+    slots, weights = np.array(sorted(rows.groupBy(slot).agg(F.sum(weight)).collect())).T
+    runs = (slots[part].tolist() for part in portions(weights, limit))
+    return [rows.where(slot.between(run[0], run[-1])) for run in runs]
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:

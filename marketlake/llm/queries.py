@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import bpe
 from marketlake.llm.chunk_dedup import remove_repeated_chunks
+from marketlake.llm.collocations import count_phrases, top_collocations
 from marketlake.llm.language import identify_language, train_language_models
 from marketlake.llm.line_dedup import remove_similar_lines
 from marketlake.llm.neighbours import nearest_neighbours
 from marketlake.llm.packing import pack_sequences
+from marketlake.llm.periodic_runs import collapse_runs, most_repeated
 from marketlake.llm.quality import QualityNetwork, score_quality, train_quality_network
 from marketlake.llm.simhash import near_duplicate_groups
 from marketlake.llm.suffix_dedup import remove_repeated_strings
+from marketlake.llm.tight_packing import cut_documents, place_pieces
 
 QUALITY_THRESHOLD = 0.7
+
+# The token ids that end a document in tiered and in tight packing.
 SEPARATOR_ID = 2
+TIGHT_SEPARATOR_ID = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +117,28 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
     return found.withColumnRenamed("neighbour_id", "vec_id")
+
+
+def tightly_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece lies when only overlong documents are cut, with its ids' checksum."""
+    pieces = cut_documents(_texts(spark, folder), TIGHT_SEPARATOR_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to five words that occur 100 times."""
+    return top_collocations(count_phrases(read_table(spark, folder, "documents")))
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of loops, its worst one, and digests of all and of what they leave."""
+    found = collapse_runs(docs.select("doc_id", "text")).withColumn("worst", most_repeated())
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "worst.*",
+        F.expr("1000 * worst.length div worst.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.array_append(lines, ""), "\n"), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )

@@ -87,3 +87,55 @@ def neighbours(vectors, query_id, k):
     query = np.array(vectors[query_id], float)
     scored = [(other, float(query @ v)) for other, v in vectors.items() if other != query_id]
     return sorted(scored, key=lambda pair: (-pair[1], pair[0]))[:k]
+
+
+def periodic_runs(words, min_length=24, min_repeats=3):
+    """(start, length, period) of each run, by trying every period at every place."""
+    smallest = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for equal, stretch in groupby(one == other for one, other in zip(words, words[period:])):
+            matches = len(list(stretch))
+            if equal and matches + period >= max(min_length, min_repeats * period):
+                smallest.setdefault((start, matches + period), period)
+            start += matches
+    return sorted(((*span, period) for span, period in smallest.items()), key=lambda run: run[::2])
+
+
+def collapsed(words, runs):
+    """The words that lie in no run after its first period."""
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def phrase_counts(rows, max_words=5):
+    """The count of each (language, words) in rows of (language, text); () counts all words."""
+    counts = Counter()
+    for language, text in rows:
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        for clause in re.split(r"[.,;:!?\x0A-\x0D]", lowered):
+            words = tuple(re.findall(r"[^\x20\x09]+", clause))
+            for start in range(len(words)):
+                for end in range(start, min(start + max_words, len(words)) + 1):
+                    counts["und" if language is None else language, words[start:end]] += 1
+    return counts
+
+
+def collocations(rows, min_count=100, limit=2000, absorbed_at=100):
+    """(language, rank, phrase, a, l, r, n, score) of each language's best phrases."""
+    counts, absorbed, found = phrase_counts(rows), set(), []
+    frequent = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= min_count}
+    for (language, words), a in frequent.items():
+        inner = {(language, words[i:j]) for i, j in combinations(range(len(words) + 1), 2)}
+        inner.remove((language, words))
+        absorbed |= {key for key in inner if 100 * a >= absorbed_at * counts[key]}
+    for language, words in frequent.keys() - absorbed:
+        a, n, cuts = counts[language, words], counts[language, ()], []
+        for k in range(1, len(words)):
+            left, right = counts[language, words[:k]], counts[language, words[k:]]
+            cuts.append((1000 * a * n // (left * right), k, left, right))
+        score, _, left, right = min(cuts)
+        found.append((language, " ".join(words), a, left, right, n, score))
+    found.sort(key=lambda row: (row[0], -row[-1], -row[2], row[1].encode()))
+    ranked = (enumerate(own, 1) for _, own in groupby(found, lambda row: row[0]))
+    return [(row[0], rank, *row[1:]) for own in ranked for rank, row in own if rank <= limit]
