@@ -26,7 +26,7 @@ def chatter(seed, length):
     """Made-up text with stock phrases, mixed case and every kind of separator."""
     chance = random.Random(seed)
     stock = ["New York", "new york city hall", "É é", "a a a", "one two three four five six", "ß\0"]
-    words = [*stock, *prose("rare", 25).split(), "the", "of", "a b"]
+    words = [*stock, *prose("rare", 25).split(), "the", "of", "a\xa0b"]
     gaps = [*" " * 30, "\t", "  ", *".,;:!?\n\x0b\x0c\r"]
     return "".join(chance.choice(words) + chance.choice(gaps) for _ in range(length))
 
@@ -54,7 +54,7 @@ def test_a_large_trie_uses_few_cells_for_each_node():
 
 
 @pytest.mark.parametrize("shard_bytes, tries", [(1 << 20, [1]), (4_000, range(3, 9))])
-def test_counts_are_exact_however_the_candidates_are_sharded(spark, monkeypatch, shard_bytes, tries):
+def test_counts_are_exact_however_many_tries_they_take(spark, monkeypatch, shard_bytes, tries):
     sizes, count = [], collocations._count
 
     def measured(texts, candidates):
@@ -73,8 +73,9 @@ def test_counts_are_exact_however_the_candidates_are_sharded(spark, monkeypatch,
 
 @pytest.mark.parametrize("limit, absorbed_at", [(7, 100), (2000, 60)])
 def test_the_ranking_equals_brute_force(spark, limit, absorbed_at):
-    ranked = top_collocations(count_phrases(corpus(spark, ROWS + ODD_ROWS), 3), limit, absorbed_at)
-    assert sorted(ranked.collect()) == brute_force.collocations(ROWS + ODD_ROWS, 3, limit, absorbed_at)
+    rows = ROWS + ODD_ROWS
+    ranked = top_collocations(count_phrases(corpus(spark, rows), 3), limit, absorbed_at)
+    assert sorted(ranked.collect()) == brute_force.collocations(rows, 3, limit, absorbed_at)
 
 
 def test_scores_stay_exact_beyond_64_bits(spark):

@@ -30,8 +30,8 @@ def nested_loops(chance, depth):
 def test_the_wavelet_tree_finds_every_range_successor(values):
     size = len(values)
     asked = [(a, b, x) for a in range(size) for b in range(a, size + 1) for x in range(0, 70, 3)]
-    found = WaveletTree(np.array(values)).successor(*np.array(asked).T)
-    assert found.tolist() == [min([v for v in values[a:b] if v >= x] + [NOWHERE]) for a, b, x in asked]
+    found = WaveletTree(np.array(values)).successor(*np.array(asked).T).tolist()
+    assert found == [min([v for v in values[a:b] if v >= x] + [NOWHERE]) for a, b, x in asked]
 
 
 @given(st.lists(st.integers(0, 2), max_size=60))
