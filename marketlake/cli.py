@@ -13,32 +13,40 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.markets import CONTRACT_TYPES, DATA_TYPES, FREQUENCIES, MARKETS, Selection
+from marketlake.operators.anomalies import OUTLIER_DEVIATIONS
 from marketlake.operators.gaps import LOOKBACK_DAYS
 from marketlake.operators.symbols import SymbolFilter
 from marketlake.plans import (
     backfill,
+    building,
     candle_loads,
     checks,
     compaction,
+    completing,
     discovery,
     filling,
+    health,
     ingest,
     mirroring,
+    replaying,
+    request_planning,
     serving,
     updating,
 )
-from marketlake.schemas import INSTRUMENT
+from marketlake.schemas import INSTRUMENT, RAW_KLINES, ddl
 from marketlake.session import build_session, checkpoint
 from marketlake.sources.api import LiveApi
-from marketlake.sources.web import Getter, with_retries
+from marketlake.sources.rate_limits import REQUEST_WEIGHT, WEIGHT_BUDGET, RateLimit
+from marketlake.sources.web import Getter, get_once, with_retries
 from marketlake.storage.lake import Lake
 from marketlake.storage.mirror import Mirror
-from marketlake.streaming import derived_tables, live_tables, runner
+from marketlake.streaming import derived_tables, feature_store, live_tables, runner
 
 _STREAMS = {
     "live_klines": live_tables.keep_candles,
     "live_trades": live_tables.keep_trades,
     "live_funding": live_tables.keep_funding,
+    "hourly_feature_log": feature_store.keep_features,
     "trade_bars": derived_tables.keep_trade_bars,
     "marks_with_last_price": derived_tables.keep_marks_with_last_price,
     "feed_activity": derived_tables.keep_feed_activity,
@@ -55,6 +63,11 @@ _OPTIONS = {
     "listing-url": {"required": True, "help": "where the bucket is listed"},
     "download-url": {"help": "where its files are served, if elsewhere"},
     "api": {"nargs": "+", "required": True, "metavar": "MARKET=URL"},
+    "weight-budget": {"type": int, "default": WEIGHT_BUDGET, "help": "the API's limit a minute"},
+    "request-weight": {"type": int, "default": REQUEST_WEIGHT},
+    "outlier-limit": {"type": float, "default": OUTLIER_DEVIATIONS},
+    "batch": {"help": "a Parquet folder of text candles to load first, in place of their days"},
+    "folder": {"required": True, "help": "where to export"},
     "lookback-days": {"type": int},
     "lifetime-minutes": {"type": int, "default": 60, "help": "how long stored symbols are fresh"},
     "between": {"nargs": 2, "type": datetime.fromisoformat, "metavar": ("START", "END")},
@@ -65,12 +78,15 @@ _OPTIONS = {
     "into": {"choices": _STREAMS, "required": True},
     "landed": {"required": True, "help": "the folder in which messages are landed"},
     "format": {"choices": ("parquet", "json"), "default": "parquet"},
+    "batch-bytes": {"type": int, "default": runner.BYTES_PER_BATCH},
     "every": {"help": "a trigger such as '1 minute'; without one, stop when caught up"},
     "sql": {"required": True},
 }
 _SWITCH = {"action": "store_true"}
 _SERIES = "market frequency type symbols interval"
 _BUCKET = "listing-url download-url"
+_API = "api weight-budget"
+_LANDED = "landed format batch-bytes"
 _WANTED = "quotes contract-type exclude-leveraged exclude-stable-pairs"
 
 
@@ -81,7 +97,7 @@ class Run:
     spark: SparkSession
     options: argparse.Namespace
     selection: Selection
-    get: Getter
+    get: Getter | None
 
     @cached_property
     def published(self) -> Selection:
@@ -112,12 +128,18 @@ class Run:
 
     @cached_property
     def bucket(self) -> discovery.WebBucket:
-        listing_url = self.options.listing_url
-        return discovery.WebBucket(listing_url, self.options.download_url or listing_url, self.get)
+        listing_url, get = self.options.listing_url, self.get or with_retries()
+        return discovery.WebBucket(listing_url, self.options.download_url or listing_url, get)
 
     @cached_property
     def api(self) -> LiveApi:
-        return LiveApi(dict(pair.split("=", 1) for pair in self.options.api), self.get)
+        urls = dict(pair.split("=", 1) for pair in self.options.api)
+        return LiveApi(urls, self.get or get_once, RateLimit(self.options.weight_budget))
+
+    @cached_property
+    def messages(self) -> DataFrame:
+        given = self.options
+        return runner.read_messages(self.spark, given.landed, given.format, given.batch_bytes)
 
 
 class Command(NamedTuple):
@@ -211,7 +233,7 @@ def verify(run: Run, given: argparse.Namespace) -> DataFrame:
     return result.withColumnRenamed("state", "outcome")
 
 
-@command(f"{_SERIES} api mirror lake lookback-days between", failure="status = 'failed'")
+@command(f"{_SERIES} {_API} mirror lake lookback-days between", failure="error IS NOT NULL")
 def fill(run: Run, given: argparse.Namespace) -> DataFrame:
     """Backfill the mirror's missing days, or a given range, from the API."""
     common = (run.api, run.mirror, run.lake, given.as_of, run.selection)
@@ -221,7 +243,21 @@ def fill(run: Run, given: argparse.Namespace) -> DataFrame:
     return filling.fill_gaps(*common, run.lookback_days, expected).ranges
 
 
-@command(f"{_SERIES} api lake lookback-days", failure="error IS NOT NULL")
+@command(f"{_SERIES} {_API} mirror lake lookback-days", failure="error IS NOT NULL")
+def complete(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Backfill the time ranges that the mirror lacks, the rest of half-filled days included."""
+    common = (run.api, run.mirror, run.lake, given.as_of, run.selection)
+    return completing.complete_days(*common, run.lookback_days)
+
+
+@command("market symbols interval lake lookback-days request-weight weight-budget")
+def plan_requests(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Schedule, but do not send, the requests for the lake's missing candle days."""
+    limits = (run.lookback_days, given.request_weight, given.weight_budget)
+    return request_planning.plan_requests(run.lake, given.as_of, run.selection, *limits).requests
+
+
+@command(f"{_SERIES} {_API} lake lookback-days", failure="error IS NOT NULL")
 def fill_lake(run: Run, given: argparse.Namespace) -> DataFrame:
     """Append the API's rows for the days that the lake's series lack."""
     return filling.fill_lake_gaps(run.api, run.lake, given.as_of, run.selection, run.lookback_days)
@@ -242,6 +278,22 @@ def load(run: Run, given: argparse.Namespace) -> DataFrame:
     )
 
 
+@command(f"{_SERIES} {_BUCKET} mirror lake", failure="outcome != 'recovered'")
+def replay(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Fetch the files that loads could not read again, and load those that are sound now."""
+    waiting = replaying.open_letters(run.lake, run.selection).select(INSTRUMENT).distinct()
+    files, _ = run.bucket.list(run.spark, replace(run.published, among=waiting))
+    return replaying.replay_dead_letters(files, run.mirror, run.lake, given.as_of, run.published)
+
+
+@command(f"{_SERIES} {_BUCKET} {_API} {_LANDED} mirror trust-manifest lake")
+def build(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Load the mirror, fill its gaps, stream the landed messages, and update the files."""
+    files, _ = run.bucket.list(run.spark, run.published)
+    sources = building.Sources(files, run.api, run.messages)
+    return building.build_lake(sources, run.checked_mirror, run.lake, given.as_of, run.selection)
+
+
 @command(f"{_SERIES} mirror check-integrity", failure="NOT is_healthy")
 def check_mirror(run: Run, given: argparse.Namespace) -> DataFrame:
     """Report the completeness, freshness and integrity of the mirror."""
@@ -250,13 +302,23 @@ def check_mirror(run: Run, given: argparse.Namespace) -> DataFrame:
     ).series
 
 
-@command(f"{_SERIES} lake table", failure="NOT is_clean")
+@command(f"{_SERIES} lake table outlier-limit", failure="NOT is_clean")
 def check_lake(run: Run, given: argparse.Namespace) -> DataFrame:
-    """Report the anomalies of one of the lake's tables."""
-    return checks.check_table(run.lake, given.table, run.selection)
+    """Report the anomalies of one of the lake's tables, reading only the days that need it."""
+    return health.check_incrementally(run.lake, given.table, run.selection, given.outlier_limit)
 
 
-@command(f"{_SERIES} api lake")
+@command("market symbols interval lake batch outlier-limit", failure="count_after > count_before")
+def track_health(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Report how the candle table's anomalies changed since the last call, or by a batch."""
+    tracker = health.HealthTracker(run.lake, given.outlier_limit)
+    if not given.batch:
+        return tracker.check(given.as_of, run.selection)
+    batch = run.spark.read.schema(ddl(RAW_KLINES)).parquet(given.batch)
+    return tracker.load(batch, given.as_of, run.selection)
+
+
+@command(f"{_SERIES} {_API} lake")
 def heal(run: Run, given: argparse.Namespace) -> DataFrame:
     """Close the holes inside the lake's candle series from the API."""
     return candle_loads.heal_gaps(run.api, run.lake, given.as_of, run.selection)
@@ -289,7 +351,7 @@ def refresh_metadata_from_api(run: Run, given: argparse.Namespace) -> DataFrame:
 
 
 @command(
-    f"{_SERIES} {_BUCKET} api mirror trust-manifest lake lookback-days max-symbols",
+    f"{_SERIES} {_BUCKET} {_API} mirror trust-manifest lake lookback-days max-symbols",
     failure="status = 'failed'",
 )
 def daily(run: Run, given: argparse.Namespace) -> DataFrame:
@@ -306,14 +368,20 @@ def daily(run: Run, given: argparse.Namespace) -> DataFrame:
     )
 
 
-@command("into landed format every lake")
+@command(f"into {_LANDED} every lake")
 def stream(run: Run, given: argparse.Namespace) -> DataFrame:
     """Keep one live table current from landed messages, and count its rows per symbol."""
-    messages = runner.read_messages(run.spark, given.landed, given.format)
-    _STREAMS[given.into](messages, run.lake, given.every).awaitTermination()
+    _STREAMS[given.into](run.messages, run.lake, given.every).awaitTermination()
     return run.lake.table(given.into).read().groupBy(INSTRUMENT).count()
 
 
+@command("market symbols between lake folder")
+def export_tapes(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Export each symbol's events in the order of their replay, and count them."""
+    wanted = (given.market, given.symbols, given.between)
+    return serving.export_event_tapes(run.lake, given.folder, *wanted).groupBy(INSTRUMENT).count()
+
+
 @command("lake sql")
 def query(run: Run, given: argparse.Namespace) -> DataFrame:
     """Run SQL over the lake's tables and views."""
@@ -345,7 +413,7 @@ def main(arguments: Sequence[str] | None = None, get: Getter | None = None) -> i
     logging.getLogger("marketlake").setLevel(logging.INFO)
     job, _, failure = COMMANDS[options.command]
     spark = SparkSession.getActiveSession() or build_session()
-    result = job(Run(spark, options, selection, get or with_retries()), options)
+    result = job(Run(spark, options, selection, get), options)
     if options.output:
         result.write.parquet(options.output)
         result = spark.read.schema(result.schema).parquet(options.output)

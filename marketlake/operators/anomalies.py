@@ -13,9 +13,10 @@ from marketlake.functions.epochs import HOUR, day_of, floor_div, micros, utc_dat
 from marketlake.functions.statistics import deviation
 from marketlake.operators.joins import attach
 from marketlake.schemas import CANDLE_SERIES, INSTRUMENT, OHLC, OHLCV
-from marketlake.session import checkpoint_and_count
+from marketlake.session import Bounded, checkpoint_and_count
 
 OUTLIER_DEVIATIONS = 3.0
+CHECKS = ("null_prices", "zero_volumes", "duplicate_timestamps", "missing_dates", "outlier_rows")
 
 
 def price_outliers(
@@ -46,25 +47,25 @@ def anomaly_report(
     cells and `zero_volumes` volumes that are null or zero, and `outlier_rows` the `price_outliers`.
     An empty table gives no rows, and so nothing unclean.
     """
-    present = rows.columns
-    cells = {}
-    if prices := [_count_blank(name) for name in OHLC if name in present]:
-        cells["null_prices"] = reduce(add, prices)
-    if "volume" in present:
-        cells["zero_volumes"] = _count_blank("volume")
-
     # The first scan gives what adds up per series. The second needs only times and closes.
-    has_close = "close" in present
-    span = or_zero(F.datediff(F.max("ts_date"), F.min("ts_date")) + 1)
-    totals = checkpoint_and_count(
-        rows.groupBy(*keys).agg(
-            F.count("*").alias("row_count"),
-            *(count.alias(name) for name, count in cells.items()),
-            (span - F.count_distinct("ts_date")).alias("missing_dates"),
-            *(_spread() if has_close else []),
-        )
+    totals = rows.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        *(count.alias(name) for name, count in blank_counts(rows.columns).items()),
+        missing_date_count(),
+        *(_spread() if "close" in rows.columns else []),
     )
-    scored = attach(rows, totals, keys, "left") if has_close else rows
+    return complete_report(checkpoint_and_count(totals), rows, keys, outlier_limit)
+
+
+def complete_report(
+    totals: Bounded, rows: DataFrame, keys: Sequence[str], outlier_limit: float
+) -> DataFrame:
+    """An `anomaly_report`: each key's `totals`, plus the repeated times and outliers of `rows`."""
+    has_close = "close" in rows.columns
+    scored = rows
+    if has_close:
+        spreads = Bounded(totals.rows.select(*keys, "_mean", "_sd"), totals.count)
+        scored = attach(rows, spreads, keys, "left")
     is_outlier = F.abs(_z_score()) > outlier_limit if has_close else F.lit(False)
     findings = (
         scored.groupBy("ts_event", *keys)
@@ -73,16 +74,33 @@ def anomaly_report(
             F.count_if(is_outlier).alias("outlier_rows"),
         )
         .where("duplicate_timestamps + outlier_rows > 0")
+        .drop(*["outlier_rows"] * (not has_close))
     )
-    checks = [*cells, "duplicate_timestamps", "missing_dates", *["outlier_rows"] * has_close]
+    counts = totals.rows.unionByName(findings, allowMissingColumns=True)
+    checks = [name for name in CHECKS if name in counts.columns]
     return (
-        totals.rows.unionByName(findings, allowMissingColumns=True)
-        .groupBy(*keys)
+        counts.groupBy(*keys)
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ["row_count", *checks]))
         .withColumn("is_clean", reduce(add, map(F.col, checks)) == 0)
     )
 
 
+def blank_counts(columns: Sequence[str]) -> dict[str, Column]:
+    """The aggregates `null_prices` and `zero_volumes`, as far as a table has such `columns`."""
+    counts = {}
+    if prices := [_count_blank(name) for name in OHLC if name in columns]:
+        counts["null_prices"] = reduce(add, prices)
+    if "volume" in columns:
+        counts["zero_volumes"] = _count_blank("volume")
+    return counts
+
+
+def missing_date_count() -> Column:
+    """The aggregate `missing_dates`: the days between the first and the last that have no row."""
+    span = or_zero(F.datediff(F.max("ts_date"), F.min("ts_date")) + 1)
+    return (span - F.count_distinct("ts_date")).alias("missing_dates")
+
+
 def _count_blank(name: str) -> Column:
     return F.count_if(or_zero(name) == 0)
 

@@ -14,17 +14,24 @@ from marketlake.schemas import CANDLE_SERIES, INSTRUMENT
 def vwap_volatility(klines: DataFrame) -> DataFrame:
     """Per series of sub-hourly candles and clock hour: volume-weighted close and its deviation."""
     short = [label for label, length in INTERVAL_MICROS.items() if length < HOUR]
+    timed = with_hour(klines.where(F.col("bar_interval").isin(short)))
+    return timed.groupBy(*CANDLE_SERIES, "hour_start").agg(*price_features())
+
+
+def price_features() -> list[Column]:
     close, volume = F.col("close"), F.col("volume")
     priced_volume = F.sum(F.when(close.isNotNull(), volume))
-    return (
-        klines.where(F.col("bar_interval").isin(short) & F.col("ts_event").isNotNull())
-        .groupBy(*CANDLE_SERIES, floor_to("ts_event", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("bar_count"),
-            F.try_divide(F.sum(volume * close), priced_volume).alias("vwap"),
-            deviation(close).alias("volatility"),
-        )
-    )
+    return [
+        F.count("*").alias("bar_count"),
+        F.try_divide(F.sum(volume * close), priced_volume).alias("vwap"),
+        deviation(close).alias("volatility"),
+    ]
+
+
+def with_hour(rows: DataFrame) -> DataFrame:
+    """The rows that have a time, with the `hour_start` of their clock hour."""
+    timed = rows.where(F.col("ts_event").isNotNull())
+    return timed.withColumn("hour_start", floor_to("ts_event", HOUR))
 
 
 def value_at(name: str, window: WindowSpec, offset: int) -> Column:

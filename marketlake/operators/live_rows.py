@@ -1,36 +1,61 @@
-"""Laying streamed rows over stored ones, and the state of each series that results."""
+"""Laying streamed rows over stored ones, and the state of each series that results.
 
-from collections.abc import Sequence
+Nothing here computes anything by itself, so the plans can stand behind a long-lived view.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import attach
+from marketlake.operators.joins import BROADCAST_ROWS
 from marketlake.schemas import LAKE_SERIES
 
 # Within a series, the column by which a streamed row and a stored one are the same event.
 IDENTITIES = {"klines": "ts_event", "trades": "trade_id", "funding": "ts_event"}
 
 _OUTRANKING = ("archive", "api_filled")
+_BEYOND_ALL = 2**63 - 1
 
 
-def overlay(stored: DataFrame, streamed: DataFrame, identity: str) -> Sequence[DataFrame]:
-    """The stored rows that stay, and the streamed ones that join them.
+class Spans:
+    """The least and greatest `identity` of each series among some rows.
+
+    Series are hashed into a fixed number of slots, which bounds the broadcast. Two that share a
+    slot get a wider span, so `around` may give more rows than it must, but never fewer.
+    """
+
+    def __init__(self, rows: DataFrame, identity: str):
+        self._identity = identity
+        self._slot = F.pmod(F.xxhash64(*LAKE_SERIES), F.lit(BROADCAST_ROWS))
+        bounds = (F.min(identity).alias("_first"), F.max(identity).alias("_last"))
+        self._spans = rows.groupBy(self._slot.alias("_slot")).agg(*bounds)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The rows within their series' span. Parquet statistics skip files before all spans."""
+        least = self._spans.agg(F.coalesce(F.min("_first"), F.lit(_BEYOND_ALL))).scalar()
+        return self.filter(rows.where(F.col(self._identity) >= least), "left_semi")
+
+    def filter(
+        self, rows: DataFrame, how: str, first: str | None = None, last: str | None = None
+    ) -> DataFrame:
+        """A semi or anti join of the rows, or of their ranges `first` to `last`, with the spans."""
+        first, last = (F.col(name or self._identity) for name in (first, last))
+        overlap = (first <= F.col("_last")) & (last >= F.col("_first"))
+        return rows.join(F.broadcast(self._spans), (self._slot == F.col("_slot")) & overlap, how)
+
+
+def overlay(stored: DataFrame, streamed: DataFrame, identity: str) -> DataFrame:
+    """The stored rows that stay and the streamed ones that join them, told by `is_streamed`.
 
     A streamed row yields to a match from the archive or the API, and replaces any other matches.
-    Stored rows outside the span that their series has streamed are never shuffled.
+    All given rows are shuffled, so narrow the stored ones by `Spans` first.
     """
-    key = [identity, *LAKE_SERIES]
-    spans = streamed.groupBy(LAKE_SERIES).agg(
-        F.min(identity).alias("_first"), F.max(identity).alias("_last")
+    is_streamed, event = F.col("is_streamed"), Window.partitionBy(identity, *LAKE_SERIES)
+    outranks = ~is_streamed & F.col("source").isin(*_OUTRANKING).eqNullSafe(True)
+    stream_wins = F.bool_or(is_streamed).over(event) & ~F.bool_or(outranks).over(event)
+    both = stored.withColumn("is_streamed", F.lit(False)).union(
+        streamed.select(*stored.columns, F.lit(True))
     )
-    placed = attach(stored, spans, LAKE_SERIES, "left")
-    within = F.col(identity).between(F.col("_first"), F.col("_last")).eqNullSafe(True)
-    outranks = F.col("source").isin(*_OUTRANKING).eqNullSafe(True)
-    added = streamed.join(placed.where(within & outranks).select(key), key, "left_anti")
-    unreplaced = placed.where(within & ~outranks).join(added.select(key), key, "left_anti")
-    staying = placed.where(~within | outranks).unionByName(unreplaced)
-    return staying.select(stored.columns), added.select(streamed.columns)
+    return both.withColumn("_shown", is_streamed == stream_wins).where("_shown").drop("_shown")
 
 
 def series_states(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Microstructure features from best quotes and from archived order-book depth."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import or_zero
-from marketlake.functions.epochs import HOUR, floor_to, parse_epoch
+from marketlake.functions.epochs import DAY, HOUR, floor_div, floor_to, parse_epoch
 from marketlake.functions.text import as_integer, as_number
 from marketlake.operators.cross_market import BASIS_POINTS
 from marketlake.operators.inventory import is_data_file
 from marketlake.operators.joins import attach
+from marketlake.operators.ordering import first_per_key, greatest_first, neighbour_pairs
 from marketlake.schemas import INSTRUMENT, VENUE_INSTRUMENT
 from marketlake.session import checkpoint
 from marketlake.sources.data_files import inspect_files, read_rows
@@ -21,20 +24,22 @@ def spread_and_imbalance(quotes: DataFrame) -> DataFrame:
 
     A message that was delivered twice counts once.
     """
+    hour = floor_to("ts_event", HOUR).alias("hour_start")
+    return quotes.distinct().groupBy(*VENUE_INSTRUMENT, hour).agg(*quote_features())
+
+
+def quote_features() -> list[Column]:
+    """The aggregates of `spread_and_imbalance`, for any group of distinct quotes."""
     bid, ask, bid_size, ask_size = map(F.col, ["bid", "ask", "bid_size", "ask_size"])
     crossed = bid > ask
     spread = 2 * BASIS_POINTS * (ask - bid) / (ask + bid)
     imbalance = F.try_divide(bid_size - ask_size, bid_size + ask_size)
-    return (
-        quotes.distinct()
-        .groupBy(*VENUE_INSTRUMENT, floor_to("ts_event", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("quote_count"),
-            F.count_if(crossed).alias("crossed_count"),
-            F.avg(F.when(~crossed, spread)).alias("mean_spread_bps"),
-            F.avg(F.when(~crossed, imbalance)).alias("mean_imbalance"),
-        )
-    )
+    return [
+        F.count("*").alias("quote_count"),
+        F.count_if(crossed).alias("crossed_count"),
+        F.avg(F.when(~crossed, spread)).alias("mean_spread_bps"),
+        F.avg(F.when(~crossed, imbalance)).alias("mean_imbalance"),
+    ]
 
 
 def depth_entries(inventory: DataFrame) -> DataFrame:
@@ -90,12 +95,15 @@ def depth_features(entries: DataFrame) -> DataFrame:
     )
 
 
-def depth_bands(inventory: DataFrame) -> DataFrame:
+def depth_bands(
+    inventory: DataFrame, on_broken: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
     """The usable lines of the daily depth files that give cumulative depth by distance.
 
-    `percentage` is the distance from the mid price, negative for bids.
+    `percentage` is the distance from the mid price, negative for bids. Broken files give no lines,
+    and go to `on_broken`.
     """
-    text = read_rows(_depth_files(inventory), _BAND_FIELDS, _BAND_FIELDS)
+    text = read_rows(_depth_files(inventory), _BAND_FIELDS, _BAND_FIELDS, on_broken=on_broken)
     return text.select(
         "path",
         *INSTRUMENT,
@@ -136,6 +144,55 @@ def liquidity(bands: DataFrame, near: int = 1, far: int = 5) -> DataFrame:
     )
 
 
+def snapshot_features(bands: DataFrame) -> DataFrame:
+    """The shape of the book at each snapshot, and how it changed since the symbol's previous one.
+
+    - `bid_levels`, `ask_levels`: the side's number of distances.
+    - `imbalance_1`, `imbalance_5`: from -1 to 1, how the bids within that percentage outweigh asks.
+    - `bid_slope`, `ask_slope`: the depth gained per percent, by least squares through the origin.
+    - `bid_vwap`, `ask_vwap`: the mean price of what rests within one percent.
+    - `elapsed_us`, `bid_change`, `ask_change`: the time since the previous snapshot, however old,
+      and what the depth within one percent has gained.
+
+    Of several lines for one snapshot and distance the largest counts, as for `liquidity`. A feature
+    that lacks a line or would divide by zero is null. None depends on a later snapshot.
+    """
+    percentage, depth, snapshot = F.col("percentage"), F.col("depth"), [*INSTRUMENT, "ts_event"]
+
+    def at(distance: int, name: str = "depth") -> Column:
+        return F.max(F.when(percentage == distance, F.col(name)))
+
+    def slope(sign: int) -> Column:
+        distance = F.when(sign * percentage > 0, F.abs(percentage).cast("double"))
+        return F.try_divide(F.sum(distance * depth), F.sum(distance * distance))
+
+    def both_sides(name: str, figure: Callable[[int], Column]) -> list[Column]:
+        return [figure(-1).alias(f"bid_{name}"), figure(1).alias(f"ask_{name}")]
+
+    line = ["ts_event", *INSTRUMENT, "percentage"]
+    kept = first_per_key(bands, line, greatest_first("notional", "depth"))
+    shapes = checkpoint(
+        kept.groupBy(snapshot).agg(
+            *both_sides("levels", lambda sign: F.count_if(sign * percentage > 0)),
+            *(F.try_divide(at(-n) - at(n), at(-n) + at(n)).alias(f"imbalance_{n}") for n in (1, 5)),
+            *both_sides("slope", slope),
+            *both_sides("vwap", lambda sign: F.try_divide(at(sign, "notional"), at(sign))),
+            *both_sides("near", at),
+        )
+    )
+    near = shapes.select(*snapshot, "bid_near", "ask_near")
+    days, has_next = [floor_div("ts_event", DAY)], F.col("next").isNotNull()
+    previous = neighbour_pairs(near, INSTRUMENT, "ts_event", days, has_next).selectExpr(
+        *INSTRUMENT, "struct(ts_event, bid_near, ask_near) AS previous", "next AS ts_event"
+    )
+    return shapes.join(previous, snapshot, "left").selectExpr(
+        *shapes.drop("bid_near", "ask_near").columns,
+        "ts_event - previous.ts_event AS elapsed_us",
+        "bid_near - previous.bid_near AS bid_change",
+        "ask_near - previous.ask_near AS ask_change",
+    )
+
+
 def audit_depth_files(inventory: DataFrame) -> DataFrame:
     """Each daily depth file's `row_count`, its `usable_rows`, and the `layout` that those have.
 

@@ -71,6 +71,7 @@ def _raw_trade() -> dict[str, Column]:
         "side": taker_side(is_buyer_maker),
         "trade_id": as_integer("trade_id"),
         "is_buyer_maker": is_buyer_maker,
+        "agg_trade_id": F.lit(None).cast("bigint"),
         "rtype": F.when(price.isNotNull(), "trade"),
     }
 
@@ -89,41 +90,34 @@ def _funding() -> dict[str, Column]:
 class _Mapping:
     fields: Sequence[str]
     columns: Callable[[], dict[str, Column]]
-    schema: schemas.Schema
 
 
 # Funding backfills name their fields as the API does, not as the archive does.
 _MAPPINGS = {
-    "klines": _Mapping(ZIP_FIELDS["klines"], _candle, schemas.KLINES),
-    "aggTrades": _Mapping(ZIP_FIELDS["aggTrades"], _agg_trade, schemas.TRADES),
-    "trades": _Mapping(ZIP_FIELDS["trades"], _raw_trade, schemas.TRADES),
+    "klines": _Mapping(ZIP_FIELDS["klines"], _candle),
+    "aggTrades": _Mapping(ZIP_FIELDS["aggTrades"], _agg_trade),
+    "trades": _Mapping(ZIP_FIELDS["trades"], _raw_trade),
     "fundingRate": _Mapping(
-        [*ZIP_FIELDS["fundingRate"], "funding_time", "funding_rate", "mark_price"],
-        _funding,
-        schemas.FUNDING,
+        [*ZIP_FIELDS["fundingRate"], "funding_time", "funding_rate", "mark_price"], _funding
     ),
 }
 
 
 def from_files(
-    files: DataFrame,
-    data_type: str,
-    as_of: datetime,
-    raw_trade_sides: bool = False,
-    carry: schemas.Schema | None = None,
+    files: DataFrame, data_type: str, as_of: datetime, read: Callable[..., DataFrame] = read_rows
 ) -> DataFrame:
-    """The typed rows of the loadable `files` of one data type. Broken files give none.
+    """The rows that `read` gives for the loadable `files` of one data type, with typed columns.
 
-    Raw trades are stored without side and maker flag unless `raw_trade_sides` is set.
+    Raw trades have no side and no maker flag, unless their file has `keeps_sides` set.
     """
     require_one_of("a data type with a table", data_type, _MAPPINGS)
-    mapping = _MAPPINGS[data_type]
     of_type = files.where(F.col("data_type") == data_type)
-    text = read_rows(of_type, mapping.fields, ZIP_FIELDS[data_type])
+    text = read(of_type, _MAPPINGS[data_type].fields, ZIP_FIELDS[data_type])
     rows = from_fields(text, data_type, as_of)
-    if data_type == "trades" and not raw_trade_sides:
-        rows = rows.drop("side", "is_buyer_maker")
-    return conform(rows, {**mapping.schema, **(carry or {})})
+    if data_type != "trades":
+        return rows
+    kept = F.col("keeps_sides") if "keeps_sides" in files.columns else F.lit(False)
+    return rows.withColumns({n: F.when(kept, F.col(n)) for n in ("side", "is_buyer_maker")})
 
 
 def from_fields(text: DataFrame, data_type: str, as_of: datetime) -> DataFrame:

@@ -16,15 +16,15 @@ from marketlake.operators.inventory import in_series
 from marketlake.operators.listings import listed_symbols
 from marketlake.operators.ordering import number_rows, top_per_key
 from marketlake.operators.symbols import split_names
-from marketlake.plans import checks, discovery, filling, mirroring, updating
+from marketlake.plans import discovery, filling, health, mirroring, updating
 from marketlake.plans.reporting import side_by_side, totals_per
 from marketlake.schemas import FILE_SERIES, INSTRUMENT, LAKE_SERIES, typed
 from marketlake.session import checkpoint, counted, together
 from marketlake.sources.api import ENDPOINTS, Api
 from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
 from marketlake.storage.locations import Location
+from marketlake.storage.logs import Log
 from marketlake.storage.mirror import Mirror
-from marketlake.storage.tables import Log
 
 HOURLY_CANDLES = Selection(data_type="klines", interval="1h")
 MAX_SYMBOLS = 10
@@ -117,8 +117,9 @@ def backfill(
     """Bring one data type of the selected symbols up to date; give one row per market and symbol.
 
     Each stage handles all symbols at once. A symbol with a failed listing or copy goes no further,
-    and has `status` 'failed' instead of 'done'. Only the days of new and changed files are loaded.
-    A backfill that an earlier run loaded is retired once a sound ZIP covers its day.
+    and has `status` 'failed' instead of 'done'. Only new and changed files are loaded, and only
+    the days that need it are read for the check. A backfill that an earlier run loaded is
+    retired once a sound ZIP covers its day.
 
     Finished stages are noted in the lake. After a stop, the next call for the same selection
     finishes that run instead of starting one, whatever its own `as_of`.
@@ -151,15 +152,16 @@ def backfill(
         run.stage("fill", lambda: fill(expected=ready.among).ranges, **counts)
 
     def retire() -> DataFrame:
-        loaded = lake.table("loaded_files")
-        if not loaded.is_written():
-            return loaded.read()
-        return mirroring.retire_backfills(mirror, ready, loaded.read().select("path"))
+        loaded = lake.loaded_files().select("path")
+        if not lake.ledger.batches():
+            return loaded
+        return mirroring.retire_backfills(mirror, ready, loaded)
 
     run.stage("retire", retire)
     load = partial(updating.load_changes, mirror, lake, as_of, ready)
     run.stage("load", load, rows_sunk=F.sum("row_count"))
-    check = partial(checks.check_table, lake, TABLE_OF_DATA_TYPE[selection.data_type], ready)
+    table = TABLE_OF_DATA_TYPE[selection.data_type]
+    check = partial(health.check_incrementally, lake, table, ready)
     run.stage(_LAST_STAGE, check, unclean=F.count_if(~F.col("is_clean")))
     return run.report()
 

@@ -23,12 +23,15 @@ from marketlake.operators.gaps import candle_gaps
 from marketlake.operators.joins import attach
 from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.plans.reporting import count_each, log_totals, reported, totals_per
-from marketlake.schemas import CANDLE_SERIES, KLINES, RAW_KLINES, WIRE_CANDLE, Schema
+from marketlake.schemas import CANDLE_SERIES, INSTRUMENT, KLINES, RAW_KLINES, WIRE_CANDLE, Schema
 from marketlake.session import Bounded, checkpoint, checkpoint_and_count, together
 from marketlake.sources import responses
 from marketlake.sources.api import Api, fetch_ranges, latest_entries
 from marketlake.storage.lake import Lake
-from marketlake.storage.tables import batch_name
+from marketlake.storage.layouts import PARTITION
+from marketlake.storage.logs import batch_name
+from marketlake.storage.notes import PartitionNotes
+from marketlake.storage.tables import Slice, Table
 
 CANDLE_DAY = [*CANDLE_SERIES, "ts_date"]
 
@@ -45,14 +48,14 @@ def merge_batch(raw: DataFrame, lake: Lake) -> DataFrame:
     """Upsert a batch, leaving one row per candle; give the whole table afterwards.
 
     The most trusted source wins, then the latest load, then the batch. A row's `action` says
-    whether it was 'kept', 'updated' or 'inserted'. The first merge into a table cleans all of it:
-    rows get their true day, and those without a time are quarantined. Later ones rewrite only the
-    partitions that their batch touches.
+    whether it was 'kept', 'updated' or 'inserted'. Stored rows get their true day, and those
+    without a time are quarantined. Only the partitions that the batch touches are rewritten, and
+    those that are dirty: written by any other job since a merge last cleaned them.
     """
     table = lake.table("klines")
     batch = silver.from_raw_candles(_without_timeless(raw, lake), carry={"row_id": "bigint"})
-    cleaned = table.location / "_MERGED"
-    part = table.slice(batch if cleaned.exists() else None)
+    cleaned = PartitionNotes(table, "merge")
+    part = _dirty_or_touched(table, cleaned, batch) if cleaned.exist() else table.slice()
     timed, is_stored = F.col("ts_event").isNotNull(), F.col("row_id").isNull()
     _quarantine(part.rows.where(~timed), lake, "klines", KLINES)
 
@@ -67,13 +70,25 @@ def merge_batch(raw: DataFrame, lake: Lake) -> DataFrame:
         .unionByName(batch, allowMissingColumns=True)
         .withColumns({"rank": F.row_number().over(ranking), "action": action})
         .where("rank = 1")
-        .select(*KLINES, "action")
+        .select(*part.rows.columns, "action")
     )
     # The actions are known only here, as the rows that they replace will be gone.
     merged = reported("merge", winners, count_each("action", ["kept", "updated", "inserted"]))
     table.overwrite(part, merged)
-    cleaned.touch()
-    return merged.unionByName(table.read_outside(part).withColumn("action", F.lit("kept")))
+    versions = table.versions()
+    if part.asked is not None:
+        versions = versions.join(part.asked.rows, PARTITION, "left_semi")
+    cleaned.mark_clean(versions)
+    others = table.read_outside(part).withColumn("action", F.lit("kept"))
+    return merged.select(others.columns).union(others)
+
+
+def _dirty_or_touched(table: Table, cleaned: PartitionNotes, batch: DataFrame) -> Slice:
+    """The partitions of the batch, the dirty ones, and those to which misdated rows must move."""
+    day = [*INSTRUMENT, "ts_date"]
+    dirty = table.slice(cleaned.dirty()).rows
+    both_days = dirty.withColumn("ts_date", F.explode(F.array("ts_date", day_of("ts_event"))))
+    return table.slice(both_days.select(day).union(batch.select(day)))
 
 
 def _without_timeless(raw: DataFrame, lake: Lake) -> DataFrame:
@@ -169,13 +184,13 @@ def load_from_cursors(api_responses: DataFrame, lake: Lake, as_of: datetime) ->
     advanced = batch.rows.groupBy(CANDLE_SERIES).agg(F.max("ts_event").alias("cursor"))
     loaded = reported(
         "incremental load",
-        attach(batch.rows, Bounded(advanced, batch.count), CANDLE_SERIES)
+        attach(batch.rows.select(*KLINES), Bounded(advanced, batch.count), CANDLE_SERIES)
         .withColumnRenamed("cursor", "new_cursor")
         .join(replaced.withColumn("action", F.lit("updated")), CANDLE, "left")
         .fillna({"action": "inserted"}),
         count_each("action", ["updated", "inserted"]),
     )
-    table.exchange(batch, CANDLE, batch.rows)
+    table.upsert(batch, CANDLE)
     cursors.replace(advanced, CANDLE_SERIES)
     return loaded
 
@@ -199,10 +214,11 @@ def heal_gaps(
     """Add the API's candles for the opens missing inside each series; account for each series.
 
     Stored rows never change. A healed open is no longer missing, so a rerun adds nothing twice.
+    A gap for which a call failed goes to the dead letters.
     """
     table = lake.table("klines")
     table.recover()
-    stored = selection.apply(table.read()).where(
+    stored = table.read(selection).where(
         F.col("bar_interval").isin(*FIXED_INTERVALS) & F.col("ts_event").isNotNull()
     )
     bounds = {
@@ -212,11 +228,20 @@ def heal_gaps(
     gaps = checkpoint_and_count(candle_gaps(stored).withColumns(bounds))
     gap = [*CANDLE_SERIES, "gap_start", "gap_size"]
     offset = F.col("time_ms") * MILLISECOND - F.col("gap_start")
-    on_grid = fetch_ranges(api, "klines", gaps).where(offset % interval_micros() == 0)
+    failed, on_grid = F.col("error").isNotNull(), offset % interval_micros() == 0
+    fetched = checkpoint(latest_entries(fetch_ranges(api, "klines", gaps).where(failed | on_grid)))
     fields = {name: F.get("entry", place) for place, name in enumerate(WIRE_CANDLE)}
-    entries = latest_entries(on_grid).select(*gap, *responses.wire_candle(fields))
-    healed = checkpoint(silver.from_wire_candles(entries, "api_filled", F.lit(micros(as_of))))
-    table.append(healed)
+    entries = fetched.where(~failed).select(*gap, *responses.wire_candle(fields))
+    healed = silver.from_wire_candles(entries, "api_filled", F.lit(micros(as_of)))
+    described = ("trade_type", "bar_interval", "start_ms", "end_ms", "error")
+    letters = fetched.where(failed).withColumns(
+        {"data_type": F.lit("klines"), "error": F.format_string("%s %s, %d to %d: %s", *described)}
+    )
+    together(
+        lake.spark,
+        lambda: table.append(healed),
+        lambda: lake.log_failures(letters, "gap_heal", as_of),
+    )
 
     per_gap = totals_per(
         healed.select(*gap, "ts_event", "volume")

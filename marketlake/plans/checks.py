@@ -60,7 +60,7 @@ def check_table(
 ) -> DataFrame:
     """The anomalies of each selected series of a table. An absent table has none."""
     require_one_of("table", table, SERIES_OF_TABLE)
-    rows = selection.apply(lake.current(table))
+    rows = lake.current(table, selection)
     return anomalies.anomaly_report(rows, SERIES_OF_TABLE[table], outlier_limit)
 
 
@@ -74,7 +74,7 @@ def check_freshness(
 
 def check_candle_gaps(lake: Lake, as_of: datetime, selection: Selection = EVERYTHING) -> DataFrame:
     """The runs of missing candles. Series that cannot be judged go to the dead letters."""
-    klines = selection.apply(lake.current("klines"))
+    klines = lake.current("klines", selection)
     problem = F.format_string("%s: unknown interval '%s'", "trade_type", "bar_interval")
     unknown = gaps.unknown_interval_series(klines).withColumns(
         {"data_type": F.lit("klines"), "error": problem}

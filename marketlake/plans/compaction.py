@@ -1,5 +1,7 @@
 """Dropping the versions of rows that more trusted ones have superseded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +41,19 @@ def compact_trades(lake: Lake) -> DataFrame:
 
 
 def prune_live_tables(lake: Lake) -> None:
-    """Drop the streamed rows that the archive or the API has since delivered.
+    """Drop from the change logs superseded versions, and what the archive or the API now has.
 
-    Readers see no difference, but `Lake.current` then has only the newest rows to match. Run it
-    while the streams are stopped.
+    Readers see no difference, but have fewer rows and files to merge. As this replaces files, run
+    it while streams and queries rest.
     """
-    for name, identity in live_rows.IDENTITIES.items():
-        live, key = lake.table(f"live_{name}"), [identity, *LAKE_SERIES]
-        live.recover()
-        if live.is_written():
-            _, served = live_rows.overlay(lake.table(name).read(), live.read(), identity)
-            covered = live.freeze(live.read().join(served, key, "left_anti"))
-            live.exchange(covered, key, covered.rows.limit(0))
+    for name in lake.written_tables():
+        log, stored = lake.table(name), name.removeprefix("live_")
+        if log.layout.key and stored in live_rows.IDENTITIES:
+            log.compact(partial(_still_served, lake, stored))
+        elif log.layout.key:
+            log.compact()
+
+
+def _still_served(lake: Lake, table: str, streamed: DataFrame) -> DataFrame:
+    served = lake.current(table, flagged=True).where("is_streamed")
+    return streamed.join(served, [live_rows.IDENTITIES[table], *LAKE_SERIES], "left_semi")

@@ -137,14 +137,14 @@ def look_up_symbols(
     Markets that have no symbols, or only ones older than `lifetime`, are first rebuilt from the
     listing pages that `list_markets` gives for them. One that lists no usable name keeps its rows.
     """
-    table, refreshed = lake.table("symbols"), frozenset()
+    table, refreshed = lake.table("symbols"), []
     table.recover()
     ages = metadata.freshness(table.read(), as_of, lifetime).where("is_stale")
     if stale := [row.trade_type for row in ages.collect() if row.trade_type in requests]:
         names = listings.listed_symbols(list_markets(stale), stale)
         batch = table.freeze(metadata.symbols_from_names(names, as_of))
-        if refreshed := batch.partitions:
-            table.exchange(batch, ["trade_type"], batch.rows)
+        if refreshed := [row[0] for row in batch.rows.select("trade_type").distinct().collect()]:
+            table.upsert(batch, ["trade_type"])
             venues = metadata.venues(table.read(), as_of)
             save_dimension(lake, "venues", venues.where(F.col("trade_type").isin(*refreshed)))
     answers = from_catalog(table.read(), requests)

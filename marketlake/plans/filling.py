@@ -15,12 +15,13 @@ from marketlake.functions import paths
 from marketlake.functions.columns import or_blank
 from marketlake.functions.epochs import DAY_MS, day_of, floor_div, instant, millis, ms_to_micros
 from marketlake.functions.paths import SIDECAR
-from marketlake.functions.text import as_integer, as_number
+from marketlake.functions.text import as_number
 from marketlake.markets import EVERYTHING, FUTURES_MARKETS, Selection, require_one_of
 from marketlake.operators import lineage, silver
 from marketlake.operators.gaps import LOOKBACK_DAYS, day_gaps, mirror_gaps
 from marketlake.operators.joins import attach, with_keys, without_keys
-from marketlake.plans.ingest import SERIES_DAY, tables_of
+from marketlake.operators.ordering import first_per_key, greatest_first
+from marketlake.plans.loader import SERIES_DAY, tables_of
 from marketlake.plans.reporting import count_each, reported, totals_per
 from marketlake.schemas import LAKE_SERIES, conform, typed
 from marketlake.session import checkpoint, checkpoint_and_count, together
@@ -79,12 +80,10 @@ def fill_gaps(
         redone = unfinished.days.selectExpr("*", "ts_date AS file_date", "true AS is_backfill")
         files = _undated(files, redone, ["file_date", "is_backfill"])
     gaps = mirror_gaps(files, as_of, lookback_days, expected)
-    filled = _fetch(api, selection.data_type, _in_served_markets(gaps))
-    lines = _lines(filled.rows)
-    if unfinished.days:
-        lines = lines.unionByName(_earlier_lines(mirror, selection.data_type, lines))
-    store = partial(_store, filled, lines, mirror, lake, selection.data_type, as_of)
-    unfinished.around(store, filled.ranges)
+    filled = fetch(api, selection.data_type, _in_served_markets(gaps))
+    write = merge_backfills if unfinished.days else _new_backfills
+    written = write(filled.rows, mirror, selection.data_type)
+    unfinished.around(partial(_store, filled, written, mirror, lake, as_of), filled.ranges)
     return filled
 
 
@@ -104,7 +103,7 @@ def fill_lake_gaps(
     tables = {name: lake.table(name) for name in tables_of(selection)}
     for table in tables.values():
         table.recover()
-    stored = {name: selection.apply(table.read()) for name, table in tables.items()}
+    stored = {name: table.read(selection) for name, table in tables.items()}
     days = reduce(DataFrame.union, (rows.select(SERIES_DAY) for rows in stored.values()))
     unfinished = _Unfinished(lake.table("unfinished_lake_days"))
     if unfinished.days:
@@ -113,10 +112,10 @@ def fill_lake_gaps(
     kind = F.col("data_type")
     served = kind.isin(*ENDPOINTS) & ~((kind == "fundingRate") & (F.col("trade_type") == "spot"))
 
-    def fetch(data_type: str) -> Filled:
+    def fetch_new(data_type: str) -> Filled:
         rows = stored[TABLE_OF_DATA_TYPE[data_type]]
         only_new = partial(_not_stored, stored=rows, data_type=data_type, redone=unfinished.days)
-        return _fetch(api, data_type, gaps.where(served & (kind == data_type)), only_new)
+        return fetch(api, data_type, gaps.where(served & (kind == data_type)), only_new)
 
     def append(data_type: str, filled: Filled) -> None:
         fields = [f"fields.{name}" for name in ENDPOINTS[data_type].fields if name != "symbol"]
@@ -124,13 +123,13 @@ def fill_lake_gaps(
         tables[TABLE_OF_DATA_TYPE[data_type]].append(silver.from_fields(text, data_type, as_of))
 
     types = [name for name in ENDPOINTS if TABLE_OF_DATA_TYPE[name] in tables]
-    fills = together(lake.spark, *(partial(fetch, name) for name in types))
+    fills = together(lake.spark, *(partial(fetch_new, name) for name in types))
     refused = gaps.where(~served).selectExpr("*", "0 AS rows_filled", "'unsupported' AS status")
     parts = (conform(part, _OUTCOME) for part in [refused, *(one.ranges for one in fills)])
     ranges = reduce(DataFrame.union, parts)
     appends = [partial(append, *pair) for pair in zip(types, fills)]
     unfinished.around(partial(together, lake.spark, *appends), ranges)
-    _log(ranges, lake, as_of)
+    log_ranges(ranges, lake, as_of)
     return ranges
 
 
@@ -196,10 +195,8 @@ def fill_range(
     _require_fillable(selection)
     bounds = {"start_ms": F.lit(millis(start)), "end_ms": F.lit(millis(end))}
     ranges = selection.series(mirror.spark).withColumns(bounds)
-    filled = _fetch(api, selection.data_type, _in_served_markets(ranges))
-    lines = _lines(filled.rows)
-    earlier = _earlier_lines(mirror, selection.data_type, lines)
-    _store(filled, lines.unionByName(earlier), mirror, lake, selection.data_type, as_of)
+    filled = fetch(api, selection.data_type, _in_served_markets(ranges))
+    _store(filled, merge_backfills(filled.rows, mirror, selection.data_type), mirror, lake, as_of)
     return filled
 
 
@@ -214,14 +211,16 @@ def _in_served_markets(ranges: DataFrame) -> DataFrame:
     return ranges.where(~is_funding | F.col("trade_type").isin(*FUTURES_MARKETS))
 
 
-def _fetch(
+def fetch(
     api: Api,
     data_type: str,
     ranges: DataFrame,
     narrow: Callable[[DataFrame], DataFrame] = lambda fetched: fetched,
+    per_range: bool = False,
 ) -> Filled:
+    """Fetch ranges of one data type. An entry counts once for its series, or else `per_range`."""
     wanted = checkpoint_and_count(ranges.select(RANGE))
-    fetched = narrow(checkpoint(latest_entries(fetch_ranges(api, data_type, wanted))))
+    fetched = narrow(checkpoint(latest_entries(fetch_ranges(api, data_type, wanted), per_range)))
     endpoint = ENDPOINTS[data_type]
     fields = F.struct(*(or_blank(endpoint.text(name)).alias(name) for name in endpoint.fields))
 
@@ -241,7 +240,7 @@ def _fetch(
     return Filled(
         ranges=reported(f"fill {data_type}", outcomes.withColumn("status", status), statuses),
         rows=fetched.where(F.col("error").isNull()).select(
-            *LAKE_SERIES,
+            *RANGE,
             "entry_id",
             "time_ms",
             day_of(ms_to_micros("time_ms")).alias("file_date"),
@@ -255,36 +254,41 @@ def _csv_line(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda cell: F.translate(cell, ",\r\n", ";;;")), ",")
 
 
-def _lines(rows: DataFrame) -> DataFrame:
+def _lines(rows: DataFrame, data_type: str) -> DataFrame:
+    endpoint = ENDPOINTS[data_type]
     return rows.withColumn("frequency", F.lit("daily")).select(
         paths.backfill_path("file_date").alias("path"),
-        "entry_id",
+        endpoint.identity_of(f"fields.{endpoint.identity}").alias("event"),
         _csv_line(F.array("fields.*")).alias("line"),
     )
 
 
-def _earlier_lines(mirror: Mirror, data_type: str, lines: DataFrame) -> DataFrame:
-    """The rows of the files about to be rewritten that the new lines do not replace."""
+def _new_backfills(rows: DataFrame, mirror: Mirror, data_type: str) -> DataFrame:
+    return write_backfills(_lines(rows, data_type), mirror.root, list(ENDPOINTS[data_type].fields))
+
+
+def merge_backfills(rows: DataFrame, mirror: Mirror, data_type: str) -> DataFrame:
+    """`write_backfills` for fetched rows, keeping the other rows of the files that exist."""
     endpoint = ENDPOINTS[data_type]
-    rewritten = with_keys(mirror.files().where("is_backfill"), lines, ["path"])
+    lines = first_per_key(_lines(rows, data_type), ["event", "path"], greatest_first("line"))
+    rewritten = with_keys(mirror.files().where("is_backfill"), _lines(rows, data_type), ["path"])
+    # Reading keeps the text elsewhere, so it is safe before its files are replaced.
     stored = read_rows(rewritten.select("path", "root", "size"), list(endpoint.fields)).select(
         "path",
-        as_integer(endpoint.identity).alias("entry_id"),
+        endpoint.identity_of(endpoint.identity).alias("event"),
         _csv_line(F.array(*map(or_blank, endpoint.fields))).alias("line"),
     )
-    # They must be safe elsewhere before their files are replaced.
-    return checkpoint(stored.join(lines, ["path", "entry_id"], "left_anti"))
+    kept = stored.join(lines, ["event", "path"], "left_anti")
+    return write_backfills(lines.unionByName(kept), mirror.root, list(endpoint.fields))
 
 
-def _store(
-    filled: Filled, lines: DataFrame, mirror: Mirror, lake: Lake, data_type: str, as_of: datetime
-) -> None:
-    written = write_backfills(lines, mirror.root, list(ENDPOINTS[data_type].fields))
+def _store(filled: Filled, written: DataFrame, mirror: Mirror, lake: Lake, as_of: datetime) -> None:
     mirror.record(written.withColumn("modified", instant(as_of)))
-    _log(filled.ranges, lake, as_of)
+    log_ranges(filled.ranges, lake, as_of)
 
 
-def _log(ranges: DataFrame, lake: Lake, as_of: datetime) -> None:
+def log_ranges(ranges: DataFrame, lake: Lake, as_of: datetime) -> None:
+    """Log a 'filled' event for each range that got rows, and a dead letter for each that failed."""
     count = F.col("rows_filled")
     message = F.format_string("filled %d %s rows", count, "data_type")
     details = ["data_type", "bar_interval", "start_ms", "end_ms", count.alias("row_count")]
@@ -320,4 +324,4 @@ def write_backfills(lines: DataFrame, root: str, header: Sequence[str]) -> DataF
         yield path, size
         yield path + SIDECAR, len(statement)
 
-    return write_files(lines, root, ["entry_id"], write)
+    return write_files(lines, root, ["event"], write)

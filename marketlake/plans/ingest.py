@@ -1,29 +1,23 @@
 """Loading the mirror's files, and other venues' and vendors' data, into the lake."""
 
 from datetime import datetime
-from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions import paths
-from marketlake.functions.columns import or_zero
 from marketlake.functions.epochs import day_of, days_before, ms_to_micros
 from marketlake.markets import EVERYTHING, STORED_TYPES, Selection, require_one_of
-from marketlake.operators import lineage, silver
+from marketlake.operators import silver
 from marketlake.operators.inventory import begins_before, loadable_files
-from marketlake.operators.joins import without_keys
-from marketlake.plans.reporting import log_totals, totals_per
+from marketlake.plans import loader
+from marketlake.plans.reporting import log_totals
 from marketlake.schemas import FILES, LAKE_SERIES, VENDOR_TICKS, VENUE_INSTRUMENT
 from marketlake.session import checkpoint, counted, together
 from marketlake.sources import responses
 from marketlake.sources.data_files import inspect_files
-from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
+from marketlake.storage.lake import Lake
+from marketlake.storage.logs import batch_name, content_name
 from marketlake.storage.mirror import Mirror
-from marketlake.storage.tables import Table, batch_name, content_name
-
-SERIES_DAY = [*LAKE_SERIES, "ts_date"]
 
 
 def screen_files(
@@ -39,31 +33,16 @@ def screen_files(
     """
     require_one_of("a data type with a table", selection.data_type, (None, *STORED_TYPES))
     chosen = loadable_files(mirror.files(selection), days_before(as_of, lookback_days))
-    return screen(chosen, lake, as_of).files
-
-
-class Screened(NamedTuple):
-    """Test-read `files`, and the name under which a load of just these logs its batches."""
-
-    files: DataFrame
-    batch: str
-
-
-def screen(loadable: DataFrame, lake: Lake, as_of: datetime) -> Screened:
-    """Test-read loadable files, and send the broken ones to the dead letters."""
     inspected, seen = counted(
-        inspect_files(loadable.select(*FILES, "root", "source", *LAKE_SERIES)),
+        inspect_files(chosen.select(*FILES, "root", "source", *LAKE_SERIES)),
         F.count("error").alias("broken"),
-        or_zero(F.sum("row_count")).alias("data_rows"),
         content_name("load", list(FILES)),
     )
     files = checkpoint(inspected)
     log_totals("screen files", seen.get)
     if seen.get["broken"]:
-        described = F.concat(paths.file_name("path"), F.lit(": "), "error")
-        broken = files.where(F.col("error").isNotNull()).withColumn("error", described)
-        lake.log_failures(broken, "sink_silver", as_of, seen.get["batch"])
-    return Screened(files, seen.get["batch"])
+        loader.log_broken(files.where(F.col("error").isNotNull()), lake, as_of, seen.get["batch"])
+    return files
 
 
 def ingest(
@@ -76,66 +55,19 @@ def ingest(
 ) -> DataFrame:
     """Load the selected files into the candle, trade and funding tables; account for each series.
 
-    Each series and day that the files hold rows for is replaced, so loading twice equals loading
-    once. A broken file gives no rows and stops nothing else. With a lookback, days before it only
-    gain rows, because their own files are not read.
+    Each series and day that the files hold rows for then has the mirror's rows and no others, so
+    loading twice equals loading once. A broken file gives no rows and stops nothing else. Days
+    before a lookback keep their other rows, because their own files are not read. Files and options
+    are noted in the lake, so a later update reads only what has changed, and reads it alike.
     """
-    tables = tables_of(selection)
-    chosen = loadable_files(mirror.files(selection), days_before(as_of, lookback_days))
-    files, batch = screen(chosen, lake, as_of)
-
-    def load(name: str, types: list[str]) -> None:
-        parts = (silver.from_files(files, kind, as_of, raw_trade_sides) for kind in types)
-        loaded = reduce(DataFrame.unionByName, parts)
-        if lookback_days is None:
-            lake.table(name).replace(loaded, SERIES_DAY)
-        else:
-            _replace_recent(lake.table(name), loaded, days_before(as_of, lookback_days))
-
-    together(lake.spark, *(partial(load, *table) for table in tables.items()))
-    report = account(files)
-    lake.log_own_events(sunk_events(report, as_of), as_of, batch)
-    return report
-
-
-def tables_of(selection: Selection) -> dict[str, list[str]]:
-    """The tables that a selection loads into, each with its data types."""
-    require_one_of("a data type with a table", selection.data_type, (None, *STORED_TYPES))
-    tables = {}
-    for data_type in [selection.data_type] if selection.data_type else STORED_TYPES:
-        tables.setdefault(TABLE_OF_DATA_TYPE[data_type], []).append(data_type)
-    return tables
-
-
-def account(files: DataFrame) -> DataFrame:
-    """Each series' numbers of screened files and of their rows."""
-    rows = F.col("row_count")
-    counts = {
-        "file_count": F.count("*"),
-        "failed_files": F.count("error"),
-        "empty_files": F.count_if(F.col("error").isNull() & (rows == 0)),
-        "row_count": F.sum(rows),
-        "filled_rows": F.sum(F.when(F.col("source") == "api_filled", rows).otherwise(0)),
-    }
-    return totals_per(files, LAKE_SERIES, counts)
-
-
-def sunk_events(report: DataFrame, as_of: datetime) -> DataFrame:
-    """A 'sunk' lineage event for each series of an `account` that got rows."""
-    message = F.format_string("loaded %d %s rows", "row_count", "data_type")
-    details = ["trade_type", "data_type", "bar_interval", "row_count"]
-    return lineage.new_events(report.where("row_count > 0"), "sunk", as_of, message, details)
-
-
-def _replace_recent(table: Table, rows: DataFrame, cutoff: datetime) -> None:
-    """Replace whole series-days from `cutoff` on; on other days, replace only equal rows."""
-    batch = table.freeze(rows)
-    part = table.slice(batch.partitions)
-    is_recent = F.col("ts_date").isNotNull() & ~begins_before("ts_date", cutoff)
-    content = batch.rows.drop("ts_recv", "ingested_at").columns
-    kept = without_keys(part.rows, batch.rows.where(is_recent), SERIES_DAY)
-    kept = without_keys(kept, batch.rows.where(~is_recent), content)
-    table.overwrite(part, kept.unionByName(batch.rows))
+    cutoff, whole_days = days_before(as_of, lookback_days), F.lit(True)
+    if cutoff:
+        whole_days = F.col("ts_date").isNotNull() & ~begins_before("ts_date", cutoff)
+    chosen = loadable_files(mirror.files(selection), cutoff)
+    files = chosen.withColumn("keeps_sides", F.lit(raw_trade_sides))
+    mirrored = mirror.files(selection.at_frequency(None))
+    absent = lake.loaded_files(selection).join(mirrored, "path", "left_anti")
+    return loader.account(loader.load_files(files, lake, as_of, selection, absent, whole_days))
 
 
 def ingest_venue_candles(api_responses: DataFrame, lake: Lake, as_of: datetime) -> None:

@@ -220,15 +220,15 @@ def retire_backfills(
         .withColumn("file_date", F.date_from_unix_date("epoch_day"))
         .join(backfills, day, "left_semi")
     )
-    audited = audit_checksums(_with_sidecars(inventory, covering), carry=["root"])
+    audited = audit_checksums(with_sidecars(inventory, covering), carry=["root"])
     sound = inspect_files(audited.where("passed").select("path", "root")).where("error IS NULL")
     covered = covering.join(sound, "path", "left_semi")
     retired = reported("retire backfills", backfills.join(covered, day, "left_semi"))
-    mirror.record(retired.limit(0), _with_sidecars(inventory, retired))
+    mirror.record(retired.limit(0), with_sidecars(inventory, retired))
     return retired
 
 
-def _with_sidecars(inventory: DataFrame, files: DataFrame) -> DataFrame:
+def with_sidecars(inventory: DataFrame, files: DataFrame) -> DataFrame:
     """The inventory's rows for some files and for their sidecars."""
     wanted = files.select(F.explode(F.array("path", paths.sidecar_of("path"))).alias("path"))
     return inventory.join(wanted, "path", "left_semi")

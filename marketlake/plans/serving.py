@@ -1,18 +1,29 @@
 """Serving the lake to its users: SQL views, slices for backtests, and feature tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from marketlake.functions.epochs import HOUR, micros
-from marketlake.markets import STORED_TYPES, Selection, require_one_of
-from marketlake.operators import anomalies, candles, features, trades
+from marketlake.markets import EVERYTHING, STORED_TYPES, Selection, require_one_of
+from marketlake.operators import (
+    anomalies,
+    candles,
+    features,
+    hourly_features,
+    order_book,
+    tapes,
+    trades,
+)
+from marketlake.plans import loader
 from marketlake.schemas import INSTRUMENT, LAKE_SERIES
-from marketlake.storage.lake import TABLE_OF_DATA_TYPE, Lake
-from marketlake.storage.tables import Layout, Table
+from marketlake.storage import exports
+from marketlake.storage.lake import LAYOUTS, TABLE_OF_DATA_TYPE, Lake
+from marketlake.storage.layouts import Layout
+from marketlake.storage.tables import Table
 
 # The columns that hold each table's value and volume.
 _MEASURES = {
@@ -23,33 +34,37 @@ _MEASURES = {
 
 
 def register_views(lake: Lake, as_of: datetime) -> None:
-    """Offer the lake's tables and standard views to SQL, as temporary views.
+    """Offer the lake's tables and standard views to SQL, as temporary views. No data is read.
 
     The tables are `klines`, `trades` and `funding`, streamed rows included, and any other standard
-    table that has been written. The views are `daily_ohlcv`, `latest_klines` and `stale_symbols`.
+    table that has been written. The views are `daily_ohlcv`, `latest_klines`, `stale_symbols` and
+    `hourly_features`. All show whatever this session loads or streams later. Registering again
+    takes in what other sessions wrote.
     """
-    names = {*TABLE_OF_DATA_TYPE.values(), *lake.written_tables()}
-    views = {name: lake.current(name) for name in names}
-    views["daily_ohlcv"] = candles.daily_ohlcv(views["klines"])
-    views["latest_klines"] = candles.latest_candles(views["klines"])
-    views["stale_symbols"] = anomalies.stale_symbols(views["klines"], as_of)
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    for name in dict.fromkeys([*TABLE_OF_DATA_TYPE.values(), *lake.written_tables()]):
+        lake.define_view(name, partial(lake.follow, name))
+    klines = partial(lake.spark.table, "klines")
+    lake.define_view("daily_ohlcv", lambda: candles.daily_ohlcv(klines()))
+    lake.define_view("latest_klines", lambda: candles.latest_candles(klines()))
+    lake.define_view("stale_symbols", lambda: anomalies.stale_symbols(klines(), as_of))
+    revisions = partial(lake.follow, "hourly_feature_log")
+    lake.define_view("hourly_features", lambda: hourly_features.active_hours(revisions()))
 
 
-def all_series(lake: Lake) -> DataFrame:
+def all_series(lake: Lake, selection: Selection = EVERYTHING) -> DataFrame:
     """The current candles, trades and funding in one table of `value`, `volume`, `is_streamed`."""
     common = [*LAKE_SERIES, "ts_event", "ingested_at", "source", "is_streamed"]
-    tables = (
-        lake.current(name, "is_streamed").selectExpr(*common, f"{value} value", f"{volume} volume")
-        for name, (value, volume) in _MEASURES.items()
-    )
-    return reduce(DataFrame.union, tables)
+
+    def measured(name: str, value: str, volume: str) -> DataFrame:
+        rows = lake.current(name, selection, flagged=True)
+        return rows.selectExpr(*common, f"{value} AS value", f"{volume} AS volume")
+
+    return reduce(DataFrame.union, (measured(name, *own) for name, own in _MEASURES.items()))
 
 
 def register_trade_view(lake: Lake, vendor_ticks: DataFrame, name: str = "all_trades") -> DataFrame:
-    """Offer the lake's trades and a vendor's ticks to SQL as one view, and return it."""
-    trades.all_sources(lake.table("trades").read(), vendor_ticks).createOrReplaceTempView(name)
+    """Offer the lake's stored and streamed trades and a vendor's ticks as one view; return it."""
+    lake.define_view(name, lambda: trades.all_sources(lake.follow("trades"), vendor_ticks))
     return lake.spark.table(name)
 
 
@@ -64,25 +79,41 @@ def run_sql(
 def export_slice(
     lake: Lake, folder: str, selection: Selection, start: datetime, end: datetime
 ) -> DataFrame:
-    """Write the selected rows of [start, end) into a new Parquet folder, and read them back."""
+    """Write the selected stored and streamed rows of [start, end) to a new folder; read it back."""
     require_one_of("a data type with a table", selection.data_type, STORED_TYPES)
-    table = lake.table(TABLE_OF_DATA_TYPE[selection.data_type])
-    if "data_type" not in table.layout.partition_by:
+    name = TABLE_OF_DATA_TYPE[selection.data_type]
+    if "data_type" not in LAYOUTS[name].partition_by:
         selection = replace(selection, data_type=None)
-    rows = selection.apply(table.read_between(micros(start), micros(end)))
+    rows = lake.current(name, selection, (micros(start), micros(end)))
     rows.write.parquet(folder, compression="zstd")
     return lake.spark.read.schema(rows.schema).parquet(folder)
 
 
+def export_event_tapes(
+    lake: Lake,
+    folder: str,
+    market: str | None = None,
+    symbols: Sequence[str] | None = None,
+    between: tuple[datetime, datetime] | None = None,
+) -> DataFrame:
+    """Export the `tapes.event_tape` of some symbols, or of all, and read it back.
+
+    Only their buckets of the lake are read, and with `between` only the rows whose own time lies in
+    that half-open range. Their earlier tapes in `folder` are replaced; other symbols' tapes stay.
+    """
+    selection, window = Selection(market, symbols=symbols), between and tuple(map(micros, between))
+    events = tapes.event_tape(*(lake.current(name, selection, window) for name in _MEASURES))
+    return exports.export_tapes(events, folder, selection)
+
+
 def refresh_vwap_features(lake: Lake, between: tuple[datetime, datetime] | None = None) -> Table:
     """Recompute the hourly VWAP features, for all time or for the hours `between` two times."""
-    klines = lake.table("klines")
     if between is None:
-        rows = features.vwap_volatility(klines.read())
+        rows = features.vwap_volatility(lake.current("klines"))
         return _rebuild(lake, "vwap_features", rows, "hour_start")
     start, end = map(micros, between)
     start, end = start - start % HOUR, end + -end % HOUR
-    rows = features.vwap_volatility(klines.read_between(start, end))
+    rows = features.vwap_volatility(lake.current("klines", between=(start, end)))
     table = _feature_table(lake, "vwap_features", rows, "hour_start")
     table.replace_between(rows, start, end)
     return table
@@ -90,15 +121,22 @@ def refresh_vwap_features(lake: Lake, between: tuple[datetime, datetime] | None
 
 def refresh_price_features(lake: Lake) -> Table:
     """Rebuild the table of lagged and rolling price features."""
-    return _rebuild(lake, "price_features", features.lagged_prices(lake.table("klines").read()))
+    return _rebuild(lake, "price_features", features.lagged_prices(lake.current("klines")))
 
 
 def refresh_funding_features(lake: Lake) -> Table:
     """Rebuild the table of funding features."""
-    rows = features.funding_features(lake.table("funding").read(), lake.table("klines").read())
+    rows = features.funding_features(lake.current("funding"), lake.current("klines"))
     return _rebuild(lake, "funding_features", rows)
 
 
+def refresh_depth_features(inventory: DataFrame, lake: Lake, as_of: datetime) -> Table:
+    """Rebuild the table of order-book features from depth files; broken ones get dead letters."""
+    report = partial(loader.log_broken, lake=lake, as_of=as_of, job="depth_features")
+    bands = order_book.depth_bands(inventory, on_broken=report)
+    return _rebuild(lake, "depth_features", order_book.snapshot_features(bands))
+
+
 def _feature_table(lake: Lake, name: str, rows: DataFrame, time: str) -> Table:
     return lake.table(name, Layout(dict(rows.dtypes), ["ts_month"], [*INSTRUMENT, time], time))
 

@@ -1,29 +1,23 @@
 """Keeping a loaded lake current at the cost of what changed.
 
-The table `loaded_files` notes the version of each file that the lake holds, and the days on which
-it has rows. A file that is new, changed or gone touches those series-days. Just they are loaded
-again, from that file and from any unchanged ones that have rows on them too.
+The lake's ledger notes the version of each file that it holds. Only new and changed files are read,
+and only the partitions in which they or vanished files had rows are rewritten.
 """
 
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.markets import EVERYTHING, Selection
-from marketlake.operators import lineage, silver
 from marketlake.operators.inventory import loadable_files
-from marketlake.plans import ingest, mirroring
-from marketlake.plans.ingest import SERIES_DAY
+from marketlake.plans import loader, mirroring
 from marketlake.plans.reporting import count_each, side_by_side, totals_per
-from marketlake.schemas import FILES, LAKE_SERIES, LOADED_FILES, conform
+from marketlake.schemas import FILES, LAKE_SERIES
 from marketlake.session import checkpoint, together
 from marketlake.storage.lake import Lake
 from marketlake.storage.mirror import Mirror
 
-_ORIGIN = {"path": "string"}
-
 
 def update(
     bucket: DataFrame,
@@ -53,68 +47,26 @@ def update(
 
 
 def load_changes(
-    mirror: Mirror, lake: Lake, as_of: datetime, selection: Selection = EVERYTHING
+    mirror: Mirror,
+    lake: Lake,
+    as_of: datetime,
+    selection: Selection = EVERYTHING,
+    raw_trade_sides: bool | None = None,
 ) -> DataFrame:
-    """Make the lake hold exactly the rows of the selected files; account for those that were new.
+    """Make the lake hold exactly the rows of the selected files; account for those that were read.
 
-    A rerun reads no file. The versions are noted last, so after a stop the same days are replaced
-    again. A series is taken whole, whatever frequency the selection names.
+    Rows from other jobs stay, unless a file now has the same event. Files are read with the options
+    of earlier loads, unless others are given. A rerun reads no file. A series is taken whole,
+    whatever frequency the selection names.
     """
-    tables, ledger = ingest.tables_of(selection), lake.table("loaded_files")
     selection = selection.at_frequency(None)
-    ledger.recover()
-    present, known = loadable_files(mirror.files(selection)), selection.apply(ledger.read())
-    changed, batch = ingest.screen(_other_versions(present, known), lake, as_of)
-    gone = checkpoint(_other_versions(known, present)) if ledger.is_written() else known
-    unchanged = known.join(gone.select("path"), "path", "left_anti")
-
-    def rows_of(files: DataFrame, name: str) -> DataFrame:
-        parts = (silver.from_files(files, kind, as_of, carry=_ORIGIN) for kind in tables[name])
-        return reduce(DataFrame.unionByName, parts)
-
-    def read(name: str) -> DataFrame:
-        return checkpoint(rows_of(changed, name))
-
-    def load(name: str, rows: DataFrame) -> None:
-        table = lake.table(name)
-        has_rows = F.col("data_type").isin(tables[name]) & (F.col("row_count") > 0)
-        touched = table.freeze(entries.unionByName(gone).where(has_rows))
-        if ledger.is_written():
-            sharing = touched.matching(unchanged.where(has_rows), SERIES_DAY)
-            others = checkpoint(present.join(sharing, "path", "left_semi"))
-            rows = rows.unionByName(touched.matching(rows_of(others, name), SERIES_DAY))
-        table.exchange(touched, SERIES_DAY, rows)
-
-    fresh = together(lake.spark, *(partial(read, name) for name in tables))
-    entries = checkpoint(_days_of_files(changed, fresh))
-    together(lake.spark, *(partial(load, *pair) for pair in zip(tables, fresh)))
-    report = ingest.account(changed)
-    events = ingest.sunk_events(report, as_of).union(_loaded_events(entries, as_of))
-    lake.log_own_events(events, as_of, batch)
-    if ledger.is_written():
-        ledger.exchange(ledger.freeze(entries.unionByName(gone)), ["path"], entries)
-    else:
-        ledger.append(entries)
-    return report
-
-
-def _days_of_files(files: DataFrame, tables: list[DataFrame]) -> DataFrame:
-    """The `LOADED_FILES` rows of `files`, whose own rows are in `tables`. Every file gets one."""
-    keys = [*SERIES_DAY, "path"]
-    rows = reduce(DataFrame.union, (table.select(keys) for table in tables))
-    days = totals_per(rows, keys, {"row_count": F.count("*")})
-    versions = files.select(*FILES, *LAKE_SERIES)
-    return conform(versions.join(days, ["path", *LAKE_SERIES], "left"), LOADED_FILES)
-
-
-def _other_versions(files: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows of `files` whose path is not among `others` with the same size and time."""
+    present, known = loadable_files(mirror.files(selection)), lake.loaded_files(selection)
     version = F.struct(*FILES).alias("version")
-    versioned = files.select("*", version)
-    return versioned.join(others.select(version), "version", "left_anti").drop("version")
-
-
-def _loaded_events(entries: DataFrame, as_of: datetime) -> DataFrame:
-    days = entries.where("row_count > 0").withColumnRenamed("ts_date", "data_date")
-    message = F.format_string("loaded %d %s rows", "row_count", "data_type")
-    return lineage.new_events(days, "loaded", as_of, message, ["path", "row_count"])
+    changed = present.select("*", version).join(known.select(version), "version", "left_anti")
+    if raw_trade_sides is None:
+        changed = loader.with_recorded_options(changed, lake)
+    else:
+        changed = changed.withColumn("keeps_sides", F.lit(raw_trade_sides))
+    absent = checkpoint(known.join(present, "path", "left_anti")) if lake.ledger.batches() else None
+    files = checkpoint(changed.drop("version"))
+    return loader.account(loader.load_files(files, lake, as_of, selection, absent))

@@ -115,6 +115,13 @@ def spread_and_imbalance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_book_depth_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table of each depth snapshot's levels, imbalance, slopes, prices and changes."""
+    snapshot = Snapshot(spark, folder)
+    files = snapshot.inventory("depth_files")
+    return serving.refresh_depth_features(files, snapshot.lake(), AS_OF).read()
+
+
+def order_book_price_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly depth, width, concentration and imbalance from the mirrored order-book files."""
     entries = order_book.depth_entries(Snapshot(spark, folder).inventory("local_files"))
     return order_book.depth_features(entries)
@@ -177,6 +184,12 @@ def export_backtest_slice(spark: SparkSession, folder: str) -> DataFrame:
     return exported.select("symbol", "ts_event", *OHLCV, "source", "ingested_at")
 
 
+def export_event_tape(spark: SparkSession, folder: str) -> DataFrame:
+    """Every symbol's exported candles, trades and funding events, in the order of their replay."""
+    lake = Snapshot(spark, folder).lake("klines", "trades", "funding")
+    return serving.export_event_tapes(lake, scratch_folder(spark, "tapes"))
+
+
 def export_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Export a candle file per symbol, interval and period; sum up each as it reads back."""
     target = scratch_folder(spark, "candles")

@@ -1,11 +1,11 @@
 """Queries that decode the API's responses and fill gaps with them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.markets import ALL_INTERVALS, Selection
-from marketlake.plans import backfill, candle_loads, filling
+from marketlake.plans import backfill, candle_loads, completing, filling, request_planning
 from marketlake.plans.backfill import HOURLY_CANDLES, Exchange
 from marketlake.queries.snapshot import AS_OF, Snapshot, read_table
 from marketlake.schemas import CANDLE_SERIES, INSTRUMENT
@@ -86,6 +86,25 @@ def fill_funding_range(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def complete_partial_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranges that two backfills of one mirror fetch: a day before the snapshot, and at it."""
+    snapshot = Snapshot(spark, folder)
+    mirror, lake = snapshot.mirror(Selection(frequency="daily")), snapshot.lake()
+    figures = ["rows_filled AS rows_fetched", "rows_new", "value_sum AS volume"]
+    first, second = (
+        completing.complete_days(snapshot.api(), mirror, lake, as_of).selectExpr(
+            f"{run} AS run", *filling.RANGE, *figures, "error IS NOT NULL AS failed"
+        )
+        for run, as_of in enumerate([AS_OF - timedelta(days=1), AS_OF], 1)
+    )
+    return first.union(second)
+
+
+def plan_api_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that would fill the lake's missing candle days, and the minute for each."""
+    return request_planning.plan_requests(Snapshot(spark, folder).lake("klines"), AS_OF).requests
+
+
 def heal_kline_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per candle series of the lake: its holes, and how far the API's candles closed them."""
     snapshot = Snapshot(spark, folder)

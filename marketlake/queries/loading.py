@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import or_blank, or_zero
 from marketlake.markets import ALL_INTERVALS, Selection
-from marketlake.plans import candle_loads, compaction, ingest, serving, updating
+from marketlake.plans import (
+    building,
+    candle_loads,
+    compaction,
+    ingest,
+    replaying,
+    serving,
+    updating,
+)
 from marketlake.plans.reporting import side_by_side, totals_per
 from marketlake.queries.snapshot import AS_OF, Snapshot
 from marketlake.schemas import CANDLE_SERIES, LAKE_SERIES, VENUE_INSTRUMENT
@@ -58,7 +66,7 @@ def load_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the mirror, then update it and the lake from the bucket; give each series' changes."""
     snapshot = Snapshot(spark, folder)
     mirror, lake = snapshot.mirror(), snapshot.lake()
-    loaded = updating.load_changes(mirror, lake, AS_OF)
+    loaded = ingest.ingest(mirror, lake, AS_OF)
     before = loaded.selectExpr(*LAKE_SERIES, "row_count AS rows_before")
     changes = updating.update(snapshot.table("remote_files"), mirror, lake, AS_OF)
     totals = {
@@ -73,6 +81,25 @@ def load_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def build_lake_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' rows by source, once files, the API, the feed and newer files are loaded."""
+    snapshot = Snapshot(spark, folder)
+    sources = building.Sources(snapshot.table("remote_files"), snapshot.api(), snapshot.feed())
+    return building.build_lake(sources, snapshot.mirror(), snapshot.lake(), AS_OF)
+
+
+def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the mirror and retry its broken files; give their outcomes and their series' rows."""
+    snapshot = Snapshot(spark, folder)
+    mirror, lake = snapshot.mirror(), snapshot.lake()
+    ingest.ingest(mirror, lake, AS_OF)
+    replayed = replaying.replay_dead_letters(snapshot.table("remote_files"), mirror, lake, AS_OF)
+    stored = serving.all_series(lake).groupBy(LAKE_SERIES).count()
+    return replayed.join(stored, LAKE_SERIES, "left").select(
+        "path", "outcome", "rows_recovered", or_zero("count").alias("series_rows")
+    )
+
+
 def route_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The dead letters after test-reading every file that a load would take."""
     snapshot = Snapshot(spark, folder)

@@ -10,7 +10,7 @@ from marketlake.markets import EXCHANGE
 from marketlake.operators import anomalies, contracts, gaps, price_bands, silver
 from marketlake.operators.contracts import DataContract, Rule
 from marketlake.operators.inventory import in_series, loadable_files
-from marketlake.plans import checks
+from marketlake.plans import checks, health
 from marketlake.queries.snapshot import AS_OF, Snapshot, read_table
 from marketlake.schemas import CANDLE_SERIES, LAKE_SERIES, typed
 
@@ -39,6 +39,12 @@ def kline_health_report(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_table(Snapshot(spark, folder).lake("klines"), "klines")
 
 
+def track_health_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each candle series' problems before and after the incoming batch replaces its days."""
+    snapshot = Snapshot(spark, folder)
+    return health.HealthTracker(snapshot.lake("klines")).load(snapshot.table("raw_klines"), AS_OF)
+
+
 def trade_funding_health_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each trade and funding series' repeated times and missing days."""
     snapshot = Snapshot(spark, folder)

@@ -1,38 +1,8 @@
-WITH stored AS (
-    SELECT trade_type, data_type, symbol, bar_interval, ts_event AS id, ts_event, close AS amount,
-           volume, source, ingested_at, false AS streamed
-    FROM lake_klines
-    UNION ALL
-    SELECT trade_type, data_type, symbol, bar_interval, trade_id, ts_event, price, size, source,
-           ingested_at, false
-    FROM lake_trades
-    UNION ALL
-    SELECT trade_type, data_type, symbol, bar_interval, ts_event, ts_event, funding_rate, NULL,
-           source, ingested_at, false
-    FROM lake_funding
-), live AS (
-    SELECT trade_type, 'klines' AS data_type, symbol, bar_interval, ts_event AS id, ts_event, close,
-           volume, source
-    FROM {{live_klines}}
-    UNION ALL
-    SELECT trade_type, 'aggTrades', symbol, '', trade_id, ts_event, price, size, source
-    FROM {{live_trades}}
-    UNION ALL
-    SELECT trade_type, 'fundingRate', symbol, '', ts_event, ts_event, funding_rate, NULL, source
-    FROM {{live_funding}}
-), added AS (
-    SELECT *, NULL::BIGINT, true FROM live
-    ANTI JOIN (FROM stored WHERE source IN ('archive', 'api_filled'))
-        USING (trade_type, data_type, symbol, bar_interval, id)
-), served AS (
-    SELECT * FROM stored ANTI JOIN added USING (trade_type, data_type, symbol, bar_interval, id)
-    UNION ALL FROM added
-)
 SELECT trade_type, data_type, symbol, bar_interval, count(*) OVER series AS row_count,
        count(*) FILTER (streamed) OVER series AS streamed_rows,
        sum(volume) OVER series AS total_volume, ts_event AS latest_ts, amount AS latest_value,
        source AS latest_source
-FROM served
+FROM {{served_rows}}
 WINDOW series AS (PARTITION BY trade_type, data_type, symbol, bar_interval)
 QUALIFY row_number() OVER (
     PARTITION BY trade_type, data_type, symbol, bar_interval

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators import live_rows
 from marketlake.plans import serving
-from marketlake.queries.snapshot import Snapshot
+from marketlake.queries.snapshot import AS_OF, Snapshot
 from marketlake.schemas import CANDLE_SERIES, CANDLE_VALUES, INSTRUMENT
+from marketlake.session import together
 from marketlake.sources import feeds
 from marketlake.storage.lake import Lake
-from marketlake.streaming import derived_tables, live_tables
+from marketlake.streaming import derived_tables, feature_store, live_tables
 from marketlake.streaming.runner import append_to_files
 
 
@@ -55,16 +56,21 @@ def serve_live_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' state once live candles, trades and mark prices lie over the stored ones."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.lake("klines", "trades", "funding")
-    running = [
-        live_tables.keep_candles(snapshot.feed("kline"), lake),
-        live_tables.keep_trades(snapshot.feed("aggTrade"), lake),
-        live_tables.keep_funding(snapshot.feed("markPrice"), lake),
-    ]
-    for stream in running:
-        stream.awaitTermination()
+    live_tables.keep_lake(snapshot.feed(), lake).awaitTermination()
     return live_rows.series_states(serving.all_series(lake))
 
 
+def live_feature_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly features after the stream, through a view that was registered before it began."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.lake("klines", "trades")
+    together(spark, lake.table("klines").adopt, lake.table("trades").adopt)
+    serving.register_views(lake, AS_OF)
+    view = spark.table("hourly_features")
+    feature_store.keep_features(snapshot.feed(), lake).awaitTermination()
+    return view
+
+
 def stream_funding_with_last_price(spark: SparkSession, folder: str) -> DataFrame:
     """Each live mark price beside the last traded price of the minute before it."""
     job = derived_tables.keep_marks_with_last_price

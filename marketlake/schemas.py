@@ -116,13 +116,22 @@ VENUES = {
 
 CURSORS = {**typed("string", *CANDLE_SERIES), "cursor": "bigint"}
 
-# The version of each file that a table holds, once for each day on which that has rows.
+# A row that was loaded from a mirrored file is stored with the hash of that file's path.
+ROW_ORIGIN = {"file_id": "bigint"}
+
+# The version in which a file was last read, how, and the `days` on which it has rows. A file whose
+# rows have been taken out of the lake again is no longer `present`.
 LOADED_FILES = {
     **typed("string", *LAKE_SERIES, "path"),
     "size": "bigint",
     "modified": "timestamp",
-    "ts_date": "date",
-    "row_count": "bigint",
+    **typed("boolean", "keeps_sides", "present"),
+    "days": "array<struct<ts_date: date, row_count: bigint>>",
+}
+
+FETCHED_RANGES = {
+    **typed("string", *LAKE_SERIES),
+    "ranges": "array<struct<start_ms: bigint, end_ms: bigint>>",
 }
 
 # The days that a fill must fetch again, because one of its calls failed.
@@ -139,15 +148,35 @@ DEAD_LETTERS = {
     "ingested_at": "bigint",
 }
 
+# What became of an attempt to recover a file that the load `letter_batch` could not read.
+REPLAYS = {
+    **typed("string", "path", "letter_batch", "outcome"),
+    **typed("bigint", "rows_recovered", "ingested_at"),
+}
+
 # Tables that streams keep. A `slot` is the start of a stretch of time, in microseconds.
 
 LIVE_KLINES = {**KLINES, **typed("bigint", "event_ms", "message_id")}
 
 LIVE_TRADES = {**TRADES, "message_id": "bigint"}
 
-LIVE_TRADE_HOURS = {
-    **typed("string", *INSTRUMENT, "hour"),
-    **typed("bigint", "id_block", "first_id", "last_id"),
+LIVE_QUOTES = {
+    **typed("bigint", "message_id", "ts_event"),
+    **typed("double", "bid", "ask", "bid_size", "ask_size"),
+    **typed("string", *INSTRUMENT, "data_type"),
+    "ts_date": "date",
+}
+
+# Of several rows for one hour, that with the greatest `revision` counts.
+HOURLY_FEATURES = {
+    **typed("string", *INSTRUMENT),
+    **typed("bigint", "hour_start", "bar_count"),
+    **typed("double", "vwap", "volatility"),
+    "trade_count": "bigint",
+    "trade_volume": "double",
+    **typed("bigint", "streamed_rows", "quote_count"),
+    **typed("double", "mean_spread_bps", "mean_imbalance"),
+    "revision": "bigint",
 }
 
 LIVE_FUNDING = {
@@ -173,6 +202,14 @@ MARKS_WITH_LAST_PRICE = {
 
 FEED_ACTIVITY = {**typed("string", *FEED), **typed("bigint", "slot", "first", "last", "count")}
 
+TAPE = {
+    **typed("string", *INSTRUMENT),
+    **typed("bigint", "position", "replay_ts"),
+    **typed("string", "kind", "bar_interval"),
+    "trade_id": "bigint",
+    **typed("double", "value", "quantity"),
+}
+
 # Inputs.
 
 FILES = {"path": "string", "size": "bigint", "modified": "timestamp"}

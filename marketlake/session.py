@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -70,6 +70,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def workspace(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A new folder in the shared one, for the length of a block."""
+    return Location(spark, shared_folder(spark)).workspace()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -100,7 +105,7 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     A small write, such as that of a log, would otherwise leave the cluster idle.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

@@ -1,14 +1,16 @@
 """Fetching time ranges from the exchange's REST API, or from a record of earlier calls.
 
-A range is a series with a half-open `start_ms` and `end_ms`. Ranges are cut into pages on a fixed
-grid, and a source is asked for the pages. Whatever it answers is then matched to the ranges by the
-entries' own times, since a response may hold more or less than was asked for.
+A range is a series with a half-open `start_ms` and `end_ms`. Ranges are cut into pages, and a
+source is asked for the pages. Whatever it answers is then matched to the ranges by the entries'
+own times, since a response may hold more or less than was asked for.
 """
 
 import json
 import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
+from threading import Lock
 from typing import Protocol
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlake.functions.columns import evaluated_once
-from marketlake.functions.epochs import HOUR_MS, floor_div
+from marketlake.functions.epochs import HOUR_MS, floor_div, parse_epoch
 from marketlake.functions.intervals import API_MONTH, MONTH_INTERVALS, interval_ms
 from marketlake.functions.text import as_integer
 from marketlake.markets import EXCHANGE, market_rows, require_one_of
@@ -27,8 +29,9 @@ from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.schemas import API_RESPONSES, CANDLE_SERIES, conform, ddl
 from marketlake.session import Bounded, checkpoint
 from marketlake.sources.data_files import ZIP_FIELDS
+from marketlake.sources.rate_limits import RateLimit
 from marketlake.sources.responses import AGG_TRADE_KEYS, ENTRY_ID, FUNDING_KEYS, parse_responses
-from marketlake.sources.web import Getter, with_retries
+from marketlake.sources.web import Getter, get_once, with_retries
 
 # The most entries that the API returns for one call.
 PAGE_ENTRIES = 1000
@@ -49,6 +52,10 @@ class Endpoint:
         place = self.fields[name]
         return F.get("entry", place) if isinstance(place, int) else F.col("entry")[place]
 
+    def identity_of(self, text: str) -> Column:
+        """A column that holds the identity field as text, as a number: an id, or microseconds."""
+        return parse_epoch(text) if self.identity == self.time else as_integer(text)
+
 
 ENDPOINTS = {
     "klines": Endpoint(
@@ -81,54 +88,61 @@ class RecordedApi:
 class LiveApi:
     """Calls the exchange. `base_urls` gives each market's URL, to which the endpoint is appended.
 
-    At most `connections` tasks call at once, each waiting `pause_seconds` between calls, which
-    keeps the whole cluster within the exchange's rate limit. Markets without a URL get nothing.
+    All calls through one such object keep to its `limit` together, retries included: one job calls
+    at a time, and each of its tasks gets a share. Markets without a URL get nothing. Leave Spark's
+    speculation off, as it would send calls twice.
     """
 
     base_urls: Mapping[str, str]
-    get: Getter = field(default_factory=with_retries)
-    connections: int = 8
-    pause_seconds: float = 0.0
+    get: Getter = get_once
+    limit: RateLimit = field(default_factory=RateLimit)
+    _turn: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def responses(self, endpoint: str, pages: DataFrame) -> DataFrame:
         """Request every page once, and checkpoint the answers so that no call is repeated."""
         schema = StructType.fromDDL(ddl(API_RESPONSES))
         arrow_schema = to_arrow_schema(schema)
+        urls, get, limit = self.base_urls, self.get, self.limit
 
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for request in batch.to_pylist():
-                    for response in self._read_page(request):
-                        yield pa.RecordBatch.from_pylist([response], arrow_schema)
+            bucket = limit.bucket()
+
+            def get_in_turn(url: str, query: Mapping[str, object]) -> tuple:
+                bucket.take(limit.weight(endpoint))
+                return get(url, query)
+
+            patient = with_retries(get_in_turn, sleep=limit.clock.sleep)
+            for request in chain.from_iterable(batch.to_pylist() for batch in batches):
+                for response in _read_page(patient, urls[request["trade_type"]], request):
+                    yield pa.RecordBatch.from_pylist([response], arrow_schema)
 
-        served = pages.where(F.col("trade_type").isin(*self.base_urls))
+        served = pages.where(F.col("trade_type").isin(*urls))
         labelled = served.withColumns({"endpoint": F.lit(endpoint), "exchange": F.lit(EXCHANGE)})
-        requests = conform(labelled, API_RESPONSES)
-        spread = requests.repartition(self.connections, *CANDLE_SERIES, "start_ms")
+        spread = conform(labelled, API_RESPONSES).repartition(limit.connections)
         answers = spread.mapInArrow(call, schema)
-        return checkpoint(answers.withColumn("response_id", F.monotonically_increasing_id()))
+        with self._turn:
+            return checkpoint(answers.withColumn("response_id", F.monotonically_increasing_id()))
 
     def exchange_info(self, spark: SparkSession) -> DataFrame:
         """The current instrument descriptions of every market that has a URL."""
         return self.responses("exchangeInfo", market_rows(spark))
 
-    def _read_page(self, request: dict) -> Iterator[dict]:
-        """One page's responses. A busy hour of trades goes on by trade id until it is complete."""
-        url = f"{self.base_urls[request['trade_type']]}/{request['endpoint']}"
-        series = {"symbol": request["symbol"], "limit": PAGE_ENTRIES}
-        if interval := request["bar_interval"]:
-            series["interval"] = API_MONTH if interval in MONTH_INTERVALS else interval
-        query = {}
-        if request["start_ms"] is not None:
-            query = {**series, "startTime": request["start_ms"], "endTime": request["end_ms"] - 1}
-        while query is not None:
-            status, body = self.get(url, query)
-            yield {**request, "fetched_at": time.time_ns() // 10**6, "status": status, "body": body}
-            time.sleep(self.pause_seconds)
-            follows = status == 200 and request["endpoint"] == "aggTrades"
-            next_id = _next_trade_id(body, request["end_ms"]) if follows else None
-            advances = next_id is not None and next_id > query.get("fromId", -1)
-            query = {**series, "fromId": next_id} if advances else None
+
+def _read_page(get: Getter, base_url: str, request: dict) -> Iterator[dict]:
+    """One page's responses. A busy hour of trades goes on by trade id until it is complete."""
+    series = {"symbol": request["symbol"], "limit": PAGE_ENTRIES}
+    if interval := request["bar_interval"]:
+        series["interval"] = API_MONTH if interval in MONTH_INTERVALS else interval
+    query = {}
+    if request["start_ms"] is not None:
+        query = {**series, "startTime": request["start_ms"], "endTime": request["end_ms"] - 1}
+    while query is not None:
+        status, body = get(f"{base_url}/{request['endpoint']}", query)
+        yield {**request, "fetched_at": time.time_ns() // 10**6, "status": status, "body": body}
+        follows = status == 200 and request["endpoint"] == "aggTrades"
+        next_id = _next_trade_id(body, request["end_ms"]) if follows else None
+        advances = next_id is not None and next_id > query.get("fromId", -1)
+        query = {**series, "fromId": next_id} if advances else None
 
 
 def _next_trade_id(body: str, end_ms: int) -> int | None:
@@ -155,6 +169,15 @@ def _each_cell(start: Column, end: Column, width: Column) -> Column:
     return F.explode(F.when(start < end, touched))
 
 
+def pages_of(ranges: DataFrame, endpoint: str) -> DataFrame:
+    """Each range cut from its start into pages, the last of which may be shorter."""
+    start, end, page, width = F.col("start_ms"), F.col("end_ms"), F.col("page"), _page_ms(endpoint)
+    starts = F.explode(F.when(start < end, F.sequence(start, end - 1, width)))
+    return ranges.withColumn("page", starts).select(
+        *CANDLE_SERIES, page.alias("start_ms"), F.least(end, page + width).alias("end_ms")
+    )
+
+
 def fetch_ranges(api: Api, endpoint: str, ranges: Bounded) -> DataFrame:
     """What the API has for each range, as rows that carry all columns of their range.
 
@@ -163,14 +186,7 @@ def fetch_ranges(api: Api, endpoint: str, ranges: Bounded) -> DataFrame:
     Entries that the API sent more than once are all there.
     """
     require_one_of("endpoint", endpoint, ENDPOINTS)
-    start, end, page, width = F.col("start_ms"), F.col("end_ms"), F.col("page"), _page_ms(endpoint)
-    pages = ranges.rows.withColumn("page", _each_cell(start, end, width))
-    requests = pages.select(
-        *CANDLE_SERIES,
-        F.greatest(start, page * width).alias("start_ms"),
-        F.least(end, (page + 1) * width).alias("end_ms"),
-    )
-    responses = api.responses(endpoint, requests)
+    responses = api.responses(endpoint, pages_of(ranges.rows, endpoint))
     if endpoint != "klines":
         responses = responses.withColumn("bar_interval", F.lit(""))
     return _match(responses, endpoint, ranges)
@@ -208,12 +224,14 @@ def _match(responses: DataFrame, endpoint: str, ranges: Bounded) -> DataFrame:
     )
 
 
-def latest_entries(fetched: DataFrame) -> DataFrame:
-    """One version of each entry, the last in the newest response, and one error of each range."""
-    failed_range = F.when(F.col("error").isNotNull(), F.col("start_ms"))
-    keyed = fetched.withColumn("failed_range", failed_range)
-    keys = ["entry_id", "failed_range", *CANDLE_SERIES]
-    return first_per_key(keyed, keys, greatest_first(*ENTRY_ID)).drop("failed_range")
+def latest_entries(fetched: DataFrame, per_range: bool = False) -> DataFrame:
+    """One version of each entry, the last in the newest response, and one error of each range.
+
+    A trade's versions may lie in several ranges. With `per_range`, each of these keeps one.
+    """
+    own_range = F.when(F.col("error").isNotNull() | F.lit(per_range), F.col("start_ms"))
+    keyed, keys = fetched.withColumn("own_range", own_range), ["entry_id", "own_range"]
+    return first_per_key(keyed, keys + CANDLE_SERIES, greatest_first(*ENTRY_ID)).drop("own_range")
 
 
 def _answers(responses: DataFrame, endpoint: str, carry: list[str]) -> DataFrame:

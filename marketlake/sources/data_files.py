@@ -7,7 +7,7 @@ lines and fields is left to Spark, so that this larger part of the work can be s
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from re import fullmatch
 
 import pyarrow as pa
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import INTEGER
-from marketlake.session import task_count
+from marketlake.operators.joins import attach
+from marketlake.session import Bounded, checkpoint, counted, task_count
 from marketlake.sources.files import File, map_files
 from marketlake.sources.folders import CHUNK_BYTES
 
@@ -50,55 +51,86 @@ _DAMAGE = (
 )
 
 _INSPECTION = pa.schema({"row_count": pa.int64(), "error": pa.string()})
-_BLOCKS = pa.schema({"header": pa.string(), "text": pa.string()})
+_BLOCKS = pa.schema({"header": pa.string(), "text": pa.string(), "verdict": pa.string()})
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Read each data file to its end, and add its `row_count` and, if it is broken, an `error`.
 
-    A file is broken if its text is not UTF-8 or its ZIP cannot be read intact. That may only show
-    at the last byte, which is why it is settled before any row is passed on.
+    A file is broken if its text is not UTF-8 or its ZIP cannot be read intact.
     """
     return map_files(files, lambda file: [_inspect(file)], _INSPECTION)
 
 
+def scan_rows(
+    files: DataFrame, fields: Sequence[str], zip_fields: Sequence[str] | None = None
+) -> DataFrame:
+    """Each file's rows as far as it can be read, and then a closing row with its `verdict`.
+
+    That is '' for a sound file, the error for a broken one, and null in all other rows, which are
+    as `read_rows` gives them. Damage may only show at a file's last byte, so store the result and
+    pass on no row before its verdict is known.
+    """
+    return _split(_read_blocks(files, zip_fields, LARGE_FILE_BYTES), fields)
+
+
 def read_rows(
     files: DataFrame,
     fields: Sequence[str],
     zip_fields: Sequence[str] | None = None,
-    large_file_bytes: int | None = LARGE_FILE_BYTES,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    on_broken: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """One row per non-empty line of each unbroken file, with the file's columns and text `fields`.
 
     A plain CSV names its fields in its first line. A ZIP's fields go by their place in
-    `zip_fields`, or by its header if that is None. Fields that a line lacks are null. Files that
-    have been through `inspect_files` are not checked again.
+    `zip_fields`, or by its header if that is None. Fields that a line lacks are null. Each file is
+    read once, now. If any are broken, `on_broken` gets them, each with its `error`.
     """
-    inspected = "error" in files.columns
-    if inspected:
-        files = files.where(F.col("row_count") > 0).drop(*_INSPECTION.names)
+    is_broken = F.col("verdict") != ""
+    read = _read_blocks(files, zip_fields, large_file_bytes)
+    read, seen = counted(read, F.count_if(is_broken).alias("broken"))
+    blocks = checkpoint(read)
+    sound = blocks.where(F.col("verdict").isNull())
+    if count := seen.get["broken"]:
+        broken = blocks.where(is_broken).withColumnRenamed("verdict", "error")
+        sound = attach(sound, Bounded(broken.select("path"), count), ["path"], "left_anti")
+        if on_broken:
+            on_broken(broken)
+    return _split(sound, fields).drop("verdict")
+
+
+def _read_blocks(files: DataFrame, zip_fields: Sequence[str] | None, large_bytes: int) -> DataFrame:
+    """Each file's blocks of `text` under their `header`, and a last row with the `verdict`."""
 
     def read(file: File) -> Iterator[tuple]:
-        if inspected or _inspect(file)[1] is None:
-            by_place = zip_fields is not None and file.path.endswith(".zip")
+        by_place = zip_fields is not None and file.path.endswith(".zip")
+        try:
             for header, text in _row_blocks(file):
-                yield ",".join(zip_fields) if by_place else header, text
-
-    if large_file_bytes is None:
-        blocks = map_files(files, read, _BLOCKS)
-    else:
-        is_large = F.col("size") > large_file_bytes
-        large = map_files(files.where(is_large), read, _BLOCKS)
-        spread = large.repartition(task_count(files.sparkSession), F.xxhash64("text"))
-        blocks = map_files(files.where(~is_large), read, _BLOCKS).unionByName(spread)
-
-    carried = [name for name in files.columns if name not in ("content", "root", "size", *fields)]
+                yield ",".join(zip_fields) if by_place else header, text, None
+            yield None, None, ""
+        except _DAMAGE as error:
+            # If the store only faltered, the task must fail and be run again.
+            if isinstance(error, OSError) and _inspect(file)[1] is None:
+                raise
+            yield None, None, str(error) or type(error).__name__
+
+    is_large = (F.col("size") > large_bytes).eqNullSafe(True)
+    large = map_files(files.where(is_large), read, _BLOCKS)
+    spread = large.repartition(task_count(files.sparkSession), F.xxhash64("path", "text"))
+    return map_files(files.where(~is_large), read, _BLOCKS).unionByName(spread)
+
+
+def _split(blocks: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The lines of blocks as text `fields`. A row without text stays one row, of nulls."""
+    dropped = ("root", "size", "header", "text", *fields)
+    carried = [name for name in blocks.columns if name not in dropped]
     names = F.split("header", ",")
     places = F.array(*(F.array_position(names, field).cast("int") for field in fields))
     lines = (
         blocks.withColumn("places", places)
-        .select(*carried, "places", F.explode(F.split("text", "\n")).alias("line"))
-        .where(F.col("line") != "")
+        .select(*carried, "places", F.explode_outer(F.split("text", "\n")).alias("line"))
+        .where(~F.col("line").eqNullSafe(""))
         .withColumn("cells", F.split("line", ","))
     )
     picks = (f"get(cells, places[{index}] - 1) AS `{name}`" for index, name in enumerate(fields))

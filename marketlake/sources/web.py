@@ -26,7 +26,12 @@ def get_once(url: str, parameters: Mapping[str, object]) -> tuple[int | None, st
         return None, None
 
 
-def with_retries(get: Getter = get_once, attempts: int = 5, first_pause: float = 1.0) -> Getter:
+def with_retries(
+    get: Getter = get_once,
+    attempts: int = 5,
+    first_pause: float = 1.0,
+    sleep: Callable[[float], None] = time.sleep,
+) -> Getter:
     """A getter that tries again, pausing ever longer, after timeouts, throttling and 5xx."""
 
     def patient(url: str, parameters: Mapping[str, object]) -> tuple[int | None, str | None]:
@@ -34,7 +39,7 @@ def with_retries(get: Getter = get_once, attempts: int = 5, first_pause: float =
             status, body = get(url, parameters)
             if status is not None and status != 429 and status < 500:
                 return status, body
-            time.sleep(first_pause * 2**attempt)
+            sleep(first_pause * 2**attempt)
         return get(url, parameters)
 
     return patient

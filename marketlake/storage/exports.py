@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from marketlake.functions import payloads
 from marketlake.functions.columns import evaluated_once, or_blank
 from marketlake.functions.epochs import day_of, iso_instant
-from marketlake.markets import require_one_of
-from marketlake.schemas import KLINES, conform, ddl, empty, typed
+from marketlake.markets import EVERYTHING, Selection, require_one_of
+from marketlake.schemas import KLINES, TAPE, conform, ddl, empty, typed
 from marketlake.session import checkpoint, setting, task_count
+from marketlake.storage.layouts import Layout
 from marketlake.storage.locations import Location
+from marketlake.storage.tables import Table
 
 LINEAGE_FORMATS = ("csv", "jsonl", "json")
 LINEAGE_COLUMNS = ["source", "symbol", "date", "event_type", "timestamp", "message"]
@@ -38,10 +40,9 @@ def export_candle_files(klines: DataFrame, folder: str) -> None:
     ASCII or is very long cannot name a folder on every store, and gets its SHA-256 there. Each file
     therefore also holds the symbol itself, as `symbol_name`.
     """
-    is_portable = F.col("symbol").rlike(rf"^\p{{ASCII}}{{0,{_LONGEST_SYMBOL}}}\z")
     folders = {
         "symbol_name": F.col("symbol"),
-        "symbol": F.when(is_portable, F.col("symbol")).otherwise(F.sha2("symbol", 256)),
+        "symbol": _folder_name("symbol"),
         "interval": F.col("bar_interval"),
         "date": candle_period(),
     }
@@ -66,6 +67,27 @@ def read_candle_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumns(names).select(*schema)
 
 
+def export_tapes(events: DataFrame, folder: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Write event tapes in place of the selected ones in `folder`, and read those back.
+
+    Each has a `market=` and `tape=` folder, named as for candle files. Its Parquet files, taken in
+    the order of their names, hold its events in the order of their positions.
+    """
+    names = {"market": _folder_name("trade_type"), "tape": _folder_name("symbol")}
+    schema = {**TAPE, **typed("string", *names)}
+    layout = Layout(schema, list(names), ["position"], files_in_order=True)
+    table = Table(events.sparkSession, folder, layout)
+    table.recover()
+    tapes = events.withColumns(names)
+    table.overwrite(table.slice(table.read(selection).unionByName(tapes)), tapes)
+    return table.read(selection).drop(*names)
+
+
+def _folder_name(column: str) -> Column:
+    is_portable = F.col(column).rlike(rf"^\p{{ASCII}}{{0,{_LONGEST_SYMBOL}}}\z")
+    return F.when(is_portable, F.col(column)).otherwise(F.sha2(column, 256))
+
+
 def export_lineage(events: DataFrame, folder: str, file_format: str) -> list[str]:
     """Write events into a new folder, and return the names of the export's columns.
 

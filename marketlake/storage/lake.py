@@ -1,20 +1,22 @@
 """The lake: the named tables and logs under one root folder."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.epochs import millis
-from marketlake.markets import require_one_of
+from marketlake.markets import EVERYTHING, Selection, require_one_of
 from marketlake.operators import lineage, live_rows
-from marketlake.schemas import CANDLE_SERIES, INSTRUMENT, VENUE_INSTRUMENT, Schema
+from marketlake.schemas import CANDLE_SERIES, INSTRUMENT, LAKE_SERIES, VENUE_INSTRUMENT, Schema
+from marketlake.storage.layouts import SYMBOL_BUCKET, Layout
 from marketlake.storage.locations import Location
-from marketlake.storage.tables import SYMBOL_BUCKET, Layout, Log, Table
+from marketlake.storage.logs import KeyedLog, Log
+from marketlake.storage.tables import ChangeLog, Table
 
 SYMBOL_BUCKETS = 16
 
@@ -25,27 +27,46 @@ def _by_slot(schema: Schema) -> Layout:
     return Layout(schema, ["ts_hour"], [*VENUE_INSTRUMENT, "slot"], time="slot")
 
 
+def _time_series(schema: Schema, levels: list[str], series: list[str]) -> Layout:
+    order = [*series, "ts_event"]
+    return Layout(schema, [*levels, SYMBOL_BUCKET], order, hidden=schemas.ROW_ORIGIN)
+
+
+def _live_log(schema: Schema, key: list[str], *greatest: str) -> Layout:
+    return Layout(schema, ["ts_hour"], [*INSTRUMENT, "ts_event"], key=key, greatest=greatest)
+
+
+# The rest of a message's key follows from its id; naming it lets filters reach the files.
+_MESSAGE = ["message_id", "ts_event", *INSTRUMENT]
+
 # Time series are partitioned by date and symbol bucket, and sorted by series. A folder per symbol
 # and day would give millions of files of a few rows each. Funding has only a few events a day, so
 # it goes by month. Tables that a stream consults in every batch go by hour.
 LAYOUTS = {
-    "klines": Layout(schemas.KLINES, ["ts_date", SYMBOL_BUCKET], [*CANDLE_SERIES, "ts_event"]),
-    "trades": Layout(
-        schemas.TRADES, ["ts_date", "data_type", SYMBOL_BUCKET], [*INSTRUMENT, "ts_event"]
-    ),
-    "funding": Layout(schemas.FUNDING, ["ts_month", SYMBOL_BUCKET], [*INSTRUMENT, "ts_event"]),
+    "klines": _time_series(schemas.KLINES, ["ts_date"], CANDLE_SERIES),
+    "trades": _time_series(schemas.TRADES, ["ts_date", "data_type"], INSTRUMENT),
+    "funding": _time_series(schemas.FUNDING, ["ts_month"], INSTRUMENT),
     "vendor_trades": Layout(schemas.VENDOR_TRADES, ["ts_date"], [*VENUE_INSTRUMENT, "ts_event"]),
     "venue_klines": Layout(schemas.VENUE_KLINES, ["ts_date"], [*VENUE_INSTRUMENT, "open_time"]),
     "symbols": Layout(schemas.SYMBOLS, ["trade_type"], ["symbol"]),
     "venues": Layout(schemas.VENUES, ["trade_type"], ["venue"]),
     "cursors": Layout(schemas.CURSORS, ["trade_type"], ["symbol", "bar_interval"]),
-    "loaded_files": Layout(schemas.LOADED_FILES, ["data_type", SYMBOL_BUCKET], ["path"]),
     "unfinished_mirror_days": Layout(schemas.UNFINISHED_DAYS, ["data_type"], INSTRUMENT),
     "unfinished_lake_days": Layout(schemas.UNFINISHED_DAYS, ["data_type"], INSTRUMENT),
-    "live_klines": Layout(schemas.LIVE_KLINES, ["ts_hour"], [*CANDLE_SERIES, "ts_event"]),
-    "live_trades": Layout(schemas.LIVE_TRADES, ["ts_hour"], [*INSTRUMENT, "trade_id"]),
-    "live_trade_hours": Layout(schemas.LIVE_TRADE_HOURS, ["id_block"], INSTRUMENT),
-    "live_funding": Layout(schemas.LIVE_FUNDING, ["ts_hour"], [*INSTRUMENT, "ts_event"]),
+    "live_klines": _live_log(
+        schemas.LIVE_KLINES, ["ts_event", *CANDLE_SERIES], "event_ms", "message_id"
+    ),
+    "live_trades": _live_log(schemas.LIVE_TRADES, ["trade_id", *INSTRUMENT], "-1 - message_id"),
+    "live_funding": _live_log(schemas.LIVE_FUNDING, _MESSAGE, "message_id"),
+    "live_quotes": _live_log(schemas.LIVE_QUOTES, _MESSAGE, "message_id"),
+    "hourly_feature_log": Layout(
+        schemas.HOURLY_FEATURES,
+        ["ts_month"],
+        [*INSTRUMENT, "hour_start"],
+        time="hour_start",
+        key=["hour_start", *INSTRUMENT],
+        greatest=["revision"],
+    ),
     "trade_bars": _by_slot(schemas.TRADE_BARS),
     "marks_with_last_price": _by_slot(schemas.MARKS_WITH_LAST_PRICE),
     "feed_activity": _by_slot(schemas.FEED_ACTIVITY),
@@ -76,8 +97,12 @@ class Lake:
         self.root = str(root)
         self._initial = dict(initial or {})
         self._buckets_if_new = symbol_buckets
+        self._views = {}
         self.lineage = Log(spark, f"{root}/lineage", schemas.LINEAGE)
         self.dead_letters = Log(spark, f"{root}/dead_letters", schemas.DEAD_LETTERS)
+        self.replays = Log(spark, f"{root}/replays", schemas.REPLAYS)
+        file = ["path", *LAKE_SERIES]
+        self.ledger = KeyedLog(spark, f"{root}/loaded_files", schemas.LOADED_FILES, file)
 
     @cached_property
     def symbol_buckets(self) -> int:
@@ -96,20 +121,66 @@ class Lake:
             layout = LAYOUTS[name]
         if SYMBOL_BUCKET in layout.partition_by:
             layout = replace(layout, buckets=self.symbol_buckets)
-        return Table(self.spark, f"{self.root}/{name}", layout, self._initial.get(name))
+        kind, initial = ChangeLog if layout.key else Table, self._initial.get(name)
+        return kind(self.spark, f"{self.root}/{name}", layout, initial, self._redefine_views)
 
-    def current(self, name: str, flag: str | None = None) -> DataFrame:
+    def current(
+        self,
+        name: str,
+        selection: Selection = EVERYTHING,
+        between: tuple[int, int] | None = None,
+        flagged: bool = False,
+    ) -> DataFrame:
         """A table as readers should see it: candles, trades and funding with their streamed rows.
 
-        A column named `flag` tells which rows those are.
+        `between` is a half-open range of microseconds. If `flagged`, the column `is_streamed` tells
+        which rows came from the stream.
+        """
+        table = self.table(name)
+        rows = table.read_between(*between, selection) if between else table.read(selection)
+        if name in live_rows.IDENTITIES and (log := self.table(f"live_{name}")).is_written():
+            # A streamed trade's match may lie at any time.
+            rivals = table.read(selection) if between else rows
+            rows = self._overlaid(name, rows, rivals, log.entries(selection))
+            if between:
+                rows = rows.where(F.col("ts_event").between(between[0], between[1] - 1))
+        elif flagged:
+            rows = rows.withColumn("is_streamed", F.lit(False))
+        return rows if flagged else rows.drop("is_streamed")
+
+    def follow(self, name: str) -> DataFrame:
+        """Like `current`, but each query over the result sees the lake as it is then.
+
+        That holds for what this session writes. Call it again to take in what others wrote.
         """
-        parts = [self.table(name).read()]
-        if name in live_rows.IDENTITIES and (live := self.table(f"live_{name}")).is_written():
-            streamed = live.read().select(parts[0].columns)
-            parts = live_rows.overlay(parts[0], streamed, live_rows.IDENTITIES[name])
-        if flag:
-            parts = [rows.withColumn(flag, F.lit(place > 0)) for place, rows in enumerate(parts)]
-        return reduce(DataFrame.unionByName, parts)
+        table = self.table(name)
+        rows = table.follow()
+        if name in live_rows.IDENTITIES:
+            logged = self.table(f"live_{name}").follow()
+            return self._overlaid(name, rows, rows, logged).drop("is_streamed")
+        return table.merged(rows) if table.layout.key else rows
+
+    def _overlaid(
+        self, name: str, stored: DataFrame, rivals: DataFrame, logged: DataFrame
+    ) -> DataFrame:
+        """Only stored rows within a streamed span meet the log; the others are never shuffled."""
+        identity, streamed = live_rows.IDENTITIES[name], self.table(f"live_{name}").merged(logged)
+        spans = live_rows.Spans(logged, identity)
+        settled = spans.filter(stored, "left_anti").withColumn("is_streamed", F.lit(False))
+        return settled.union(live_rows.overlay(spans.around(rivals), streamed, identity))
+
+    def define_view(self, name: str, rows: Callable[[], DataFrame]) -> None:
+        """Register a temporary view, and again whenever a table's initial rows are first stored."""
+        self._views[name] = rows
+        rows().createOrReplaceTempView(name)
+
+    def _redefine_views(self) -> None:
+        for name, rows in list(self._views.items()):
+            rows().createOrReplaceTempView(name)
+
+    def loaded_files(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The selected files that loads have read, as `schemas.LOADED_FILES` describes them."""
+        return selection.apply(self.ledger.latest().where("present"))
 
     def written_tables(self) -> list[str]:
         """The names of the standard tables that have a folder."""
@@ -123,10 +194,15 @@ class Lake:
         """Append provenance events to the lineage log, as they are."""
         self.lineage.append(lineage.to_stored(events, as_of), batch)
 
-    def log_own_events(self, events: DataFrame, as_of: datetime, batch: str | None = None) -> None:
-        """Number a job's `new_events` after all earlier ones and log them; a named batch, once."""
+    def log_own_events(
+        self, events: DataFrame, as_of: datetime, batch: str | None = None, amend: bool = False
+    ) -> None:
+        """Number a job's `new_events` after all earlier ones, and log them.
+
+        A named batch is logged once. Its first attempt stays, unless this one is to `amend` it.
+        """
         earlier = self.lineage.batches()
-        if batch not in earlier:
+        if amend or batch not in earlier:
             self.log_events(lineage.numbered(events, len(earlier)), as_of, batch)
 
     def events(self) -> DataFrame:

@@ -1,14 +1,22 @@
 """Folder look-ups through the session's Hadoop configuration, on any store Spark can write to."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
 from pyspark.sql import SparkSession
 
+# Looking a class up takes several calls to the JVM.
+_java_class = cache(getattr)
+
 
 class Location:
     """A path as Spark's own readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        hadoop_path = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(hadoop_path)
 
@@ -32,19 +40,29 @@ class Location:
         if not self.exists():
             return []
         # Joined in the JVM, since a table has thousands of folders and each call out to it is slow.
-        jvm = self._spark._jvm
-        children = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        joined = jvm.scala.Predef.genericWrapArray(children).mkString("\0")
+        jvm, entries = self._spark._jvm, self._fs.listStatus(self._path)
+        children = _java_class(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = _java_class(jvm, "scala.Predef").genericWrapArray(children).mkString("\0")
         return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
-    def size(self) -> int:
-        """The bytes of the file, or of all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def touch(self) -> None:
         """Create an empty file here, unless there is one."""
         self._fs.createNewFile(self._path)
 
+    def stamp(self) -> None:
+        """Write an empty marker file here, so that its modified time is the present."""
+        self._fs.create(self._path, True).close()
+
+    @contextmanager
+    def workspace(self) -> Iterator["Location"]:
+        """A new folder below this one, which is removed again when the block ends."""
+        made = self / f"work-{uuid.uuid4().hex}"
+        self._fs.mkdirs(made._path)
+        try:
+            yield made
+        finally:
+            self._fs.delete(made._path, True)
+
     def rename(self, name: str) -> None:
         """Give the file another name in the same folder."""
         target = Location(self._spark, self._path.getParent().toString()) / name

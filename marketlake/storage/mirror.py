@@ -13,39 +13,39 @@ from marketlake.functions import paths
 from marketlake.markets import EVERYTHING, MARKET_FOLDERS, Selection
 from marketlake.operators import sync
 from marketlake.operators.inventory import INVENTORY, in_series
-from marketlake.operators.ordering import first_per_key, greatest_first
-from marketlake.schemas import FILE_SERIES, FILES, conform
+from marketlake.schemas import FETCHED_RANGES, FILE_SERIES, FILES, LAKE_SERIES, conform
 from marketlake.session import checkpoint
 from marketlake.sources.files import copy_files, list_files
 from marketlake.storage.locations import Location
-from marketlake.storage.tables import Log
-
-# After this many batches of changes the manifest is written out whole, and readers start there.
-BATCHES_PER_COMPACTION = 16
-
-_WHOLE = "-whole"
+from marketlake.storage.logs import KeyedLog
 
 # `stored_at` is the store's own time for a file, or the time at which the file was discarded.
 _CHANGE = {**FILES, "stored_at": "timestamp"}
 
 
 class Mirror:
-    """A copy of the archive's `data` folder under `root`."""
+    """A copy of the archive's `data` folder under `root`.
+
+    `fetched` holds, for each series, the time ranges that its backfills cover completely.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root).uri
         entry = {**INVENTORY, **_CHANGE, "present": "boolean"}
-        self._manifest = Log(spark, f"{root}/manifest", entry)
+        # The series follows from the path; naming it lets selections reach the Parquet scan.
+        keys = ["path", *FILE_SERIES]
+        self._manifest = KeyedLog(spark, f"{root}/manifest", entry, keys, ties=["present"])
+        self.fetched = KeyedLog(spark, f"{root}/fetched", FETCHED_RANGES, LAKE_SERIES)
 
     def files(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The inventory of the selected series, with the `root` at which the files can be read."""
-        present = self._latest_entries().where("present").drop("present", "stored_at")
+        present = self._manifest.latest().where("present").drop("present", "stored_at")
         return selection.apply(present).withColumn("root", F.lit(self.root))
 
     def discarded(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The files that no longer belong to the mirror, though their bytes may still be there."""
-        gone = self._latest_entries().where(~F.col("present") & paths.marked_zip("path").isNull())
+        gone = self._manifest.latest().where(~F.col("present") & paths.marked_zip("path").isNull())
         return selection.apply(gone).select("path")
 
     def listing(self, selection: Selection = EVERYTHING) -> DataFrame:
@@ -57,7 +57,7 @@ class Mirror:
 
     def drift(self, selection: Selection = EVERYTHING) -> DataFrame:
         """How the folder differs from the manifest, as `sync.drift` tells it."""
-        entries = selection.apply(self._latest_entries())
+        entries = selection.apply(self._manifest.latest())
         return checkpoint(sync.drift(entries, self.listing(selection)))
 
     def accept(self, drift: DataFrame) -> None:
@@ -81,7 +81,7 @@ class Mirror:
         if discarded is not None:
             gone = discarded.selectExpr("path", "now() AS stored_at", "false AS present")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._append(in_series(changes))
+        self._manifest.put(in_series(changes))
 
     def receive(self, files: DataFrame) -> DataFrame:
         """Copy files in, as `copy_files` does, without recording them yet.
@@ -97,23 +97,4 @@ class Mirror:
         """Copy an inventory's files into the mirror, keeping their modified times."""
         failure = F.raise_error(F.concat_ws(": ", F.lit("cannot restore"), "path", "error"))
         present = F.when(F.col("error").isNull(), True).otherwise(failure)
-        self._append(copy_files(files, self.root).withColumn("present", present))
-
-    def _append(self, entries: DataFrame) -> None:
-        self._manifest.append(entries)
-        if len(self._current_batches()) > BATCHES_PER_COMPACTION:
-            self._manifest.append(self._latest_entries(), self._manifest.next_name() + _WHOLE)
-
-    def _current_batches(self) -> list[str]:
-        names = self._manifest.batches()
-        wholes = [place for place, name in enumerate(names) if name.endswith(_WHOLE)]
-        return names[max(wholes, default=0) :]
-
-    def _latest_entries(self) -> DataFrame:
-        batches = self._current_batches()
-        entries = self._manifest.read(with_batch=True, batches=batches)
-        if len(batches) > 1:
-            # The series follows from the path; naming it lets selections reach the Parquet scan.
-            newest_first = greatest_first("batch", "present")
-            entries = first_per_key(entries, ["path", *FILE_SERIES], newest_first)
-        return entries.drop("batch")
+        self._manifest.put(copy_files(files, self.root).withColumn("present", present))

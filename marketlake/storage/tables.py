@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables and logs whose writes can be repeated safely.
+"""Partitioned Parquet tables whose writes can be repeated safely.
 
 Tables are plain Hive-style Parquet, changed by appends and by Spark's dynamic partition overwrite.
 That overwrite stages all its files and then moves them into place, one partition at a time. If the
@@ -6,84 +6,42 @@ job stops in between, the next writer publishes what is left. A table takes one
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import ColumnOrName, blank_to_null, or_blank
-from marketlake.functions.epochs import day_of, iso_seconds
+from marketlake.functions.columns import or_blank
+from marketlake.markets import EVERYTHING, Selection
 from marketlake.operators.joins import with_keys, without_keys
-from marketlake.schemas import INSTRUMENT, Schema, conform, ddl, empty
-from marketlake.session import Bounded, checkpoint, counted
+from marketlake.operators.ordering import first_per_key
+from marketlake.schemas import conform, ddl, empty
+from marketlake.session import Bounded, checkpoint_and_count, counted
+from marketlake.storage import catalog
+from marketlake.storage.layouts import PARTITION, Layout, Partitions
 from marketlake.storage.locations import Location
 
-SYMBOL_BUCKET = "symbol_bucket"
-
 _STAGING = ".spark-staging-"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LEVEL = "\N{INFORMATION SEPARATOR ONE}"
 
-# The periods by which a table can be partitioned, as text that sorts in the order of time.
-_PERIODS = {
-    "ts_month": lambda time: F.left(day_of(time).cast("string"), F.lit(len("2024-01"))),
-    "ts_date": lambda time: day_of(time).cast("string"),
-    "ts_hour": lambda time: F.substring_index(iso_seconds(time), ":", 1),
-}
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is laid out.
-
-    Files are sorted by `sort_by`, so that Parquet statistics skip other markets and symbols.
-    `ts_month`, `ts_date` and `ts_hour` may partition a table without being in its schema, and are
-    then derived from the `time` column. So may `symbol_bucket`, which deals each market's symbols
-    into `buckets`, so that changing a few symbols leaves the files of most others alone.
-    """
-
-    schema: Schema
-    partition_by: Sequence[str]
-    sort_by: Sequence[str]
-    time: str = "ts_event"
-    buckets: int = 1
-
-    def periods(self, time: ColumnOrName) -> dict[str, Column]:
-        """The values that the table's date partition columns have at `time`."""
-        return {name: _PERIODS[name](time) for name in self.partition_by if name in _PERIODS}
-
-    @property
-    def stored_schema(self) -> Schema:
-        """The schema together with the derived partition columns."""
-        derived = [name for name in self.partition_by if name not in self.schema]
-        return {**self.schema, **dict.fromkeys(derived, "string")}
-
-    def to_stored(self, rows: DataFrame) -> DataFrame:
-        """Conform `rows` to the schema and add the derived partition columns."""
-        bucket = F.pmod(F.xxhash64(*INSTRUMENT), F.lit(self.buckets)).cast("string")
-        derivable = {**self.periods(self.time), SYMBOL_BUCKET: bucket}
-        derived = {name: derivable[name] for name in self.partition_by if name not in self.schema}
-        return conform(rows, self.schema).withColumns(derived)
-
-    def partition_key(self) -> Column:
-        """A row's partition as one string."""
-        values = (blank_to_null(F.col(name).cast("string")) for name in self.partition_by)
-        return F.concat_ws(_LEVEL, *(F.coalesce(value, F.lit(_NULL_PARTITION)) for value in values))
-
-    def partitions_seen(self) -> Column:
-        """An aggregate that gathers the keys of all partitions that have a row."""
-        return F.collect_set(self.partition_key()).alias("partitions")
+# The columns of Spark's `binaryFile` source, which lists files without opening them.
+_LISTED = {"path": "string", "modificationTime": "timestamp", "length": "long", "content": "binary"}
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Frozen or written `rows`, their `count`, and the `partitions` into which they fall."""
+    """Frozen `rows` on their way into a `table`, and their `count`."""
 
+    table: "Table"
     rows: DataFrame
     count: int
-    partitions: frozenset[str]
+
+    @cached_property
+    def partitions(self) -> Partitions:
+        """The partitions into which the rows fall."""
+        return self.table.partitions_of(self.rows)
 
     def matching(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows whose key occurs in the batch."""
@@ -96,60 +54,105 @@ class Batch:
 
 @dataclass(frozen=True)
 class Slice:
-    """The stored `rows` of the `partitions` that exist among those `asked` for; None is all."""
+    """The `rows`, hidden columns included, of the partitions `asked` for; None stands for all.
+
+    `files` pairs each row's `PARTITION` with its `file`, if there are any files.
+    """
 
     rows: DataFrame
-    partitions: frozenset[str] = frozenset()
-    asked: frozenset[str] | None = None
+    asked: Partitions | None = None
+    files: DataFrame | None = None
 
 
 class Table:
     """A partitioned table. It reads as `initial`, or as empty, until it is first written.
 
-    The first write carries `initial` over, which adopts existing data in the same pass.
+    The first write carries `initial` over, which adopts existing data in the same pass, and then
+    calls `on_adoption`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, initial: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        initial: DataFrame | None = None,
+        on_adoption: Callable[[], object] | None = None,
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self.layout = layout
         self._initial = initial
+        self._on_adoption = on_adoption
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._visible(self._scan()) if self.is_written() else self._unwritten()
+    def read(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The selected rows, from the buckets of the selected symbols alone."""
+        return self.entries(selection).drop(*self.layout.hidden)
+
+    def entries(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The selected rows just as they are stored: with hidden columns, and in every version."""
+        if not self.is_written():
+            return selection.apply(self._unwritten())
+        return selection.apply(self._restored(self._scan().where(self.layout.holding(selection))))
 
-    def read_between(self, start: int, end: int) -> DataFrame:
-        """Rows whose time is in [start, end), in microseconds, skipping other partitions."""
+    def read_between(self, start: int, end: int, selection: Selection = EVERYTHING) -> DataFrame:
+        """Like `read`, for times in [start, end), in microseconds, skipping other partitions."""
         in_range = F.col(self.layout.time).between(start, end - 1)
         if not self.is_written():
-            return self._unwritten().where(in_range)
-        first, last = self.layout.periods(F.lit(start)), self.layout.periods(F.lit(end - 1))
-        for name in first:
-            in_range &= F.col(name).between(first[name], last[name]) | F.col(name).isNull()
-        return self._visible(self._scan().where(in_range))
+            return self.read(selection).where(in_range)
+        wanted = self.layout.between(start, end) & self.layout.holding(selection)
+        return selection.apply(self._shown(self._scan().where(wanted & in_range)))
 
     def read_outside(self, part: Slice) -> DataFrame:
         """The rows of all partitions that `part` was not taken for."""
         if part.asked is None:
             return empty(self.spark, self.layout.schema)
-        return self._visible(self._scan().where(~self.layout.partition_key().isin(*part.asked)))
+        return self._shown(self.layout.matching(self._scan(), part.asked, "left_anti"))
+
+    def follow(self) -> DataFrame:
+        """The stored rows through the session's catalog, so that later queries see later writes."""
+        if self._is_initial():
+            return self.read()
+        schema, levels = self.layout.stored_schema, self.layout.partition_by
+        return self._shown(catalog.register(self.spark, self.location, schema, levels))
 
     def is_written(self) -> bool:
         """Whether the table has partitions of its own."""
-        prefix = f"{self.layout.partition_by[0]}="
-        return not self._is_initial() and any(n.startswith(prefix) for n in self.location.names())
+        return not self._is_initial() and bool(self._top_folders())
+
+    def written_ms(self) -> int | None:
+        """When a write last ended, by the store's clock; None before the first."""
+        marker = self.location / "_WRITTEN"
+        return marker.modified_ms() if marker.exists() else None
+
+    def versions(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The `version` of each `PARTITION` that may hold selected rows. No file is opened.
+
+        It is a hash of the names of the partition's files. Every write gives its files new names,
+        so no writer can change a partition without changing its version, even by a crash.
+        """
+        self.recover()
+        if not self.is_written():
+            return empty(self.spark, {PARTITION: "string", "version": "bigint"})
+        levels = {name: self.layout.stored_schema[name] for name in self.layout.partition_by}
+        files = self.spark.read.load(str(self.location), "binaryFile", ddl({**_LISTED, **levels}))
+        if selection.data_type and "data_type" in levels:
+            files = files.where(F.col("data_type") == selection.data_type)
+        version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1))).alias("version")
+        wanted = files.where(self.layout.holding(selection))
+        return wanted.groupBy(self.layout.partition_key()).agg(version)
 
     def freeze(self, rows: DataFrame) -> Batch:
-        """Compute incoming rows once, noting in the same pass how many there are and where."""
-        rows, seen = counted(self.layout.to_stored(rows), self.layout.partitions_seen())
-        frozen = checkpoint(rows).select(*self.layout.schema)
-        return Batch(frozen, seen.get["rows"], frozenset(seen.get["partitions"]))
+        """Compute incoming rows once, and count them in the same pass."""
+        return Batch(self, *checkpoint_and_count(conform(rows, self.layout.full_schema)))
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions into which rows fall. They need only the columns that decide it."""
+        keys = self.layout.to_stored(rows).select(self.layout.partition_key())
+        return Partitions.of(keys.distinct())
 
-    def slice(self, partitions: Collection[str] | DataFrame | None = None) -> Slice:
-        """The named partitions, those into which given rows fall, or all. No others are listed.
+    def slice(self, partitions: Partitions | DataFrame | None = None) -> Slice:
+        """Some partitions, those into which given rows fall, or all. No others are opened.
 
         A table that is still unwritten is one slice as a whole.
         """
@@ -157,34 +160,44 @@ class Table:
         if not self.is_written():
             return Slice(self._unwritten())
         if isinstance(partitions, DataFrame):
-            partitions = self._partitions_of(partitions)
-        asked = None if partitions is None else frozenset(partitions)
-        if not (folders := self._folders(asked)):
-            return Slice(empty(self.spark, self.layout.schema), asked=asked)
-        return Slice(self._visible(self._scan(*folders.values())), frozenset(folders), asked)
+            partitions = self.partitions_of(partitions)
+        folders = []
+        if partitions is not None:
+            tops = self._top_folders().items()
+            folders = [folder for top, folder in tops if partitions.may_lie_under(top)]
+            if not (folders and partitions.count):
+                return Slice(self._unwritten(), partitions)
+        stored = self._scan(*folders).withColumn("file", F.col("_metadata.file_path"))
+        if partitions is not None:
+            stored = self.layout.matching(stored, partitions, "left_semi")
+        files = stored.select(self.layout.partition_key(), "file")
+        return Slice(self._restored(stored), partitions, files)
 
     def overwrite(self, part: Slice, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions that `part` was taken for."""
-        rows, key = self.layout.to_stored(rows), self.layout.partition_key()
-        if part.asked is not None:
-            refusal = F.concat(F.lit("rows would wipe a partition outside their slice: "), key)
-            first = self.layout.partition_by[0]
-            guarded = F.when(key.isin(*part.asked), F.col(first)).otherwise(F.raise_error(refusal))
-            rows = rows.withColumn(first, guarded)
-        emptied = part.partitions - self._write(rows, "overwrite").partitions
+        rows = self.layout.to_stored(rows)
+        emptied = self._left_empty(part, rows)
+        self._write(rows, "overwrite")
         # A dynamic overwrite only replaces the partitions for which it gets a row.
-        nothing = empty(self.spark, self.layout.schema).drop(*self.layout.partition_by)
-        for folder in self._folders(emptied).values():
-            nothing.write.parquet(folder, "overwrite")
+        if emptied.count:
+            nothing = empty(self.spark, self.layout.full_schema).drop(*self.layout.partition_by)
+            for (file,) in emptied.rows.toLocalIterator():
+                nothing.write.parquet(unquote(file.rpartition("/")[0]), "overwrite")
+            catalog.refresh(self.spark, self.location)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
         self.recover()
-        if self.is_written():
-            self._write(self.layout.to_stored(rows), "append")
-        else:
-            first = self._unwritten().unionByName(conform(rows, self.layout.schema))
+        if self._is_initial():
+            first = self._unwritten().unionByName(conform(rows, self.layout.full_schema))
             self._write(self.layout.to_stored(first), "overwrite")
+        else:
+            self._write(self.layout.to_stored(rows), "append")
+
+    def adopt(self) -> None:
+        """Store the initial rows now, if they are not yet."""
+        if self._is_initial():
+            self.append(self._initial.limit(0))
 
     def replace(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Replace all stored rows of the keys that occur in `rows`; return the rows loaded.
@@ -192,38 +205,44 @@ class Table:
         The keys must determine the partition.
         """
         if self._initial is None and not self.location.exists():
-            return self._write(self.layout.to_stored(rows), "overwrite").count
+            return self._write(self.layout.to_stored(rows), "overwrite")
         batch = self.freeze(rows)
-        self.exchange(batch, keys, batch.rows)
+        self.upsert(batch, keys)
         return batch.count
 
-    def exchange(self, outgoing: Batch, keys: Sequence[str], rows: DataFrame) -> None:
-        """Put `rows` in place of all stored rows whose key occurs in `outgoing`.
+    def upsert(self, batch: Batch, keys: Sequence[str]) -> None:
+        """Like `replace`, for rows that are frozen already."""
+        self.recover()
+        stored = self.slice(batch.partitions if self.is_written() else None).rows
+        self.revise(batch.matching(stored, keys), partial(batch.untouched, keys=keys), batch.rows)
+
+    def revise(
+        self, leaving: DataFrame, keep: Callable[[DataFrame], DataFrame], rows: DataFrame
+    ) -> None:
+        """Add `rows`, and drop the stored rows `leaving`, which are those that `keep` filters out.
 
-        Only the partitions that hold such a key are rewritten; to the others, rows are appended.
+        Only the partitions that lose a row are rewritten; to the others, rows are appended.
         """
-        rows, part = conform(rows, self.layout.schema), self.slice(outgoing.partitions)
+        rows = self.layout.to_stored(rows)
+        part = self.slice(leaving)
         if part.asked is None:
-            self.overwrite(part, outgoing.untouched(part.rows, keys).unionByName(rows))
+            self.overwrite(part, keep(part.rows).unionByName(rows.select(part.rows.columns)))
             return
-        taken = self._partitions_of(outgoing.matching(part.rows, keys))
-        rows, is_taken = self.layout.to_stored(rows), self.layout.partition_key().isin(*taken)
-        if taken:
-            part = self.slice(taken)
-            entering = rows.where(is_taken).select(*self.layout.schema)
-            self.overwrite(part, outgoing.untouched(part.rows, keys).unionByName(entering))
-        if outgoing.partitions - taken:
-            self._write(rows.where(~is_taken), "append")
+        if part.asked.count:
+            entering = self.layout.matching(rows, part.asked, "left_semi").select(part.rows.columns)
+            self.overwrite(part, keep(part.rows).unionByName(entering))
+            rows = self.layout.matching(rows, part.asked, "left_anti")
+        if not rows.isEmpty():
+            self._write(rows, "append")
 
     def replace_between(self, rows: DataFrame, start: int, end: int) -> None:
         """Make `rows` the whole content of the time range [start, end), in microseconds."""
-        in_range = F.col(self.layout.time).between(start, end - 1)
+        in_range = F.col(self.layout.time).between(start, end - 1).eqNullSafe(True)
         fresh = self.freeze(rows.where(in_range))
         self.recover()
-        part = self.slice(fresh.partitions | self._partitions_of(self.read_between(start, end)))
-        self.overwrite(part, part.rows.where(~in_range.eqNullSafe(True)).unionByName(fresh.rows))
+        self.revise(self.read_between(start, end), lambda old: old.where(~in_range), fresh.rows)
 
-    def consolidate(self, partitions: Collection[str] | None = None) -> None:
+    def consolidate(self, partitions: Partitions | None = None) -> None:
         """Rewrite partitions that many appends have left in small files."""
         part = self.slice(partitions)
         self.overwrite(part, part.rows)
@@ -238,105 +257,98 @@ class Table:
                 done.rename("_PUBLISHED")
 
     def _is_initial(self) -> bool:
-        return self._initial is not None and not (self.location / "_WRITTEN").exists()
-
-    def _partitions_of(self, rows: DataFrame) -> frozenset[str]:
-        keys = self.layout.to_stored(rows).select(self.layout.partition_key()).distinct()
-        return frozenset(key for (key,) in keys.collect())
-
-    def _folders(self, partitions: frozenset[str] | None) -> dict[str, str]:
-        """The folder of each of these partitions that exists, or of all."""
-        if partitions is not None and not partitions:
-            return {}
-        found = {(): str(self.location)}
-        for depth, column in enumerate(self.layout.partition_by, 1):
-            on_the_way = {tuple(key.split(_LEVEL)[:depth]) for key in partitions or ()}
-            children = (
-                ((*values, unquote(name.removeprefix(f"{column}="))), f"{folder}/{name}")
-                for values, folder in found.items()
-                for name in Location(self.spark, folder).names()
-                if name.startswith(f"{column}=")
-            )
-            found = {key: path for key, path in children if partitions is None or key in on_the_way}
-        return {_LEVEL.join(values): folder for values, folder in found.items()}
+        return self._initial is not None and self.written_ms() is None
+
+    def _top_folders(self) -> dict[str, str]:
+        """The folders of the first level, by their value. One request lists them."""
+        prefix, root = f"{self.layout.partition_by[0]}=", str(self.location)
+        names = (name for name in self.location.names() if name.startswith(prefix))
+        return {unquote(name.removeprefix(prefix)): f"{root}/{name}" for name in names}
+
+    def _left_empty(self, part: Slice, rows: DataFrame) -> Bounded:
+        """A `file` of each partition of the slice that `rows` miss. Rows outside it are refused."""
+        if part.asked is None and part.files is None:
+            return Bounded(rows.limit(0), 0)
+        is_asked = F.lit(part.asked is None).alias("asked")
+        facts = rows.select(self.layout.partition_key(), is_asked, F.lit(True).alias("filled"))
+        if part.asked is not None:
+            asked = part.asked.rows.selectExpr(PARTITION, "true AS asked")
+            facts = facts.unionByName(asked, allowMissingColumns=True)
+        files = empty(self.spark, {"file": "string"}) if part.files is None else part.files
+        known = facts.unionByName(files, allowMissingColumns=True).groupBy(PARTITION)
+        each = known.agg(*(F.max(name).alias(name) for name in ("asked", "filled", "file")))
+        refusal = F.concat(F.lit("rows would wipe a partition outside their slice: "), PARTITION)
+        missed = F.when(F.col("asked"), F.col("filled").isNull()).otherwise(F.raise_error(refusal))
+        return checkpoint_and_count(each.where(missed).select("file"))
 
     def _unwritten(self) -> DataFrame:
         if self._is_initial():
-            return conform(self._initial, self.layout.schema)
-        return empty(self.spark, self.layout.schema)
+            return conform(self._initial, self.layout.full_schema)
+        return empty(self.spark, self.layout.full_schema)
 
     def _scan(self, *folders: str, root: Location | None = None) -> DataFrame:
         base = str(root or self.location)
         reader = self.spark.read.schema(ddl(self.layout.stored_schema)).option("basePath", base)
         return reader.parquet(*(folders or [base]))
 
-    def _visible(self, stored: DataFrame) -> DataFrame:
-        """The schema's columns, with the '' that a partition folder records as null restored."""
-        schema = self.layout.schema
+    def _restored(self, stored: DataFrame) -> DataFrame:
+        """The full schema's columns, with the '' that a partition folder records as null."""
+        schema = self.layout.full_schema
         texts = [name for name in self.layout.partition_by if schema.get(name) == "string"]
         restored = stored.withColumns({name: or_blank(name) for name in texts})
         return restored.selectExpr(*(f"`{name}`" for name in schema))
 
-    def _write(self, rows: DataFrame, mode: str) -> Batch:
-        """Write evenly sized, sorted files: rebalancing splits big partitions and joins small."""
-        partition_by = list(self.layout.partition_by)
-        balanced = rows.hint("rebalance", *partition_by)
-        balanced, seen = counted(balanced, self.layout.partitions_seen())
-        ordered = balanced.sortWithinPartitions(*partition_by, *self.layout.sort_by)
-        _save(ordered, self.location, partition_by, mode)
-        (self.location / "_WRITTEN").touch()
-        return Batch(rows, seen.get["rows"], frozenset(seen.get["partitions"]))
+    def _shown(self, stored: DataFrame) -> DataFrame:
+        return self._restored(stored).drop(*self.layout.hidden)
 
-
-class Log:
-    """An append-only table with one partition per appended batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self.spark = spark
-        self.location = Location(spark, path)
-        self.schema = schema
-
-    def batches(self) -> list[str]:
-        """The names of the batches appended so far."""
-        names = self.location.names()
-        return [unquote(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
-
-    def read(self, with_batch: bool = False, batches: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of some `batches`, optionally with the name of their `batch`."""
-        schema, root = {**self.schema, "batch": "string"}, str(self.location)
-        if self.batches() if batches is None else batches:
-            reader = self.spark.read.schema(ddl(schema)).option("basePath", root)
-            rows = reader.parquet(*([f"{root}/batch={name}" for name in batches or ()] or [root]))
+    def _write(self, rows: DataFrame, mode: str) -> int:
+        """Write evenly sized, sorted files: rebalancing splits big partitions and joins small."""
+        # Spark would publish, along with this write, the finished tasks of a killed append.
+        if (unpublished := self.location / "_temporary").exists():
+            unpublished.rename(f"_abandoned-{uuid.uuid4().hex}")
+        partition_by, adopts = list(self.layout.partition_by), self._is_initial()
+        order = [*partition_by, *self.layout.sort_by]
+        if self.layout.files_in_order:
+            dealt, seen = counted(rows.repartitionByRange(*order))
         else:
-            rows = empty(self.spark, schema)
-        return rows if with_batch else rows.drop("batch")
-
-    def next_name(self) -> str:
-        """A new name that sorts after those given before."""
-        return f"{len(self.batches()):010d}-{uuid.uuid4().hex}"
+            dealt, seen = counted(rows.hint("rebalance", *partition_by))
+        writer = dealt.sortWithinPartitions(order).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self.location), mode, partition_by)
+        (self.location / "_WRITTEN").stamp()
+        catalog.refresh(self.spark, self.location)
+        if adopts and self._on_adoption:
+            self._on_adoption()
+        return seen.get["rows"]
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add a batch; an empty one leaves no file.
 
-        Unnamed batches get names that sort in the order of their appends. Appending a named batch
-        again takes the place of its earlier attempt, so a replayed job logs nothing twice.
-        """
-        name = batch or self.next_name()
-        rows = conform(rows, self.schema).hint("rebalance").withColumn("batch", F.lit(name))
-        _save(rows, self.location, ["batch"], "overwrite")
-
-
-def content_name(job: str, columns: Sequence[str]) -> Column:
-    """An aggregate that names a log's batch after the job and its input, in any order of rows."""
-    total = F.sum(F.xxhash64(*columns).cast("decimal(38)"))
-    return F.concat_ws("-", F.lit(job), F.count("*"), F.hex(F.xxhash64(total))).alias("batch")
-
-
-def batch_name(job: str, rows: DataFrame) -> str:
-    """The `content_name` of `rows`, under which a rerun on them replaces what it logged before."""
-    return rows.agg(content_name(job, rows.columns)).first()[0]
+class ChangeLog(Table):
+    """A table that gets new versions of its rows as appends, and picks among them on reading.
 
+    A writer reads nothing and replaces no file, so it costs only its own rows and never disturbs a
+    reader. Adding the same rows again changes nothing. `slice` and `follow` give all versions.
+    """
 
-def _save(rows: DataFrame, location: Location, partition_by: list[str], mode: str) -> None:
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(str(location))
+    def read(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The version that counts of each selected row."""
+        return self.merged(self.entries(selection))
+
+    def read_between(self, start: int, end: int, selection: Selection = EVERYTHING) -> DataFrame:
+        """Like `read`, for [start, end). Only a time that is part of the key skips partitions."""
+        if self.layout.time in self.layout.key:
+            return self.merged(super().read_between(start, end, selection))
+        return self.read(selection).where(F.col(self.layout.time).between(start, end - 1))
+
+    def merged(self, entries: DataFrame) -> DataFrame:
+        """Among some entries, the one that counts for each key."""
+        order = [F.expr(value).desc() for value in self.layout.greatest]
+        return first_per_key(entries, self.layout.key, order)
+
+    def add(self, rows: DataFrame) -> None:
+        """Append new versions, but none that another of them supersedes."""
+        self.append(self.merged(rows))
+
+    def compact(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the log with what `keep` leaves of the rows that count. This replaces files."""
+        part = self.slice()
+        if part.files is not None:
+            self.overwrite(part, self.freeze(keep(self.merged(part.rows))).rows)

@@ -2,6 +2,6 @@
 
 Messages are delivered at least once and may come hours late, and none may be dropped for it. A
 watermark would drop them, and state without a watermark would grow for ever. So these jobs keep no
-streaming state: each micro-batch corrects the date partitions that its messages belong to, in a way
-that does no harm when a batch is replayed after a stop.
+streaming state: each micro-batch appends its rows to a log and recomputes what depends on them, in
+a way that does no harm when a batch is replayed after a stop.
 """

@@ -1,138 +1,116 @@
-"""Keeping candle, trade and funding tables current from the live feed.
+"""Keeping candle, trade, funding and quote tables current from the live feed.
 
-They have the columns of the lake's tables, and those that decide between two messages. A batch
-reads and writes only the hours that it touches. `Lake.current` lays them over the stored rows.
+Each is a change log with the columns of the lake's table, and those that decide between two
+messages. A batch appends its own rows and reads nothing, so its cost does not depend on what came
+before, and a replayed batch does no harm. `Lake.current` lays the logs over the stored rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.epochs import floor_div
-from marketlake.markets import FUTURES_MARKETS
+from marketlake.markets import EXCHANGE, FUTURES_MARKETS
 from marketlake.operators import lineage, silver
-from marketlake.operators.candles import CANDLE
-from marketlake.operators.joins import without_keys
-from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.schemas import INSTRUMENT
-from marketlake.session import checkpoint, counted, together
+from marketlake.session import together
 from marketlake.sources import feeds
 from marketlake.storage.lake import Lake
-from marketlake.storage.tables import Batch, Table
+from marketlake.storage.tables import Batch
 from marketlake.streaming.runner import for_each_batch
 
-TRADE_IDS_PER_BLOCK = 1 << 22
-
-
-def keep_candles(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep each candle's newest update in `live_klines`. A late, older update changes nothing."""
-    newest_first = greatest_first("event_ms", "message_id")
-
-    def upsert(table: Table, batch: Batch) -> None:
-        part = table.slice(batch.partitions)
-        table.overwrite(part, first_per_key(part.rows.union(batch.rows), CANDLE, newest_first))
 
+def _candles(messages: DataFrame) -> DataFrame:
     updates = feeds.candle_updates(messages).dropna(subset=["bar_interval", "open_time"])
-    candles = silver.from_wire_candles(updates, "ws_stream", F.col("received_at"))
-    return _keep(candles, lake, "live_klines", upsert, every)
-
+    return silver.from_wire_candles(updates, "ws_stream", F.col("received_at"))
 
-def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep each trade once in `live_trades`, as its message with the least id reported it.
-
-    New trades are appended; an hour is rewritten only when a stored trade of it is superseded. Two
-    messages may put one trade in different hours. To find the other without scanning the table, a
-    small index has each hour's range of ids, so trades that come in order meet no stored ones.
-    """
-    trade = ["trade_id", *INSTRUMENT]
-    wins = F.col("stored_id").isNull() | (F.col("message_id") < F.col("stored_id"))
-
-    def upsert(table: Table, batch: Batch) -> None:
-        arrived = first_per_key(batch.rows, trade, ["message_id"])
-        hour = table.layout.periods("ts_event")["ts_hour"]
-        hours = _index_hours(lake, batch.rows.withColumn("hour", hour))
-        stored = table.slice(hours).rows.select(
-            *trade, F.col("message_id").alias("stored_id"), hour.alias("stored_hour")
-        )
-        winners, seen = counted(
-            arrived.join(stored, trade, "left").where(wins),
-            F.collect_set("stored_hour").alias("superseded"),
-        )
-        winners = checkpoint(winners)
-        if superseded := seen.get["superseded"]:
-            part = table.slice(superseded)
-            table.overwrite(part, without_keys(part.rows, winners, trade))
-        table.append(winners)
 
+def _trades(messages: DataFrame) -> DataFrame:
     derived = {
         "side": silver.taker_side("is_buyer_maker"),
         "agg_trade_id": F.col("trade_id"),
         "rtype": F.lit("agg"),
     }
-    trades = _stamped(feeds.trades(messages).withColumns(derived), "aggTrades")
-    return _keep(trades, lake, "live_trades", upsert, every)
+    return _stamped(feeds.trades(messages).withColumns(derived), "aggTrades")
+
+
+def _mark_prices(messages: DataFrame) -> DataFrame:
+    marks = feeds.mark_prices(messages.where(F.col("trade_type").isin(*FUTURES_MARKETS)))
+    return _stamped(marks.withColumn("funding_timestamp", F.col("ts_event")), "fundingRate")
+
+
+def _quotes(messages: DataFrame) -> DataFrame:
+    return _stamped(feeds.best_quotes(messages.where(F.col("exchange") == EXCHANGE)), "bookTicker")
+
+
+def _stamped(rows: DataFrame, data_type: str) -> DataFrame:
+    origin = {"source": "ws_stream", "data_type": data_type, "bar_interval": ""}
+    labelled = rows.withColumns({name: F.lit(value) for name, value in origin.items()})
+    return silver.stamp(labelled, F.col("received_at"))
+
 
+DECODERS = {
+    "live_klines": _candles,
+    "live_trades": _trades,
+    "live_funding": _mark_prices,
+    "live_quotes": _quotes,
+}
 
-def _index_hours(lake: Lake, trades: DataFrame) -> list[str]:
-    """Add these trades to the index; give the hours that may already hold some of their ids."""
-    index, block = lake.table("live_trade_hours"), [*INSTRUMENT, "id_block"]
 
-    def spans(rows: DataFrame, first: str, last: str) -> DataFrame:
-        bounds = (F.min(first).alias("first_id"), F.max(last).alias("last_id"))
-        return rows.groupBy(*block, "hour").agg(*bounds)
+def keep_candles(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep each candle's newest update in `live_klines`. A late, older update changes nothing."""
+    return keep_tables(messages, lake, "live_klines", ["live_klines"], every)
 
-    in_blocks = trades.withColumn("id_block", floor_div("trade_id", TRADE_IDS_PER_BLOCK))
-    arrived = index.freeze(spans(in_blocks, "trade_id", "trade_id"))
-    part = index.slice(arrived.partitions)
-    wanted = arrived.rows.selectExpr(*block, "first_id AS least", "last_id AS greatest")
-    overlapping = part.rows.join(wanted, block).where("first_id <= greatest AND last_id >= least")
-    hours = [hour for (hour,) in overlapping.select("hour").distinct().collect()]
-    index.overwrite(part, spans(part.rows.union(arrived.rows), "first_id", "last_id"))
-    return hours
+
+def keep_trades(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep each trade once in `live_trades`, as its message with the least id reported it."""
+    return keep_tables(messages, lake, "live_trades", ["live_trades"], every)
 
 
 def keep_funding(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append each futures mark price message once to `live_funding`."""
+    """Keep each futures mark price message once in `live_funding`."""
+    return keep_tables(messages, lake, "live_funding", ["live_funding"], every)
 
-    def append_new(table: Table, batch: Batch) -> None:
-        stored = table.slice(batch.partitions).rows
-        table.append(batch.rows.distinct().join(stored, "message_id", "left_anti"))
 
-    marks = feeds.mark_prices(messages.where(F.col("trade_type").isin(*FUTURES_MARKETS)))
-    funding = _stamped(marks.withColumn("funding_timestamp", F.col("ts_event")), "fundingRate")
-    return _keep(funding, lake, "live_funding", append_new, every)
+def keep_lake(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Do the work of `keep_candles`, `keep_trades` and `keep_funding` in a single stream."""
+    tables = ["live_klines", "live_trades", "live_funding"]
+    return keep_tables(messages, lake, "live_lake", tables, every)
 
 
-def _keep(
-    rows: DataFrame, lake: Lake, name: str, store: Callable[[Table, Batch], None], every: str | None
+def keep_tables(
+    messages: DataFrame, lake: Lake, stream: str, tables: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
-    """Decode each micro-batch once, `store` it in the table `name`, and log it under its number."""
-    table = lake.table(name)
+    """Keep some of the `DECODERS`' tables. A stream of the same name resumes where this stops."""
 
-    def apply(arrived: DataFrame, number: int) -> None:
-        batch = table.freeze(arrived)
-        together(
-            lake.spark,
-            lambda: store(table, batch),
-            lambda: _log_streamed(lake, batch.rows, f"{name}_{number}"),
-        )
+    def apply(batch: DataFrame, number: int) -> None:
+        store_messages(batch, lake, tables, f"{stream}_{number}")
 
-    return for_each_batch(rows, lake, name, apply, every)
+    return for_each_batch(messages, lake, stream, apply, every)
 
 
-def _stamped(rows: DataFrame, data_type: str) -> DataFrame:
-    origin = {"source": "ws_stream", "data_type": data_type, "bar_interval": ""}
-    labelled = rows.withColumns({name: F.lit(value) for name, value in origin.items()})
-    return silver.stamp(labelled, F.col("received_at"))
+def store_messages(
+    messages: DataFrame, lake: Lake, tables: Sequence[str], batch_name: str
+) -> dict[str, Batch]:
+    """Append one batch's rows to some live tables, log them once, and give them by table."""
+
+    def decode(name: str) -> Batch:
+        return lake.table(name).freeze(DECODERS[name](messages))
+
+    batches = together(lake.spark, *(partial(decode, name) for name in tables))
+    appends = (partial(batch.table.add, batch.rows) for batch in batches if batch.count)
+    together(lake.spark, *appends, partial(_log_streamed, lake, batches, batch_name))
+    return dict(zip(tables, batches))
 
 
-def _log_streamed(lake: Lake, rows: DataFrame, batch_name: str) -> None:
-    now = datetime.now(UTC)
-    days = rows.groupBy(*INSTRUMENT, "data_type", F.col("ts_date").alias("data_date"))
+def _log_streamed(lake: Lake, batches: Iterable[Batch], batch_name: str) -> None:
+    now, day = datetime.now(UTC), [*INSTRUMENT, "data_type", "ts_date"]
+    rows = reduce(DataFrame.union, (batch.rows.select(day) for batch in batches))
+    counts = rows.groupBy(day).agg(F.count("*").alias("row_count"))
     message = F.format_string("streamed %d %s messages", "row_count", "data_type")
-    counts = days.agg(F.count("*").alias("row_count"))
-    events = lineage.new_events(counts, "streamed", now, message, ["data_type", "row_count"])
+    dated = counts.withColumnRenamed("ts_date", "data_date")
+    events = lineage.new_events(dated, "streamed", now, message, ["data_type", "row_count"])
     lake.log_own_events(events, now, batch_name)

@@ -10,6 +10,8 @@ from marketlake.schemas import STREAM_MESSAGES, ddl
 from marketlake.storage.lake import Lake
 from marketlake.storage.locations import Location
 
+BYTES_PER_BATCH = 256 << 20
+
 _SMALLEST_REPLAY_FILE = 4_000
 
 
@@ -17,13 +19,18 @@ def read_messages(
     spark: SparkSession,
     folder: str,
     file_format: str = "parquet",
+    bytes_per_batch: int = BYTES_PER_BATCH,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The stream of messages that a collector lands as files in `folder`."""
+    """The stream of messages that a collector lands as files in `folder`.
+
+    However large a backlog is, a batch takes files of at most `bytes_per_batch` together, or one
+    larger file. `files_per_batch` bounds their number instead.
+    """
     reader = spark.readStream.format(file_format).schema(ddl(STREAM_MESSAGES))
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+        return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).load(folder)
 
 
 def replay(messages: DataFrame, folder: str, batches: int = 3) -> DataFrame:

@@ -28,6 +28,7 @@ FIELDS = {
     "aggTrades": "agg_trade_id,price,quantity,first,last,transact_time,is_buyer_maker",
     "trades": "trade_id,price,qty,quote_qty,time",
     "fundingRate": "calc_time,hours,last_funding_rate",
+    "bookDepth": "timestamp,percentage,depth,notional",
 }
 
 
@@ -139,7 +140,8 @@ def ingest_archive_report(folder):
     return [(*series, *totals, int(totals[3] > 0)) for series, totals in counts.items()]
 
 
-def load_changed_files(folder):
+def updated_mirror(folder):
+    """The mirror's files, those that an update copies, and each loadable one's state after it."""
     local = {file["path"]: file for file in table(folder, "local_files")}
     copied = {
         path: file
@@ -147,21 +149,32 @@ def load_changed_files(folder):
         if file["content"] is not None
         if (path := file["path"]) not in local or local[path]["modified"] < file["modified"]
     }
-    files, counts, volumes = local | copied, defaultdict(Counter), defaultdict(list)
+    files = local | copied
     after, covered = list(loadable(files.values())), set()
     for path, series, rows in after:
-        stated = files.get(f"{path}.CHECKSUM", {"content": b""})["content"].split()[:1]
-        is_sound = stated == [hashlib.sha256(files[path]["content"]).hexdigest().encode()]
-        last = named_day_ms(path, months=True)
+        is_sound, last = matches_sidecar(files, path), named_day_ms(path, months=True)
         if is_sound and last and rows is not None and re.search(r"(?<!/_filled)/[^/]*\.zip$", path):
             length = 1 if named_day_ms(path) else day(last * 1000).day
             covered |= {(series, last - back * DAY_MS) for back in range(length)}
+    states = [
+        (path, series, rows, "/_filled/" in path and (series, named_day_ms(path)) in covered)
+        for path, series, rows in after
+    ]
+    return local, copied, states
+
+
+def matches_sidecar(files, path):
+    stated = (files.get(f"{path}.CHECKSUM", {}).get("content") or b"").split()[:1]
+    return stated == [hashlib.sha256(files[path]["content"]).hexdigest().encode()]
+
+
+def load_changed_files(folder):
+    local, copied, after = updated_mirror(folder)
+    counts, volumes = defaultdict(Counter), defaultdict(list)
     for _, series, rows in loadable(local.values()):
         counts[series]["before"] += len(rows or [])
-    for path, series, rows in after:
-        is_backfill = "/_filled/" in path
-        retired = is_backfill and (series, named_day_ms(path)) in covered
-        rows = [] if retired else rows or []
+    for path, series, rows, retired in after:
+        is_backfill, rows = "/_filled/" in path, [] if retired else rows or []
         counts[series].update(retired=int(retired), after=len(rows), filled=len(rows) * is_backfill)
         counts[series]["updated" if path in local else "new"] += path in copied
         field = {"klines": "volume", "aggTrades": "quantity", "trades": "qty"}.get(series.data_type)

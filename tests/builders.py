@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 import zipfile
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
@@ -141,3 +142,15 @@ def pages(spark, rows):
     numbered = [{"page_id": number, **row} for number, row in enumerate(rows)]
     usual = {"listing_id": 1, "prefix": "data/spot/daily/klines/", "fetched_at": 1, "status": 200}
     return frame(spark, schemas.LISTING_PAGES, numbered, **usual)
+
+
+@contextmanager
+def unreadable(folder, pattern):
+    """Spoil some files for the length of a block, so that a job fails if it opens any of them."""
+    contents = {file: file.read_bytes() for file in folder.glob(pattern)}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

@@ -1,4 +1,7 @@
+import json
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -8,6 +11,7 @@ import tests
 from marketlake.session import build_session
 from marketlake.storage.lake import Lake
 from marketlake.storage.mirror import Mirror
+from marketlake.streaming import runner
 
 # Stand-ins for the exchange run inside tasks, which cannot import the tests.
 cloudpickle.register_pickle_by_value(tests)
@@ -46,3 +50,33 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def mirror(spark, tmp_path):
     return Mirror(spark, tmp_path / "mirror")
+
+
+@pytest.fixture
+def deliver(spark, lake, tmp_path):
+    """Lands messages, and runs a job from its checkpoint until it has caught up."""
+    folder, numbers = tmp_path / "landed", count()
+    folder.mkdir()
+
+    def run(job, *messages):
+        if messages:
+            (folder / f"{next(numbers)}.json").write_text("\n".join(map(json.dumps, messages)))
+        job(runner.read_messages(spark, str(folder), "json"), lake).awaitTermination()
+
+    return run
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Gives a block whose job must end, as if killed, on reaching the named function."""
+
+    def stop(*_, **__):
+        raise InterruptedError("stopped by the test")
+
+    @contextmanager
+    def block(owner, name):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, name, stop)
+            yield
+
+    return block

@@ -125,9 +125,10 @@ def shell(spark, tmp_path):
     shorthands = {
         "series": "--market spot --type klines --interval 1h",
         "bucket": f"--listing-url https://example.invalid --download-url file://{tmp_path}/bucket",
-        "api": "--api spot=https://example.invalid",
+        "api": "--api spot=https://example.invalid --weight-budget 600000",
         "mirror": f"--mirror {tmp_path}/mirror",
         "lake": f"--lake {tmp_path}/lake",
+        "folder": f"--folder {tmp_path}/exported",
     }
 
     def run(line):
@@ -170,6 +171,11 @@ def test_the_single_commands_work_together(shell):
         "load {series} {mirror} {lake}": (0, 1),
         "check-mirror {mirror} --check-integrity": (0, 1),
         "fill-lake {series} {api} {lake} --lookback-days 0": (0, 1),
+        "complete {series} {api} {mirror} {lake}": (0, 2),
+        "plan-requests {lake} --lookback-days 0": (0, 1),
+        "replay {series} {bucket} {mirror} {lake}": (0, 0),
+        "track-health {lake}": (0, 0),
+        "export-tapes {lake} {folder}": (0, 1),
         "repair {series} {bucket} {mirror} --dry-run": (0, 1),
         "discarded {mirror}": (0, 0),
         "look-up-symbols --market spot {bucket} {lake} --quotes usdt": (0, 2),

@@ -6,11 +6,13 @@ from marketlake.markets import Selection
 from marketlake.operators.verification import audit_checksums
 from marketlake.plans import filling, ingest
 from marketlake.sources.api import LiveApi, RecordedApi
+from marketlake.sources.rate_limits import RateLimit
 from tests.builders import NOW, candle, candle_files, january, klines, ms, responses, stock, us
 from tests.comparing import rows_of
 
 HOURLY = Selection("spot", data_type="klines", symbols=["AAUSDT"], interval="1h")
 URLS = {"spot": "https://example.invalid"}
+GENEROUS = RateLimit(budget=600_000)
 
 
 def test_missing_days_come_back_exactly_once(spark, mirror, lake):
@@ -51,7 +53,7 @@ def test_live_candles_are_fetched_in_pages_of_at_most_1000(mirror, lake):
         return 200, json.dumps([candle(time) for time in opens])
 
     minutes = Selection("spot", data_type="klines", symbols=["AAUSDT"], interval="1m")
-    api = LiveApi(URLS, exchange)
+    api = LiveApi(URLS, exchange, GENEROUS)
     filled = filling.fill_range(api, mirror, lake, NOW, minutes, january(1), january(3))
     assert rows_of(filled.ranges, "rows_filled") == [(2 * 1440,)]
 
@@ -65,7 +67,7 @@ def test_a_busy_hour_of_trades_is_fetched_completely(mirror, lake):
         return 200, json.dumps(wanted[query.get("fromId", 0) :][: query["limit"]])
 
     trades = Selection("spot", data_type="aggTrades", symbols=["AAUSDT"])
-    api = LiveApi(URLS, exchange)
+    api = LiveApi(URLS, exchange, GENEROUS)
     filled = filling.fill_range(api, mirror, lake, NOW, trades, january(1), january(1, 2))
     assert rows_of(filled.rows, "entry_id") == [(number,) for number in range(2500)]
 
@@ -112,6 +114,6 @@ def test_a_month_goes_out_under_the_name_that_the_api_knows(mirror, lake):
         return (200, json.dumps([candle(ms(1))])) if query["interval"] == "1M" else (400, None)
 
     months = Selection("spot", data_type="klines", symbols=["AAUSDT"], interval="1mo")
-    api = LiveApi(URLS, exchange)
+    api = LiveApi(URLS, exchange, GENEROUS)
     filled = filling.fill_range(api, mirror, lake, NOW, months, january(1), january(3))
     assert rows_of(filled.ranges, "bar_interval", "status") == [("1mo", "filled")]

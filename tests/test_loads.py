@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from marketlake import schemas
@@ -6,6 +8,7 @@ from marketlake.plans import candle_loads
 from marketlake.plans.compaction import compact_trades
 from marketlake.sources.api import RecordedApi
 from marketlake.storage.lake import Lake
+from marketlake.storage.notes import PartitionNotes
 from marketlake.storage.tables import Table
 from tests.builders import NOW, candle, klines, ms, raw_klines, responses, trades, us
 from tests.comparing import rows_of
@@ -40,6 +43,22 @@ def test_merging_prefers_the_trusted_source_and_can_be_repeated(spark, lake):
     assert closes(lake) == [(us(1), 1.0), (us(1, 1), 7.0), (us(1, 2), 7.0), (us(2), 1.0)]
 
 
+def test_a_merge_cleans_what_other_writers_left_and_spares_clean_days(spark, lake, tmp_path):
+    def merge_days(*days):
+        batch = raw_klines(spark, [{"open_time": str(ms(day))} for day in days])
+        return rows_of(candle_loads.merge_batch(batch, lake), "ts_event")
+
+    merge_days(1, 2, 3)
+    clean_day = set((tmp_path / "lake/klines/ts_date=2024-01-01").rglob("*"))
+    candle_loads.replace_days(raw_klines(spark, [{"open_time": str(ms(2))}] * 2), lake)
+    misdated = {"ts_event": us(3), "ts_date": date(2024, 1, 9), "ingested_at": 9, "close": 7.0}
+    lake.table("klines").append(klines(spark, [misdated, {}]))
+    assert merge_days(4) == [(us(day),) for day in (1, 2, 3, 4)]
+    assert closes(lake) == [(us(1), 1.0), (us(2), 1.0), (us(3), 7.0), (us(4), 1.0)]
+    assert set((tmp_path / "lake/klines/ts_date=2024-01-01").rglob("*")) == clean_day
+    assert PartitionNotes(lake.table("klines"), "merge").dirty().count == 0
+
+
 def test_the_gate_loads_whole_days_or_nothing_of_them(spark, lake):
     times = [ms(1), ms(2), us(2), ms(3)]
     rows = [{"open_time": str(time)} for time in times] + [{"open_time": str(ms(3, 1)), "low": "2"}]
@@ -109,6 +128,14 @@ def test_healing_adds_only_the_missing_opens(spark, lake):
     assert closes(lake) == [(us(1), 1.0), (us(1, 1), 2.0), (us(1, 3), 1.0)]
 
 
+def test_a_failed_call_of_a_healing_becomes_a_dead_letter(spark, lake):
+    lake.table("klines").append(klines(spark, [{"ts_event": us(1)}, {"ts_event": us(1, 2)}]))
+    api = RecordedApi(responses(spark, [{"status": 502, "start_ms": ms(1), "end_ms": ms(2)}]))
+    assert rows_of(candle_loads.heal_gaps(api, lake, NOW), "status") == [("partial",)]
+    problem = f"spot 1h, {ms(1, 1)} to {ms(1, 2)}: HTTP 502"
+    assert rows_of(lake.dead_letters.read(), "source", "error") == [("gap_heal", problem)]
+
+
 def test_compaction_finds_versions_across_days_and_rewrites_only_those(spark, lake, tmp_path):
     rows = [
         {"trade_id": 1, "ts_event": us(1), "source": "ws_stream", "ingested_at": 9},

@@ -136,7 +136,7 @@ def test_a_file_listed_without_a_size_is_downloaded(spark, mirror):
 
 
 def test_a_long_manifest_is_read_from_its_last_whole_copy(mirror, monkeypatch):
-    monkeypatch.setattr("marketlake.storage.mirror.BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("marketlake.storage.logs.BATCHES_PER_COMPACTION", 2)
     for day in range(1, 5):
         stock(mirror, {candle_path(day): "x"})
     assert paths_in(mirror) == set(map(candle_path, range(1, 5)))

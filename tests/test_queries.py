@@ -9,18 +9,20 @@ import pytest
 
 from marketlake.queries.catalog import QUERIES
 from marketlake.queries.statements import statement
-from tests.brute_force import BRUTE_FORCE
+from tests import brute_force, brute_force_jobs
 from tests.comparing import assert_same_rows, run_sql
 from tests.snapshots import write_empty, write_odd
 
+BRUTE_FORCE = brute_force.BRUTE_FORCE | brute_force_jobs.BRUTE_FORCE
+
 # These have no single right answer, and are judged by their properties in other tests.
 OPEN_ENDED = {
     "cluster_symbols",
     "depth_file_audit",
     "distinct_trades_estimate",
     "infer_trade_side",
-    "order_book_depth_features",
     "order_book_liquidity",
+    "order_book_price_levels",
     "trade_size_quantiles",
     "volatility_forecast",
 }
@@ -30,6 +32,8 @@ ALSO_WHEN_EMPTY = """
     archive_storage_report asset_conversion_routes clipped_price_bands cluster_symbols
     export_lineage export_partitioned historical_backfill lineage_stats metadata_freshness
     refresh_venues stream_klines stream_trade_bars validate_custom_contract volatility_forecast
+    build_lake_all_sources complete_partial_days export_event_tape live_feature_store
+    order_book_depth_features plan_api_requests replay_dead_letters track_health_changes
 """.split()
 
 CASES = [("odd", name) for name in QUERIES] + [("empty", name) for name in ALSO_WHEN_EMPTY]

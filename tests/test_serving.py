@@ -7,7 +7,7 @@ from marketlake.operators import candles, order_book
 from marketlake.operators.inventory import in_series
 from marketlake.plans import serving
 from marketlake.storage import exports
-from tests.builders import NOW, csv_text, january, klines, ms, packed, us, zipped
+from tests.builders import NOW, csv_text, january, klines, ms, packed, trades, us, zipped
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -36,6 +36,26 @@ def test_adjoining_slices_share_no_row(spark, lake, tmp_path):
         assert rows_of(exported, "ts_event") == [(us(day, 6),)]
 
 
+def test_tapes_are_in_replay_order_and_exporting_again_replaces_them(spark, lake, tmp_path):
+    lake.table("klines").append(klines(spark, [{"ts_event": us(1)}, {"ts_event": us(1)}]))
+    times = [us(1, 1), us(1, 0, 59), us(2), *(us(3, 0, minute) for minute in range(40))]
+    made = [{"trade_id": number, "ts_event": time} for number, time in enumerate(times)]
+    lake.table("trades").append(trades(spark, [*made, {**made[0], "symbol": "é/"}]))
+    folder = tmp_path / "tapes"
+    tape = serving.export_event_tapes(lake, str(folder)).where("symbol = 'AAUSDT'")
+    first = [(1, "trade", us(1, 0, 59)), (2, "candle", us(1, 1)), (3, "trade", us(1, 1))]
+    assert rows_of(tape, "position", "kind", "replay_ts")[:3] == first
+    files = sorted(folder.glob("market=spot/tape=AAUSDT/*.parquet"))
+    positions = [n for file in files for n in pq.ParquetFile(file).read()["position"].to_pylist()]
+    assert positions == list(range(1, 45))
+
+    second_day = (january(2), january(3))
+    again = serving.export_event_tapes(lake, str(folder), "spot", ["AAUSDT"], second_day)
+    assert rows_of(again, "position", "trade_id") == [(1, 2)]
+    assert spark.read.parquet(str(folder)).count() == 2
+    assert serving.export_event_tapes(lake, str(folder), between=second_day).count() == 1
+
+
 def test_refreshing_a_range_of_features_leaves_the_rest(spark, lake):
     def minutes(hours, close):
         rows = [{"ts_event": us(1, hour, 10)} for hour in hours]
@@ -98,3 +118,17 @@ def test_liquidity_averages_the_snapshots_and_every_depth_file_is_accounted_for(
     audited = order_book.audit_depth_files(files).collect()
     assert all(row.path.startswith(folder + row.layout) for row in audited)
     assert sorted(row[1:3] for row in audited) == [(0, 0), (0, 0), (1, 0), (1, 1), (8, 6)]
+
+
+def test_a_snapshot_meets_the_last_one_however_old_and_broken_files_are_told(spark, lake):
+    lines = [(ms(1), -1, 3, 30), (ms(1), -2, 5, 45), (ms(1), 1, 1, 11), (us(9), -1, 4, 36)]
+    contents = {"a.zip": zipped(csv_text(*lines)), "b.zip": "made up to be no ZIP"}
+    folder = "data/futures/um/daily/bookDepth/A/"
+    files = packed(spark, {folder + name: content for name, content in contents.items()})
+    features = serving.refresh_depth_features(in_series(files), lake, NOW).read()
+    expected = [
+        (us(1), 2, 1, 0.5, None, 2.6, 1.0, 10.0, 11.0, None, None, None),
+        (us(9), 1, 0, None, None, 4.0, None, 9.0, None, us(9) - us(1), 1.0, None),
+    ]
+    assert_same_rows(features.drop("trade_type", "symbol").collect(), expected)
+    assert rows_of(lake.dead_letters.read(), "error") == [("b.zip: File is not a zip file",)]

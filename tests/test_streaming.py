@@ -1,8 +1,5 @@
 """Streams are stopped and started between deliveries. All messages are made up for the tests."""
 
-import json
-from itertools import count
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,20 +11,6 @@ from tests.builders import NOW, klines, message, ms, us
 from tests.comparing import rows_of
 
 
-@pytest.fixture
-def deliver(spark, lake, tmp_path):
-    """Lands messages, and runs a job from its checkpoint until it has caught up."""
-    folder, numbers = tmp_path / "landed", count()
-    folder.mkdir()
-
-    def run(job, *messages):
-        if messages:
-            (folder / f"{next(numbers)}.json").write_text("\n".join(map(json.dumps, messages)))
-        job(runner.read_messages(spark, str(folder), "json"), lake).awaitTermination()
-
-    return run
-
-
 def test_updates_are_passed_on_once_across_restarts(spark, lake, deliver):
     def job(messages, lake):
         return runner.append_to_files(feeds.candle_updates(messages), lake, "updates")

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from marketlake.markets import Selection
 from marketlake.storage.lake import Lake
-from marketlake.storage.tables import Log, Table
-from tests.builders import frame, klines, trades, us
+from marketlake.storage.logs import Log
+from marketlake.storage.tables import Table
+from tests.builders import frame, klines, trades, unreadable, us
 from tests.comparing import rows_of
 
 DAY_KEY = ["trade_type", "symbol", "ts_date"]
@@ -35,9 +37,8 @@ def test_loading_one_symbol_writes_only_its_bucket_once(spark, lake, tmp_path, m
     before = set(tmp_path.rglob("*.parquet"))
 
     def noted(self, rows, mode):
-        written = write(self, rows, mode)
-        writes.append((mode, len(written.partitions)))
-        return written
+        writes.append((mode, self.partitions_of(rows).count))
+        return write(self, rows, mode)
 
     monkeypatch.setattr(Table, "_write", noted)
     table.replace(klines(spark, [{"ts_event": us(1), "symbol": "NEW"}]), DAY_KEY)
@@ -116,6 +117,38 @@ def test_reads_prune_partitions_and_push_filters_to_the_files(spark, lake, capsy
     assert "price" not in details["ReadSchema"]
 
 
+@pytest.mark.parametrize("how", ["named", "listed"])
+def test_reading_a_symbol_opens_only_its_bucket(spark, lake, tmp_path, capsys, how):
+    table = lake.table("klines")
+    table.append(klines(spark, [{"ts_event": us(1), "symbol": f"S{n}"} for n in range(8)]))
+    stored = spark.read.parquet(str(table.location))
+    own, other = (stored.where(f"symbol = 'S{n}'").first().symbol_bucket for n in (1, 2))
+    wanted = {"named": {"symbols": ["S1"]}, "listed": {"among": spark.sql("SELECT 'S1' symbol")}}
+    chosen = table.read(Selection("spot", **wanted[how]))
+    with unreadable(tmp_path, f"lake/klines/*/symbol_bucket={other}/*.parquet"):
+        assert own != other and rows_of(chosen, "symbol") == [("S1",)]
+    chosen.explain("formatted")
+    assert "symbol_bucket" in capsys.readouterr().out.split("PartitionFilters")[1].splitlines()[0]
+
+
+def test_a_slice_opens_no_partition_between_those_that_it_was_asked_for(spark, lake, tmp_path):
+    table = lake.table("klines")
+    table.append(klines(spark, [{"ts_event": us(day)} for day in (1, 2, 3)]))
+    with unreadable(tmp_path, "lake/klines/ts_date=2024-01-02/*/*.parquet"):
+        table.replace(klines(spark, [{"ts_event": us(1)}, {"ts_event": us(3)}], close=2), DAY_KEY)
+    assert [close for _, _, close in stored(table)] == [2, 1, 2]
+
+
+def test_what_a_killed_append_left_behind_is_never_published(spark, lake, tmp_path):
+    table, root = lake.table("klines"), tmp_path / "lake/klines"
+    table.append(klines(spark, [{"ts_event": us(1)}]))
+    finished_task = root / "_temporary/0/task_202401010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    (root / "ts_date=2024-01-01").rename(finished_task / "ts_date=2024-01-01")
+    table.append(klines(spark, [{"ts_event": us(1)}]))
+    assert len(stored(table)) == 1
+
+
 def test_a_log_appends_and_takes_a_named_batch_once(spark, tmp_path):
     log = Log(spark, str(tmp_path), {"number": "bigint"})
     log.append(frame(spark, log.schema, []))
