@@ -20,6 +20,10 @@ from marketlake.storage.tables import ChangeLog, Table
 
 SYMBOL_BUCKETS = 16
 
+# A day of candles for thousands of symbols is under a gigabyte, and a month of funding far less.
+# More buckets would only cut those into small files.
+_MOST_BUCKETS = {"klines": 4, "funding": 4}
+
 _BUCKETS_NOTE = "_SYMBOL_BUCKETS_"
 
 
@@ -120,7 +124,8 @@ class Lake:
             require_one_of("table", name, LAYOUTS)
             layout = LAYOUTS[name]
         if SYMBOL_BUCKET in layout.partition_by:
-            layout = replace(layout, buckets=self.symbol_buckets)
+            most = _MOST_BUCKETS.get(name, self.symbol_buckets)
+            layout = replace(layout, buckets=min(most, self.symbol_buckets))
         kind, initial = ChangeLog if layout.key else Table, self._initial.get(name)
         return kind(self.spark, f"{self.root}/{name}", layout, initial, self._redefine_views)
 

@@ -104,10 +104,17 @@ class Layout:
         """A stored row's `PARTITION`."""
         return _partition_key(*self.partition_by)
 
-    def matching(self, stored: DataFrame, partitions: Partitions, how: str) -> DataFrame:
-        """Join stored rows to `partitions`. A semi join prunes a scan to just those."""
-        # Spark prunes partitions dynamically only by a join whose other side has a filter.
-        keys = partitions.rows.select(PARTITION).where(F.col(PARTITION) != "")
+    def within(self, stored: DataFrame, partitions: Partitions) -> DataFrame:
+        """The stored rows that lie in `partitions`. A scan opens no others."""
+        return self._join(stored, partitions, "left_semi")
+
+    def outside(self, stored: DataFrame, partitions: Partitions) -> DataFrame:
+        """The stored rows that do not lie in `partitions`."""
+        return self._join(stored, partitions, "left_anti")
+
+    def _join(self, stored: DataFrame, partitions: Partitions, how: str) -> DataFrame:
+        # Spark prunes partitions dynamically only by a join whose other side has a comparison.
+        keys = partitions.rows.select(PARTITION).where(F.col(PARTITION) > "")
         keyed, wanted = stored.select("*", self.partition_key()), Bounded(keys, partitions.count)
         return attach(keyed, wanted, [PARTITION], how).drop(PARTITION)
 

@@ -8,7 +8,7 @@ job stops in between, the next writer publishes what is left. A table takes one
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,7 +107,7 @@ class Table:
         """The rows of all partitions that `part` was not taken for."""
         if part.asked is None:
             return empty(self.spark, self.layout.schema)
-        return self._shown(self.layout.matching(self._scan(), part.asked, "left_anti"))
+        return self._shown(self.layout.outside(self._scan(), part.asked))
 
     def follow(self) -> DataFrame:
         """The stored rows through the session's catalog, so that later queries see later writes."""
@@ -167,11 +167,12 @@ class Table:
             folders = [folder for top, folder in tops if partitions.may_lie_under(top)]
             if not (folders and partitions.count):
                 return Slice(self._unwritten(), partitions)
-        stored = self._scan(*folders).withColumn("file", F.col("_metadata.file_path"))
+        stored = self._scan(*folders)
+        files = stored.select(*self.layout.partition_by, F.col("_metadata.file_path").alias("file"))
         if partitions is not None:
-            stored = self.layout.matching(stored, partitions, "left_semi")
-        files = stored.select(self.layout.partition_key(), "file")
-        return Slice(self._restored(stored), partitions, files)
+            stored, files = (self.layout.within(rows, partitions) for rows in (stored, files))
+        keyed = files.select(self.layout.partition_key(), "file")
+        return Slice(self._restored(stored), partitions, keyed)
 
     def overwrite(self, part: Slice, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions that `part` was taken for."""
@@ -229,9 +230,9 @@ class Table:
             self.overwrite(part, keep(part.rows).unionByName(rows.select(part.rows.columns)))
             return
         if part.asked.count:
-            entering = self.layout.matching(rows, part.asked, "left_semi").select(part.rows.columns)
+            entering = self.layout.within(rows, part.asked).select(part.rows.columns)
             self.overwrite(part, keep(part.rows).unionByName(entering))
-            rows = self.layout.matching(rows, part.asked, "left_anti")
+            rows = self.layout.outside(rows, part.asked)
         if not rows.isEmpty():
             self._write(rows, "append")
 
@@ -269,16 +270,17 @@ class Table:
         """A `file` of each partition of the slice that `rows` miss. Rows outside it are refused."""
         if part.asked is None and part.files is None:
             return Bounded(rows.limit(0), 0)
-        is_asked = F.lit(part.asked is None).alias("asked")
-        facts = rows.select(self.layout.partition_key(), is_asked, F.lit(True).alias("filled"))
-        if part.asked is not None:
-            asked = part.asked.rows.selectExpr(PARTITION, "true AS asked")
-            facts = facts.unionByName(asked, allowMissingColumns=True)
-        files = empty(self.spark, {"file": "string"}) if part.files is None else part.files
-        known = facts.unionByName(files, allowMissingColumns=True).groupBy(PARTITION)
-        each = known.agg(*(F.max(name).alias(name) for name in ("asked", "filled", "file")))
+        facts = {PARTITION: "string", "file": "string", "filled": "boolean", "asked": "boolean"}
+        sources = [
+            rows.select(self.layout.partition_key(), F.lit(True).alias("filled")),
+            part.asked and part.asked.rows.withColumn("asked", F.lit(True)),
+            part.files,
+        ]
+        known = reduce(DataFrame.union, (conform(one, facts) for one in sources if one is not None))
+        each = known.groupBy(PARTITION).agg(*(F.max(name).alias(name) for name in list(facts)[1:]))
         refusal = F.concat(F.lit("rows would wipe a partition outside their slice: "), PARTITION)
-        missed = F.when(F.col("asked"), F.col("filled").isNull()).otherwise(F.raise_error(refusal))
+        is_asked = F.col("asked") | F.lit(part.asked is None)
+        missed = F.when(is_asked, F.col("filled").isNull()).otherwise(F.raise_error(refusal))
         return checkpoint_and_count(each.where(missed).select("file"))
 
     def _unwritten(self) -> DataFrame:

@@ -100,7 +100,7 @@ class FeatureStore:
             known = self.read().select(*INSTRUMENT, F.col("hour_start").alias("ts_event"))
             place = {"ts_date": day_of("ts_event"), "data_type": F.lit(_INPUTS[name].data_type)}
             placed = table.layout.to_stored(known.withColumns(place))
-            concerned.append(table.layout.matching(placed, dirty, "left_semi"))
+            concerned.append(table.layout.within(placed, dirty))
         return reduce(DataFrame.union, (with_hour(part).select(SYMBOL_HOUR) for part in concerned))
 
     def _recompute(self, hours: Bounded) -> None:

@@ -17,7 +17,7 @@ def calm(*days):
 
 def test_the_second_check_reads_only_changed_days_and_those_with_outliers(spark, lake, tmp_path):
     table = lake.table("klines")
-    table.append(klines(spark, [*calm(1, 2, 3), {"ts_event": us(3), "close": 12.3}]))
+    table.append(klines(spark, [*calm(1, 2, 3), {"ts_event": us(3), "close": 12.1}]))
     assert rows_of(health.check_incrementally(lake, "klines"), "outlier_rows") == [(0,)]
 
     # More calm closes narrow the limit, which makes an outlier on a day that did not change.

@@ -122,11 +122,11 @@ def test_reading_a_symbol_opens_only_its_bucket(spark, lake, tmp_path, capsys, h
     table = lake.table("klines")
     table.append(klines(spark, [{"ts_event": us(1), "symbol": f"S{n}"} for n in range(8)]))
     stored = spark.read.parquet(str(table.location))
-    own, other = (stored.where(f"symbol = 'S{n}'").first().symbol_bucket for n in (1, 2))
+    own = stored.where("symbol = 'S1'").first().symbol_bucket
     wanted = {"named": {"symbols": ["S1"]}, "listed": {"among": spark.sql("SELECT 'S1' symbol")}}
     chosen = table.read(Selection("spot", **wanted[how]))
-    with unreadable(tmp_path, f"lake/klines/*/symbol_bucket={other}/*.parquet"):
-        assert own != other and rows_of(chosen, "symbol") == [("S1",)]
+    with unreadable(tmp_path, f"lake/klines/*/symbol_bucket=[!{own}]/*.parquet"):
+        assert rows_of(chosen, "symbol") == [("S1",)]
     chosen.explain("formatted")
     assert "symbol_bucket" in capsys.readouterr().out.split("PartitionFilters")[1].splitlines()[0]
 
