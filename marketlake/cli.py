@@ -46,7 +46,7 @@ _STREAMS = {
     "live_klines": live_tables.keep_candles,
     "live_trades": live_tables.keep_trades,
     "live_funding": live_tables.keep_funding,
-    "hourly_feature_log": feature_store.keep_features,
+    "hourly_features": feature_store.keep_features,
     "trade_bars": derived_tables.keep_trade_bars,
     "marks_with_last_price": derived_tables.keep_marks_with_last_price,
     "feed_activity": derived_tables.keep_feed_activity,

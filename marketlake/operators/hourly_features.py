@@ -30,11 +30,11 @@ def per_hour(
         *([] if also is None else [also]),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    names = [name for name in HOURLY_FEATURES if name not in (*SYMBOL_HOUR, "revision")]
+    names = [name for name in HOURLY_FEATURES if name not in SYMBOL_HOUR]
     totals = stacked.groupBy(SYMBOL_HOUR).agg(*(F.sum(name).alias(name) for name in names))
     return totals.fillna(0, [name for name in names if HOURLY_FEATURES[name] == "bigint"])
 
 
 def active_hours(stored: DataFrame) -> DataFrame:
     """Stored features, without the hours that have lost all their rows."""
-    return stored.where("bar_count + trade_count + quote_count > 0").drop("revision")
+    return stored.where("bar_count + trade_count + quote_count > 0")

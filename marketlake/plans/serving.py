@@ -47,8 +47,8 @@ def register_views(lake: Lake, as_of: datetime) -> None:
     lake.define_view("daily_ohlcv", lambda: candles.daily_ohlcv(klines()))
     lake.define_view("latest_klines", lambda: candles.latest_candles(klines()))
     lake.define_view("stale_symbols", lambda: anomalies.stale_symbols(klines(), as_of))
-    revisions = partial(lake.follow, "hourly_feature_log")
-    lake.define_view("hourly_features", lambda: hourly_features.active_hours(revisions()))
+    all_hours = partial(lake.follow, "hourly_features")
+    lake.define_view("hourly_features", lambda: hourly_features.active_hours(all_hours()))
 
 
 def all_series(lake: Lake, selection: Selection = EVERYTHING) -> DataFrame:

@@ -167,7 +167,6 @@ LIVE_QUOTES = {
     "ts_date": "date",
 }
 
-# Of several rows for one hour, that with the greatest `revision` counts.
 HOURLY_FEATURES = {
     **typed("string", *INSTRUMENT),
     **typed("bigint", "hour_start", "bar_count"),
@@ -176,7 +175,6 @@ HOURLY_FEATURES = {
     "trade_volume": "double",
     **typed("bigint", "streamed_rows", "quote_count"),
     **typed("double", "mean_spread_bps", "mean_imbalance"),
-    "revision": "bigint",
 }
 
 LIVE_FUNDING = {

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,10 @@ _MOST_BUCKETS = {"klines": 4, "funding": 4}
 _BUCKETS_NOTE = "_SYMBOL_BUCKETS_"
 
 
-def _by_slot(schema: Schema) -> Layout:
-    return Layout(schema, ["ts_hour"], [*VENUE_INSTRUMENT, "slot"], time="slot")
+def _recomputed(schema: Schema, key: list[str], level: str = "ts_hour") -> Layout:
+    """A change log in which the latest revision counts. The key begins with the time."""
+    order, hidden = [*INSTRUMENT, key[0]], {"revision": "bigint"}
+    return Layout(schema, [level], order, key[0], hidden=hidden, key=key, greatest=list(hidden))
 
 
 def _time_series(schema: Schema, levels: list[str], series: list[str]) -> Layout:
@@ -63,17 +66,12 @@ LAYOUTS = {
     "live_trades": _live_log(schemas.LIVE_TRADES, ["trade_id", *INSTRUMENT], "-1 - message_id"),
     "live_funding": _live_log(schemas.LIVE_FUNDING, _MESSAGE, "message_id"),
     "live_quotes": _live_log(schemas.LIVE_QUOTES, _MESSAGE, "message_id"),
-    "hourly_feature_log": Layout(
-        schemas.HOURLY_FEATURES,
-        ["ts_month"],
-        [*INSTRUMENT, "hour_start"],
-        time="hour_start",
-        key=["hour_start", *INSTRUMENT],
-        greatest=["revision"],
+    "hourly_features": _recomputed(
+        schemas.HOURLY_FEATURES, ["hour_start", *INSTRUMENT], "ts_month"
     ),
-    "trade_bars": _by_slot(schemas.TRADE_BARS),
-    "marks_with_last_price": _by_slot(schemas.MARKS_WITH_LAST_PRICE),
-    "feed_activity": _by_slot(schemas.FEED_ACTIVITY),
+    "trade_bars": _recomputed(schemas.TRADE_BARS, ["slot", *VENUE_INSTRUMENT]),
+    "marks_with_last_price": _recomputed(schemas.MARKS_WITH_LAST_PRICE, ["slot", *_MESSAGE]),
+    "feed_activity": _recomputed(schemas.FEED_ACTIVITY, ["slot", *schemas.FEED]),
 }
 
 TABLE_OF_DATA_TYPE = {
@@ -101,7 +99,7 @@ class Lake:
         self.root = str(root)
         self._initial = dict(initial or {})
         self._buckets_if_new = symbol_buckets
-        self._views = {}
+        self._views, self._redefining = {}, Lock()
         self.lineage = Log(spark, f"{root}/lineage", schemas.LINEAGE)
         self.dead_letters = Log(spark, f"{root}/dead_letters", schemas.DEAD_LETTERS)
         self.replays = Log(spark, f"{root}/replays", schemas.REPLAYS)
@@ -159,11 +157,11 @@ class Lake:
         That holds for what this session writes. Call it again to take in what others wrote.
         """
         table = self.table(name)
-        rows = table.follow()
-        if name in live_rows.IDENTITIES:
-            logged = self.table(f"live_{name}").follow()
-            return self._overlaid(name, rows, rows, logged).drop("is_streamed")
-        return table.merged(rows) if table.layout.key else rows
+        rows = table.visible(table.follow())
+        if name not in live_rows.IDENTITIES:
+            return rows
+        logged = self.table(f"live_{name}").follow()
+        return self._overlaid(name, rows, rows, logged).drop("is_streamed")
 
     def _overlaid(
         self, name: str, stored: DataFrame, rivals: DataFrame, logged: DataFrame
@@ -176,12 +174,14 @@ class Lake:
 
     def define_view(self, name: str, rows: Callable[[], DataFrame]) -> None:
         """Register a temporary view, and again whenever a table's initial rows are first stored."""
+        self._views.pop(name, None)
         self._views[name] = rows
         rows().createOrReplaceTempView(name)
 
     def _redefine_views(self) -> None:
-        for name, rows in list(self._views.items()):
-            rows().createOrReplaceTempView(name)
+        with self._redefining:
+            for name, rows in list(self._views.items()):
+                rows().createOrReplaceTempView(name)
 
     def loaded_files(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The selected files that loads have read, as `schemas.LOADED_FILES` describes them."""

@@ -3,20 +3,16 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import SparkSession
 
-# Looking a class up takes several calls to the JVM.
-_java_class = cache(getattr)
-
 
 class Location:
     """A path as Spark's own readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        hadoop_path = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(hadoop_path)
 
@@ -41,8 +37,8 @@ class Location:
             return []
         # Joined in the JVM, since a table has thousands of folders and each call out to it is slow.
         jvm, entries = self._spark._jvm, self._fs.listStatus(self._path)
-        children = _java_class(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        joined = _java_class(jvm, "scala.Predef").genericWrapArray(children).mkString("\0")
+        children = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(children).mkString("\0")
         return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
     def touch(self) -> None:

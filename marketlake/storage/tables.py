@@ -5,6 +5,7 @@ That overwrite stages all its files and then moves them into place, one partitio
 job stops in between, the next writer publishes what is left. A table takes one writer at a time.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -87,7 +88,11 @@ class Table:
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The selected rows, from the buckets of the selected symbols alone."""
-        return self.entries(selection).drop(*self.layout.hidden)
+        return self.visible(self.entries(selection))
+
+    def visible(self, entries: DataFrame) -> DataFrame:
+        """What readers see of some stored rows."""
+        return entries.drop(*self.layout.hidden)
 
     def entries(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The selected rows just as they are stored: with hidden columns, and in every version."""
@@ -98,23 +103,24 @@ class Table:
     def read_between(self, start: int, end: int, selection: Selection = EVERYTHING) -> DataFrame:
         """Like `read`, for times in [start, end), in microseconds, skipping other partitions."""
         in_range = F.col(self.layout.time).between(start, end - 1)
-        if not self.is_written():
+        # In a change log, a newer version may lie at another time unless that is part of the key.
+        if not self.is_written() or self.layout.key and self.layout.time not in self.layout.key:
             return self.read(selection).where(in_range)
         wanted = self.layout.between(start, end) & self.layout.holding(selection)
-        return selection.apply(self._shown(self._scan().where(wanted & in_range)))
+        return self.visible(selection.apply(self._restored(self._scan().where(wanted & in_range))))
 
     def read_outside(self, part: Slice) -> DataFrame:
         """The rows of all partitions that `part` was not taken for."""
         if part.asked is None:
             return empty(self.spark, self.layout.schema)
-        return self._shown(self.layout.outside(self._scan(), part.asked))
+        return self.visible(self._restored(self.layout.outside(self._scan(), part.asked)))
 
     def follow(self) -> DataFrame:
-        """The stored rows through the session's catalog, so that later queries see later writes."""
+        """The `entries` through the session's catalog, so that later queries see later writes."""
         if self._is_initial():
-            return self.read()
+            return self.entries()
         schema, levels = self.layout.stored_schema, self.layout.partition_by
-        return self._shown(catalog.register(self.spark, self.location, schema, levels))
+        return self._restored(catalog.register(self.spark, self.location, schema, levels))
 
     def is_written(self) -> bool:
         """Whether the table has partitions of its own."""
@@ -300,9 +306,6 @@ class Table:
         restored = stored.withColumns({name: or_blank(name) for name in texts})
         return restored.selectExpr(*(f"`{name}`" for name in schema))
 
-    def _shown(self, stored: DataFrame) -> DataFrame:
-        return self._restored(stored).drop(*self.layout.hidden)
-
     def _write(self, rows: DataFrame, mode: str) -> int:
         """Write evenly sized, sorted files: rebalancing splits big partitions and joins small."""
         # Spark would publish, along with this write, the finished tasks of a killed append.
@@ -327,18 +330,12 @@ class ChangeLog(Table):
     """A table that gets new versions of its rows as appends, and picks among them on reading.
 
     A writer reads nothing and replaces no file, so it costs only its own rows and never disturbs a
-    reader. Adding the same rows again changes nothing. `slice` and `follow` give all versions.
+    reader. Adding the same rows again changes nothing.
     """
 
-    def read(self, selection: Selection = EVERYTHING) -> DataFrame:
-        """The version that counts of each selected row."""
-        return self.merged(self.entries(selection))
-
-    def read_between(self, start: int, end: int, selection: Selection = EVERYTHING) -> DataFrame:
-        """Like `read`, for [start, end). Only a time that is part of the key skips partitions."""
-        if self.layout.time in self.layout.key:
-            return self.merged(super().read_between(start, end, selection))
-        return self.read(selection).where(F.col(self.layout.time).between(start, end - 1))
+    def visible(self, entries: DataFrame) -> DataFrame:
+        """Readers see only the version that counts."""
+        return super().visible(self.merged(entries))
 
     def merged(self, entries: DataFrame) -> DataFrame:
         """Among some entries, the one that counts for each key."""
@@ -349,6 +346,10 @@ class ChangeLog(Table):
         """Append new versions, but none that another of them supersedes."""
         self.append(self.merged(rows))
 
+    def supersede(self, rows: DataFrame) -> None:
+        """Append recomputed rows with a `revision` above all earlier ones: the present time."""
+        self.append(rows.withColumn("revision", F.lit(time.time_ns())))
+
     def compact(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the log with what `keep` leaves of the rows that count. This replaces files."""
         part = self.slice()

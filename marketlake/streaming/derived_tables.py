@@ -1,11 +1,11 @@
 """Tables computed from several live messages each, corrected whenever one comes late.
 
 Each job appends its decoded messages to a log table, and then recomputes from that log just the
-slots of time that the batch touched. Recomputing ignores repeats, so a replayed batch is harmless.
+slots of time that the batch touched. Their new values are appended too, so no reader loses a file.
+Recomputing ignores repeats, so a replayed batch is harmless.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from marketlake.schemas import FEED, VENUE_INSTRUMENT
 from marketlake.session import together
 from marketlake.sources import feeds
 from marketlake.storage.lake import Lake
+from marketlake.storage.layouts import Layout
 from marketlake.streaming.runner import for_each_batch
 
 TICKER_TOLERANCE = 60 * SECOND
@@ -117,14 +118,12 @@ def _keep_derived(
 ) -> StreamingQuery:
     """Keep the table `name` equal to `compute` of all rows so far, which works `unit` by `unit`."""
     table = lake.table(name)
-    log = lake.table(f"{name}_log", replace(table.layout, schema=dict(rows.dtypes), sort_by=unit))
+    log = lake.table(f"{name}_log", Layout(dict(rows.dtypes), ["ts_hour"], unit, time="slot"))
 
     def refresh(arrived: DataFrame, _: int) -> None:
         batch = log.freeze(arrived)
-        earlier = batch.matching(log.slice(batch.partitions).rows, unit)
-        part = table.slice(batch.partitions)
-        fresh = compute(earlier.unionByName(batch.rows)).select(part.rows.columns)
-        content = batch.untouched(part.rows, unit).unionByName(fresh)
-        together(lake.spark, lambda: log.append(batch.rows), lambda: table.overwrite(part, content))
+        earlier = batch.matching(log.slice(batch.rows).rows, unit)
+        fresh = compute(earlier.unionByName(batch.rows))
+        together(lake.spark, lambda: log.append(batch.rows), lambda: table.supersede(fresh))
 
     return for_each_batch(rows, lake, name, refresh, every)

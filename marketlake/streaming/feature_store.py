@@ -5,7 +5,6 @@ since tell which hours to recompute, whether a stream or a load wrote them. New
 to a change log, so no reader is disturbed, and inputs are noted as dealt with only afterwards.
 """
 
-import time
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
@@ -55,7 +54,7 @@ class FeatureStore:
     """The lake's features `per_hour` of one-minute candles, aggregate trades and best quotes."""
 
     def __init__(self, lake: Lake):
-        self._lake, self._log = lake, lake.table("hourly_feature_log")
+        self._lake, self._log = lake, lake.table("hourly_features")
         self._tables = {name: lake.table(name) for name in _INPUTS}
         self._notes = {n: PartitionNotes(table, "features") for n, table in self._tables.items()}
         self._candles, self._trades = _Events(lake, "klines"), _Events(lake, "trades")
@@ -85,7 +84,7 @@ class FeatureStore:
         else:
             candles = self._lake.current("klines", _CANDLES, flagged=True)
             trades = self._lake.current("trades", _TRADES, flagged=True)
-            self._store(per_hour(candles, trades, self._tables["live_quotes"].read()))
+            self._log.supersede(per_hour(candles, trades, self._tables["live_quotes"].read()))
 
     def _hours(self, name: str, dirty: Partitions) -> DataFrame:
         """The symbols and hours whose features may depend on some partitions of an input."""
@@ -115,10 +114,7 @@ class FeatureStore:
         readers = (partial(events.around, hours) for events in (self._candles, self._trades))
         inputs = together(self._lake.spark, *readers, quotes)
         inside = (attach(with_hour(rows), hours, SYMBOL_HOUR, "left_semi") for rows in inputs)
-        self._store(per_hour(*inside, also=hours.rows))
-
-    def _store(self, rows: DataFrame) -> None:
-        self._log.append(rows.withColumn("revision", F.lit(time.time_ns())))
+        self._log.supersede(per_hour(*inside, also=hours.rows))
 
 
 class _Events:

@@ -7,6 +7,7 @@ from marketlake import schemas
 from marketlake.markets import Selection
 from marketlake.plans import compaction, serving
 from marketlake.storage.lake import Lake
+from marketlake.storage.tables import ChangeLog
 from marketlake.streaming import live_tables, runner
 from marketlake.streaming.feature_store import FeatureStore, keep_features
 from tests.builders import NOW, january, klines, message, ms, trades, unreadable, us
@@ -118,7 +119,7 @@ def test_features_follow_late_messages_and_loads(spark, lake, deliver, stopped_a
         unreadable(tmp_path, "lake/trades/*01-01/*/*/*.parquet"),
         unreadable(tmp_path, "lake/live_trades/*T01/*.parquet"),
     ):
-        with stopped_at(FeatureStore, "_store"):
+        with stopped_at(ChangeLog, "supersede"):
             deliver(keep_features, trade(1, 20, 4), trade(2, 21, 4))
         deliver(keep_features)
     assert counts() == {us(1): [1, 0], us(5, 1): [1, 1], us(5, 4): [2, 2]}
