@@ -13,9 +13,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import Ragged, offsets_of, owners, ranges
+from marketlake.llm.arrays import Ragged, offsets_of, owners, ranges, scramble
 from marketlake.llm.frames import derive, settled
 from marketlake.operators.joins import attach
+from marketlake.operators.ordering import first_per_key
 
 CHUNK = 128
 FILTER_WIDTH = 8
@@ -110,7 +111,6 @@ def train_quality_network(
     docs: DataFrame,
     labels: DataFrame,
     max_texts: int = 8_000,
-    max_chunks: int = 16,
     steps: int = 800,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -118,10 +118,14 @@ def train_quality_network(
 ) -> QualityNetwork:
     """Fit the network to `labels`, which mark ids as good (1) or bad (0).
 
-    It learns from at most `max_texts` labelled texts, chosen by a hash of their ids, and from at
-    most `max_chunks` chunks spread evenly over each: 33 MB by default. Null ids and labels are
-    ignored, and an id's differing labels are averaged. Without any label, every text scores 0.5.
-    The same input gives the same network, however it is partitioned.
+    It learns from at most `max_texts` labelled texts, chosen by a hash of their ids. Each of the
+    `steps` visits 32 of them, and draws four chunks afresh from anywhere in each. These draws are
+    made where the texts lie, so what is collected, 35 MB at most by default, does not depend on
+    their lengths.
+
+    Null ids and labels are ignored. An id's differing labels are averaged, and its repeated rows
+    count as one. Without any label, every text scores 0.5. The same input gives the same network,
+    however it is partitioned.
     """
     identifier, draw = F.col(id_col).alias("id"), F.xxhash64("id")
     targets = (
@@ -132,47 +136,40 @@ def train_quality_network(
         .join(docs.select(identifier).distinct(), "id")
     )
     chosen = settled(targets.orderBy(draw, "id").limit(max_texts))
-
-    def excerpt(texts: pa.Array) -> list:
-        data = Ragged.of_bytes(texts)
-        counts = _chunk_counts(data.sizes)
-        taken = np.minimum(counts, max_chunks)
-        row = owners(taken)
-        number = ranges(np.zeros_like(taken), taken) * counts[row] // taken[row]
-        return [Ragged(_chunks(data, row, number).ravel(), offsets_of(taken) * CHUNK).to_binary()]
-
-    texts = attach(docs.select(identifier, F.col(text_col).alias("text")), chosen, ["id"])
-    sample = (
-        derive(texts, ["text"], excerpt, "chunks binary")
-        .select("id", "label", "chunks")
-        .orderBy(draw, "id", "chunks")
-        .limit(max_texts)
-        .toArrow()
-    )
     random = np.random.default_rng(0)
     network = QualityNetwork.untrained(random)
-    if sample.num_rows:
-        data, offsets = Ragged.of_bytes(sample["chunks"].combine_chunks())
-        chunks = Ragged(data.view(np.uint16).reshape(-1, CHUNK), offsets // (2 * CHUNK))
-        _fit(network, chunks, sample["label"].to_numpy(), steps, random)
+    if not chosen.count:
+        return network
+    visits = -(-steps * _TEXTS_PER_STEP // chosen.count)
+
+    def draw_chunks(texts: pa.Array, seeds: pa.Array) -> list:
+        data, draws = Ragged.of_bytes(texts), np.full(len(texts), visits * _CHUNKS_PER_TEXT)
+        row, luck = owners(draws), scramble(ranges(seeds.to_numpy(), draws).view(np.uint64))
+        chunks = _chunks(data, row, luck.view(np.int64) % _chunk_counts(data.sizes)[row])
+        return [Ragged(chunks.ravel(), offsets_of(draws) * CHUNK).to_binary()]
+
+    rows = attach(docs.select(identifier, F.col(text_col).alias("text")), chosen, ["id"])
+    texts = first_per_key(rows, ["id"], [F.xxhash64("text")]).withColumn("seed", draw)
+    drawn = derive(texts, ["text", "seed"], draw_chunks, "chunks binary")
+    sample = drawn.select("id", "label", "chunks").toArrow().sort_by("id")
+    chunks = Ragged.of_bytes(sample["chunks"].combine_chunks()).values.view(np.uint16)
+    labels = sample["label"].to_numpy().repeat(visits)
+    _fit(network, chunks.reshape(-1, _CHUNKS_PER_TEXT, CHUNK), labels, steps, random)
     return network
 
 
 def _fit(
     network: QualityNetwork,
-    chunks: Ragged,
+    visits: np.ndarray,
     labels: np.ndarray,
     steps: int,
     random: np.random.Generator,
 ) -> None:
     """Train `network` in place, by Adam with weight decay and a falling learning rate."""
     means, squares = ([np.zeros_like(weight) for weight in network] for _ in range(2))
-    counts = chunks.sizes
-    for step in range(1, steps + 1):
-        texts = random.integers(len(labels), size=_TEXTS_PER_STEP)
-        repeated = np.repeat(texts, _CHUNKS_PER_TEXT)
-        drawn = chunks.values[chunks.offsets[repeated] + random.integers(counts[repeated])]
-        gradients = network.gradients(drawn, labels[texts])
+    schedule = random.choice(len(labels), (steps, _TEXTS_PER_STEP), replace=False)
+    for step, due in enumerate(schedule, 1):
+        gradients = network.gradients(visits[due].reshape(-1, CHUNK), labels[due])
         rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
         for weight, gradient, mean, square in zip(network, gradients, means, squares):
             mean += 0.1 * (gradient - mean)

@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marketlake.llm import quality
 from marketlake.llm.quality import CHUNK, QualityNetwork, score_quality, train_quality_network
 from tests.llm.corpora import documents, in_order, junk, prose
 
@@ -55,6 +56,28 @@ def test_a_long_text_is_judged_whole_and_empty_ones_get_a_score(spark, network):
     assert score_quality(documents(spark, []), network).isEmpty()
 
 
+def test_training_draws_from_every_part_of_a_long_text_and_takes_copies_once(spark, monkeypatch):
+    seen, marks = [], [chr(code) for code in range(33, 127)]
+    monkeypatch.setattr(quality, "_fit", lambda _, visits, *rest: seen.append(visits))
+    docs = documents(spark, ["".join(mark * 1000 for mark in marks)] * 3, [7] * 3)
+    train_quality_network(docs, spark.createDataFrame([(7, 1)], LABELS), steps=20)
+    assert len(seen[0]) == 20 * 32 and list(map(chr, np.unique(seen[0]))) == marks
+
+
+def test_scores_equal_a_plain_forward_pass(network):
+    def vote(chunk):
+        rows = network.embedding[[*chunk, *[256] * (CHUNK - len(chunk))]]
+        responses = [rows[at : at + 8].ravel() @ network.filters for at in range(CHUNK - 7)]
+        pooled = np.max(responses, axis=0) + network.filter_bias
+        return np.tanh(pooled @ network.hidden + network.hidden_bias) @ network.output
+
+    for text in (b"", b"short", b"x" * CHUNK, (prose(0, 40) + junk(1, 30)).encode()):
+        last = max(0, len(text) - CHUNK)
+        votes = [vote(text[at : at + CHUNK]) for at in [*range(0, last, CHUNK - 7), last]]
+        expected = 1 / (1 + np.exp(-np.mean(votes) - network.output_bias))
+        assert network.scores(pa.array([text])) == pytest.approx(expected, rel=1e-4)
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     docs = documents(spark, ["text", None])
     network = train_quality_network(docs, spark.createDataFrame([], LABELS))
