@@ -3,8 +3,8 @@
 The 64 bits are cut into more blocks than the radius, so two close fingerprints agree in some
 blocks. Those that agree in one choice of blocks make a bucket, and only they need to be compared.
 A bucket is cut into shards of bounded size, with one BK-tree each. A shard's fingerprints search
-their own tree where it lies. The trees of a bucket with several shards are then broadcast to the
-fingerprints that might still link across them.
+their own tree where it lies. The trees of a bucket with several shards are then broadcast, a
+bounded number at a time, to the fingerprints that might still link across them.
 """
 
 from collections.abc import Iterator
@@ -35,15 +35,15 @@ from marketlake.llm.frames import (
     by_group,
     document_key,
     map_batches,
-    settle,
     settled,
+    shards,
     whole_groups,
 )
 from marketlake.operators.joins import salted_join
 
 SEED = 42
 
-# A node takes 12 bytes. Trees with more nodes than this reach their probes by a shuffle instead.
+# A node takes 12 bytes. Trees of this many nodes together make one broadcast.
 BROADCAST_NODES = 2_000_000
 
 _SHINGLES_AT_ONCE = 1 << 15
@@ -164,12 +164,10 @@ def link_fingerprints(nodes: DataFrame, count: int, radius: int, shard_size: int
     keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
     members = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
     crowded = crowded_buckets(members, F.lit(1), shard_size)
-    shards = by_group(in_parts(members, crowded, "node"), "bucket", "part")
+    dealt = by_group(in_parts(members, crowded, "node"), "bucket", "part")
     is_split = F.col("parts") > 1
-    trees, figures = settle(
-        map_batches(shards, _grow_trees, _TREES).where(is_split | (F.size("fingerprints") > 1)),
-        F.sum(F.when(is_split, F.size("fingerprints"))).alias("split_nodes"),
-    )
+    grown = map_batches(dealt, _grow_trees, _TREES)
+    trees = settled(grown.where(is_split | (F.size("fingerprints") > 1))).rows
     search = partial(_search_trees, radius=radius)
     at_home = trees.withColumn("probes", F.col("fingerprints"))
     components = connected_components(map_batches(at_home, search, LINKS))
@@ -185,10 +183,11 @@ def link_fingerprints(nodes: DataFrame, count: int, radius: int, shard_size: int
     )
     if not waiting:
         return components
-    if figures["split_nodes"] <= BROADCAST_NODES:
-        trees = F.broadcast(trees)
-    meetings = probes.join(trees, "bucket").repartition("wave", F.get("fingerprints", 0))
-    return connected_components(components.union(map_batches(meetings, search, LINKS)))
+    named = trees.withColumn("tree", F.xxhash64("bucket", F.get("fingerprints", 0)))
+    for some in shards(named, "tree", F.size("fingerprints"), BROADCAST_NODES):
+        meetings = probes.join(F.broadcast(some), "bucket").repartition("wave", "tree")
+        components = components.union(settled(map_batches(meetings, search, LINKS)).rows)
+    return connected_components(components)
 
 
 def _grow_trees(batches: Batches) -> Iterator[list]:

@@ -36,7 +36,7 @@ def test_close_fingerprints_always_share_a_bucket(bits, count):
     assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in simhash.bucket_masks(count, 4))
 
 
-@pytest.mark.parametrize("broadcast_nodes", [0, simhash.BROADCAST_NODES])
+@pytest.mark.parametrize("broadcast_nodes", [25, simhash.BROADCAST_NODES])
 def test_links_between_the_shards_of_a_bucket_are_found(spark, monkeypatch, broadcast_nodes):
     monkeypatch.setattr(simhash, "BROADCAST_NODES", broadcast_nodes)
     chance, free = random.Random(0), [bit for bit in range(20) if bit % 5]
