@@ -2,6 +2,8 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -151,6 +153,12 @@ def by_group(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys)
 
 
+def values_by_key(batches: Batches) -> Iterator[tuple[object, Iterator[pa.Scalar]]]:
+    """Each key of sorted rows of a key and one large value, with a stream of its values."""
+    rows = chain.from_iterable(zip(batch[0].to_pylist(), batch[1]) for batch in batches)
+    return ((key, map(itemgetter(1), own)) for key, own in groupby(rows, itemgetter(0)))
+
+
 def whole_groups(
     batches: Batches, *keys: str, min_rows: int = 1
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -1,43 +1,26 @@
 """Language identification by interpolated Kneser-Ney character models.
 
-A text is read as its lower-cased letters, with one space after each word. Spark counts every
-language's character 4-grams over all training texts. Each language's model keeps its n-grams and
-contexts as sorted arrays of hashes, which are searched by bisection. Models too large to broadcast
-stay in Spark instead, and are joined to the texts. A text belongs to the language under which its
-cross-entropy per character is lowest.
+Spark counts every language's `character_grams` over all training texts, and `kneser_ney` turns the
+counts into models. A text belongs to the language under which its cross-entropy per character is
+lowest, unless that is too far above what the language's own texts have.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import Ragged, as_binary, offsets_of, portions, scramble
-from marketlake.llm.frames import (
-    BLOCK_BYTES,
-    Batches,
-    blocks,
-    derive,
-    map_batches,
-    private_name,
-    settled,
-    share,
-    text_bytes,
-)
+from marketlake.llm.arrays import Ragged
+from marketlake.llm.character_grams import character_grams
+from marketlake.llm.frames import Batches, blocks, map_batches, private_name, settled, text_bytes
+from marketlake.llm.kneser_ney import ShardedModels
 
 UNDETERMINED = "und"
 
-# An n-gram is packed into one integer, 16 bits to a character, the last character lowest.
-ORDER = 4
-_BITS = 16
-_SPACE = ord(" ")
-
 _CALIBRATION_SHARE = 8
 _FEWEST_CALIBRATION_TEXTS = 20
 _SHARPNESSES = [2.0**power for power in range(-6, 1)]
@@ -49,172 +32,6 @@ _STEADY_LENGTH = 200
 _Reading = Callable[[np.ndarray, np.ndarray], list]
 
 
-class _HashTable(NamedTuple):
-    hashes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, values: np.ndarray) -> "_HashTable":
-        hashes = scramble(grams)
-        order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
-        return at, self.hashes[at] == hashes
-
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
-        at, present = self.find(hashes)
-        return np.where(present, self.values[at], default)
-
-
-class KneserNey:
-    """One language's model, from its distinct 4-grams and their counts."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self._levels = []
-        for order in range(ORDER, 0, -1):
-            discount = _discount(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
-            contexts, context, kinds = np.unique(
-                grams >> _BITS, return_inverse=True, return_counts=True
-            )
-            totals = np.bincount(context, counts)
-            shares = _HashTable.of(grams, (counts - discount) / totals[context])
-            self._levels.insert(0, (shares, _HashTable.of(contexts, discount * kinds / totals)))
-            # A shorter n-gram counts once for each character that it has been seen after.
-            grams, counts = np.unique(_last(grams, order - 1), return_counts=True)
-
-    def probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """The probability of each n-gram's last character after the ones before it."""
-        if not order:
-            return np.full(len(grams), 2.0**-_BITS)
-        shares, backoffs = self._levels[order - 1]
-        which, shorter = pd.factorize(_last(grams, order - 1))
-        lower = self.probabilities(shorter, order - 1)[which]
-        return shares.get(scramble(grams), 0) + backoffs.get(scramble(grams >> _BITS), 1) * lower
-
-
-class _BroadcastModels:
-    """Models that are small enough for every executor to hold them whole."""
-
-    def __init__(self, counts: DataFrame, languages: int):
-        table, self._models = counts.toArrow(), []
-        for lang in range(languages):
-            own = table.filter(pc.equal(table["lang"], lang))
-            grams = own["gram"].to_numpy().view(np.uint64)
-            self._models.append(KneserNey(grams, own["count"].to_numpy()))
-
-    def read(self, docs: DataFrame, text_col: str, reading: _Reading, schema: str) -> DataFrame:
-        """Add the columns of `schema`, which `reading` makes."""
-        shared = share(docs.sparkSession, self)
-        return derive(
-            docs, [text_col], lambda texts: reading(*shared.value.cross_entropies(texts)), schema
-        )
-
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The nats per character of each text under each model, and each text's characters."""
-        totals, lengths = np.zeros((len(texts), len(self._models))), np.zeros(len(texts), np.int64)
-        for rows, sizes, grams in character_grams(texts):
-            which, distinct = pd.factorize(grams)
-            starts = offsets_of(sizes)[:-1]
-            np.add.at(lengths, rows, sizes)
-            for total, model in zip(totals.T, self._models):
-                surprise = -np.log(model.probabilities(distinct))
-                np.add.at(total, rows, np.add.reduceat(surprise[which], starts))
-        return totals / np.maximum(lengths, 1)[:, None], lengths
-
-
-class _ShardedModels:
-    """The same models at any size, as tables that stay spread over the executors.
-
-    A 4-gram's surprise is its negative log probability under a model. At most `broadcast` of those,
-    for the most frequent 4-grams, go to every executor. All other 4-grams get theirs by a join.
-    """
-
-    def __init__(self, counts: DataFrame, languages: int, broadcast: int):
-        self._languages, self._levels = languages, []
-        ranked = counts.groupBy("gram").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "gram")
-        for order in range(ORDER, 0, -1):
-            if order < ORDER:
-                counts = settled(counts.groupBy("lang", _ending(order).alias("gram")).count()).rows
-            rare = counts.groupBy("lang").agg(*(F.count_if(F.col("count") == n) for n in (1, 2)))
-            discounts = [_discount(once, twice) for _, once, twice in sorted(rare.collect())]
-            self._levels.insert(0, (counts, discounts))
-        frequent = self._surprises(ranked.limit(max(1, broadcast // languages))).toArrow()
-        self._frequent = _HashTable.of(
-            frequent["gram"].to_numpy().view(np.uint64),
-            pc.list_flatten(frequent["surprises"]).to_numpy().reshape(-1, languages),
-        )
-
-    def read(self, docs: DataFrame, text_col: str, reading: _Reading, schema: str) -> DataFrame:
-        """Add the columns of `schema`, which `reading` makes."""
-        key = private_name()
-
-        def finish(batches: Batches) -> Iterator[list]:
-            for batch in batches:
-                entropies = Ragged.of_lists(batch["entropies"]).values.reshape(len(batch), -1)
-                yield [batch["digest"], *reading(entropies, batch["length"].to_numpy())]
-
-        digest = F.unhex(F.md5(text_bytes(text_col)))
-        texts = docs.select(digest.alias("digest"), text_bytes(text_col).alias("text"))
-        added = map_batches(self._cross_entropies(texts), finish, f"{key} binary, {schema}")
-        keyed = docs.withColumn(key, digest).drop(*added.columns[1:])
-        return keyed.join(added.hint("merge"), key, "left").drop(key)
-
-    def _cross_entropies(self, texts: DataFrame) -> DataFrame:
-        """For each `digest`, its text's `entropies` under the models and its `length`."""
-        shared = share(texts.sparkSession, self._frequent)
-        schema = "digest binary, length long, surprises array<double>, rare array<long>"
-        parts = settled(map_batches(texts, lambda b: _score_frequent(b, shared.value), schema)).rows
-        rare = parts.select("digest", F.explode("rare").alias("gram"))
-        joined = rare.join(self._surprises(rare).hint("merge"), "gram").drop("gram")
-        scored = joined.unionByName(parts.drop("rare"), allowMissingColumns=True)
-        # Copies of a text share a digest and multiply both sums, which leaves their ratio alone.
-        length = F.greatest(F.sum("length"), F.lit(1))
-        entropies = (F.sum(F.get("surprises", lang)) / length for lang in range(self._languages))
-        columns = F.array(*entropies).alias("entropies"), F.max("length").alias("length")
-        return settled(scored.groupBy("digest").agg(*columns)).rows
-
-    def _surprises(self, grams: DataFrame) -> DataFrame:
-        """Each distinct `gram`, seen in training or not, with its `surprises` under the models."""
-        found = self._probabilities(settled(grams.select("gram").distinct()).rows, ORDER)
-        surprises = F.transform("probabilities", lambda probability: -F.log(probability))
-        return settled(found.select("gram", surprises.alias("surprises"))).rows
-
-    def _probabilities(self, grams: DataFrame, order: int) -> DataFrame:
-        """`KneserNey.probabilities` of distinct n-grams, under all models at once.
-
-        N-grams that share a context or an ending differ in one character, so no key is hot.
-        """
-        if not order:
-            return grams.withColumn("probabilities", F.lit([2.0**-_BITS] * self._languages))
-        counts, discounts = self._levels[order - 1]
-        context = F.shiftrightunsigned("gram", _BITS).alias("context")
-
-        def by_language(value: str) -> Column:
-            return F.map_from_entries(F.collect_list(F.struct("lang", value))).alias(value)
-
-        def interpolate(lower: Column, lang: Column) -> Column:
-            discount, after = F.get(F.lit(discounts), lang), F.try_element_at("after", lang)
-            own = F.coalesce(F.try_element_at("count", lang) - discount, F.lit(0.0))
-            return F.coalesce((own + discount * after["kinds"] * lower) / after["total"], lower)
-
-        after = F.struct(F.sum("count").alias("total"), F.count("*").alias("kinds")).alias("after")
-        contexts = counts.groupBy(context, "lang").agg(after)
-        contexts = contexts.groupBy("context").agg(by_language("after"))
-        seen = counts.groupBy("gram").agg(by_language("count"))
-        shorter = grams.select(_ending(order - 1).alias("gram")).distinct()
-        lower = self._probabilities(shorter, order - 1).toDF("ending", "lower")
-        # Spark cannot tell these tables' sizes from the texts', and might try to broadcast them.
-        return (
-            grams.select("gram", context, _ending(order - 1).alias("ending"))
-            .join(seen.hint("merge"), "gram", "left")
-            .join(contexts.hint("merge"), "context", "left")
-            .join(lower.hint("merge"), "ending")
-            .select("gram", F.transform("lower", interpolate).alias("probabilities"))
-        )
-
-
 @dataclass(frozen=True)
 class LanguageModels:
     """The model of each language, and what calibration found out about them.
@@ -225,16 +42,13 @@ class LanguageModels:
     """
 
     languages: list[str]
-    models: _BroadcastModels | _ShardedModels | None
+    models: "ShardedModels | None"
     usual: np.ndarray | None = None
     tolerance: float = np.inf
     sharpness: float = 0.25
 
     def predict(self, entropies: np.ndarray, lengths: np.ndarray) -> list:
         """The columns that `identify_language` adds. This needs no `models`."""
-        count = len(lengths)
-        if not self.languages:
-            return [[UNDETERMINED] * count, np.zeros(count), [None] * count, np.ones(count, bool)]
         best, lowest, unread = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
         evidence = _evidence(lengths)
         odds = np.exp((lowest[:, None] - entropies) * (self.sharpness * evidence)[:, None])
@@ -257,23 +71,28 @@ def identify_language(docs: DataFrame, models: LanguageModels, text_col: str = "
     fits even that language worse than its own texts do, as junk and unknown languages will. Of
     languages that tie, the first by name wins. A text that is null or has no letter is `und`, with
     score 0 and no cross-entropy, and is rejected; so is every text if no language was learned.
+    Texts of any length are read whole, but not all letters above U+FFFF are told apart.
     """
+    if not models.languages:
+        unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+        unread = {"cross_entropy": F.lit(None).cast("double"), "rejected": F.lit(True)}
+        return docs.withColumns(unknown | unread)
     columns = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return models.models.read(docs, text_col, replace(models, models=None).predict, columns)
+    return _read(docs, text_col, models.models, replace(models, models=None).predict, columns)
 
 
 def train_language_models(
     docs: DataFrame,
     false_rejections: float = 0.01,
-    max_ngrams: int = 1_000_000,
+    shard_ngrams: int = 1_000_000,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModels:
     """Learn from all rows that have a language and a letter; a repeated row counts again.
 
-    The models hold every 4-gram. `max_ngrams` bounds what is collected and broadcast, and changes
-    no result beyond rounding. Models with more 4-grams than that together stay in Spark's shared
-    folder. They are slower, last as long as the session, and read the texts that they score twice.
+    The models hold every 4-gram. They lie in Spark's shared folder, and last as long as the
+    session. `shard_ngrams` sets the size of their shards and bounds what is collected and
+    broadcast; it changes no result beyond rounding.
 
     Calibration uses the texts of one hash class in eight, scored by models without them. Rejection
     is set to hit the share `false_rejections` of those; with under 20 of them, it is off.
@@ -283,7 +102,7 @@ def train_language_models(
         (F.pmod(F.xxhash64(text_col), F.lit(_CALIBRATION_SHARE)) == 0).alias("reserved"),
         F.col(text_col).alias("text"),
     ).dropna()
-    counts, size = settled(
+    counts, _ = settled(
         map_batches(texts, _count_grams, "lang string, gram long, count long, reserved long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"), F.sum("reserved").alias("reserved"))
@@ -292,15 +111,12 @@ def train_language_models(
     unreserved = dict(counts.groupBy("lang").agg(F.sum(rest)).collect())
     languages = sorted(unreserved)
 
-    def fit(count: Column) -> _BroadcastModels | _ShardedModels:
+    def fit(count: Column) -> ShardedModels:
         own = counts.select(_position(languages).alias("lang"), "gram", count.alias("count"))
-        own = own.where(seen > 0)
-        if size <= max_ngrams:
-            return _BroadcastModels(own, len(languages))
-        return _ShardedModels(own, len(languages), max_ngrams)
+        return ShardedModels(own.where(seen > 0), len(languages), shard_ngrams)
 
     if not languages:
-        return LanguageModels(languages, fit(seen))
+        return LanguageModels(languages, None)
     all_reserved = F.col("lang").isin([lang for lang in languages if not unreserved[lang]])
     trial = LanguageModels(languages, fit(F.when(all_reserved, seen).otherwise(rest)))
     return replace(_calibrate(trial, texts.where("reserved"), false_rejections), models=fit(seen))
@@ -311,7 +127,7 @@ def _calibrate(trial: LanguageModels, texts: DataFrame, false_rejections: float)
         return [list(entropies), _evidence(lengths)]
 
     scored, count = settled(
-        trial.models.read(texts, "text", measure, "entropies array<double>, evidence double")
+        _read(texts, "text", trial.models, measure, "entropies array<double>, evidence double")
         .select(_position(trial.languages).alias("own"), "entropies", "evidence")
         .where((F.col("evidence") > 0) & (F.col("own") >= 0))
         .withColumn("entropy", F.get("entropies", "own"))
@@ -340,11 +156,6 @@ def _position(languages: list[str]) -> Column:
     return F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
 
 
-def _discount(once: int, twice: int) -> float:
-    """What each count gives up to the shorter n-grams, from how many counts are one and two."""
-    return min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-
-
 def _evidence(lengths: np.ndarray) -> np.ndarray:
     """How many independent characters a text is worth."""
     return lengths * _STEADY_LENGTH / (lengths + _STEADY_LENGTH)
@@ -366,63 +177,19 @@ def _count_grams(batches: Batches) -> Iterator[list]:
                 yield [pa.repeat(lang, len(grams)), grams.view(np.int64), counts, counts * reserved]
 
 
-def _score_frequent(batches: Batches, frequent: _HashTable) -> Iterator[list]:
-    """For each text, a row of its length and summed surprises, and rows of its other 4-grams."""
-    for block in blocks(batches, "text"):
-        count = len(block)
-        totals, lengths = np.zeros((count, frequent.values.shape[1])), np.zeros(count, np.int64)
-        for rows, sizes, grams in character_grams(block["text"]):
-            which, distinct = pd.factorize(grams)
-            at, present = frequent.find(scramble(distinct))
-            offsets, absent = offsets_of(sizes), ~present[which]
-            np.add.at(lengths, rows, sizes)
-            for total, surprises in zip(totals.T, frequent.values.T):
-                surprise = np.where(present, surprises[at], 0).astype(np.float64)
-                np.add.at(total, rows, np.add.reduceat(surprise[which], offsets[:-1]))
-            rare = Ragged(grams[absent].view(np.int64), offsets_of(absent)[offsets])
-            nulls = [None] * len(rows)
-            yield [block["digest"].take(rows), nulls, nulls, rare.to_lists()]
-        yield [block["digest"], lengths, list(totals), [None] * count]
-
-
-def character_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Portions of the texts' 4-grams: the rows that have some, how many each, and the 4-grams.
-
-    A very long text is read in pieces, each as a text of its own, so a row may come up repeatedly.
-    """
-    rows, pieces = [], []
-    for row, data in enumerate(as_binary(texts).to_pylist()):
-        text = data.decode(errors="replace").lower()
-        for start in range(0, len(text), BLOCK_BYTES):
-            rows.append(row)
-            pieces.append(text[start : start + BLOCK_BYTES] + " ")
-    rows, lengths = np.array(rows), np.array([len(piece) for piece in pieces])
-    for part in portions(lengths, BLOCK_BYTES):
-        symbols = _symbols(np.frombuffer("".join(pieces[part]).encode("utf-32-le"), np.uint32))
-        read = symbols != _SPACE
-        read[1:] |= symbols[:-1] != _SPACE
-        sizes = np.add.reduceat(read, offsets_of(lengths[part])[:-1], dtype=np.int64)
-        if not sizes.any():
-            continue
-        padded = np.concatenate([np.full(ORDER - 1, _SPACE, np.uint16), symbols[read]])
-        grams = np.ndarray(sizes.sum(), ">u8", padded.astype(">u2"), strides=(2,)).astype(np.uint64)
-        # A text begins after a space, and knows nothing of the one before it.
-        starts = offsets_of(sizes[sizes > 0])[:-1]
-        grams[starts], grams[starts + 1] = _last(grams[starts], 2), _last(grams[starts + 1], 3)
-        yield rows[part][sizes > 0], sizes[sizes > 0], grams
-
-
-def _last(grams: np.ndarray, characters: int) -> np.ndarray:
-    return grams & np.uint64((1 << (_BITS * characters)) - 1)
-
-
-def _ending(characters: int) -> Column:
-    """`_last` of the column `gram`, for fewer than `ORDER` characters."""
-    return F.col("gram").bitwiseAND((1 << (_BITS * characters)) - 1)
-
-
-def _symbols(text: np.ndarray) -> np.ndarray:
-    """Each code point's 16-bit symbol. Letters past that range share the surrogates' numbers."""
-    points = np.arange(text.max() + 1, dtype=np.uint32)
-    folded = np.where(points > 0xFFFF, 0xD800 + points % 0x800, points)
-    return np.where(np.char.isalpha(points.view("U1")), folded, _SPACE).astype(np.uint16)[text]
+def _read(
+    docs: DataFrame, text_col: str, models: ShardedModels, reading: _Reading, schema: str
+) -> DataFrame:
+    """Add the columns of `schema`, which `reading` makes."""
+    key, digest = private_name(), F.unhex(F.md5(text_bytes(text_col)))
+
+    def finish(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            entropies = Ragged.of_lists(batch["entropies"]).values.reshape(len(batch), -1)
+            yield [batch["digest"], *reading(entropies, batch["length"].to_numpy())]
+
+    texts = docs.select(digest.alias("digest"), text_bytes(text_col).alias("text"))
+    added = map_batches(models.cross_entropies(texts), finish, f"{key} binary, {schema}")
+    keyed = docs.withColumn(key, digest).drop(*added.columns[1:])
+    # Spark cannot tell this table's size from the texts', and might try to broadcast it.
+    return keyed.join(added.hint("merge"), key, "left").drop(key)

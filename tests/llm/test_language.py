@@ -4,30 +4,33 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketlake.llm.language import (
-    KneserNey,
-    character_grams,
-    identify_language,
-    train_language_models,
-)
+from marketlake.llm.character_grams import character_grams
+from marketlake.llm.kneser_ney import KneserNey
+from marketlake.llm.language import identify_language, train_language_models
 from tests.llm.corpora import SYLLABLES, documents, in_order, prose
 
 LABELLED = "text string, lang string"
 
 
-def grams_of(*texts):
-    return np.concatenate([grams for _, _, grams in character_grams(pa.array(texts))])
+def grams_of(*texts, at_once=1000):
+    return np.concatenate([grams for _, _, grams in character_grams(pa.array(texts), at_once)])
 
 
 def spelled(gram):
     return int(gram).to_bytes(8, "big").decode("utf-16-be")
 
 
-def test_a_text_is_read_as_lower_case_words_apart_from_its_neighbours():
-    grams = map(spelled, grams_of("Ab, 1 c", "?", None, " É"))
+@pytest.mark.parametrize("at_once", [1, 2, 5, 1000])
+def test_a_text_is_read_as_lower_case_words_apart_from_its_neighbours(at_once):
+    grams = map(spelled, grams_of("Ab, 1 c", "?", None, " É", at_once=at_once))
     assert list(grams) == ["\0\0 a", "\0 ab", " ab ", "ab c", "b c ", "\0\0 é", "\0 é "]
 
 
+def textbook_discount(counts):
+    rare = Counter(counts)
+    return min(0.9, max(0.1, rare[1] / max(1, rare[1] + 2 * rare[2])))
+
+
 def textbook_probability(counts, gram):
     if not gram:
         return 2.0**-16
@@ -35,14 +38,17 @@ def textbook_probability(counts, gram):
     following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     if not following:
         return lower
-    rare = Counter(counts.values())
-    discount = min(0.9, max(0.1, rare[1] / max(1, rare[1] + 2 * rare[2])))
+    discount = textbook_discount(counts.values())
     return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
 def test_probabilities_follow_the_textbook_formula_and_sum_to_one():
     seen, unseen = grams_of(prose(0, 150)), grams_of(prose(1, 10), "xyz")
-    model, counts = KneserNey(*np.unique(seen, return_counts=True)), Counter(map(spelled, seen))
+    levels = [np.unique(seen, return_counts=True)]
+    for order in (3, 2, 1):
+        levels.insert(0, np.unique(levels[0][0] % (1 << 16 * order), return_counts=True))
+    model = KneserNey((*level, textbook_discount(level[1])) for level in levels)
+    counts = Counter(map(spelled, seen))
     expected = [textbook_probability(counts, spelled(gram)) for gram in unseen]
     assert model.probabilities(unseen) == pytest.approx(expected, rel=1e-5)
     for gram in (seen[9], unseen[-1]):
@@ -75,14 +81,14 @@ def test_odd_texts_have_defined_results(spark, models):
     assert identify_language(documents(spark, []), models).isEmpty()
 
 
-def test_models_too_large_to_broadcast_give_the_same_results(spark):
+def test_predictions_follow_the_textbook_however_the_models_are_sharded(spark):
     rows = [(prose(n, 5 + n % 30, lang), lang) for n in range(100) for lang in SYLLABLES]
     training = spark.createDataFrame([*rows, ("語言", "dd"), ("123", "no letters")], LABELLED)
     texts = [prose(1000 + n, 4 + n, lang) for n, lang in enumerate([*SYLLABLES] * 5)]
     texts += [texts[0], prose(0, 200_000), None, "", "12 😀", "the quick fox", "한국어 𠀀", "語言"]
     docs = documents(spark, texts).selectExpr("*", "'replaced' AS Score")
     whole = train_language_models(training)
-    sharded = train_language_models(training, max_ngrams=200)
+    sharded = train_language_models(training, shard_ngrams=200)
     expected, found = (identify_language(docs, models) for models in (whole, sharded))
     assert found.dtypes == expected.dtypes
     expected, found = in_order(expected), in_order(found)
@@ -91,6 +97,14 @@ def test_models_too_large_to_broadcast_give_the_same_results(spark):
         assert all(row[name] == other[name] for name in ("doc_id", "text", "lang_pred", "rejected"))
         for name in ("score", "cross_entropy"):
             assert row[name] == (other[name] and pytest.approx(other[name], rel=1e-5))
+    for row in (found[0], found[1], found[-3]):
+        entropies = {}
+        for lang in SYLLABLES:
+            counts = Counter(map(spelled, grams_of(*(text for text, own in rows if own == lang))))
+            each = [textbook_probability(counts, spelled(gram)) for gram in grams_of(row.text)]
+            entropies[lang] = -np.log(each).mean()
+        assert row.cross_entropy <= min(entropies.values()) + 1e-5
+        assert row.lang_pred == "dd" or row.cross_entropy == pytest.approx(entropies[row.lang_pred])
     assert sharded.usual == pytest.approx(whole.usual, rel=1e-5)
     assert sharded.tolerance == pytest.approx(whole.tolerance, rel=1e-5)
     assert identify_language(documents(spark, []), sharded).isEmpty()
