@@ -62,3 +62,12 @@ def test_a_fingerprint_replaces_a_column_of_its_name(spark):
     assert null.fingerprint == empty.fingerprint != other.fingerprint
     assert len(null) == len(docs.columns)
     assert fingerprints.add_fingerprints(documents(spark, [])).isEmpty()
+
+
+def test_comparing_takes_an_empty_table_and_replaces_only_its_own_columns(spark):
+    def compared(texts):
+        docs = documents(spark, texts).selectExpr("*", "text AS other", "1 AS other_change")
+        return in_order(fingerprints.compare_versions(docs, "other"))
+
+    assert compared([]) == []
+    assert [row.other_change.likeness for row in compared(["a\nb", None])] == [1, 1]

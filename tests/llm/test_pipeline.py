@@ -53,6 +53,21 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(
     assert lengths == {n: len(tokenizer.encode(text)) + 1 for n, text in expected.items()}
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.dedup_lines, [1, 1, 3, 4, None]),
+        (corpus_pipeline.dedup_documents, [1, 3, None]),
+        (corpus_pipeline.dedup_strings, [3, 4, None]),
+    ],
+)
+def test_a_stage_alone_takes_repeated_rows_nulls_and_a_very_long_text(spark, stage, kept):
+    texts = {1: prose(1, 60), 2: prose(1, 60), 3: None, 4: "", None: prose(5, 200_000)}
+    ids = [1, *texts]
+    rows = in_order(stage(spark, documents(spark, [texts[n] for n in ids], ids), "unused"))
+    assert [(row.doc_id, row.text) for row in rows] == [(n, texts[n]) for n in kept]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, corpus, tokenizer, tmp_path):
     for name in ("documents", "labels"):
         nothing = queries.read_table(spark, corpus[0], name).limit(0)
