@@ -4,7 +4,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus' folder. All
 but the last give documents with the columns that they got, and with `n_chars` brought up to date.
-Null ids, null and empty texts and repeated rows are treated as each operator describes.
+Every stage reads texts of any length whole, ignores further columns whatever their names, and gives
+no rows for an empty table. Where order matters, rows go by id, null last, then by a text hash.
 """
 
 import argparse
@@ -22,28 +23,43 @@ from marketlake.session import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, trained on the corpus' labels, takes for good."""
+    """Keep the documents that a classifier, trained on the corpus' labels, takes for good.
+
+    Each row is judged alone, so repeated rows share their fate. A null text is scored as empty.
+    """
     scored = score_quality(_wrap(docs), quality_network(spark, sf_dir))
     return _unwrap(scored.where(F.col("score") >= QUALITY_THRESHOLD), docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each set of similar lines. A document that this leaves blank goes."""
+    """Keep the first of each set of similar lines. A document that this leaves blank goes.
+
+    Null and blank texts stay. Rows with the same id and text count as one, and all get its result.
+    """
     return _after_removal(remove_similar_lines(_wrap(docs)), "n_removed_lines", docs)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked at four bits or fewer."""
+    """Keep the first document of each group whose SimHashes are linked at four bits or fewer.
+
+    Repeated rows collapse into one. So do all null and blank texts, which share a fingerprint.
+    """
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def dedup_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all repeated strings of 200 bytes. A document that this leaves blank goes."""
+    """Cut out all repeated strings of 200 bytes. A document that this leaves blank goes.
+
+    Null, empty and short texts stay. Longer repeated rows repeat each other, and so both go.
+    """
     return _after_removal(remove_repeated_strings(_wrap(docs), 200), "n_removed", docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of the training sequences, each with its token ids and their checksum."""
+    """Give the pieces of the training sequences, each with its token ids and their checksum.
+
+    Each row is packed, repeated or not. A null or empty text is just the separator.
+    """
     return pack_sequences(docs, SEPARATOR_ID).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
