@@ -9,7 +9,6 @@ that they reach are tallied. Only the tasks' tallies are shuffled, never the tex
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain, repeat
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 from marketlake.llm.arrays import Ragged, offsets_of
 from marketlake.llm.clauses import Clauses, read_clauses
 from marketlake.llm.double_array import DEAD, ROOT, DoubleArray
-from marketlake.llm.frames import Batches, map_batches, settle, settled, shards, share, text_bytes
+from marketlake.llm.frames import Batches, settle, settled, shards, share, text_bytes
 from marketlake.llm.phrase_candidates import candidate_phrases
+from marketlake.llm.tallies import add_tallies
 from marketlake.operators.joins import attach
-from marketlake.operators.ordering import top_per_key
+from marketlake.operators.ordering import first_per_key, number_rows
 from marketlake.session import Bounded
 
 MIN_COUNT = 100
@@ -32,6 +32,7 @@ UNKNOWN_LANGUAGE = "und"
 
 # About what a phrase takes in a trie besides its letters.
 _BYTES_PER_PHRASE = 48
+_ID_RANGE_BITS = 14
 
 
 class PhraseTrie:
@@ -39,6 +40,7 @@ class PhraseTrie:
 
     def __init__(self, phrases: pa.Table):
         """`phrases` has distinct pairs of a binary `lang` and `phrase`, each with an `id`."""
+        phrases = phrases.sort_by("id")
         self.ids, self._numbers, symbols, sizes = phrases["id"].to_numpy(), {}, [], []
         for language, phrase in zip(phrases["lang"].to_numpy(), phrases["phrase"].to_numpy()):
             names = [language, *phrase.split()]
@@ -110,14 +112,13 @@ def _count(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The `count` of each `id` among one shard's candidates."""
     trie = share(texts.sparkSession, PhraseTrie(candidates.toArrow()))
 
-    def tally(batches: Batches) -> Iterator[list]:
+    def tally(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         totals = np.zeros(len(trie.value.ids), np.int64)
         for clauses in read_clauses(batches):
             totals += trie.value.count(clauses)
-        yield [trie.value.ids[totals > 0], totals[totals > 0]]
+        yield trie.value.ids[totals > 0], totals[totals > 0]
 
-    tallies = map_batches(texts, tally, "id long, count long")
-    counts, _ = settle(tallies.groupBy("id").agg(F.sum("count").alias("count")))
+    counts = add_tallies(texts, tally, _ID_RANGE_BITS).withColumnRenamed("counter", "id")
     trie.unpersist()
     return counts
 
@@ -150,13 +151,12 @@ def top_collocations(counts: DataFrame, limit: int = 2000, absorbed_at: int = 10
         cuts = attach(cuts.withColumn("part", part), of_part, ["lang", "part"]).drop("part")
     exact = {name: F.col(name).cast("decimal(19)") for name in ("a", "l", "r", "n")}
     score = F.call_function("div", exact["a"] * exact["n"] * 1000, exact["l"] * exact["r"])
-    scored = top_per_key(cuts.withColumn("score", score), key[::-1], ["score", "k"], 1)
+    scored = first_per_key(cuts.withColumn("score", score), key[::-1], ["score", "k"])
 
-    # One language may have most of the phrases, so they first compete in smaller heats.
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    heat = F.pmod(F.xxhash64("phrase"), F.lit(isqrt(size // limit) + 1))
-    finalists = top_per_key(scored.withColumn("heat", heat), ["heat", "lang"], order, limit)
-    ranked = top_per_key(finalists, ["lang"], order, limit, "rank")
+    # One language may have most of the phrases, so they are ranked in ranges, not in one window.
+    negated = scored.withColumns({"less_score": -F.col("score"), "less_a": -F.col("a")})
+    numbered = number_rows(negated, ["lang"], ["less_score", "less_a", "phrase"])
+    ranked = numbered.withColumnRenamed("position", "rank").where(F.col("rank") <= limit)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

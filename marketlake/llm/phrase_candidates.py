@@ -6,28 +6,34 @@ Pairs of words are screened first. By the Apriori rule, a longer phrase can only
 its pairs are, so few of those need a counter at all. Only the survivors are ever spelled out.
 """
 
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain, groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import Ragged, run_offsets, scramble
+from marketlake.llm.arrays import scramble
 from marketlake.llm.clauses import Clauses, read_clauses
-from marketlake.llm.frames import Batches, by_group, map_batches, settle, shards, share
-
-_BYTES_PER_COUNTER = 4
-
-# One task adds up 2**22 consecutive counters at a time, in an array.
+from marketlake.llm.frames import (
+    Batches,
+    by_group,
+    map_batches,
+    settle,
+    shards,
+    share,
+    values_by_key,
+)
+from marketlake.llm.tallies import add_tallies
+
+_TEXT_BYTES_PER_COUNTER = 4
 _RANGE_BITS = 22
-_TALLY = np.dtype([("counter", "<u4"), ("count", "<u4")])
+_PACKS = 64
 
 # A `CounterSet` has two to four 64-bit words for each member.
 _BYTES_PER_MEMBER = 32
@@ -109,7 +115,7 @@ def candidate_phrases(
     """
     spark = texts.sparkSession
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = max(_RANGE_BITS, (total // _BYTES_PER_COUNTER).bit_length())
+    bits = max(_RANGE_BITS, (total // _TEXT_BYTES_PER_COUNTER).bit_length())
     heavy = _heavy_counters(texts, _Screen(bits, range(2, 3)), min_count)
     pairs = share(spark, CounterSet.of(heavy, shard_bytes))
     if max_words > 2:
@@ -125,41 +131,38 @@ def candidate_phrases(
 
 
 def _heavy_counters(texts: DataFrame, screen: _Screen, min_count: int) -> DataFrame:
-    """The counters that reach `min_count`.
-
-    A block of text sends one tally for each counter that it hits, packed in a row per range, so
-    the commonest phrase weighs no more on the shuffle than any other.
-    """
-
-    def tally(batches: Batches) -> Iterator[list]:
+    def tally(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for clauses in read_clauses(batches):
             hit = np.concatenate([counters for _, _, counters in screen.phrases(clauses)])
-            counters, counts = np.unique(hit, return_counts=True)
-            number, inside = np.divmod(counters, 1 << _RANGE_BITS)
-            offsets = run_offsets(number)
-            tallies = np.rec.fromarrays([inside, counts], dtype=_TALLY).view(np.uint64)
-            yield [number[offsets[:-1]], Ragged(tallies, offsets).to_binary()]
+            yield np.unique(hit, return_counts=True)
 
-    def add_up(batches: Batches) -> Iterator[list]:
-        rows = (zip(batch["range"].to_pylist(), batch["tallies"]) for batch in batches)
-        for number, own in groupby(chain.from_iterable(rows), itemgetter(0)):
-            totals = np.zeros(1 << _RANGE_BITS, np.int64)
-            for _, packed in own:
-                tallies = np.frombuffer(packed.as_buffer(), _TALLY)
-                totals[tallies["counter"]] += tallies["count"]
-            yield [(number << _RANGE_BITS) + np.flatnonzero(totals >= min_count)]
-
-    tallied = by_group(map_batches(texts, tally, "range long, tallies binary"), "range")
-    return settle(map_batches(tallied, add_up, "counter long"))[0]
+    return add_tallies(texts, tally, _RANGE_BITS, min_count).select("counter")
 
 
 def _spelled(texts: DataFrame, screen: _Screen, wanted: Broadcast) -> DataFrame:
-    """The distinct phrases that pass the screen and fall into `wanted` counters."""
+    """The distinct phrases that pass the screen and fall into `wanted` counters.
+
+    Nearly every task meets nearly all of them, so they too are shuffled in packs: as lines of text,
+    which no phrase can span.
+    """
 
     def spell(batches: Batches) -> Iterator[list]:
+        met = defaultdict(set)
         for clauses in read_clauses(batches):
             for length, starts, counters in screen.phrases(clauses):
                 phrases = clauses.spell(starts[wanted.value.may_hold(counters)], length)
-                yield [pa.repeat(clauses.language, len(phrases)), phrases]
-
-    return settle(map_batches(texts, spell, "lang binary, phrase binary").distinct())[0]
+                met[clauses.language].update(phrases.to_numpy(False))
+        for language, phrases in met.items():
+            parts = defaultdict(list)
+            for phrase in phrases:
+                parts[zlib.crc32(phrase) % _PACKS].append(phrase)
+            keys = [{"lang": language, "part": part} for part in parts]
+            yield [keys, [b"\n".join(lines) for lines in parts.values()]]
+
+    def unite(batches: Batches) -> Iterator[list]:
+        for key, packs in values_by_key(batches):
+            phrases = {line for packed in packs for line in packed.as_py().split(b"\n")}
+            yield [[key["lang"]] * len(phrases), list(phrases)]
+
+    packs = map_batches(texts, spell, "pack struct<lang: binary, part: int>, lines binary")
+    return settle(map_batches(by_group(packs, "pack"), unite, "lang binary, phrase binary"))[0]
