@@ -341,7 +341,7 @@ def refresh_metadata(run: Run, given: argparse.Namespace) -> DataFrame:
     return run.lake.table("venues").read()
 
 
-@command("api lake symbols")
+@command(f"{_API} lake symbols")
 def refresh_metadata_from_api(run: Run, given: argparse.Namespace) -> DataFrame:
     """Rebuild the symbols and venues from the exchange's own descriptions."""
     descriptions = run.api.exchange_info(run.spark)
