@@ -3,7 +3,7 @@
 Nothing here computes anything by itself, so the plans can stand behind a long-lived view.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import BROADCAST_ROWS
@@ -12,7 +12,8 @@ from marketlake.schemas import LAKE_SERIES
 # Within a series, the column by which a streamed row and a stored one are the same event.
 IDENTITIES = {"klines": "ts_event", "trades": "trade_id", "funding": "ts_event"}
 
-_OUTRANKING = ("archive", "api_filled")
+_OUTRANKS = "(source IN ('archive', 'api_filled')) IS TRUE"
+_SLOT = f"pmod(xxhash64({', '.join(LAKE_SERIES)}), {BROADCAST_ROWS})"
 _BEYOND_ALL = 2**63 - 1
 
 
@@ -25,22 +26,21 @@ class Spans:
 
     def __init__(self, rows: DataFrame, identity: str):
         self._identity = identity
-        self._slot = F.pmod(F.xxhash64(*LAKE_SERIES), F.lit(BROADCAST_ROWS))
-        bounds = (F.min(identity).alias("_first"), F.max(identity).alias("_last"))
-        self._spans = rows.groupBy(self._slot.alias("_slot")).agg(*bounds)
+        bounds = map(F.expr, [f"min({identity}) AS _first", f"max({identity}) AS _last"])
+        self._spans = rows.groupBy(F.expr(f"{_SLOT} AS _slot")).agg(*bounds)
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The rows within their series' span. Parquet statistics skip files before all spans."""
-        least = self._spans.agg(F.coalesce(F.min("_first"), F.lit(_BEYOND_ALL))).scalar()
+        least = self._spans.selectExpr(f"coalesce(min(_first), {_BEYOND_ALL})").scalar()
         return self.filter(rows.where(F.col(self._identity) >= least), "left_semi")
 
     def filter(
         self, rows: DataFrame, how: str, first: str | None = None, last: str | None = None
     ) -> DataFrame:
         """A semi or anti join of the rows, or of their ranges `first` to `last`, with the spans."""
-        first, last = (F.col(name or self._identity) for name in (first, last))
-        overlap = (first <= F.col("_last")) & (last >= F.col("_first"))
-        return rows.join(F.broadcast(self._spans), (self._slot == F.col("_slot")) & overlap, how)
+        first, last = first or self._identity, last or self._identity
+        overlap = F.expr(f"{_SLOT} = _slot AND {first} <= _last AND {last} >= _first")
+        return rows.join(F.broadcast(self._spans), overlap, how)
 
 
 def overlay(stored: DataFrame, streamed: DataFrame, identity: str) -> DataFrame:
@@ -49,13 +49,13 @@ def overlay(stored: DataFrame, streamed: DataFrame, identity: str) -> DataFrame:
     A streamed row yields to a match from the archive or the API, and replaces any other matches.
     All given rows are shuffled, so narrow the stored ones by `Spans` first.
     """
-    is_streamed, event = F.col("is_streamed"), Window.partitionBy(identity, *LAKE_SERIES)
-    outranks = ~is_streamed & F.col("source").isin(*_OUTRANKING).eqNullSafe(True)
-    stream_wins = F.bool_or(is_streamed).over(event) & ~F.bool_or(outranks).over(event)
-    both = stored.withColumn("is_streamed", F.lit(False)).union(
-        streamed.select(*stored.columns, F.lit(True))
+    event = f"OVER (PARTITION BY {', '.join([identity, *LAKE_SERIES])})"
+    stream_wins = f"bool_or(is_streamed) {event} AND NOT bool_or({_OUTRANKS}) {event}"
+    both = stored.selectExpr("*", "false AS is_streamed").union(
+        streamed.selectExpr(*stored.columns, "true")
     )
-    return both.withColumn("_shown", is_streamed == stream_wins).where("_shown").drop("_shown")
+    judged = both.selectExpr("*", f"is_streamed = ({stream_wins}) AS is_shown")
+    return judged.where("is_shown").drop("is_shown")
 
 
 def series_states(rows: DataFrame) -> DataFrame:

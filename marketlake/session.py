@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small load still makes a file for each of its days, so it too should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A job is many small queries with the same expressions, which need be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
