@@ -138,11 +138,12 @@ class Selection:
         if self.symbols is not None:
             rows = rows.where(F.col("symbol").isin(list(self.symbols)))
         if self.among is not None:
-            rows = attach(rows, self._counted, self.among.columns, "left_semi").select(present)
+            rows = attach(rows, self.listed, self.among.columns, "left_semi").select(present)
         return rows
 
     @cached_property
-    def _counted(self) -> Bounded:
+    def listed(self) -> Bounded:
+        """The table `among`, computed once."""
         return checkpoint_and_count(self.among)
 
 

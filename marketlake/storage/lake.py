@@ -113,7 +113,7 @@ class Lake:
         for name in root.names():
             if name.startswith(_BUCKETS_NOTE):
                 return int(name.removeprefix(_BUCKETS_NOTE))
-        (root / f"{_BUCKETS_NOTE}{self._buckets_if_new}").touch()
+        (root / f"{_BUCKETS_NOTE}{self._buckets_if_new}").stamp()
         return self._buckets_if_new
 
     def table(self, name: str, layout: Layout | None = None) -> Table:

@@ -12,7 +12,7 @@ from marketlake.functions.columns import ColumnOrName, blank_to_null
 from marketlake.functions.epochs import day_of, iso_seconds
 from marketlake.markets import Selection
 from marketlake.operators.joins import attach
-from marketlake.schemas import INSTRUMENT, Schema, conform
+from marketlake.schemas import Schema, conform
 from marketlake.session import Bounded, checkpoint, counted
 
 SYMBOL_BUCKET = "symbol_bucket"
@@ -45,10 +45,11 @@ class Partitions(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame) -> "Partitions":
         """Compute rows that name partitions."""
-        top = F.nullif(F.substring_index(PARTITION, _LEVEL, 1), F.lit(NULL_PARTITION))
-        bounds = (F.min("top").alias("first"), F.max("top").alias("last"))
-        observed, seen = counted(rows.withColumn("top", top), *bounds)
-        return cls(checkpoint(observed).drop("top"), *map(seen.get.get, ["rows", "first", "last"]))
+        top = f"nullif(substring_index({PARTITION}, '{_LEVEL}', 1), '{NULL_PARTITION}') AS top"
+        bounds = map(F.expr, ["min(top) AS first", "max(top) AS last"])
+        observed, seen = counted(rows.selectExpr("*", top), *bounds)
+        stored, figures = checkpoint(observed).drop("top"), seen.get
+        return cls(stored, figures["rows"], figures["first"], figures["last"])
 
     def may_lie_under(self, top: str) -> bool:
         """Whether any of them can have this value at the first level."""
@@ -63,7 +64,7 @@ class Layout:
     `files_in_order`, a partition's files also continue each other, in the order of their names.
 
     `ts_month`, `ts_date` and `ts_hour` may partition a table without being in its schema, and are
-    then derived from the `time` column. So may `symbol_bucket`, which deals each market's symbols
+    then derived from the `time` column. So may `symbol_bucket`, which deals the symbols
     into `buckets`, so that a few symbols are read or changed without the files of most others.
 
     `hidden` columns are stored and kept by all writers, but not shown to readers. A `key` makes
@@ -89,12 +90,12 @@ class Layout:
     def stored_schema(self) -> Schema:
         """The full schema together with the derived partition columns."""
         derived = [name for name in self.partition_by if name not in self.schema]
-        return {**self.full_schema, **dict.fromkeys(derived, "string")}
+        return self.full_schema | {n: "bigint" if n == SYMBOL_BUCKET else "string" for n in derived}
 
     def to_stored(self, rows: DataFrame) -> DataFrame:
         """Conform `rows` to the full schema and add the derived partition columns."""
         derived = {
-            name: self._bucket(*INSTRUMENT) if name == SYMBOL_BUCKET else _period(name, self.time)
+            name: self._bucket("symbol") if name == SYMBOL_BUCKET else _period(name, self.time)
             for name in self.partition_by
             if name not in self.schema
         }
@@ -131,16 +132,18 @@ class Layout:
         if SYMBOL_BUCKET not in self.partition_by or not selection.names_symbols:
             return F.lit(True)
         if selection.symbols is not None:
-            named = [(F.lit(m), F.lit(s)) for m in selection.markets for s in selection.symbols]
-            return F.col(SYMBOL_BUCKET).isin([self._bucket(*one) for one in named])
-        named = selection.among
-        if "trade_type" not in named.columns:
-            named = named.withColumn("trade_type", F.explode(F.lit(list(selection.markets))))
-        buckets = named.agg(F.collect_set(self._bucket(*INSTRUMENT)))
+            return F.col(SYMBOL_BUCKET).isin([self._bucket(F.lit(s)) for s in selection.symbols])
+        buckets = selection.listed.rows.agg(F.collect_set(self._bucket("symbol")))
         return F.array_contains(buckets.scalar(), F.col(SYMBOL_BUCKET))
 
-    def _bucket(self, market: ColumnOrName, symbol: ColumnOrName) -> Column:
-        return F.pmod(F.xxhash64(market, symbol), F.lit(self.buckets)).cast("string")
+    def in_own_bucket(self) -> Column:
+        """A filter that all rows pass, by which Spark finds the bucket for any `symbol = ...`."""
+        if SYMBOL_BUCKET not in self.partition_by:
+            return F.lit(True)
+        return F.col(SYMBOL_BUCKET) == self._bucket("symbol")
+
+    def _bucket(self, symbol: ColumnOrName) -> Column:
+        return F.pmod(F.xxhash64(symbol), F.lit(self.buckets))
 
 
 @cache

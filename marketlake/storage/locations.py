@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -11,16 +12,20 @@ class Location:
     """A path as Spark's own readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(hadoop_path)
+        self._jvm, self._to_path = spark._jvm, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._to_path(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+        self._text = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._text = f"{self._text.rstrip('/')}/{name}"
+        child._path = self._to_path(child._text)
+        return child
 
     @property
     def uri(self) -> str:
@@ -36,7 +41,7 @@ class Location:
         if not self.exists():
             return []
         # Joined in the JVM, since a table has thousands of folders and each call out to it is slow.
-        jvm, entries = self._spark._jvm, self._fs.listStatus(self._path)
+        jvm, entries = self._jvm, self._fs.listStatus(self._path)
         children = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         joined = getattr(jvm, "scala.Predef").genericWrapArray(children).mkString("\0")
         return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
@@ -61,8 +66,7 @@ class Location:
 
     def rename(self, name: str) -> None:
         """Give the file another name in the same folder."""
-        target = Location(self._spark, self._path.getParent().toString()) / name
-        if not self._fs.rename(self._path, target._path):
+        if not self._fs.rename(self._path, self._to_path(self._path.getParent(), name)):
             raise OSError(f"cannot rename {self} to {name}")
 
     def modified_ms(self) -> int:

@@ -98,7 +98,7 @@ class Table:
         """The selected rows just as they are stored: with hidden columns, and in every version."""
         if not self.is_written():
             return selection.apply(self._unwritten())
-        return selection.apply(self._restored(self._scan().where(self.layout.holding(selection))))
+        return self._selected(self._scan(), selection)
 
     def read_between(self, start: int, end: int, selection: Selection = EVERYTHING) -> DataFrame:
         """Like `read`, for times in [start, end), in microseconds, skipping other partitions."""
@@ -106,8 +106,8 @@ class Table:
         # In a change log, a newer version may lie at another time unless that is part of the key.
         if not self.is_written() or self.layout.key and self.layout.time not in self.layout.key:
             return self.read(selection).where(in_range)
-        wanted = self.layout.between(start, end) & self.layout.holding(selection)
-        return self.visible(selection.apply(self._restored(self._scan().where(wanted & in_range))))
+        stored = self._scan().where(self.layout.between(start, end) & in_range)
+        return self.visible(self._selected(stored, selection))
 
     def read_outside(self, part: Slice) -> DataFrame:
         """The rows of all partitions that `part` was not taken for."""
@@ -120,7 +120,7 @@ class Table:
         if self._is_initial():
             return self.entries()
         schema, levels = self.layout.stored_schema, self.layout.partition_by
-        return self._restored(catalog.register(self.spark, self.location, schema, levels))
+        return self._selected(catalog.register(self.spark, self.location, schema, levels))
 
     def is_written(self) -> bool:
         """Whether the table has partitions of its own."""
@@ -306,6 +306,10 @@ class Table:
         restored = stored.withColumns({name: or_blank(name) for name in texts})
         return restored.selectExpr(*(f"`{name}`" for name in schema))
 
+    def _selected(self, stored: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+        prunable = stored.where(self.layout.holding(selection) & self.layout.in_own_bucket())
+        return selection.apply(self._restored(prunable))
+
     def _write(self, rows: DataFrame, mode: str) -> int:
         """Write evenly sized, sorted files: rebalancing splits big partitions and joins small."""
         # Spark would publish, along with this write, the finished tasks of a killed append.

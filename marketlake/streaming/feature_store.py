@@ -25,7 +25,6 @@ from marketlake.storage.layouts import Partitions
 from marketlake.storage.notes import PartitionNotes
 from marketlake.storage.summary_index import SummaryIndex
 from marketlake.streaming import live_tables
-from marketlake.streaming.runner import for_each_batch
 
 _CANDLES = Selection(data_type="klines", interval="1m")
 _TRADES = Selection(data_type="aggTrades")
@@ -42,12 +41,8 @@ def keep_features(messages: DataFrame, lake: Lake, every: str | None = None) ->
     """Keep all live tables current, as well as the features, which are first brought up to date."""
     store = FeatureStore(lake)
     store.refresh()
-
-    def apply(batch: DataFrame, number: int) -> None:
-        live_tables.store_messages(batch, lake, list(live_tables.DECODERS), f"features_{number}")
-        store.refresh()
-
-    return for_each_batch(messages, lake, "features", apply, every)
+    tables = list(live_tables.DECODERS)
+    return live_tables.keep_tables(messages, lake, "features", tables, every, store.refresh)
 
 
 class FeatureStore:
@@ -57,7 +52,8 @@ class FeatureStore:
         self._lake, self._log = lake, lake.table("hourly_features")
         self._tables = {name: lake.table(name) for name in _INPUTS}
         self._notes = {n: PartitionNotes(table, "features") for n, table in self._tables.items()}
-        self._candles, self._trades = _Events(lake, "klines"), _Events(lake, "trades")
+        self._candles = SummaryIndex(self._tables["klines"], "ts_event", _CANDLES)
+        self._trades = _Trades(lake)
         self._dealt_with = {}
 
     def read(self) -> DataFrame:
@@ -105,50 +101,54 @@ class FeatureStore:
     def _recompute(self, hours: Bounded) -> None:
         if not hours.count:
             return
+        times = hours.rows.withColumnRenamed("hour_start", "ts_event")
 
-        def quotes() -> DataFrame:
-            log = self._tables["live_quotes"]
-            times = hours.rows.withColumnRenamed("hour_start", "ts_event")
-            return log.merged(log.slice(times).rows)
+        def streamed(name: str) -> DataFrame:
+            return self._tables[name].merged(self._tables[name].slice(times).rows)
 
-        readers = (partial(events.around, hours) for events in (self._candles, self._trades))
-        inputs = together(self._lake.spark, *readers, quotes)
+        def candles() -> DataFrame:
+            stored = self._candles.rows_of(_covering(self._candles, hours))
+            return live_rows.overlay(stored, _CANDLES.apply(streamed("live_klines")), "ts_event")
+
+        readers = (candles, partial(self._trades.around, hours), partial(streamed, "live_quotes"))
+        inputs = together(self._lake.spark, *readers)
         inside = (attach(with_hour(rows), hours, SYMBOL_HOUR, "left_semi") for rows in inputs)
         self._log.supersede(per_hour(*inside, also=hours.rows))
 
 
-class _Events:
-    """A stored table and its live log, read only where their summaries point."""
+class _Trades:
+    """Stored and streamed trades, whose versions may lie at any time and are found by id ranges."""
 
-    def __init__(self, lake: Lake, name: str):
-        self._identity, self._log = live_rows.IDENTITIES[name], lake.table(f"live_{name}")
+    def __init__(self, lake: Lake):
+        self._log = lake.table("live_trades")
         self._indexes = [
-            SummaryIndex(lake.table(name), self._identity, _INPUTS[name]),
-            SummaryIndex(self._log, self._identity, _INPUTS[name], HOUR),
+            SummaryIndex(lake.table("trades"), "trade_id", _TRADES),
+            SummaryIndex(self._log, "trade_id", _TRADES, HOUR),
         ]
 
-    def versions_of(self, rows: DataFrame) -> list[DataFrame]:
-        """The stored and the logged versions of the same events as `rows`."""
-        spans, event = live_rows.Spans(rows, self._identity), [self._identity, *LAKE_SERIES]
+    def versions_of(self, trades: DataFrame) -> list[DataFrame]:
+        """The stored and the logged versions of some trades."""
+        spans, trade = live_rows.Spans(trades, "trade_id"), ["trade_id", *LAKE_SERIES]
         nearby = self._read(lambda index: index.overlapping(spans))
-        return [versions.join(rows.select(event), event, "left_semi") for versions in nearby]
+        return [versions.join(trades.select(trade), trade, "left_semi") for versions in nearby]
 
     def around(self, hours: Bounded) -> DataFrame:
-        """The current rows of some symbols' hours, among others that may be outdated."""
-
-        def covering(index: SummaryIndex) -> DataFrame:
-            periods = hours.rows.withColumn("period", floor_to("hour_start", index.width))
-            wanted = Bounded(periods, hours.count)
-            return attach(index.read(), wanted, [*INSTRUMENT, "period"], "left_semi")
-
-        inside = reduce(DataFrame.union, map(covering, self._indexes))
-        ids = inside.withColumn(self._identity, F.explode(F.array("first_id", "last_id")))
-        spans = live_rows.Spans(ids, self._identity)
-        stored, logged = self._read(lambda own: covering(own).unionByName(own.overlapping(spans)))
-        return live_rows.overlay(stored, self._log.merged(logged), self._identity)
+        """The current trades of some symbols' hours, among others that may be outdated."""
+        inside = {index: _covering(index, hours) for index in self._indexes}
+        ends = F.explode(F.array("first_id", "last_id"))
+        ids = reduce(DataFrame.union, inside.values()).withColumn("trade_id", ends)
+        spans = live_rows.Spans(ids, "trade_id")
+        stored, logged = self._read(lambda own: inside[own].unionByName(own.overlapping(spans)))
+        return live_rows.overlay(stored, self._log.merged(logged), "trade_id")
 
     def _read(self, choose: Callable[[SummaryIndex], DataFrame]) -> list[DataFrame]:
         def read(index: SummaryIndex) -> DataFrame:
             return index.rows_of(choose(index))
 
         return together(self._log.spark, *(partial(read, index) for index in self._indexes))
+
+
+def _covering(index: SummaryIndex, hours: Bounded) -> DataFrame:
+    """The summaries of the periods in which some symbols' hours lie."""
+    periods = hours.rows.withColumn("period", floor_to("hour_start", index.width))
+    return attach(index.read(), Bounded(periods, hours.count), [*INSTRUMENT, "period"], "left_semi")

@@ -5,7 +5,7 @@ messages. A batch appends its own rows and reads nothing, so its cost does not d
 before, and a replayed batch does no harm. `Lake.current` lays the logs over the stored rows.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.markets import EXCHANGE, FUTURES_MARKETS
 from marketlake.operators import lineage, silver
-from marketlake.schemas import INSTRUMENT
-from marketlake.session import together
+from marketlake.schemas import INSTRUMENT, conform
+from marketlake.session import checkpoint, counted, together
 from marketlake.sources import feeds
 from marketlake.storage.lake import Lake
-from marketlake.storage.tables import Batch
 from marketlake.streaming.runner import for_each_batch
 
 
@@ -82,35 +81,36 @@ def keep_lake(messages: DataFrame, lake: Lake, every: str | None = None) -> Stre
 
 
 def keep_tables(
-    messages: DataFrame, lake: Lake, stream: str, tables: Sequence[str], every: str | None = None
+    messages: DataFrame,
+    lake: Lake,
+    stream: str,
+    tables: Sequence[str],
+    every: str | None = None,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Keep some of the `DECODERS`' tables. A stream of the same name resumes where this stops."""
+    logs = {name: lake.table(name) for name in tables}
+    is_for = {name: F.col("log") == name for name in tables}
 
-    def apply(batch: DataFrame, number: int) -> None:
-        store_messages(batch, lake, tables, f"{stream}_{number}")
+    def decoded(name: str) -> DataFrame:
+        rows = conform(DECODERS[name](messages), logs[name].layout.schema)
+        return rows.withColumn("log", F.lit(name))
 
-    return for_each_batch(messages, lake, stream, apply, every)
+    def apply(arrived: DataFrame, number: int) -> None:
+        arrived, seen = counted(arrived, *(F.count_if(is_for[name]).alias(name) for name in tables))
+        rows = checkpoint(arrived)
+        appends = (partial(logs[n].add, rows.where(is_for[n])) for n in tables if seen.get[n])
+        together(lake.spark, *appends, partial(_log_streamed, lake, rows, f"{stream}_{number}"))
+        after_batch()
 
+    all_rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(decoded, logs))
+    return for_each_batch(all_rows, lake, stream, apply, every)
 
-def store_messages(
-    messages: DataFrame, lake: Lake, tables: Sequence[str], batch_name: str
-) -> dict[str, Batch]:
-    """Append one batch's rows to some live tables, log them once, and give them by table."""
 
-    def decode(name: str) -> Batch:
-        return lake.table(name).freeze(DECODERS[name](messages))
-
-    batches = together(lake.spark, *(partial(decode, name) for name in tables))
-    appends = (partial(batch.table.add, batch.rows) for batch in batches if batch.count)
-    together(lake.spark, *appends, partial(_log_streamed, lake, batches, batch_name))
-    return dict(zip(tables, batches))
-
-
-def _log_streamed(lake: Lake, batches: Iterable[Batch], batch_name: str) -> None:
-    now, day = datetime.now(UTC), [*INSTRUMENT, "data_type", "ts_date"]
-    rows = reduce(DataFrame.union, (batch.rows.select(day) for batch in batches))
-    counts = rows.groupBy(day).agg(F.count("*").alias("row_count"))
+def _log_streamed(lake: Lake, rows: DataFrame, batch_name: str) -> None:
+    now = datetime.now(UTC)
+    days = rows.groupBy(*INSTRUMENT, "data_type", F.col("ts_date").alias("data_date"))
+    counts = days.agg(F.count("*").alias("row_count"))
     message = F.format_string("streamed %d %s messages", "row_count", "data_type")
-    dated = counts.withColumnRenamed("ts_date", "data_date")
-    events = lineage.new_events(dated, "streamed", now, message, ["data_type", "row_count"])
+    events = lineage.new_events(counts, "streamed", now, message, ["data_type", "row_count"])
     lake.log_own_events(events, now, batch_name)

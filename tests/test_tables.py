@@ -2,10 +2,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from marketlake.markets import Selection
+from marketlake.plans.serving import run_sql
 from marketlake.storage.lake import Lake
 from marketlake.storage.logs import Log
 from marketlake.storage.tables import Table
-from tests.builders import frame, klines, trades, unreadable, us
+from tests.builders import NOW, frame, klines, trades, unreadable, us
 from tests.comparing import rows_of
 
 DAY_KEY = ["trade_type", "symbol", "ts_date"]
@@ -117,14 +118,18 @@ def test_reads_prune_partitions_and_push_filters_to_the_files(spark, lake, capsy
     assert "price" not in details["ReadSchema"]
 
 
-@pytest.mark.parametrize("how", ["named", "listed"])
+@pytest.mark.parametrize("how", ["named", "listed", "filtered", "in_sql"])
 def test_reading_a_symbol_opens_only_its_bucket(spark, lake, tmp_path, capsys, how):
     table = lake.table("klines")
     table.append(klines(spark, [{"ts_event": us(1), "symbol": f"S{n}"} for n in range(8)]))
     stored = spark.read.parquet(str(table.location))
     own = stored.where("symbol = 'S1'").first().symbol_bucket
-    wanted = {"named": {"symbols": ["S1"]}, "listed": {"among": spark.sql("SELECT 'S1' symbol")}}
-    chosen = table.read(Selection("spot", **wanted[how]))
+    chosen = {
+        "named": lambda: table.read(Selection(symbols=["S1"])),
+        "listed": lambda: table.read(Selection(among=spark.sql("SELECT 'S1' AS symbol"))),
+        "filtered": lambda: table.read().where("symbol = 'S1'"),
+        "in_sql": lambda: run_sql(lake, "FROM latest_klines WHERE symbol = 'S1'", NOW),
+    }[how]()
     with unreadable(tmp_path, f"lake/klines/*/symbol_bucket=[!{own}]/*.parquet"):
         assert rows_of(chosen, "symbol") == [("S1",)]
     chosen.explain("formatted")
