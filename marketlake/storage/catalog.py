@@ -19,6 +19,9 @@ from marketlake.storage.locations import Location
 _GATHER_STATISTICS = "spark.sql.hive.gatherFastStats"
 _SETTING_CHANGED = Lock()
 
+# Set in sessions that have registered a table. Others need not even start their catalog.
+_IN_USE = "spark.marketlake.catalogInUse"
+
 
 def register(
     spark: SparkSession, location: Location, schema: Schema, partition_by: Sequence[str]
@@ -26,6 +29,7 @@ def register(
     """The rows that the folder has whenever they are queried, as of its last `refresh`."""
     table, view = _names(location)
     if not spark.catalog.tableExists(view):
+        spark.conf.set(_IN_USE, "true")
         folder = str(location).replace("\\", r"\\").replace("'", r"\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet"
@@ -40,7 +44,7 @@ def register(
 def refresh(spark: SparkSession, location: Location) -> None:
     """Show the folder's new partitions and files to the session, if it has registered it."""
     table, view = _names(location)
-    if spark.catalog.tableExists(view) and location.exists():
+    if spark.conf.get(_IN_USE, None) and spark.catalog.tableExists(view) and location.exists():
         with _SETTING_CHANGED, setting(spark, _GATHER_STATISTICS, "false"):
             spark.catalog.recoverPartitions(table)
         spark.catalog.refreshTable(view)
