@@ -9,6 +9,7 @@ this peeling gets stuck, the texts are sketched again with twice the cells.
 
 import base64
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -24,9 +25,12 @@ SECTIONS = 4
 CELLS_PER_SECTION = 6
 
 # A longer line counts as its sentences, so that a text without line breaks has parts to compare.
+# A longer sentence is cut further.
 LONGEST_PARAGRAPH = 512
 
 _SENTENCE_END = re.compile(rb"([.!?]) ")
+_BOUNDED_PART = re.compile(rb".{1,%d}" % LONGEST_PARAGRAPH)
+_WORDS_PER_CUT = 16
 _COUNT, _DIGEST = 0, 1
 _SECTION_SEEDS = scramble(np.arange(1, SECTIONS + 1, dtype=np.uint64))
 
@@ -101,10 +105,18 @@ def split_paragraphs(text: bytes) -> list[bytes]:
     parts = []
     for line in text.split(b"\n"):
         is_long = len(line) > LONGEST_PARAGRAPH
-        parts += _SENTENCE_END.sub(rb"\1\n", line).split(b"\n") if is_long else [line]
+        for part in _SENTENCE_END.sub(rb"\1\n", line).split(b"\n") if is_long else [line]:
+            parts += _cut_after_marked_words(part) if len(part) > LONGEST_PARAGRAPH else [part]
     return [part for part in parts if part]
 
 
+def _cut_after_marked_words(sentence: bytes) -> list[bytes]:
+    """Cuts that follow from the words' hashes, so that an edit moves none far from it."""
+    words = sentence.split(b" ")
+    marked = (word + (b" " if zlib.crc32(word) % _WORDS_PER_CUT else b"\n") for word in words)
+    return _BOUNDED_PART.findall(b"".join(marked))
+
+
 def fingerprints(texts: pa.Array) -> list[str]:
     """The fingerprint of each text."""
     return _encode(sketch(Paragraphs.of(texts), len(texts)))

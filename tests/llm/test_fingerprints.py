@@ -71,3 +71,11 @@ def test_comparing_takes_an_empty_table_and_replaces_only_its_own_columns(spark)
 
     assert compared([]) == []
     assert [row.other_change.likeness for row in compared(["a\nb", None])] == [1, 1]
+
+
+def test_a_long_text_without_any_break_is_half_like_itself_with_another_half(spark):
+    halves = [prose(1, 3000), "word " * 3000, "x" * 20_000]
+    docs = documents(spark, [f"{half} {half}" for half in halves])
+    edited = docs.withColumn("other", F.expr("left(text, length(text) div 2) || upper(text)"))
+    rows = in_order(fingerprints.compare_versions(edited, "other"))
+    assert [row.other_change.likeness for row in rows] == pytest.approx([0.25] * 3, abs=0.02)
