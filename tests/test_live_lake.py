@@ -123,7 +123,7 @@ def test_features_follow_late_messages_and_loads(spark, lake, deliver, stopped_a
             deliver(keep_features, trade(1, 20, 4), trade(2, 21, 4))
         deliver(keep_features)
     assert counts() == {us(1): [1, 0], us(5, 1): [1, 1], us(5, 4): [2, 2]}
-    assert lake.table("hourly_feature_log").entries().where(f"hour_start = {us(5, 1)}").count() == 1
+    assert lake.table("hourly_features").entries().where(f"hour_start = {us(5, 1)}").count() == 1
     assert lake.events().count() == 2
 
     archived = trades(spark, [{"trade_id": 10, "ts_event": us(1, 9)}], **OWN)

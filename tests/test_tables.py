@@ -128,7 +128,7 @@ def test_reading_a_symbol_opens_only_its_bucket(spark, lake, tmp_path, capsys, h
         "named": lambda: table.read(Selection(symbols=["S1"])),
         "listed": lambda: table.read(Selection(among=spark.sql("SELECT 'S1' AS symbol"))),
         "filtered": lambda: table.read().where("symbol = 'S1'"),
-        "in_sql": lambda: run_sql(lake, "FROM latest_klines WHERE symbol = 'S1'", NOW),
+        "in_sql": lambda: run_sql(lake, "SELECT * FROM latest_klines WHERE symbol = 'S1'", NOW),
     }[how]()
     with unreadable(tmp_path, f"lake/klines/*/symbol_bucket=[!{own}]/*.parquet"):
         assert rows_of(chosen, "symbol") == [("S1",)]
