@@ -11,6 +11,7 @@ The ledger is written last. After a stop the same files are read again and repla
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -202,25 +203,30 @@ def _publish(lake: Lake, name: str, rows: DataFrame, days: DataFrame, selection:
     days = checkpoint_and_count(days)
     if not days.count:
         return
-    stored, placed = table.slice(days.rows).rows, [*SERIES_DAY, "ts_event"]
-    rules = [(days, ["file_id"])]
-    leaving = [with_keys(stored, *rules[0])]
+    stored = table.slice(days.rows).rows
+    removals = [_Removal(stored, days, ["file_id"])]
     # A trade that another job stored may lie on any day, by its id.
     nearby = table.entries(selection) if identity == "trade_id" else stored
-    others = nearby.where(F.col("file_id").isNull())
-    if not others.isEmpty():
-        event = [identity, *LAKE_SERIES]
-        narrow = others.select(*{"file_id", *placed, *event})
-        matched = checkpoint_and_count(narrow.join(rows, event, "left_semi"))
+    if not (others := nearby.where(F.col("file_id").isNull())).isEmpty():
         whole = days.rows.where("whole").withColumn("file_id", F.lit(None).cast("bigint"))
-        rules += [(Bounded(whole, days.count), ["file_id", *SERIES_DAY])]
-        leaving += [with_keys(stored, *rules[1]), matched.rows]
-        rules += [(matched, ["file_id", *event])]
+        removals.append(_Removal(stored, Bounded(whole, days.count), ["file_id", *SERIES_DAY]))
+        rivals, event = live_rows.Spans(rows, identity).around(others), [identity, *LAKE_SERIES]
+        matched = checkpoint_and_count(rivals.join(rows, event, "left_semi"))
+        removals.append(_Removal(matched.rows, matched, ["file_id", *event]))
+    leaving = reduce(DataFrame.unionByName, (with_keys(*removal) for removal in removals))
+    table.revise(leaving, partial(reduce, _without, removals), rows)
 
-    def keep(old: DataFrame) -> DataFrame:
-        return reduce(lambda kept, rule: without_keys(kept, *rule), rules, old)
 
-    table.revise(reduce(DataFrame.union, (part.select(placed) for part in leaving)), keep, rows)
+class _Removal(NamedTuple):
+    """The stored rows whose `keys` occur in `named` go. They all lie `among` these."""
+
+    among: DataFrame
+    named: Bounded
+    keys: Sequence[str]
+
+
+def _without(stored: DataFrame, removal: _Removal) -> DataFrame:
+    return without_keys(stored, removal.named, removal.keys)
 
 
 def _sunk_events(report: DataFrame, as_of: datetime) -> DataFrame:

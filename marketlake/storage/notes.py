@@ -39,20 +39,25 @@ class PartitionNotes:
         """Note that these versions of partitions have been dealt with."""
         self._log.append(versions)
 
+    def describe(self, dirty: Partitions, notes_of: Callable[[DataFrame], DataFrame]) -> None:
+        """Mark partitions clean with notes made from their rows, which have their `PARTITION`."""
+        layout = self._table.layout
+        rows = layout.to_stored(self._table.slice(dirty).rows)
+        notes = notes_of(rows.select("*", layout.partition_key()))
+        self._log.append(dirty.rows.join(notes, PARTITION, "left"))
+
+    def earlier(self, dirty: Partitions) -> DataFrame:
+        """The notes on former versions of some partitions."""
+        return attach(self._log.read(), Bounded(dirty.rows, dirty.count), [PARTITION], "left_semi")
+
     def up_to_date(
-        self, describe: Callable[[DataFrame], DataFrame], selection: Selection = EVERYTHING
+        self, notes_of: Callable[[DataFrame], DataFrame], selection: Selection = EVERYTHING
     ) -> DataFrame:
-        """The valid notes of the partitions that may hold selected rows.
-
-        `describe` first gets the rows of the dirty ones, with their `PARTITION`, and gives notes.
-        """
-        layout = self._table.layout
+        """The valid notes of the partitions that may hold selected rows, dirty ones described."""
         present = Partitions.of(self._table.versions(selection))
         dirty = self._unnoted(present.rows) if self.exist() else present
         if dirty.count:
-            rows = layout.to_stored(self._table.slice(dirty).rows)
-            notes = describe(rows.select("*", layout.partition_key()))
-            self._log.append(dirty.rows.join(notes, PARTITION, "left"))
+            self.describe(dirty, notes_of)
         valid = Bounded(present.rows, present.count)
         return attach(self._log.read(), valid, list(_NOTED), "left_semi").drop("version")
 

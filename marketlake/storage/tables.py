@@ -190,7 +190,7 @@ class Table:
             nothing = empty(self.spark, self.layout.full_schema).drop(*self.layout.partition_by)
             for (file,) in emptied.rows.toLocalIterator():
                 nothing.write.parquet(unquote(file.rpartition("/")[0]), "overwrite")
-            catalog.refresh(self.spark, self.location)
+            self._announce()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
@@ -323,12 +323,15 @@ class Table:
             dealt, seen = counted(rows.hint("rebalance", *partition_by))
         writer = dealt.sortWithinPartitions(order).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self.location), mode, partition_by)
-        (self.location / "_WRITTEN").stamp()
-        catalog.refresh(self.spark, self.location)
+        self._announce()
         if adopts and self._on_adoption:
             self._on_adoption()
         return seen.get["rows"]
 
+    def _announce(self) -> None:
+        (self.location / "_WRITTEN").stamp()
+        catalog.refresh(self.spark, self.location)
+
 
 class ChangeLog(Table):
     """A table that gets new versions of its rows as appends, and picks among them on reading.

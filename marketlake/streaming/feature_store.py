@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.epochs import HOUR, day_of, floor_to
+from marketlake.functions.epochs import HOUR, floor_to
 from marketlake.markets import Selection
 from marketlake.operators import live_rows
 from marketlake.operators.features import with_hour
 from marketlake.operators.hourly_features import SYMBOL_HOUR, active_hours, per_hour
 from marketlake.operators.joins import attach
-from marketlake.schemas import INSTRUMENT, LAKE_SERIES
+from marketlake.schemas import HOURLY_FEATURES, INSTRUMENT, LAKE_SERIES
 from marketlake.session import Bounded, checkpoint_and_count, together
 from marketlake.storage.lake import Lake
-from marketlake.storage.layouts import Partitions
+from marketlake.storage.layouts import PARTITION, Partitions
 from marketlake.storage.notes import PartitionNotes
 from marketlake.storage.summary_index import SummaryIndex
 from marketlake.streaming import live_tables
@@ -51,7 +51,8 @@ class FeatureStore:
     def __init__(self, lake: Lake):
         self._lake, self._log = lake, lake.table("hourly_features")
         self._tables = {name: lake.table(name) for name in _INPUTS}
-        self._notes = {n: PartitionNotes(table, "features") for n, table in self._tables.items()}
+        hours = {name: HOURLY_FEATURES[name] for name in SYMBOL_HOUR}
+        self._notes = {n: PartitionNotes(self._tables[n], "features", hours) for n in _INPUTS}
         self._candles = SummaryIndex(self._tables["klines"], "ts_event", _CANDLES)
         self._trades = _Trades(lake)
         self._dealt_with = {}
@@ -69,7 +70,7 @@ class FeatureStore:
         found = together(spark, *(partial(self._notes[n].dirty, _INPUTS[n]) for n in changed))
         if dirty := {name: own for name, own in zip(changed, found) if own.count}:
             self._catch_up(dirty)
-            together(spark, *(partial(self._notes[n].mark_clean, dirty[n].rows) for n in dirty))
+            together(spark, *(partial(self._note, *own) for own in dirty.items()))
         self._dealt_with = written
 
     def _catch_up(self, dirty: Mapping[str, Partitions]) -> None:
@@ -84,19 +85,27 @@ class FeatureStore:
 
     def _hours(self, name: str, dirty: Partitions) -> DataFrame:
         """The symbols and hours whose features may depend on some partitions of an input."""
-        table = self._tables[name]
-        rows = _INPUTS[name].apply(table.slice(dirty).rows)
-        concerned = [rows]
+        changed = _INPUTS[name].apply(self._tables[name].slice(dirty).rows)
+        concerned = [with_hour(changed)]
+        if name in live_rows.IDENTITIES:
+            # A load also takes rows away, which may empty an hour or uncover any streamed row.
+            changed = self._tables[f"live_{name}"].entries(_INPUTS[name])
+            concerned += [self._notes[name].earlier(dirty).dropna(), with_hour(changed)]
         if _INPUTS[name] is _TRADES:
             # Another version of a trade, which may now win or lose, can lie in another hour.
-            concerned += self._trades.versions_of(rows)
-        if not table.layout.key:
-            # A load may have taken the last row out of an hour.
-            known = self.read().select(*INSTRUMENT, F.col("hour_start").alias("ts_event"))
-            place = {"ts_date": day_of("ts_event"), "data_type": F.lit(_INPUTS[name].data_type)}
-            placed = table.layout.to_stored(known.withColumns(place))
-            concerned.append(table.layout.within(placed, dirty))
-        return reduce(DataFrame.union, (with_hour(part).select(SYMBOL_HOUR) for part in concerned))
+            concerned += map(with_hour, self._trades.versions_of(changed))
+        return reduce(DataFrame.union, (part.select(SYMBOL_HOUR) for part in concerned))
+
+    def _note(self, name: str, dirty: Partitions) -> None:
+        """Mark partitions as dealt with; those that can lose rows, with the hours they have."""
+
+        def hours_of(rows: DataFrame) -> DataFrame:
+            return with_hour(_INPUTS[name].apply(rows)).select(PARTITION, *SYMBOL_HOUR).distinct()
+
+        if name in live_rows.IDENTITIES:
+            self._notes[name].describe(dirty, hours_of)
+        else:
+            self._notes[name].mark_clean(dirty.rows)
 
     def _recompute(self, hours: Bounded) -> None:
         if not hours.count:

@@ -130,3 +130,8 @@ def test_features_follow_late_messages_and_loads(spark, lake, deliver, stopped_a
     lake.table("trades").replace(archived, ["ts_date"])
     FeatureStore(lake).refresh()
     assert counts() == {us(1, 9): [1, 0], us(5, 4): [2, 2]}
+
+    # When the archive's version leaves again, the streamed one is back in its own hour.
+    lake.table("trades").replace_between(archived.limit(0), us(1), us(2))
+    FeatureStore(lake).refresh()
+    assert counts() == {us(5, 1): [1, 1], us(5, 4): [2, 2]}
