@@ -27,6 +27,39 @@ QUALITY_THRESHOLD = 0.7
 SEPARATOR_ID = 2
 TIGHT_SEPARATOR_ID = 1
 
+# What `collocations` returns, in DuckDB's dialect.
+COLLOCATIONS_SQL = r"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), windows AS (
+    SELECT lang, unnest([words[i:i + 4] FOR i IN range(1, len(words) + 1)]) AS ahead FROM clauses
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([ahead[1:k] FOR k IN range(len(ahead) + 1)]) AS words FROM windows)
+    GROUP BY ALL HAVING f >= 100
+), absorbed AS (
+    SELECT lang, f, unnest([words[2:], words[:-2]]) AS words FROM counts WHERE len(words) > 2
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM counts ANTI JOIN absorbed USING (lang, words, f)
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, cuts.f AS a, head.f AS l,
+           tail.f AS r, total.f AS n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    JOIN counts total ON total.lang = cuts.lang AND len(total.words) = 0
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the corpus in `folder`."""

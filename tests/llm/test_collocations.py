@@ -1,6 +1,7 @@
 import random
 from functools import reduce
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -97,3 +98,6 @@ def test_the_report_reads_a_very_long_text_whole(spark, tmp_path):
     assert report.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert {kind for _, kind in report.dtypes} == {"string", "bigint"}
     assert sorted(report.collect()) == brute_force.collocations(rows)
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW documents AS FROM '{tmp_path}/documents.parquet/*.parquet'")
+    assert sorted(report.collect()) == sorted(database.sql(queries.COLLOCATIONS_SQL).fetchall())
