@@ -169,8 +169,12 @@ class Lake:
         """Only stored rows within a streamed span meet the log; the others are never shuffled."""
         identity, streamed = live_rows.IDENTITIES[name], self.table(f"live_{name}").merged(logged)
         spans = live_rows.Spans(logged, identity)
-        settled = spans.filter(stored, "left_anti").withColumn("is_streamed", F.lit(False))
-        return settled.union(live_rows.overlay(spans.around(rivals), streamed, identity))
+        # Raw trades are never streamed, so their partitions need no second look.
+        may_match = F.expr("data_type IS DISTINCT FROM 'trades'")
+        probed = stored.withColumn("_probe", F.when(may_match, F.col(identity)))
+        settled = spans.filter(probed, "left_anti", "_probe", "_probe").drop("_probe")
+        contested = live_rows.overlay(spans.around(rivals.where(may_match)), streamed, identity)
+        return settled.withColumn("is_streamed", F.lit(False)).union(contested)
 
     def define_view(self, name: str, rows: Callable[[], DataFrame]) -> None:
         """Register a temporary view, and again whenever a table's initial rows are first stored."""

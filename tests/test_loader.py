@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from marketlake.markets import Selection
-from marketlake.plans import building, filling, ingest, replaying, updating
+from marketlake.plans import building, candle_loads, filling, ingest, replaying, updating
 from marketlake.sources.api import RecordedApi
 from marketlake.sources.folders import Folder
 from marketlake.storage.logs import KeyedLog
@@ -21,6 +21,7 @@ from tests.builders import (
     message,
     ms,
     packed,
+    raw_klines,
     responses,
     stock,
     trades,
@@ -107,6 +108,26 @@ def test_a_changed_funding_file_takes_its_old_rows_out_of_their_month(spark, mir
     assert rows_of(lake.table("funding").read(), "funding_rate") == [(3.0,)]
 
 
+def test_all_candle_writers_can_take_turns_on_one_lake(spark, mirror, lake, opened):
+    def batch(*times):
+        return raw_klines(spark, [{"open_time": str(time)} for time in times])
+
+    stock(mirror, candle_files(7))
+    offered = responses(spark, [{"body": [candle(ms(8, 1)), candle(ms(9)), candle(ms(10))]}])
+    ingest.ingest(mirror, lake, NOW, CANDLES)
+    candle_loads.merge_batch(batch(ms(7, 2)), lake)
+    candle_loads.replace_days(batch(ms(8), ms(8), ms(8, 2)), lake)
+    candle_loads.heal_gaps(RecordedApi(offered), lake, NOW)
+    filling.fill_lake_gaps(RecordedApi(offered), lake, NOW, CANDLES)
+    candle_loads.load_from_cursors(offered, lake, NOW)
+    updating.update(packed(spark, candle_files(9)), mirror, lake, NOW, CANDLES)
+    candle_loads.merge_batch(batch(ms(6)), lake)
+    hours = {6: 1, 7: 3, 8: 3, 9: 2, 10: 1}
+    expected = [(us(day, hour),) for day in hours for hour in range(hours[day])]
+    assert rows_of(lake.table("klines").read(), "ts_event") == expected
+    assert opened() == {candle_path(7): 1, candle_path(9): 1}
+
+
 def test_dead_letters_stay_open_until_their_file_is_recovered(spark, mirror, lake, tmp_path):
     def replay(bucket):
         result = replaying.replay_dead_letters(packed(spark, bucket), mirror, lake, NOW, CANDLES)
