@@ -86,7 +86,8 @@ def merge_batch(raw: DataFrame, lake: Lake) -> DataFrame:
 def _dirty_or_touched(table: Table, cleaned: PartitionNotes, batch: DataFrame) -> Slice:
     """The partitions of the batch, the dirty ones, and those to which misdated rows must move."""
     day = [*INSTRUMENT, "ts_date"]
-    dirty = table.slice(cleaned.dirty()).rows
+    table.recover()
+    dirty = table.entries_in(cleaned.dirty())
     both_days = dirty.withColumn("ts_date", F.explode(F.array("ts_date", day_of("ts_event"))))
     return table.slice(both_days.select(day).union(batch.select(day)))
 

@@ -64,8 +64,8 @@ class Layout:
     `files_in_order`, a partition's files also continue each other, in the order of their names.
 
     `ts_month`, `ts_date` and `ts_hour` may partition a table without being in its schema, and are
-    then derived from the `time` column. So may `symbol_bucket`, which deals the symbols
-    into `buckets`, so that a few symbols are read or changed without the files of most others.
+    then derived from the `time` column. So may `symbol_bucket`, which deals the symbols into
+    `buckets`, so that a few symbols are read or changed without the files of most others.
 
     `hidden` columns are stored and kept by all writers, but not shown to readers. A `key` makes
     the table a change log, in which each key's row with the `greatest` of some expressions counts.

@@ -42,7 +42,7 @@ class PartitionNotes:
     def describe(self, dirty: Partitions, notes_of: Callable[[DataFrame], DataFrame]) -> None:
         """Mark partitions clean with notes made from their rows, which have their `PARTITION`."""
         layout = self._table.layout
-        rows = layout.to_stored(self._table.slice(dirty).rows)
+        rows = layout.to_stored(self._table.entries_in(dirty))
         notes = notes_of(rows.select("*", layout.partition_key()))
         self._log.append(dirty.rows.join(notes, PARTITION, "left"))
 

@@ -47,6 +47,6 @@ class SummaryIndex:
     def rows_of(self, chosen: DataFrame) -> DataFrame:
         """The stored rows that some summaries stand for. No other partition is opened."""
         wanted = Partitions.of(chosen.select(PARTITION, *summaries.UNIT))
-        stored = summaries.with_period(self._table.slice(wanted).rows, self.width)
+        stored = summaries.with_period(self._table.entries_in(wanted), self.width)
         own = with_keys(stored, Bounded(wanted.rows, wanted.count), summaries.UNIT)
         return own.select(*self._table.layout.schema)

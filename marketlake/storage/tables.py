@@ -137,7 +137,6 @@ class Table:
         It is a hash of the names of the partition's files. Every write gives its files new names,
         so no writer can change a partition without changing its version, even by a crash.
         """
-        self.recover()
         if not self.is_written():
             return empty(self.spark, {PARTITION: "string", "version": "bigint"})
         levels = {name: self.layout.stored_schema[name] for name in self.layout.partition_by}
@@ -157,12 +156,19 @@ class Table:
         keys = self.layout.to_stored(rows).select(self.layout.partition_key())
         return Partitions.of(keys.distinct())
 
+    def entries_in(self, partitions: Partitions | DataFrame) -> DataFrame:
+        """The `entries` of some partitions, or of those into which given rows fall."""
+        return self._slice(partitions).rows
+
     def slice(self, partitions: Partitions | DataFrame | None = None) -> Slice:
-        """Some partitions, those into which given rows fall, or all. No others are opened.
+        """For the table's writer: some partitions, those into which given rows fall, or all.
 
-        A table that is still unwritten is one slice as a whole.
+        No others are opened. A table that is still unwritten is one slice as a whole.
         """
         self.recover()
+        return self._slice(partitions)
+
+    def _slice(self, partitions: Partitions | DataFrame | None) -> Slice:
         if not self.is_written():
             return Slice(self._unwritten())
         if isinstance(partitions, DataFrame):
@@ -255,7 +261,10 @@ class Table:
         self.overwrite(part, part.rows)
 
     def recover(self) -> None:
-        """Finish any overwrite that an earlier run staged completely but did not publish."""
+        """Finish any overwrite that an earlier run staged completely but did not publish.
+
+        Only the table's writer may do so: to a reader, a running overwrite would look the same.
+        """
         for name in self.location.names():
             if name.startswith(_STAGING) and (done := self.location / name / "_SUCCESS").exists():
                 staged = self.location / name

@@ -85,7 +85,7 @@ class FeatureStore:
 
     def _hours(self, name: str, dirty: Partitions) -> DataFrame:
         """The symbols and hours whose features may depend on some partitions of an input."""
-        changed = _INPUTS[name].apply(self._tables[name].slice(dirty).rows)
+        changed = _INPUTS[name].apply(self._tables[name].entries_in(dirty))
         concerned = [with_hour(changed)]
         if name in live_rows.IDENTITIES:
             # A load also takes rows away, which may empty an hour or uncover any streamed row.
@@ -113,7 +113,7 @@ class FeatureStore:
         times = hours.rows.withColumnRenamed("hour_start", "ts_event")
 
         def streamed(name: str) -> DataFrame:
-            return self._tables[name].merged(self._tables[name].slice(times).rows)
+            return self._tables[name].merged(self._tables[name].entries_in(times))
 
         def candles() -> DataFrame:
             stored = self._candles.rows_of(_covering(self._candles, hours))

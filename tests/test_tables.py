@@ -101,6 +101,9 @@ def test_a_stop_while_publishing_loses_nothing(spark, lake, tmp_path):
     (tmp_path / "lake/klines/ts_date=2024-01-01").rename(staged / "ts_date=2024-01-01")
     (staged / "_SUCCESS").touch()
 
+    # A reader must leave this alone, as the writer might still be at work.
+    assert table.versions().isEmpty() and table.entries_in(klines(spark, rows)).isEmpty()
+
     table.append(klines(spark, [{"ts_event": us(1), "symbol": "C"}]))
     table.recover()
     assert stored(table) == [("AAUSDT", us(1), 2.0), ("B", us(1), 1.0), ("C", us(1), 1.0)]
