@@ -45,7 +45,8 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     """Make exchanges until none is left, or until no fewer bins could hold the items' total."""
     fewest = -(-sum(map(sum, bins)) // capacity)
     bins = [list(items) for items in bins]
-    while len(bins) > fewest and _Sweep(bins, capacity).run():
+    # Of two equally full bins, a sweep lets only the first gain, so both orders are tried.
+    while len(bins) > fewest and any(_Sweep(bins[::step], capacity).run() for step in (1, -1)):
         bins = [items for items in bins if items]
     return bins
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from marketlake.llm import bin_search, queries
@@ -41,6 +41,7 @@ def expected_pieces(tokenizer, rows, capacity):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(1, 60) | st.integers(12, 30), max_size=40))
+@example([5, 9, 9, 12, 26, 26, 30])
 def test_the_search_keeps_every_item_and_stops_only_when_nothing_is_left_to_gain(sizes):
     bins = bin_search.pack(sizes, 60)
     assert sorted(size for items in bins for size in items) == sorted(sizes)
