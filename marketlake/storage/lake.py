@@ -25,7 +25,10 @@ SYMBOL_BUCKETS = 16
 # More buckets would only cut those into small files.
 _MOST_BUCKETS = {"klines": 4, "funding": 4}
 
-_BUCKETS_NOTE = "_SYMBOL_BUCKETS_"
+_BUCKETS_NOTE = "_BUCKETS_"
+
+# Marks a lake whose buckets also hashed the market. Reading it would miss rows.
+_OLD_BUCKETS_NOTE = "_SYMBOL_BUCKETS_"
 
 
 def _recomputed(schema: Schema, key: list[str], level: str = "ts_hour") -> Layout:
@@ -113,6 +116,8 @@ class Lake:
         for name in root.names():
             if name.startswith(_BUCKETS_NOTE):
                 return int(name.removeprefix(_BUCKETS_NOTE))
+            if name.startswith(_OLD_BUCKETS_NOTE):
+                raise ValueError(f"{root} has an old layout; let a new lake adopt its tables")
         (root / f"{_BUCKETS_NOTE}{self._buckets_if_new}").stamp()
         return self._buckets_if_new
 

@@ -55,6 +55,12 @@ def test_a_lake_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path):
     assert Lake(spark, tmp_path).table("trades").layout.buckets == 3
 
 
+def test_a_lake_whose_buckets_follow_another_rule_is_refused(spark, tmp_path):
+    (tmp_path / "_SYMBOL_BUCKETS_16").touch()
+    with pytest.raises(ValueError, match="old layout"):
+        Lake(spark, tmp_path).table("klines")
+
+
 def test_initial_rows_are_carried_over_exactly_once(spark, tmp_path):
     lake = Lake(spark, tmp_path, {"klines": klines(spark, [{"ts_event": us(1)}])})
     for day in (2, 3):
