@@ -1,7 +1,7 @@
 """Append-only logs, to which a batch is added as a whole or not at all."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.schemas import Schema, conform, ddl, empty
 from marketlake.storage.locations import Location
 
-# After this many batches a keyed log is written out whole, and its readers start there.
+# After this many batches a `CompactedLog` is written out whole, and its readers start there.
 BATCHES_PER_COMPACTION = 16
 
 _WHOLE = "-whole"
@@ -56,7 +56,25 @@ class Log:
         writer.parquet(str(self.location), "overwrite", ["batch"])
 
 
-class KeyedLog(Log):
+class CompactedLog(Log):
+    """A log whose readers open only a few batches, however many were appended.
+
+    Compacting adds a batch and replaces none, so it never disturbs a reader.
+    """
+
+    def current_batches(self) -> list[str]:
+        """The last batch that holds the whole log, and all after it."""
+        names = self.batches()
+        wholes = [place for place, name in enumerate(names) if name.endswith(_WHOLE)]
+        return names[max(wholes, default=0) :]
+
+    def compact_if_long(self, whole: Callable[[], DataFrame]) -> None:
+        """Once there are too many current batches, let the rows of `whole` stand for them all."""
+        if len(self.current_batches()) > BATCHES_PER_COMPACTION:
+            self.append(whole(), self.next_name() + _WHOLE)
+
+
+class KeyedLog(CompactedLog):
     """A log in which each key's newest row counts; within a batch, the greatest by `ties`."""
 
     def __init__(
@@ -72,7 +90,7 @@ class KeyedLog(Log):
 
     def latest(self) -> DataFrame:
         """The row that counts for each key. Filters on the keys reach the files."""
-        batches = self._current_batches()
+        batches = self.current_batches()
         rows = self.read(with_batch=True, batches=batches)
         if len(batches) > 1:
             rows = first_per_key(rows, self._keys, greatest_first("batch", *self._ties))
@@ -81,13 +99,7 @@ class KeyedLog(Log):
     def put(self, rows: DataFrame) -> None:
         """Let these rows count for their keys from now on."""
         self.append(rows)
-        if len(self._current_batches()) > BATCHES_PER_COMPACTION:
-            self.append(self.latest(), self.next_name() + _WHOLE)
-
-    def _current_batches(self) -> list[str]:
-        names = self.batches()
-        wholes = [place for place, name in enumerate(names) if name.endswith(_WHOLE)]
-        return names[max(wholes, default=0) :]
+        self.compact_if_long(self.latest)
 
 
 def content_name(job: str, columns: Sequence[str]) -> Column:

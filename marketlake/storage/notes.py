@@ -1,31 +1,38 @@
 """What a job has learnt about a table's partitions, so that it need only revisit changed ones."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from marketlake.markets import EVERYTHING, Selection
 from marketlake.operators.joins import attach
 from marketlake.schemas import Schema
 from marketlake.session import Bounded
 from marketlake.storage.layouts import PARTITION, Partitions
-from marketlake.storage.logs import Log
+from marketlake.storage.logs import CompactedLog
 from marketlake.storage.tables import Table
 
 _NOTED = {PARTITION: "string", "version": "bigint"}
 
+Describer = Callable[[DataFrame], DataFrame]
+
 
 class PartitionNotes:
     """Notes of a given `schema`, each valid for one version of one partition.
 
     A partition is dirty while its present version has no note. Since any write makes a new version,
     every writer marks its partitions dirty for every job, without knowing of any.
+
+    All but each partition's last notes are dropped from time to time, so reading them costs what
+    the table holds now, not how often it changed. Several jobs may keep the same notes at once: a
+    version that two of them describe counts once, and a note lost between them is made again.
     """
 
     def __init__(self, table: Table, job: str, schema: Schema | None = None):
         self._table = table
         path = f"{table.location}/_notes/{job}"
-        self._log = Log(table.spark, path, {**_NOTED, **(schema or {})})
+        self._log = CompactedLog(table.spark, path, {**_NOTED, **(schema or {})})
 
     def exist(self) -> bool:
         """Whether any partition was ever noted."""
@@ -33,34 +40,53 @@ class PartitionNotes:
 
     def dirty(self, selection: Selection = EVERYTHING) -> Partitions:
         """The partitions written since they were last noted, each with its `version`."""
-        return self._unnoted(self._table.versions(selection))
+        return self._unnoted(self._table.versions(selection), self._log.current_batches())
 
     def mark_clean(self, versions: DataFrame) -> None:
         """Note that these versions of partitions have been dealt with."""
-        self._log.append(versions)
+        self._append(versions)
 
-    def describe(self, dirty: Partitions, notes_of: Callable[[DataFrame], DataFrame]) -> None:
+    def describe(self, dirty: Partitions, notes_of: Describer) -> None:
         """Mark partitions clean with notes made from their rows, which have their `PARTITION`."""
-        layout = self._table.layout
-        rows = layout.to_stored(self._table.entries_in(dirty))
-        notes = notes_of(rows.select("*", layout.partition_key()))
-        self._log.append(dirty.rows.join(notes, PARTITION, "left"))
+        self._append(self._described(dirty, notes_of))
 
     def earlier(self, dirty: Partitions) -> DataFrame:
-        """The notes on former versions of some partitions."""
-        return attach(self._log.read(), Bounded(dirty.rows, dirty.count), [PARTITION], "left_semi")
+        """The notes on former versions of some partitions, at least on the last one noted."""
+        notes = self._log.read(batches=self._log.current_batches())
+        return attach(notes, Bounded(dirty.rows, dirty.count), [PARTITION], "left_semi")
 
-    def up_to_date(
-        self, notes_of: Callable[[DataFrame], DataFrame], selection: Selection = EVERYTHING
-    ) -> DataFrame:
+    def up_to_date(self, notes_of: Describer, selection: Selection = EVERYTHING) -> DataFrame:
         """The valid notes of the partitions that may hold selected rows, dirty ones described."""
+        # The batches are fixed first, so that another job's compaction cannot hide a note.
+        batches = self._log.current_batches()
         present = Partitions.of(self._table.versions(selection))
-        dirty = self._unnoted(present.rows) if self.exist() else present
+        dirty = self._unnoted(present.rows, batches) if batches else present
         if dirty.count:
-            self.describe(dirty, notes_of)
-        valid = Bounded(present.rows, present.count)
-        return attach(self._log.read(), valid, list(_NOTED), "left_semi").drop("version")
+            batches.append(self._append(self._described(dirty, notes_of)))
+        notes, valid = self._last_notes(batches, list(_NOTED)), Bounded(present.rows, present.count)
+        return attach(notes, valid, list(_NOTED), "left_semi").drop("version")
+
+    def _described(self, dirty: Partitions, notes_of: Describer) -> DataFrame:
+        layout = self._table.layout
+        rows = layout.to_stored(self._table.entries_in(dirty))
+        notes = notes_of(rows.select("*", layout.partition_key()))
+        return dirty.rows.join(notes, PARTITION, "left")
+
+    def _append(self, notes: DataFrame) -> str:
+        self._log.append(notes, batch := self._log.next_name())
+        self._log.compact_if_long(
+            lambda: self._last_notes(self._log.current_batches(), [PARTITION])
+        )
+        return batch
+
+    def _last_notes(self, batches: Sequence[str], keys: Sequence[str]) -> DataFrame:
+        """For each value of `keys`, all notes of the last of the `batches` that has any."""
+        notes = self._log.read(with_batch=True, batches=batches)
+        if len(batches) > 1:
+            age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
+            notes = notes.withColumn("_age", age).where("_age = 1")
+        return notes.drop("batch", "_age")
 
-    def _unnoted(self, versions: DataFrame) -> Partitions:
-        noted = self._log.read().select(*_NOTED).distinct()
+    def _unnoted(self, versions: DataFrame, batches: Sequence[str]) -> Partitions:
+        noted = self._log.read(batches=batches).select(*_NOTED).distinct()
         return Partitions.of(versions.join(noted, list(_NOTED), "left_anti"))
