@@ -2,6 +2,7 @@
 
 A backfill file says nothing about how much of its day it holds. So the mirror remembers the ranges
 that were fetched in full, and each run fetches what neither those nor the archive's files cover.
+A day is forgotten again when its backfill leaves the mirror.
 """
 
 from datetime import datetime
@@ -44,6 +45,7 @@ def complete_days(
 
     A range becomes covered after its rows are stored, even if it had none. It stays open if a call
     for it failed, and so does the last interval before `as_of`, whose candle may still change.
+    It opens again if the mirror loses its backfill, unless the archive has the day by then.
     """
     require_one_of("a data type to complete", selection.data_type, (None, *COMPLETED_TYPES))
     types = [selection.data_type] if selection.data_type else COMPLETED_TYPES
@@ -51,7 +53,8 @@ def complete_days(
     has_fixed_candles = (kind == "klines") & F.col("bar_interval").isin(*FIXED_INTERVALS)
     daily = mirror.files(selection.at_frequency("daily"))
     files = checkpoint(daily.where(has_fixed_candles | (kind == "aggTrades")))
-    remembered = selection.apply(mirror.fetched.latest()).select(*LAKE_SERIES, F.inline("ranges"))
+    _forget_lost_days(mirror, selection)
+    remembered = _remembered(mirror, selection)
     uncovered = checkpoint(_uncovered(files, remembered, days_before(as_of, lookback_days), as_of))
 
     def complete(data_type: str) -> tuple[DataFrame, DataFrame]:
@@ -67,13 +70,37 @@ def complete_days(
     return outcomes
 
 
+def _remembered(mirror: Mirror, selection: Selection) -> DataFrame:
+    return selection.apply(mirror.fetched.latest()).select(*LAKE_SERIES, F.inline("ranges"))
+
+
+def _forget_lost_days(mirror: Mirror, selection: Selection) -> None:
+    """Take the days whose backfills have left the mirror out of the remembered ranges.
+
+    This is stored before anything is fetched, as a new file with part of a day would hide the loss.
+    """
+    lost = _days_of(mirror.former_files(selection.at_frequency("daily")).where("is_backfill"))
+    if lost.isEmpty():
+        return
+    remembered = _remembered(mirror, selection)
+    before = _per_series(remembered).withColumnRenamed("ranges", "before")
+    after = _per_series(time_ranges.subtract(remembered, lost, LAKE_SERIES))
+    changed = before.join(after, LAKE_SERIES, "left").where("ranges IS DISTINCT FROM before")
+    mirror.fetched.put(changed)
+
+
+def _days_of(files: DataFrame) -> DataFrame:
+    """The day of each data file, as a range of its series."""
+    begins = day_start_ms("file_date")
+    days = files.where(is_data_file()).select(*LAKE_SERIES, begins, begins + DAY_MS)
+    return days.toDF(*filling.RANGE)
+
+
 def _uncovered(files: DataFrame, fetched: DataFrame, start: datetime, end: datetime) -> DataFrame:
     bounds = (F.lit(millis(moment)).cast("bigint") for moment in (start, end))
     lookback = files.select(*LAKE_SERIES, *bounds).distinct().toDF(*filling.RANGE)
-    begins = day_start_ms("file_date")
-    published = files.where(is_data_file() & ~F.col("is_backfill"))
-    days = published.select(*LAKE_SERIES, begins, begins + DAY_MS)
-    return time_ranges.subtract(lookback, fetched.union(days), LAKE_SERIES)
+    published = _days_of(files.where("NOT is_backfill"))
+    return time_ranges.subtract(lookback, fetched.union(published), LAKE_SERIES)
 
 
 def _with_new_rows(filled: filling.Filled, files: DataFrame, data_type: str) -> DataFrame:
@@ -94,5 +121,9 @@ def _remember(mirror: Mirror, remembered: DataFrame, outcomes: DataFrame, as_of:
     settled_until = F.least("end_ms", millis(as_of) - or_zero(interval_ms()))
     complete = outcomes.where("error IS NULL").select(*LAKE_SERIES, "start_ms", settled_until)
     merged = time_ranges.merge(remembered.union(complete), LAKE_SERIES)
-    ranges = F.sort_array(F.collect_list(F.struct("start_ms", "end_ms")))
-    mirror.fetched.put(totals_per(merged, LAKE_SERIES, {"ranges": ranges}))
+    mirror.fetched.put(_per_series(merged))
+
+
+def _per_series(ranges: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("start_ms", "end_ms")))
+    return totals_per(ranges, LAKE_SERIES, {"ranges": in_order})

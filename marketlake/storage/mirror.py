@@ -45,8 +45,12 @@ class Mirror:
 
     def discarded(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The files that no longer belong to the mirror, though their bytes may still be there."""
-        gone = self._manifest.latest().where(~F.col("present") & paths.marked_zip("path").isNull())
-        return selection.apply(gone).select("path")
+        return self.former_files(selection).where(paths.marked_zip("path").isNull()).select("path")
+
+    def former_files(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The inventory of the selected files that were discarded or found to be lost."""
+        gone = self._manifest.latest().where("NOT present").drop("present", "stored_at")
+        return selection.apply(gone)
 
     def listing(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The selected files that really lie in the folder, with the store's sizes and times."""

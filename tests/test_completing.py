@@ -63,6 +63,24 @@ def test_a_failed_range_is_tried_again_and_an_empty_one_is_not(spark, mirror, la
     assert lake.dead_letters.read().count() == 2
 
 
+def test_a_lost_backfill_is_fetched_again_until_it_is_whole(spark, mirror, lake, tmp_path):
+    def complete(*calls):
+        run = (RecordedApi(responses(spark, calls)), mirror, lake, january(10), HOURLY, 1)
+        return rows_of(completing.complete_days(*run), *FIGURES)
+
+    day = [candle(ms(9, hour)) for hour in range(24)]
+    stock(mirror, candle_files(8))
+    assert complete({"body": day}) == [(ms(9), ms(10), 24, 24)]
+    (tmp_path / "mirror" / BACKFILL).unlink()
+    mirror.adopt()
+
+    # The first attempt brings the file back with only a part of its day.
+    outage = {"status": 502, "start_ms": ms(9, 5), "end_ms": ms(10)}
+    assert complete({"body": day[:5]}, outage) == [(ms(9), ms(10), 5, 5)]
+    assert complete({"body": day}) == [(ms(9), ms(10), 24, 19)]
+    assert mirror.fetched.latest().first().ranges == [(ms(9), ms(9, 23))]
+
+
 def test_funding_is_refused(mirror, lake):
     with pytest.raises(ValueError, match="fundingRate"):
         completing.complete_days(None, mirror, lake, january(9), Selection(data_type="fundingRate"))
