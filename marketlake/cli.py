@@ -382,10 +382,10 @@ def export_tapes(run: Run, given: argparse.Namespace) -> DataFrame:
     return serving.export_event_tapes(run.lake, given.folder, *wanted).groupBy(INSTRUMENT).count()
 
 
-@command("lake sql")
+@command("lake sql symbols")
 def query(run: Run, given: argparse.Namespace) -> DataFrame:
-    """Run SQL over the lake's tables and views."""
-    return serving.run_sql(run.lake, given.sql, given.as_of)
+    """Run SQL over the lake's tables and views, or over just some symbols' part of them."""
+    return serving.run_sql(run.lake, given.sql, given.as_of, symbols=given.symbols)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -33,21 +33,25 @@ _MEASURES = {
 }
 
 
-def register_views(lake: Lake, as_of: datetime) -> None:
+def register_views(lake: Lake, as_of: datetime, symbols: Sequence[str] | None = None) -> None:
     """Offer the lake's tables and standard views to SQL, as temporary views. No data is read.
 
     The tables are `klines`, `trades` and `funding`, streamed rows included, and any other standard
     table that has been written. The views are `daily_ohlcv`, `latest_klines`, `stale_symbols` and
     `hourly_features`. All show whatever this session loads or streams later. Registering again
-    takes in what other sessions wrote.
+    takes in what other sessions wrote, and `storage.watching` does so continually.
+
+    With `symbols`, every view that has symbols shows only those, and opens only their buckets.
     """
+    chosen = Selection(symbols=symbols)
     for name in dict.fromkeys([*TABLE_OF_DATA_TYPE.values(), *lake.written_tables()]):
-        lake.define_view(name, partial(lake.follow, name))
+        selection = chosen if "symbol" in LAYOUTS[name].schema else EVERYTHING
+        lake.define_view(name, partial(lake.follow, name, selection))
     klines = partial(lake.spark.table, "klines")
     lake.define_view("daily_ohlcv", lambda: candles.daily_ohlcv(klines()))
     lake.define_view("latest_klines", lambda: candles.latest_candles(klines()))
     lake.define_view("stale_symbols", lambda: anomalies.stale_symbols(klines(), as_of))
-    all_hours = partial(lake.follow, "hourly_features")
+    all_hours = partial(lake.follow, "hourly_features", chosen)
     lake.define_view("hourly_features", lambda: hourly_features.active_hours(all_hours()))
 
 
@@ -69,10 +73,14 @@ def register_trade_view(lake: Lake, vendor_ticks: DataFrame, name: str = "all_tr
 
 
 def run_sql(
-    lake: Lake, sql: str, as_of: datetime, parameters: Mapping[str, object] | None = None
+    lake: Lake,
+    sql: str,
+    as_of: datetime,
+    parameters: Mapping[str, object] | None = None,
+    symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run a user's SQL, with any `:named` parameters, over the views of `register_views`."""
-    register_views(lake, as_of)
+    register_views(lake, as_of, symbols)
     return lake.spark.sql(sql, args=dict(parameters or {}))
 
 

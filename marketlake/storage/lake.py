@@ -156,16 +156,17 @@ class Lake:
             rows = rows.withColumn("is_streamed", F.lit(False))
         return rows if flagged else rows.drop("is_streamed")
 
-    def follow(self, name: str) -> DataFrame:
+    def follow(self, name: str, selection: Selection = EVERYTHING) -> DataFrame:
         """Like `current`, but each query over the result sees the lake as it is then.
 
-        That holds for what this session writes. Call it again to take in what others wrote.
+        That holds for what this session writes. What others write is taken in by calling it again,
+        or by a `watching.Watcher`.
         """
         table = self.table(name)
-        rows = table.visible(table.follow())
+        rows = table.visible(table.follow(selection))
         if name not in live_rows.IDENTITIES:
             return rows
-        logged = self.table(f"live_{name}").follow()
+        logged = self.table(f"live_{name}").follow(selection)
         return self._overlaid(name, rows, rows, logged).drop("is_streamed")
 
     def _overlaid(

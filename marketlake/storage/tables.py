@@ -115,12 +115,13 @@ class Table:
             return empty(self.spark, self.layout.schema)
         return self.visible(self._restored(self.layout.outside(self._scan(), part.asked)))
 
-    def follow(self) -> DataFrame:
+    def follow(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The `entries` through the session's catalog, so that later queries see later writes."""
         if self._is_initial():
-            return self.entries()
+            return self.entries(selection)
         schema, levels = self.layout.stored_schema, self.layout.partition_by
-        return self._selected(catalog.register(self.spark, self.location, schema, levels))
+        stored = catalog.register(self.spark, self.location, schema, levels)
+        return self._selected(stored, selection)
 
     def is_written(self) -> bool:
         """Whether the table has partitions of its own."""

@@ -145,6 +145,17 @@ def test_reading_a_symbol_opens_only_its_bucket(spark, lake, tmp_path, capsys, h
     assert "symbol_bucket" in capsys.readouterr().out.split("PartitionFilters")[1].splitlines()[0]
 
 
+def test_sql_over_several_symbols_opens_only_their_buckets(spark, lake, tmp_path):
+    table, wanted = lake.table("klines"), ["S1", "S2"]
+    table.append(klines(spark, [{"ts_event": us(1), "symbol": f"S{n}"} for n in range(20)]))
+    lake.table("venues").append(spark.sql("SELECT 'spot' AS trade_type, 'exch' AS venue"))
+    stored = spark.read.parquet(str(table.location)).collect()
+    own = "".join(str(row.symbol_bucket) for row in stored if row.symbol in wanted)
+    sql = "SELECT symbol, venue FROM latest_klines JOIN venues USING (trade_type)"
+    with unreadable(tmp_path, f"lake/klines/*/symbol_bucket=[!{own}]/*.parquet"):
+        assert rows_of(run_sql(lake, sql, NOW, symbols=wanted)) == [("S1", "exch"), ("S2", "exch")]
+
+
 def test_a_slice_opens_no_partition_between_those_that_it_was_asked_for(spark, lake, tmp_path):
     table = lake.table("klines")
     table.append(klines(spark, [{"ts_event": us(day)} for day in (1, 2, 3)]))
