@@ -4,10 +4,13 @@
 2. Lines that agree in a band are candidates. All bands with the same smallest line make one bucket,
    so near copies that agree in many bands are still compared only once or twice.
 3. The exact Jaccard similarity is computed within each bucket; a crowded one is split into parts.
+   If it is crowded with lines that are not similar, those are regrouped by their rarest shingles.
 4. Union-find joins the verified links, and the first line of each component stays.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,16 +35,22 @@ from marketlake.llm.frames import (
     derive,
     document_key,
     map_batches,
+    settle,
     settled,
     whole_groups,
     with_findings,
 )
 from marketlake.llm.line_index import PLACE, index_lines
 from marketlake.llm.minhash import LineSimilarity, similar_links
+from marketlake.llm.prefix_filter import prefix_buckets
 from marketlake.operators.joins import attach
+from marketlake.session import Bounded
 
 _VERIFIED_BYTES = 1 << 17
 
+# Each wave of outsiders costs a pass over their bucket. Regrouping costs more than a few of those.
+_MOST_WAVES = 4
+
 
 def remove_similar_lines(
     docs: DataFrame,
@@ -55,15 +64,15 @@ def remove_similar_lines(
     Lines end at a line feed. Blank ones always stay, and a line shorter than a shingle matches only
     itself. Replaces the text, and adds `n_lines` and `n_removed_lines`, which count lines that are
     not blank. A null text stays null. Rows that agree in id and text count as one document, and all
-    get its result. `lines_per_part` bounds a task's memory and has no effect on the result.
+    get its result. `lines_per_part` bounds a task's memory. No link is lost by it, though among
+    regrouped lines the rare link that the bands missed is found too.
     """
     text = F.col(text_col).cast("string").alias("text")
     texts = docs.select(*document_key(id_col, text_col), text)
     index = index_lines(texts, similarity)
     bucketed = settled(_buckets(index.bands)).rows
     candidates = settled(_fetch(index.firsts.join(bucketed, "hash", "left_semi"), texts)).rows
-    members = settled(bucketed.join(candidates.drop("place", "line"), "hash")).rows
-    components = _verified_components(members, candidates, similarity, lines_per_part)
+    components = _Verifier(candidates, similarity, lines_per_part).components(bucketed)
     removed = index.repeats.union(_all_but_firsts(candidates, components))
     findings = removed.groupBy(DOCUMENT).agg(F.collect_set("number").alias("found"))
     joined, found = with_findings(docs, findings, id_col, text_col)
@@ -118,40 +127,74 @@ def _without_lines(texts: pa.Array, numbers: pa.Array) -> list:
     return [kept.view(pa.string()), totals, removed]
 
 
-def _verified_components(
-    members: DataFrame, candidates: DataFrame, similarity: LineSimilarity, limit: int
-) -> DataFrame:
-    """The components of the graph of all similar pairs that share a bucket."""
-
-    def verify(batches: Batches) -> Iterator[Links]:
-        for batch, offsets in whole_groups(blocks(batches, "line", _VERIFIED_BYTES), "group"):
-            nodes = batch["node"].to_numpy()
-            pairs = similar_links(batch["line"], offsets, similarity)
-            yield spanning_links((nodes[left], nodes[right]) for left, right in pairs)
-
-    def links(grouped: DataFrame, *keys: str) -> DataFrame:
-        rows = grouped.select(F.xxhash64(*keys).alias("group"), "hash").join(candidates, "hash")
-        return map_batches(by_group(rows.select("group", "node", "line"), "group"), verify, LINKS)
-
-    crowded = crowded_buckets(members, F.col("weight"), limit)
-    members = in_parts(members, crowded, "hash")
-    # The line that names a bucket visits all its parts, and so ties their near copies together.
-    visitors = crowded.rows.select("bucket", every_part().alias("part"), F.col("bucket"))
-    within = members.select("bucket", "part", "hash").union(visitors)
-    components = connected_components(links(within, "bucket", "part"))
-    if not crowded.count:
-        return components
-
-    split = settled(members.where(F.col("parts") > 1)).rows
-    apart, count = settled(outsiders(split, components))
-    if not count:
-        return components
-    waves = settled(apart.groupBy("bucket").agg(F.ceil(F.sum("weight") / limit).alias("waves")))
-    hosts = attach(split, waves, ["bucket"]).withColumn("wave", every_part("waves"))
-    guests = (
-        attach(apart, waves, ["bucket"])
-        .withColumn("wave", F.pmod("hash", "waves"))
-        .withColumn("part", every_part())
-    )
-    across = links(hosts.unionByName(guests), "bucket", "part", "wave")
-    return connected_components(components.union(across))
+@dataclass(frozen=True)
+class _Verifier:
+    """Compares the `candidates` within their buckets, in parts that weigh about `limit`."""
+
+    candidates: DataFrame
+    similarity: LineSimilarity
+    limit: int
+
+    def components(self, bucketed: DataFrame, may_regroup: bool = True) -> DataFrame:
+        """Components in which all similar lines that share a `bucket` are connected."""
+        members = self._members(bucketed)
+        crowded = crowded_buckets(members, F.col("weight"), self.limit)
+        members = in_parts(members, crowded, "hash")
+        # The line that names a bucket visits all its parts, and so ties their near copies together.
+        visitors = crowded.rows.select("bucket", every_part().alias("part"), F.col("bucket"))
+        within = members.select("bucket", "part", "hash").union(visitors)
+        components = connected_components(self._links(within, "bucket", "part"))
+        if not crowded.count:
+            return components
+
+        split = settled(members.where(F.col("parts") > 1)).rows
+        apart, count = settled(outsiders(split, components))
+        if not count:
+            return components
+        needed = F.ceil(F.sum("weight") / self.limit).alias("waves")
+        is_diverse = F.col("waves") > _MOST_WAVES
+        waves, figures = settle(
+            apart.groupBy("bucket").agg(needed), F.count_if(is_diverse).alias("diverse")
+        )
+        if may_regroup and figures["diverse"]:
+            diverse = attach(split, Bounded(waves.where(is_diverse), figures["rows"]), ["bucket"])
+            if (regrouped := self._regrouped(diverse)) is not None:
+                components = components.union(self.components(regrouped, may_regroup=False))
+                waves = waves.where(~is_diverse)
+        across = self._across_parts(split, apart, Bounded(waves, figures["rows"]))
+        return connected_components(components.union(across))
+
+    def _members(self, bucketed: DataFrame) -> DataFrame:
+        return settled(bucketed.join(self.candidates.drop("place", "line"), "hash")).rows
+
+    def _regrouped(self, diverse: DataFrame) -> DataFrame | None:
+        """The `prefix_buckets` of some buckets' lines, unless those would take more comparisons."""
+        lines = self.candidates.join(diverse, "hash", "left_semi")
+        regrouped = settled(prefix_buckets(settled(lines).rows, self.similarity)).rows
+        weights = self._members(regrouped).groupBy("bucket").agg(F.sum("weight").alias("weight"))
+        (at_most,) = weights.agg(F.sum(F.pow("weight", 2))).first()
+        (otherwise,) = diverse.agg(F.sum(F.col("weight") * F.col("waves").cast("double"))).first()
+        return regrouped if (at_most or 0) < otherwise * self.limit else None
+
+    def _across_parts(self, split: DataFrame, apart: DataFrame, waves: Bounded) -> DataFrame:
+        """The links that the outsiders find by visiting all parts of their buckets, in `waves`."""
+        hosts = attach(split, waves, ["bucket"]).withColumn("wave", every_part("waves"))
+        guests = (
+            attach(apart, waves, ["bucket"])
+            .withColumn("wave", F.pmod("hash", "waves"))
+            .withColumn("part", every_part())
+        )
+        return self._links(hosts.unionByName(guests), "bucket", "part", "wave")
+
+    def _links(self, grouped: DataFrame, *keys: str) -> DataFrame:
+        named = grouped.select(F.xxhash64(*keys).alias("group"), "hash")
+        rows = named.join(self.candidates, "hash").select("group", "node", "line")
+        verify = partial(_task_links, similarity=self.similarity)
+        return map_batches(by_group(rows, "group"), verify, LINKS)
+
+
+def _task_links(batches: Batches, similarity: LineSimilarity) -> Iterator[Links]:
+    for batch, offsets in whole_groups(blocks(batches, "line", _VERIFIED_BYTES), "group"):
+        nodes = batch["node"].to_numpy()
+        pairs = similar_links(batch["line"], offsets, similarity)
+        yield spanning_links((nodes[left], nodes[right]) for left, right in pairs)
