@@ -31,6 +31,7 @@ from marketlake.plans import (
     replaying,
     request_planning,
     serving,
+    small_files,
     updating,
 )
 from marketlake.schemas import INSTRUMENT, RAW_KLINES, ddl
@@ -38,7 +39,7 @@ from marketlake.session import build_session, checkpoint
 from marketlake.sources.api import LiveApi
 from marketlake.sources.rate_limits import REQUEST_WEIGHT, WEIGHT_BUDGET, RateLimit
 from marketlake.sources.web import Getter, get_once, with_retries
-from marketlake.storage.lake import Lake
+from marketlake.storage.lake import LAYOUTS, Lake
 from marketlake.storage.mirror import Mirror
 from marketlake.streaming import derived_tables, feature_store, live_tables, runner
 
@@ -75,6 +76,9 @@ _OPTIONS = {
     "contract-type": {"choices": CONTRACT_TYPES},
     "max-symbols": {"type": int, "help": "take only each market's first listed symbols"},
     "table": {"choices": checks.SERIES_OF_TABLE, "default": "klines"},
+    "of": {"choices": LAYOUTS, "required": True, "help": "a table or a stream's log"},
+    "min-files": {"type": int, "default": small_files.MIN_FILES},
+    "small-bytes": {"type": int, "default": small_files.SMALL_BYTES},
     "into": {"choices": _STREAMS, "required": True},
     "landed": {"required": True, "help": "the folder in which messages are landed"},
     "format": {"choices": ("parquet", "json"), "default": "parquet"},
@@ -331,6 +335,13 @@ def compact(run: Run, given: argparse.Namespace) -> DataFrame:
     return compaction.compact_trades(run.lake)
 
 
+@command("lake of symbols min-files small-bytes")
+def merge_files(run: Run, given: argparse.Namespace) -> DataFrame:
+    """Rewrite the partitions of one table that appends have left in small files."""
+    limits = (given.min_files, given.small_bytes)
+    return small_files.merge_small_files(run.lake.table(given.of), run.selection, *limits)
+
+
 @command(f"market {_BUCKET} lake")
 def refresh_metadata(run: Run, given: argparse.Namespace) -> DataFrame:
     """Rebuild the symbols and venues from the bucket's listings."""

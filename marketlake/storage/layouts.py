@@ -146,6 +146,11 @@ class Layout:
         return F.pmod(F.xxhash64(symbol), F.lit(self.buckets))
 
 
+def partition_label() -> Column:
+    """The column `PARTITION` for people to read, with a slash between its levels."""
+    return F.translate(PARTITION, _LEVEL, "/")
+
+
 @cache
 def _period(name: str, time: str) -> Column:
     return _PERIODS[name](time)

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,13 @@ from marketlake.markets import EVERYTHING, Selection
 from marketlake.operators.joins import with_keys, without_keys
 from marketlake.operators.ordering import first_per_key
 from marketlake.schemas import conform, ddl, empty
-from marketlake.session import Bounded, checkpoint_and_count, counted
+from marketlake.session import Bounded, checkpoint_and_count, counted, together
 from marketlake.storage import catalog
 from marketlake.storage.layouts import PARTITION, Layout, Partitions
 from marketlake.storage.locations import Location
 
 _STAGING = ".spark-staging-"
+_EMPTIED_AT_ONCE = 16
 
 # The columns of Spark's `binaryFile` source, which lists files without opening them.
 _LISTED = {"path": "string", "modificationTime": "timestamp", "length": "long", "content": "binary"}
@@ -138,15 +140,19 @@ class Table:
         It is a hash of the names of the partition's files. Every write gives its files new names,
         so no writer can change a partition without changing its version, even by a crash.
         """
+        version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1))).alias("version")
+        return self.files(selection).groupBy(PARTITION).agg(version)
+
+    def files(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The `PARTITION`, `path` and `length` of each file that may hold selected rows."""
         if not self.is_written():
-            return empty(self.spark, {PARTITION: "string", "version": "bigint"})
+            return empty(self.spark, {PARTITION: "string", "path": "string", "length": "bigint"})
         levels = {name: self.layout.stored_schema[name] for name in self.layout.partition_by}
         files = self.spark.read.load(str(self.location), "binaryFile", ddl({**_LISTED, **levels}))
         if selection.data_type and "data_type" in levels:
             files = files.where(F.col("data_type") == selection.data_type)
-        version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1))).alias("version")
         wanted = files.where(self.layout.holding(selection))
-        return wanted.groupBy(self.layout.partition_key()).agg(version)
+        return wanted.select(self.layout.partition_key(), "path", "length")
 
     def freeze(self, rows: DataFrame) -> Batch:
         """Compute incoming rows once, and count them in the same pass."""
@@ -194,10 +200,16 @@ class Table:
         self._write(rows, "overwrite")
         # A dynamic overwrite only replaces the partitions for which it gets a row.
         if emptied.count:
-            nothing = empty(self.spark, self.layout.full_schema).drop(*self.layout.partition_by)
-            for (file,) in emptied.rows.toLocalIterator():
-                nothing.write.parquet(unquote(file.rpartition("/")[0]), "overwrite")
-            self._announce()
+            self._write_nothing(emptied.rows)
+
+    def _write_nothing(self, files: DataFrame) -> None:
+        """Overwrite the partitions of some files with no rows, several at a time."""
+        nothing = empty(self.spark, self.layout.full_schema).drop(*self.layout.partition_by)
+        folders = (unquote(file.rpartition("/")[0]) for (file,) in files.toLocalIterator())
+        writes = (partial(nothing.write.parquet, folder, "overwrite") for folder in folders)
+        while wave := list(islice(writes, _EMPTIED_AT_ONCE)):
+            together(self.spark, *wave)
+        self._announce()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""

@@ -77,6 +77,13 @@ def test_a_partition_can_lose_all_its_rows(spark, lake):
     assert spark.read.parquet(str(table.location)).count() == 3
 
 
+def test_many_partitions_can_lose_all_their_rows_at_once(spark, lake):
+    table = lake.table("klines")
+    table.append(klines(spark, [{"ts_event": us(day)} for day in range(1, 21)]))
+    table.replace_between(klines(spark, []), us(1), us(20))
+    assert [row[1] for row in stored(table)] == [us(20)]
+
+
 def test_consolidating_leaves_one_file_with_the_same_rows(spark, lake):
     table = lake.table("klines")
     for hour in range(2):
