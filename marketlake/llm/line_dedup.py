@@ -194,7 +194,12 @@ class _Verifier:
 
 
 def _task_links(batches: Batches, similarity: LineSimilarity) -> Iterator[Links]:
-    for batch, offsets in whole_groups(blocks(batches, "line", _VERIFIED_BYTES), "group"):
-        nodes = batch["node"].to_numpy()
-        pairs = similar_links(batch["line"], offsets, similarity)
-        yield spanning_links((nodes[left], nodes[right]) for left, right in pairs)
+    """The links of all a task's groups, united: a line sends one, however many groups it is in."""
+
+    def verified() -> Iterator[Links]:
+        for batch, offsets in whole_groups(blocks(batches, "line", _VERIFIED_BYTES), "group"):
+            nodes = batch["node"].to_numpy()
+            for left, right in similar_links(batch["line"], offsets, similarity):
+                yield nodes[left], nodes[right]
+
+    yield spanning_links(verified())
