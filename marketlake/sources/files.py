@@ -114,8 +114,17 @@ def _bounded_chunks(results: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield chunk
 
 
-def list_files(spark: SparkSession, root: str, under: Sequence[str] = ("data",)) -> DataFrame:
-    """`path`, `size`, `modified` and `root` of every file in the folders `under` of a root URI."""
+def list_files(
+    spark: SparkSession,
+    root: str,
+    under: Sequence[str] = ("data",),
+    steps: Sequence[int | None] = _LISTING_STEPS,
+) -> DataFrame:
+    """`path`, `size`, `modified` and `root` of every file in the folders `under` of a root URI.
+
+    '' stands for the root itself. Each of the `steps` deals the folders found so far to the tasks,
+    which go that many levels down; the last step must be None, for all that remain.
+    """
 
     def descend(folder: Folder, path: str, levels: int | None) -> Iterator[dict]:
         for child, entry in folder.entries(path, recursive=levels is None):
@@ -135,9 +144,10 @@ def list_files(spark: SparkSession, root: str, under: Sequence[str] = ("data",))
                 yield pa.RecordBatch.from_pylist(list(descend(folder, path, levels)), _ENTRIES)
 
     schema = from_arrow_schema(_ENTRIES)
-    folders = spark.range(1, numPartitions=1).select(F.explode(F.lit([*under, ESCAPED])))
+    tops = [""] if "" in under else [*under, ESCAPED]
+    folders = spark.range(1, numPartitions=1).select(F.explode(F.lit(tops)))
     entries = conform(folders.toDF("path"), FILES)
-    for levels in _LISTING_STEPS:
+    for levels in steps:
         spread = entries.repartition(task_count(spark), "path")
         entries = spread.mapInArrow(partial(expand, levels), schema)
     return entries.withColumn("root", F.lit(root))

@@ -69,7 +69,8 @@ class Folder:
 
     def entries(self, path: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
         """The relative path and details of each finished entry in a folder, if it exists."""
-        selector = fs.FileSelector(self._locate(path), allow_not_found=True, recursive=recursive)
+        folder = self._locate(path) if path else self._base
+        selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
         for entry in self._fs.get_file_info(selector):
             if _UNFINISHED.fullmatch(entry.base_name):
                 continue

@@ -9,7 +9,8 @@ from marketlake.functions.epochs import day_of, iso_instant
 from marketlake.markets import EVERYTHING, Selection, require_one_of
 from marketlake.schemas import KLINES, TAPE, conform, ddl, empty, typed
 from marketlake.session import checkpoint, setting, task_count
-from marketlake.storage.layouts import Layout
+from marketlake.storage import task_files
+from marketlake.storage.layouts import NULL_PARTITION, Layout
 from marketlake.storage.locations import Location
 from marketlake.storage.tables import Table
 
@@ -17,6 +18,9 @@ LINEAGE_FORMATS = ("csv", "jsonl", "json")
 LINEAGE_COLUMNS = ["source", "symbol", "date", "event_type", "timestamp", "message"]
 
 _CANDLE_FOLDERS = ["symbol", "interval", "date"]
+_CANDLE_FILE = "candles.zstd.parquet"
+_CANDLE_COLUMNS = {n: KLINES[n] for n in KLINES if n != "symbol"} | {"symbol_name": "string"}
+_CANDLE_ORDER = ["ts_event", "trade_type", "ingested_at"]
 _LONGEST_SYMBOL = 80
 _CSV_DIALECT = {
     "header": True,
@@ -46,12 +50,15 @@ def export_candle_files(klines: DataFrame, folder: str) -> None:
         "interval": F.col("bar_interval"),
         "date": candle_period(),
     }
+    candles = conform(klines, KLINES).where(F.col("ts_event").isNotNull()).withColumns(folders)
+    location = Location(klines.sparkSession, folder)
+    if task_files.claim(location):
+        path = task_files.path_of(_CANDLE_FOLDERS, F.lit(_CANDLE_FILE))
+        task_files.write(candles.select(path, *_CANDLE_COLUMNS), location, _CANDLE_ORDER, "zstd")
+        return
     (
-        conform(klines, KLINES)
-        .where(F.col("ts_event").isNotNull())
-        .withColumns(folders)
-        .repartition(task_count(klines.sparkSession), *_CANDLE_FOLDERS)
-        .sortWithinPartitions(*_CANDLE_FOLDERS, "ts_event", "trade_type", "ingested_at")
+        candles.repartition(task_count(klines.sparkSession), *_CANDLE_FOLDERS)
+        .sortWithinPartitions(*_CANDLE_FOLDERS, *_CANDLE_ORDER)
         .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .parquet(folder, "overwrite", _CANDLE_FOLDERS, "zstd")
     )
@@ -60,9 +67,18 @@ def export_candle_files(klines: DataFrame, folder: str) -> None:
 def read_candle_files(spark: SparkSession, folder: str) -> DataFrame:
     """An export's candles, with the `interval` and `date` of their folders, all names as text."""
     schema = {**KLINES, **typed("string", *_CANDLE_FOLDERS)}
-    if not Location(spark, folder).exists():
+    location = Location(spark, folder)
+    if not location.exists():
         return empty(spark, schema)
-    rows = spark.read.schema(ddl({**schema, "symbol_name": "string"})).parquet(folder)
+    if task_files.is_claimed(location):
+        files = task_files.find(spark, location, _CANDLE_FOLDERS)
+        rows = task_files.read(files, location, {**_CANDLE_COLUMNS, "path": "string"})
+        date = F.substring_index(F.substring_index("path", "/date=", -1), "/", 1)
+        rows = rows.withColumns(
+            {"interval": F.col("bar_interval"), "date": F.nullif(date, F.lit(NULL_PARTITION))}
+        )
+    else:
+        rows = spark.read.schema(ddl({**schema, "symbol_name": "string"})).parquet(folder)
     names = {"symbol": F.col("symbol_name"), "interval": or_blank("interval")}
     return rows.withColumns(names).select(*schema)
 

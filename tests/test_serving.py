@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -6,7 +8,7 @@ from marketlake.markets import Selection
 from marketlake.operators import candles, order_book
 from marketlake.operators.inventory import in_series
 from marketlake.plans import serving
-from marketlake.storage import exports
+from marketlake.storage import exports, task_files
 from tests.builders import NOW, csv_text, january, klines, ms, packed, trades, us, zipped
 from tests.comparing import assert_same_rows, rows_of
 
@@ -27,6 +29,30 @@ def test_exported_files_are_sorted_compressed_and_replaced(spark, tmp_path):
     assert rows_of(plain, "symbol", "interval") == rows_of(plain, "symbol_name", "bar_interval")
 
 
+def test_tasks_write_and_read_the_folders_that_sparks_writer_makes(spark, tmp_path, monkeypatch):
+    # Made-up names with every ASCII character that a folder name may have to escape.
+    names = [*("".join(map(chr, range(n, 128, 4))) for n in (1, 2, 3, 4)), "..", "%41", "", None]
+    rows = [{"symbol": name} for name in names] + [{"bar_interval": name} for name in names]
+    source = klines(spark, rows, ts_event=us(1))
+    by_tasks, by_spark = tmp_path / "by tasks", tmp_path / "by spark"
+    exports.export_candle_files(source, str(by_tasks))
+    with monkeypatch.context() as patch:
+        patch.setattr(task_files, "claim", lambda _: False)
+        exports.export_candle_files(source, str(by_spark))
+    exports.export_candle_files(source, str(by_spark))
+
+    def folders(root):
+        return sorted(file.parent.relative_to(root) for file in root.rglob("*.parquet"))
+
+    # Null and empty names share a folder, in which Spark's writer may give each a file.
+    assert folders(by_tasks) == sorted(set(folders(by_spark)))
+    exported, expected = (exports.read_candle_files(spark, str(f)) for f in (by_tasks, by_spark))
+    assert exported.dtypes == expected.dtypes
+    assert Counter(exported.collect()) == Counter(expected.collect())
+    assert exported.count() == len(rows)
+    assert exported.inputFiles() == []
+
+
 def test_adjoining_slices_share_no_row(spark, lake, tmp_path):
     lake.table("klines").append(klines(spark, [{"ts_event": us(day, 6)} for day in (1, 2, 3)]))
     hourly = Selection("spot", data_type="klines", interval="1h")
