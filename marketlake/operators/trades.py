@@ -11,9 +11,13 @@ from marketlake.operators import silver
 from marketlake.operators.candles import most_trusted_first
 from marketlake.operators.ordering import first_per_key, greatest_first
 from marketlake.schemas import TRADE_SERIES
+from marketlake.session import task_count
 
 TRADE = ["trade_id", *TRADE_SERIES]
 
+# A task sorts this many whole rows in about 150 MB.
+VERSIONS_PER_TASK = 500_000
+
 # The rank error of a quantile is at most one over this.
 QUANTILE_ACCURACY = 2_000
 
@@ -21,11 +25,24 @@ QUANTILE_ACCURACY = 2_000
 SKETCH_BITS = 14
 
 
-def most_trusted_versions(trades: DataFrame) -> DataFrame:
-    """One row per trade, from its most trusted source. Rows without an id all stay."""
-    has_id = F.col("trade_id").isNotNull()
+def by_trade(trades: DataFrame, count: int) -> DataFrame:
+    """Of at most `count` rows, those with an id, dealt by trade to as many tasks as they need.
+
+    Few trades have several versions. Ranking or counting them before the shuffle would spare it
+    next to nothing, and make each task hold its whole input split, unpacked, in memory.
+    """
+    tasks = max(task_count(trades.sparkSession), -(-count // VERSIONS_PER_TASK))
+    return trades.where(F.col("trade_id").isNotNull()).repartition(tasks, *TRADE)
+
+
+def most_trusted_versions(trades: DataFrame, count: int | None = None) -> DataFrame:
+    """One row per trade, from its most trusted source. Rows without an id all stay.
+
+    `count` is an upper bound of the rows, which are counted if it is not given.
+    """
+    versions = by_trade(trades, trades.count() if count is None else count)
     order = [*most_trusted_first(), *greatest_first("ingested_at", "ts_event", "price", "size")]
-    return first_per_key(trades.where(has_id), TRADE, order).unionByName(trades.where(~has_id))
+    return first_per_key(versions, TRADE, order).unionByName(trades.where("trade_id IS NULL"))
 
 
 def latest_versions(trades: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import live_rows
-from marketlake.operators.trades import TRADE, most_trusted_versions
+from marketlake.operators.trades import TRADE, by_trade, most_trusted_versions
 from marketlake.plans.reporting import reported, totals_per
 from marketlake.schemas import LAKE_SERIES, TRADE_SERIES
 from marketlake.session import checkpoint
@@ -24,10 +24,11 @@ def compact_trades(lake: Lake) -> DataFrame:
     stored = table.read()
     before = checkpoint(totals_per(stored, TRADE_SERIES, {"rows_before": F.count("*")}))
 
-    repeated = stored.groupBy(TRADE).count().where(F.col("count") > 1)
-    trade_days = stored.select(*TRADE, "ts_date").distinct()
-    part = table.slice(trade_days.join(repeated, TRADE, "left_semi"))
-    table.overwrite(part, most_trusted_versions(part.rows))
+    count = before.agg(F.sum("rows_before")).first()[0] or 0
+    keys = by_trade(stored.select(*TRADE, "ts_date"), count)
+    versions = F.count("*").over(Window.partitionBy(TRADE))
+    part = table.slice(keys.withColumn("versions", versions).where(F.col("versions") > 1))
+    table.overwrite(part, most_trusted_versions(part.rows, count))
 
     totals = {
         "rows_after": F.count("*"),

@@ -1,9 +1,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import lineage
+from marketlake.operators import trades as trade_operators
 from marketlake.plans import candle_loads
 from marketlake.plans.compaction import compact_trades
 from marketlake.sources.api import RecordedApi
@@ -149,3 +151,18 @@ def test_compaction_finds_versions_across_days_and_rewrites_only_those(spark, la
     assert rows_of(compact_trades(lake), "rows_before", "rows_after") == [(3, 3)]
     assert rows_of(lake.table("trades").read(), "ts_event") == [(us(2),), (us(3),), (us(3),)]
     assert set((tmp_path / "lake/trades/ts_date=2024-01-03").rglob("*")) == clean_day
+
+
+def test_compaction_gives_more_trades_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trade_operators, "VERSIONS_PER_TASK", 40)
+    overwrite, largest = Table.overwrite, []
+
+    def measured(table, part, rows):
+        largest.extend(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first())
+        overwrite(table, part, rows)
+
+    monkeypatch.setattr(Table, "overwrite", measured)
+    rows = [{"trade_id": number} for number in [*range(800), 0, 1, None, None]]
+    lake = Lake(spark, tmp_path, {"trades": trades(spark, rows, ts_event=us(1))})
+    assert rows_of(compact_trades(lake), "rows_before", "rows_after") == [(804, 802)]
+    assert max(largest) <= 80
