@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import payloads
 from marketlake.functions.columns import evaluated_once, or_blank
-from marketlake.functions.epochs import day_of, iso_instant
+from marketlake.functions.epochs import day_of, floor_div, iso_instant
 from marketlake.markets import EVERYTHING, Selection, require_one_of
-from marketlake.schemas import KLINES, TAPE, conform, ddl, empty, typed
+from marketlake.schemas import INSTRUMENT, KLINES, TAPE, conform, ddl, empty, typed
 from marketlake.session import checkpoint, setting, task_count
 from marketlake.storage import task_files
 from marketlake.storage.layouts import NULL_PARTITION, Layout
@@ -21,6 +21,8 @@ _CANDLE_FOLDERS = ["symbol", "interval", "date"]
 _CANDLE_FILE = "candles.zstd.parquet"
 _CANDLE_COLUMNS = {n: KLINES[n] for n in KLINES if n != "symbol"} | {"symbol_name": "string"}
 _CANDLE_ORDER = ["ts_event", "trade_type", "ingested_at"]
+_TAPE_FOLDERS = ["market", "tape"]
+_EVENTS_PER_FILE = 500_000
 _LONGEST_SYMBOL = 80
 _CSV_DIALECT = {
     "header": True,
@@ -90,15 +92,37 @@ def export_tapes(events: DataFrame, folder: str, selection: Selection = EVERYTHI
     the order of their names, hold its events in the order of their positions.
     """
     names = {"market": _folder_name("trade_type"), "tape": _folder_name("symbol")}
+    tapes, location = events.withColumns(names), Location(events.sparkSession, folder)
+    if task_files.claim(location):
+        return selection.apply(_replace_tape_files(tapes, location, selection))
     schema = {**TAPE, **typed("string", *names)}
     layout = Layout(schema, list(names), ["position"], files_in_order=True)
     table = Table(events.sparkSession, folder, layout)
     table.recover()
-    tapes = events.withColumns(names)
     table.overwrite(table.slice(table.read(selection).unionByName(tapes)), tapes)
     return table.read(selection).drop(*names)
 
 
+def _replace_tape_files(tapes: DataFrame, location: Location, selection: Selection) -> DataFrame:
+    """Write a file per stretch of positions, so that tasks share a long tape; read those back.
+
+    What is left of an earlier tape that was written again or selected loses its rows.
+    """
+    spark, had_tapes = tapes.sparkSession, any("=" in name for name in location.names())
+    stretch = floor_div(F.col("position") - 1, _EVENTS_PER_FILE).cast("string")
+    name = F.concat(F.lit("part-"), F.lpad(stretch, 14, "0"), F.lit(".snappy.parquet"))
+    placed = tapes.withColumn("path", task_files.path_of(_TAPE_FOLDERS, name))
+    rows = conform(placed, {**TAPE, "path": "string"})
+    written = task_files.write(rows, location, ["position"], "snappy")
+    if had_tapes:
+        tape = F.substring_index("path", "/", len(_TAPE_FOLDERS)).alias("tape")
+        others = task_files.find(spark, location, _TAPE_FOLDERS).join(written, "path", "left_anti")
+        others = checkpoint(task_files.first_rows(others, INSTRUMENT).select("*", tape))
+        outgrown = others.join(written.select(tape), "tape", "left_semi")
+        task_files.write_nothing(selection.apply(others).unionByName(outgrown).distinct())
+    return task_files.read(written, location, TAPE)
+
+
 def _folder_name(column: str) -> Column:
     is_portable = F.col(column).rlike(rf"^\p{{ASCII}}{{0,{_LONGEST_SYMBOL}}}\z")
     return F.when(is_portable, F.col(column)).otherwise(F.sha2(column, 256))

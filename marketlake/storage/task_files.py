@@ -7,7 +7,7 @@ Here Spark deals and sorts the rows, and each task puts its own files in place,
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import blank_to_null
 from marketlake.schemas import Schema, ddl
 from marketlake.session import checkpoint, task_count
-from marketlake.sources.files import list_files, write_files
+from marketlake.sources.files import File, list_files, map_files, write_files
 from marketlake.sources.folders import Folder
 from marketlake.storage.layouts import NULL_PARTITION
 from marketlake.storage.locations import Location
@@ -109,6 +109,31 @@ def read(files: DataFrame, location: Location, schema: Schema) -> DataFrame:
     return paths.mapInArrow(lambda some: _gathered(contents(some), _ROWS_PER_BATCH), ddl(schema))
 
 
+def first_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `files` that have any rows, each with some text columns of its first one."""
+
+    def first(file: File) -> Iterator[tuple]:
+        with file.open() as stream:
+            batches = pq.ParquetFile(stream).iter_batches(1, columns=columns, use_threads=False)
+            for batch in islice(batches, 1):
+                yield tuple(batch[name][0].as_py() for name in columns)
+
+    return map_files(files, first, pa.schema(dict.fromkeys(columns, pa.string())))
+
+
+def write_nothing(files: DataFrame) -> None:
+    """Replace each of the `files` by one with the same columns and no rows."""
+
+    def replace(file: File) -> list[tuple]:
+        with file.open() as stream:
+            nothing = pq.read_schema(stream).empty_table()
+        with Folder(file.row["root"]).create(file.path) as sink:
+            pq.write_table(nothing, sink)
+        return []
+
+    map_files(files, replace, pa.schema([])).write.save(format="noop", mode="append")
+
+
 def _gathered(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of which all but the last have at `least` so many."""
     held, count = [], 0

@@ -82,6 +82,26 @@ def test_tapes_are_in_replay_order_and_exporting_again_replaces_them(spark, lake
     assert serving.export_event_tapes(lake, str(folder), between=second_day).count() == 1
 
 
+def test_a_long_tape_is_cut_into_files_and_none_outlives_it(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "_EVENTS_PER_FILE", 2)
+    made = [{"trade_id": day, "ts_event": us(day)} for day in range(1, 6)]
+    lake.table("trades").append(trades(spark, [*made, {**made[4], "symbol": "B"}]))
+    folder = tmp_path / "tapes"
+
+    def ids_by_file(symbol):
+        files = sorted(folder.glob(f"market=spot/tape={symbol}/*.parquet"))
+        return [pq.ParquetFile(file).read()["trade_id"].to_pylist() for file in files]
+
+    assert serving.export_event_tapes(lake, str(folder)).inputFiles() == []
+    assert ids_by_file("AAUSDT") == [[1, 2], [3, 4], [5]]
+    window = (january(2), january(5))
+    serving.export_event_tapes(lake, str(folder), "spot", ["AAUSDT"], window)
+    assert (ids_by_file("AAUSDT"), ids_by_file("B")) == ([[2, 3], [4], []], [[5]])
+    serving.export_event_tapes(lake, str(folder), between=window)
+    stored = spark.read.parquet(str(folder))
+    assert rows_of(stored, "position", "trade_id") == [(1, 2), (2, 3), (3, 4)]
+
+
 def test_refreshing_a_range_of_features_leaves_the_rest(spark, lake):
     def minutes(hours, close):
         rows = [{"ts_event": us(1, hour, 10)} for hour in hours]
