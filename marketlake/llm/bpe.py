@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from marketlake.llm.arrays import Ragged, as_binary, changes, offsets_of, portions, ranges
-from marketlake.llm.frames import derive, share
+from marketlake.llm.frames import build_and_share, derive
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
@@ -96,7 +96,9 @@ def load_codec(spark: SparkSession, vocabulary: str | None = None) -> Broadcast:
     Its size is that of the vocabulary, and executors need not see the file.
     """
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    return share(spark, Codec(path.read_text(encoding="utf-8")))
+    definition = path.read_bytes()
+    _require_supported(json.loads(definition))
+    return build_and_share(spark, lambda: Codec(definition.decode()))
 
 
 def byte_alphabet() -> str:
@@ -302,7 +304,9 @@ class Codec:
         specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         words = BacktrackingEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self._words = _Memo(words.encode)
-        runs = _RunEncoder(Tokenizer.from_str(definition), specials, self._words)
+        # Only the library's normalizer and splitter are used, so it need not load the tokens.
+        bare = json.dumps(parsed | {"model": model | {"vocab": {}, "merges": []}})
+        runs = _RunEncoder(Tokenizer.from_str(bare), specials, self._words)
         self._unusual = f"{_UNUSUAL_BYTES}|{runs.special_pattern}"
         self._unusual_runs = _Memo(runs.encode)
 

@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -70,11 +72,30 @@ def settle(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
     spark = rows.sparkSession
     with setting(spark, _RELEASE_SHUFFLES, "true"):
         observed, observation = counted(rows, *metrics)
-    kept = checkpoint(observed)
+    with _heap_given_back(spark):
+        kept = checkpoint(observed)
     tasks = max(task_count(spark), observation.get["rows"] // _ROWS_PER_TASK)
     return kept.coalesce(tasks), observation.get
 
 
+@contextmanager
+def _heap_given_back(spark: SparkSession) -> Iterator[None]:
+    """Collect the driver's garbage after a block that has made its heap grow.
+
+    Each task leaves some there, and the JVM sooner grows its heap than compacts it. Over dozens of
+    wide steps it would take all that it may, though little is in use. Spark's own periodic
+    collection comes only every half hour.
+    """
+    before = _heap_bytes(spark)
+    yield
+    if _heap_bytes(spark) > before:
+        spark._jvm.System.gc()
+
+
+def _heap_bytes(spark: SparkSession) -> int:
+    return spark._jvm.Runtime.getRuntime().totalMemory()
+
+
 def settled(rows: DataFrame) -> Bounded:
     """`rows`, checkpointed as by `settle`, and their number."""
     rows, figures = settle(rows)
@@ -83,12 +104,29 @@ def settled(rows: DataFrame) -> Bounded:
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size, with its code, as executors may lack this package."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
+
+
+def build_and_share(spark: SparkSession, build: Callable[[], object]) -> Broadcast:
+    """Like `share`, for a model that a task builds, so that the driver holds only its pickle.
+
+    A model of many small objects takes several times that, and a process seldom gives it back.
+    """
+
+    def run(batches: Batches) -> Iterator[list]:
+        return ([[cloudpickle.dumps(build())]] for _ in batches)
+
+    (built,) = map_batches(spark.range(1, numPartitions=1), run, "model binary").collect()
+    return spark.sparkContext.broadcast(_Pickled(built.model))
+
+
+class _Pickled(NamedTuple):
+    """Unpickles as the object whose pickle it holds."""
 
-    class WithCode:
-        def __reduce__(self):
-            return cloudpickle.loads, (cloudpickle.dumps(model),)
+    data: bytes
 
-    return spark.sparkContext.broadcast(WithCode())
+    def __reduce__(self):
+        return cloudpickle.loads, (self.data,)
 
 
 def shards(rows: DataFrame, key: str, weight: Column, limit: int) -> list[DataFrame]:

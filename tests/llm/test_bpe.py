@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -62,3 +64,13 @@ def test_tables_are_encoded_and_decoded_row_by_row(spark, tokenizer):
         assert np.frombuffer(row.token_ids, bpe.ID_TYPE).tolist() == ids
         assert row.decoded_text == tokenizer.decode(ids, skip_special_tokens=False)
     assert bpe.encode_and_decode(documents(spark, [])).isEmpty()
+
+
+def test_the_codec_is_built_outside_the_calling_process(spark, tokenizer, monkeypatch):
+    build = bpe.Codec
+    monkeypatch.setattr(bpe, "Codec", lambda definition: (os.getpid(), build(definition)))
+    process, codec = bpe.load_codec(spark, str(vocabulary_path())).value
+    assert process != os.getpid()
+    assert_like_the_library(codec, tokenizer, ["It's ΣΑΣ twice"])
+    with pytest.raises(ValueError, match="ends of words"):
+        bpe.load_codec(spark, str(vocabulary_path().with_name("byte_bpe_50k.json")))
