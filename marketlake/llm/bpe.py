@@ -46,8 +46,11 @@ _OTHER, _LETTER, _ALONE = range(3)
 
 _SYMBOLS_AT_ONCE = 1 << 15
 _CACHED_WORDS = 600_000
+_CACHED_BYTES = 32 << 20
 _LONGEST_CACHED = 40
 _CACHED_PAIRS = 300_000
+_CHUNK_WORDS = 20_000
+_OFFSET_BYTES = 8
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text") -> DataFrame:
@@ -240,29 +243,45 @@ class _Matcher:
 class _Memo:
     """Encodes each distinct string once, and remembers the first short ones.
 
-    The frequent strings will be among those.
+    The frequent strings will be among those. They lie end to end in Arrow arrays, as a dictionary
+    of Python objects would take several times their size in every worker.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
-        self._encode, self._known = encode, {}
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], room: int = _CACHED_BYTES):
+        self._encode, self._room = encode, room
+        self._strings = self._ids = pa.chunked_array([[]], pa.large_binary())
 
     def encode(self, strings: pa.Array) -> pa.Array:
         """The packed ids of each string."""
         coded = strings.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(False)
-        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        if ids.null_count:
-            is_new = ids.is_null()
-            new = coded.dictionary.filter(is_new)
+        # Looking for the remembered strings among these needs a hash table only of the latter.
+        places = pc.index_in(self._strings, coded.dictionary)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(coded.dictionary)), known)
+        new = coded.dictionary.take(unknown)
+        ids = self._ids.filter(places.is_valid()).combine_chunks()
+        if len(new):
             encoded = self._encode(new)
             self._remember(new, encoded)
-            ids = pc.replace_with_mask(ids, is_new, encoded)
-        return ids.take(coded.indices)
+            ids = pa.concat_arrays([ids, encoded])
+        return ids.take(np.argsort(np.append(known, unknown))).take(coded.indices)
 
     def _remember(self, strings: pa.Array, ids: pa.Array) -> None:
-        short = np.flatnonzero(pc.binary_length(strings).to_numpy() <= _LONGEST_CACHED)
-        kept = short[: _CACHED_WORDS - len(self._known)]
-        self._known.update(zip(strings.take(kept).to_numpy(False), ids.take(kept).to_numpy(False)))
+        lengths = pc.binary_length(strings).to_numpy()
+        short = np.flatnonzero(lengths <= _LONGEST_CACHED)[: _CACHED_WORDS - len(self._strings)]
+        sizes = lengths[short] + pc.binary_length(ids).to_numpy()[short] + 2 * _OFFSET_BYTES
+        kept = short[np.cumsum(sizes) <= self._room]
+        if len(kept):
+            self._room -= sizes[: len(kept)].sum()
+            self._strings = _appended(self._strings, strings.take(kept))
+            self._ids = _appended(self._ids, ids.take(kept))
+
+
+def _appended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Only a short last chunk is copied, so chunks stay few and `values` is never held twice."""
+    *full, last = values.chunks
+    ending = [pa.concat_arrays([last, more])] if len(last) < _CHUNK_WORDS else [last, more]
+    return pa.chunked_array([*full, *ending])
 
 
 class _RunEncoder:

@@ -2,13 +2,14 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ _LAST_ID = 2**63 - 1
 _ROWS_PER_TASK = 100_000
 _SLOTS_PER_SHARD = 32
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DIAGNOSTIC_COMMANDS = "com.sun.management:type=DiagnosticCommand"
 
 
 def document_key(id_col: str, text_col: str) -> list[Column]:
@@ -84,12 +86,30 @@ def _heap_given_back(spark: SparkSession) -> Iterator[None]:
 
     Each task leaves some there, and the JVM sooner grows its heap than compacts it. Over dozens of
     wide steps it would take all that it may, though little is in use. Spark's own periodic
-    collection comes only every half hour.
+    collection comes only every half hour. Memory freed outside the heap goes back in any case.
     """
     before = _heap_bytes(spark)
     yield
     if _heap_bytes(spark) > before:
         spark._jvm.System.gc()
+    _trim_native_heap(spark)
+    _release_freed_memory()
+
+
+def _trim_native_heap(spark: SparkSession) -> None:
+    """Do `jcmd System.trim_native_heap` in the driver's JVM, unless it lacks that command."""
+    java, new_array = spark._jvm.java.lang, spark.sparkContext._gateway.new_array
+    beans = java.management.ManagementFactory.getPlatformMBeanServer()
+    # The JDK does not export the class of `beans`, so Py4J must call it through its interface.
+    class_named = java.Class.forName
+    types, arguments = new_array(java.Class, 4), new_array(java.Object, 4)
+    types[0], types[1] = map(class_named, ["javax.management.ObjectName", "java.lang.String"])
+    types[2], types[3] = map(class_named, ["[Ljava.lang.Object;", "[Ljava.lang.String;"])
+    arguments[0] = spark._jvm.javax.management.ObjectName(_DIAGNOSTIC_COMMANDS)
+    arguments[1] = "systemTrimNativeHeap"
+    run_command = class_named("javax.management.MBeanServer").getMethod("invoke", types)
+    with suppress(Py4JJavaError):
+        run_command.invoke(beans, arguments)
 
 
 def _heap_bytes(spark: SparkSession) -> int:
@@ -116,8 +136,9 @@ def build_and_share(spark: SparkSession, build: Callable[[], object]) -> Broadca
     def run(batches: Batches) -> Iterator[list]:
         return ([[cloudpickle.dumps(build())]] for _ in batches)
 
-    (built,) = map_batches(spark.range(1, numPartitions=1), run, "model binary").collect()
-    return spark.sparkContext.broadcast(_Pickled(built.model))
+    with _heap_given_back(spark):
+        (built,) = map_batches(spark.range(1, numPartitions=1), run, "model binary").collect()
+        return spark.sparkContext.broadcast(_Pickled(built.model))
 
 
 class _Pickled(NamedTuple):
@@ -152,12 +173,23 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
+        results = compute(batch for batch in batches if batch.num_rows)
+        yield from (pa.record_batch(list(columns), schema=arrow_schema) for columns in results)
+        _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _release_freed_memory() -> None:
+    """Return what this Python process has freed to the operating system.
+
+    Workers, like the driver, outlive a step. Arrow's allocator and the system's, which NumPy uses,
+    each keep their freed memory, so the peaks of one step would lie under those of all later ones.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def derive(
     docs: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], schema: str
 ) -> DataFrame:

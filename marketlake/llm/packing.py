@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import Ragged, offsets_of, run_offsets
+from marketlake.llm.arrays import Ragged, offsets_of, portions, ranges, run_offsets
 from marketlake.llm.bpe import Codec, load_codec
 from marketlake.llm.frames import Batches, blocks, map_batches, text_bytes
 
@@ -38,7 +38,7 @@ _PIECES = (
 # What a row counts towards its pool besides its text, so that empty texts fill pools too.
 _ROW_BYTES = 64
 _IDS_PER_POOL = 1 << 32
-_TOKENIZED_BYTES = 4 << 20
+_IDS_PER_BATCH = 1 << 18
 
 
 class Piece(NamedTuple):
@@ -88,9 +88,11 @@ def pack_sequences(
             for rows in _loads(parts, 2 * pool_bytes):
                 ids = _tokenize(rows, codec.value, separator)
                 plan = plan_steps(ids.sizes, tiers, step_tokens)
-                yield _piece_columns(plan, rows["id"], ids, sequences, steps)
+                yield from _piece_columns(plan, rows["id"], ids, sequences, steps)
                 sequences += sum(len(step) for _, step in plan)
                 steps += len(plan)
+                # Otherwise these would be held while the next pool is read and tokenized.
+                del rows, ids
 
     return map_batches(pooled, pack, f"`{id_col}` long, {_PIECES}")
 
@@ -196,14 +198,18 @@ def _loads(parts: Batches, limit: int) -> Iterator[pa.RecordBatch]:
 
 
 def _tokenize(rows: pa.RecordBatch, codec: Codec, separator: int) -> Ragged:
-    parts = [codec.encode(block["text"]) for block in blocks([rows], "text", _TOKENIZED_BYTES)]
-    ids = [np.insert(part.values, part.offsets[1:], separator) for part in parts]
-    return Ragged(np.concatenate(ids), offsets_of(np.concatenate([p.sizes + 1 for p in parts])))
+    ids, sizes = [], []
+    for block in blocks([rows], "text"):
+        part = codec.encode(block["text"])
+        ids.append(np.insert(part.values, part.offsets[1:], separator))
+        sizes.append(part.sizes + 1)
+    return Ragged(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
 
 
 def _piece_columns(
     plan: list, doc_ids: pa.Array, ids: Ragged, first_sequence: int, first_step: int
-) -> list:
+) -> Iterator[list]:
+    """The pieces of a plan in small batches, so that no second copy of all `ids` is made."""
     placed, sequence_id = [], first_sequence
     for step_id, (tier, step) in enumerate(plan, first_step):
         for sequence in step:
@@ -212,7 +218,8 @@ def _piece_columns(
                 placed.append((*piece, sequence_id, offset, tier, step_id))
                 offset += piece.length
             sequence_id += 1
-    row, start, length, *placement = np.array(placed).T
-    firsts = ids.offsets[row] + start
-    tokens = [ids.values[first:end].tobytes() for first, end in zip(firsts, firsts + length)]
-    return [doc_ids.take(row), start, length, tokens, ids.sizes[row], *placement]
+    columns, sizes = np.array(placed).T, ids.sizes
+    for part in portions(columns[2], _IDS_PER_BATCH):
+        row, start, length, *placement = columns[:, part]
+        tokens = Ragged(ids.values[ranges(ids.offsets[row] + start, length)], offsets_of(length))
+        yield [doc_ids.take(row), start, length, tokens.to_binary(), sizes[row], *placement]

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +75,39 @@ def test_the_codec_is_built_outside_the_calling_process(spark, tokenizer, monkey
     assert_like_the_library(codec, tokenizer, ["It's ΣΑΣ twice"])
     with pytest.raises(ValueError, match="ends of words"):
         bpe.load_codec(spark, str(vocabulary_path().with_name("byte_bpe_50k.json")))
+
+
+def counting_memo(**limits):
+    """A memo that encodes each string as itself, and how many it has encoded in each call."""
+    counts = []
+
+    def encode(strings):
+        counts.append(len(strings))
+        return strings
+
+    return bpe._Memo(encode, **limits), counts
+
+
+def test_remembered_words_take_little_more_memory_than_their_bytes():
+    words = pa.array([b"%08d" % n for n in range(100_000)], pa.large_binary())
+    memo, counts = counting_memo()
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for start in range(0, len(words), 10_000):
+            memo.encode(words[start : start + 15_000])
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 3 * words.nbytes
+    drawn = words.take(np.random.default_rng(0).integers(len(words), size=50_000))
+    assert memo.encode(drawn).equals(drawn)
+    assert sum(counts) == len(words)
+
+
+def test_words_beyond_the_bytes_of_the_cache_are_encoded_afresh():
+    words = pa.array([b"%040d" % n for n in range(100)], pa.large_binary())
+    memo, counts = counting_memo(room=1000)
+    for _ in range(3):
+        assert memo.encode(words).equals(words)
+    assert counts == [100, 90, 90]

@@ -1,5 +1,8 @@
+import os
+import subprocess
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import frames
@@ -14,3 +17,36 @@ def test_garbage_is_collected_once_a_step_grows_the_heap(
     monkeypatch.setattr(frames, "_heap_bytes", Mock(side_effect=[100, heap_after]))
     assert frames.settled(spark.range(3)).count == 3
     assert system.gc.call_count == collections
+
+
+def resident_mb(process):
+    return int(subprocess.check_output(["ps", "-o", "rss=", "-p", str(process)])) // 1024
+
+
+def test_a_worker_gives_back_the_memory_that_its_task_has_freed(spark):
+    def fill(batches):
+        for _ in batches:
+            megabytes = [pa.repeat(1, 1 << 17) for _ in range(200)]
+            yield [[os.getpid()], [resident_mb(os.getpid())], [len(megabytes)]]
+
+    task = spark.range(1, numPartitions=1)
+    (worker,) = frames.map_batches(task, fill, "process long, peak long, freed long").collect()
+    assert resident_mb(worker.process) < worker.peak - worker.freed / 2
+
+
+def test_a_step_gives_back_the_native_memory_that_the_jvm_has_freed(spark):
+    native, size = spark._jvm.org.apache.spark.unsafe.Platform, 100 << 10
+    process = spark._jvm.java.io.File("/proc/self").getCanonicalFile().getName()
+    with frames._heap_given_back(spark):
+        addresses = [native.allocateMemory(size) for _ in range(2048)]
+        for address in addresses:
+            native.setMemory(address, 1, size)
+        # Blocks that stay in use keep the allocator from shrinking by itself.
+        in_use = addresses[63::64]
+        for address in set(addresses).difference(in_use):
+            native.freeMemory(address)
+        before = resident_mb(process)
+    after = resident_mb(process)
+    for address in in_use:
+        native.freeMemory(address)
+    assert after < before - 100

@@ -1,13 +1,16 @@
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketlake.llm.bpe import ID_TYPE
+from marketlake.llm import packing
+from marketlake.llm.bpe import ID_TYPE, Codec
 from marketlake.llm.packing import TIERS, attention_cost, pack_sequences, plan_steps
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, vocabulary_path
 
 
 def filled(sequence):
@@ -60,3 +63,23 @@ def test_an_empty_table_stays_empty_and_steps_must_hold_whole_sequences(spark, t
     assert pack_sequences(documents(spark, []), 2).isEmpty()
     with pytest.raises(ValueError, match="divisor"):
         pack_sequences(documents(spark, []), 2, tiers=[1000])
+
+
+def test_the_pieces_of_a_large_pool_leave_without_a_second_copy_of_its_ids(tokenizer):
+    texts = [prose(n, 150 * n) for n in range(20)]
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    rows = pa.record_batch({"id": np.arange(1000), "text": texts * 50})
+    ids = packing._tokenize(rows, Codec(vocabulary_path().read_text(encoding="utf-8")), 2)
+    plan, placed = plan_steps(ids.sizes, TIERS, 32_768), 0
+    tracemalloc.start()
+    try:
+        batches = packing._piece_columns(plan, rows["id"], ids, 0, 0)
+        for columns in batches:
+            assert tracemalloc.get_traced_memory()[1] < ids.values.nbytes / 2
+            for doc_id, start, length, tokens in zip(*columns[:4]):
+                piece = expected[doc_id.as_py() % len(texts)][start : start + length]
+                assert tokens.as_py() == np.array(piece, ID_TYPE).tobytes()
+                placed += length
+    finally:
+        tracemalloc.stop()
+    assert placed == 50 * sum(map(len, expected))
