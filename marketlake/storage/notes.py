@@ -46,9 +46,15 @@ class PartitionNotes:
         """Note that these versions of partitions have been dealt with."""
         self._append(versions)
 
-    def describe(self, dirty: Partitions, notes_of: Describer) -> None:
-        """Mark partitions clean with notes made from their rows, which have their `PARTITION`."""
-        self._append(self._described(dirty, notes_of))
+    def describe(self, dirty: Partitions, notes: Describer | DataFrame) -> None:
+        """Mark partitions clean with notes made from their rows, which have their `PARTITION`.
+
+        Notes that are known already may be given as they are, and then no row is read.
+        """
+        if isinstance(notes, DataFrame):
+            self._append(dirty.rows.join(notes, PARTITION, "left"))
+        else:
+            self._append(self._described(dirty, notes))
 
     def earlier(self, dirty: Partitions) -> DataFrame:
         """The notes on former versions of some partitions, at least on the last one noted."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.epochs import HOUR, floor_to
+from marketlake.functions.epochs import DAY, HOUR, floor_to
 from marketlake.markets import Selection
 from marketlake.operators import live_rows
 from marketlake.operators.features import with_hour
@@ -55,6 +55,7 @@ class FeatureStore:
         self._notes = {n: PartitionNotes(self._tables[n], "features", hours) for n in _INPUTS}
         self._candles = SummaryIndex(self._tables["klines"], "ts_event", _CANDLES)
         self._trades = _Trades(lake)
+        self._indexes = {"klines": self._candles, "trades": self._trades.stored}
         self._dealt_with = {}
 
     def read(self) -> DataFrame:
@@ -85,25 +86,33 @@ class FeatureStore:
 
     def _hours(self, name: str, dirty: Partitions) -> DataFrame:
         """The symbols and hours whose features may depend on some partitions of an input."""
-        changed = _INPUTS[name].apply(self._tables[name].entries_in(dirty))
-        concerned = [with_hour(changed)]
-        if name in live_rows.IDENTITIES:
-            # A load also takes rows away, which may empty an hour or uncover any streamed row.
-            changed = self._tables[f"live_{name}"].entries(_INPUTS[name])
-            concerned += [self._notes[name].earlier(dirty).dropna(), with_hour(changed)]
-        if _INPUTS[name] is _TRADES:
-            # Another version of a trade, which may now win or lose, can lie in another hour.
-            concerned += map(with_hour, self._trades.versions_of(changed))
+        if name == "live_trades":
+            return self._trades.hours_of(dirty)
+        concerned = [with_hour(_INPUTS[name].apply(self._tables[name].entries_in(dirty)))]
+        # A load also takes rows away, which may empty an hour or uncover any streamed row.
+        if name == "klines":
+            streamed = with_hour(self._tables["live_klines"].entries(_CANDLES))
+            concerned += [self._former_hours(name, dirty), streamed]
+        elif name == "trades":
+            concerned += [self._former_hours(name, dirty), self._trades.hours_of()]
         return reduce(DataFrame.union, (part.select(SYMBOL_HOUR) for part in concerned))
 
-    def _note(self, name: str, dirty: Partitions) -> None:
-        """Mark partitions as dealt with; those that can lose rows, with the hours they have."""
+    def _former_hours(self, name: str, dirty: Partitions) -> DataFrame:
+        """The hours with features, on the days on which some partitions had rows when noted."""
+        day, symbol_day = floor_to("hour_start", DAY).alias("day"), [*INSTRUMENT, "day"]
+        noted = self._notes[name].earlier(dirty).dropna()
+        known = self._log.entries_in(noted).select(*SYMBOL_HOUR, day)
+        days = noted.select(*INSTRUMENT, day).distinct()
+        return attach(known, days, symbol_day, "left_semi", hot_keys=False)
 
-        def hours_of(rows: DataFrame) -> DataFrame:
-            return with_hour(_INPUTS[name].apply(rows)).select(PARTITION, *SYMBOL_HOUR).distinct()
+    def _note(self, name: str, dirty: Partitions) -> None:
+        """Mark partitions as dealt with; those that can lose rows, with the days they have.
 
-        if name in live_rows.IDENTITIES:
-            self._notes[name].describe(dirty, hours_of)
+        The summaries tell those days, so no row is read. A day is noted as its first hour.
+        """
+        if name in self._indexes:
+            days = _periods(self._indexes[name].read())
+            self._notes[name].describe(dirty, days.select(PARTITION, *SYMBOL_HOUR))
         else:
             self._notes[name].mark_clean(dirty.rows)
 
@@ -111,9 +120,11 @@ class FeatureStore:
         if not hours.count:
             return
         times = hours.rows.withColumnRenamed("hour_start", "ts_event")
+        # All live logs are partitioned alike.
+        partitions = self._tables["live_klines"].partitions_of(times)
 
         def streamed(name: str) -> DataFrame:
-            return self._tables[name].merged(self._tables[name].entries_in(times))
+            return self._tables[name].merged(self._tables[name].entries_in(partitions))
 
         def candles() -> DataFrame:
             stored = self._candles.rows_of(_covering(self._candles, hours))
@@ -130,23 +141,39 @@ class _Trades:
 
     def __init__(self, lake: Lake):
         self._log = lake.table("live_trades")
-        self._indexes = [
-            SummaryIndex(lake.table("trades"), "trade_id", _TRADES),
-            SummaryIndex(self._log, "trade_id", _TRADES, HOUR),
-        ]
-
-    def versions_of(self, trades: DataFrame) -> list[DataFrame]:
-        """The stored and the logged versions of some trades."""
-        spans, trade = live_rows.Spans(trades, "trade_id"), ["trade_id", *LAKE_SERIES]
-        nearby = self._read(lambda index: index.overlapping(spans))
-        return [versions.join(trades.select(trade), trade, "left_semi") for versions in nearby]
+        self.stored = SummaryIndex(lake.table("trades"), "trade_id", _TRADES)
+        self._logged = SummaryIndex(self._log, "trade_id", _TRADES, HOUR)
+        self._indexes = [self.stored, self._logged]
+
+    def hours_of(self, partitions: Partitions | None = None) -> DataFrame:
+        """The symbols and hours of the trades in some partitions of the log, or in all.
+
+        Another version of such a trade may now win or lose, so its hour is among them too. The
+        summaries tell the rest: rows are read only where ids overlap with those stored elsewhere.
+        """
+        summaries = self._logged.read()
+        if partitions is None:
+            own, others, trades = summaries, summaries.limit(0), self._log.entries()
+        else:
+            keys = Bounded(partitions.rows, partitions.count)
+            own, others = (
+                attach(summaries, keys, [PARTITION], how) for how in ("left_semi", "left_anti")
+            )
+            trades = self._log.entries_in(partitions)
+        spans, trade = _id_spans(own), ["trade_id", *LAKE_SERIES]
+        chosen = {
+            self.stored: self.stored.overlapping(spans),
+            self._logged: spans.filter(others, "left_semi", "first_id", "last_id"),
+        }
+        stored, logged = (rows.select(*trade, "ts_event") for rows in self._read(chosen.get))
+        nearby = stored.union(logged)
+        versions = nearby.join(_TRADES.apply(trades).select(trade), trade, "left_semi")
+        return _periods(own).select(SYMBOL_HOUR).union(with_hour(versions).select(SYMBOL_HOUR))
 
     def around(self, hours: Bounded) -> DataFrame:
         """The current trades of some symbols' hours, among others that may be outdated."""
         inside = {index: _covering(index, hours) for index in self._indexes}
-        ends = F.explode(F.array("first_id", "last_id"))
-        ids = reduce(DataFrame.union, inside.values()).withColumn("trade_id", ends)
-        spans = live_rows.Spans(ids, "trade_id")
+        spans = _id_spans(reduce(DataFrame.union, inside.values()))
         stored, logged = self._read(lambda own: inside[own].unionByName(own.overlapping(spans)))
         return live_rows.overlay(stored, self._log.merged(logged), "trade_id")
 
@@ -157,6 +184,17 @@ class _Trades:
         return together(self._log.spark, *(partial(read, index) for index in self._indexes))
 
 
+def _id_spans(summaries: DataFrame) -> live_rows.Spans:
+    """The spans of the trade ids that some summaries stand for."""
+    ends = F.explode(F.array("first_id", "last_id"))
+    return live_rows.Spans(summaries.withColumn("trade_id", ends), "trade_id")
+
+
+def _periods(summaries: DataFrame) -> DataFrame:
+    """The summaries of rows that have a time, with the start of their period as `hour_start`."""
+    return summaries.dropna(subset="period").withColumnRenamed("period", "hour_start")
+
+
 def _covering(index: SummaryIndex, hours: Bounded) -> DataFrame:
     """The summaries of the periods in which some symbols' hours lie."""
     periods = hours.rows.withColumn("period", floor_to("hour_start", index.width))

@@ -1,12 +1,15 @@
 """Reading the lake while streams and loads change it. All messages are made up for the tests."""
 
 import json
+from contextlib import ExitStack
 from datetime import date
 
 from marketlake import schemas
+from marketlake.functions.epochs import HOUR
 from marketlake.markets import Selection
 from marketlake.plans import compaction, serving
 from marketlake.storage.lake import Lake
+from marketlake.storage.summary_index import SummaryIndex
 from marketlake.storage.tables import ChangeLog
 from marketlake.streaming import live_tables, runner
 from marketlake.streaming.feature_store import FeatureStore, keep_features
@@ -135,3 +138,39 @@ def test_features_follow_late_messages_and_loads(spark, lake, deliver, stopped_a
     lake.table("trades").replace_between(archived.limit(0), us(1), us(2))
     FeatureStore(lake).refresh()
     assert counts() == {us(5, 1): [1, 1], us(5, 4): [2, 2]}
+
+
+def test_noting_the_stored_days_reads_no_row_and_misses_none(spark, lake, tmp_path, monkeypatch):
+    def supersede_and_spoil(log, rows):
+        supersede(log, rows)
+        spoilt.enter_context(unreadable(tmp_path, "lake/trades/ts_date=*/*/*/*.parquet"))
+
+    def counts():
+        return set(rows_of(store.read(), "symbol", "hour_start", "trade_count"))
+
+    twice = [{"trade_id": 1, "ts_event": us(1, 3)}] * 2
+    misdated = {"trade_id": 2, "ts_event": us(2, 5), "ts_date": date(2024, 1, 1)}
+    staying = [{"ts_event": us(2, 6)}, {"ts_event": us(3), "symbol": None}, {"trade_id": 3}]
+    table, store = lake.table("trades"), FeatureStore(lake)
+    table.append(trades(spark, [*twice, misdated, *staying], **OWN))
+    SummaryIndex(table, "trade_id").read()
+    supersede = ChangeLog.supersede
+    with ExitStack() as spoilt, monkeypatch.context() as patch:
+        patch.setattr(ChangeLog, "supersede", supersede_and_spoil)
+        store.refresh()
+    untouched = {("A", us(2, 6), 1), (None, us(3), 1)}
+    assert counts() == {("A", us(1, 3), 2), ("A", us(2, 5), 1), *untouched}
+
+    table.replace(trades(spark, [{"trade_id": 1, "ts_event": us(1, 4)}], **OWN), ["ts_date"])
+    store.refresh()
+    assert counts() == {("A", us(1, 4), 1), *untouched}
+    assert lake.table("hourly_features").read().count() == 5
+
+
+def test_the_hours_of_new_trades_come_from_their_summaries(lake, deliver, tmp_path):
+    deliver(live_tables.keep_trades, trade(1, 10, 1), trade(2, 10, 1), trade(3, 11, 2))
+    log, store = lake.table("live_trades"), FeatureStore(lake)
+    SummaryIndex(log, "trade_id", width=HOUR).read()
+    newest = log.partitions_of(log.entries().where("trade_id = 11"))
+    with unreadable(tmp_path, "lake/live_trades/ts_hour=*/*.parquet"):
+        assert rows_of(store._hours("live_trades", newest)) == [("um", "A", us(5, 2))]
