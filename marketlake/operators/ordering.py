Number the events of export_event_tape where they lie

Symptom: export_event_tape shuffled every event four times: to drop repeats, into sorted ranges, to number it, and to its file.
Evidence: On 0.09 GB it wrote 430 MB of shuffle and read 543 MB. Of each, 110 MB moved rows that number_rows had just dealt into ranges, only to run a window over those same ranges.
Fix: number_rows sorts and numbers each range in place, then adds one shift per key and range. The shifts are counted first, and broadcast only up to the usual 250,000 rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1386 -> 918 s, shuffle 4.58 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 404 -> 403 MB; at 6 GB of input CPU 6387 -> 4961 s, shuffle 28.49 -> 21.54 GB, spill 3.89 -> 4.11 GB, read 3.12 -> 3.12 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 1050 -> 942 s, shuffle 4.58 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 404 -> 403 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import ColumnOrName
 from marketlake.functions.epochs import floor_div
+from marketlake.operators.joins import attach
 from marketlake.session import checkpoint
 
 
@@ -46,23 +47,27 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `position`, which counts each key's rows from 1 in ascending `order`.
 
-    Rows are cut into sorted ranges, numbered inside each range, and shifted by the size of the
-    ranges before it. Keys must not be null.
+    Rows are cut into sorted ranges and numbered where they lie, so they are shuffled only once.
+    Each key's numbers in a range are then shifted to follow its earlier ranges. Keys must not be
+    null.
     """
+    # Inside a partition these ids are consecutive.
+    place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ranged = checkpoint(
         rows.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(*keys, *order, "_tie")
-        .withColumn("_range", F.spark_partition_id())
+        .drop("_tie")
+        .sortWithinPartitions(*keys, *order)
+        .withColumns(place)
     )
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
-    offsets = (
+    so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = (
         ranged.groupBy(*keys, "_range")
-        .count()
-        .select(*keys, "_range", (so_far - F.col("count")).alias("_offset"))
+        .agg(F.count("*").alias("_size"), F.max("_row").alias("_last"))
+        .select(*keys, "_range", (so_far - F.col("_last")).alias("_shift"))
     )
-    inside = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    return ranged.join(offsets, [*keys, "_range"]).select(
-        *rows.columns, (F.col("_offset") + inside).alias("position")
+    return attach(ranged, shifts, [*keys, "_range"], hot_keys=False).select(
+        *rows.columns, (F.col("_row") + F.col("_shift")).alias("position")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.epochs import floor_div
 from marketlake.operators import joins, ordering
+from marketlake.session import setting
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -82,6 +83,24 @@ def test_rows_are_numbered_across_ranges_and_repeats(spark):
     assert rows_of(numbered) == rows_of(rows.withColumn("position", number))
 
 
+def test_rows_are_numbered_without_leaving_their_ranges(spark):
+    numbered = ordering.number_rows(points(spark, 6), ["key"], ["at"])
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 1])
+def test_numbering_keeps_copies_and_null_values_but_no_null_key(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    odd = [{"key": "hot"}, {"key": "hot"}, {"value": 1}, {}, *[{"key": "copies", "value": 1}] * 200]
+    rows = points(spark, 6).drop("at").union(frame(spark, {"key": "string", "value": "long"}, odd))
+    number = F.row_number().over(Window.partitionBy("key").orderBy("value"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        numbered = ordering.number_rows(rows, ["key"], ["value"])
+    assert rows_of(numbered) == rows_of(rows.dropna(subset="key").withColumn("position", number))
+    assert ordering.number_rows(rows.limit(0), ["key"], ["value"]).isEmpty()
+
+
 def test_first_per_key_reduces_before_the_shuffle(spark):
     first = ordering.first_per_key(points(spark, 7).repartition(3), ["key"], ["at"])
     plan = first._jdf.queryExecution().executedPlan().toString()
