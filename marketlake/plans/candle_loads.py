Shuffle less of the batch in incremental_api_load

Symptom: incremental_api_load shuffled its candles as text, shuffled them again to label a few as updated, and joined the whole stored table with all of the batch's keys twice.
Evidence: On 0.05 GB it wrote and read 62.4 MB of shuffle: 6.0 MB of text candles, 3.7 MB for the labels, 1.4 MB of keys, and 50.9 MB to lay out the initial table on its first write.
Fix: Candles are parsed before the shuffle. The replaced ones are found once, among the stored candles inside each series' span, and those few keys serve both the labels and the upsert. Every broadcast stays within the usual 250,000 rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 621 -> 398 s, shuffle 2.13 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.51 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 253 -> 185 MB; at 6 GB of input CPU 1852 -> 1060 s, shuffle 12.94 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.08 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 634 -> 469 s, shuffle 2.13 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.51 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 253 -> 185 MB.

@@ -31,7 +31,7 @@ from marketlake.storage.lake import Lake
 from marketlake.storage.layouts import PARTITION
 from marketlake.storage.logs import batch_name
 from marketlake.storage.notes import PartitionNotes
-from marketlake.storage.tables import Slice, Table
+from marketlake.storage.tables import Batch, Slice, Table
 
 CANDLE_DAY = [*CANDLE_SERIES, "ts_date"]
 
@@ -175,27 +175,41 @@ def load_from_cursors(api_responses: DataFrame, lake: Lake, as_of: datetime) ->
     due = attach(offered, _cursors(api_responses, lake), CANDLE_SERIES, "left").where(
         ms_to_micros("open_time") >= or_zero("cursor")
     )
-    newest = first_per_key(
-        due, ["open_time", *CANDLE_SERIES], greatest_first("fetched_at", *responses.ENTRY_ID)
-    )
-    batch = table.freeze(silver.from_wire_candles(newest, "api_filled", F.lit(micros(as_of))))
-    part = table.slice(batch.partitions)
-
-    replaced = batch.matching(part.rows, CANDLE).select(CANDLE).distinct()
-    advanced = batch.rows.groupBy(CANDLE_SERIES).agg(F.max("ts_event").alias("cursor"))
+    # Parsed candles are narrower to shuffle than their text.
+    parsed = silver.from_wire_candles(due, "api_filled", F.lit(micros(as_of)))
+    newest = first_per_key(parsed, CANDLE, greatest_first("fetched_at", *responses.ENTRY_ID))
+    batch = table.freeze(newest)
+    ends = (F.min("ts_event").alias("first"), F.max("ts_event").alias("cursor"))
+    spans = checkpoint_and_count(batch.rows.groupBy(CANDLE_SERIES).agg(*ends))
+    replaced = _replaced_by(batch, spans)
+
+    advanced = attach(batch.rows.select(*KLINES), spans, CANDLE_SERIES).drop("first")
+    updated = replaced.rows.select(CANDLE).distinct().withColumn("action", F.lit("updated"))
     loaded = reported(
         "incremental load",
-        attach(batch.rows.select(*KLINES), Bounded(advanced, batch.count), CANDLE_SERIES)
+        attach(advanced, Bounded(updated, replaced.count), CANDLE, "left", hot_keys=False)
         .withColumnRenamed("cursor", "new_cursor")
-        .join(replaced.withColumn("action", F.lit("updated")), CANDLE, "left")
         .fillna({"action": "inserted"}),
         count_each("action", ["updated", "inserted"]),
     )
-    table.upsert(batch, CANDLE)
-    cursors.replace(advanced, CANDLE_SERIES)
+    table.upsert(batch, CANDLE, replaced)
+    cursors.replace(spans.rows.drop("first"), CANDLE_SERIES)
     return loaded
 
 
+def _replaced_by(batch: Batch, spans: Bounded) -> Batch:
+    """The stored candles that the batch has too, each with the days under which it is stored.
+
+    Only those between their series' `first` and `cursor` in `spans` are compared with the batch,
+    so the history before the cursors is not shuffled even if the batch is too large to broadcast.
+    """
+    table = batch.table
+    stored = table.slice(batch.partitions).rows.select(*CANDLE, "ts_date")
+    inside = attach(stored, spans, CANDLE_SERIES).where("ts_event BETWEEN first AND cursor")
+    nearby = checkpoint(inside.select(stored.columns).distinct())
+    return table.freeze(batch.matching(nearby, CANDLE))
+
+
 def _cursors(api_responses: DataFrame, lake: Lake) -> DataFrame:
     """The stored cursors. The candle table is scanned only if an offered series has none."""
     table, cursors = lake.table("klines"), lake.table("cursors")

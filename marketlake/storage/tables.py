@@ -236,9 +236,16 @@ class Table:
         self.upsert(batch, keys)
         return batch.count
 
-    def upsert(self, batch: Batch, keys: Sequence[str]) -> None:
-        """Like `replace`, for rows that are frozen already."""
+    def upsert(self, batch: Batch, keys: Sequence[str], replaced: Batch | None = None) -> None:
+        """Like `replace`, for rows that are frozen already.
+
+        A caller that has found the stored rows to be `replaced` may give their keys and the columns
+        that decide their partitions. Stored rows then meet only those keys, not the whole batch.
+        """
         self.recover()
+        if replaced is not None:
+            self.revise(replaced.rows, partial(replaced.untouched, keys=keys), batch.rows)
+            return
         stored = self.slice(batch.partitions if self.is_written() else None).rows
         self.revise(batch.matching(stored, keys), partial(batch.untouched, keys=keys), batch.rows)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import lineage
+from marketlake.operators import joins, lineage
 from marketlake.operators import trades as trade_operators
 from marketlake.plans import candle_loads
 from marketlake.plans.compaction import compact_trades
@@ -12,7 +12,7 @@ from marketlake.sources.api import RecordedApi
 from marketlake.storage.lake import Lake
 from marketlake.storage.notes import PartitionNotes
 from marketlake.storage.tables import Table
-from tests.builders import NOW, candle, klines, ms, raw_klines, responses, trades, us
+from tests.builders import NOW, candle, frame, klines, ms, raw_klines, responses, trades, us
 from tests.comparing import rows_of
 
 
@@ -120,6 +120,50 @@ def test_a_stop_before_the_cursors_are_saved_doubles_nothing(spark, lake, monkey
     assert closes(lake) == [(us(1), 1.0), (us(1, 1), 2.0), (us(1, 2), 2.0)]
 
 
+def test_a_batch_too_large_to_broadcast_meets_no_stored_history(spark, tmp_path, monkeypatch):
+    def salted_join(rows, *others):
+        shuffled.append(rows.count())
+        return join(rows, *others)
+
+    shuffled, join = [], joins.salted_join
+    monkeypatch.setattr(joins, "salted_join", salted_join)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    history = klines(spark, [{"ts_event": us(1, hour)} for hour in range(10)])
+    lake = Lake(spark, tmp_path, {"klines": history})
+    offered = responses(spark, [{"body": [candle(ms(1, hour)) for hour in range(5, 14)]}])
+    loaded = candle_loads.load_from_cursors(offered, lake, NOW)
+    assert shuffled == [1]
+    assert rows_of(loaded.groupBy("action").count()) == [("inserted", 4), ("updated", 1)]
+    assert closes(lake) == [(us(1, hour), 1.0 if hour < 9 else 2.0) for hour in range(14)]
+
+
+@pytest.mark.parametrize("is_written", [False, True])
+def test_a_load_from_cursors_replaces_copies_and_spares_odd_rows(spark, tmp_path, is_written):
+    def stored(hour, **own):
+        return {"ts_event": us(1, hour), **own}
+
+    misdated = stored(1, ts_date=date(2024, 1, 2))
+    spared = [stored(0), stored(2), stored(1, symbol=None), {}]
+    rows = klines(spark, [stored(1), stored(1), misdated, stored(3, data_type=None), *spared])
+    lake = Lake(spark, tmp_path, {"klines": rows})
+    if is_written:
+        lake.table("klines").adopt()
+    cursor = {"trade_type": "spot", "symbol": "AAUSDT", "bar_interval": "1h", "cursor": us(1, 1)}
+    lake.table("cursors").append(frame(spark, schemas.CURSORS, [cursor]))
+    body = [candle(ms(1)), candle(ms(1, 1)), candle(ms(1, 1), "x"), candle(ms(1, 3)), [None]]
+    offered = [{"body": body}, {"body": [candle(ms(2))]}, {"body": body, "symbol": None}]
+    loaded = candle_loads.load_from_cursors(responses(spark, offered), lake, NOW)
+    assert sorted(rows_of(loaded, "ts_event", "close", "action", "new_cursor")) == [
+        (us(1, 1), None, "updated", us(2)),
+        (us(1, 3), 2.0, "updated", us(2)),
+        (us(2), 2.0, "inserted", us(2)),
+    ]
+    kept = lake.table("klines").read().where("source = 'archive'")
+    assert rows_of(kept) == rows_of(klines(spark, spared))
+    assert candle_loads.load_from_cursors(responses(spark, []), lake, NOW).isEmpty()
+    assert lake.table("klines").read().count() == len(spared) + 3
+
+
 def test_healing_adds_only_the_missing_opens(spark, lake):
     lake.table("klines").append(klines(spark, [{"ts_event": us(1)}, {"ts_event": us(1, 3)}]))
     offered = [candle(ms(1)), candle(ms(1, 1)), candle(ms(1, 1, 30))]
